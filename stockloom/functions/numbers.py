@@ -4,9 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stockloom.functions.base import column_function
+from stockloom.functions.text import WHITE_SPACE
 
 # A cast alone would also accept "NaN", "inf", "12d" and "7f".
-_DECIMAL = r"(?U)^\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
+_DECIMAL = r"(?U)^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 # The usual case, which is much cheaper to recognize.
 _PLAIN_DIGITS = r"^[0-9]{1,15}\z"
 # From here on a value is a barcode in the wrong column, not an amount.
@@ -14,8 +15,8 @@ MAX_MAGNITUDE = 1e15
 
 
 def _decimal(text: Column) -> Column:
-    number = F.nullif(F.regexp_extract(text, _DECIMAL, 1), F.lit("")).try_cast("double")
-    return F.when(F.abs(number) < MAX_MAGNITUDE, number)
+    number = F.btrim(text, F.lit(WHITE_SPACE)).try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < MAX_MAGNITUDE), number)
 
 
 def _or_default(value: Column, default: float | None) -> Column:

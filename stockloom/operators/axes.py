@@ -99,7 +99,7 @@ class WideForm:
     def nest(self, wide: DataFrame) -> DataFrame:
         """Undo :meth:`widen`."""
         places = [f"_{place}" for place in range(len(self.schema))]
-        rows, unread = wide.to(self.schema).toDF(*places), iter(places)
+        rows, unread = wide.selectExpr(*map(quoted, self.schema.names)).toDF(*places), iter(places)
         columns = []
         for field in self._nested:
             if self._follows_axis(field):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.base import named, quoted
 from stockloom.functions.numbers import to_quantity
 from stockloom.functions.text import clean_code, non_blank
-from stockloom.operators.columns import ensure_columns, require_columns
+from stockloom.operators.columns import ensure_columns, require_columns, with_clean_key
 
 CATALOG_DEFAULTS = {"sort_order": 0, "units_per_box": 1}
 # An entry in the list of lines that stands for the watchlist and not for a product line.
@@ -19,8 +19,7 @@ def clean_catalog(raw: DataFrame) -> DataFrame:
     """Type a catalog's rows that have a code. Its stale copies of name and line are dropped."""
     rows = ensure_columns(require_columns(raw, ["sku"], "A catalog"), [*CATALOG_DEFAULTS, "reason"])
     numbers = {name: to_quantity(name, default) for name, default in CATALOG_DEFAULTS.items()}
-    typed = rows.drop("name", "line").withColumns({"sku": clean_code("sku"), **numbers})
-    return typed.where("sku IS NOT NULL")
+    return with_clean_key(rows.drop("name", "line"), "sku", clean_code("sku")).withColumns(numbers)
 
 
 def stack_catalogs(general: DataFrame, special: DataFrame) -> DataFrame:

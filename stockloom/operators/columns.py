@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, StringType, StructType
 
@@ -24,6 +24,17 @@ def ensure_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.withColumns(absent) if absent else rows
 
 
+def with_clean_key(rows: DataFrame, name: str, cleaned: Column) -> DataFrame:
+    """Replace a key column by its ``cleaned`` form, and drop the rows in which that is null.
+
+    Spark would move a plain filter below the projection and so clean every value again, for this
+    filter and for each later join on the key. Passing the value through a generator makes it
+    compute it once. Filters on other columns still reach the scan, and now run first.
+    """
+    generated = rows.withColumn(name, F.explode(F.array(cleaned)))
+    return generated.where(f"{quoted(name)} IS NOT NULL")
+
+
 def conform(rows: DataFrame, declared: StructType) -> DataFrame:
     """Give ``rows`` every declared column in its declared type. Other columns pass through."""
     rows = ensure_columns(rows, declared.names)

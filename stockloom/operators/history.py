@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from stockloom.functions.base import named
 from stockloom.functions.text import clean_code
+from stockloom.operators.columns import with_clean_key
 
 # A code has at most one point a day, so these windows stay small however skewed the entries were.
 CODE_BY_DATE = "PARTITION BY sku ORDER BY snapshot_date"
@@ -17,7 +18,7 @@ CODE_BY_DATE = "PARTITION BY sku ORDER BY snapshot_date"
 
 def clean_entries(raw: DataFrame) -> DataFrame:
     """The entries among the rows of snapshots or of a saved run state."""
-    return raw.withColumn("sku", clean_code("sku")).where("sku IS NOT NULL AND stock IS NOT NULL")
+    return with_clean_key(raw.where("stock IS NOT NULL"), "sku", clean_code("sku"))
 
 
 def points_of(entries: DataFrame, scope: Sequence[str] = ("snapshot_date",)) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from stockloom.functions.barcodes import clean_barcode
 from stockloom.functions.numbers import to_number
 from stockloom.functions.text import clean_code, strip
-from stockloom.operators.columns import ensure_columns, require_columns
+from stockloom.operators.columns import ensure_columns, require_columns, with_clean_key
 from stockloom.operators.dedupe import first_per_key
 
 REQUIRED_FIELDS = ("sku", "name", "line")
@@ -19,16 +19,15 @@ FLAGS = ("inactive", "discontinued")
 def clean_master(raw: DataFrame, junk: float | None = 0.0) -> DataFrame:
     """Type the master's rows that have a code. Repeated codes and unknown columns stay."""
     rows = ensure_columns(require_columns(raw, REQUIRED_FIELDS, "The master"), OPTIONAL_FIELDS)
-    return rows.withColumns(
+    return with_clean_key(rows, "sku", clean_code("sku")).withColumns(
         {
-            "sku": clean_code("sku"),
             "line": strip("line"),
             "ean": clean_barcode("ean"),
             "ean_14": clean_barcode("ean_14"),
             "price": to_number("price", junk),
             "unit_kg": to_number("unit_kg", junk),
         }
-    ).where("sku IS NOT NULL")
+    )
 
 
 def products_of(master: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

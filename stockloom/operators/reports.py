@@ -9,10 +9,12 @@ from stockloom.functions.base import named
 from stockloom.functions.trend import TREND_LABELS, TrendLabels, trend_label
 from stockloom.operators.axes import Axis, collect_along, fill_along
 from stockloom.operators.ranking import rank_rows
+from stockloom.operators.skew import sharded_join
 from stockloom.operators.stock import every_warehouse
 
 # A trend compares the newest snapshot date with the seventh newest.
 TREND_DATES = 7
+CATALOG_ORDER = ("sort_order", "sku")
 
 
 def line_sections(listed: DataFrame, lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -23,12 +25,25 @@ def line_sections(listed: DataFrame, lines: DataFrame, scope: Sequence[str] = ()
 
 def rank_sections(sections: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Number each line's products in catalog order, with ties going by code."""
-    ranked = rank_rows(sections, [*scope, "line"], ["sort_order", "sku"])
+    ranked = rank_rows(sections, [*scope, "line"], CATALOG_ORDER)
     return ranked.select(
         *scope, "line", "line_order", "rank", "sku", "ean", "name", "units_per_box", "ref_stock"
     )
 
 
+def lines_without(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Those of ``lines`` that none of ``products`` is on."""
+    return lines.select("line").subtract(products.select("line").distinct())
+
+
+def with_product_facts(
+    catalog: DataFrame, products: DataFrame, facts: Sequence[str], scope: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``facts`` of the product to every row of a catalog, however often it repeats a code."""
+    keys = [*scope, "sku"]
+    return sharded_join(catalog.drop(*facts), products.select(*keys, *facts), keys, "pos", "left")
+
+
 def watchlist(
     special: DataFrame, consolidated: DataFrame, warehouses: Column, scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -36,10 +51,8 @@ def watchlist(
 
     A code that is no product stays on the list with zeros, so that the mistake gets noticed.
     """
-    keys = [*scope, "sku"]
     numbers = ["units_per_box", "stock_1d", "stock_7d"]
-    facts = ["name", *numbers, "ref_stock", "stock"]
-    joined = special.drop(*facts).join(consolidated.select(*keys, *facts), keys, "left")
+    joined = with_product_facts(special, consolidated, ["name", *numbers, "ref_stock", "stock"], scope)
     return joined.fillna(0, [*numbers, "ref_stock"]).select(
         *scope,
         "pos",
@@ -84,6 +97,11 @@ def with_trend_endpoints(series: DataFrame, dates: Column, span: int = TREND_DAT
     )
 
 
+def verdict(labels: TrendLabels = TREND_LABELS) -> Column:
+    """The trend that the endpoints ``latest`` and ``base`` amount to."""
+    return trend_label(F.col("latest"), F.col("base"), labels)
+
+
 def trends(
     series: DataFrame,
     products: DataFrame,
@@ -95,6 +113,5 @@ def trends(
     """The trend report: each code's name, whole history and verdict."""
     keys = [*scope, "sku"]
     named_series = series.join(products.select(*keys, "name"), keys, "left")
-    verdict = trend_label(F.col("latest"), F.col("base"), labels)
     compared = with_trend_endpoints(named_series, dates, span)
-    return compared.select(*keys, "name", "history", verdict.alias("trend"))
+    return compared.select(*keys, "name", "history", verdict(labels).alias("trend"))

@@ -13,6 +13,7 @@ from stockloom.functions.base import named
 from stockloom.functions.numbers import to_quantity
 from stockloom.functions.text import clean_code, non_blank
 from stockloom.operators.axes import Axis, collect_along, fill_along
+from stockloom.operators.columns import with_clean_key
 from stockloom.operators.dedupe import first_per_key
 
 REFERENCE_WAREHOUSE = "VES"
@@ -21,15 +22,18 @@ QUANTITIES = ("total", "reserved", "available")
 
 def type_stock_rows(raw: DataFrame, junk: int | None = 0) -> DataFrame:
     """Clean codes and warehouses, leaving blank ones null, and read the three quantities."""
-    quantities = {name: to_quantity(name, junk) for name in QUANTITIES}
-    return raw.withColumns(
-        {"sku": clean_code("sku"), "warehouse": non_blank("warehouse"), **quantities}
-    )
+    keys = {"sku": clean_code("sku"), "warehouse": non_blank("warehouse")}
+    return raw.withColumns(keys | _quantities(junk))
 
 
 def clean_stock_rows(raw: DataFrame, junk: int | None = 0) -> DataFrame:
     """Type the rows and drop those without a code or a warehouse."""
-    return type_stock_rows(raw, junk).where("sku IS NOT NULL AND warehouse IS NOT NULL")
+    placed = with_clean_key(raw, "warehouse", non_blank("warehouse"))
+    return with_clean_key(placed, "sku", clean_code("sku")).withColumns(_quantities(junk))
+
+
+def _quantities(junk: int | None) -> dict[str, Column]:
+    return {name: to_quantity(name, junk) for name in QUANTITIES}
 
 
 def first_readings(rows: DataFrame, scope: Sequence[str] = ("report_ts",)) -> DataFrame:

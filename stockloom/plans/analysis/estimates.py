@@ -7,8 +7,10 @@ from stockloom.functions.base import named
 from stockloom.functions.dates import week_start
 from stockloom.functions.text import clean_code
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 
 
+@job
 def approx_distinct_products(
     spark: SparkSession, source: Source, relative_error: float = 0.02
 ) -> DataFrame:
@@ -36,6 +38,7 @@ def approx_distinct_products(
     )
 
 
+@job
 def approx_stock_quantiles(spark: SparkSession, source: Source, accuracy: int = 1_000) -> DataFrame:
     """Estimate the median and upper percentiles of available stock per line and warehouse.
 
@@ -52,6 +55,7 @@ def approx_stock_quantiles(spark: SparkSession, source: Source, accuracy: int =
     )
 
 
+@job
 def approx_heavy_codes(spark: SparkSession, source: Source, min_percent: float = 1) -> DataFrame:
     """Detect catch-all codes, each of which fills at least ``min_percent`` of all stock rows.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.base import named
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators.axes import Axis
 from stockloom.operators.catalogs import on_active_lines, with_catalog_entry
 from stockloom.operators.consolidation import with_earlier_stock
@@ -14,6 +15,7 @@ from stockloom.operators.skew import broadcast_if_small
 from stockloom.operators.stock import reference_stock_by_report
 
 
+@job
 def top_movers_per_line(spark: SparkSession, source: Source, limit: int = 10) -> DataFrame:
     """Show each active line's largest rises and largest drops in reference stock since yesterday."""
     inventory = Inventory.of(spark, source)
@@ -31,6 +33,7 @@ def top_movers_per_line(spark: SparkSession, source: Source, limit: int = 10) ->
     return top.select("line", "direction", "rank", "sku", "ref_stock", "stock_1d", "delta_1d")
 
 
+@job
 def transfer_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """For products sold out at the reference warehouse, name the best one to refill from."""
     inventory = Inventory.of(spark, source)
@@ -63,6 +66,7 @@ def transfer_candidates(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@job
 def intraday_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how far availability moves between a day's first and last report.
 
@@ -93,6 +97,7 @@ def intraday_drift(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@job
 def watchlist_replay(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the watchlist's change since yesterday for every stock report that was kept.
 

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.base import named
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators.ranking import running_totals
 
 
+@job
 def stock_valuation_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Total the units, value and weight in stock by line and warehouse, with subtotals as ``*``."""
     inventory = Inventory.of(spark, source)
@@ -42,6 +44,7 @@ def stock_valuation_rollup(spark: SparkSession, source: Source) -> DataFrame:
     return subtotals.select("level", "line", "warehouse", "products", *sums)
 
 
+@job
 def abc_classes(
     spark: SparkSession, source: Source, a_share: float = 0.8, b_share: float = 0.95
 ) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.functions.base import named
 from stockloom.functions.dates import local_time
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators import feeds
 from stockloom.operators.axes import Axis
 from stockloom.operators.catalogs import with_catalog_entry
@@ -14,7 +14,7 @@ from stockloom.operators.master import PRODUCT_FIELDS
 from stockloom.operators.stock import first_readings, stock_by_product
 from stockloom.runtime import OutputDir, local_table, materialize, output_folder
 from stockloom.sinks.feeds import Feed, ValidatedFeed
-from stockloom.sinks.tables import KeyedTable
+from stockloom.sinks.tables import KeyedTable, totals_of
 
 _ATTEMPTS_SCHEMA = (
     "attempt int, offered bigint, invalid bigint, published boolean, live_records bigint, "
@@ -22,6 +22,7 @@ _ATTEMPTS_SCHEMA = (
 )
 
 
+@job
 def search_feed(spark: SparkSession, source: Source, output_dir: OutputDir = None) -> DataFrame:
     """Publish the products of the active lines for the search app, with stock and keywords."""
     inventory = Inventory.of(spark, source)
@@ -31,20 +32,26 @@ def search_feed(spark: SparkSession, source: Source, output_dir: OutputDir = Non
     return feed.read(records.schema) if feed.publish(records).row_count else records.limit(0)
 
 
+@job
 def nested_feed(spark: SparkSession, source: Source, output_dir: OutputDir = None) -> DataFrame:
     """Build and validate the feed of listed products with their stock per warehouse.
 
     One invalid record keeps the old feed live. The records are returned either way, and
     ``published`` tells which it was.
     """
-    inventory = Inventory.of(spark, source)
-    members = feeds.feed_products(_catalogued(inventory), inventory.active_lines)
-    stocked = _with_report(members, inventory.latest_rows, inventory)
-    records = materialize(feeds.nested_records(stocked, inventory.warehouses.array()))
+    records = materialize(nested_feed_records(Inventory.of(spark, source)))
     offer = ValidatedFeed(output_folder(spark, output_dir) / "nested_feed").offer(records)
     return records.withColumn("published", F.lit(offer.published))
 
 
+def nested_feed_records(inventory: Inventory) -> DataFrame:
+    """The records that the latest report offers to the nested feed."""
+    members = feeds.feed_products(_catalogued(inventory), inventory.active_lines)
+    stocked = _with_report(members, inventory.latest_rows, inventory)
+    return feeds.nested_records(stocked, inventory.warehouses.array())
+
+
+@job
 def nested_feed_publish_gate(
     spark: SparkSession, source: Source, output_dir: OutputDir = None
 ) -> DataFrame:
@@ -59,15 +66,15 @@ def nested_feed_publish_gate(
     records = materialize(feeds.nested_records(flagged, inventory.warehouses.array(), ["listed"]))
 
     feed = ValidatedFeed(output_folder(spark, output_dir) / "nested_feed")
-    live_totals = named(records="count(1)", stock_sum="coalesce(sum(ref_stock), 0)")
     attempts = []
     for attempt, offered in enumerate([records.where("listed"), records], 1):
         offer = feed.offer(offered.drop("listed"))
-        live = feed.read("ref_stock bigint").agg(*live_totals).first()
+        live = totals_of(feed.read("ref_stock bigint"), "ref_stock")
         attempts.append((attempt, offer.offered, offer.invalid, offer.published, *live))
     return local_table(spark, attempts, _ATTEMPTS_SCHEMA)
 
 
+@job
 def nested_feed_sync(spark: SparkSession, source: Source, output_dir: OutputDir = None) -> DataFrame:
     """Bring a keyed copy of the nested feed up to the latest report, writing only what changed.
 

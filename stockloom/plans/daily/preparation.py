@@ -10,6 +10,7 @@ from stockloom.functions.base import named
 from stockloom.functions.dates import local_time
 from stockloom.functions.text import clean_code
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators import stock
 from stockloom.operators.axes import Axis, axis_per_group
 from stockloom.operators.catalogs import real_line
@@ -23,6 +24,7 @@ from stockloom.sinks.tables import VersionedTable
 log = logging.getLogger(__name__)
 
 
+@job
 def stock_readings(spark: SparkSession, source: Source, output_dir: OutputDir = None) -> DataFrame:
     """Reduce all stock reports to the first reading per product and warehouse.
 
@@ -40,6 +42,7 @@ def stock_readings(spark: SparkSession, source: Source, output_dir: OutputDir =
     return table.replace(dated, partition_by=["report_date"]).drop("report_date")
 
 
+@job
 def prepare_stock(spark: SparkSession, source: Source, output_dir: OutputDir = None) -> DataFrame:
     """Turn each stock report into one row per code, with every warehouse and the reference stock.
 
@@ -61,6 +64,7 @@ def prepare_stock(spark: SparkSession, source: Source, output_dir: OutputDir = N
     return published.withColumn("warehouses", own_warehouses).drop("axis")
 
 
+@job
 def reference_warehouse_by_name(spark: SparkSession, source: Source) -> DataFrame:
     """Take reference stock from the first warehouse whose name contains that of the reference.
 
@@ -88,6 +92,7 @@ def _warn_of_reports(reports: DataFrame, warehouse: str) -> None:
         log.warning("The report of %s has no warehouse %s; its stock is 0", report_ts, warehouse)
 
 
+@job
 def warehouse_axis(spark: SparkSession, source: Source) -> DataFrame:
     """List the warehouses in the order of wide outputs, with when and how widely each was seen."""
     per_code = (
@@ -106,17 +111,20 @@ def warehouse_axis(spark: SparkSession, source: Source) -> DataFrame:
     return per_code.selectExpr("warehouse", axis_order, "* EXCEPT (warehouse)")
 
 
+@job
 def prepare_master(spark: SparkSession, source: Source) -> DataFrame:
     """Clean and type the product master. Flagged products stay; only their flags go."""
     return Inventory.of(spark, source).master.drop(*FLAGS)
 
 
+@job
 def combine_catalogs(spark: SparkSession, source: Source) -> DataFrame:
     """Stack the general and the special catalog into one typed catalog, repeats included."""
     catalog = Inventory.of(spark, source).catalog
     return catalog.select("source", "pos", "sku", "sort_order", "units_per_box", "reason")
 
 
+@job
 def active_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Clean the list of lines to report, and count each line's products and listed products."""
     inventory = Inventory.of(spark, source)
@@ -130,6 +138,7 @@ def active_lines(spark: SparkSession, source: Source) -> DataFrame:
     return lines.fillna(0, ["products", "listed_products"])
 
 
+@job
 def stage_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count the rows that go into each preparation stage and those that come out."""
     inventory = Inventory.of(spark, source)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators import reports
 from stockloom.operators.axes import Axis
 from stockloom.operators.catalogs import CATALOG_DEFAULTS
@@ -19,6 +20,7 @@ from stockloom.sinks.tables import VersionedTable
 log = logging.getLogger(__name__)
 
 
+@job
 def consolidate_stock(
     spark: SparkSession, source: Source, output_dir: OutputDir = None, report_format: str = "parquet"
 ) -> DataFrame:
@@ -28,34 +30,41 @@ def consolidate_stock(
     reference stock now, at the previous run, yesterday and a week ago.
     """
     inventory = Inventory.of(spark, source)
-    today = _consolidate(inventory, stock_prev_run=inventory.previous_points, **inventory.lookbacks)
+    today = consolidated(inventory, stock_prev_run=inventory.previous_points)
     folder = output_folder(spark, output_dir) / "consolidated"
     report = Report(folder, layouts.CONSOLIDATED, inventory.warehouses, report_format)
     return report.publish_and_read(consolidated_table(today, inventory.warehouses.array()))
 
 
+@job
 def watchlist_report(
     spark: SparkSession, source: Source, output_dir: OutputDir = None, report_format: str = "parquet"
 ) -> DataFrame:
     """Report every watched code with its reason, availability by warehouse and earlier stock."""
     inventory = Inventory.of(spark, source)
-    today = _consolidate(inventory, **inventory.lookbacks)
-    rows = reports.watchlist(inventory.special, today, inventory.warehouses.array())
+    rows = watchlist_rows(inventory)
     folder = output_folder(spark, output_dir) / "watchlist_report"
     report = Report(folder, layouts.WATCHLIST_REPORT, inventory.warehouses, report_format)
     return report.publish_and_read(rows)
 
 
-def _consolidate(inventory: Inventory, **earlier: DataFrame) -> DataFrame:
+def watchlist_rows(inventory: Inventory) -> DataFrame:
+    """The rows of the watchlist report."""
+    return reports.watchlist(inventory.special, consolidated(inventory), inventory.warehouses.array())
+
+
+def consolidated(inventory: Inventory, **earlier: DataFrame) -> DataFrame:
+    """The latest report consolidated, with the lookbacks and any further ``earlier`` stock."""
     return consolidate(
         inventory.products,
         inventory.catalog_entries,
         inventory.latest_readings,
-        earlier,
+        earlier | inventory.lookbacks,
         inventory.reference_warehouse,
     )
 
 
+@job
 def trend_report(
     spark: SparkSession, source: Source, output_dir: OutputDir = None, report_format: str = "parquet"
 ) -> DataFrame:
@@ -64,25 +73,34 @@ def trend_report(
     Today counts as well: if the history lacks the run date, the latest report supplies it.
     """
     inventory = Inventory.of(spark, source)
-    daily = daily_stock(inventory.entries).drop("stock")
-    run_date = F.lit(inventory.run_date).cast("date")
-    if inventory.report_ts and inventory.entries.where(F.col("snapshot_date") == run_date).isEmpty():
-        today = inventory.stocked_products.select(run_date, "sku", F.col("ref_stock").cast("double"))
-        daily = daily.union(today)
-    rows, dates = trend_rows(daily, inventory.general, inventory.products)
+    series, dates = trend_series(inventory)
+    rows = reports.trends(series, inventory.products, dates.array())
     folder = output_folder(spark, output_dir) / "trend_report"
     return Report(folder, layouts.TREND_REPORT, dates, report_format).publish_and_read(rows)
 
 
-def trend_rows(daily: DataFrame, general: DataFrame, products: DataFrame) -> tuple[DataFrame, Axis]:
-    """The rows of the trend report, and the dates on which any listed code has stock recorded."""
-    series = materialize(reports.stock_series(daily, general))
+def trend_series(inventory: Inventory, daily: DataFrame | None = None) -> tuple[DataFrame, Axis]:
+    """Each listed code's series of ``daily`` stock, and the dates that any of them has.
+
+    By default that is the input history with today added.
+    """
+    daily = _history_with_today(inventory) if daily is None else daily
+    series = materialize(reports.stock_series(daily, inventory.general))
     dates = reports.dates_of(series)
     if not dates.values:
-        log.warning("No listed code has any history; the trend report stays as it is")
-    return reports.trends(series, products, dates.array()), dates
+        log.warning("No listed code has any history, so there is no trend to report")
+    return series, dates
+
+
+def _history_with_today(inventory: Inventory) -> DataFrame:
+    daily = daily_stock(inventory.entries).drop("stock")
+    run_date = F.lit(inventory.run_date)
+    if inventory.report_ts and inventory.entries.where(F.col("snapshot_date") == run_date).isEmpty():
+        return daily.union(inventory.stocked_products.select(run_date, "sku", "ref_stock"))
+    return daily
 
 
+@job
 def line_report(
     spark: SparkSession, source: Source, output_dir: OutputDir = None, report_format: str = "parquet"
 ) -> DataFrame:
@@ -101,11 +119,12 @@ def listed_products(inventory: Inventory) -> DataFrame:
 def line_rows(listed: DataFrame, lines: DataFrame) -> DataFrame:
     """The rows of the line report. Warns of active lines that get no section."""
     rows = reports.rank_sections(reports.line_sections(listed, lines))
-    for line in Axis.of(lines.select("line").subtract(rows.select("line").distinct()), "line").values:
+    for line in Axis.of(reports.lines_without(lines, rows), "line").values:
         log.warning("The active line %r has no listed products", line)
     return rows
 
 
+@job
 def line_workbook_export(
     spark: SparkSession,
     source: Source,
@@ -118,8 +137,8 @@ def line_workbook_export(
     """
     inventory = Inventory.of(spark, source)
     rows = line_rows(listed_products(inventory), inventory.active_lines)
-    paged = workbooks.paginate(rows, layouts.LINE_REPORT, rows_per_workbook)
-    files = materialize(workbooks.encode_workbooks(paged, layouts.LINE_REPORT))
+    encoded = workbooks.encode_workbooks(rows, layouts.LINE_REPORT, page_size=rows_per_workbook)
+    files = materialize(encoded)
     table = VersionedTable(output_folder(spark, output_dir) / "line_workbooks")
     with table.draft() as (staged, commit):
         workbooks.write_workbooks(files, staged)
@@ -127,16 +146,15 @@ def line_workbook_export(
     return files.select("line", "workbook_no", "sheet_name", "row_count", "payload")
 
 
+@job
 def report_column_widths(spark: SparkSession, source: Source) -> DataFrame:
     """Work out the display width of every column in each section of the line report."""
     inventory = Inventory.of(spark, source)
     layout = layouts.LINE_REPORT
-    widths = []
-    for column, header in layout.labels.items():
-        # The longest rank is the size of the section, so nothing needs ranking.
-        longest = "length(string(count(1)))" if column == "rank" else workbooks.longest(column)
-        width = workbooks.column_width(longest, header, layout)
-        widths.append(f"struct('{header}' AS header, {width} AS width)")
+    # The longest rank is the size of the section, so nothing needs ranking.
+    longest = {
+        header: "length(string(count(1)))" if column == "rank" else workbooks.longest(column)
+        for column, header in layout.labels.items()
+    }
     sections = reports.line_sections(listed_products(inventory), inventory.active_lines)
-    per_line = sections.groupBy("line").agg(F.expr(f"array({', '.join(widths)}) AS widths"))
-    return per_line.select("line", F.inline("widths"))
+    return workbooks.width_table(sections, ["line"], longest, layout)

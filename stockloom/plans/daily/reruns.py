@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.dates import local_time
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators.axes import Axis
 from stockloom.operators.consolidation import with_earlier_stock, with_stock
 from stockloom.operators.stock import reference_stock
@@ -21,24 +22,26 @@ _CHANGES_SCHEMA = (
 )
 
 
+@job
 def same_day_rerun(spark: SparkSession, source: Source, output_dir: OutputDir = None) -> DataFrame:
     """Consolidate each of the run date's reports in turn, and compare the two things they leave.
 
     The consolidated table follows the newest run, while the snapshot keeps the day's first.
     """
     inventory = Inventory.of(spark, source)
-    job = DailyJob(inventory, output_folder(spark, output_dir))
+    daily = DailyJob(inventory, output_folder(spark, output_dir))
     for report_ts in _todays_reports(inventory):
-        today = job.consolidate(report_ts)
-        job.publish_consolidated(today, Axis.of(inventory.rows_of(report_ts), "warehouse"))
-        job.store.save(today, report_ts)
-        job.state.replace(today.select("sku", "ref_stock"))
+        today = daily.consolidate(report_ts)
+        daily.publish_consolidated(today, Axis.of(inventory.rows_of(report_ts), "warehouse"))
+        daily.store.save(today, report_ts)
+        daily.state.replace(today.select("sku", "ref_stock"))
 
-    newest = VersionedTable(job.output / "consolidated").read("sku string, ref_stock bigint")
-    first = job.store.read().where(F.col("snapshot_date") == F.lit(inventory.run_date))
+    newest = VersionedTable(daily.output / "consolidated").read("sku string, ref_stock bigint")
+    first = daily.store.read().where(F.col("snapshot_date") == F.lit(inventory.run_date))
     return first.selectExpr("sku", "snapshot_date", "stock AS snapshot_stock").join(newest, "sku")
 
 
+@job
 def run_state_carry_over(
     spark: SparkSession, source: Source, output_dir: OutputDir = None
 ) -> DataFrame:

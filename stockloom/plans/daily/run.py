@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stockloom.folders import Folder
 from stockloom.functions.base import named
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators import consolidation, feeds, reports
 from stockloom.operators.axes import Axis
 from stockloom.operators.stock import first_readings
-from stockloom.plans.daily.reports import line_rows, trend_rows
+from stockloom.plans.daily.reports import line_rows, trend_series
 from stockloom.plans.outputs import Outputs
 from stockloom.runtime import OutputDir, gather, local_table, materialize, output_folder
 from stockloom.sinks import layouts
@@ -43,6 +44,7 @@ OUTPUTS = (
 )
 
 
+@job
 def daily_run(
     spark: SparkSession, source: Source, output_dir: OutputDir = None, report_format: str = "parquet"
 ) -> DataFrame:
@@ -134,7 +136,8 @@ class DailyJob:
         return Report(self.output / name, layout, axis, self.report_format)
 
     def _publish_trend(self, today: DataFrame) -> Totals:
-        rows, dates = trend_rows(self.store.read(), self.inventory.general, today)
+        series, dates = trend_series(self.inventory, self.store.read())
+        rows = reports.trends(series, today, dates.array())
         # After the day's first run, the stock that the trend shows is no longer the live one.
         stored_today = {"ref_stock": self.store.on(self.inventory.run_date)}
         rows = consolidation.with_earlier_stock(rows, stored_today)

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.base import named
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators import stock
 from stockloom.operators.axes import Axis
 from stockloom.runtime import OutputDir, output_folder
 from stockloom.sinks.snapshots import SnapshotStore
 
 
+@job
 def snapshot_write_once(
     spark: SparkSession, source: Source, output_dir: OutputDir = None
 ) -> DataFrame:
@@ -26,6 +28,7 @@ def snapshot_write_once(
     return store.read().select("snapshot_date", "sku", "stock")
 
 
+@job
 def snapshot_backfill(
     spark: SparkSession, source: Source, output_dir: OutputDir = None
 ) -> DataFrame:

@@ -1,19 +1 @@
-WITH kept AS (
-    SELECT snapshot_date, sku, avg(stock) AS stock
-    FROM (SELECT snapshot_date, sku, stock FROM entries UNION ALL FROM new_snapshot)
-    WHERE sku IN (FROM general_codes)
-    GROUP BY ALL
-), series AS (
-    SELECT sku, list({'snapshot_date': snapshot_date, 'stock': coalesce(stock, 0)}
-                     ORDER BY snapshot_date) AS history
-    FROM (SELECT DISTINCT sku FROM kept)
-    JOIN (SELECT DISTINCT snapshot_date FROM kept) ON true
-    LEFT JOIN kept USING (sku, snapshot_date)
-    GROUP BY sku
-)
-SELECT sku, name, history,
-       CASE WHEN len(history) < 7 THEN '➖ Sin Datos Históricos (menos de 7 días)'
-            WHEN history[-1].stock > history[-7].stock THEN '📈 Aumento'
-            WHEN history[-1].stock < history[-7].stock THEN '📉 Disminución'
-            ELSE '↔️ Se Mantiene' END AS trend
-FROM series LEFT JOIN products USING (sku)
+SELECT sku, name, history, trend FROM trends LEFT JOIN products USING (sku)

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.base import named
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators.history import CODE_BY_DATE, with_moves
 
 
+@job
 def stockout_spells(spark: SparkSession, source: Source) -> DataFrame:
     """Find every period in which a code had no reference stock, and when stock came back."""
     # Counting the stocked points before each point gives a spell and its restock the same number.
@@ -31,6 +33,7 @@ def stockout_spells(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@job
 def days_of_cover(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate for how many days each code's stock lasts at its past rate of outflow."""
     codes = _current_codes(
@@ -42,6 +45,7 @@ def days_of_cover(spark: SparkSession, source: Source) -> DataFrame:
     return codes.selectExpr("sku", "stock", "outflow", "span_days", cover_days)
 
 
+@job
 def dead_stock(spark: SparkSession, source: Source, min_idle_days: int = 28) -> DataFrame:
     """List the products whose stock has not fallen for a long time, with the money tied up."""
     inventory = Inventory.of(spark, source)
@@ -64,6 +68,7 @@ def _current_codes(inventory: Inventory, **summaries: str) -> DataFrame:
     return codes.where(F.col("last_date") == newest)
 
 
+@job
 def unusual_stock_drops(
     spark: SparkSession, source: Source, factor: float = 5, min_drops: int = 7
 ) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from stockloom.functions.base import named
 from stockloom.functions.dates import week_start
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators.consolidation import LOOKBACK_DAYS
 from stockloom.operators.history import CODE_BY_DATE
 
 
+@job
 def snapshot_on_date(spark: SparkSession, source: Source, day: date = date(2024, 3, 15)) -> DataFrame:
     """Read the snapshots of exactly one and seven days before ``day``; a missing one has no rows."""
     inventory = Inventory.of(spark, source)
@@ -28,6 +30,7 @@ def snapshot_on_date(spark: SparkSession, source: Source, day: date = date(2024,
     return reduce(DataFrame.union, snapshots)
 
 
+@job
 def snapshot_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """Show which days the history covers and which it lacks, as a gap turns lookbacks into zeros."""
     stored = (
@@ -48,6 +51,7 @@ def snapshot_calendar(spark: SparkSession, source: Source) -> DataFrame:
     return every_day.selectExpr("*", *lookbacks)
 
 
+@job
 def stock_as_of_every_day(spark: SparkSession, source: Source) -> DataFrame:
     """Give each code a gapless daily series, carrying its last known stock over missing days."""
     points = Inventory.of(spark, source).points
@@ -64,6 +68,7 @@ def _repeated_until_next(rows: DataFrame, over: str) -> DataFrame:
     return repeated.selectExpr("*", "snapshot_date + age_days AS day")
 
 
+@job
 def lookback_history(spark: SparkSession, source: Source) -> DataFrame:
     """Attach yesterday's and last week's stock, and the daily change, to every point."""
     lookbacks = [
@@ -76,6 +81,7 @@ def lookback_history(spark: SparkSession, source: Source) -> DataFrame:
     return points.selectExpr("*", *lookbacks).selectExpr("*", "stock - stock_1d AS delta_1d")
 
 
+@job
 def weekly_stock_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Condense each code's points into opening, closing, lowest, highest and mean stock per week."""
     points = Inventory.of(spark, source).points

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.base import named
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators.axes import fill_along
 from stockloom.operators.catalogs import on_active_lines
 from stockloom.operators.reports import TREND_DATES, dates_of, stock_series
 from stockloom.runtime import materialize
 
 
+@job
 def trend_history_by_line(spark: SparkSession, source: Source, span: int = TREND_DATES) -> DataFrame:
     """Count, per line, what the trend report would have said on every past snapshot date."""
     inventory = Inventory.of(spark, source)
@@ -34,6 +36,7 @@ def trend_history_by_line(spark: SparkSession, source: Source, span: int = TREND
     )
 
 
+@job
 def line_in_stock_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Track the share of listed products in stock per active line, daily and over a moving week."""
     inventory = Inventory.of(spark, source)
@@ -50,6 +53,7 @@ def line_in_stock_rate(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@job
 def stock_trend_slopes(spark: SparkSession, source: Source, min_points: int = 7) -> DataFrame:
     """Fit a straight line to each code's whole history, a steadier trend than comparing two days."""
     day = "unix_date(snapshot_date)"

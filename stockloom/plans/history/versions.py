@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators.axes import Axis
 from stockloom.operators.stock import first_readings, in_reports
 from stockloom.operators.versions import VERSIONS_SCHEMA, merge_reports
@@ -12,6 +13,7 @@ from stockloom.sinks.tables import VersionedTable
 _LEDGER_SCHEMA = "report_ts timestamp_ntz"
 
 
+@job
 def stock_change_history(
     spark: SparkSession, source: Source, output_dir: OutputDir = None
 ) -> DataFrame:

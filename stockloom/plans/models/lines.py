@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.base import named
 from stockloom.functions.text import word_set
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators.ranking import top_rows
 from stockloom.operators.skew import sharded_join
 from stockloom.runtime import materialize
@@ -16,6 +17,7 @@ _SPLIT = """CASE WHEN coalesce(line, '') = '' THEN 'unlabelled'
 LINES_PER_WORD = 3
 
 
+@job
 def line_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """Learn product lines from names, to suggest one for products that lack it or seem misfiled.
 

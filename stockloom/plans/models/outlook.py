@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.base import named
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators.axes import Axis
 from stockloom.operators.history import CODE_BY_DATE, with_moves
 from stockloom.runtime import materialize
@@ -36,12 +37,13 @@ _HABITS = {
 # The risk model's features are rounded, so any amount of history boils down to under a thousand
 # different examples with exact counts, and the fit costs the same at every scale.
 _RISK_FEATURES = {
-    "log_cover": "round(ln(least(greatest(cover, 0.5), 400)) * 10) / 10",
+    "log_cover": "round(ln(least(greatest(periods_of_cover, 0.05), 50)) * 10) / 10",
     "runs_empty": "round((refills_from_empty + 0.5) / (refills + 1) * 8) / 8",
 }
 _FEATURE_VECTOR = "array(log_cover, double(runs_empty), log_cover * runs_empty)"
 
 
+@job
 def stock_forecast(spark: SparkSession, source: Source, horizon: int = HORIZON) -> DataFrame:
     """Forecast each code's reference stock from its own pattern of sales and refills.
 
@@ -72,26 +74,29 @@ def stock_forecast(spark: SparkSession, source: Source, horizon: int = HORIZON)
     )
 
 
+@job
 def stockout_risk(spark: SparkSession, source: Source, horizon: int = HORIZON) -> DataFrame:
     """Estimate the chance that each stocked code sells out at the reference warehouse.
 
-    A logistic regression learns from earlier periods of the same length how that chance depends on
-    the days of cover, and on whether the code tends to be refilled only once it is empty.
+    A logistic regression learns from earlier periods how that chance depends on how long the
+    stock would last, and on whether the code tends to be refilled only once it is empty.
     """
     inventory = Inventory.of(spark, source)
     cutoffs, later = _split_dates(inventory, horizon)
-    cover = "if(daily_demand > 0, stock / daily_demand, double('inf'))"
+    # Missing snapshot dates make some periods longer than others.
+    period_demand = "daily_demand * datediff(period_end, snapshot_date)"
+    cover = f"coalesce(try_divide(stock, {period_demand}), double('inf')) AS periods_of_cover"
     examples = materialize(
         _habits_as_of(inventory.points, cutoffs, later)
         .where("stock > 0")
-        .selectExpr("*", f"{cover} AS cover", "array_min(map_values(next_points)) AS lowest")
+        .selectExpr("*", cover, "array_min(map_values(next_points)) AS lowest")
         .select(
             *("sku", "snapshot_date", "stock"),
             *named(sold_out="coalesce(lowest <= 0, false)", **_RISK_FEATURES),
         )
     )
     is_current = F.col("snapshot_date").isin(cutoffs[:1])
-    risk = _learn_risk(examples.where(~is_current), horizon)
+    risk = _learn_risk(examples.where(~is_current))
     return examples.where(is_current).select("sku", "stock", "sold_out", risk.alias("risk"))
 
 
@@ -132,7 +137,7 @@ def _habits_as_of(points: DataFrame, cutoffs: Sequence[date], later: Sequence[da
     )
 
 
-def _learn_risk(examples: DataFrame, horizon: int) -> Column:
+def _learn_risk(examples: DataFrame) -> Column:
     """Fit the model, and return its prediction as an expression of the features."""
     cells = examples.groupBy(*_RISK_FEATURES).agg(
         *named(weight="count(1)", label="(count_if(sold_out) + 0.01d) / (count(1) + 0.02d)")
@@ -140,8 +145,8 @@ def _learn_risk(examples: DataFrame, horizon: int) -> Column:
     # One sorted partition makes the fit repeatable to the last digit.
     cells = materialize(cells.repartition(1).sortWithinPartitions(*_RISK_FEATURES))
     if cells.isEmpty():
-        # With no period to learn from, even odds are put where the cover equals the horizon.
-        return F.expr(f"1 / (1 + exp(log_cover) / {horizon})")
+        # With no period to learn from, stock that covers exactly one period gets even odds.
+        return F.expr("1 / (1 + exp(log_cover))")
     regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-3)
     model = regression.fit(cells.withColumn("features", array_to_vector(F.expr(_FEATURE_VECTOR))))
     terms = [f"{float(c)!r}d * {_FEATURE_VECTOR}[{i}]" for i, c in enumerate(model.coefficients)]

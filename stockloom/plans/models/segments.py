@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.base import named
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators.history import with_moves
 from stockloom.runtime import materialize
 
@@ -17,6 +18,7 @@ _SHARES = {
 }
 
 
+@job
 def stock_pattern_clusters(
     spark: SparkSession, source: Source, clusters: int = 5, min_points: int = 7
 ) -> DataFrame:
@@ -28,10 +30,11 @@ def stock_pattern_clusters(
     per_code = with_moves(Inventory.of(spark, source).points).groupBy("sku")
     described = per_code.agg(*named(points="count(1)", **_SHARES))
     codes = materialize(described.where(F.col("points") >= max(min_points, 2)).drop("points"))
-    if codes.isEmpty():
+    patterns = codes.groupBy(*_SHARES).count()
+    if patterns.limit(2).count() < 2:
         return codes.withColumn("cluster_id", F.lit(0))
 
     features = array_to_vector(F.array(*_SHARES))
-    patterns = codes.groupBy(*_SHARES).count().withColumn("features", features)
     k_means = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", tol=1e-3, seed=1)
-    return k_means.fit(patterns).transform(codes.withColumn("features", features)).drop("features")
+    model = k_means.fit(patterns.withColumn("features", features))
+    return model.transform(codes.withColumn("features", features)).drop("features")

@@ -10,12 +10,14 @@ from stockloom.functions.base import named
 from stockloom.functions.dates import local_time
 from stockloom.functions.text import strip
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators import feeds
 from stockloom.operators.catalogs import in_force, with_catalog_entry
 from stockloom.operators.master import FLAGS, PRODUCT_FIELDS
 from stockloom.operators.skew import with_group_totals
 
 
+@job
 def master_duplicate_codes(spark: SparkSession, source: Source) -> DataFrame:
     """List the codes with several master rows, which row wins, and where the rows disagree."""
     differs = ", ".join(
@@ -36,6 +38,7 @@ def master_duplicate_codes(spark: SparkSession, source: Source) -> DataFrame:
     return codes.where("source_rows > 1")
 
 
+@job
 def catalog_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """List the codes to which the catalogs give different pack sizes, and the size in force."""
     codes = (
@@ -53,6 +56,7 @@ def catalog_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     return codes.where("size(pack_sizes) > 1")
 
 
+@job
 def unknown_codes(spark: SparkSession, source: Source) -> DataFrame:
     """Find codes that are stocked, listed or in history but not in the master, and so go unseen."""
     inventory = Inventory.of(spark, source)
@@ -80,6 +84,7 @@ def unknown_codes(spark: SparkSession, source: Source) -> DataFrame:
     return codes.where("NOT in_master").drop("in_master")
 
 
+@job
 def barcode_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Find barcodes that are malformed, fail their check digit or are shared between products."""
     barcodes = (
@@ -94,6 +99,7 @@ def barcode_audit(spark: SparkSession, source: Source) -> DataFrame:
     return judged.where("holders > 1 OR status != 'ok'")
 
 
+@job
 def feed_schema_violations(spark: SparkSession, source: Source) -> DataFrame:
     """List every product field that breaks the nested feed's schema, and if it blocks the feed."""
     inventory = Inventory.of(spark, source)
@@ -106,6 +112,7 @@ def feed_schema_violations(spark: SparkSession, source: Source) -> DataFrame:
     return judged.selectExpr("sku", "field", "in_feed AS blocks_feed")
 
 
+@job
 def flagged_products_in_stock(spark: SparkSession, source: Source) -> DataFrame:
     """List inactive or discontinued products that still hold stock or are still in a catalog."""
     inventory = Inventory.of(spark, source)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.base import named
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators import stock
 from stockloom.runtime import OutputDir, output_folder
 from stockloom.sinks.tables import VersionedTable
@@ -14,6 +15,7 @@ _READING = ("report_ts", "sku", "warehouse")
 _RAW_VALUES = ("sku", "warehouse", *stock.QUANTITIES)
 
 
+@job
 def stock_row_quarantine(
     spark: SparkSession, source: Source, output_dir: OutputDir = None
 ) -> DataFrame:
@@ -40,6 +42,7 @@ def stock_row_quarantine(
     return VersionedTable(output_folder(spark, output_dir) / "quarantine").replace(quarantined)
 
 
+@job
 def report_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every report, to catch late, cut-short or dirty ones before they become snapshots."""
     rows = stock.type_stock_rows(Inventory.of(spark, source).table("stock_rows"), junk=None)
@@ -69,6 +72,7 @@ def report_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@job
 def conflicting_readings(spark: SparkSession, source: Source) -> DataFrame:
     """Find codes listed twice for a warehouse with different availability.
 
@@ -87,6 +91,7 @@ def conflicting_readings(spark: SparkSession, source: Source) -> DataFrame:
     return groups.where("min_available < max_available")
 
 
+@job
 def availability_mismatch(spark: SparkSession, source: Source) -> DataFrame:
     """Reconcile the reported available units with total minus reserved, per report and warehouse."""
     raw = Inventory.of(spark, source).table("stock_rows")

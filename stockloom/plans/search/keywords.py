@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.base import named
 from stockloom.functions.text import word_set
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators.catalogs import on_active_lines
 from stockloom.operators.consolidation import with_stock
 from stockloom.operators.feeds import product_keywords
@@ -19,6 +20,7 @@ from stockloom.sinks.tables import VersionedTable
 EXAMPLE_SEARCHES = ("olla acero", "SARTÉN rojo grande", "linterna", "cinta azul x12", "varios")
 
 
+@job
 def keyword_index(spark: SparkSession, source: Source, output_dir: OutputDir = None) -> DataFrame:
     """Build the inverted index of the search feed: which products, and how many, have a keyword.
 
@@ -29,6 +31,7 @@ def keyword_index(spark: SparkSession, source: Source, output_dir: OutputDir = N
     return VersionedTable(output_folder(spark, output_dir) / "keyword_index").replace(index)
 
 
+@job
 def keyword_search(
     spark: SparkSession, source: Source, searches: Sequence[str] = EXAMPLE_SEARCHES, limit: int = 20
 ) -> DataFrame:

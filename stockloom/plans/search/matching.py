@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.barcodes import identifies_article
 from stockloom.functions.text import word_set
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators.components import connected_components
 from stockloom.operators.dedupe import last_per_key
 from stockloom.operators.similarity import similar_pairs
@@ -13,6 +14,7 @@ from stockloom.operators.skew import with_group_totals
 from stockloom.runtime import gather, materialize
 
 
+@job
 def unknown_code_matches(spark: SparkSession, source: Source, threshold: float = 0.8) -> DataFrame:
     """Suggest which products the unknown codes in stock reports are, going by their descriptions.
 
@@ -34,6 +36,7 @@ def unknown_code_matches(spark: SparkSession, source: Source, threshold: float =
     return similar_pairs(descriptions, names, threshold).toDF("unknown_sku", "sku", "similarity")
 
 
+@job
 def barcode_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group the products that chains of shared barcodes tie together, and total their stock."""
     inventory = Inventory.of(spark, source)

@@ -11,23 +11,21 @@ from pyspark.sql import functions as F
 
 from stockloom.folders import Folder
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators import catalogs, consolidation, feeds, master, reports, stock
 from stockloom.operators.axes import axis_per_group
 from stockloom.plans.outputs import Outputs
+from stockloom.plans.sites.inputs import SITE, SiteInputs
 from stockloom.plans.sites.state import SiteHistory
-from stockloom.plans.sites.workbooks import missing_files
 from stockloom.runtime import OutputDir, gather, materialize, output_folder
 from stockloom.sinks import layouts
 from stockloom.sinks.feeds import Feed
 from stockloom.sinks.reports import Report
 from stockloom.sinks.tables import Totals, VersionedTable
-from stockloom.sources import workbooks
-from stockloom.sources.files import newest_files
 from stockloom.sources.state_files import previous_run_entries
 
-SITE = ["site_id"]
-
 
+@job
 def site_run_from_files(
     spark: SparkSession, source: Source, output_dir: OutputDir = None
 ) -> DataFrame:
@@ -39,38 +37,6 @@ def site_run_from_files(
     return SiteRun(Inventory.of(spark, source), output_folder(spark, output_dir)).run()
 
 
-class SiteInputs:
-    """The sites' current workbooks, opened once, and which sites can run with them."""
-
-    def __init__(self, files: DataFrame):
-        current = newest_files(workbooks.of_kinds(files), ["site_id", "kind"])
-        self._sheets = materialize(workbooks.read_sheets(current))
-        self.lines = catalogs.active_lines_of(workbooks.sheet_table(self._sheets, "lines"), SITE)
-
-        found = workbooks.file_statuses(self._sheets)
-        lineless = (
-            found.where("kind = 'lines' AND status = 'ok'")
-            .join(self.lines, SITE, "left_anti")
-            .selectExpr("site_id", "kind", "'No active line' AS cause")
-        )
-        findings = found.unionByName(missing_files(files), True).unionByName(lineless, True)
-        self.sites = materialize(
-            findings.groupBy("site_id").agg(
-                F.expr("max(if(kind = 'stock', to_date(landed_ts), NULL)) AS run_date"),
-                F.expr("sort_array(collect_list(kind || ': ' || cause)) AS causes"),
-            )
-        )
-        self.running = self.sites.where("size(causes) = 0").select("site_id", "run_date")
-        self.general = catalogs.clean_catalog(self.table("general"))
-        self.special = catalogs.clean_catalog(self.table("special"))
-        self.stock_rows = stock.clean_stock_rows(self.table("stock"))
-
-    def table(self, kind: str) -> DataFrame:
-        """The raw rows of the running sites' workbooks of one kind."""
-        sheets = self._sheets.join(self.running, SITE, "left_semi")
-        return workbooks.sheet_table(sheets, kind).drop("file_id", "landed_ts")
-
-
 class SiteRun:
     """One run over all sites into one output folder."""
 
@@ -88,12 +54,11 @@ class SiteRun:
             partial(SiteInputs, self._workbooks),
             partial(self.history.import_files, self._json_files),
         )
-        skipped = inputs.sites.where("size(causes) > 0").select("site_id", "causes")
         today, warehouses, _ = gather(
             self.spark,
             partial(self._consolidate, inputs),
             partial(self._warehouse_axes, inputs),
-            partial(VersionedTable(self.output / "skipped_sites").replace, skipped),
+            partial(VersionedTable(self.output / "skipped_sites").replace, inputs.skipped),
         )
         sections = reports.line_sections(today.where("in_general"), inputs.lines, SITE)
         ranked, _ = gather(
@@ -129,7 +94,7 @@ class SiteRun:
         for name, days in consolidation.LOOKBACK_DAYS.items():
             then = inputs.running.selectExpr("site_id", f"run_date - {days} AS snapshot_date")
             earlier[name] = history.join(then, ["site_id", "snapshot_date"])
-        products = master.products_of(master.clean_master(inputs.table("master")), SITE)
+        products = master.products_of(inputs.master, SITE)
         catalog = catalogs.stack_catalogs(inputs.general, inputs.special)
         entries = catalogs.entries_in_force(catalog, SITE)
         readings = stock.first_readings(inputs.stock_rows, SITE)

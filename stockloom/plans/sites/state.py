@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.folders import Folder
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.runtime import OutputDir, output_folder
 from stockloom.sinks.tables import AppendedTable
 from stockloom.sources import state_files
@@ -11,6 +12,7 @@ from stockloom.sources import state_files
 _SITE_DAY = ["site_id", "snapshot_date"]
 
 
+@job
 def snapshot_json_import(
     spark: SparkSession, source: Source, output_dir: OutputDir = None
 ) -> DataFrame:
@@ -20,6 +22,7 @@ def snapshot_json_import(
     return history.read()
 
 
+@job
 def previous_stock_import(spark: SparkSession, source: Source) -> DataFrame:
     """Load each site's stock at its previous run; a missing or damaged file means a first run."""
     return state_files.previous_run_entries(Inventory.of(spark, source).table("site_json_files"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stockloom.folders import Folder
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators.catalogs import clean_catalog, distinct_lines
 from stockloom.operators.dedupe import last_per_key
 from stockloom.operators.master import PRODUCT_FIELDS, clean_master
@@ -19,6 +20,7 @@ _STOCK_ROWS_SCHEMA = (
 )
 
 
+@job
 def workbook_scan(spark: SparkSession, source: Source, output_dir: OutputDir = None) -> DataFrame:
     """Read the first tab of every workbook into rows of text cells, and list unreadable files."""
     files = Inventory.of(spark, source).table("site_workbooks")
@@ -30,23 +32,16 @@ def workbook_scan(spark: SparkSession, source: Source, output_dir: OutputDir = N
     return sheets.selectExpr("file_id", "inline(rows)")
 
 
+@job
 def input_file_check(spark: SparkSession, source: Source) -> DataFrame:
     """Check before a run that each site's workbooks exist, open and have their required columns."""
     files = Inventory.of(spark, source).table("site_workbooks")
     found = workbooks.file_statuses(workbooks.read_sheets(files))
-    checked = found.unionByName(missing_files(files), allowMissingColumns=True)
+    checked = found.unionByName(workbooks.missing_files(files), allowMissingColumns=True)
     return checked.select("site_id", "kind", "file_name", "status", "data_rows")
 
 
-def missing_files(files: DataFrame) -> DataFrame:
-    """A ``missing`` status for each kind of workbook that a site in ``files`` does not have."""
-    present = files.groupBy("site_id").agg(F.collect_set(workbooks.file_kind()).alias("kinds"))
-    absent = F.array_except(F.lit(list(workbooks.KINDS)), "kinds")
-    return present.select("site_id", F.explode(absent).alias("kind")).selectExpr(
-        "*", "'' AS file_name", "'missing' AS status", "'No such file' AS cause"
-    )
-
-
+@job
 def stock_report_ingest(
     spark: SparkSession, source: Source, output_dir: OutputDir = None
 ) -> DataFrame:
@@ -66,6 +61,7 @@ def stock_report_ingest(
     return table.read(_STOCK_ROWS_SCHEMA)
 
 
+@job
 def master_workbook_ingest(
     spark: SparkSession, source: Source, output_dir: OutputDir = None
 ) -> DataFrame:
@@ -80,6 +76,7 @@ def master_workbook_ingest(
     return VersionedTable(output / "site_masters").replace(masters)
 
 
+@job
 def catalog_workbook_ingest(
     spark: SparkSession, source: Source, output_dir: OutputDir = None
 ) -> DataFrame:
@@ -97,6 +94,7 @@ def catalog_workbook_ingest(
     )
 
 
+@job
 def master_upsert(spark: SparkSession, source: Source, output_dir: OutputDir = None) -> DataFrame:
     """Merge the sites' master workbooks into the product table, which starts as the products.
 

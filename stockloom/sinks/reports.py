@@ -7,16 +7,21 @@ from pyspark.sql.types import StructType
 
 from stockloom.folders import Folder
 from stockloom.operators.axes import Axis, WideForm
+from stockloom.runtime import local_table
+from stockloom.sinks import workbooks
 from stockloom.sinks.layouts import Layout
-from stockloom.sinks.tables import Totals, VersionedTable, counted
-from stockloom.sinks.workbooks import encode_workbooks, paginate, write_workbooks
+from stockloom.sinks.tables import Totals, VersionedTable, counted, totals_of
 
 REPORT_FORMATS = ("parquet", "csv", "xlsx")
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+_OPTIONS = {
+    "parquet": {},
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "multiLine": True,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
 }
 
 
@@ -45,10 +50,9 @@ class Report:
 
     def publish(self, rows: DataFrame, stock: str = "ref_stock") -> Totals:
         """Replace the report, counting its rows and summing the expression ``stock`` on the way."""
-        arranged, totals = counted(self._arrange(rows), stock)
+        write = self._write_workbooks if self.file_format == "xlsx" else self._write_files
         with self.table.draft() as (staged, commit):
-            self._write(arranged.drop(*self.layout.hidden), staged)
-            written = totals()
+            written = write(rows, stock, staged)
             if written.row_count or self.layout.publish_empty:
                 commit()
         return written
@@ -65,28 +69,28 @@ class Report:
         return self.read(shown.schema)
 
     def read(self, schema: StructType) -> DataFrame:
-        """The current Parquet version, with labels and the wide form undone."""
+        """The current Parquet or CSV version, with labels and the wide form undone."""
+        spark, current = self.table.folder.spark, self.table.current()
+        if current is None:
+            return local_table(spark, [], schema)
         form = WideForm(schema, self.axis, self.layout.labels)
-        return form.nest(self.table.read(form.schema))
+        reader = spark.read.options(**_OPTIONS[self.file_format])
+        return form.nest(reader.load(current.path, self.file_format, form.schema))
 
-    @property
-    def _sections(self) -> list[str]:
-        return ["line_order"] if self.layout.by_line else []
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        if self.file_format == "xlsx":
-            return paginate(rows, self.layout)
+    def _write_files(self, rows: DataFrame, stock: str, staged: Folder) -> Totals:
+        sections = ["line_order"] if self.layout.by_line else []
         if self.layout.for_people or self.scope:
-            return rows.orderBy(*self.scope, *self._sections, *self.layout.order)
-        return rows
-
-    def _write(self, rows: DataFrame, staged: Folder) -> None:
-        if self.file_format == "xlsx":
-            write_workbooks(encode_workbooks(rows, self.layout, self.axis), staged)
-            return
-        writer = WideForm(rows.schema, self.axis, self.layout.labels).widen(rows).write
-        if self.file_format == "csv":
-            writer = writer.options(**_CSV_OPTIONS)
+            rows = rows.orderBy(*self.scope, *sections, *self.layout.order)
+        rows, totals = counted(rows, stock)
+        shown = rows.drop(*self.layout.hidden)
+        writer = WideForm(shown.schema, self.axis, self.layout.labels).widen(shown).write
         if not self.scope:
-            writer = writer.partitionBy(*self._sections)
-        writer.format(self.file_format).save(staged.path)
+            writer = writer.partitionBy(*sections)
+        writer.save(staged.path, self.file_format, **_OPTIONS[self.file_format])
+        return totals()
+
+    def _write_workbooks(self, rows: DataFrame, stock: str, staged: Folder) -> Totals:
+        ranked = workbooks.in_sections(rows, self.layout)
+        shown = ranked.drop(*self.layout.hidden)
+        workbooks.write_workbooks(workbooks.encode_workbooks(shown, self.layout, self.axis), staged)
+        return totals_of(ranked, stock)

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.folders import Folder
-from stockloom.functions.base import named
 from stockloom.functions.dates import local_time
 from stockloom.operators.history import daily_stock
 from stockloom.runtime import local_table
-from stockloom.sinks.tables import Totals, VersionedTable, counted
+from stockloom.sinks.tables import Totals, VersionedTable, counted, totals_of
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +50,7 @@ class SnapshotStore:
         day = report_ts.date()
         if self.has(day):
             log.info("The snapshot of %s exists already and stays as it is", day)
-            totals = named(row_count="count(1)", stock_sum="coalesce(sum(stock), 0)")
-            return Totals(*self.on(day).agg(*totals).first())
+            return totals_of(self.on(day), "stock")
         taken = products.select("sku", "ref_stock", local_time(report_ts).alias("report_ts"))
         rows, totals = counted(_as_stored(taken).drop("snapshot_date"), "stock")
         with self.folder.staging() as staged:

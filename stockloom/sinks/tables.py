@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 
 from stockloom.folders import Folder
 from stockloom.functions.base import named
@@ -22,11 +22,19 @@ class Totals(NamedTuple):
     stock_sum: int = 0
 
 
+def totals_of(rows: DataFrame, stock: str) -> Totals:
+    """Count ``rows`` and sum the SQL expression ``stock``, in a pass of their own."""
+    return Totals(*rows.agg(*_metrics(stock)).collect()[0])
+
+
 def counted(rows: DataFrame, stock: str) -> tuple[DataFrame, Callable[[], Totals]]:
-    """Total ``rows`` while they are written. Call the function once the write has finished."""
+    """Total ``rows`` as they go straight into files. Call the function after the write."""
     seen = Observation()
-    metrics = named(row_count="count(1)", stock_sum=f"coalesce(sum({stock}), 0)")
-    return rows.observe(seen, *metrics), lambda: Totals(**seen.get)
+    return rows.observe(seen, *_metrics(stock)), lambda: Totals(**seen.get)
+
+
+def _metrics(stock: str) -> list[Column]:
+    return named(row_count="count(1)", stock_sum=f"coalesce(sum({stock}), 0)")
 
 
 class _NumberedParts:

@@ -6,7 +6,7 @@ sheet has room for a million rows, which bounds the work of one task however lon
 
 import itertools
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from operator import itemgetter
 
 import pyarrow as pa
@@ -23,7 +23,6 @@ from stockloom.sinks.layouts import Layout
 
 ROWS_PER_WORKBOOK = xlsx.MAX_SHEET_ROWS - 1
 _WORKBOOK_KEY = ("line_order", "workbook_no")
-_PAGING_COLUMNS = ("line", *_WORKBOOK_KEY, "row_no")
 _WORKBOOKS_SCHEMA = (
     "line_order int, workbook_no int, line string, sheet_name string, row_count bigint, "
     "payload binary"
@@ -44,25 +43,37 @@ def column_width(longest_value: str, header: str, layout: Layout) -> str:
     return f"2 + greatest({longest_value}, {len(header)})"
 
 
-def paginate(rows: DataFrame, layout: Layout, page_size: int = ROWS_PER_WORKBOOK) -> DataFrame:
-    """Deal a report's rows into workbooks, and bring each workbook's rows together.
+def width_table(
+    rows: DataFrame, by: Sequence[str], longest_values: Mapping[str, str], layout: Layout
+) -> DataFrame:
+    """The ``width`` under each ``header`` per group, given SQL for the longest value under each."""
+    widths = ", ".join(column_width(sql, header, layout) for header, sql in longest_values.items())
+    measured = rows.groupBy(*by).agg(F.expr(f"array({widths}) AS width"))
+    headed = measured.withColumn("header", F.lit(list(longest_values)))
+    return headed.selectExpr(*by, "inline(arrays_zip(header, width))")
 
-    A report by line is ranked already. Any other is ranked here, as one section under its title.
-    """
-    if not layout.by_line:
-        section = {"line": F.lit(layout.title), "line_order": F.lit(1)}
-        rows = rank_rows(rows, [], layout.order).withColumns(section)
-    paged = rows.selectExpr(
+
+def in_sections(rows: DataFrame, layout: Layout) -> DataFrame:
+    """A report with ``line``, ``line_order`` and ``rank``. One not by line is a single section."""
+    if layout.by_line:
+        return rows
+    section = {"line": F.lit(layout.title), "line_order": F.lit(1)}
+    return rank_rows(rows, [], layout.order).withColumns(section)
+
+
+def encode_workbooks(
+    sections: DataFrame, layout: Layout, axis: Axis | None = None, page_size: int = ROWS_PER_WORKBOOK
+) -> DataFrame:
+    """One row per workbook of ``page_size`` consecutive ranks, with the file in ``payload``."""
+    if not 1 <= page_size <= ROWS_PER_WORKBOOK:
+        raise ValueError(f"A workbook takes from 1 to {ROWS_PER_WORKBOOK} rows")
+    paged = sections.selectExpr(
         "*",
         f"int((rank - 1) DIV {page_size}) + 1 AS workbook_no",
         f"(rank - 1) % {page_size} + 2 AS row_no",
-    )
-    return (paged if layout.by_line else paged.drop("rank")).repartition(*_WORKBOOK_KEY)
-
-
-def encode_workbooks(paged: DataFrame, layout: Layout, axis: Axis | None = None) -> DataFrame:
-    """Turn paginated rows into one row per workbook, with the file in ``payload``."""
-    form = WideForm(paged.drop(*_PAGING_COLUMNS).schema, axis, layout.labels)
+    ).repartition(*_WORKBOOK_KEY)
+    shown = sections.drop("line", "line_order", *([] if layout.by_line else ["rank"]))
+    form = WideForm(shown.schema, axis, layout.labels)
     headers = form.schema.names
     over = f"OVER (PARTITION BY {', '.join(_WORKBOOK_KEY)})"
     widths, cells = [], []

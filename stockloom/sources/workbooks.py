@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockloom import xlsx
+from stockloom.functions.base import named
 from stockloom.functions.text import strip
 from stockloom.operators.master import PRODUCT_FIELDS, REQUIRED_FIELDS
 from stockloom.runtime import parallelism
@@ -163,24 +164,41 @@ def read_sheets(files: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
 def file_statuses(sheets: DataFrame) -> DataFrame:
     """One row per judged workbook. ``data_rows`` counts the rows below a usable file's header."""
     header_row = f"if(kind = 'stock', {STOCK_HEADER_ROW}, 1)"
-    data_rows = f"row_count - size(filter(rows, r -> r.row_no <= {header_row}))"
+    below_header = f"row_count - size(filter(rows, r -> r.row_no <= {header_row}))"
     return sheets.where("chunk = 0").selectExpr(
         *("file_id", "site_id", "kind", "file_name", "landed_ts", "status", "cause"),
-        f"if(status = 'ok', {data_rows}, NULL) AS data_rows",
+        f"if(status = 'ok', {below_header}, NULL) AS data_rows",
     )
 
 
+def missing_files(files: DataFrame) -> DataFrame:
+    """A ``missing`` status for each kind of workbook that a site in ``files`` does not have."""
+    present = files.groupBy("site_id").agg(F.collect_set(file_kind()).alias("kinds"))
+    return present.selectExpr(
+        "site_id",
+        f"explode(array_except({_array(KINDS)}, kinds)) AS kind",
+        "'' AS file_name",
+        "'missing' AS status",
+        "'No such file' AS cause",
+    )
+
+
+def data_rows(sheets: DataFrame, kind: str) -> DataFrame:
+    """``row_no`` and ``cells`` of the rows below the header in the usable workbooks of one kind."""
+    usable = sheets.where(f"kind = '{kind}' AND status = 'ok'")
+    rows = usable.selectExpr("* EXCEPT (rows)", "inline(rows)")
+    return rows.where(f"row_no > {STOCK_HEADER_ROW if kind == 'stock' else 1}")
+
+
 def sheet_table(sheets: DataFrame, kind: str, *also: Column) -> DataFrame:
-    """The data rows of the usable workbooks of one kind as raw text, with row numbers as ``pos``."""
+    """The fields of one kind's data rows as raw text, with the row number as ``pos``."""
     if kind == "stock":
-        header_row, places = STOCK_HEADER_ROW, STOCK_COLUMNS
+        places = STOCK_COLUMNS
     else:
         # Of two columns for one field, the left one is found.
-        header_row, places = 1, {f: f"int(array_position(fields, '{f}')) - 1" for f in FIELDS[kind]}
-    usable = sheets.where(f"kind = '{kind}' AND status = 'ok'")
-    rows = usable.selectExpr("* EXCEPT (rows)", "inline(rows)").where(f"row_no > {header_row}")
-    values = [F.expr(f"get(cells, {place}) AS {field}") for field, place in places.items()]
-    return rows.select("file_id", "site_id", "landed_ts", F.expr("row_no AS pos"), *values, *also)
+        places = {field: f"int(array_position(fields, '{field}')) - 1" for field in FIELDS[kind]}
+    values = named(pos="row_no", **{field: f"get(cells, {at})" for field, at in places.items()})
+    return data_rows(sheets, kind).select("file_id", "site_id", "landed_ts", *values, *also)
 
 
 def master_extras() -> Column:

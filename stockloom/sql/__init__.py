@@ -30,13 +30,17 @@ _SHORTHANDS = {
 }
 
 
-def sql_file(job: Callable) -> Path:
+def sql_file(job: Callable, name: str | None = None) -> Path:
     """Where the SQL statement of a job lies, if it has one."""
-    return Path(getfile(job)).with_name(f"{job.__name__}.sql")
+    return Path(getfile(job)).with_name(f"{name or job.__name__}.sql")
 
 
-def sql_for(job: Callable) -> str:
-    """The job's result as one statement over views named after the input tables."""
+def sql_for(job: Callable, name: str | None = None) -> str:
+    """The job's result as one statement over views named after the input tables.
+
+    ``name`` picks another statement beside the job, such as the exact form of an estimate.
+    """
     terms = Path(__file__).with_name("terms.sql").read_text(encoding="utf-8")
-    statement = f"{terms}\nSELECT * FROM (\n{sql_file(job).read_text(encoding='utf-8')})"
+    body = sql_file(job, name).read_text(encoding="utf-8")
+    statement = f"{terms}\nSELECT * FROM (\n{body})"
     return re.sub(r"@(\w+)\(([\w.]+)\)", lambda use: _SHORTHANDS[use[1]].format(use[2]), statement)

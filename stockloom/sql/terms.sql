@@ -109,6 +109,23 @@ WITH typed_rows AS (
     SELECT run_date AS snapshot_date, sku, ref_stock AS stock
     FROM today, latest
     WHERE run_date IS NOT NULL AND run_date NOT IN (SELECT snapshot_date FROM points)
+), listed_history AS (
+    SELECT snapshot_date, sku, avg(stock) AS stock
+    FROM (SELECT snapshot_date, sku, stock FROM entries UNION ALL FROM new_snapshot)
+    WHERE sku IN (FROM general_codes)
+    GROUP BY ALL
+), trends AS (
+    SELECT sku,
+           list({'snapshot_date': snapshot_date, 'stock': coalesce(stock, 0)} ORDER BY snapshot_date)
+               AS history,
+           CASE WHEN len(history) < 7 THEN '➖ Sin Datos Históricos (menos de 7 días)'
+                WHEN history[-1].stock > history[-7].stock THEN '📈 Aumento'
+                WHEN history[-1].stock < history[-7].stock THEN '📉 Disminución'
+                ELSE '↔️ Se Mantiene' END AS trend
+    FROM (SELECT DISTINCT sku FROM listed_history)
+    JOIN (SELECT DISTINCT snapshot_date FROM listed_history) ON true
+    LEFT JOIN listed_history USING (sku, snapshot_date)
+    GROUP BY sku
 ), line_rows AS (
     SELECT line, line_order, row_number() OVER (PARTITION BY line ORDER BY sort_order, sku) AS rank,
            sku, ean, name, units_per_box, ref_stock

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.dates import local_time
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators import stock
 from stockloom.operators.axes import Axis
 from stockloom.plans.daily.snapshots import days_from_reports, fill_missing_days
@@ -20,6 +21,7 @@ _ALERTS_SCHEMA = (
 )
 
 
+@job
 def stream_daily_snapshot(
     spark: SparkSession, source: Source, output_dir: OutputDir = None, inbox: Inbox = CATCH_UP
 ) -> DataFrame:
@@ -39,6 +41,7 @@ def stream_daily_snapshot(
     return days_from_reports(store)
 
 
+@job
 def stream_watchlist_alerts(
     spark: SparkSession, source: Source, output_dir: OutputDir = None, inbox: Inbox = CATCH_UP
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.base import named
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators import stock
 from stockloom.operators.axes import Axis
 from stockloom.operators.dedupe import last_per_key
@@ -22,6 +23,7 @@ _TOTALS_SCHEMA = (
 )
 
 
+@job
 def stream_current_stock(
     spark: SparkSession, source: Source, output_dir: OutputDir = None, inbox: Inbox = CATCH_UP
 ) -> DataFrame:
@@ -42,6 +44,7 @@ def stream_current_stock(
     return table.read().drop("pos")
 
 
+@job
 def stream_warehouse_totals(
     spark: SparkSession, source: Source, output_dir: OutputDir = None, inbox: Inbox = CATCH_UP
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.inventory import Inventory, Source
+from stockloom.jobs import job
 from stockloom.operators.stock import clean_stock_rows, first_readings
 from stockloom.runtime import OutputDir, materialize, output_folder
 from stockloom.sinks.tables import AppendedTable
@@ -13,6 +14,7 @@ from stockloom.streaming.inbox import CATCH_UP, Inbox, checkpoint_of
 _LEDGER_SCHEMA = "file_id bigint, site_id bigint, status string, readings bigint, ref_units bigint"
 
 
+@job
 def stream_workbook_ingest(
     spark: SparkSession, source: Source, output_dir: OutputDir = None, inbox: Inbox = CATCH_UP
 ) -> DataFrame:

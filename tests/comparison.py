@@ -47,6 +47,11 @@ def assert_matches_sql(result: DataFrame, job: Callable, folder: str | Path) ->
     assert_same_rows(result.collect(), expected)
 
 
+def current_version(table: Path) -> Path:
+    """The folder of a replaced table that a reader outside Spark would use."""
+    return max(table.glob("version=*"))
+
+
 def _in_order(rows: Iterable) -> list[tuple]:
     return sorted(map(plain, rows), key=lambda row: (_sort_key(row, False), _sort_key(row, True)))
 
