@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Hashable, Mapping
 from datetime import date, datetime, timedelta
-from functools import cached_property, partial
+from functools import partial, wraps
 from os import PathLike
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.errors import MissingInputError
 from stockloom.folders import Folder
-from stockloom.functions.dates import local_time
 from stockloom.operators import catalogs, history, master, stock
 from stockloom.operators.axes import Axis
 from stockloom.operators.consolidation import LOOKBACK_DAYS, with_stock
@@ -25,6 +25,11 @@ from stockloom.sources import tables
 log = logging.getLogger(__name__)
 
 
+def _view(build: Callable) -> property:
+    """A property that is built once, also when several threads ask for it together."""
+    return property(wraps(build)(lambda self: self._once(build, partial(build, self))))
+
+
 class Inventory:
     """Input tables plus the settings that say how to read them.
 
@@ -48,7 +53,8 @@ class Inventory:
         self._wanted_date = run_date
         given = isinstance(source, Mapping)
         self._folder = None if given else Folder(spark, source)
-        self._tables = {n: tables.as_declared(t, n) for n, t in source.items()} if given else {}
+        self._built = {n: tables.as_declared(t, n) for n, t in source.items()} if given else {}
+        self._locks: dict[Hashable, Lock] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Inventory:
@@ -63,14 +69,17 @@ class Inventory:
 
     def table(self, name: str) -> DataFrame:
         """A raw input table in its declared schema."""
-        if name not in self._tables:
-            self._tables[name] = self._open(name)
-        return self._tables[name]
+        return self._once(name, partial(self._open, name))
 
     def open(self, *names: str) -> None:
         """Open several tables at once; raise if one of them or a required column is missing."""
         gather(self.spark, *[partial(self.table, name) for name in names])
 
+    def prefetch(self, *views: str) -> Inventory:
+        """Build several views side by side. Each mostly waits for a listing or a small query."""
+        gather(self.spark, *[partial(getattr, self, view) for view in views])
+        return self
+
     def _open(self, name: str) -> DataFrame:
         if self._folder is not None and self.location(name).exists():
             return tables.read_table(self.location(name), name, self.file_format)
@@ -79,122 +88,127 @@ class Inventory:
         log.info("There is no %s; taking this for a first run", name)
         return local_table(self.spark, [], tables.TABLES[name].schema)
 
+    def _once(self, key: Hashable, build: Callable):
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._built:
+                self._built[key] = build()
+            return self._built[key]
+
     # Stock reports
 
-    @cached_property
+    @_view
     def stock_rows(self) -> DataFrame:
         """The typed rows of all reports that have a code and a warehouse."""
         return stock.clean_stock_rows(self.table("stock_rows"))
 
-    @cached_property
+    @_view
     def readings(self) -> DataFrame:
         """The first row per report, code and warehouse."""
         return stock.first_readings(self.stock_rows)
 
-    @cached_property
+    @_view
     def reports(self) -> DataFrame:
         """When each report was taken and when it landed."""
         return broadcast_if_small(stock.report_landings(self.table("stock_rows")))
 
-    @cached_property
+    @_view
     def report_ts(self) -> datetime | None:
         """When the latest report was taken; ``None`` if there is no report."""
         rows = self.table("stock_rows")
         if self._wanted_date is not None:
-            rows = rows.where(F.to_date("report_ts") == F.lit(self._wanted_date))
+            rows = stock.taken_on(rows, self._wanted_date)
         return rows.agg(F.max("report_ts")).collect()[0][0]
 
     @property
     def run_date(self) -> date | None:
         return self._wanted_date or (self.report_ts and self.report_ts.date())
 
-    def rows_of(self, report_ts: datetime | None) -> DataFrame:
-        """The typed rows of one report."""
-        return self.stock_rows.where(F.col("report_ts") == local_time(report_ts))
-
-    @cached_property
+    @_view
     def latest_rows(self) -> DataFrame:
-        return self.rows_of(self.report_ts)
+        return stock.taken_at(self.stock_rows, self.report_ts)
 
-    @cached_property
+    @_view
     def latest_readings(self) -> DataFrame:
         return stock.first_readings(self.latest_rows, scope=())
 
-    @cached_property
+    @_view
     def warehouses(self) -> Axis:
         """The warehouses that have a reading in the latest report."""
         return Axis.of(self.latest_rows, "warehouse")
 
-    @cached_property
+    @_view
     def ref_stock(self) -> DataFrame:
         """Units available at the reference warehouse in the latest report, per code found there."""
         return stock.reference_stock(self.latest_rows, self.reference_warehouse)
 
     # Products and lists
 
-    @cached_property
+    @_view
     def master(self) -> DataFrame:
         """The typed master rows that have a code, repeats included."""
         return master.clean_master(self.table("product_master"))
 
-    @cached_property
+    @_view
     def products(self) -> DataFrame:
         return master.products_of(self.master)
 
-    @cached_property
+    @_view
     def stocked_products(self) -> DataFrame:
         """Every product with its ``ref_stock``."""
+        self.prefetch("products", "ref_stock")
         return with_stock(self.products.select(*master.PRODUCT_FIELDS), self.ref_stock)
 
-    @cached_property
+    @_view
     def general(self) -> DataFrame:
         return catalogs.clean_catalog(self.table("general_catalog"))
 
-    @cached_property
+    @_view
     def special(self) -> DataFrame:
         return catalogs.clean_catalog(self.table("special_catalog"))
 
-    @cached_property
+    @_view
     def catalog(self) -> DataFrame:
         """The rows of both catalogs."""
         return catalogs.stack_catalogs(self.general, self.special)
 
-    @cached_property
+    @_view
     def catalog_entries(self) -> DataFrame:
         return catalogs.entries_in_force(self.catalog)
 
-    @cached_property
+    @_view
     def general_entries(self) -> DataFrame:
         """Order and pack size from each code's first row in the general catalog."""
         return first_per_key(self.general, ["sku"]).select("sku", *catalogs.CATALOG_DEFAULTS)
 
-    @cached_property
+    @_view
     def active_lines(self) -> DataFrame:
         return broadcast_if_small(catalogs.active_lines_of(self.table("report_lines")))
 
     # History
 
-    @cached_property
+    @_view
     def entries(self) -> DataFrame:
         """The snapshot rows that have a code and a stock."""
         return history.clean_entries(self.table("stock_snapshots"))
 
-    @cached_property
+    @_view
     def points(self) -> DataFrame:
         """The first entry per snapshot date and code."""
         return history.points_of(self.entries)
 
-    def points_before(self, day: date | None, days: int) -> DataFrame:
-        """The points of exactly ``days`` days before ``day``; none if that snapshot is missing."""
-        then = F.lit(day and day - timedelta(days))
-        return history.points_of(self.entries.where(F.col("snapshot_date") == then), scope=())
+    def points_on(self, day: date | None) -> DataFrame:
+        """The points of exactly that day; none if its snapshot is missing."""
+        return history.points_of(self.entries.where(F.col("snapshot_date") == F.lit(day)), scope=())
 
-    @cached_property
+    @_view
     def lookbacks(self) -> dict[str, DataFrame]:
         """Yesterday's and last week's points, under the names of the columns they fill."""
-        return {name: self.points_before(self.run_date, n) for name, n in LOOKBACK_DAYS.items()}
+        day = self.prefetch("entries", "report_ts").run_date
+        return {
+            name: self.points_on(day and day - timedelta(n)) for name, n in LOOKBACK_DAYS.items()
+        }
 
-    @cached_property
+    @_view
     def previous_points(self) -> DataFrame:
         """Each code's stock at the previous run."""
         return history.points_of(history.clean_entries(self.table("previous_stock")), scope=())

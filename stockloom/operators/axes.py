@@ -37,9 +37,27 @@ class Axis:
         data_type = rows.schema[name].dataType.simpleString()
         return cls(name, data_type, tuple(sorted(value for (value,) in found)))
 
+    def literals(self) -> list[str]:
+        """The values as SQL constants. Going through hex is safe whatever characters they hold."""
+        texts = (f"string(X'{str(value).encode().hex()}')" for value in self.values)
+        return [f"CAST({text} AS {self.data_type})" for text in texts]
+
     def array(self) -> Column:
         """The values as a constant array."""
-        return F.lit([str(value) for value in self.values]).cast(f"array<{self.data_type}>")
+        return F.expr(f"CAST(array({', '.join(self.literals())}) AS array<{self.data_type}>)")
+
+    def holds(self) -> Column:
+        """Whether a row's value is on the axis, in a form that reaches a scan as a filter."""
+        return F.expr(f"{self.name} IN ({', '.join(self.literals())})" if self.values else "false")
+
+    def entries(self, cells: Sequence[Mapping[str, str]], types: Mapping[str, str]) -> str:
+        """SQL for an array along the axis, from each value's SQL for measures of ``types``."""
+        if not self.values:
+            fields = ", ".join(f"{n}: {t}" for n, t in {self.name: self.data_type, **types}.items())
+            return f"CAST(array() AS array<struct<{fields}>>)"
+        rows = [{self.name: v, **row} for v, row in zip(self.literals(), cells, strict=True)]
+        structs = [", ".join(f"{sql} AS {name}" for name, sql in row.items()) for row in rows]
+        return f"array({', '.join(f'struct({fields})' for fields in structs)})"
 
 
 def axis_per_group(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
@@ -75,7 +93,9 @@ class WideForm:
         flat = []
         for field in schema:
             if not self._follows_axis(field):
-                flat.append((quoted(field.name), labels.get(field.name, field.name), field.dataType))
+                flat.append(
+                    (quoted(field.name), labels.get(field.name, field.name), field.dataType)
+                )
                 continue
             for place, value in enumerate(axis.values):
                 for measure in field.dataType.elementType[1:]:
@@ -99,19 +119,14 @@ class WideForm:
     def nest(self, wide: DataFrame) -> DataFrame:
         """Undo :meth:`widen`."""
         places = [f"_{place}" for place in range(len(self.schema))]
-        rows, unread = wide.selectExpr(*map(quoted, self.schema.names)).toDF(*places), iter(places)
-        columns = []
+        unread, columns = iter(places), []
         for field in self._nested:
             if self._follows_axis(field):
-                rows = rows.withColumn("_axis", self._axis.array())
-                measures = field.dataType.elementType[1:]
-                entries = [
-                    f"struct(_axis[{place}], {', '.join(next(unread) for _ in measures)})"
-                    for place in range(len(self._axis.values))
-                ]
-                entry_type = field.dataType.elementType.simpleString()
-                typed = ", ".join(f"CAST({entry} AS {entry_type})" for entry in entries)
-                columns.append(f"CAST(array({typed}) AS array<{entry_type}>)")
+                types = {m.name: m.dataType.simpleString() for m in field.dataType.elementType[1:]}
+                cells = [{name: next(unread) for name in types} for _ in self._axis.values]
+                columns.append(self._axis.entries(cells, types))
             else:
                 columns.append(next(unread))
-        return rows.selectExpr(*columns).toDF(*self._nested.names)
+        by_place = dict(zip(self.schema.names, places, strict=True))
+        numbered = wide.toDF(*[by_place[label] for label in wide.columns])
+        return numbered.selectExpr(*columns).toDF(*self._nested.names)

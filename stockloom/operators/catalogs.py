@@ -40,7 +40,9 @@ def in_force(name: str) -> str:
 def entries_in_force(catalog: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each code's catalog entry, and which catalogs list it. The general catalog has the say."""
     keys = [*scope, "sku"]
-    values = {c: in_force(c) for c in catalog.columns if c not in (*keys, "pos", "source", "reason")}
+    values = {
+        c: in_force(c) for c in catalog.columns if c not in (*keys, "pos", "source", "reason")
+    }
     flags = {f"in_{source}": f"bool_or(source = '{source}')" for source in ("general", "special")}
     return catalog.groupBy(*keys).agg(*named(**values | flags))
 
@@ -66,7 +68,7 @@ def real_line() -> Column:
 
 def distinct_lines(raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The real product lines in a list of lines, each once, at its first ``pos``."""
-    lines = raw.withColumn("line", real_line()).where("line IS NOT NULL")
+    lines = with_clean_key(raw, "line", real_line())
     return lines.groupBy(*scope, "line").agg(*named(pos="min(pos)"))
 
 

@@ -82,7 +82,9 @@ def _merge_within_tasks(links: DataFrame, links_per_piece: int) -> DataFrame:
         return pa.record_batch({"node": list(parent), "root": [find(node) for node in parent]})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values(), strict=True))
+        pairs = (
+            pair for batch in batches for pair in zip(*batch.to_pydict().values(), strict=True)
+        )
         while piece := tuple(itertools.islice(pairs, links_per_piece)):
             yield stars(piece)
 

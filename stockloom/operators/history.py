@@ -27,7 +27,7 @@ def points_of(entries: DataFrame, scope: Sequence[str] = ("snapshot_date",)) ->
 
 
 def daily_stock(entries: DataFrame) -> DataFrame:
-    """Each point together with ``mean_stock``, the mean of its entries, which trends are drawn from."""
+    """Each point with ``mean_stock``, the mean of its entries, which trends are drawn from."""
     return entries.groupBy("snapshot_date", "sku").agg(
         *named(stock="min_by(stock, pos)", mean_stock="avg(stock)")
     )

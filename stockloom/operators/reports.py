@@ -52,7 +52,9 @@ def watchlist(
     A code that is no product stays on the list with zeros, so that the mistake gets noticed.
     """
     numbers = ["units_per_box", "stock_1d", "stock_7d"]
-    joined = with_product_facts(special, consolidated, ["name", *numbers, "ref_stock", "stock"], scope)
+    joined = with_product_facts(
+        special, consolidated, ["name", *numbers, "ref_stock", "stock"], scope
+    )
     return joined.fillna(0, [*numbers, "ref_stock"]).select(
         *scope,
         "pos",

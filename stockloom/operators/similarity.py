@@ -1,4 +1,4 @@
-"""An exact join of two tables of word sets on their Jaccard similarity, without trying all pairs."""
+"""An exact join of two tables of word sets on Jaccard similarity, without trying all pairs."""
 
 import itertools
 import math
@@ -30,9 +30,8 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     candidates = _sharing_a_subset(left, right, share, longest_short).unionByName(
         _sharing_a_rare_word(left, right, share, longest_short)
     )
-    similarity = (
-        "size(array_intersect(left_words, right_words)) / size(array_union(left_words, right_words))"
-    )
+    shared = "size(array_intersect(left_words, right_words))"
+    similarity = f"{shared} / size(array_union(left_words, right_words))"
     scored = candidates.selectExpr("left_id", "right_id", f"{similarity} AS similarity")
     return scored.where(F.col("similarity") >= threshold).distinct()
 
@@ -50,14 +49,18 @@ def _longest_short_size(share: Fraction) -> int:
     return max(itertools.takewhile(is_short, range(1, MAX_SHORT_SIZE + 1)))
 
 
-def _sharing_a_subset(left: DataFrame, right: DataFrame, share: Fraction, longest: int) -> DataFrame:
+def _sharing_a_subset(
+    left: DataFrame, right: DataFrame, share: Fraction, longest: int
+) -> DataFrame:
     """Candidates among short sets, which is what nearly all product names are.
 
     Each set is filed under every subset that could be its intersection with a match, together with
     the size that the right set must then have. Whatever meets under one key is a true match, so the
     work follows the size of the result, however common the single words are.
     """
-    right_plan = [(n, list(gone), n) for n in range(1, longest + 1) for gone in _omissions(n, share)]
+    right_plan = [
+        (n, list(gone), n) for n in range(1, longest + 1) for gone in _omissions(n, share)
+    ]
     left_plan = [
         (n, gone, other)
         for n, gone, _ in right_plan
@@ -79,7 +82,9 @@ def _sharing_a_subset(left: DataFrame, right: DataFrame, share: Fraction, longes
     return sharded_join(rights, lefts, keys, "right_id").drop(*keys)
 
 
-def _sharing_a_rare_word(left: DataFrame, right: DataFrame, share: Fraction, short: int) -> DataFrame:
+def _sharing_a_rare_word(
+    left: DataFrame, right: DataFrame, share: Fraction, short: int
+) -> DataFrame:
     """Candidates in which a set is too long to list its subsets.
 
     With all words ordered from rare to common, two matching sets have a word in common among the
@@ -91,10 +96,11 @@ def _sharing_a_rare_word(left: DataFrame, right: DataFrame, share: Fraction, sho
     long_sets = both.where(f"size(words) >= {math.ceil(share * (short + 1))}")
     words = long_sets.selectExpr("side", "id", "explode(words) AS word")
     spare = f"int(count(1) * {(1 - share).numerator} DIV {(1 - share).denominator})"
+    by_rarity = "sort_array(collect_list(struct(uses, word))).word"
     rarest = (
         with_group_totals(words, ["word"], "id", uses=("sum", "1"))
         .groupBy("side", "id")
-        .agg(*named(rare=f"slice(sort_array(collect_list(struct(uses, word))).word, 1, {spare} + 1)"))
+        .agg(*named(rare=f"slice({by_rarity}, 1, {spare} + 1)"))
         .join(long_sets, ["side", "id"])
     )
 

@@ -5,11 +5,13 @@ row that a report has for a code in a warehouse; later rows for the same pair ar
 """
 
 from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.base import named
+from stockloom.functions.dates import local_time
 from stockloom.functions.numbers import to_quantity
 from stockloom.functions.text import clean_code, non_blank
 from stockloom.operators.axes import Axis, collect_along, fill_along
@@ -48,10 +50,20 @@ def report_landings(raw: DataFrame) -> DataFrame:
     return landed.withColumn("report_date", F.to_date("report_ts"))
 
 
-def in_reports(reports: Axis) -> Column:
-    """Whether a row belongs to one of ``reports``, in a form that reaches the scan as a filter."""
-    times = ", ".join(f"TIMESTAMP_NTZ '{report_ts}'" for report_ts in reports.values)
-    return F.expr(f"report_ts IN ({times})" if times else "false")
+def taken_on(rows: DataFrame, day: date | None) -> DataFrame:
+    """The rows of the reports of one day.
+
+    Parquet files are not skipped by a zoneless timestamp. So a large table of reports should be
+    partitioned by ``report_date``, which is used here if it is there.
+    """
+    taken = F.col("report_date") if "report_date" in rows.columns else F.to_date("report_ts")
+    return rows.where(taken == F.lit(day))
+
+
+def taken_at(rows: DataFrame, report_ts: datetime | None) -> DataFrame:
+    """The rows of one report."""
+    in_report = rows.where(F.col("report_ts") == local_time(report_ts))
+    return taken_on(in_report, report_ts and report_ts.date())
 
 
 def reference_stock(rows: DataFrame, warehouse: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -65,7 +77,7 @@ def reference_stock_by_report(
     codes: DataFrame, rows: DataFrame, reports: Axis, warehouse: str
 ) -> DataFrame:
     """``ref_stock`` of every one of ``codes`` in every one of ``reports``, 0 without a reading."""
-    wanted = rows.where(in_reports(reports))
+    wanted = rows.where(reports.holds())
     return (
         codes.select(F.explode(reports.array()).alias("report_ts"), "sku")
         .join(reference_stock(wanted, warehouse, ["report_ts"]), ["report_ts", "sku"], "left")
@@ -85,3 +97,31 @@ def stock_by_product(readings: DataFrame, warehouse: str, scope: Sequence[str] =
 def every_warehouse(axis: Column, quantities: Sequence[str] = QUANTITIES) -> Column:
     """The ``warehouses`` array: ``stock`` for each warehouse on the axis, zeros included."""
     return fill_along(axis, "warehouse", "stock", quantities).alias("warehouses")
+
+
+def pivot_readings(
+    readings: DataFrame, warehouses: Axis, warehouse: str, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Each code's ``ref_stock`` and ``warehouses`` array in one step, for an axis that is known.
+
+    It gives the same as :func:`stock_by_product` and :func:`every_warehouse`, but as a plain hash
+    aggregation in generated code, which counts when all reports are pivoted. The narrow readings
+    are shuffled first, as they are much smaller than half-filled wide rows.
+    """
+    keys = [*scope, "sku"]
+    placed = readings.repartition(*keys).withColumns(
+        {
+            "place": F.array_position(warehouses.array(), F.col("warehouse")) - 1,
+            "is_reference": F.col("warehouse") == warehouse,
+        }
+    )
+    cells = [
+        {q: f"coalesce(max({q}) FILTER (WHERE place = {place}), 0)" for q in QUANTITIES}
+        for place in range(len(warehouses.values))
+    ]
+    return placed.groupBy(*keys).agg(
+        *named(
+            ref_stock="coalesce(max(available) FILTER (WHERE is_reference), 0)",
+            warehouses=warehouses.entries(cells, dict.fromkeys(QUANTITIES, "bigint")),
+        )
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.base import named
 from stockloom.functions.dates import local_time
+from stockloom.operators.skew import broadcast_if_small
 from stockloom.operators.stock import QUANTITIES
 from stockloom.runtime import local_table
 
@@ -37,8 +38,8 @@ def merge_reports(
     spans = list(zip(reports, [*reports[1:], None], strict=False))
     new_spans = [(start, start, end) for start, end in spans if start in new]
     schema = "report_ts timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz"
-    pieces = readings.join(local_table(readings.sparkSession, new_spans, schema), "report_ts")
-    pieces = pieces.select(*versions.columns)
+    validity = broadcast_if_small(local_table(readings.sparkSession, new_spans, schema))
+    pieces = readings.join(validity, "report_ts").select(*versions.columns)
     if not merged:
         return _join_neighbours(pieces)
 
@@ -55,7 +56,9 @@ def _runs_without(spans: Sequence[tuple], left_out: Collection[datetime]) -> lis
 
 def _cut_to(versions: DataFrame, spans: Sequence[tuple]) -> DataFrame:
     """The parts of each version that lie in one of ``spans``. A null end means "until now"."""
-    bounds = [F.struct(local_time(a).alias("since"), local_time(b).alias("until")) for a, b in spans]
+    bounds = [
+        F.struct(local_time(a).alias("since"), local_time(b).alias("until")) for a, b in spans
+    ]
     return (
         versions.select("*", F.inline(F.array(*bounds)))
         .selectExpr(

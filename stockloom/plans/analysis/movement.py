@@ -17,11 +17,12 @@ from stockloom.operators.stock import reference_stock_by_report
 
 @job
 def top_movers_per_line(spark: SparkSession, source: Source, limit: int = 10) -> DataFrame:
-    """Show each active line's largest rises and largest drops in reference stock since yesterday."""
+    """Show each active line's largest rises and drops in reference stock since yesterday."""
     inventory = Inventory.of(spark, source)
+    inventory.prefetch("stocked_products", "active_lines", "lookbacks")
     products = on_active_lines(inventory.stocked_products, inventory.active_lines)
     moved = (
-        with_earlier_stock(products, {"stock_1d": inventory.points_before(inventory.run_date, 1)})
+        with_earlier_stock(products, {"stock_1d": inventory.lookbacks["stock_1d"]})
         .where("ref_stock != stock_1d")
         .selectExpr(
             "*",
@@ -37,6 +38,7 @@ def top_movers_per_line(spark: SparkSession, source: Source, limit: int = 10) ->
 def transfer_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """For products sold out at the reference warehouse, name the best one to refill from."""
     inventory = Inventory.of(spark, source)
+    inventory.prefetch("latest_readings", "products", "catalog_entries")
     is_reference = F.col("warehouse") == inventory.reference_warehouse
     spare = "if(NOT is_reference AND available > 0, available, NULL)"
     per_code = (
@@ -105,7 +107,9 @@ def watchlist_replay(spark: SparkSession, source: Source) -> DataFrame:
     """
     inventory = Inventory.of(spark, source)
     reports = Axis.of(inventory.table("stock_rows"), "report_ts")
-    watched = inventory.special.select("sku").distinct().join(inventory.products, "sku", "left_semi")
+    watched = inventory.special.select("sku").distinct().join(
+        inventory.products, "sku", "left_semi"
+    )
     replayed = reference_stock_by_report(
         watched, inventory.stock_rows, reports, inventory.reference_warehouse
     )

@@ -18,7 +18,9 @@ def stock_valuation_rollup(spark: SparkSession, source: Source) -> DataFrame:
     held = inventory.latest_readings.where("total > 0").selectExpr(
         "*", "row_number() OVER (PARTITION BY sku ORDER BY warehouse) = 1 AS is_first"
     )
-    products = inventory.products.selectExpr("sku", "coalesce(line, '') AS line", "price", "unit_kg")
+    products = inventory.products.selectExpr(
+        "sku", "coalesce(line, '') AS line", "price", "unit_kg"
+    )
     cells = (
         held.join(products, "sku")
         .groupBy("line", "warehouse")
@@ -62,7 +64,9 @@ def abc_classes(
         .selectExpr("sku", "units * cents AS value_cents")
     )
     order = [F.desc("value_cents"), "sku"]
-    ranked = running_totals(valued, [], order, rank="1", value="CAST(value_cents AS decimal(20, 0))")
+    ranked = running_totals(
+        valued, [], order, rank="1", value="CAST(value_cents AS decimal(20, 0))"
+    )
     share_before = "double(value - value_cents) / double(whole_value) AS share_before"
     share = F.col("share_before")
     return ranked.selectExpr("sku", "value_cents", "rank", share_before).withColumn(

@@ -11,7 +11,7 @@ from stockloom.operators.axes import Axis
 from stockloom.operators.catalogs import with_catalog_entry
 from stockloom.operators.consolidation import with_stock
 from stockloom.operators.master import PRODUCT_FIELDS
-from stockloom.operators.stock import first_readings, stock_by_product
+from stockloom.operators.stock import first_readings, stock_by_product, taken_at
 from stockloom.runtime import OutputDir, local_table, materialize, output_folder
 from stockloom.sinks.feeds import Feed, ValidatedFeed
 from stockloom.sinks.tables import KeyedTable, totals_of
@@ -26,6 +26,7 @@ _ATTEMPTS_SCHEMA = (
 def search_feed(spark: SparkSession, source: Source, output_dir: OutputDir = None) -> DataFrame:
     """Publish the products of the active lines for the search app, with stock and keywords."""
     inventory = Inventory.of(spark, source)
+    inventory.prefetch("stocked_products", "catalog_entries", "active_lines")
     products = with_catalog_entry(inventory.stocked_products, inventory.catalog_entries)
     records = feeds.search_records(products, inventory.active_lines)
     feed = Feed(output_folder(spark, output_dir) / "search_feed")
@@ -75,7 +76,9 @@ def nested_feed_publish_gate(
 
 
 @job
-def nested_feed_sync(spark: SparkSession, source: Source, output_dir: OutputDir = None) -> DataFrame:
+def nested_feed_sync(
+    spark: SparkSession, source: Source, output_dir: OutputDir = None
+) -> DataFrame:
     """Bring a keyed copy of the nested feed up to the latest report, writing only what changed.
 
     A new copy starts from the report before the latest. Products that have joined the feed since
@@ -92,7 +95,7 @@ def nested_feed_sync(spark: SparkSession, source: Source, output_dir: OutputDir
     if not copy.exists():
         is_older = F.col("report_ts") < local_time(inventory.report_ts)
         before = inventory.table("stock_rows").where(is_older).agg(F.max("report_ts")).first()[0]
-        rows = inventory.rows_of(before)
+        rows = taken_at(inventory.stock_rows, before)
         copy.upsert(records_of(rows, Axis.of(rows, "warehouse")))
 
     stored = copy.read().selectExpr("sku", "ref_stock AS old_ref_stock", "warehouses AS old")
@@ -109,6 +112,7 @@ def nested_feed_sync(spark: SparkSession, source: Source, output_dir: OutputDir
 
 
 def _catalogued(inventory: Inventory) -> DataFrame:
+    inventory.prefetch("products", "catalog_entries", "warehouses")
     return with_catalog_entry(inventory.products.select(*PRODUCT_FIELDS), inventory.catalog_entries)
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.base import named
-from stockloom.functions.dates import local_time
 from stockloom.functions.text import clean_code
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
@@ -16,10 +15,11 @@ from stockloom.operators.axes import Axis, axis_per_group
 from stockloom.operators.catalogs import real_line
 from stockloom.operators.master import FLAGS
 from stockloom.operators.skew import broadcast_if_small
-from stockloom.runtime import OutputDir, output_folder
+from stockloom.runtime import OutputDir, gather, output_folder
 from stockloom.sinks.layouts import PREPARED_STOCK
 from stockloom.sinks.reports import Report
 from stockloom.sinks.tables import VersionedTable
+from stockloom.sources.tables import DAILY_INPUTS
 
 log = logging.getLogger(__name__)
 
@@ -52,16 +52,17 @@ def prepare_stock(spark: SparkSession, source: Source, output_dir: OutputDir = N
     inventory = Inventory.of(spark, source)
     reference = inventory.reference_warehouse
     mentioned = broadcast_if_small(axis_per_group(inventory.stock_rows, ["report_ts"], "warehouse"))
-    _warn_of_reports(mentioned.where(~F.array_contains("axis", reference)), reference)
-    warehouses = Axis.of(mentioned.selectExpr("explode(axis) AS warehouse"), "warehouse")
-
-    by_product = stock.stock_by_product(inventory.readings, reference, ["report_ts"]).select(
-        "report_ts", "sku", "ref_stock", stock.every_warehouse(warehouses.array())
+    warehouses, _ = gather(
+        spark,
+        lambda: Axis.of(mentioned.selectExpr("explode(axis) AS warehouse"), "warehouse"),
+        lambda: _warn_of_reports(mentioned.where(~F.array_contains("axis", reference)), reference),
     )
+    by_product = stock.pivot_readings(inventory.readings, warehouses, reference, ["report_ts"])
     wide = Report(output_folder(spark, output_dir) / "prepared_stock", PREPARED_STOCK, warehouses)
-    own_warehouses = F.expr("filter(warehouses, w -> array_contains(axis, w.warehouse))")
     published = wide.publish_and_read(by_product).join(mentioned, "report_ts")
-    return published.withColumn("warehouses", own_warehouses).drop("axis")
+    own = "filter(warehouses, w -> array_contains(axis, w.warehouse))"
+    shown = F.expr(f"if(size(axis) = size(warehouses), warehouses, {own})")
+    return published.withColumn("warehouses", shown).drop("axis")
 
 
 @job
@@ -75,7 +76,9 @@ def reference_warehouse_by_name(spark: SparkSession, source: Source) -> DataFram
     wanted = inventory.reference_warehouse.upper()
     matching = F.when(F.upper("warehouse").contains(wanted), F.col("warehouse"))
     mentioned = inventory.stock_rows.select("report_ts", "warehouse").distinct()
-    choices = broadcast_if_small(mentioned.groupBy("report_ts").agg(F.min(matching).alias("choice")))
+    choices = broadcast_if_small(
+        mentioned.groupBy("report_ts").agg(F.min(matching).alias("choice"))
+    )
     _warn_of_reports(choices.where("choice IS NULL"), f"*{wanted}*")
 
     first_there = "min_by(available, if(warehouse = choice, pos, NULL))"
@@ -95,7 +98,7 @@ def _warn_of_reports(reports: DataFrame, warehouse: str) -> None:
 @job
 def warehouse_axis(spark: SparkSession, source: Source) -> DataFrame:
     """List the warehouses in the order of wide outputs, with when and how widely each was seen."""
-    per_code = (
+    per_warehouse = (
         Inventory.of(spark, source)
         .stock_rows.groupBy("warehouse")
         .agg(
@@ -108,7 +111,7 @@ def warehouse_axis(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     axis_order = "row_number() OVER (ORDER BY warehouse) AS axis_order"
-    return per_code.selectExpr("warehouse", axis_order, "* EXCEPT (warehouse)")
+    return per_warehouse.selectExpr("warehouse", axis_order, "* EXCEPT (warehouse)")
 
 
 @job
@@ -127,7 +130,7 @@ def combine_catalogs(spark: SparkSession, source: Source) -> DataFrame:
 @job
 def active_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Clean the list of lines to report, and count each line's products and listed products."""
-    inventory = Inventory.of(spark, source)
+    inventory = Inventory.of(spark, source).prefetch("products", "general_entries", "active_lines")
     counts = (
         inventory.products.select("sku", "line")
         .join(inventory.general_entries, "sku", "left")
@@ -142,13 +145,12 @@ def active_lines(spark: SparkSession, source: Source) -> DataFrame:
 def stage_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count the rows that go into each preparation stage and those that come out."""
     inventory = Inventory.of(spark, source)
+    inventory.open(*DAILY_INPUTS)
 
     def coded(table: str) -> DataFrame:
         return inventory.table(table).withColumn("sku", clean_code("sku"))
 
-    latest = inventory.table("stock_rows").where(
-        F.col("report_ts") == local_time(inventory.report_ts)
-    )
+    latest = stock.taken_at(inventory.table("stock_rows"), inventory.report_ts)
     general, special = coded("general_catalog"), coded("special_catalog")
     lines = inventory.table("report_lines").withColumn("line", real_line())
     stocked_code = "if(stock IS NULL, NULL, sku)"

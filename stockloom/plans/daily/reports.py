@@ -9,20 +9,22 @@ from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
 from stockloom.operators import reports
 from stockloom.operators.axes import Axis
-from stockloom.operators.catalogs import CATALOG_DEFAULTS
 from stockloom.operators.consolidation import consolidate, consolidated_table
 from stockloom.operators.history import daily_stock
 from stockloom.runtime import OutputDir, materialize, output_folder
 from stockloom.sinks import layouts, workbooks
+from stockloom.sinks.files import publish_files
 from stockloom.sinks.reports import Report
-from stockloom.sinks.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
 
 @job
 def consolidate_stock(
-    spark: SparkSession, source: Source, output_dir: OutputDir = None, report_format: str = "parquet"
+    spark: SparkSession,
+    source: Source,
+    output_dir: OutputDir = None,
+    report_format: str = "parquet",
 ) -> DataFrame:
     """Build the table behind all reports, and publish it with a column per warehouse and quantity.
 
@@ -38,7 +40,10 @@ def consolidate_stock(
 
 @job
 def watchlist_report(
-    spark: SparkSession, source: Source, output_dir: OutputDir = None, report_format: str = "parquet"
+    spark: SparkSession,
+    source: Source,
+    output_dir: OutputDir = None,
+    report_format: str = "parquet",
 ) -> DataFrame:
     """Report every watched code with its reason, availability by warehouse and earlier stock."""
     inventory = Inventory.of(spark, source)
@@ -50,11 +55,14 @@ def watchlist_report(
 
 def watchlist_rows(inventory: Inventory) -> DataFrame:
     """The rows of the watchlist report."""
-    return reports.watchlist(inventory.special, consolidated(inventory), inventory.warehouses.array())
+    return reports.watchlist(
+        inventory.special, consolidated(inventory), inventory.warehouses.array()
+    )
 
 
 def consolidated(inventory: Inventory, **earlier: DataFrame) -> DataFrame:
     """The latest report consolidated, with the lookbacks and any further ``earlier`` stock."""
+    inventory.prefetch("products", "catalog_entries", "latest_readings", "lookbacks", "warehouses")
     return consolidate(
         inventory.products,
         inventory.catalog_entries,
@@ -66,7 +74,10 @@ def consolidated(inventory: Inventory, **earlier: DataFrame) -> DataFrame:
 
 @job
 def trend_report(
-    spark: SparkSession, source: Source, output_dir: OutputDir = None, report_format: str = "parquet"
+    spark: SparkSession,
+    source: Source,
+    output_dir: OutputDir = None,
+    report_format: str = "parquet",
 ) -> DataFrame:
     """Report each listed code's daily reference stock over all history, and where it is heading.
 
@@ -93,35 +104,47 @@ def trend_series(inventory: Inventory, daily: DataFrame | None = None) -> tuple[
 
 
 def _history_with_today(inventory: Inventory) -> DataFrame:
+    inventory.prefetch("entries", "stocked_products", "general")
     daily = daily_stock(inventory.entries).drop("stock")
     run_date = F.lit(inventory.run_date)
-    if inventory.report_ts and inventory.entries.where(F.col("snapshot_date") == run_date).isEmpty():
+    stored_today = inventory.entries.where(F.col("snapshot_date") == run_date)
+    if inventory.report_ts and stored_today.isEmpty():
         return daily.union(inventory.stocked_products.select(run_date, "sku", "ref_stock"))
     return daily
 
 
 @job
 def line_report(
-    spark: SparkSession, source: Source, output_dir: OutputDir = None, report_format: str = "parquet"
+    spark: SparkSession,
+    source: Source,
+    output_dir: OutputDir = None,
+    report_format: str = "parquet",
 ) -> DataFrame:
     """Publish today's reference stock of listed products, by active line and in catalog order."""
     inventory = Inventory.of(spark, source)
     rows = line_rows(listed_products(inventory), inventory.active_lines)
     folder = output_folder(spark, output_dir) / "line_report"
-    return Report(folder, layouts.LINE_REPORT, file_format=report_format).publish_and_read(rows)
+    report = Report(folder, layouts.LINE_REPORT, file_format=report_format)
+    published = report.publish_and_read(rows)
+    warn_of_empty_lines(inventory.active_lines, published)
+    return published
 
 
 def listed_products(inventory: Inventory) -> DataFrame:
     """The general-catalog products with their order, pack size and reference stock."""
-    return inventory.stocked_products.drop(*CATALOG_DEFAULTS).join(inventory.general_entries, "sku")
+    inventory.prefetch("stocked_products", "general_entries", "active_lines")
+    return inventory.stocked_products.join(inventory.general_entries, "sku")
 
 
 def line_rows(listed: DataFrame, lines: DataFrame) -> DataFrame:
-    """The rows of the line report. Warns of active lines that get no section."""
-    rows = reports.rank_sections(reports.line_sections(listed, lines))
-    for line in Axis.of(reports.lines_without(lines, rows), "line").values:
+    """The rows of the line report."""
+    return reports.rank_sections(reports.line_sections(listed, lines))
+
+
+def warn_of_empty_lines(lines: DataFrame, listed: DataFrame) -> None:
+    """Log the active lines that none of the ``listed`` rows is on; often a typing mistake."""
+    for line in Axis.of(reports.lines_without(lines, listed), "line").values:
         log.warning("The active line %r has no listed products", line)
-    return rows
 
 
 @job
@@ -137,12 +160,10 @@ def line_workbook_export(
     """
     inventory = Inventory.of(spark, source)
     rows = line_rows(listed_products(inventory), inventory.active_lines)
-    encoded = workbooks.encode_workbooks(rows, layouts.LINE_REPORT, page_size=rows_per_workbook)
-    files = materialize(encoded)
-    table = VersionedTable(output_folder(spark, output_dir) / "line_workbooks")
-    with table.draft() as (staged, commit):
-        workbooks.write_workbooks(files, staged)
-        commit()
+    books = workbooks.workbook_per_section(rows, layouts.LINE_REPORT, page_size=rows_per_workbook)
+    files = materialize(books)
+    publish_files(files, output_folder(spark, output_dir) / "line_workbooks")
+    warn_of_empty_lines(inventory.active_lines, files)
     return files.select("line", "workbook_no", "sheet_name", "row_count", "payload")
 
 

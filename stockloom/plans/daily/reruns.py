@@ -1,7 +1,8 @@
 """Several runs in one day, one for each report as it lands."""
 
+from collections.abc import Iterator
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 from stockloom.functions.dates import local_time
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
+from stockloom.operators import stock
 from stockloom.operators.axes import Axis
 from stockloom.operators.consolidation import with_earlier_stock, with_stock
-from stockloom.operators.stock import reference_stock
 from stockloom.plans.daily.run import DailyJob
-from stockloom.runtime import OutputDir, local_table, output_folder
+from stockloom.runtime import OutputDir, gather, local_table, materialize, output_folder
 from stockloom.sinks.snapshots import RunState
 from stockloom.sinks.tables import VersionedTable
 
@@ -28,13 +29,18 @@ def same_day_rerun(spark: SparkSession, source: Source, output_dir: OutputDir =
 
     The consolidated table follows the newest run, while the snapshot keeps the day's first.
     """
-    inventory = Inventory.of(spark, source)
+    inventory = Inventory.of(spark, source).prefetch("report_ts", "products", "catalog_entries")
     daily = DailyJob(inventory, output_folder(spark, output_dir))
-    for report_ts in _todays_reports(inventory):
-        today = daily.consolidate(report_ts)
-        daily.publish_consolidated(today, Axis.of(inventory.rows_of(report_ts), "warehouse"))
-        daily.store.save(today, report_ts)
-        daily.state.replace(today.select("sku", "ref_stock"))
+    for report_ts, readings in _todays_reports(inventory):
+        today, warehouses = gather(
+            spark, partial(daily.consolidate, readings), partial(Axis.of, readings, "warehouse")
+        )
+        gather(
+            spark,
+            partial(daily.publish_consolidated, today, warehouses),
+            partial(daily.store.save, today, report_ts),
+        )
+        daily.save_state(today)
 
     newest = VersionedTable(daily.output / "consolidated").read("sku string, ref_stock bigint")
     first = daily.store.read().where(F.col("snapshot_date") == F.lit(inventory.run_date))
@@ -50,22 +56,30 @@ def run_state_carry_over(
     Each run reads the saved state and then replaces it. Until there is one, the ``previous_stock``
     input stands in.
     """
-    inventory = Inventory.of(spark, source)
+    inventory = Inventory.of(spark, source).prefetch("report_ts", "products", "previous_points")
     state = RunState(output_folder(spark, output_dir) / "run_state")
     runs = [local_table(spark, [], _CHANGES_SCHEMA)]
-    for report_ts in _todays_reports(inventory):
+    for report_ts, readings in _todays_reports(inventory):
         previous = state.load() if state.exists() else inventory.previous_points
-        now = reference_stock(inventory.rows_of(report_ts), inventory.reference_warehouse)
+        now = stock.reference_stock(readings, inventory.reference_warehouse)
         products = with_stock(inventory.products.select("sku"), now)
         changes = with_earlier_stock(products, {"stock_prev_run": previous}).select(
-            local_time(report_ts).alias("report_ts"), "*", F.expr("ref_stock - stock_prev_run delta")
+            local_time(report_ts).alias("report_ts"),
+            "*",
+            F.expr("ref_stock - stock_prev_run AS delta"),
         )
         runs.append(state.replace(changes))
     return reduce(DataFrame.union, runs)
 
 
-def _todays_reports(inventory: Inventory) -> list[datetime]:
-    """The few reports of the run date, in the order in which they landed."""
-    today = inventory.reports.where(F.col("report_date") == F.lit(inventory.run_date))
-    landings = Axis.of(today.select(F.struct("landed_ts", "report_ts").alias("landing")), "landing")
-    return [landing.report_ts for landing in landings.values]
+def _todays_reports(inventory: Inventory) -> Iterator[tuple[datetime, DataFrame]]:
+    """The few reports of the run date with their readings, in the order in which they landed."""
+    raw = stock.taken_on(inventory.table("stock_rows"), inventory.run_date)
+    landings = stock.report_landings(raw).selectExpr("struct(landed_ts, report_ts) AS landing")
+    readings, in_order = gather(
+        inventory.spark,
+        lambda: materialize(stock.first_readings(stock.clean_stock_rows(raw))),
+        lambda: Axis.of(landings, "landing").values,
+    )
+    for _, report_ts in in_order:
+        yield report_ts, stock.taken_at(readings, report_ts)

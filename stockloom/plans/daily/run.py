@@ -1,7 +1,7 @@
 """The whole daily job: consolidate once, save the day's snapshot, publish reports and feeds."""
 
 import logging
-from datetime import date, datetime, timedelta
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,7 @@ from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
 from stockloom.operators import consolidation, feeds, reports
 from stockloom.operators.axes import Axis
-from stockloom.operators.stock import first_readings
-from stockloom.plans.daily.reports import line_rows, trend_series
+from stockloom.plans.daily.reports import line_rows, trend_series, warn_of_empty_lines
 from stockloom.plans.outputs import Outputs
 from stockloom.runtime import OutputDir, gather, local_table, materialize, output_folder
 from stockloom.sinks import layouts
@@ -21,18 +20,10 @@ from stockloom.sinks.feeds import Feed, ValidatedFeed
 from stockloom.sinks.reports import Report
 from stockloom.sinks.snapshots import RunState, SnapshotStore
 from stockloom.sinks.tables import Totals
+from stockloom.sources.tables import DAILY_INPUTS
 
 log = logging.getLogger(__name__)
 
-INPUTS = (
-    "stock_rows",
-    "product_master",
-    "general_catalog",
-    "special_catalog",
-    "report_lines",
-    "stock_snapshots",
-    "previous_stock",
-)
 OUTPUTS = (
     "consolidated",
     "snapshot",
@@ -46,7 +37,10 @@ OUTPUTS = (
 
 @job
 def daily_run(
-    spark: SparkSession, source: Source, output_dir: OutputDir = None, report_format: str = "parquet"
+    spark: SparkSession,
+    source: Source,
+    output_dir: OutputDir = None,
+    report_format: str = "parquet",
 ) -> DataFrame:
     """Run the daily job on the latest report, and return the totals of its seven outputs.
 
@@ -74,60 +68,68 @@ class DailyJob:
         does not stop the others; ``OutputsFailedError`` reports it at the end.
         """
         inventory = self.inventory
-        inventory.open(*INPUTS)
+        inventory.open(*DAILY_INPUTS)
+        inventory.prefetch("latest_readings", "products", "catalog_entries", "active_lines")
         if inventory.report_ts is None or inventory.active_lines.isEmpty():
             log.error("The run is cancelled: it needs a stock report and at least one active line")
             return dict.fromkeys(OUTPUTS, Totals())
 
+        outputs = Outputs(inventory.spark)
         today, warehouses, *_ = gather(
             inventory.spark,
-            partial(self.consolidate, inventory.report_ts),
+            lambda: self.consolidate(inventory.latest_readings),
             lambda: inventory.warehouses,
-            lambda: self.store.import_entries(inventory.entries),
+            lambda: outputs.write(history=partial(self.store.import_entries, inventory.entries)),
             self._log_inputs,
         )
-        outputs = Outputs(inventory.spark)
         outputs.write(
             consolidated=partial(self.publish_consolidated, today, warehouses),
-            snapshot=partial(self.store.save, today, inventory.report_ts),
+            snapshot=outputs.after("history", partial(self.store.save, today, inventory.report_ts)),
         )
         outputs.write(
-            trend_report=partial(self._publish_trend, today),
+            trend_report=outputs.after("history", partial(self._publish_trend, today)),
             line_report=partial(self._publish_lines, today),
             watchlist_report=partial(self._publish_watchlist, today),
             search_feed=partial(self._publish_search_feed, today),
             nested_feed=partial(self._publish_nested_feed, today),
         )
         outputs.raise_failures()
-        # Saved last, so that a restarted run compares with the same previous run as the first try.
-        self.state.replace(today.select("sku", "ref_stock"))
+        self.save_state(today)
         return {name: outputs.totals[name] for name in OUTPUTS}
 
-    def consolidate(self, report_ts: datetime) -> DataFrame:
-        """Consolidate one report. The result is saved, since every output reads it."""
+    def consolidate(self, readings: DataFrame) -> DataFrame:
+        """Consolidate one report of the run date. The result is saved, as every output reads it."""
         inventory = self.inventory
         previous = self.state.load() if self.state.exists() else inventory.previous_points
-        earlier = {"stock_prev_run": previous} | {
-            name: self._points_before(report_ts.date(), days)
-            for name, days in consolidation.LOOKBACK_DAYS.items()
+        lookbacks = {
+            name: self._points_before(n) for name, n in consolidation.LOOKBACK_DAYS.items()
         }
-        readings = first_readings(inventory.rows_of(report_ts), scope=())
-        products, entries = inventory.products, inventory.catalog_entries
-        warehouse = inventory.reference_warehouse
-        return materialize(consolidation.consolidate(products, entries, readings, earlier, warehouse))
+        today = consolidation.consolidate(
+            inventory.products,
+            inventory.catalog_entries,
+            readings,
+            {"stock_prev_run": previous, **lookbacks},
+            inventory.reference_warehouse,
+        )
+        return materialize(today)
+
+    def save_state(self, today: DataFrame) -> None:
+        """A run's last step, so that a restart compares with the same run as the first attempt."""
+        self.state.replace(today.select("sku", "ref_stock"))
 
     def publish_consolidated(self, today: DataFrame, warehouses: Axis) -> Totals:
         rows = consolidation.consolidated_table(today, warehouses.array())
         return self._report("consolidated", layouts.CONSOLIDATED, warehouses).publish(rows)
 
-    def _points_before(self, day: date, days: int) -> DataFrame:
-        then = day - timedelta(days)
-        return self.store.on(then) if self.store.has(then) else self.inventory.points_before(day, days)
+    def _points_before(self, days: int) -> DataFrame:
+        """A lookback from the store, or from the input history while that is being taken over."""
+        then = self.inventory.run_date - timedelta(days)
+        return self.store.on(then) if self.store.has(then) else self.inventory.points_on(then)
 
     def _log_inputs(self) -> None:
         counts = [
             self.inventory.table(name).agg(*named(name=f"'{name}'", row_count="count(1)"))
-            for name in INPUTS
+            for name in DAILY_INPUTS
         ]
         for name, row_count in reduce(DataFrame.union, counts).collect():
             log.info("Input %s: %d rows", name, row_count)
@@ -144,8 +146,9 @@ class DailyJob:
         return self._report("trend_report", layouts.TREND_REPORT, dates).publish(rows)
 
     def _publish_lines(self, today: DataFrame) -> Totals:
-        rows = line_rows(today.where("in_general"), self.inventory.active_lines)
-        return self._report("line_report", layouts.LINE_REPORT).publish(rows)
+        listed, lines = today.where("in_general"), self.inventory.active_lines
+        warn_of_empty_lines(lines, listed)
+        return self._report("line_report", layouts.LINE_REPORT).publish(line_rows(listed, lines))
 
     def _publish_watchlist(self, today: DataFrame) -> Totals:
         warehouses = self.inventory.warehouses

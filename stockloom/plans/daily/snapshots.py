@@ -1,14 +1,13 @@
 """Keeping the snapshot store: one snapshot a day, never replaced."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockloom.functions.base import named
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
 from stockloom.operators import stock
 from stockloom.operators.axes import Axis
-from stockloom.runtime import OutputDir, output_folder
+from stockloom.runtime import OutputDir, gather, output_folder
 from stockloom.sinks.snapshots import SnapshotStore
 
 
@@ -22,9 +21,11 @@ def snapshot_write_once(
     """
     inventory = Inventory.of(spark, source)
     store = SnapshotStore(output_folder(spark, output_dir) / "snapshots")
-    store.import_entries(inventory.entries)
+    today, _ = gather(
+        spark, lambda: inventory.stocked_products, lambda: store.import_entries(inventory.entries)
+    )
     if inventory.report_ts:
-        store.save(inventory.stocked_products, inventory.report_ts)
+        store.save(today, inventory.report_ts)
     return store.read().select("snapshot_date", "sku", "stock")
 
 
@@ -50,7 +51,7 @@ def fill_missing_days(store: SnapshotStore, raw_rows: DataFrame, inventory: Inve
     That is the report a run on the day would have seen. It counts whole: a product that it lacks
     gets 0, whatever the day's other reports say.
     """
-    missing = stock.report_landings(raw_rows).where(~F.col("report_date").isin(store.days()))
+    missing = stock.report_landings(raw_rows).where(store.lacks("report_date"))
     first_landed = missing.groupBy("report_date").agg(
         *named(report_ts="min_by(report_ts, struct(landed_ts, report_ts))")
     )

@@ -61,7 +61,7 @@ def dead_stock(spark: SparkSession, source: Source, min_idle_days: int = 28) ->
 
 
 def _current_codes(inventory: Inventory, **summaries: str) -> DataFrame:
-    """The codes on the newest history date, with their ``stock`` then and summaries of all moves."""
+    """The codes on the newest history date, with their ``stock`` then and summaries of moves."""
     newest = inventory.entries.agg(F.max("snapshot_date")).scalar()
     now = named(last_date="max(snapshot_date)", stock="max_by(stock, snapshot_date)")
     codes = with_moves(inventory.points).groupBy("sku").agg(*now, *named(**summaries))
@@ -72,7 +72,7 @@ def _current_codes(inventory: Inventory, **summaries: str) -> DataFrame:
 def unusual_stock_drops(
     spark: SparkSession, source: Source, factor: float = 5, min_drops: int = 7
 ) -> DataFrame:
-    """Flag one-day drops of ``factor`` times a code's median drop: bulk orders, losses or errors."""
+    """Flag one-day drops of ``factor`` times a code's median: bulk orders, losses or errors."""
     drops = (
         with_moves(Inventory.of(spark, source).points)
         .where("move < 0 AND move_days = 1")
@@ -82,4 +82,6 @@ def unusual_stock_drops(
             "count(1) OVER (PARTITION BY sku) AS drops",
         )
     )
-    return drops.where(f"drops >= {min_drops} AND drop_units >= {factor} * median_drop").drop("drops")
+    return drops.where(
+        f"drops >= {min_drops} AND drop_units >= {factor} * median_drop"
+    ).drop("drops")

@@ -1,6 +1,6 @@
 """The snapshot history laid out by day and by week."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +13,15 @@ from stockloom.jobs import job
 from stockloom.operators.consolidation import LOOKBACK_DAYS
 from stockloom.operators.history import CODE_BY_DATE
 
+EXAMPLE_DAY = date(2024, 3, 15)
+
 
 @job
-def snapshot_on_date(spark: SparkSession, source: Source, day: date = date(2024, 3, 15)) -> DataFrame:
-    """Read the snapshots of exactly one and seven days before ``day``; a missing one has no rows."""
+def snapshot_on_date(spark: SparkSession, source: Source, day: date = EXAMPLE_DAY) -> DataFrame:
+    """Read the snapshots of exactly one and seven days before ``day``, if they exist."""
     inventory = Inventory.of(spark, source)
     snapshots = [
-        inventory.points_before(day, days).select(
+        inventory.points_on(day - timedelta(days)).select(
             F.lit(days).alias("days_back"),
             "sku",
             F.date_sub(F.lit(day), days).alias("snapshot_date"),
@@ -32,7 +34,7 @@ def snapshot_on_date(spark: SparkSession, source: Source, day: date = date(2024,
 
 @job
 def snapshot_calendar(spark: SparkSession, source: Source) -> DataFrame:
-    """Show which days the history covers and which it lacks, as a gap turns lookbacks into zeros."""
+    """Show which days the history covers and lacks, as a gap turns lookbacks into zeros."""
     stored = (
         Inventory.of(spark, source)
         .points.groupBy("snapshot_date")
@@ -83,7 +85,7 @@ def lookback_history(spark: SparkSession, source: Source) -> DataFrame:
 
 @job
 def weekly_stock_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Condense each code's points into opening, closing, lowest, highest and mean stock per week."""
+    """Condense each code's points into weekly opening, closing, lowest, highest and mean stock."""
     points = Inventory.of(spark, source).points
     return points.groupBy("sku", week_start("snapshot_date").alias("week_start")).agg(
         *named(

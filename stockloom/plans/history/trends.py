@@ -13,7 +13,9 @@ from stockloom.runtime import materialize
 
 
 @job
-def trend_history_by_line(spark: SparkSession, source: Source, span: int = TREND_DATES) -> DataFrame:
+def trend_history_by_line(
+    spark: SparkSession, source: Source, span: int = TREND_DATES
+) -> DataFrame:
     """Count, per line, what the trend report would have said on every past snapshot date."""
     inventory = Inventory.of(spark, source)
     series = materialize(stock_series(inventory.points, inventory.general, value="stock"))
@@ -49,13 +51,15 @@ def line_in_stock_rate(spark: SparkSession, source: Source) -> DataFrame:
     )
     week = "OVER (PARTITION BY line ORDER BY snapshot_date RANGE 6 PRECEDING)"
     return daily.selectExpr(
-        "*", "in_stock / products AS rate", f"sum(in_stock) {week} / sum(products) {week} AS rate_7d"
+        "*",
+        "in_stock / products AS rate",
+        f"sum(in_stock) {week} / sum(products) {week} AS rate_7d",
     )
 
 
 @job
 def stock_trend_slopes(spark: SparkSession, source: Source, min_points: int = 7) -> DataFrame:
-    """Fit a straight line to each code's whole history, a steadier trend than comparing two days."""
+    """Fit a line to each code's whole history, a steadier trend than comparing two days."""
     day = "unix_date(snapshot_date)"
     is_constant = "min(stock) = max(stock)"
     fits = (

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
 from stockloom.operators.axes import Axis
-from stockloom.operators.stock import first_readings, in_reports
+from stockloom.operators.stock import first_readings
 from stockloom.operators.versions import VERSIONS_SCHEMA, merge_reports
 from stockloom.runtime import OutputDir, local_table, output_folder
 from stockloom.sinks.tables import VersionedTable
@@ -26,10 +26,10 @@ def stock_change_history(
     table = VersionedTable(output_folder(spark, output_dir) / "stock_versions")
     versions = table.read(VERSIONS_SCHEMA)
     merged = Axis.of(table.ledger(_LEDGER_SCHEMA), "report_ts")
-    new = Axis.of(inventory.table("stock_rows").where(~in_reports(merged)), "report_ts")
+    new = Axis.of(inventory.table("stock_rows").where(~merged.holds()), "report_ts")
     if not new.values:
         return versions
-    readings = first_readings(inventory.stock_rows.where(in_reports(new)))
+    readings = first_readings(inventory.stock_rows.where(new.holds()))
     ledger = local_table(spark, list(zip(merged.values + new.values)), _LEDGER_SCHEMA)
     updated = merge_reports(versions, set(merged.values), readings, set(new.values))
     return table.replace(updated, ledger=ledger.coalesce(1))

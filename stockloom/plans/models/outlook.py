@@ -4,6 +4,7 @@ Both jobs learn from history up to a *cutoff* and predict the ``horizon`` newest
 They return what really happened next to the prediction, so every run measures its own accuracy.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import date
 
@@ -16,31 +17,37 @@ from stockloom.functions.base import named
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
 from stockloom.operators.axes import Axis
-from stockloom.operators.history import CODE_BY_DATE, with_moves
-from stockloom.runtime import materialize
+from stockloom.operators.history import with_moves
+from stockloom.runtime import local_table, materialize
 
 HORIZON = 7
 
+_FORECAST_SCHEMA = "sku string, snapshot_date date, baseline bigint, actual bigint, forecast double"
+_RISK_SCHEMA = "sku string, stock bigint, sold_out boolean, risk double"
+
 # Days without stock say nothing about demand, and a refill hides that day's sales.
 _SELLING = "move <= 0 AND stock - move > 0"
-_HABITS = {
+_COUNTS = {
     "units_sold": f"sum(if({_SELLING}, -move, 0))",
     "days_selling": f"sum(if({_SELLING}, move_days, 0))",
     "days_empty": "sum(if(stock - move <= 0, move_days, 0))",
-    "last_stocked": "max(if(stock > 0, snapshot_date, NULL))",
     "refills": "count_if(move > 0)",
     "refills_from_empty": "count_if(move > 0 AND stock - move <= 0)",
+}
+_REFILL_HABITS = {
+    "last_stocked": "max(if(stock > 0, snapshot_date, NULL))",
     "refill_units": "max(if(move > 0, move, NULL))",
     "refill_level": "avg(if(move > 0, stock - move, NULL))",
 }
+_DAILY_DEMAND = "coalesce(try_divide(units_sold, days_selling), 0) AS daily_demand"
 
-# The risk model's features are rounded, so any amount of history boils down to under a thousand
+# The risk model's features lie on a grid, so any amount of history boils down to under a thousand
 # different examples with exact counts, and the fit costs the same at every scale.
 _RISK_FEATURES = {
     "log_cover": "round(ln(least(greatest(periods_of_cover, 0.05), 50)) * 10) / 10",
-    "runs_empty": "round((refills_from_empty + 0.5) / (refills + 1) * 8) / 8",
+    "runs_empty": "round((refills_from_empty + 0.5d) / (refills + 1) * 8) / 8",
 }
-_FEATURE_VECTOR = "array(log_cover, double(runs_empty), log_cover * runs_empty)"
+_RISK_TERMS = ("log_cover", "runs_empty", "log_cover * runs_empty")
 
 
 @job
@@ -52,24 +59,40 @@ def stock_forecast(spark: SparkSession, source: Source, horizon: int = HORIZON)
     stock at the cutoff, is the forecast to beat.
     """
     inventory = Inventory.of(spark, source)
-    cutoffs, later = _split_dates(inventory, horizon)
-    waited = "if(stock > 0, 0, coalesce(datediff(snapshot_date, last_stocked) - 1, 0))"
-    usual_wait = f"try_divide(days_empty - {waited}, refills)"
-    codes = _habits_as_of(inventory.points, cutoffs[:1], later).selectExpr(
-        "*", f"try_divide(stock - refill_level, daily_demand) + {usual_wait} - {waited} AS refill_in"
-    )
-    running_down = "greatest(stock - daily_demand * days, least(stock, 0))"
-    refilled = """greatest(stock - daily_demand * greatest(refill_in, 0), 0) + refill_units
-                  - daily_demand * (days - greatest(refill_in, 1))"""
+    dates = Axis.of(inventory.entries, "snapshot_date").values
+    if len(dates) <= horizon:
+        return local_table(spark, [], _FORECAST_SCHEMA)
+    cutoff, *later = (f"DATE '{day}'" for day in dates[-horizon - 1 :])
+
+    def stock_on(day: str) -> str:
+        return f"max(stock) FILTER (WHERE snapshot_date = {day})"
+
+    known = f"FILTER (WHERE snapshot_date <= {cutoff})"
+    habits = {name: f"{habit} {known}" for name, habit in (_COUNTS | _REFILL_HABITS).items()}
+    targets = [f"struct({day} AS snapshot_date, {stock_on(day)} AS actual)" for day in later]
+    summary = named(**habits, baseline=stock_on(cutoff), targets=f"array({', '.join(targets)})")
+
+    waited = f"if(baseline > 0, 0, coalesce(datediff({cutoff}, last_stocked) - 1, 0))"
+    to_wait = f"try_divide(days_empty - {waited}, refills) - {waited}"
+    refill_in = f"try_divide(baseline - refill_level, daily_demand) + {to_wait} AS refill_in"
+    days = f"datediff(snapshot_date, {cutoff})"
+    running_down = f"greatest(baseline - daily_demand * {days}, least(baseline, 0))"
+    left_at_refill = "greatest(baseline - daily_demand * greatest(refill_in, 0), 0)"
+    sold_since = f"daily_demand * ({days} - greatest(refill_in, 1))"
+    refilled = f"greatest({left_at_refill} + refill_units - {sold_since}, 0)"
     return (
-        codes.select("*", F.explode(_dates(later)).alias("day"))
-        .selectExpr("*", "datediff(day, snapshot_date) AS days")
+        with_moves(inventory.points)
+        .groupBy("sku")
+        .agg(*summary)
+        .where("baseline IS NOT NULL")
+        .selectExpr("*", _DAILY_DEMAND, refill_in)
+        .selectExpr("*", "inline(targets)")
         .selectExpr(
             "sku",
-            "day AS snapshot_date",
-            "stock AS baseline",
-            "try_element_at(next_points, day) AS actual",
-            f"if(days >= refill_in, greatest({refilled}, 0), {running_down}) AS forecast",
+            "snapshot_date",
+            "baseline",
+            "actual",
+            f"if({days} >= refill_in, {refilled}, {running_down}) AS forecast",
         )
     )
 
@@ -78,62 +101,55 @@ def stock_forecast(spark: SparkSession, source: Source, horizon: int = HORIZON)
 def stockout_risk(spark: SparkSession, source: Source, horizon: int = HORIZON) -> DataFrame:
     """Estimate the chance that each stocked code sells out at the reference warehouse.
 
-    A logistic regression learns from earlier periods how that chance depends on how long the
-    stock would last, and on whether the code tends to be refilled only once it is empty.
+    A logistic regression learns from earlier periods how that chance depends on how long the stock
+    would last, and on whether the code tends to be refilled only once it is empty.
     """
     inventory = Inventory.of(spark, source)
-    cutoffs, later = _split_dates(inventory, horizon)
-    # Missing snapshot dates make some periods longer than others.
-    period_demand = "daily_demand * datediff(period_end, snapshot_date)"
-    cover = f"coalesce(try_divide(stock, {period_demand}), double('inf')) AS periods_of_cover"
-    examples = materialize(
-        _habits_as_of(inventory.points, cutoffs, later)
-        .where("stock > 0")
-        .selectExpr("*", cover, "array_min(map_values(next_points)) AS lowest")
-        .select(
-            *("sku", "snapshot_date", "stock"),
-            *named(sold_out="coalesce(lowest <= 0, false)", **_RISK_FEATURES),
-        )
-    )
-    is_current = F.col("snapshot_date").isin(cutoffs[:1])
+    dates = Axis.of(inventory.entries, "snapshot_date").values
+    if len(dates) <= horizon:
+        return local_table(spark, [], _RISK_SCHEMA)
+    examples = materialize(_risk_examples(inventory.points, dates, horizon))
+    is_current = F.col("period_end") == dates[-horizon - 1]
     risk = _learn_risk(examples.where(~is_current))
     return examples.where(is_current).select("sku", "stock", "sold_out", risk.alias("risk"))
 
 
-def _split_dates(inventory: Inventory, horizon: int) -> tuple[list[date], list[date]]:
-    """The cutoff followed by every ``horizon``-th date before it, and the dates to predict."""
-    dates = list(Axis.of(inventory.entries, "snapshot_date").values)
-    return dates[:-horizon][::-horizon], dates[-horizon:]
+def _risk_examples(points: DataFrame, dates: Sequence[date], horizon: int) -> DataFrame:
+    """Each code in stock at the end of a period, what was known by then, and the next outcome.
 
-
-def _dates(days: Sequence[date]) -> Column:
-    return Axis("day", "date", tuple(days)).array()
-
-
-def _habits_as_of(points: DataFrame, cutoffs: Sequence[date], later: Sequence[date]) -> DataFrame:
-    """The points on the cutoffs, with what was known about the code by then.
-
-    ``next_points`` alone looks ahead: it maps the dates up to the following cutoff to their stock.
+    Periods of ``horizon`` dates are counted back from the newest. Missing dates make some of them
+    span more days than others.
     """
-    so_far = f"OVER ({CODE_BY_DATE} ROWS UNBOUNDED PRECEDING)"
-    ahead = f"OVER ({CODE_BY_DATE} ROWS BETWEEN 1 FOLLOWING AND {max(len(later), 1)} FOLLOWING)"
-    period_end = F.array_min(
-        F.filter(_dates([*cutoffs, *later[-1:]]), lambda day: day > F.col("snapshot_date"))
-    )
+    ends = sorted(dates[::-horizon])
+    next_end = dict(zip(ends, ends[1:], strict=False))
+    periods = [(day, end := ends[bisect_left(ends, day)], next_end.get(end)) for day in dates]
+    schema = "snapshot_date date, period_end date, next_end date"
+    calendar = F.broadcast(local_table(points.sparkSession, periods, schema))
+
+    closing = "max(stock) FILTER (WHERE snapshot_date = period_end)"
+    by_period = "OVER (PARTITION BY sku ORDER BY period_end)"
+    sells_out = f"lead(period_end) {by_period} = next_end AND lead(lowest) {by_period} <= 0"
+    next_demand = "daily_demand * datediff(next_end, period_end)"
     return (
         with_moves(points)
-        .selectExpr(
-            *("sku", "snapshot_date", "stock"),
-            *[f"{habit} {so_far} AS {name}" for name, habit in _HABITS.items()],
-            f"collect_list(struct(snapshot_date, stock)) {ahead} AS following",
+        .join(calendar, "snapshot_date")
+        .groupBy("sku", "period_end", "next_end")
+        .agg(*named(stock=closing, lowest="min(stock)", **_COUNTS))
+        .select(
+            "sku",
+            "period_end",
+            "next_end",
+            "stock",
+            *named(sold_out=f"coalesce({sells_out}, false)"),
+            *named(**{name: f"sum({name}) {by_period}" for name in _COUNTS}),
         )
-        .where(F.array_contains(_dates(cutoffs), F.col("snapshot_date")))
-        .withColumn("period_end", period_end)
+        .where("stock > 0 AND next_end IS NOT NULL")
         .selectExpr(
             "*",
-            "coalesce(try_divide(units_sold, days_selling), 0) AS daily_demand",
-            "map_from_entries(filter(following, p -> p.snapshot_date <= period_end)) AS next_points",
+            _DAILY_DEMAND,
+            f"coalesce(try_divide(stock, {next_demand}), double('inf')) AS periods_of_cover",
         )
+        .select("sku", "period_end", "stock", "sold_out", *named(**_RISK_FEATURES))
     )
 
 
@@ -142,12 +158,14 @@ def _learn_risk(examples: DataFrame) -> Column:
     cells = examples.groupBy(*_RISK_FEATURES).agg(
         *named(weight="count(1)", label="(count_if(sold_out) + 0.01d) / (count(1) + 0.02d)")
     )
-    # One sorted partition makes the fit repeatable to the last digit.
+    # With the few cells in a fixed order, the fit is repeatable to the last digit.
     cells = materialize(cells.repartition(1).sortWithinPartitions(*_RISK_FEATURES))
     if cells.isEmpty():
         # With no period to learn from, stock that covers exactly one period gets even odds.
         return F.expr("1 / (1 + exp(log_cover))")
+    features = array_to_vector(F.array(*map(F.expr, _RISK_TERMS)))
     regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-3)
-    model = regression.fit(cells.withColumn("features", array_to_vector(F.expr(_FEATURE_VECTOR))))
-    terms = [f"{float(c)!r}d * {_FEATURE_VECTOR}[{i}]" for i, c in enumerate(model.coefficients)]
-    return F.expr(f"1 / (1 + exp(-({model.intercept!r}d + {' + '.join(terms)})))")
+    model = regression.fit(cells.withColumn("features", features))
+    weighted = zip(_RISK_TERMS, model.coefficients.tolist(), strict=True)
+    log_odds = sum((F.expr(term) * weight for term, weight in weighted), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-log_odds))

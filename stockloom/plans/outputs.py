@@ -33,6 +33,16 @@ class Outputs:
         else:
             log.info("Output %s: %d rows", name, self.totals[name].row_count)
 
+    def after(self, needed: str, write: Callable[[], Totals]) -> Callable[[], Totals]:
+        """Make ``write`` fail without running if the output that it builds on has failed."""
+
+        def checked() -> Totals:
+            if needed in self.failures:
+                raise OutputsFailedError({needed: self.failures[needed]})
+            return write()
+
+        return checked
+
     def raise_failures(self) -> None:
         if self.failures:
             raise OutputsFailedError(self.failures) from next(iter(self.failures.values()))

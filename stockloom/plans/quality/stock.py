@@ -20,24 +20,25 @@ def stock_row_quarantine(
     spark: SparkSession, source: Source, output_dir: OutputDir = None
 ) -> DataFrame:
     """Set aside the stock rows that cleaning drops or alters, with raw values and the reasons."""
-    raw = Inventory.of(spark, source).table("stock_rows")
+    inventory = Inventory.of(spark, source)
+    raw = inventory.table("stock_rows")
     raw_values = {f"raw_{name}": F.col(name) for name in _RAW_VALUES}
-    rows = stock.type_stock_rows(raw.withColumns(raw_values), junk=None)
+    checks = {"no_code": "sku IS NULL", "no_warehouse": "warehouse IS NULL"}
+    junk_checks = {f"junk_{quantity}": f"{quantity} IS NULL" for quantity in stock.QUANTITIES}
+    checked = stock.type_stock_rows(raw.withColumns(raw_values), junk=None).select(
+        "report_ts", "pos", *raw_values, *named(**checks, **junk_checks)
+    )
 
     # Winners are looked up by position, which is unique, and not by code, which can be hot.
-    winners = rows.where(_HAS_KEYS).groupBy(*_READING).agg(*named(pos="min(pos)", wins="true"))
-    marked = rows.join(winners.select("report_ts", "pos", "wins"), ["report_ts", "pos"], "left")
-    checks = {
-        "no_code": "sku IS NULL",
-        "no_warehouse": "warehouse IS NULL",
-        "repeat": f"{_HAS_KEYS} AND wins IS NULL",
-        **{f"junk_{quantity}": f"{quantity} IS NULL" for quantity in stock.QUANTITIES},
-    }
-    found = ", ".join(f"if({check}, '{problem}', NULL)" for problem, check in checks.items())
+    winners = inventory.readings.selectExpr("report_ts", "pos", "true AS wins")
+    problems = [*checks, "repeat", *junk_checks]
+    found = ", ".join(f"if({problem}, '{problem}', NULL)" for problem in problems)
     quarantined = (
-        marked.where(" OR ".join(f"({check})" for check in checks.values()))
-        .selectExpr("report_ts", "pos", *raw_values, f"array_compact(array({found})) AS problems")
+        checked.join(winners, ["report_ts", "pos"], "left")
+        .selectExpr("*", "wins IS NULL AND NOT no_code AND NOT no_warehouse AS repeat")
+        .where(" OR ".join(problems))
         .distinct()
+        .selectExpr("report_ts", "pos", *raw_values, f"array_compact(array({found})) AS problems")
     )
     return VersionedTable(output_folder(spark, output_dir) / "quarantine").replace(quarantined)
 
@@ -93,7 +94,7 @@ def conflicting_readings(spark: SparkSession, source: Source) -> DataFrame:
 
 @job
 def availability_mismatch(spark: SparkSession, source: Source) -> DataFrame:
-    """Reconcile the reported available units with total minus reserved, per report and warehouse."""
+    """Reconcile reported available units with total minus reserved, per report and warehouse."""
     raw = Inventory.of(spark, source).table("stock_rows")
     readings = stock.first_readings(stock.clean_stock_rows(raw, junk=None))
     gaps = readings.selectExpr("*", "total - reserved - available AS gap")

@@ -23,15 +23,16 @@ def unknown_code_matches(spark: SparkSession, source: Source, threshold: float =
     """
     inventory = Inventory.of(spark, source)
     rows = inventory.stock_rows.select("sku", "item_name", "report_ts", "pos")
-    # Known codes are dropped first, so that only the few unknown rows' descriptions are sorted.
-    unknown = rows.join(inventory.master.select("sku"), "sku", "left_anti")
-    described = last_per_key(unknown, ["sku"], "struct(report_ts, -pos)")
+    described = last_per_key(rows, ["sku"], "struct(report_ts, -pos)")
+    unknown = described.join(inventory.products, "sku", "left_anti")
 
     def word_sets(texts: DataFrame, text: str) -> DataFrame:
         return materialize(texts.select(F.col("sku").alias("id"), word_set(text).alias("words")))
 
     descriptions, names = gather(
-        spark, lambda: word_sets(described, "item_name"), lambda: word_sets(inventory.products, "name")
+        spark,
+        lambda: word_sets(unknown, "item_name"),
+        lambda: word_sets(inventory.products, "name"),
     )
     return similar_pairs(descriptions, names, threshold).toDF("unknown_sku", "sku", "similarity")
 

@@ -22,7 +22,7 @@ class SiteInputs:
     A sheet holds about a million rows at most, which bounds what any one site adds to a join.
     """
 
-    def __init__(self, files: DataFrame):
+    def __init__(self, files: DataFrame, json_files: DataFrame):
         current = newest_files(workbooks.of_kinds(files), ["site_id", "kind"])
         self._sheets = materialize(workbooks.read_sheets(current))
         self.lines = active_lines_of(workbooks.sheet_table(self._sheets, "lines"), SITE)
@@ -33,7 +33,10 @@ class SiteInputs:
             .join(self.lines, SITE, "left_anti")
             .selectExpr("site_id", "kind", "'No active line' AS cause")
         )
-        problems = workbooks.missing_files(files).select(*lineless.columns).union(lineless)
+        names = files.select("site_id", "file_name").union(
+            json_files.select("site_id", "file_name")
+        )
+        problems = workbooks.missing_files(names).select(*lineless.columns).union(lineless)
         per_site = found.unionByName(problems, allowMissingColumns=True).groupBy("site_id")
         sites = materialize(
             per_site.agg(
@@ -60,7 +63,8 @@ class SiteInputs:
 def tables_of_site(inventory: Inventory, site_id: int) -> dict[str, DataFrame]:
     """One site's raw files as the tables of an ``Inventory``, so that any job can run on them."""
     is_own = F.col("site_id") == site_id
-    inputs = SiteInputs(inventory.table("site_workbooks").where(is_own))
+    json_files = inventory.table("site_json_files").where(is_own)
+    inputs = SiteInputs(inventory.table("site_workbooks").where(is_own), json_files)
     if inputs.running.isEmpty():
         skipped = inputs.skipped.first()
         causes = "; ".join(skipped.causes) if skipped else "it has no workbooks"
@@ -69,7 +73,6 @@ def tables_of_site(inventory: Inventory, site_id: int) -> dict[str, DataFrame]:
     def table(kind: str) -> DataFrame:
         return inputs.table(kind).drop("site_id")
 
-    json_files = inventory.table("site_json_files").where(is_own)
     snapshots = state_files.parse_snapshot_files(state_files.snapshot_files(json_files))
     return {
         "stock_rows": inputs.table("stock").withColumn("report_ts", F.col("landed_ts")),

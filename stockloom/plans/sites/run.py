@@ -17,7 +17,7 @@ from stockloom.operators.axes import axis_per_group
 from stockloom.plans.outputs import Outputs
 from stockloom.plans.sites.inputs import SITE, SiteInputs
 from stockloom.plans.sites.state import SiteHistory
-from stockloom.runtime import OutputDir, gather, materialize, output_folder
+from stockloom.runtime import OutputDir, gather, materialize, output_folder, parallelism
 from stockloom.sinks import layouts
 from stockloom.sinks.feeds import Feed
 from stockloom.sinks.reports import Report
@@ -51,7 +51,7 @@ class SiteRun:
     def run(self) -> DataFrame:
         inputs, _ = gather(
             self.spark,
-            partial(SiteInputs, self._workbooks),
+            partial(SiteInputs, self._workbooks, self._json_files),
             partial(self.history.import_files, self._json_files),
         )
         today, warehouses, _ = gather(
@@ -76,7 +76,9 @@ class SiteRun:
             consolidated=partial(publish, "site_consolidated", layouts.CONSOLIDATED, table),
             trend_report=partial(self._publish_trends, inputs, today),
             line_report=partial(publish, "site_line_report", layouts.LINE_REPORT, ranked),
-            watchlist_report=partial(publish, "site_watchlist", layouts.WATCHLIST_REPORT, watchlist),
+            watchlist_report=partial(
+                publish, "site_watchlist", layouts.WATCHLIST_REPORT, watchlist
+            ),
             search_feed=lambda: self._publish_feed(
                 "site_search_feed", feeds.search_records(today, inputs.lines, SITE)
             ),
@@ -104,7 +106,9 @@ class SiteRun:
 
     @staticmethod
     def _warehouse_axes(inputs: SiteInputs) -> DataFrame:
-        axes = inputs.running.join(axis_per_group(inputs.stock_rows, SITE, "warehouse"), SITE, "left")
+        axes = inputs.running.join(
+            axis_per_group(inputs.stock_rows, SITE, "warehouse"), SITE, "left"
+        )
         return materialize(axes.selectExpr("site_id", "coalesce(axis, array()) AS axis"))
 
     def _publish_trends(self, inputs: SiteInputs, today: DataFrame) -> Totals:
@@ -136,7 +140,9 @@ class SiteRun:
     def _publish_feed(self, name: str, records: DataFrame) -> Totals:
         feed = Feed(self.output / name)
         all_sites = _keeping_other_sites(records, feed, sites=records)
-        return feed.publish(all_sites.hint("rebalance", "site_id"), partition_by=SITE)
+        return feed.publish(
+            all_sites.repartition(parallelism(self.spark), *SITE), partition_by=SITE
+        )
 
 
 def _keeping_other_sites(rows: DataFrame, output: Report | Feed, sites: DataFrame) -> DataFrame:

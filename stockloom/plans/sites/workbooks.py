@@ -70,7 +70,9 @@ def master_workbook_ingest(
     Columns that the daily job does not know are kept in ``extras``.
     """
     output = output_folder(spark, output_dir)
-    sheets = _read_and_list_rejects(Inventory.of(spark, source), output / "rejected_masters", "master")
+    sheets = _read_and_list_rejects(
+        Inventory.of(spark, source), output / "rejected_masters", "master"
+    )
     rows = clean_master(workbooks.sheet_table(sheets, "master", workbooks.master_extras()))
     masters = rows.selectExpr("site_id", "pos AS row_no", *PRODUCT_FIELDS, "extras")
     return VersionedTable(output / "site_masters").replace(masters)
@@ -82,7 +84,9 @@ def catalog_workbook_ingest(
 ) -> DataFrame:
     """Load the sites' hand-kept catalogs and lists of lines, with defaults for absent columns."""
     rejects = output_folder(spark, output_dir) / "rejected_catalogs"
-    sheets = _read_and_list_rejects(Inventory.of(spark, source), rejects, "general", "special", "lines")
+    sheets = _read_and_list_rejects(
+        Inventory.of(spark, source), rejects, "general", "special", "lines"
+    )
 
     def table(kind: str) -> DataFrame:
         return workbooks.sheet_table(sheets, kind, F.col("kind"))

@@ -1,6 +1,6 @@
 """The daily job one step at a time.
 
 Each of these jobs stops after a single step and returns what the daily job passes on at that point.
-They apply the same operators as the full run, and are there to trace a surprising number back to the
-step that produced it.
+They apply the same operators as the full run, and are there to trace a surprising number back to
+the step that produced it.
 """

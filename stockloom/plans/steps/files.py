@@ -29,14 +29,18 @@ def standardize_headers(spark: SparkSession, source: Source) -> DataFrame:
     """Show which field each header of a master, catalog or list of lines stands for, if any."""
     first_chunks = _sheets(spark, source, *workbooks.FIELDS).where("chunk = 0")
     columns = first_chunks.selectExpr("file_id", "fields", "posexplode(header) AS (place, header)")
-    return columns.selectExpr("file_id", "place + 1 AS column_no", "header", "fields[place] AS field")
+    return columns.selectExpr(
+        "file_id", "place + 1 AS column_no", "header", "fields[place] AS field"
+    )
 
 
 @job
 def require_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Show the workbooks that open but are rejected for lacking a required column."""
     statuses = workbooks.file_statuses(_sheets(spark, source, *workbooks.KINDS))
-    return statuses.where("status = 'missing_columns'").select("file_id", "site_id", "kind", "cause")
+    return statuses.where("status = 'missing_columns'").select(
+        "file_id", "site_id", "kind", "cause"
+    )
 
 
 @job

@@ -31,7 +31,9 @@ def consolidate(spark: SparkSession, source: Source) -> DataFrame:
     """Show the working table that all outputs are cut from, with each product's catalog flags."""
     inventory = Inventory.of(spark, source)
     today = daily.consolidated(inventory, stock_prev_run=inventory.previous_points)
-    return today.select(*PRODUCT_FIELDS, *CATALOG_DEFAULTS, "in_general", "in_special", *_STOCK_COLUMNS)
+    return today.select(
+        *PRODUCT_FIELDS, *CATALOG_DEFAULTS, "in_general", "in_special", *_STOCK_COLUMNS
+    )
 
 
 @job
@@ -115,4 +117,6 @@ def workbook_export(spark: SparkSession, source: Source, output_dir: OutputDir =
         if (published := VersionedTable(output / name).current())
     ]
     sheets = open_workbooks(reduce(DataFrame.union, files)).where("chunk = 0")
-    return sheets.groupBy("report").agg(*named(workbooks="count(1)", data_rows="sum(row_count - 1)"))
+    return sheets.groupBy("report").agg(
+        *named(workbooks="count(1)", data_rows="sum(row_count - 1)")
+    )

@@ -68,7 +68,9 @@ def prepare_catalogs(spark: SparkSession, source: Source) -> DataFrame:
 def union_catalogs(spark: SparkSession, source: Source) -> DataFrame:
     """Show how many rows each code has in the stacked catalogs, by the catalog they came from."""
     catalog = Inventory.of(spark, source).catalog
-    return catalog.groupBy("source", "sku").agg(*named(first_pos="min(pos)", source_rows="count(1)"))
+    return catalog.groupBy("source", "sku").agg(
+        *named(first_pos="min(pos)", source_rows="count(1)")
+    )
 
 
 @job
@@ -103,6 +105,8 @@ def lookback_dates(spark: SparkSession, source: Source) -> DataFrame:
 def distinct_values(spark: SparkSession, source: Source) -> DataFrame:
     """Show the distinct listed codes, product lines and warehouses that the run works with."""
     inventory = Inventory.of(spark, source)
-    tables = {"sku": inventory.catalog, "line": inventory.products, "warehouse": inventory.stock_rows}
+    tables = {
+        "sku": inventory.catalog, "line": inventory.products, "warehouse": inventory.stock_rows
+    }
     values = [rows.select(*named(field=f"'{name}'", value=name)) for name, rows in tables.items()]
     return reduce(DataFrame.union, values).dropna().distinct()

@@ -20,7 +20,9 @@ def sorted_axis(spark: SparkSession, source: Source) -> DataFrame:
     inventory = Inventory.of(spark, source)
     warehouses = inventory.stock_rows.selectExpr("'warehouse' AS axis", "warehouse AS value")
     days = inventory.entries.select("snapshot_date").distinct()
-    values = warehouses.distinct().union(days.selectExpr("'snapshot_date'", "string(snapshot_date)"))
+    values = warehouses.distinct().union(
+        days.selectExpr("'snapshot_date'", "string(snapshot_date)")
+    )
     return values.selectExpr("*", "row_number() OVER (PARTITION BY axis ORDER BY value) AS place")
 
 
@@ -36,13 +38,16 @@ def nest_warehouses(spark: SparkSession, source: Source) -> DataFrame:
 def pivot_warehouses(spark: SparkSession, source: Source) -> DataFrame:
     """Show the latest report with a column per warehouse and quantity, named to need no quoting."""
     inventory = Inventory.of(spark, source)
-    nested = nest_warehouses(spark, inventory)
-    wide = WideForm(nested.schema, inventory.warehouses, {}).widen(nested)
+    axis, reference = inventory.warehouses, inventory.reference_warehouse
+    nested = stock.pivot_readings(inventory.latest_readings, axis, reference).drop("ref_stock")
+    wide = WideForm(nested.schema, axis, {}).widen(nested)
     return wide.toDF(*distinct_labels([re.sub(r"\W", "_", name) for name in wide.columns]))
 
 
 @job
-def select_by_pattern(spark: SparkSession, source: Source, pattern: str = ".*_available") -> DataFrame:
+def select_by_pattern(
+    spark: SparkSession, source: Source, pattern: str = ".*_available"
+) -> DataFrame:
     """Show the code and those columns of the pivoted latest report that match ``pattern``."""
     wide = pivot_warehouses(spark, source)
     return wide.select(wide.colRegex(f"`sku|{pattern}`"))

@@ -17,6 +17,6 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, sizing and ``spark.checkpoint.dir`` come from the cluster."""
+    """Start or join a session. The cluster supplies master, sizing and ``spark.checkpoint.dir``."""
     wanted = RECOMMENDED_SETTINGS | dict(settings or {})
     return SparkSession.builder.appName(name).config(map=wanted).getOrCreate()

@@ -9,6 +9,7 @@ from stockloom.folders import Folder
 from stockloom.operators.axes import Axis, WideForm
 from stockloom.runtime import local_table
 from stockloom.sinks import workbooks
+from stockloom.sinks.files import write_files
 from stockloom.sinks.layouts import Layout
 from stockloom.sinks.tables import Totals, VersionedTable, counted, totals_of
 
@@ -92,5 +93,5 @@ class Report:
     def _write_workbooks(self, rows: DataFrame, stock: str, staged: Folder) -> Totals:
         ranked = workbooks.in_sections(rows, self.layout)
         shown = ranked.drop(*self.layout.hidden)
-        workbooks.write_workbooks(workbooks.encode_workbooks(shown, self.layout, self.axis), staged)
+        write_files(workbooks.workbook_per_section(shown, self.layout, self.axis), staged)
         return totals_of(ranked, stock)

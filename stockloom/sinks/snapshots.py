@@ -5,11 +5,11 @@ from datetime import date, datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from stockloom.folders import Folder
 from stockloom.functions.dates import local_time
+from stockloom.operators.axes import Axis
 from stockloom.operators.history import daily_stock
 from stockloom.runtime import local_table
 from stockloom.sinks.tables import Totals, VersionedTable, counted, totals_of
@@ -37,6 +37,10 @@ class SnapshotStore:
     def has(self, day: date) -> bool:
         return _day_folder(self.folder, day).exists()
 
+    def lacks(self, column: str) -> Column:
+        """Whether the date in ``column`` is not stored yet."""
+        return ~Axis(column, "date", tuple(self.days())).holds()
+
     def read(self) -> DataFrame:
         """All days stored so far."""
         return _read_if_present(self.folder, self.SCHEMA)
@@ -46,7 +50,7 @@ class SnapshotStore:
         return _read_if_present(_day_folder(self.folder, day), self.DAY_SCHEMA)
 
     def save(self, products: DataFrame, report_ts: datetime) -> Totals:
-        """Store ``ref_stock`` under the report's date unless that is taken; total the stored day."""
+        """Store ``ref_stock`` under the report's date unless that is taken; total that day."""
         day = report_ts.date()
         if self.has(day):
             log.info("The snapshot of %s exists already and stays as it is", day)
@@ -61,24 +65,23 @@ class SnapshotStore:
     def _write_day(self, rows: DataFrame, staged: Folder) -> None:
         rows.write.parquet(staged.path)
 
-    def save_reports(self, ref_stock: DataFrame) -> list[date]:
-        """Like :meth:`save` for the ``ref_stock`` of several reports, all of different dates."""
+    def save_reports(self, ref_stock: DataFrame) -> Totals:
+        """Store the ``ref_stock`` of reports of different dates, and total the days added."""
         return self._add_days(_as_stored(ref_stock))
 
-    def import_entries(self, entries: DataFrame) -> list[date]:
-        """Take over the days of an outside history that the store lacks, and return them."""
+    def import_entries(self, entries: DataFrame) -> Totals:
+        """Take over the days of an outside history that the store lacks, and total them."""
         return self._add_days(daily_stock(entries).withColumn("report_ts", local_time(None)))
 
-    def _add_days(self, rows: DataFrame) -> list[date]:
-        stored = self.days()
-        missing = rows.where(~F.col("snapshot_date").isin(stored)) if stored else rows
+    def _add_days(self, rows: DataFrame) -> Totals:
+        # Rebalancing gathers small days into one file each, and splits large ones over many tasks.
+        missing = rows.where(self.lacks("snapshot_date")).hint("rebalance", "snapshot_date")
+        added, totals = counted(missing, "stock")
         with self.folder.staging() as staged:
-            by_day = missing.hint("rebalance", "snapshot_date")
-            by_day.write.partitionBy("snapshot_date").parquet(staged.path)
-            added = SnapshotStore(staged).days()
-            for day in added:
+            added.write.partitionBy("snapshot_date").parquet(staged.path)
+            for day in SnapshotStore(staged).days():
                 _day_folder(staged, day).move_to(_day_folder(self.folder, day))
-        return added
+        return totals()
 
 
 class RunState:
@@ -91,7 +94,7 @@ class RunState:
         return self.table.exists()
 
     def load(self) -> DataFrame:
-        """``sku`` and ``stock`` as saved. A missing or damaged state is empty, as in a first run."""
+        """``sku`` and ``stock`` as saved. A missing or damaged state counts as empty."""
         saved = self.table.read("sku string, ref_stock bigint").toDF("sku", "stock")
         try:
             saved.write.format("noop").mode("append").save()

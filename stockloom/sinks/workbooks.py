@@ -1,34 +1,31 @@
-"""Exporting reports as spreadsheet workbooks.
+"""Encoding reports as spreadsheet workbooks.
 
 Spark numbers the rows, deals them into workbooks and renders their XML; Python only zips it. A
-sheet has room for a million rows, which bounds the work of one task however long a report is.
+workbook takes a million rows at most, which bounds the work of one task however long a report is.
 """
 
 import itertools
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, NumericType, StructType
 
 from stockloom import xlsx
-from stockloom.folders import Folder
 from stockloom.operators.axes import Axis, WideForm
 from stockloom.operators.ranking import rank_rows
+from stockloom.runtime import as_struct, parallelism
 from stockloom.sinks.layouts import Layout
 
 ROWS_PER_WORKBOOK = xlsx.MAX_SHEET_ROWS - 1
-_WORKBOOK_KEY = ("line_order", "workbook_no")
-_WORKBOOKS_SCHEMA = (
-    "line_order int, workbook_no int, line string, sheet_name string, row_count bigint, "
-    "payload binary"
-)
-# A sheet name has at most 31 characters, and none of these.
-_SHEET_NAME = r"translate(left(line, 31), r'[]:*?/\', '_______')"
+
+_PACKED_SCHEMA = "sheet_names array<string>, row_count bigint, payload binary"
+# Characters that XML cannot hold in any form.
+_NOT_IN_XML = r"[^\t\n\r -\x{FFFD}\x{10000}-\x{10FFFF}]"
+_XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", r"\r": "&#13;"}
 
 
 def longest(column: str) -> str:
@@ -61,54 +58,69 @@ def in_sections(rows: DataFrame, layout: Layout) -> DataFrame:
     return rank_rows(rows, [], layout.order).withColumns(section)
 
 
-def encode_workbooks(
-    sections: DataFrame, layout: Layout, axis: Axis | None = None, page_size: int = ROWS_PER_WORKBOOK
+def workbook_per_section(
+    sections: DataFrame,
+    layout: Layout,
+    axis: Axis | None = None,
+    page_size: int = ROWS_PER_WORKBOOK,
 ) -> DataFrame:
-    """One row per workbook of ``page_size`` consecutive ranks, with the file in ``payload``."""
+    """One single-sheet workbook for every ``page_size`` consecutive ranks of a section.
+
+    Its ``path`` starts with the section's number, so lines with equal sheet names do not collide.
+    """
     if not 1 <= page_size <= ROWS_PER_WORKBOOK:
         raise ValueError(f"A workbook takes from 1 to {ROWS_PER_WORKBOOK} rows")
     paged = sections.selectExpr(
         "*",
         f"int((rank - 1) DIV {page_size}) + 1 AS workbook_no",
         f"(rank - 1) % {page_size} + 2 AS row_no",
-    ).repartition(*_WORKBOOK_KEY)
-    shown = sections.drop("line", "line_order", *([] if layout.by_line else ["rank"]))
-    form = WideForm(shown.schema, axis, layout.labels)
-    headers = form.schema.names
-    over = f"OVER (PARTITION BY {', '.join(_WORKBOOK_KEY)})"
+    )
+    plain_name = "translate(sheet_names[0], 'ÁÉÍÓÚÜÑáéíóúüñ', 'AEIOUUNaeiouun')"
+    name_parts = rf"line_order, regexp_replace({plain_name}, r'\W+', '_'), workbook_no"
+    return _encode(paged, ["line_order", "line", "workbook_no"], layout, axis).selectExpr(
+        "*", "sheet_names[0] AS sheet_name", f"printf('%03d_%s_%d.xlsx', {name_parts}) AS path"
+    )
+
+
+def workbook_per_site(sections: DataFrame, layout: Layout) -> DataFrame:
+    """One workbook per site with a sheet per section. They fit, as a site's master is one sheet."""
+    return _encode(sections.selectExpr("*", "rank + 1 AS row_no"), ["site_id"], layout, None)
+
+
+def _encode(rows: DataFrame, keys: Sequence[str], layout: Layout, axis: Axis | None) -> DataFrame:
+    """Pack rows that have their ``row_no`` into one workbook per ``keys``, a sheet per section."""
+    unshown = ["line", "line_order", "row_no", *keys, *([] if layout.by_line else ["rank"])]
+    form = WideForm(rows.drop(*unshown).schema, axis, layout.labels)
+    sheet_keys = list(dict.fromkeys([*keys, "line_order"]))
+    per_sheet = f"OVER (PARTITION BY {', '.join(sheet_keys)})"
     widths, cells = [], []
     for number, (source, field) in enumerate(zip(form.sources, form.schema, strict=True), 1):
-        widths.append(column_width(f"{longest(source)} {over}", field.name, layout))
+        widths.append(column_width(f"{longest(source)} {per_sheet}", field.name, layout))
         cells.append(_cell_xml(source, field.dataType, xlsx.column_letters(number)))
-    rendered = paged.selectExpr(
-        *_WORKBOOK_KEY,
+    rendered = rows.repartition(parallelism(rows.sparkSession), *keys).selectExpr(
+        *sheet_keys,
         "row_no",
-        f"if(row_no = 2, struct(line, {_SHEET_NAME} AS name, array({', '.join(widths)}) AS widths),"
-        " NULL) AS sheet",
-        f"""concat_ws('', '<row r="', string(row_no), '">', {', '.join(cells)}, '</row>') AS xml""",
+        f"if(row_no = 2, struct(line, array({', '.join(widths)}) AS widths), NULL) AS sheet",
+        f"""concat_ws('', '<row r="', string(row_no), '">', {", ".join(cells)}, '</row>') AS xml""",
     )
-    workbook_of = itemgetter(*_WORKBOOK_KEY)
+
+    schema = StructType([*rows.select(*keys).schema, *as_struct(_PACKED_SCHEMA)])
+    arrow_schema, headers = to_arrow_schema(schema), form.schema.names
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for (line_order, workbook_no), group in itertools.groupby(rows, workbook_of):
-            first, counter = next(group), itertools.count()
-            sheet = first["sheet"]
-            xml = (row["xml"] for row, _ in zip(itertools.chain([first], group), counter))
-            payload = xlsx.pack_sheet(sheet["name"], headers, sheet["widths"], xml)
-            yield pa.record_batch(
-                {
-                    "line_order": pa.array([line_order], pa.int32()),
-                    "workbook_no": pa.array([workbook_no], pa.int32()),
-                    "line": [sheet["line"]],
-                    "sheet_name": [sheet["name"]],
-                    "row_count": [next(counter)],
-                    "payload": [payload],
-                }
+        all_rows = (row for batch in batches for row in batch.to_pylist())
+        for _, book_rows in itertools.groupby(all_rows, itemgetter(*keys)):
+            book = xlsx.WorkbookWriter()
+            for _, sheet_rows in itertools.groupby(book_rows, itemgetter("line_order")):
+                first = next(sheet_rows)
+                xml = (row["xml"] for row in itertools.chain([first], sheet_rows))
+                book.add_sheet(first["sheet"]["line"], headers, first["sheet"]["widths"], xml)
+            facts = {"sheet_names": book.sheet_names, "row_count": book.row_count}
+            yield pa.RecordBatch.from_pylist(
+                [first | facts | {"payload": book.finish()}], arrow_schema
             )
 
-    in_order = rendered.sortWithinPartitions(*_WORKBOOK_KEY, "row_no")
-    return in_order.mapInArrow(pack, _WORKBOOKS_SCHEMA)
+    return rendered.sortWithinPartitions(*sheet_keys, "row_no").mapInArrow(pack, schema)
 
 
 def _cell_xml(source: str, data_type: DataType, letters: str) -> str:
@@ -116,38 +128,10 @@ def _cell_xml(source: str, data_type: DataType, letters: str) -> str:
     opening = f"""'<c r="{letters}', string(row_no)"""
     if isinstance(data_type, NumericType):
         return f"""concat({opening}, '"><v>', string({source}), '</v></c>')"""
-    # XML has no way to hold most control characters, and "_x0041_" would be read back as "A".
-    text = rf"regexp_replace(string({source}), r'[^\t\n\r -\x{{FFFD}}\x{{10000}}-\x{{10FFFF}}]', ' ')"
+    text = f"regexp_replace(string({source}), r'{_NOT_IN_XML}', ' ')"
+    # Unless its underscore is escaped, "_x0041_" would be read back as "A".
     text = f"regexp_replace({text}, '_(?=x[0-9A-Fa-f]{{4}}_)', '_x005F_')"
-    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), (r"\r", "&#13;")):
+    for character, entity in _XML_ENTITIES.items():
         text = f"replace({text}, '{character}', '{entity}')"
     inline = """'" t="inlineStr"><is><t xml:space="preserve">'"""
     return f"concat({opening}, {inline}, {text}, '</t></is></c>')"
-
-
-def write_workbooks(workbooks: DataFrame, folder: Folder) -> None:
-    """Have the executors write each workbook as a file of its own into a staging folder.
-
-    File names start with the section's number, so lines with equal sheet names do not collide. A
-    file gets its name only when it is complete, so a task can be retried or lost halfway.
-    """
-    folder.create()
-    uri = folder.uri
-    files = workbooks.selectExpr(
-        "format_string('%03d_%s_%d.xlsx', line_order, "
-        "regexp_replace(translate(sheet_name, 'ÁÉÍÓÚÜÑáéíóúüñ', 'AEIOUUNaeiouun'), r'\\W+', '_'), "
-        "workbook_no) AS file_name",
-        "payload",
-    )
-
-    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for file_name, payload in zip(batch["file_name"], batch["payload"], strict=True):
-                unfinished = f"{root}/_{uuid.uuid4().hex}"
-                with file_system.open_output_stream(unfinished) as stream:
-                    stream.write(payload.as_buffer())
-                file_system.move(unfinished, f"{root}/{file_name.as_py()}")
-            yield batch.select(["file_name"])
-
-    files.mapInArrow(save, "file_name string").write.format("noop").mode("append").save()

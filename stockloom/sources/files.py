@@ -24,7 +24,9 @@ def read_site_files(spark: SparkSession, folder: str | PathLike) -> dict[str, Da
 
 
 def _files(spark: SparkSession, folder: str | PathLike, pattern: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = spark.read.format("binaryFile").options(
+        pathGlobFilter=pattern, recursiveFileLookup=True
+    )
     return reader.load(str(folder)).selectExpr(
         "xxhash64(path, modificationTime) AS file_id",
         "coalesce(try_cast(regexp_extract(path, '/site_id=([0-9]+)/') AS bigint), 0) AS site_id",

@@ -18,7 +18,6 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from stockloom.errors import MissingInputError
 from stockloom.folders import Folder
 from stockloom.operators.columns import conform, require_columns
 
@@ -70,6 +69,7 @@ TABLES = {
     "site_workbooks": TableSpec(_FILE | {"payload": BinaryType()}),
     "site_json_files": TableSpec(_FILE | {"body": _TEXT}),
 }
+DAILY_INPUTS = tuple(name for name in TABLES if not name.startswith("site_"))
 # A first run has no history and no state yet.
 MAY_BE_ABSENT = frozenset({"stock_snapshots", "previous_stock", "site_json_files"})
 
@@ -102,11 +102,12 @@ def stream_table(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Read the files of the table ``name`` as they land at ``path``, oldest first."""
+    """Read the files of the table ``name`` as they land, oldest first.
+
+    ``path`` is a folder, a single file, or a pattern such as ``inbox/*`` for landing folders.
+    """
     location = Folder(spark, path)
-    if not location.exists():
-        raise MissingInputError(f"{name} not found at {path}")
-    if location.is_file():
+    if "*" not in location.path and location.is_file():
         # A file stream takes a folder or a pattern, but not the plain name of one file.
         parent, slash, file_name = location.path.rpartition("/")
         path = f"{parent}{slash}{{{file_name}}}"

@@ -123,7 +123,9 @@ def open_workbooks(files: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> Da
                     yield pa.record_batch(columns, names=details.schema.names + _SHEET.names)
 
     schema = StructType([*files.drop("payload").schema, *from_arrow_schema(_SHEET)])
-    return files.repartition(parallelism(files.sparkSession), "file_id").mapInArrow(open_all, schema)
+    return files.repartition(
+        parallelism(files.sparkSession), "file_id"
+    ).mapInArrow(open_all, schema)
 
 
 def judge_workbooks(sheets: DataFrame) -> DataFrame:

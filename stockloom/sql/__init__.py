@@ -1,6 +1,6 @@
 """Plain SQL statements of what the jobs compute, in DuckDB's dialect.
 
-Each lies beside its job as ``<job>.sql`` and builds on the shared definitions in ``terms.sql``. They
+Each lies beside its job as ``<job>.sql`` and builds on the definitions in ``terms.sql``. They
 favour clarity over speed and share no code with the jobs, so the tests can hold one against the
 other.
 """
@@ -24,8 +24,9 @@ _SHORTHANDS = {
         f"AND abs(TRY_CAST({_STRIP} AS DOUBLE)) < 1e15 THEN TRY_CAST({_STRIP} AS DOUBLE) END"
     ),
     "words": (
-        f"list_distinct(list_filter(regexp_split_to_array(lower(coalesce({{0}}, '')), '{_SPACE}+'), "
-        "lambda word: word <> ''))"
+        "list_distinct(list_filter("
+        f"regexp_split_to_array(lower(coalesce({{0}}, '')), '{_SPACE}+'), lambda word: word <> ''"
+        "))"
     ),
 }
 

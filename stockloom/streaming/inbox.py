@@ -36,7 +36,9 @@ class Inbox:
         After a stop, the last batch may be passed again, so ``handle`` must tolerate a replay.
         """
         path = self.path or inventory.location(table).path
-        rows = stream_table(inventory.spark, path, table, inventory.file_format, self.files_per_batch)
+        rows = stream_table(
+            inventory.spark, path, table, inventory.file_format, self.files_per_batch
+        )
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.select(*columns).writeStream.foreachBatch(handle).trigger(**trigger)
         query = writer.start(checkpointLocation=checkpoint.path)

@@ -1,4 +1,8 @@
-"""Streaming jobs on whole stock reports. A report must land within one file."""
+"""Streaming jobs on whole stock reports.
+
+A report must land all at once: within one file, or as a folder that is renamed into the inbox. In
+the second case leave ``files_per_batch`` unset, so that no batch ends inside a report.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -19,7 +19,8 @@ _READINGS_SCHEMA = (
     f"sku string, warehouse string, report_ts timestamp_ntz, pos bigint, {_QUANTITIES_SCHEMA}"
 )
 _TOTALS_SCHEMA = (
-    f"report_ts timestamp_ntz, warehouse string, codes bigint, sold_out bigint, {_QUANTITIES_SCHEMA}"
+    "report_ts timestamp_ntz, warehouse string, codes bigint, sold_out bigint, "
+    + _QUANTITIES_SCHEMA
 )
 
 
@@ -59,15 +60,17 @@ def stream_warehouse_totals(
     totals = KeyedTable(output / "warehouse_totals", _TOTALS_SCHEMA, ["report_ts", "warehouse"])
 
     def update_totals(batch: DataFrame, number: int) -> None:
-        readings = stock.first_readings(stock.clean_stock_rows(batch))
-        dated = readings.withColumn("report_date", F.to_date("report_ts"))
+        firsts = stock.first_readings(stock.clean_stock_rows(batch))
+        dated = firsts.withColumn("report_date", F.to_date("report_ts"))
         candidates.append(dated, partition_by=["report_date"], batch=number)
 
         logged = candidates.read(f"{_READINGS_SCHEMA}, batch int, report_date date")
         touched = Axis.of(logged.where(F.col("batch") == number), "report_ts")
         on_their_dates = F.array_contains(touched.array().cast("array<date>"), F.col("report_date"))
-        competing = logged.where(on_their_dates & stock.in_reports(touched))
-        totals.upsert(_warehouse_totals(stock.first_readings(competing)))
+        readings = logged.where(on_their_dates & touched.holds())
+        if not readings.where(F.col("batch") != number).isEmpty():
+            readings = stock.first_readings(readings)
+        totals.upsert(_warehouse_totals(readings))
 
     checkpoint = checkpoint_of(output, "warehouse_totals")
     inbox.drain(inventory, "stock_rows", _COLUMNS, checkpoint, update_totals)

@@ -4,6 +4,7 @@ This runs inside Spark tasks, one file at a time, and uses the standard library
 """
 
 import io
+import itertools
 import posixpath
 import re
 import sys
@@ -20,6 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_SHEET_ROWS = 1_048_576
 MAX_SHEET_COLUMNS = 16_384
+MAX_SHEET_NAME = 31
 
 # What a file that is cut off, encrypted or no workbook at all can raise on being opened.
 UNREADABLE = (
@@ -35,10 +37,12 @@ UNREADABLE = (
 
 _ESCAPED_CHARACTER = re.compile(r"_x((?!D[89A-F])[0-9A-F]{4})_")
 _NOT_IN_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f]")
+_NOT_IN_SHEET_NAME = re.compile(r"[\[\]:*?/\\]")
 
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _SHEET_NS = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINK_NS = f"{_SCHEMAS}/officeDocument/2006/relationships"
+_PACKAGE_NS = f"{_SCHEMAS}/package/2006"
 _MEDIA = "application/vnd.openxmlformats"
 
 
@@ -97,7 +101,7 @@ def _cells(row: ElementTree.Element, ns: str, shared: Sequence[str]) -> list[str
     column, value_tag = 0, f"{ns}v"
     for cell in row.findall(f"{ns}c"):
         address, kind = cell.get("r"), cell.get("t")
-        column = _column_number(address) if address else column + 1
+        column = _column_number(address.rstrip("0123456789")) if address else column + 1
         if kind == "inlineStr":
             value = "".join(_text(item, ns) for item in cell.findall(f"{ns}is"))
         else:
@@ -110,12 +114,12 @@ def _cells(row: ElementTree.Element, ns: str, shared: Sequence[str]) -> list[str
     return cells
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - 64
     if not 1 <= number <= MAX_SHEET_COLUMNS:
-        raise ValueError(f"No sheet has a cell {address}")
+        raise ValueError(f"No sheet has a column {letters}")
     return number
 
 
@@ -125,24 +129,46 @@ def column_letters(number: int) -> str:
     return (column_letters(rest) if rest else "") + chr(65 + last)
 
 
-def pack_sheet(
-    sheet_name: str, headers: Sequence[str], widths: Sequence[int], rows: Iterable[str]
-) -> bytes:
-    """A workbook of one sheet: a frozen header with filters above ready-made ``<row>`` elements."""
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
-        for part, content in _frame(_NOT_IN_XML.sub("_", sheet_name)).items():
-            archive.writestr(zipfile.ZipInfo(part), content, zipfile.ZIP_DEFLATED)
-        stream = archive.open("xl/worksheets/sheet1.xml", "w")
-        with io.TextIOWrapper(stream, encoding="utf-8", newline="") as sheet:
+class WorkbookWriter:
+    """Zips sheets of ready-made ``<row>`` elements, holding only compressed bytes in memory."""
+
+    def __init__(self):
+        self.sheet_names: list[str] = []
+        self.row_count = 0
+        self._packed = io.BytesIO()
+        self._archive = zipfile.ZipFile(self._packed, "w", zipfile.ZIP_DEFLATED)
+
+    def add_sheet(
+        self, title: str, headers: Sequence[str], widths: Sequence[int], rows: Iterable[str]
+    ) -> None:
+        """Add a tab with a frozen, filterable header in row 1 and ``rows`` below it."""
+        self.sheet_names.append(self._free_name(title))
+        last_row = 1
+        with self._open(f"xl/worksheets/sheet{len(self.sheet_names)}.xml") as sheet:
             sheet.write(_sheet_head(headers, widths))
-            last_row = 1
             for row in rows:
                 sheet.write(row)
                 last_row += 1
             table = f"A1:{column_letters(len(headers))}{last_row}"
             sheet.write(f'</sheetData><autoFilter ref="{table}"/></worksheet>')
-    return packed.getvalue()
+        self.row_count += last_row - 1
+
+    def finish(self) -> bytes:
+        for name, content in _frame(self.sheet_names).items():
+            with self._open(name) as part:
+                part.write(content)
+        self._archive.close()
+        return self._packed.getvalue()
+
+    def _open(self, part: str) -> io.TextIOWrapper:
+        return io.TextIOWrapper(self._archive.open(part, "w"), encoding="utf-8", newline="")
+
+    def _free_name(self, title: str) -> str:
+        allowed = _NOT_IN_SHEET_NAME.sub("_", _NOT_IN_XML.sub("_", title))
+        taken = {name.casefold() for name in self.sheet_names}
+        suffixes = itertools.chain([""], (f"~{copy}" for copy in itertools.count(2)))
+        names = (allowed[: MAX_SHEET_NAME - len(suffix)] + suffix for suffix in suffixes)
+        return next(name for name in names if name.casefold() not in taken)
 
 
 def _sheet_head(headers: Sequence[str], widths: Sequence[int]) -> str:
@@ -162,29 +188,37 @@ def _sheet_head(headers: Sequence[str], widths: Sequence[int]) -> str:
     )
 
 
-def _frame(sheet_name: str) -> dict[str, str]:
-    """The fixed parts that lead a spreadsheet program to the sheet."""
+def _frame(sheet_names: Sequence[str]) -> dict[str, str]:
+    """The parts that lead a spreadsheet program to the sheets."""
 
-    def link(kind: str, target: str) -> str:
-        return (
-            f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">'
-            f'<Relationship Id="rId1" Type="{_LINK_NS}/{kind}" Target="{target}"/></Relationships>'
+    def links(kind: str, *targets: str) -> str:
+        each = "".join(
+            f'<Relationship Id="rId{n}" Type="{_LINK_NS}/{kind}" Target="{target}"/>'
+            for n, target in enumerate(targets, 1)
         )
+        return f'<Relationships xmlns="{_PACKAGE_NS}/relationships">{each}</Relationships>'
+
+    def content_type(part: str, kind: str) -> str:
+        media = f"{_MEDIA}-officedocument.spreadsheetml.{kind}+xml"
+        return f'<Override PartName="/xl/{part}" ContentType="{media}"/>'
 
+    sheets = [f"worksheets/sheet{n}.xml" for n in range(1, len(sheet_names) + 1)]
+    tabs = "".join(
+        f'<sheet name={quoteattr(name)} sheetId="{n}" r:id="rId{n}"/>'
+        for n, name in enumerate(sheet_names, 1)
+    )
     return {
         "[Content_Types].xml": (
-            f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
+            f'<Types xmlns="{_PACKAGE_NS}/content-types">'
             f'<Default Extension="rels" ContentType="{_MEDIA}-package.relationships+xml"/>'
             '<Default Extension="xml" ContentType="application/xml"/>'
-            '<Override PartName="/xl/workbook.xml" '
-            f'ContentType="{_MEDIA}-officedocument.spreadsheetml.sheet.main+xml"/>'
-            '<Override PartName="/xl/worksheets/sheet1.xml" '
-            f'ContentType="{_MEDIA}-officedocument.spreadsheetml.worksheet+xml"/></Types>'
+            + content_type("workbook.xml", "sheet.main")
+            + "".join(content_type(sheet, "worksheet") for sheet in sheets)
+            + "</Types>"
         ),
-        "_rels/.rels": link("officeDocument", "xl/workbook.xml"),
+        "_rels/.rels": links("officeDocument", "xl/workbook.xml"),
         "xl/workbook.xml": (
-            f'<workbook xmlns="{_SHEET_NS}" xmlns:r="{_LINK_NS}"><sheets>'
-            f'<sheet name={quoteattr(sheet_name)} sheetId="1" r:id="rId1"/></sheets></workbook>'
+            f'<workbook xmlns="{_SHEET_NS}" xmlns:r="{_LINK_NS}"><sheets>{tabs}</sheets></workbook>'
         ),
-        "xl/_rels/workbook.xml.rels": link("worksheet", "worksheets/sheet1.xml"),
+        "xl/_rels/workbook.xml.rels": links("worksheet", *sheets),
     }

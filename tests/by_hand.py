@@ -31,7 +31,9 @@ FIELDS = MASTER_FIELDS | {
     "reason": "MOTIVO motivo",
 }
 FIELD_OF = {header: field for field, headers in FIELDS.items() for header in headers.split()}
-STOCK_PLACES = {"sku": 1, "item_name": 2, "warehouse": 9, "total": 13, "reserved": 16, "available": 18}
+STOCK_PLACES = {
+    "sku": 1, "item_name": 2, "warehouse": 9, "total": 13, "reserved": 16, "available": 18
+}
 
 
 def strip(text):
@@ -47,7 +49,9 @@ def barcode(text):
 
 
 def number(text, default=None):
-    is_decimal = regex.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", strip(text) or "")
+    is_decimal = regex.fullmatch(
+        r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", strip(text) or ""
+    )
     return float(strip(text)) if is_decimal and abs(float(strip(text))) < 1e15 else default
 
 
@@ -80,8 +84,11 @@ class Workbook:
     """One row of ``site_workbooks``, opened and judged."""
 
     def __init__(self, file_id, site_id, file_name, landed_ts, payload):
-        self.file_id, self.site_id, self.name, self.landed_ts = file_id, site_id, file_name, landed_ts
-        self.kind = next((k for k, (glob, _) in KINDS.items() if fnmatchcase(file_name, glob)), None)
+        self.file_id, self.site_id = file_id, site_id
+        self.name, self.landed_ts = file_name, landed_ts
+        self.kind = next(
+            (k for k, (glob, _) in KINDS.items() if fnmatchcase(file_name, glob)), None
+        )
         opened = read_workbook(payload)
         self.cells = opened[1] if opened else {}
         self.header = [strip(h) if self.kind == "master" else h for h in self.cells.get(1, [])]
@@ -102,7 +109,9 @@ class Workbook:
         return values | {"row_no": row_no, "cells": cells}
 
     def stock_rows(self):
-        return [r | {"warehouse": strip(r["warehouse"])} for r in self.coded if strip(r["warehouse"])]
+        return [
+            r | {"warehouse": strip(r["warehouse"])} for r in self.coded if strip(r["warehouse"])
+        ]
 
     def readings(self):
         return firsts(self.stock_rows(), lambda row: (row["sku"], row["warehouse"]))
@@ -120,7 +129,9 @@ class Sites:
             return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
         self.books = [Workbook(**row) for row in table("site_workbooks")]
-        self.json = {(row["site_id"], row["file_name"]): row["body"] for row in table("site_json_files")}
+        self.json = {
+            (row["site_id"], row["file_name"]): row["body"] for row in table("site_json_files")
+        }
         self.master = sorted(table("product_master"), key=lambda row: row["pos"])
 
     def of(self, *kinds):
@@ -130,7 +141,9 @@ class Sites:
         return [(b.file_id, row_no, cells) for b in self.books for row_no, cells in b.cells.items()]
 
     def report_scan(self):
-        return [(b.file_id, r["row_no"], b.cells[r["row_no"]]) for b in self.of("stock") for r in b.rows]
+        return [
+            (b.file_id, r["row_no"], b.cells[r["row_no"]]) for b in self.of("stock") for r in b.rows
+        ]
 
     def select_by_position(self):
         for book in self.of("stock"):
@@ -151,7 +164,9 @@ class Sites:
 
     def ensure_columns(self):
         for book in self.of("general"):
-            absent = [field for field in ("sort_order", "units_per_box") if field not in book.places]
+            absent = [
+                field for field in ("sort_order", "units_per_box") if field not in book.places
+            ]
             for row in book.coded:
                 yield book.file_id, row["row_no"], row["sku"], *_catalog_numbers(row), absent
 
@@ -160,26 +175,34 @@ class Sites:
             data_rows = len(book.rows) if book.status == "ok" else None
             yield book.site_id, book.kind, book.name, book.status, data_rows
         present = {(book.site_id, book.kind) for book in self.books}
-        for site_id, kind in {(book.site_id, kind) for book in self.books for kind in KINDS} - present:
+        for site_id, kind in {
+            (book.site_id, kind) for book in self.books for kind in KINDS
+        } - present:
             yield site_id, kind, "", "missing", None
 
     def stock_report_ingest(self):
         for book in self.of("stock"):
             for row in book.stock_rows():
                 amounts = [quantity(row[name]) for name in ("total", "reserved", "available")]
-                yield book.file_id, row["row_no"], book.site_id, row["sku"], row["warehouse"], *amounts
+                yield book.file_id, row["row_no"], book.site_id, row["sku"], row[
+                    "warehouse"
+                ], *amounts
 
     def stream_workbook_ingest(self):
         for book in self.of("stock"):
             readings = book.readings().values()
             units = sum(quantity(row["available"]) for row in readings if row["warehouse"] == "VES")
-            yield book.file_id, book.site_id, book.status.replace("ok", "loaded"), len(readings), units
+            yield book.file_id, book.site_id, book.status.replace(
+                "ok", "loaded"
+            ), len(readings), units
 
     def master_workbook_ingest(self):
         for book in self.of("master"):
             used = {book.places.get(field) for field in MASTER_FIELDS}
             ignored = (None, "", "FLG_INACTIVO", "FLG_DESCONTINUADO")
-            others = [(i, h) for i, h in enumerate(book.header) if i not in used and h not in ignored]
+            others = [
+                (i, h) for i, h in enumerate(book.header) if i not in used and h not in ignored
+            ]
             for row in book.coded:
                 yield (
                     *(book.site_id, row["row_no"], row["sku"], row["name"], strip(row["line"])),
@@ -199,17 +222,23 @@ class Sites:
 
     def master_upsert(self):
         stored = firsts(self.master, lambda row: code(row["sku"]))
-        newest_first = sorted(self.of("master"), key=lambda b: (b.landed_ts, b.file_id), reverse=True)
+        newest_first = sorted(
+            self.of("master"), key=lambda b: (b.landed_ts, b.file_id), reverse=True
+        )
         incoming = firsts((row for b in newest_first for row in b.coded), lambda row: row["sku"])
 
         def values(row, defaults):
             given = (row["name"], strip(row["line"]), number(row["price"])) if row else defaults
-            return tuple(old if new is None else new for new, old in zip(given, defaults, strict=True))
+            return tuple(
+                old if new is None else new for new, old in zip(given, defaults, strict=True)
+            )
 
         for sku in (stored.keys() | incoming.keys()) - {None}:
             old = values(stored.get(sku), (None, None, 0.0))
             new = values(incoming.get(sku), old)
-            yield sku, *new, ("unchanged" if new == old else "updated") if sku in stored else "inserted"
+            yield sku, *new, (
+                "unchanged" if new == old else "updated"
+            ) if sku in stored else "inserted"
 
     def site_run_from_files(self):
         sites = {}
@@ -229,7 +258,9 @@ class Sites:
             section = [sku for sku in in_order if strip(products[sku]["line"]) == line]
             ranks |= {sku: rank for rank, sku in enumerate(section, 1)}
         dated = [f"stock_snapshot_{stock.landed_ts.date() - timedelta(n)}.json" for n in (1, 7)]
-        earlier = [json_entries(self.json.get((site_id, f), "")) for f in ("previous_stock.json", *dated)]
+        earlier = [
+            json_entries(self.json.get((site_id, f), "")) for f in ("previous_stock.json", *dated)
+        ]
         readings = stock.readings()
         for sku, row in products.items():
             yield (

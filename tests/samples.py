@@ -42,7 +42,9 @@ def report(taken: datetime, *rows: tuple, delay: timedelta = timedelta(minutes=5
 def snapshots(days: dict[int, dict[str, int]]) -> list[tuple]:
     """History for days of January 2024."""
     return [
-        (date(2024, 1, day), *entry) for day, stock in days.items() for entry in numbered(*stock.items())
+        (date(2024, 1, day), *entry)
+        for day, stock in days.items()
+        for entry in numbered(*stock.items())
     ]
 
 
@@ -84,12 +86,16 @@ SHOP = {
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    """Tables drawn from nothing but troublesome values, in which one code holds a third of the rows."""
+    """Tables of nothing but troublesome values, in which one code holds a third of the rows."""
     draw = random.Random(seed)
-    codes = ["007", "7", "a1", "A1", "Ñ.1", "x`y'", "𐐀z", "ｚ", "T\tB", *[f"P{n}" for n in range(24)]]
+    codes = [
+        "007", "7", "a1", "A1", "Ñ.1", "x`y'", "𐐀z", "ｚ", "T\tB", *[f"P{n}" for n in range(24)]
+    ]
     numbers = ["0", "3", "12", "40", "-2", "12.9", "-3.7", ".5", "5.", "1e2", "+4", f"{WIDE}6\t"]
     junk = [None, "", "NaN", "inf", "12d", "1,250", "１２", "1e15", "\x011", "0x1F", "1 2"]
-    places = ["VES", "VES", f" VES{NO_BREAK}", "NAVES", "VES_T", "A.B `c`", "{0} ${x}", "Ñ", "", None]
+    places = [
+        "VES", "VES", f" VES{NO_BREAK}", "NAVES", "VES_T", "A.B `c`", "{0} ${x}", "Ñ", "", None
+    ]
     lines = ["HOGAR", "HOGAR", " HOGAR\n", "Hogar", "A/B: [c]?", "ESPECIALES", "*", "", "BAÑO"]
     words = ["Olla", "ACERO", "acero", "sartén", "rojo", "grande", '"1/2"', "😀", "a,b\\", "x12"]
     barcodes = [None, "0", "0" * 13, "12.05", *[f"20000000000{n:02d}.0" for n in range(20)]]
@@ -116,10 +122,21 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     schedule = [(8, 9, 0), (10, 2, 60), (10, 15, 0), (12, 8, 2), (12, 9, 1), (14, 23, 12)]
     stock_rows = []
     for day, hour, delay in [*schedule, (15, 7, 20), (15, 9, 0), (15, 18, 0)]:
-        rows = [(code(), draw.choice(places), number(), number(), number(), name()) for _ in range(160)]
+        rows = [
+            (code(), draw.choice(places), number(), number(), number(), name()) for _ in range(160)
+        ]
         stock_rows += report(datetime(2024, 3, day, hour, 30), *rows, delay=timedelta(hours=delay))
     master = [
-        (code(), name(), draw.choice(lines), *draw.sample(barcodes, 2), number(), number(), flag(), flag())
+        (
+            code(),
+            name(),
+            draw.choice(lines),
+            *draw.sample(barcodes, 2),
+            number(),
+            number(),
+            flag(),
+            flag(),
+        )
         for _ in range(70)
     ]
     days = [date(2024, 3, 14) - timedelta(back) for back in range(45) if back not in (2, 4, 20)]
@@ -155,7 +172,8 @@ def site_files() -> dict[int, dict[str, bytes | str]]:
             ]
         ),
         "codigos_generales.xlsx": make_workbook(
-            [["CODIGO", "orden", " UNID_MASTER"], ["A1", 2, 12], ["007", "x"], ["B2", 1], [7, 1]], False
+            [["CODIGO", "orden", " UNID_MASTER"], ["A1", 2, 12], ["007", "x"], ["B2", 1], [7, 1]],
+            False,
         ),
         "codigos_especiales.xlsx": make_workbook(
             [["motivo", "codigo", "u_por_caja"], ["promo", "C3", 24], [None, "X0"], [" ", "A1", 48]]
@@ -167,7 +185,9 @@ def site_files() -> dict[int, dict[str, bytes | str]]:
     state = {
         "previous_stock.json": '{"A1": 1, " A1": 3.9, "B2": "7", "C3": 2, "C 3": null, " ": 4}',
         "stock_snapshot_2024-01-07.json": '{"A1": 10, "B2": [9], "\\u00d11": -2.5, "C3": true}',
-        "stock_snapshot_2024-01-01.json": ' {"A1": 2e1, "B2": {"VES": 1}, "C3": " 2 ", "007": 1e15}\n',
+        "stock_snapshot_2024-01-01.json": (
+            ' {"A1": 2e1, "B2": {"VES": 1}, "C3": " 2 ", "007": 1e15}\n'
+        ),
         "stock_snapshot_2024-01-02.json": '{"A1": 5, "B2"',
         "stock_snapshot_2024-01-03.json": '{"A1": 5} and more',
         "stock_snapshot_2024-01-04.json": '[{"A1": 5}]',
@@ -176,13 +196,17 @@ def site_files() -> dict[int, dict[str, bytes | str]]:
         "stock_snapshot_2024-02-30.json": '{"A1": 5}',
         "stock_snapshot_2024-01-06 (1).json": '{"A1": 5}',
     }
-    nameless = make_workbook([["CODIGO", "NOMBRE", "LINEA"], ["A1", None, "PELOTAS"], ["N1", "New"]])
+    nameless = make_workbook(
+        [["CODIGO", "NOMBRE", "LINEA"], ["A1", None, "PELOTAS"], ["N1", "New"]]
+    )
     return {
         1: sound | state | {"~$base_total.xlsx": b"lock file"},
         2: sound
         | {
             "REPT_STOCK_20240107.xlsx": b"<html>Service unavailable</html>",
-            "REPT_STOCK_20240108.xlsx": stock_workbook(("A1", "VES", 4, 1, 3), ("A1", "N", 1, 0, 1)),
+            "REPT_STOCK_20240108.xlsx": stock_workbook(
+                ("A1", "VES", 4, 1, 3), ("A1", "N", 1, 0, 1)
+            ),
             "base_total.xlsx": nameless,
             "previous_stock.json": "{'A1': 1}",
             "stock_snapshot_2024-01-08.json": '{"A1": 77}',

@@ -50,7 +50,9 @@ def pack_workbook(rows_xml: str, shared_xml: list[str]) -> bytes:
             texts=("sharedStrings", "sharedStrings.xml"),
         ),
         "xl/worksheets/sheet1.xml": f"<worksheet {_NS}><sheetData/></worksheet>",
-        "xl/worksheets/sheet2.xml": f"<worksheet {_NS}><sheetData>{rows_xml}</sheetData></worksheet>",
+        "xl/worksheets/sheet2.xml": (
+            f"<worksheet {_NS}><sheetData>{rows_xml}</sheetData></worksheet>"
+        ),
         "xl/sharedStrings.xml": f"<sst {_NS}>{''.join(f'<si>{s}</si>' for s in shared_xml)}</sst>",
     }
     packed = io.BytesIO()
@@ -69,8 +71,8 @@ def stock_workbook(*readings: tuple) -> bytes:
     return make_workbook(rows)
 
 
-def read_workbook(payload: bytes) -> tuple[str, dict[int, list]] | None:
-    """The first tab's name and its cells by row number; ``None`` if the file is no zip archive."""
+def read_workbook(payload: bytes, tab_no: int = 0) -> tuple[str, dict[int, list]] | None:
+    """A tab's name and its cells by row number; ``None`` if the file is no zip archive."""
     if not zipfile.is_zipfile(io.BytesIO(payload)):
         return None
     archive = zipfile.ZipFile(io.BytesIO(payload))
@@ -83,7 +85,7 @@ def read_workbook(payload: bytes) -> tuple[str, dict[int, list]] | None:
     def text(node, tag: str) -> str:
         return "".join(part.data for e in node.getElementsByTagName(tag) for part in e.childNodes)
 
-    tab = elements("xl/workbook.xml", "sheet")[0]
+    tab = elements("xl/workbook.xml", "sheet")[tab_no]
     links = elements("xl/_rels/workbook.xml.rels", "Relationship")
     targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     strings = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si")]

@@ -18,7 +18,17 @@ from stockloom.plans.history.versions import stock_change_history
 from stockloom.plans.steps import shaping
 from stockloom.sinks.snapshots import SnapshotStore
 from tests.comparison import assert_matches_sql, current_version, rows_of
-from tests.samples import MORNING, SHOP, SHOP_HISTORY, SHOP_STOCK, awkward_tables, numbered, report, snapshots, write_tables
+from tests.samples import (
+    MORNING,
+    SHOP,
+    SHOP_HISTORY,
+    SHOP_STOCK,
+    awkward_tables,
+    numbered,
+    report,
+    snapshots,
+    write_tables,
+)
 
 SHOP_TOTALS = [
     ("consolidated", 5, 17),
@@ -56,7 +66,9 @@ def output(spark, tmp_path_factory):
 
 def test_consolidated_table(output):
     rows = published(output, "consolidated")
-    shown = ["sku", "line", "units_per_box", "sort_order", "price", "ref_stock", "stock_1d", "stock_7d"]
+    shown = [
+        "sku", "line", "units_per_box", "sort_order", "price", "ref_stock", "stock_1d", "stock_7d"
+    ]
     assert sorted(values(rows, *shown, "SUR_total", "VES_reserved")) == [
         ("007", "ESCRITURA", 1, 0, 1.0, -3, 0, 0, 0, 3),
         ("A1", "ESCRITURA", 12, 2, 2.5, 8, 10, 20, 5, 2),
@@ -69,7 +81,9 @@ def test_consolidated_table(output):
 
 def test_trend_compares_today_with_the_seventh_newest_date(output):
     rows = published(output, "trend_report")
-    assert list(rows[0]) == ["codigo", "nombre", *[f"2024-01-0{n}" for n in range(1, 9)], "Tendencia"]
+    assert list(rows[0]) == [
+        "codigo", "nombre", *[f"2024-01-0{n}" for n in range(1, 9)], "Tendencia"
+    ]
     assert values(rows, "codigo", "2024-01-02", "2024-01-08", "Tendencia") == [
         ("007", 0, -3, TREND_LABELS.falling),
         ("A1", 5, 8, TREND_LABELS.rising),
@@ -91,7 +105,9 @@ def test_line_report_has_a_section_per_line_in_rank_order(output):
 
 def test_watchlist_keeps_catalog_order_and_unknown_codes(output):
     rows = published(output, "watchlist_report")
-    assert list(rows[0])[-4:] == ["motivo", "SUR_disponible", "VES_disponible", "Diferencia_Hoy_Ayer"]
+    assert list(rows[0])[-4:] == [
+        "motivo", "SUR_disponible", "VES_disponible", "Diferencia_Hoy_Ayer"
+    ]
     assert values(rows) == [
         (1, "C3", "Témpera", 24, 1, 2, "promo", 6, 0, -1),
         (2, "A1", "Lápiz Azul azul", 12, 10, 20, "liquidación", 5, 8, -2),
@@ -127,8 +143,12 @@ def test_feeds(output):
 def test_later_runs_keep_the_first_snapshot_and_see_the_previous_run(spark, tmp_path):
     output = tmp_path / "out"
     first = shop(tmp_path, "first", previous_stock=numbered(("A1", 3)))
-    noon = shop(tmp_path, "noon", stock_rows=report(MORNING.replace(hour=12), ("A1", "VES", "2", "0", "2")))
-    next_day = shop(tmp_path, "next", stock_rows=report(MORNING + timedelta(1), ("A1", "VES", "1", "0", "1")))
+    noon = shop(
+        tmp_path, "noon", stock_rows=report(MORNING.replace(hour=12), ("A1", "VES", "2", "0", "2"))
+    )
+    next_day = shop(
+        tmp_path, "next", stock_rows=report(MORNING + timedelta(1), ("A1", "VES", "1", "0", "1"))
+    )
     seen = []
     for source in (first, noon, next_day):
         daily_run(spark, source, output)
@@ -153,14 +173,18 @@ def test_a_run_killed_while_saving_its_snapshot_can_be_restarted(spark, tmp_path
     assert rows_of(daily_run(spark, source, output)) == SHOP_TOTALS
 
 
-def test_a_failed_output_does_not_stop_the_others(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("blocked", "failed"),
+    [("line_report", {"line_report"}), ("snapshots", {"history", "snapshot", "trend_report"})],
+)
+def test_a_failed_output_does_not_stop_the_others(spark, tmp_path, blocked, failed):
     output = tmp_path / "out"
     output.mkdir()
-    (output / "line_report").write_text("a file where a folder should be")
+    (output / blocked).write_text("a file where a folder should be")
     with pytest.raises(OutputsFailedError) as raised:
         daily_run(spark, shop(tmp_path), output)
-    assert list(raised.value.failures) == ["line_report"]
-    assert all(published(output, name) for name in ("trend_report", "watchlist_report", "nested_feed"))
+    assert set(raised.value.failures) == failed
+    assert all(published(output, name) for name in set(OUTPUTS) - failed - {"snapshot"})
 
 
 def test_a_missing_input_or_column_stops_the_run_before_it_writes(spark, tmp_path):
@@ -231,7 +255,9 @@ def test_pivots(spark, tmp_path):
     ]
     chosen = shaping.select_by_pattern(spark, inventory)
     assert chosen.columns == ["sku", "SUR_available", "VES_available"]
-    assert rows_of(chosen) == [("007", 0, -3), ("A1", 5, 8), ("B2", 0, 12), ("C3", 6, 0), ("Z9", 0, 4)]
+    assert rows_of(chosen) == [
+        ("007", 0, -3), ("A1", 5, 8), ("B2", 0, 12), ("C3", 6, 0), ("Z9", 0, 4)
+    ]
     assert rows_of(shaping.pivot_history(spark, inventory)) == [
         ("007", 0, 0, 0, 0, 0, 0, 0, -3),
         ("A1", 20, 5, 6, 6, 6, 6, 10, 8),
@@ -253,14 +279,22 @@ def test_backfill_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
         patched.setattr(Folder, "move_to", stop_at_the_ninth)
         snapshot_backfill(spark, source, tmp_path / "out")
     stored_before = set(tmp_path.glob("out/snapshots/snapshot_date=*/part-*"))
-    assert_matches_sql(snapshot_backfill(spark, source, tmp_path / "out"), snapshot_backfill, source)
+    assert_matches_sql(
+        snapshot_backfill(spark, source, tmp_path / "out"), snapshot_backfill, source
+    )
     assert stored_before < set(tmp_path.glob("out/snapshots/snapshot_date=*/part-*"))
 
 
 def test_versions_merged_as_reports_land_equal_a_rebuild(spark, tmp_path):
     rows = awkward_tables()["stock_rows"]
-    for name, days in (("early", range(11)), ("middle", range(11, 16)), ("late", [16]), ("again", [16])):
-        landed = write_tables(tmp_path / name, {"stock_rows": [r for r in rows if r[2].day in days]})
+    for name, days in (
+        ("early", range(11)), ("middle", range(11, 16)), ("late", [16]), ("again", [16])
+    ):
+        landed = write_tables(
+            tmp_path / name, {"stock_rows": [r for r in rows if r[2].day in days]}
+        )
         merged = stock_change_history(spark, landed, tmp_path / "out")
-    assert_matches_sql(merged, stock_change_history, write_tables(tmp_path / "all", {"stock_rows": rows}))
+    assert_matches_sql(
+        merged, stock_change_history, write_tables(tmp_path / "all", {"stock_rows": rows})
+    )
     assert len(list(tmp_path.glob("out/stock_versions/version=*"))) == 3

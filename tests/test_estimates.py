@@ -10,7 +10,9 @@ from tests.samples import awkward_tables, write_tables
 
 @pytest.fixture(params=["sample", "awkward"])
 def source(request, data_dir, tmp_path):
-    return data_dir / "sf0.1" if request.param == "sample" else write_tables(tmp_path, awkward_tables())
+    return data_dir / "sf0.1" if request.param == "sample" else write_tables(
+        tmp_path, awkward_tables()
+    )
 
 
 def test_distinct_codes_are_close_to_the_exact_number(spark, source):

@@ -13,7 +13,9 @@ NAMELESS_A1 = {"product_master": [(0, "A1", None, "ESCRITURA"), *SHOP["product_m
 
 
 def records(feed):
-    lines = [line for f in current_version(feed).glob("part-*") for line in f.read_bytes().splitlines()]
+    lines = [
+        line for f in current_version(feed).glob("part-*") for line in f.read_bytes().splitlines()
+    ]
     return {record["codigo"]: record for record in map(json.loads, lines)}
 
 
@@ -67,4 +69,6 @@ def test_sync_writes_only_changes_and_only_once(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(target)).groupBy("upsert").count()) == [(0, 4), (1, 2)]
 
     latest = nested_feed(spark, source).drop("published")
-    assert rows_of(KeyedTable(Folder(spark, target), latest.schema, ["sku"]).read()) == rows_of(latest)
+    assert rows_of(
+        KeyedTable(Folder(spark, target), latest.schema, ["sku"]).read()
+    ) == rows_of(latest)

@@ -13,9 +13,15 @@ from stockloom.functions.trend import TrendLabels, trend_label
 from stockloom.runtime import local_table
 from tests import by_hand
 
-EDGE_CASES = [None, "", "~", "~ ", "1e15", "999999999999999", "1" * 20, "12.05", "1.0.0", "7\n", "-0"]
-TEXTS = st.text("0123456789.+-eEdfN,~Ñ😀\x01\x1f\x7f\N{ZERO WIDTH SPACE}" + text.WHITE_SPACE, max_size=7)
-NUMERIC_TEXTS = st.from_regex(r"\s?[+-]?[0-9]{0,16}\.?[0-9]{0,2}(e-?[0-9]{1,3})?\s?", fullmatch=True)
+EDGE_CASES = [
+    None, "", "~", "~ ", "1e15", "999999999999999", "1" * 20, "12.05", "1.0.0", "7\n", "-0"
+]
+TEXTS = st.text(
+    "0123456789.+-eEdfN,~Ñ😀\x01\x1f\x7f\N{ZERO WIDTH SPACE}" + text.WHITE_SPACE, max_size=7
+)
+NUMERIC_TEXTS = st.from_regex(
+    r"\s?[+-]?[0-9]{0,16}\.?[0-9]{0,2}(e-?[0-9]{1,3})?\s?", fullmatch=True
+)
 
 
 def applied(spark, values, *columns):
@@ -47,17 +53,29 @@ def test_cleaning_agrees_with_plain_python(spark, values):
 
 def test_barcode_status(spark):
     status = barcodes.barcode_status(F.col("raw"), F.lit(13))
-    found = applied(spark, ["4006381333931", "4006381333932", "400638133393", "400638133393X"], status)
+    found = applied(
+        spark, ["4006381333931", "4006381333932", "400638133393", "400638133393X"], status
+    )
     assert found == [("ok",), ("bad_check_digit",), ("malformed",), ("malformed",)]
 
 
 def test_only_exact_snapshot_names_with_real_dates_count(spark):
-    endings = ["2024-02-29.json", "2023-02-29.json", "2024-2-9.json", "2024-02-29.json\n", "0000-01-01.json"]
+    endings = [
+        "2024-02-29.json",
+        "2023-02-29.json",
+        "2024-2-9.json",
+        "2024-02-29.json\n",
+        "0000-01-01.json",
+    ]
     names = [f"stock_snapshot_{ending}" for ending in endings]
     found = applied(spark, names, dates.snapshot_date_from_name("raw"))
     assert found == [(date(2024, 2, 29),), *[(None,)] * 4]
 
 
 def test_trend_labels_can_be_replaced(spark):
-    label = trend_label(F.lit(5), F.col("raw").cast("int"), TrendLabels("up", "down", "flat", "none"))
-    assert applied(spark, ["4", "6", "5", None], label) == [("up",), ("down",), ("flat",), ("none",)]
+    label = trend_label(
+        F.lit(5), F.col("raw").cast("int"), TrendLabels("up", "down", "flat", "none")
+    )
+    assert applied(spark, ["4", "6", "5", None], label) == [
+        ("up",), ("down",), ("flat",), ("none",)
+    ]

@@ -20,20 +20,24 @@ TABLE_SETS = ("sample", "awkward", "empty")
 def folders(data_dir, tmp_path_factory):
     return {
         "sample": str(data_dir / "sf0.01"),
-        "awkward": samples.write_tables(tmp_path_factory.mktemp("awkward"), samples.awkward_tables()),
+        "awkward": samples.write_tables(
+            tmp_path_factory.mktemp("awkward"), samples.awkward_tables()
+        ),
         "empty": samples.write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """Columns and rows for each selected test. Small jobs leave cores idle, so several run at once."""
+    """Columns and rows per selected test. Small jobs leave cores idle, so several run at once."""
 
     def run(name, tables):
         result = JOBS[name](spark, folders[tables])
         return result.columns, result.collect()
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = [
+        item.callspec.params for item in request.session.items if "results" in item.fixturenames
+    ]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -6,6 +6,7 @@ from stockloom import Inventory
 from stockloom.errors import MissingInputError
 from stockloom.folders import Folder
 from stockloom.plans.daily.reports import consolidate_stock, trend_report, watchlist_report
+from stockloom.plans.sites.exports import site_line_workbooks, snapshot_json_export
 from stockloom.plans.sites.inputs import tables_of_site
 from stockloom.plans.sites.run import site_run_from_files
 from stockloom.plans.sites.state import SiteHistory, snapshot_json_import
@@ -15,9 +16,11 @@ from stockloom.sources.files import read_site_files
 from tests import by_hand
 from tests.comparison import assert_same_rows, current_version, rows_of
 from tests.samples import SHOP, site_files, site_tables, write_site_folders, write_tables
-from tests.spreadsheets import stock_workbook
+from tests.spreadsheets import make_workbook, read_workbook, stock_workbook
 
-SITE_OUTPUTS = ("consolidated", "line_report", "watchlist", "trend_report", "search_feed", "nested_feed")
+SITE_OUTPUTS = (
+    "consolidated", "line_report", "watchlist", "trend_report", "search_feed", "nested_feed"
+)
 
 
 @pytest.fixture(scope="module")
@@ -55,13 +58,19 @@ def test_a_site_keeps_the_snapshot_it_has_for_its_run_date(spark, output):
 def test_an_invalid_record_holds_back_only_its_own_sites_feed(spark, output):
     assert set(rows_of(published(spark, output, "site_nested_feed"), "site_id")) == {(1,)}
     assert set(rows_of(published(spark, output, "site_search_feed"), "site_id")) == {(1,), (2,)}
-    assert rows_of(published(spark, output, "site_nested_feed_rejections")) == [(2, "A1", ("name",))]
+    assert rows_of(
+        published(spark, output, "site_nested_feed_rejections")
+    ) == [(2, "A1", ("name",))]
 
 
 @pytest.mark.parametrize("site_id", [1, 2])
 def test_each_sites_outputs_equal_those_of_a_run_on_that_site_alone(spark, source, output, site_id):
     alone = Inventory(spark, tables_of_site(Inventory(spark, source), site_id))
-    jobs = {"consolidated": consolidate_stock, "watchlist": watchlist_report, "trend_report": trend_report}
+    jobs = {
+        "consolidated": consolidate_stock,
+        "watchlist": watchlist_report,
+        "trend_report": trend_report,
+    }
     for name, job in jobs.items():
         together = published(spark, output, f"site_{name}").where(f"site_id = {site_id}")
         assert rows_of(together.drop("site_id")) == rows_of(job(spark, alone))
@@ -88,20 +97,26 @@ def test_a_site_that_stops_running_keeps_its_last_outputs(spark, source, tmp_pat
 
 
 def test_stock_workbooks_are_loaded_once(spark, source, tmp_path):
-    early = write_tables(tmp_path / "early", {"site_workbooks": site_tables()["site_workbooks"][:9]})
+    early = write_tables(
+        tmp_path / "early", {"site_workbooks": site_tables()["site_workbooks"][:9]}
+    )
     for folder in (early, source, source):
         loaded = stock_report_ingest(spark, folder, tmp_path / "out")
     assert_same_rows(loaded.collect(), by_hand.Sites(source).stock_report_ingest())
 
     table = AppendedTable(Folder(spark, tmp_path / "out" / "site_stock_rows"))
     assert table.numbers() == [1, 2]
-    rejected = table.ledger("site_id bigint, status string, cause string").where("cause IS NOT NULL")
+    rejected = table.ledger(
+        "site_id bigint, status string, cause string"
+    ).where("cause IS NOT NULL")
     expected = [(2, "unreadable"), (3, "unreadable"), (4, "missing_columns")]
     assert rows_of(rejected, "site_id", "status") == expected
 
 
 def test_snapshot_files_are_imported_once_from_a_table_or_a_folder(spark, source, tmp_path):
-    on_disk = Inventory(spark, read_site_files(spark, write_site_folders(tmp_path / "in", site_files())))
+    on_disk = Inventory(
+        spark, read_site_files(spark, write_site_folders(tmp_path / "in", site_files()))
+    )
     output = tmp_path / "out"
     imported = rows_of(snapshot_json_import(spark, source, output))
     history = SiteHistory(Folder(spark, output))
@@ -119,3 +134,40 @@ def test_merging_the_same_masters_again_changes_nothing(spark, source, tmp_path)
     assert rows_of(second.drop("outcome")) == rows_of(first.drop("outcome"))
     assert len(list(tmp_path.glob("products/upsert=*"))) == 1
     assert rows_of(published(spark, tmp_path, "rejected_masters"), "site_id") == [(4,)]
+
+
+def test_a_sites_workbook_has_a_tab_for_each_of_its_lines(spark, data_dir, tmp_path):
+    found = []
+    for site_id, tabs, row_count, payload in site_line_workbooks(
+        spark, data_dir / "sf0.01", tmp_path
+    ).collect():
+        (file,) = tmp_path.glob(f"site_reports/version=*/site_id={site_id}/*.xlsx")
+        assert file.read_bytes() == payload
+        sheets = dict(read_workbook(payload, tab_no) for tab_no in range(len(tabs)))
+        rows = [cells for sheet in sheets.values() for row_no, cells in sheet.items() if row_no > 1]
+        assert list(sheets) == tabs and len(rows) == row_count
+        found += [
+            (site_id, sku, name, int(stock), int(rank)) for rank, sku, _, name, _, stock in rows
+        ]
+    products = by_hand.Sites(data_dir / "sf0.01").site_run_from_files()
+    assert_same_rows(found, [(*row[:3], row[5], row[-1]) for row in products if row[-1]])
+
+
+def test_tabs_follow_the_list_of_lines_and_get_distinct_names(spark, tmp_path):
+    lines = ["X" * 31 + " TWO", "x" * 31 + " one", "A/B"]
+    files = site_files()[1] | {
+        "base_total.xlsx": make_workbook(
+            [["CODIGO", "NOMBRE", "LINEA"], *zip(["A1", "B2", "007"], "abc", lines, strict=True)]
+        ),
+        "lineas_a_procesar.xlsx": make_workbook([["LINEA"], *zip(lines)]),
+    }
+    book = site_line_workbooks(spark, write_tables(tmp_path, site_tables({1: files}))).first()
+    assert book.sheet_names == ["X" * 31, "x" * 29 + "~2", "A_B"]
+
+
+def test_exported_snapshot_files_import_as_the_same_history(spark, source, tmp_path):
+    files = snapshot_json_export(spark, source, tmp_path)
+    assert (1, "stock_snapshot_2024-01-07.json", '{"A1":10,"Ñ1":-2}') in rows_of(files)
+    exported = read_site_files(spark, current_version(tmp_path / "site_snapshot_files"))
+    again = snapshot_json_import(spark, Inventory(spark, exported))
+    assert rows_of(again) == rows_of(snapshot_json_import(spark, source))

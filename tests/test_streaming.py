@@ -1,4 +1,4 @@
-"""Streams end with the batch result, however their input is cut up and wherever they are stopped."""
+"""Streams end with the batch result, however their input is cut and wherever they stop."""
 
 import os
 import random
@@ -43,7 +43,9 @@ def stopping_after(monkeypatch, commits):
         if len(done) == commits:
             raise RuntimeError("stopped on purpose")
 
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="on purpose"):
+    with monkeypatch.context() as patched, pytest.raises(
+        StreamingQueryException, match="on purpose"
+    ):
         patched.setattr(Folder, "move_to", move_and_stop)
         yield
 
@@ -76,7 +78,9 @@ def run_with_a_stop(spark, job, table, files, commits, tmp_path, monkeypatch):
     ],
 )
 def test_stock_streams_resume(spark, job, files, commits, tmp_path, monkeypatch):
-    result, source = run_with_a_stop(spark, job, "stock_rows", files(), commits, tmp_path, monkeypatch)
+    result, source = run_with_a_stop(
+        spark, job, "stock_rows", files(), commits, tmp_path, monkeypatch
+    )
     assert_matches_sql(result, job, source)
 
 

@@ -60,7 +60,9 @@ def test_a_day_is_stored_whole_and_only_once(spark, folder):
     assert store.days() == [] and rows_of(store.read()) == []
 
     assert store.save(local_table(spark, [("A", 1)], STOCK), morning) == (1, 1)
-    assert store.save(local_table(spark, [("A", 5), ("B", 5)], STOCK), morning.replace(hour=9)) == (1, 1)
+    assert store.save(
+        local_table(spark, [("A", 5), ("B", 5)], STOCK), morning.replace(hour=9)
+    ) == (1, 1)
     plain_read = spark.read.parquet(folder.path)
     assert rows_of(plain_read, "snapshot_date", "sku", "stock") == [(date(2024, 1, 8), "A", 1)]
 

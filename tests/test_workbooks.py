@@ -11,7 +11,7 @@ from stockloom.plans.daily.run import daily_run
 from stockloom.plans.sites.workbooks import workbook_scan
 from stockloom.runtime import local_table
 from stockloom.sinks import layouts
-from stockloom.sinks.workbooks import encode_workbooks
+from stockloom.sinks.workbooks import workbook_per_section
 from stockloom.sources.files import read_site_files
 from stockloom.sources.workbooks import open_workbooks
 from stockloom.sql import sql_for
@@ -33,7 +33,8 @@ def test_every_way_of_storing_a_cell(spark):
         '<row r="2"><c r="B2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c><c r="D2" s="1"/></row>'
         '<row><c><v>1.50E+3</v></c><c t="str"><f>A1</f><v> x </v></c><c t="e"><v>#N/A</v></c></row>'
         '<row r="5"><c r="A5" t="s"><v>1</v></c></row>'
-        '<row r="9"><c r="AB9" t="inlineStr"><is><r><t>a_x000D_</t></r><r><t>b</t></r></is></c></row>'
+        '<row r="9"><c r="AB9" t="inlineStr">'
+        '<is><r><t>a_x000D_</t></r><r><t>b</t></r></is></c></row>'
     )
     assert rows_of(scan(spark, pack_workbook(rows, shared)).selectExpr("inline(rows)")) == [
         (2, (None, "rich")),
@@ -43,9 +44,13 @@ def test_every_way_of_storing_a_cell(spark):
 
 
 def test_every_chunk_knows_the_whole_sheet(spark):
-    sheets = scan(spark, make_workbook([["h"], *[[n] for n in range(5)], [1, 2, 3]]), rows_per_chunk=3)
+    sheets = scan(
+        spark, make_workbook([["h"], *[[n] for n in range(5)], [1, 2, 3]]), rows_per_chunk=3
+    )
     chunks = sheets.selectExpr("chunk", "size(rows)", "row_count", "width", "header")
-    assert rows_of(chunks) == [(number, size, 7, 3, ("h",)) for number, size in enumerate([3, 3, 1])]
+    assert rows_of(chunks) == [
+        (number, size, 7, 3, ("h",)) for number, size in enumerate([3, 3, 1])
+    ]
 
 
 def test_a_file_that_breaks_halfway_gives_no_rows(spark):
@@ -61,7 +66,9 @@ def test_a_file_that_breaks_halfway_gives_no_rows(spark):
         b"",
     ]
     sheets = scan(spark, *broken, rows_per_chunk=1)
-    assert rows_of(sheets.selectExpr("error IS NOT NULL", "size(rows)")) == [(True, 0)] * len(broken)
+    assert rows_of(
+        sheets.selectExpr("error IS NOT NULL", "size(rows)")
+    ) == [(True, 0)] * len(broken)
 
 
 def test_a_folder_is_scanned_and_its_unreadable_files_are_listed(spark, tmp_path):
@@ -87,7 +94,9 @@ def test_exported_workbooks_hold_the_line_report(spark, data_dir, tmp_path, tabl
     expected = []
     for line, _, *cells in query_tables(source, sql_for(line_report))[1]:
         page, place = divmod(cells[0] - 1, page_size)
-        expected.append((line, page + 1, place + 2, [None if c in (None, "") else str(c) for c in cells]))
+        expected.append(
+            (line, page + 1, place + 2, [None if c in (None, "") else str(c) for c in cells])
+        )
     assert_same_rows(found, expected)
 
     files = current_version(tmp_path / "out put" / "line_workbooks").iterdir()
@@ -98,7 +107,7 @@ def test_markup_and_escapes_in_text_survive_the_export(spark):
     names = [" a & <b>\r\n", "_x0041_", "😀\t", "bell\x07"]
     rows = [("L", 1, rank, name) for rank, name in enumerate(names, 1)]
     sections = local_table(spark, rows, "line string, line_order int, rank bigint, name string")
-    payload = bytes(encode_workbooks(sections, layouts.LINE_REPORT).first().payload)
+    payload = bytes(workbook_per_section(sections, layouts.LINE_REPORT).first().payload)
     read_back = [cells[1] for _, cells in rows_of(scan(spark, payload).selectExpr("inline(rows)"))]
     assert read_back == ["Nombre", *names[:3], "bell "]
     sheet = zipfile.ZipFile(io.BytesIO(payload)).read("xl/worksheets/sheet1.xml")
@@ -108,9 +117,13 @@ def test_markup_and_escapes_in_text_survive_the_export(spark):
 def test_the_daily_job_can_publish_all_its_tables_as_workbooks(spark, tmp_path):
     totals = daily_run(spark, write_tables(tmp_path / "in", SHOP), tmp_path / "out", "xlsx")
     assert {("trend_report", 3, 17), ("watchlist_report", 3, 8)} < set(rows_of(totals))
-    sheets = dict(read_workbook(file.read_bytes()) for file in tmp_path.glob("out/*/version=*/*.xlsx"))
+    sheets = dict(
+        read_workbook(file.read_bytes()) for file in tmp_path.glob("out/*/version=*/*.xlsx")
+    )
     assert sorted(sheets) == ["Consolidado", "ESCRITURA", "Especiales", "Historico VES", "PELOTAS"]
-    assert sheets["Especiales"][2] == ["1", "C3", "Témpera", "24", "1", "2", "promo", "6", "0", "-1"]
+    assert sheets["Especiales"][2] == [
+        "1", "C3", "Témpera", "24", "1", "2", "promo", "6", "0", "-1"
+    ]
     assert [row[-2:] for row in sheets["Historico VES"].values()][:3] == [
         ["2024-01-08", "Tendencia"],
         ["-3.0", "📉 Disminución"],
