@@ -14,7 +14,7 @@ def clean_barcode(text: Column) -> Column:
 
 
 def barcode_status(barcode: Column, digits: Column) -> Column:
-    """Judge a clean barcode that should have ``digits`` digits.
+    """Check a clean barcode that should have ``digits`` digits.
 
     The result is ``malformed``, ``bad_check_digit`` or ``ok``. The check is the GS1 one: digits
     weighted 1, 3, 1, 3, ... from the right must sum to a multiple of ten.

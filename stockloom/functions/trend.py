@@ -1,4 +1,4 @@
-"""The rising, falling or steady verdict of the trend report."""
+"""The rising, falling or steady label of the trend report."""
 
 from typing import NamedTuple
 

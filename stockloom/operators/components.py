@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from stockloom.functions.base import named
 from stockloom.operators.skew import with_group_totals
-from stockloom.runtime import shared_folder
+from stockloom.runtime import materialize_as_table
 
 LINKS_PER_PIECE = 1_000_000
 
@@ -23,20 +23,12 @@ def connected_components(links: DataFrame, links_per_piece: int = LINKS_PER_PIEC
     and small-star steps of Kiveris et al. (SoCC 2014), which shorten even a single long chain
     geometrically. No step gathers the links of one node or one component.
     """
-    passes = shared_folder(links.sparkSession).throwaway()
-    saves = (passes / str(number) for number in itertools.count())
-
-    def saved(rows: DataFrame) -> DataFrame:
-        # Unlike a checkpoint, a table also resets the size estimates that each join multiplies.
-        path = next(saves).path
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
+    # Tables and not checkpoints, which would keep the size estimates that every join multiplies.
     while True:
-        links = saved(_merge_within_tasks(links.distinct(), links_per_piece))
+        links = materialize_as_table(_merge_within_tasks(links.distinct(), links_per_piece))
         if _all_point_to_roots(links):
             return links.distinct()
-        links = _small_star(saved(_large_star(links)))
+        links = _small_star(materialize_as_table(_large_star(links)))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

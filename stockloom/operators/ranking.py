@@ -26,6 +26,7 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Order, **totals: s
     keys = [*by, "_slice"]
     sums = {name: F.expr(f"sum({value})") for name, value in totals.items()}
 
+    # These two windows see one row per slice.
     group = Window.partitionBy(*by)
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     per_slice = sliced.groupBy(*keys).agg(*[total.alias(name) for name, total in sums.items()])

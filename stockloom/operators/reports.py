@@ -99,7 +99,7 @@ def with_trend_endpoints(series: DataFrame, dates: Column, span: int = TREND_DAT
     )
 
 
-def verdict(labels: TrendLabels = TREND_LABELS) -> Column:
+def trend_of_endpoints(labels: TrendLabels = TREND_LABELS) -> Column:
     """The trend that the endpoints ``latest`` and ``base`` amount to."""
     return trend_label(F.col("latest"), F.col("base"), labels)
 
@@ -112,8 +112,8 @@ def trends(
     span: int = TREND_DATES,
     labels: TrendLabels = TREND_LABELS,
 ) -> DataFrame:
-    """The trend report: each code's name, whole history and verdict."""
+    """The trend report: each code's name, whole history and label."""
     keys = [*scope, "sku"]
     named_series = series.join(products.select(*keys, "name"), keys, "left")
     compared = with_trend_endpoints(named_series, dates, span)
-    return compared.select(*keys, "name", "history", verdict(labels).alias("trend"))
+    return compared.select(*keys, "name", "history", trend_of_endpoints(labels).alias("trend"))

@@ -12,7 +12,7 @@ from stockloom.jobs import job
 
 @job
 def approx_distinct_products(
-    spark: SparkSession, source: Source, relative_error: float = 0.02
+    spark: SparkSession, source: Source, relative_error: float = 0.015
 ) -> DataFrame:
     """Estimate how many different codes each warehouse reports per day, per week and overall.
 

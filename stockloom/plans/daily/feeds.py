@@ -47,8 +47,7 @@ def nested_feed(spark: SparkSession, source: Source, output_dir: OutputDir = Non
 
 def nested_feed_records(inventory: Inventory) -> DataFrame:
     """The records that the latest report offers to the nested feed."""
-    members = feeds.feed_products(_catalogued(inventory), inventory.active_lines)
-    stocked = _with_report(members, inventory.latest_rows, inventory)
+    stocked = _with_report(_members(inventory), inventory.latest_rows, inventory)
     return feeds.nested_records(stocked, inventory.warehouses.array())
 
 
@@ -61,7 +60,7 @@ def nested_feed_publish_gate(
     Each attempt replaces the feed whole or not at all. The result shows what each offered, and what
     readers of the feed saw afterwards.
     """
-    inventory = Inventory.of(spark, source)
+    inventory = Inventory.of(spark, source).prefetch("products", "catalog_entries", "warehouses")
     stocked = _with_report(_catalogued(inventory), inventory.latest_rows, inventory)
     flagged = stocked.withColumn("listed", F.expr("in_general OR in_special"))
     records = materialize(feeds.nested_records(flagged, inventory.warehouses.array(), ["listed"]))
@@ -85,7 +84,7 @@ def nested_feed_sync(
     the last sync are inserted. The result lists the products whose stock changed, and where.
     """
     inventory = Inventory.of(spark, source)
-    members = materialize(feeds.feed_products(_catalogued(inventory), inventory.active_lines))
+    members = materialize(_members(inventory))
 
     def records_of(rows: DataFrame, warehouses: Axis) -> DataFrame:
         return feeds.nested_records(_with_report(members, rows, inventory), warehouses.array())
@@ -111,8 +110,12 @@ def nested_feed_sync(
     return listed.select("sku", "old_ref_stock", "ref_stock", "changed_warehouses")
 
 
+def _members(inventory: Inventory) -> DataFrame:
+    inventory.prefetch("products", "catalog_entries", "active_lines", "warehouses")
+    return feeds.feed_products(_catalogued(inventory), inventory.active_lines)
+
+
 def _catalogued(inventory: Inventory) -> DataFrame:
-    inventory.prefetch("products", "catalog_entries", "warehouses")
     return with_catalog_entry(inventory.products.select(*PRODUCT_FIELDS), inventory.catalog_entries)
 
 

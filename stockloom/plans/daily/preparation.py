@@ -110,6 +110,7 @@ def warehouse_axis(spark: SparkSession, source: Source) -> DataFrame:
             )
         )
     )
+    # With one row per warehouse left, a window over all of them is small.
     axis_order = "row_number() OVER (ORDER BY warehouse) AS axis_order"
     return per_warehouse.selectExpr("warehouse", axis_order, "* EXCEPT (warehouse)")
 

@@ -46,8 +46,8 @@ def daily_run(
 
     For another run date or reference warehouse, pass an ``Inventory`` with those settings.
     """
-    job = DailyJob(Inventory.of(spark, source), output_folder(spark, output_dir), report_format)
-    summary = [(name, *totals) for name, totals in job.run().items()]
+    daily = DailyJob(Inventory.of(spark, source), output_folder(spark, output_dir), report_format)
+    summary = [(name, *totals) for name, totals in daily.run().items()]
     return local_table(spark, summary, "output_name string, row_count bigint, stock_sum bigint")
 
 

@@ -40,6 +40,7 @@ def snapshot_calendar(spark: SparkSession, source: Source) -> DataFrame:
         .points.groupBy("snapshot_date")
         .agg(*named(codes="count(1)", stock_sum="sum(stock)"))
     )
+    # With one row per day left, a window over all of them is small.
     by_date = "OVER (ORDER BY snapshot_date)"
     every_day = _repeated_until_next(
         stored.selectExpr("*", f"row_number() {by_date} AS axis_order"), by_date

@@ -95,8 +95,8 @@ def barcode_audit(spark: SparkSession, source: Source) -> DataFrame:
     # A placeholder such as "0" can sit on a large share of all products.
     counted = with_group_totals(barcodes, ["field", "barcode"], "sku", holders=("sum", "1"))
     status = barcode_status(F.col("barcode"), F.expr("if(field = 'ean', 13, 14)"))
-    judged = counted.select("sku", "field", "barcode", status.alias("status"), "holders")
-    return judged.where("holders > 1 OR status != 'ok'")
+    checked = counted.select("sku", "field", "barcode", status.alias("status"), "holders")
+    return checked.where("holders > 1 OR status != 'ok'")
 
 
 @job
@@ -108,8 +108,8 @@ def feed_schema_violations(spark: SparkSession, source: Source) -> DataFrame:
     listed = with_catalog_entry(
         inventory.products.select("sku", "line", broken), inventory.catalog_entries
     )
-    judged = feeds.with_feed_membership(listed, inventory.active_lines)
-    return judged.selectExpr("sku", "field", "in_feed AS blocks_feed")
+    checked = feeds.with_feed_membership(listed, inventory.active_lines)
+    return checked.selectExpr("sku", "field", "in_feed AS blocks_feed")
 
 
 @job

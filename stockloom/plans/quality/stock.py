@@ -66,6 +66,7 @@ def report_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
             junk_readings=f"count_if({_HAS_KEYS} AND has_junk)",
         )
     )
+    # With one row per report left, a window over all of them is small.
     return per_report.selectExpr(
         "*",
         "readings - lag(readings) OVER (ORDER BY report_ts) AS readings_change",

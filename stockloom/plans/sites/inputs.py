@@ -9,7 +9,7 @@ from stockloom.inventory import Inventory
 from stockloom.operators.catalogs import active_lines_of, clean_catalog
 from stockloom.operators.master import clean_master
 from stockloom.operators.stock import clean_stock_rows
-from stockloom.runtime import materialize
+from stockloom.runtime import materialize, materialize_as_table
 from stockloom.sources import state_files, workbooks
 from stockloom.sources.files import newest_files
 
@@ -24,28 +24,13 @@ class SiteInputs:
 
     def __init__(self, files: DataFrame, json_files: DataFrame):
         current = newest_files(workbooks.of_kinds(files), ["site_id", "kind"])
-        self._sheets = materialize(workbooks.read_sheets(current))
-        self.lines = active_lines_of(workbooks.sheet_table(self._sheets, "lines"), SITE)
-
-        found = workbooks.file_statuses(self._sheets)
-        lineless = (
-            found.where("kind = 'lines' AND status = 'ok'")
-            .join(self.lines, SITE, "left_anti")
-            .selectExpr("site_id", "kind", "'No active line' AS cause")
-        )
-        names = files.select("site_id", "file_name").union(
-            json_files.select("site_id", "file_name")
-        )
-        problems = workbooks.missing_files(names).select(*lineless.columns).union(lineless)
-        per_site = found.unionByName(problems, allowMissingColumns=True).groupBy("site_id")
-        sites = materialize(
-            per_site.agg(
-                *named(
-                    run_date="max(if(kind = 'stock', to_date(landed_ts), NULL))",
-                    causes="sort_array(collect_list(kind || ': ' || cause))",
-                )
-            )
+        self._sheets = materialize_as_table(workbooks.read_sheets(current), "kind")
+        self.lines = materialize(
+            active_lines_of(workbooks.sheet_table(self._sheets, "lines"), SITE)
         )
+
+        all_files = files.unionByName(json_files, allowMissingColumns=True)
+        sites = materialize(self._check_sites(all_files))
         self.running = sites.where("size(causes) = 0").select("site_id", "run_date")
         self.skipped = sites.where("size(causes) > 0").select("site_id", "causes")
 
@@ -59,6 +44,26 @@ class SiteInputs:
         rows = workbooks.sheet_table(self._sheets.join(self.running, SITE, "left_semi"), kind)
         return rows if kind == "stock" else rows.drop("file_id", "landed_ts")
 
+    def _check_sites(self, all_files: DataFrame) -> DataFrame:
+        """Each site's ``run_date``, and the ``causes``, if any, for which it cannot run."""
+        found = workbooks.file_statuses(self._sheets)
+        lineless = (
+            found.where("kind = 'lines' AND status = 'ok'")
+            .join(self.lines, SITE, "left_anti")
+            .withColumn("cause", F.lit("No active line"))
+        )
+        return (
+            found.unionByName(lineless)
+            .unionByName(workbooks.missing_files(all_files), allowMissingColumns=True)
+            .groupBy("site_id")
+            .agg(
+                *named(
+                    run_date="max(if(kind = 'stock', to_date(landed_ts), NULL))",
+                    causes="sort_array(collect_list(kind || ': ' || cause))",
+                )
+            )
+        )
+
 
 def tables_of_site(inventory: Inventory, site_id: int) -> dict[str, DataFrame]:
     """One site's raw files as the tables of an ``Inventory``, so that any job can run on them."""

@@ -38,51 +38,42 @@ def site_run_from_files(
 
 
 class SiteRun:
-    """One run over all sites into one output folder."""
+    """One run over all sites into one output folder. Making it opens and imports their files."""
 
     def __init__(self, inventory: Inventory, output: Folder):
         self.spark = inventory.spark
         self.output = output
         self.history = SiteHistory(output)
         self._warehouse = inventory.reference_warehouse
-        self._workbooks = inventory.table("site_workbooks")
         self._json_files = inventory.table("site_json_files")
-
-    def run(self) -> DataFrame:
-        inputs, _ = gather(
+        self.inputs, _ = gather(
             self.spark,
-            partial(SiteInputs, self._workbooks, self._json_files),
+            partial(SiteInputs, inventory.table("site_workbooks"), self._json_files),
             partial(self.history.import_files, self._json_files),
         )
-        today, warehouses, _ = gather(
+
+    def run(self) -> DataFrame:
+        inputs = self.inputs
+        today, axes, _ = gather(
             self.spark,
-            partial(self._consolidate, inputs),
-            partial(self._warehouse_axes, inputs),
+            self._consolidate,
+            self._warehouse_axes,
             partial(VersionedTable(self.output / "skipped_sites").replace, inputs.skipped),
         )
+        outputs = Outputs(self.spark)
         sections = reports.line_sections(today.where("in_general"), inputs.lines, SITE)
         ranked, _ = gather(
             self.spark,
-            lambda: materialize(reports.rank_sections(sections, SITE)),
-            partial(self.history.save, today, inputs.running),
+            partial(reports.rank_sections, sections, SITE),
+            partial(outputs.write, snapshot=partial(self.history.save, today, inputs.running)),
         )
-
-        axis = F.col("axis")
-        table = consolidation.consolidated_table(today.join(warehouses, SITE), axis).drop("axis")
-        watchlist = reports.watchlist(inputs.special.join(warehouses, SITE), today, axis, SITE)
-        publish = partial(self._publish_report, sites=inputs.running)
-        outputs = Outputs(self.spark)
         outputs.write(
-            consolidated=partial(publish, "site_consolidated", layouts.CONSOLIDATED, table),
-            trend_report=partial(self._publish_trends, inputs, today),
-            line_report=partial(publish, "site_line_report", layouts.LINE_REPORT, ranked),
-            watchlist_report=partial(
-                publish, "site_watchlist", layouts.WATCHLIST_REPORT, watchlist
-            ),
-            search_feed=lambda: self._publish_feed(
-                "site_search_feed", feeds.search_records(today, inputs.lines, SITE)
-            ),
-            nested_feed=partial(self._publish_nested_feeds, inputs, today, warehouses),
+            consolidated=partial(self._publish_consolidated, today, axes),
+            trend_report=partial(self._publish_trends, today),
+            line_report=partial(self._publish, "site_line_report", layouts.LINE_REPORT, ranked),
+            watchlist_report=partial(self._publish_watchlists, today, axes),
+            search_feed=partial(self._publish_search_feeds, today),
+            nested_feed=partial(self._publish_nested_feeds, today, axes),
         )
         outputs.raise_failures()
 
@@ -90,8 +81,8 @@ class SiteRun:
         products = today.select("site_id", "sku", *shown, *consolidation.LOOKBACK_DAYS)
         return products.join(ranked.select("site_id", "sku", "rank"), ["site_id", "sku"], "left")
 
-    def _consolidate(self, inputs: SiteInputs) -> DataFrame:
-        history = self.history.read()
+    def _consolidate(self) -> DataFrame:
+        inputs, history = self.inputs, self.history.read()
         earlier = {"stock_prev_run": previous_run_entries(self._json_files)}
         for name, days in consolidation.LOOKBACK_DAYS.items():
             then = inputs.running.selectExpr("site_id", f"run_date - {days} AS snapshot_date")
@@ -104,26 +95,34 @@ class SiteRun:
             consolidation.consolidate(products, entries, readings, earlier, self._warehouse, SITE)
         )
 
-    @staticmethod
-    def _warehouse_axes(inputs: SiteInputs) -> DataFrame:
-        axes = inputs.running.join(
-            axis_per_group(inputs.stock_rows, SITE, "warehouse"), SITE, "left"
-        )
+    def _warehouse_axes(self) -> DataFrame:
+        found = axis_per_group(self.inputs.stock_rows, SITE, "warehouse")
+        axes = self.inputs.running.join(found, SITE, "left")
         return materialize(axes.selectExpr("site_id", "coalesce(axis, array()) AS axis"))
 
-    def _publish_trends(self, inputs: SiteInputs, today: DataFrame) -> Totals:
-        daily = self.history.read()
-        series = materialize(reports.stock_series(daily, inputs.general, SITE, "double(stock)"))
+    def _publish_consolidated(self, today: DataFrame, axes: DataFrame) -> Totals:
+        rows = consolidation.consolidated_table(today.join(axes, SITE), F.col("axis"))
+        return self._publish("site_consolidated", layouts.CONSOLIDATED, rows.drop("axis"))
+
+    def _publish_trends(self, today: DataFrame) -> Totals:
+        history, general = self.history.read(), self.inputs.general
+        series = materialize(reports.stock_series(history, general, SITE, "double(stock)"))
         dates = series.selectExpr("site_id", "explode(map_keys(series)) AS snapshot_date")
         dated = series.join(axis_per_group(dates, SITE, "snapshot_date"), SITE)
         rows = reports.trends(dated, today, F.col("axis"), SITE)
-        return self._publish_report("site_trend_report", layouts.TREND_REPORT, rows, sites=series)
+        return self._publish("site_trend_report", layouts.TREND_REPORT, rows)
 
-    def _publish_nested_feeds(
-        self, inputs: SiteInputs, today: DataFrame, warehouses: DataFrame
-    ) -> Totals:
+    def _publish_watchlists(self, today: DataFrame, axes: DataFrame) -> Totals:
+        rows = reports.watchlist(self.inputs.special.join(axes, SITE), today, F.col("axis"), SITE)
+        return self._publish("site_watchlist", layouts.WATCHLIST_REPORT, rows)
+
+    def _publish_search_feeds(self, today: DataFrame) -> Totals:
+        records = feeds.search_records(today, self.inputs.lines, SITE)
+        return self._publish_feed("site_search_feed", records)
+
+    def _publish_nested_feeds(self, today: DataFrame, axes: DataFrame) -> Totals:
         """One invalid record holds back the feed of its own site only."""
-        members = feeds.feed_products(today, inputs.lines, SITE).join(warehouses, SITE)
+        members = feeds.feed_products(today, self.inputs.lines, SITE).join(axes, SITE)
         records = feeds.nested_records(members, F.col("axis"), SITE)
         checked = records.select("site_id", "sku", feeds.violations().alias("null_fields"))
         rejections = VersionedTable(self.output / "site_nested_feed_rejections")
@@ -131,18 +130,16 @@ class SiteRun:
         refused = invalid.select("site_id").distinct()
         return self._publish_feed("site_nested_feed", records.join(refused, SITE, "left_anti"))
 
-    def _publish_report(
-        self, name: str, layout: layouts.Layout, rows: DataFrame, sites: DataFrame
-    ) -> Totals:
+    def _publish(self, name: str, layout: layouts.Layout, rows: DataFrame) -> Totals:
         report = Report(self.output / name, layout, scope=SITE)
-        return report.publish(_keeping_other_sites(rows, report, sites), stock="0")
+        replaced = self.inputs.running if layout.publish_empty else rows
+        return report.publish(_keeping_other_sites(rows, report, replaced), stock="0")
 
     def _publish_feed(self, name: str, records: DataFrame) -> Totals:
         feed = Feed(self.output / name)
         all_sites = _keeping_other_sites(records, feed, sites=records)
-        return feed.publish(
-            all_sites.repartition(parallelism(self.spark), *SITE), partition_by=SITE
-        )
+        by_site = all_sites.repartition(parallelism(self.spark), *SITE)
+        return feed.publish(by_site, partition_by=SITE)
 
 
 def _keeping_other_sites(rows: DataFrame, output: Report | Feed, sites: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from stockloom.folders import Folder
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
 from stockloom.runtime import OutputDir, output_folder
-from stockloom.sinks.tables import AppendedTable
+from stockloom.sinks.tables import AppendedTable, Totals, counted
 from stockloom.sources import state_files
 
 _SITE_DAY = ["site_id", "snapshot_date"]
@@ -53,20 +53,23 @@ class SiteHistory:
             return
         parsed = state_files.parse_snapshot_files(new_files)
         stored = self._stored_days().selectExpr("*", "'The day is stored already' AS taken")
-        judged = parsed.join(stored, _SITE_DAY, "left")
-        ledger = judged.selectExpr(*_SITE_DAY, "file_id", "file_name", "nvl(cause, taken) AS cause")
-        self._append(state_files.snapshot_entries(judged.where("taken IS NULL")), ledger)
+        checked = parsed.join(stored, _SITE_DAY, "left")
+        ledger = checked.selectExpr(*_SITE_DAY, "file_id", "file_name", "nvl(cause, taken) AS cause")
+        self._append(state_files.snapshot_entries(checked.where("taken IS NULL")), ledger)
 
-    def save(self, products: DataFrame, run_dates: DataFrame) -> None:
+    def save(self, products: DataFrame, run_dates: DataFrame) -> Totals:
         """Store each site's ``ref_stock`` under its ``run_date``, unless it has that day."""
         days = run_dates.selectExpr("site_id", "run_date AS snapshot_date")
         new_days = days.join(self._stored_days(), _SITE_DAY, "left_anti")
-        if not new_days.isEmpty():
-            stock = products.selectExpr("site_id", "sku", "ref_stock AS stock")
-            self._append(stock.join(new_days, "site_id"), new_days)
+        if new_days.isEmpty():
+            return Totals()
+        stock = products.selectExpr("site_id", "sku", "ref_stock AS stock")
+        return self._append(stock.join(new_days, "site_id"), new_days)
 
     def _stored_days(self) -> DataFrame:
         return self.ledger().where("cause IS NULL").select(*_SITE_DAY)
 
-    def _append(self, rows: DataFrame, ledger: DataFrame) -> None:
-        self.table.append(rows.hint("rebalance", "snapshot_date"), ["snapshot_date"], ledger)
+    def _append(self, rows: DataFrame, ledger: DataFrame) -> Totals:
+        added, totals = counted(rows.hint("rebalance", "snapshot_date"), "stock")
+        self.table.append(added, ["snapshot_date"], ledger)
+        return totals()

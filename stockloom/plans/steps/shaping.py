@@ -71,7 +71,7 @@ def trend_endpoints(spark: SparkSession, source: Source) -> DataFrame:
 @job
 def trend_label(spark: SparkSession, source: Source) -> DataFrame:
     """Show each listed code's trend next to the two values that decide it."""
-    return trend_endpoints(spark, source).withColumn("trend", reports.verdict())
+    return trend_endpoints(spark, source).withColumn("trend", reports.trend_of_endpoints())
 
 
 @job

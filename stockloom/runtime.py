@@ -45,6 +45,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, whose size Spark knows and which it can prune."""
+    path = (shared_folder(rows.sparkSession).throwaway() / "rows").path
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many pieces keep the whole cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, NumericType, StructType
 from stockloom import xlsx
 from stockloom.operators.axes import Axis, WideForm
 from stockloom.operators.ranking import rank_rows
-from stockloom.runtime import as_struct, parallelism
+from stockloom.runtime import as_struct
 from stockloom.sinks.layouts import Layout
 
 ROWS_PER_WORKBOOK = xlsx.MAX_SHEET_ROWS - 1
@@ -97,7 +97,7 @@ def _encode(rows: DataFrame, keys: Sequence[str], layout: Layout, axis: Axis | N
     for number, (source, field) in enumerate(zip(form.sources, form.schema, strict=True), 1):
         widths.append(column_width(f"{longest(source)} {per_sheet}", field.name, layout))
         cells.append(_cell_xml(source, field.dataType, xlsx.column_letters(number)))
-    rendered = rows.repartition(parallelism(rows.sparkSession), *keys).selectExpr(
+    rendered = rows.repartition(*keys).selectExpr(
         *sheet_keys,
         "row_no",
         f"if(row_no = 2, struct(line, array({', '.join(widths)}) AS widths), NULL) AS sheet",

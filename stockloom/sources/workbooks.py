@@ -1,6 +1,6 @@
 """From a table of unopened workbooks to the raw tables inside them.
 
-Python only unzips each file and lists its cells. Finding the columns, judging the file and typing
+Python only unzips each file and lists its cells. Finding the columns, checking the file and typing
 the values are column expressions.
 """
 
@@ -17,7 +17,6 @@ from stockloom import xlsx
 from stockloom.functions.base import named
 from stockloom.functions.text import strip
 from stockloom.operators.master import PRODUCT_FIELDS, REQUIRED_FIELDS
-from stockloom.runtime import parallelism
 
 # The file name of each kind of workbook, as a regular expression.
 FILE_NAMES = {
@@ -123,12 +122,10 @@ def open_workbooks(files: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> Da
                     yield pa.record_batch(columns, names=details.schema.names + _SHEET.names)
 
     schema = StructType([*files.drop("payload").schema, *from_arrow_schema(_SHEET)])
-    return files.repartition(
-        parallelism(files.sparkSession), "file_id"
-    ).mapInArrow(open_all, schema)
+    return files.hint("rebalance", "file_id").mapInArrow(open_all, schema)
 
 
-def judge_workbooks(sheets: DataFrame) -> DataFrame:
+def check_workbooks(sheets: DataFrame) -> DataFrame:
     """Add to opened workbooks of a known kind their ``status`` and, unless ``ok``, its ``cause``.
 
     ``fields`` names the field that each column's header stands for, if any.
@@ -159,12 +156,12 @@ def judge_workbooks(sheets: DataFrame) -> DataFrame:
 
 
 def read_sheets(files: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """Open and judge the workbooks of the given kinds."""
-    return judge_workbooks(open_workbooks(of_kinds(files, kinds)))
+    """Open and check the workbooks of the given kinds."""
+    return check_workbooks(open_workbooks(of_kinds(files, kinds)))
 
 
 def file_statuses(sheets: DataFrame) -> DataFrame:
-    """One row per judged workbook. ``data_rows`` counts the rows below a usable file's header."""
+    """One row per checked workbook. ``data_rows`` counts the rows below a usable file's header."""
     header_row = f"if(kind = 'stock', {STOCK_HEADER_ROW}, 1)"
     below_header = f"row_count - size(filter(rows, r -> r.row_no <= {header_row}))"
     return sheets.where("chunk = 0").selectExpr(

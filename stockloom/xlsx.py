@@ -22,6 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_SHEET_ROWS = 1_048_576
 MAX_SHEET_COLUMNS = 16_384
 MAX_SHEET_NAME = 31
+_MAX_BYTES_PARSED_WHOLE = 1 << 20
 
 # What a file that is cut off, encrypted or no workbook at all can raise on being opened.
 UNREADABLE = (
@@ -83,6 +84,10 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements with one tag. Parsing a part whole is faster, but a large one must stream."""
+    if archive.getinfo(part).file_size <= _MAX_BYTES_PARSED_WHOLE:
+        yield from ElementTree.fromstring(archive.read(part)).iter(tag)
+        return
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
             if element.tag == tag:
@@ -92,7 +97,9 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
 
 def _text(item: ElementTree.Element, ns: str) -> str:
     """Plain text, or the runs of rich text joined. Phonetic hints are not part of it."""
-    text = "".join(piece.findtext(f"{ns}t", "") for piece in (item, *item.findall(f"{ns}r")))
+    text = item.findtext(f"{ns}t", "")
+    for run in item.findall(f"{ns}r"):
+        text += run.findtext(f"{ns}t", "")
     return _ESCAPED_CHARACTER.sub(lambda m: chr(int(m[1], 16)), text) if "_x" in text else text
 
 
@@ -109,7 +116,7 @@ def _cells(row: ElementTree.Element, ns: str, shared: Sequence[str]) -> list[str
             if value and kind == "s":
                 value = shared[int(value)]
         if value:
-            cells.extend([None] * (column - len(cells)))
+            cells += [None] * (column - len(cells))
             cells[column - 1] = value
     return cells
 

@@ -81,7 +81,7 @@ def firsts(rows, key):
 
 
 class Workbook:
-    """One row of ``site_workbooks``, opened and judged."""
+    """One row of ``site_workbooks``, opened and checked."""
 
     def __init__(self, file_id, site_id, file_name, landed_ts, payload):
         self.file_id, self.site_id = file_id, site_id

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, timedelta
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -298,3 +299,25 @@ def test_versions_merged_as_reports_land_equal_a_rebuild(spark, tmp_path):
         merged, stock_change_history, write_tables(tmp_path / "all", {"stock_rows": rows})
     )
     assert len(list(tmp_path.glob("out/stock_versions/version=*"))) == 3
+
+
+def test_sections_stay_in_rank_order_across_many_files(spark, data_dir, tmp_path, as_on_a_cluster):
+    reports.line_report(spark, data_dir / "sf0.01", tmp_path)
+    files = list(tmp_path.glob("line_report/version=*/*/part-*"))
+    assert len(files) > len({file.parent for file in files})
+    for _, section in groupby(published(tmp_path, "line_report"), lambda row: row["line"]):
+        ranks = [row["Orden"] for row in section]
+        assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_unknown_columns_reach_the_consolidated_table(spark, tmp_path):
+    tables = {name: Inventory(spark, shop(tmp_path)).table(name) for name in SHOP}
+    extras = {
+        "product_master": ["'Sol' AS `brand.name`", "'master' AS note", "'9' AS units_per_box"],
+        "general_catalog": ["'shelf ' || pos AS place", "'catalog' AS note", "'stale' AS name"],
+    }
+    tables |= {name: tables[name].selectExpr("*", *added) for name, added in extras.items()}
+    daily_run(spark, Inventory(spark, tables), tmp_path / "out")
+    shown = ["sku", "name", "brand.name", "note", "place", "units_per_box"]
+    rows = values(published(tmp_path / "out", "consolidated"), *shown)
+    assert ("B2", "Pelota Roja", "Sol", "master", "shelf 3", 6) in rows

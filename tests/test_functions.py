@@ -1,5 +1,6 @@
 """The column functions against plain Python, on made-up text that is dirty on purpose."""
 
+import json
 import sys
 from datetime import date
 
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from stockloom.functions import barcodes, dates, numbers, text
 from stockloom.functions.trend import TrendLabels, trend_label
 from stockloom.runtime import local_table
+from stockloom.sources.state_files import entries_of, parse_objects
 from tests import by_hand
+from tests.comparison import assert_same_rows
 
 EDGE_CASES = [
     None, "", "~", "~ ", "1e15", "999999999999999", "1" * 20, "12.05", "1.0.0", "7\n", "-0"
@@ -22,6 +25,14 @@ TEXTS = st.text(
 NUMERIC_TEXTS = st.from_regex(
     r"\s?[+-]?[0-9]{0,16}\.?[0-9]{0,2}(e-?[0-9]{1,3})?\s?", fullmatch=True
 )
+JSON_TEXTS = st.recursive(
+    st.sampled_from([1, -2.5, "3", " 4 ", "x", None, True, 1e300]),
+    lambda inner: st.lists(inner) | st.dictionaries(st.sampled_from(["A", " A", "Ñ", " "]), inner),
+    max_leaves=6,
+).map(json.dumps)
+DAMAGED_JSON = st.builds(
+    str.join, st.sampled_from(["", ",", "]", "}", "],["]), st.tuples(JSON_TEXTS, JSON_TEXTS)
+)
 
 
 def applied(spark, values, *columns):
@@ -79,3 +90,13 @@ def test_trend_labels_can_be_replaced(spark):
     assert applied(spark, ["4", "6", "5", None], label) == [
         ("up",), ("down",), ("flat",), ("none",)
     ]
+
+
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(bodies=st.lists(JSON_TEXTS | DAMAGED_JSON, min_size=20, max_size=40))
+def test_state_files_are_read_as_plain_python_reads_them(spark, bodies):
+    files = local_table(spark, list(enumerate(bodies)), "file_id int, body string")
+    expected = [
+        (i, *e) for i, body in enumerate(bodies) for e in by_hand.json_entries(body).items()
+    ]
+    assert_same_rows(entries_of(parse_objects(files), ["file_id"]).collect(), expected)

@@ -94,3 +94,12 @@ def test_workbooks_are_ingested_exactly_once(spark, tmp_path, monkeypatch):
     assert_same_rows(ledger.collect(), expected)
     readings = spark.read.parquet(str(tmp_path / "out" / "site_readings"))
     assert readings.count() == sum(count for *_, count, _ in expected)
+
+
+def test_reports_may_land_as_folders_of_many_files(spark, tmp_path):
+    source, inbox = write_tables(tmp_path / "in", TABLES), Inbox(f"{tmp_path}/inbox/*")
+    for number, rows in enumerate(whole_reports()):
+        for part in range(2):
+            write_table(tmp_path / f"inbox/{number}/{part}.parquet", "stock_rows", rows[part::2])
+    result = stream_daily_snapshot(spark, source, inbox=inbox)
+    assert_matches_sql(result, stream_daily_snapshot, source)

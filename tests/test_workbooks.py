@@ -129,3 +129,9 @@ def test_the_daily_job_can_publish_all_its_tables_as_workbooks(spark, tmp_path):
         ["-3.0", "📉 Disminución"],
         ["8.0", "📈 Aumento"],
     ]
+
+
+def test_a_sheet_too_large_to_parse_whole_is_read_to_its_end(spark):
+    payload = make_workbook([[f"text {n}", n] for n in range(25_000)])
+    rows = rows_of(scan(spark, payload).selectExpr("inline(rows)"))
+    assert rows == [(n + 1, (f"text {n}", str(n))) for n in range(25_000)]
