@@ -1,53 +1,70 @@
-"""Ranks and running totals over groups of any size."""
+"""Ranks and running totals over groups of any size.
+
+A plain window would sort a whole group in one task, and one product line can hold a third of all
+products. Here the sort order is cut into even slices that are handled side by side, and each slice
+starts from the total of the slices before it. Cut points come from a sample, so the sliced rows are
+saved before they are read twice. ``by`` must not be null, and ``order`` must leave no ties.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockloom.functions.base import named
+from stockloom.operators.skew import broadcast_if_small
 from stockloom.runtime import materialize
 
 Order = Sequence[Column | str]
 
 
+def rank_rows(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """Sort the rows by group and ``order``, and add ``rank``, which numbers each group from 1."""
+    # Ids count up by one within a slice, so a group's ranks there are its ids plus a constant.
+    ids = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    sliced = materialize(rows.orderBy(*by, *order).withColumns(ids))
+    keys = [*by, "_slice"]
+    per_slice = sliced.groupBy(*keys).agg(*named(size="count(1)", first_id="min(_id)"))
+    shift = _sum_of_earlier_slices("size", by) + 1 - F.col("first_id")
+    shifts = per_slice.select(*keys, shift.alias("_shift"))
+
+    lookup = broadcast_if_small(shifts)
+    ranked = sliced.join(lookup, keys).withColumn("rank", F.expr("_id + _shift"))
+    if lookup is shifts:
+        # There are too many groups to broadcast, and a shuffled join does not keep the order.
+        ranked = ranked.orderBy(*by, "rank")
+    return ranked.drop(*ids, "_shift")
+
+
 def running_totals(rows: DataFrame, by: Sequence[str], order: Order, **totals: str) -> DataFrame:
     """Add, for each ``name="SQL expression"``, its sum over the group's rows up to this one.
 
-    ``whole_<name>`` is the sum over all of the group. ``by`` must not be null, and ``order`` must
-    leave no ties.
-
-    A plain window would sort a whole group in one task, and one product line can hold a third of
-    all products. Here the sort order is cut into even slices that are summed side by side; each
-    slice then starts from the sum of the slices before it. Cut points come from a sample, so the
-    sliced rows are saved before they are read twice.
+    ``whole_<name>`` is the sum over all of the group.
     """
     sliced = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
     sliced = materialize(sliced)
     keys = [*by, "_slice"]
     sums = {name: F.expr(f"sum({value})") for name, value in totals.items()}
-
-    # These two windows see one row per slice.
-    group = Window.partitionBy(*by)
-    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     per_slice = sliced.groupBy(*keys).agg(*[total.alias(name) for name, total in sums.items()])
     carried = per_slice.select(
         *keys,
-        *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals],
-        *[F.sum(name).over(group).alias(f"whole_{name}") for name in totals],
+        *[_sum_of_earlier_slices(name, by).alias(f"_before_{name}") for name in totals],
+        *[F.sum(name).over(Window.partitionBy(*by)).alias(f"whole_{name}") for name in totals],
     )
 
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         sliced.withColumns({name: total.over(so_far) for name, total in sums.items()})
         .join(carried, keys)
-        .withColumns({name: F.expr(f"{name} + coalesce(_before_{name}, 0)") for name in totals})
+        .withColumns({name: F.expr(f"{name} + _before_{name}") for name in totals})
         .drop("_slice", *[f"_before_{name}" for name in totals])
     )
 
 
-def rank_rows(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Add ``rank``, which numbers each group's rows from 1."""
-    return running_totals(rows, by, order, rank="1").drop("whole_rank")
+def _sum_of_earlier_slices(name: str, by: Sequence[str]) -> Column:
+    """A window over a table that has just one row per group and slice."""
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum(name).over(earlier))
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: Order, limit: int) -> DataFrame:

@@ -24,8 +24,8 @@ def line_sections(listed: DataFrame, lines: DataFrame, scope: Sequence[str] = ()
 
 
 def rank_sections(sections: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Number each line's products in catalog order, with ties going by code."""
-    ranked = rank_rows(sections, [*scope, "line"], CATALOG_ORDER)
+    """Sort and number each line's products in catalog order, with ties going by code."""
+    ranked = rank_rows(sections, [*scope, "line_order"], CATALOG_ORDER)
     return ranked.select(
         *scope, "line", "line_order", "rank", "sku", "ean", "name", "units_per_box", "ref_stock"
     )

@@ -21,19 +21,24 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     """All ``left_id``, ``right_id`` pairs with a ``similarity`` of at least ``threshold``.
 
     Both tables have a unique ``id`` and ``words``, a sorted array without repeats, and are read
-    more than once. Sets without words match nothing. ``right`` should be the larger table.
+    more than once. Sets without words match nothing. ``right`` should be the larger table; its
+    copies of one set are compared only once.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(10**6)
     longest_short = _longest_short_size(share)
-    candidates = _sharing_a_subset(left, right, share, longest_short).unionByName(
-        _sharing_a_rare_word(left, right, share, longest_short)
+    distinct = right.groupBy("words").agg(*named(id="min(id)"))
+    candidates = _sharing_a_subset(left, distinct, share, longest_short).unionByName(
+        _sharing_a_rare_word(left, distinct, share, longest_short)
     )
     shared = "size(array_intersect(left_words, right_words))"
     similarity = f"{shared} / size(array_union(left_words, right_words))"
-    scored = candidates.selectExpr("left_id", "right_id", f"{similarity} AS similarity")
-    return scored.where(F.col("similarity") >= threshold).distinct()
+    scored = candidates.selectExpr("left_id", "right_words AS words", f"{similarity} AS similarity")
+    matches = scored.where(F.col("similarity") >= threshold).distinct()
+    return sharded_join(right, matches, ["words"], "id").selectExpr(
+        "left_id", "id AS right_id", "similarity"
+    )
 
 
 def _omissions(size: int, share: Fraction) -> Iterator[tuple[int, ...]]:

@@ -25,17 +25,17 @@ QUANTITIES = ("total", "reserved", "available")
 def type_stock_rows(raw: DataFrame, junk: int | None = 0) -> DataFrame:
     """Clean codes and warehouses, leaving blank ones null, and read the three quantities."""
     keys = {"sku": clean_code("sku"), "warehouse": non_blank("warehouse")}
-    return raw.withColumns(keys | _quantities(junk))
+    return raw.withColumns(keys | _quantities(raw, junk))
 
 
 def clean_stock_rows(raw: DataFrame, junk: int | None = 0) -> DataFrame:
     """Type the rows and drop those without a code or a warehouse."""
     placed = with_clean_key(raw, "warehouse", non_blank("warehouse"))
-    return with_clean_key(placed, "sku", clean_code("sku")).withColumns(_quantities(junk))
+    return with_clean_key(placed, "sku", clean_code("sku")).withColumns(_quantities(raw, junk))
 
 
-def _quantities(junk: int | None) -> dict[str, Column]:
-    return {name: to_quantity(name, junk) for name in QUANTITIES}
+def _quantities(raw: DataFrame, junk: int | None) -> dict[str, Column]:
+    return {name: to_quantity(name, junk) for name in QUANTITIES if name in raw.columns}
 
 
 def first_readings(rows: DataFrame, scope: Sequence[str] = ("report_ts",)) -> DataFrame:

@@ -54,7 +54,9 @@ class SiteHistory:
         parsed = state_files.parse_snapshot_files(new_files)
         stored = self._stored_days().selectExpr("*", "'The day is stored already' AS taken")
         checked = parsed.join(stored, _SITE_DAY, "left")
-        ledger = checked.selectExpr(*_SITE_DAY, "file_id", "file_name", "nvl(cause, taken) AS cause")
+        ledger = checked.selectExpr(
+            *_SITE_DAY, "file_id", "file_name", "nvl(cause, taken) AS cause"
+        )
         self._append(state_files.snapshot_entries(checked.where("taken IS NULL")), ledger)
 
     def save(self, products: DataFrame, run_dates: DataFrame) -> Totals:

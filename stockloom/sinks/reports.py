@@ -80,8 +80,12 @@ class Report:
 
     def _write_files(self, rows: DataFrame, stock: str, staged: Folder) -> Totals:
         sections = ["line_order"] if self.layout.by_line else []
-        if self.layout.for_people or self.scope:
-            rows = rows.orderBy(*self.scope, *sections, *self.layout.order)
+        order = [*self.scope, *sections, *self.layout.order]
+        if self.layout.by_line:
+            # Ranking has sorted these rows. Saying so keeps the writer from sorting them its way.
+            rows = rows.sortWithinPartitions(*order)
+        elif self.layout.for_people or self.scope:
+            rows = rows.orderBy(*order)
         rows, totals = counted(rows, stock)
         shown = rows.drop(*self.layout.hidden)
         writer = WideForm(shown.schema, self.axis, self.layout.labels).widen(shown).write

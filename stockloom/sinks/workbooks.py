@@ -15,13 +15,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, NumericType, StructType
 
 from stockloom import xlsx
+from stockloom.functions.base import named
 from stockloom.operators.axes import Axis, WideForm
 from stockloom.operators.ranking import rank_rows
 from stockloom.runtime import as_struct
 from stockloom.sinks.layouts import Layout
 
 ROWS_PER_WORKBOOK = xlsx.MAX_SHEET_ROWS - 1
+# Wide reports get fewer rows per workbook, or a sheet would unzip to many gigabytes.
+CELLS_PER_WORKBOOK = 8_000_000
 
+_ROWS_PER_BLOCK = 250
 _PACKED_SCHEMA = "sheet_names array<string>, row_count bigint, payload binary"
 # Characters that XML cannot hold in any form.
 _NOT_IN_XML = r"[^\t\n\r -\x{FFFD}\x{10000}-\x{10FFFF}]"
@@ -70,6 +74,8 @@ def workbook_per_section(
     """
     if not 1 <= page_size <= ROWS_PER_WORKBOOK:
         raise ValueError(f"A workbook takes from 1 to {ROWS_PER_WORKBOOK} rows")
+    form = _shown_form(sections, layout, axis)
+    page_size = min(page_size, CELLS_PER_WORKBOOK // len(form.schema))
     paged = sections.selectExpr(
         "*",
         f"int((rank - 1) DIV {page_size}) + 1 AS workbook_no",
@@ -77,50 +83,78 @@ def workbook_per_section(
     )
     plain_name = "translate(sheet_names[0], 'ÁÉÍÓÚÜÑáéíóúüñ', 'AEIOUUNaeiouun')"
     name_parts = rf"line_order, regexp_replace({plain_name}, r'\W+', '_'), workbook_no"
-    return _encode(paged, ["line_order", "line", "workbook_no"], layout, axis).selectExpr(
+    return _encode(paged, ["line_order", "line", "workbook_no"], form, layout).selectExpr(
         "*", "sheet_names[0] AS sheet_name", f"printf('%03d_%s_%d.xlsx', {name_parts}) AS path"
     )
 
 
 def workbook_per_site(sections: DataFrame, layout: Layout) -> DataFrame:
     """One workbook per site with a sheet per section. They fit, as a site's master is one sheet."""
-    return _encode(sections.selectExpr("*", "rank + 1 AS row_no"), ["site_id"], layout, None)
+    form = _shown_form(sections.drop("site_id"), layout, None)
+    return _encode(sections.selectExpr("*", "rank + 1 AS row_no"), ["site_id"], form, layout)
 
 
-def _encode(rows: DataFrame, keys: Sequence[str], layout: Layout, axis: Axis | None) -> DataFrame:
+def _shown_form(sections: DataFrame, layout: Layout, axis: Axis | None) -> WideForm:
+    shown = sections.drop("line", "line_order", *([] if layout.by_line else ["rank"]))
+    return WideForm(shown.schema, axis, layout.labels)
+
+
+def _encode(rows: DataFrame, keys: Sequence[str], form: WideForm, layout: Layout) -> DataFrame:
     """Pack rows that have their ``row_no`` into one workbook per ``keys``, a sheet per section."""
-    unshown = ["line", "line_order", "row_no", *keys, *([] if layout.by_line else ["rank"])]
-    form = WideForm(rows.drop(*unshown).schema, axis, layout.labels)
-    sheet_keys = list(dict.fromkeys([*keys, "line_order"]))
+    sheet_keys, headers = list(dict.fromkeys([*keys, "line_order", "line"])), form.schema.names
     per_sheet = f"OVER (PARTITION BY {', '.join(sheet_keys)})"
-    widths, cells = [], []
-    for number, (source, field) in enumerate(zip(form.sources, form.schema, strict=True), 1):
-        widths.append(column_width(f"{longest(source)} {per_sheet}", field.name, layout))
-        cells.append(_cell_xml(source, field.dataType, xlsx.column_letters(number)))
-    rendered = rows.repartition(*keys).selectExpr(
-        *sheet_keys,
-        "row_no",
-        f"if(row_no = 2, struct(line, array({', '.join(widths)}) AS widths), NULL) AS sheet",
-        f"""concat_ws('', '<row r="', string(row_no), '">', {", ".join(cells)}, '</row>') AS xml""",
+    widths = [
+        column_width(f"max(lengths[{place}]) {per_sheet}", header, layout)
+        for place, header in enumerate(headers)
+    ]
+    blocks = (
+        _rendered_blocks(rows, sheet_keys, form)
+        .repartition(*keys)
+        .select("*", *named(widths=f"array({', '.join(widths)})", rows=f"sum(size) {per_sheet}"))
+        .sortWithinPartitions(*sheet_keys, "block")
     )
-
     schema = StructType([*rows.select(*keys).schema, *as_struct(_PACKED_SCHEMA)])
-    arrow_schema, headers = to_arrow_schema(schema), form.schema.names
+    arrow_schema = to_arrow_schema(schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_rows = (row for batch in batches for row in batch.to_pylist())
-        for _, book_rows in itertools.groupby(all_rows, itemgetter(*keys)):
-            book = xlsx.WorkbookWriter()
-            for _, sheet_rows in itertools.groupby(book_rows, itemgetter("line_order")):
-                first = next(sheet_rows)
-                xml = (row["xml"] for row in itertools.chain([first], sheet_rows))
-                book.add_sheet(first["sheet"]["line"], headers, first["sheet"]["widths"], xml)
-            facts = {"sheet_names": book.sheet_names, "row_count": book.row_count}
-            yield pa.RecordBatch.from_pylist(
-                [first | facts | {"payload": book.finish()}], arrow_schema
+        all_blocks = (block for batch in batches for block in batch.to_pylist())
+        for _, book_blocks in itertools.groupby(all_blocks, itemgetter(*keys)):
+            book, row_count = xlsx.WorkbookWriter(), 0
+            for line, sheet_blocks in itertools.groupby(book_blocks, itemgetter("line")):
+                first = next(sheet_blocks)
+                xml = (block["xml"] for block in itertools.chain([first], sheet_blocks))
+                book.add_sheet(line, headers, first["widths"], first["rows"], xml)
+                row_count += first["rows"]
+            packed = {
+                "sheet_names": book.sheet_names, "row_count": row_count, "payload": book.finish()
+            }
+            yield pa.RecordBatch.from_pylist([first | packed], arrow_schema)
+
+    return blocks.mapInArrow(pack, schema)
+
+
+def _rendered_blocks(rows: DataFrame, sheet_keys: Sequence[str], form: WideForm) -> DataFrame:
+    """The ``xml`` of each ``block`` of rows, with the ``lengths`` of its longest values.
+
+    Blocks are rendered all over the cluster, which leaves the task of a workbook just the zipping.
+    """
+    cells = [
+        _cell_xml(source, field.dataType, xlsx.column_letters(number))
+        for number, (source, field) in enumerate(zip(form.sources, form.schema, strict=True), 1)
+    ]
+    row = f"""concat_ws('', '<row r="', string(row_no), '">', {", ".join(cells)}, '</row>')"""
+    return (
+        rows.withColumn("block", F.expr(f"row_no DIV {_ROWS_PER_BLOCK}"))
+        .withColumn("row_xml", F.expr(row))
+        .groupBy(*sheet_keys, "block")
+        .agg(
+            *named(
+                xml="array_join(sort_array(collect_list(struct(row_no, row_xml))).row_xml, '')",
+                size="count(1)",
+                lengths=f"array({', '.join(map(longest, form.sources))})",
             )
-
-    return rendered.sortWithinPartitions(*sheet_keys, "row_no").mapInArrow(pack, schema)
+        )
+    )
 
 
 def _cell_xml(source: str, data_type: DataType, letters: str) -> str:

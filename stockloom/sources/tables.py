@@ -111,7 +111,8 @@ def stream_table(
         # A file stream takes a folder or a pattern, but not the plain name of one file.
         parent, slash, file_name = location.path.rpartition("/")
         path = f"{parent}{slash}{{{file_name}}}"
-    reader = spark.readStream.format(file_format).options(**_READ_OPTIONS[file_format])
+    # By default Spark ignores a file that is a week older than the newest, but late ones count.
+    options = {"maxFileAge": "36500d", "enforceSchema": False, **_READ_OPTIONS[file_format]}
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("enforceSchema", False).schema(TABLES[name].schema).load(str(path))
+        options["maxFilesPerTrigger"] = files_per_batch
+    return spark.readStream.load(str(path), file_format, TABLES[name].schema, **options)

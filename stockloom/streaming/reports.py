@@ -18,7 +18,7 @@ from stockloom.sinks.snapshots import SnapshotStore
 from stockloom.sinks.tables import AppendedTable, VersionedTable
 from stockloom.streaming.inbox import CATCH_UP, Inbox, checkpoint_of
 
-_COLUMNS = ("report_ts", "landed_ts", "pos", "sku", "warehouse", *stock.QUANTITIES)
+_COLUMNS = ("report_ts", "landed_ts", "pos", "sku", "warehouse", "available")
 _LEVELS_SCHEMA = "report_ts timestamp_ntz, sku string, ref_stock bigint"
 _ALERTS_SCHEMA = (
     "report_ts timestamp_ntz, sku string, alert string, previous_ref_stock bigint, ref_stock bigint"

@@ -141,24 +141,24 @@ class WorkbookWriter:
 
     def __init__(self):
         self.sheet_names: list[str] = []
-        self.row_count = 0
         self._packed = io.BytesIO()
-        self._archive = zipfile.ZipFile(self._packed, "w", zipfile.ZIP_DEFLATED)
+        self._archive = zipfile.ZipFile(self._packed, "w", zipfile.ZIP_DEFLATED, compresslevel=3)
 
     def add_sheet(
-        self, title: str, headers: Sequence[str], widths: Sequence[int], rows: Iterable[str]
+        self,
+        title: str,
+        headers: Sequence[str],
+        widths: Sequence[int],
+        row_count: int,
+        rows_xml: Iterable[str],
     ) -> None:
-        """Add a tab with a frozen, filterable header in row 1 and ``rows`` below it."""
+        """Add a tab with a frozen, filterable header in row 1 and the rows below it."""
         self.sheet_names.append(self._free_name(title))
-        last_row = 1
+        table = f"A1:{column_letters(len(headers))}{row_count + 1}"
         with self._open(f"xl/worksheets/sheet{len(self.sheet_names)}.xml") as sheet:
             sheet.write(_sheet_head(headers, widths))
-            for row in rows:
-                sheet.write(row)
-                last_row += 1
-            table = f"A1:{column_letters(len(headers))}{last_row}"
+            sheet.writelines(rows_xml)
             sheet.write(f'</sheetData><autoFilter ref="{table}"/></worksheet>')
-        self.row_count += last_row - 1
 
     def finish(self) -> bytes:
         for name, content in _frame(self.sheet_names).items():

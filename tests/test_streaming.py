@@ -96,6 +96,16 @@ def test_workbooks_are_ingested_exactly_once(spark, tmp_path, monkeypatch):
     assert readings.count() == sum(count for *_, count, _ in expected)
 
 
+def test_a_file_with_a_very_old_date_still_counts(spark, tmp_path):
+    source, inbox = write_tables(tmp_path / "in", TABLES), Inbox(str(tmp_path / "inbox"))
+    for part, modified in enumerate([1_700_000_000, 1_000_000_000]):
+        path = tmp_path / "inbox" / f"{part}.parquet"
+        write_table(path, "stock_rows", TABLES["stock_rows"][part::2])
+        os.utime(path, (modified, modified))
+        result = stream_current_stock(spark, source, tmp_path / "out", inbox)
+    assert_matches_sql(result, stream_current_stock, source)
+
+
 def test_reports_may_land_as_folders_of_many_files(spark, tmp_path):
     source, inbox = write_tables(tmp_path / "in", TABLES), Inbox(f"{tmp_path}/inbox/*")
     for number, rows in enumerate(whole_reports()):

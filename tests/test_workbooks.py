@@ -135,3 +135,15 @@ def test_a_sheet_too_large_to_parse_whole_is_read_to_its_end(spark):
     payload = make_workbook([[f"text {n}", n] for n in range(25_000)])
     rows = rows_of(scan(spark, payload).selectExpr("inline(rows)"))
     assert rows == [(n + 1, (f"text {n}", str(n))) for n in range(25_000)]
+
+
+def test_a_long_section_keeps_its_order_and_its_widest_value(spark, as_on_a_cluster):
+    columns = [
+        "'L' AS line", "1 AS line_order", "id AS rank", "repeat('x', id DIV 100) || id AS sku"
+    ]
+    sections = spark.range(1, 1201).repartition(5).selectExpr(*columns)
+    payload = workbook_per_section(sections, layouts.LINE_REPORT).first().payload
+    rows = list(read_workbook(payload)[1].items())[1:]
+    assert rows == [(n + 1, [str(n), "x" * (n // 100) + str(n)]) for n in range(1, 1201)]
+    sheet = zipfile.ZipFile(io.BytesIO(payload)).read("xl/worksheets/sheet1.xml")
+    assert b'width="18"' in sheet and b'<autoFilter ref="A1:B1201"/>' in sheet
