@@ -37,16 +37,26 @@ _OPTION_FORMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, and return the exit status."""
+    """Run one job. The exit status is 1 if it failed, was cancelled or had a feed refused."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("stockloom").setLevel(logging.INFO)
+    package_log, errors = logging.getLogger("stockloom"), _ErrorWatch()
+    package_log.setLevel(logging.INFO)
+    package_log.addHandler(errors)
     try:
         _run(build_session(f"stockloom {args.job.__name__}"), args)
     except StockloomError as error:
         log.error("%s", error)
-        return 1
-    return 0
+    finally:
+        package_log.removeHandler(errors)
+    return int(errors.seen)
+
+
+class _ErrorWatch(logging.Handler):
+    seen = False
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.seen |= record.levelno >= logging.ERROR
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -65,7 +75,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _inventory(spark: SparkSession, args: argparse.Namespace) -> Inventory:
-    settings = {"reference_warehouse": args.reference_warehouse, "run_date": args.run_date}
+    settings = {
+        "reference_warehouse": args.reference_warehouse,
+        "match_by_name": args.match_by_name,
+        "run_date": args.run_date,
+    }
     if args.input_format == "files":
         inventory = Inventory(spark, read_site_files(spark, args.input), **settings)
     else:
@@ -94,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--site", type=int, help="take the input tables from the raw files of this site")
     add("--run-date", type=date.fromisoformat, help="default: the date of the latest report")
     add("--reference-warehouse", default=REFERENCE_WAREHOUSE)
+    add("--match-by-name", action="store_true", help="take the first name that contains it")
     add("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
 
     parser = argparse.ArgumentParser(prog="stockloom", description="Warehouse stock jobs on Spark.")

@@ -35,7 +35,9 @@ class Inventory:
 
     ``source`` is a folder that holds ``<table>.<file_format>``, or a mapping from table name to any
     DataFrame. Tables are opened on first use, so a job needs only those that it reads. Jobs about
-    "today" use the latest report, or the latest one taken on ``run_date`` if that is given.
+    "today" use the latest report, or the latest one taken on ``run_date`` if that is given. With
+    ``match_by_name``, the reference warehouse is the first in that report whose name contains
+    ``reference_warehouse`` in any case.
     """
 
     def __init__(
@@ -44,12 +46,14 @@ class Inventory:
         source: str | PathLike | Mapping[str, DataFrame],
         *,
         reference_warehouse: str = stock.REFERENCE_WAREHOUSE,
+        match_by_name: bool = False,
         run_date: date | None = None,
         file_format: str = "parquet",
     ):
         self.spark = spark
-        self.reference_warehouse = reference_warehouse
         self.file_format = file_format
+        self._wanted_warehouse = reference_warehouse
+        self._match_by_name = match_by_name
         self._wanted_date = run_date
         given = isinstance(source, Mapping)
         self._folder = None if given else Folder(spark, source)
@@ -136,6 +140,12 @@ class Inventory:
         """The warehouses that have a reading in the latest report."""
         return Axis.of(self.latest_rows, "warehouse")
 
+    @_view
+    def reference_warehouse(self) -> str:
+        wanted = self._wanted_warehouse
+        names = self.warehouses.values if self._match_by_name else ()
+        return next((name for name in names if wanted.upper() in name.upper()), wanted)
+
     @_view
     def ref_stock(self) -> DataFrame:
         """Units available at the reference warehouse in the latest report, per code found there."""

@@ -1,27 +1,24 @@
-"""Choosing one row per key."""
+"""Choosing one row per key.
+
+In both forms every task reduces its own rows before the shuffle, so a key that holds most of a
+table costs no more than any other. Rows that tie must be copies.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockloom.functions.base import named, quoted
+from stockloom.operators.ranking import top_rows
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str = "pos") -> DataFrame:
-    """Keep each key's row with the least ``order``, a SQL expression. Tied rows must be copies.
-
-    This is an aggregation rather than a window: every task reduces its own rows before the shuffle,
-    so a key that holds most of the table costs no more than any other, and columns that nobody
-    uses later are never read.
-    """
-    return _pick(rows, keys, "min_by", order)
-
-
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Like :func:`first_per_key`, but the greatest ``order`` wins."""
-    return _pick(rows, keys, "max_by", order)
+def first_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep each key's row with the least ``pos``. If only numbers are kept, nothing is sorted."""
+    values = {c: f"min_by({quoted(c)}, pos)" for c in rows.columns if c not in keys}
+    return rows.groupBy(*keys).agg(*named(**values))
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], function: str, order: str) -> DataFrame:
-    values = {c: f"{function}({quoted(c)}, {order})" for c in rows.columns if c not in keys}
-    return rows.groupBy(*keys).agg(*named(**values))
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep each key's row that comes last when sorted by the SQL expressions in ``order``."""
+    return top_rows(rows, keys, [F.expr(value).desc() for value in order], 1).drop("rank")

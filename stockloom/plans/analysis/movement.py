@@ -107,9 +107,8 @@ def watchlist_replay(spark: SparkSession, source: Source) -> DataFrame:
     """
     inventory = Inventory.of(spark, source)
     reports = Axis.of(inventory.table("stock_rows"), "report_ts")
-    watched = inventory.special.select("sku").distinct().join(
-        inventory.products, "sku", "left_semi"
-    )
+    codes = inventory.special.select("sku").distinct()
+    watched = codes.join(inventory.products, "sku", "left_semi")
     replayed = reference_stock_by_report(
         watched, inventory.stock_rows, reports, inventory.reference_warehouse
     )

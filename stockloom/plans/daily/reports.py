@@ -87,7 +87,8 @@ def trend_report(
     series, dates = trend_series(inventory)
     rows = reports.trends(series, inventory.products, dates.array())
     folder = output_folder(spark, output_dir) / "trend_report"
-    return Report(folder, layouts.TREND_REPORT, dates, report_format).publish_and_read(rows)
+    layout = layouts.TREND_REPORT.naming(inventory.reference_warehouse)
+    return Report(folder, layout, dates, report_format).publish_and_read(rows)
 
 
 def trend_series(inventory: Inventory, daily: DataFrame | None = None) -> tuple[DataFrame, Axis]:
@@ -124,8 +125,8 @@ def line_report(
     inventory = Inventory.of(spark, source)
     rows = line_rows(listed_products(inventory), inventory.active_lines)
     folder = output_folder(spark, output_dir) / "line_report"
-    report = Report(folder, layouts.LINE_REPORT, file_format=report_format)
-    published = report.publish_and_read(rows)
+    layout = layouts.LINE_REPORT.naming(inventory.reference_warehouse)
+    published = Report(folder, layout, file_format=report_format).publish_and_read(rows)
     warn_of_empty_lines(inventory.active_lines, published)
     return published
 
@@ -160,8 +161,8 @@ def line_workbook_export(
     """
     inventory = Inventory.of(spark, source)
     rows = line_rows(listed_products(inventory), inventory.active_lines)
-    books = workbooks.workbook_per_section(rows, layouts.LINE_REPORT, page_size=rows_per_workbook)
-    files = materialize(books)
+    layout = layouts.LINE_REPORT.naming(inventory.reference_warehouse)
+    files = materialize(workbooks.workbook_per_section(rows, layout, page_size=rows_per_workbook))
     publish_files(files, output_folder(spark, output_dir) / "line_workbooks")
     warn_of_empty_lines(inventory.active_lines, files)
     return files.select("line", "workbook_no", "sheet_name", "row_count", "payload")
@@ -171,7 +172,7 @@ def line_workbook_export(
 def report_column_widths(spark: SparkSession, source: Source) -> DataFrame:
     """Work out the display width of every column in each section of the line report."""
     inventory = Inventory.of(spark, source)
-    layout = layouts.LINE_REPORT
+    layout = layouts.LINE_REPORT.naming(inventory.reference_warehouse)
     # The longest rank is the size of the section, so nothing needs ranking.
     longest = {
         header: "length(string(count(1)))" if column == "rank" else workbooks.longest(column)

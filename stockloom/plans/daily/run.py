@@ -135,6 +135,7 @@ class DailyJob:
             log.info("Input %s: %d rows", name, row_count)
 
     def _report(self, name: str, layout: layouts.Layout, axis: Axis | None = None) -> Report:
+        layout = layout.naming(self.inventory.reference_warehouse)
         return Report(self.output / name, layout, axis, self.report_format)
 
     def _publish_trend(self, today: DataFrame) -> Totals:

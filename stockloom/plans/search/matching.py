@@ -23,7 +23,7 @@ def unknown_code_matches(spark: SparkSession, source: Source, threshold: float =
     """
     inventory = Inventory.of(spark, source)
     rows = inventory.stock_rows.select("sku", "item_name", "report_ts", "pos")
-    described = last_per_key(rows, ["sku"], "struct(report_ts, -pos)")
+    described = last_per_key(rows, ["sku"], ["report_ts", "-pos"])
     unknown = described.join(inventory.products, "sku", "left_anti")
 
     def word_sets(texts: DataFrame, text: str) -> DataFrame:

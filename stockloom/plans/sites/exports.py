@@ -33,11 +33,10 @@ def site_line_workbooks(
     listed = products.join(first_per_key(inputs.general, [*SITE, "sku"]), [*SITE, "sku"])
     rows = reports.rank_sections(reports.line_sections(listed, inputs.lines, SITE), SITE)
 
-    books = materialize(workbook_per_site(rows, LINE_REPORT))
+    books = materialize(workbook_per_site(rows, LINE_REPORT.naming(inventory.reference_warehouse)))
     path = f"concat('site_id=', site_id, '/{LINE_WORKBOOK_NAME}') AS path"
-    publish_files(
-        books.selectExpr(path, "payload"), output_folder(spark, output_dir) / "site_reports"
-    )
+    folder = output_folder(spark, output_dir) / "site_reports"
+    publish_files(books.selectExpr(path, "payload"), folder)
     return books
 
 

@@ -131,7 +131,7 @@ class SiteRun:
         return self._publish_feed("site_nested_feed", records.join(refused, SITE, "left_anti"))
 
     def _publish(self, name: str, layout: layouts.Layout, rows: DataFrame) -> Totals:
-        report = Report(self.output / name, layout, scope=SITE)
+        report = Report(self.output / name, layout.naming(self._warehouse), scope=SITE)
         replaced = self.inputs.running if layout.publish_empty else rows
         return report.publish(_keeping_other_sites(rows, report, replaced), stock="0")
 

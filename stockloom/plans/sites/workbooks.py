@@ -108,7 +108,7 @@ def master_upsert(spark: SparkSession, source: Source, output_dir: OutputDir = N
     inventory, output = Inventory.of(spark, source), output_folder(spark, output_dir)
     sheets = _read_and_list_rejects(inventory, output / "rejected_masters", "master")
     landed = clean_master(workbooks.sheet_table(sheets, "master"), junk=None)
-    incoming = last_per_key(landed, ["sku"], "struct(landed_ts, file_id, -pos)")
+    incoming = last_per_key(landed, ["sku"], ["landed_ts", "file_id", "-pos"])
 
     products = inventory.products.select(*PRODUCT_FIELDS)
     table = KeyedTable(output / "products", products.schema, ["sku"])

@@ -89,9 +89,10 @@ def partitioned_report_sink(
     spark: SparkSession, source: Source, output_dir: OutputDir = None
 ) -> DataFrame:
     """Publish the line report as CSV, and total what the folder of each section holds."""
-    output = output_folder(spark, output_dir)
-    rows = daily.line_report(spark, source, output.path, "csv")
-    files = Report(output / "line_report", layouts.LINE_REPORT, file_format="csv")
+    inventory, output = Inventory.of(spark, source), output_folder(spark, output_dir)
+    rows = daily.line_report(spark, inventory, output.path, "csv")
+    layout = layouts.LINE_REPORT.naming(inventory.reference_warehouse)
+    files = Report(output / "line_report", layout, file_format="csv")
     totals = named(row_count="count(1)", last_rank="max(rank)", stock_sum="sum(ref_stock)")
     return files.read(rows.schema).groupBy("line", "line_order").agg(*totals)
 

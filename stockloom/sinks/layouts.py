@@ -1,7 +1,10 @@
 """How each table is shown to its readers: headings, row order and sheet names."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
+
+from stockloom.operators.stock import REFERENCE_WAREHOUSE
 
 
 @dataclass(frozen=True)
@@ -23,6 +26,12 @@ class Layout:
     for_people: bool = True
     publish_empty: bool = True
 
+    def naming(self, warehouse: str) -> Self:
+        """This layout with another reference warehouse in its title and headings."""
+        usual = REFERENCE_WAREHOUSE
+        labels = {column: label.replace(usual, warehouse) for column, label in self.labels.items()}
+        return replace(self, title=self.title.replace(usual, warehouse), labels=labels)
+
 
 # The headings, sheet names and widths below are those that the reports' readers work with.
 

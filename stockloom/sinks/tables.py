@@ -150,15 +150,17 @@ class AppendedTable(_NumberedParts):
 class KeyedTable(_NumberedParts):
     """A table with one row per key, where an upsert writes only the rows that it changes.
 
-    Of a key's rows, the one with the greatest ``newest`` counts. That is a SQL expression, by
+    Of a key's rows, the one that sorts last by ``newest`` counts. Those are SQL expressions, by
     default the number of the upsert. The first upsert and then every ``fold_every``-th write the
-    whole table, so a read never combines more parts than that.
+    whole table, so a read never combines more parts than that, and earlier parts may be expired.
     """
 
     label = "upsert"
     fold_every = 8
 
-    def __init__(self, folder: Folder, schema: Schema, keys: Sequence[str], newest: str = label):
+    def __init__(
+        self, folder: Folder, schema: Schema, keys: Sequence[str], newest: Sequence[str] = (label,)
+    ):
         super().__init__(folder)
         self.schema = as_struct(schema)
         self.keys = keys
@@ -166,7 +168,7 @@ class KeyedTable(_NumberedParts):
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or update ``changes``, which hold each key at most once."""
-        number = len(self.numbers())
+        number = max(self.numbers(), default=-1) + 1
         rows = changes.select(*self.schema.names)
         if number and number % self.fold_every == 0:
             incoming = rows.selectExpr("*", f"{number} AS {self.label}")

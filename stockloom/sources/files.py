@@ -6,7 +6,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.operators.ranking import top_rows
+from stockloom.operators.dedupe import last_per_key
 
 
 def read_site_files(spark: SparkSession, folder: str | PathLike) -> dict[str, DataFrame]:
@@ -38,5 +38,4 @@ def _files(spark: SparkSession, folder: str | PathLike, pattern: str) -> DataFra
 
 def newest_files(files: DataFrame, by: Sequence[str]) -> DataFrame:
     """One file per group: the one with the greatest name, and of those the last to land."""
-    order = [F.desc("file_name"), F.desc("landed_ts"), F.desc("file_id")]
-    return top_rows(files, by, order, 1).drop("rank")
+    return last_per_key(files, by, ["file_name", "landed_ts", "file_id"])

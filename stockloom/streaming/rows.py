@@ -34,7 +34,7 @@ def stream_current_stock(
     reading the table, and neither a late report nor a replay can undo a newer reading.
     """
     inventory, output = Inventory.of(spark, source), output_folder(spark, output_dir)
-    keys, newest = ["sku", "warehouse"], "struct(report_ts, -pos)"
+    keys, newest = ["sku", "warehouse"], ["report_ts", "-pos"]
     table = KeyedTable(output / "current_stock", _READINGS_SCHEMA, keys, newest)
 
     def upsert_newest(batch: DataFrame, _number: int) -> None:

@@ -9,7 +9,15 @@ from stockloom.cli import main
 from stockloom.jobs import all_jobs
 from stockloom.sources.tables import TABLES
 from tests.comparison import current_version, rows_of
-from tests.samples import SHOP, site_files, write_site_folders, write_tables
+from tests.samples import (
+    MORNING,
+    SHOP,
+    numbered,
+    report,
+    site_files,
+    write_site_folders,
+    write_tables,
+)
 from tests.spreadsheets import read_workbook
 
 
@@ -66,3 +74,16 @@ def test_from_one_sites_raw_files_to_workbooks(tmp_path):
 def test_a_missing_input_ends_with_an_error_status(tmp_path, caplog):
     assert run("daily_run", tmp_path, tmp_path / "out") == 1
     assert "stock_rows is missing" in caplog.text
+
+
+def test_a_refused_feed_ends_with_an_error_status(tmp_path):
+    nameless = {"product_master": numbered(("A1", None, "ESCRITURA"))}
+    assert run("nested_feed", write_tables(tmp_path / "in", SHOP | nameless), tmp_path / "out") == 1
+
+
+def test_the_reference_warehouse_can_be_found_by_part_of_its_name(spark, tmp_path):
+    rows = report(MORNING, ("A1", "Almacén Ves", "3", "0", "3"), ("A1", "VES 2", "9", "0", "9"))
+    source = write_tables(tmp_path / "in", SHOP | {"stock_rows": rows})
+    assert run("line_report", source, tmp_path, "--match-by-name") == 0
+    written = spark.read.parquet(str(current_version(tmp_path / "line_report")))
+    assert ("A1", 3) in rows_of(written, "Código", "Stock Almacén Ves")

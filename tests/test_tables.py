@@ -1,5 +1,6 @@
 """Output tables change whole or not at all."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -43,7 +44,7 @@ def test_a_replayed_batch_is_appended_once(spark, folder):
     assert rows_of(table.read(STOCK)) == [("A", 0), ("B", 1)]
 
 
-def test_upserts_survive_folding(spark, folder, monkeypatch):
+def test_upserts_survive_folding_and_expiry(spark, folder, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "fold_every", 3)
     table, expected = KeyedTable(folder, STOCK, ["sku"]), {}
     for number in range(8):
@@ -52,6 +53,13 @@ def test_upserts_survive_folding(spark, folder, monkeypatch):
         expected |= changes
         assert rows_of(table.read()) == sorted(expected.items())
 
+    shutil.copytree(
+        folder.path, tmp_path / "expired", ignore=shutil.ignore_patterns("upsert=*[0-5]")
+    )
+    shortened = KeyedTable(Folder(spark, tmp_path / "expired"), STOCK, ["sku"])
+    shortened.upsert(local_table(spark, [("always", 1)], STOCK))
+    assert rows_of(shortened.read()) == sorted((expected | {"always": 1}).items())
+
 
 def test_a_day_is_stored_whole_and_only_once(spark, folder):
     store, morning = SnapshotStore(folder), datetime(2024, 1, 8, 8)
