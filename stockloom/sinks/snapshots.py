@@ -59,7 +59,9 @@ class SnapshotStore:
         rows, totals = counted(_as_stored(taken).drop("snapshot_date"), "stock")
         with self.folder.staging() as staged:
             self._write_day(rows, staged)
-            staged.move_to(_day_folder(self.folder, day))
+            # An empty day would pass for stored, and keep a later run from saving a real one.
+            if totals().row_count:
+                staged.move_to(_day_folder(self.folder, day))
         return totals()
 
     def _write_day(self, rows: DataFrame, staged: Folder) -> None:

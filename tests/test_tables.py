@@ -65,6 +65,7 @@ def test_a_day_is_stored_whole_and_only_once(spark, folder):
     store, morning = SnapshotStore(folder), datetime(2024, 1, 8, 8)
     with pytest.raises(Exception, match="disk full"):
         store.save(failing_halfway(spark), morning)
+    assert store.save(local_table(spark, [], STOCK), morning) == (0, 0)
     assert store.days() == [] and rows_of(store.read()) == []
 
     assert store.save(local_table(spark, [("A", 1)], STOCK), morning) == (1, 1)
