@@ -93,9 +93,8 @@ class WideForm:
         flat = []
         for field in schema:
             if not self._follows_axis(field):
-                flat.append(
-                    (quoted(field.name), labels.get(field.name, field.name), field.dataType)
-                )
+                label = labels.get(field.name, field.name)
+                flat.append((quoted(field.name), label, field.dataType))
                 continue
             for place, value in enumerate(axis.values):
                 for measure in field.dataType.elementType[1:]:

@@ -60,7 +60,11 @@ def transfer_candidates(spark: SparkSession, source: Source) -> DataFrame:
         with_catalog_entry(products, inventory.catalog_entries)
         .withColumn("units_per_box", F.expr("greatest(units_per_box, 1)"))
         .selectExpr(
-            *("sku", "ref_stock", "from_warehouse", "available", "units_per_box"),
+            "sku",
+            "ref_stock",
+            "from_warehouse",
+            "available",
+            "units_per_box",
             "available DIV units_per_box AS boxes",
             "available % units_per_box AS loose_units",
             "available_elsewhere",
@@ -117,7 +121,9 @@ def watchlist_replay(spark: SparkSession, source: Source) -> DataFrame:
         replayed.selectExpr("*", "to_date(report_ts) - 1 AS snapshot_date")
         .join(points_of(inventory.entries.where(is_eve)), ["snapshot_date", "sku"], "left")
         .selectExpr(
-            *("report_ts", "sku", "ref_stock"),
+            "report_ts",
+            "sku",
+            "ref_stock",
             "coalesce(stock, 0) AS stock_1d",
             "stock IS NOT NULL AS has_1d",
             "ref_stock - coalesce(stock, 0) AS delta_1d",

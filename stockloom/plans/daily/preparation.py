@@ -76,9 +76,8 @@ def reference_warehouse_by_name(spark: SparkSession, source: Source) -> DataFram
     wanted = inventory.reference_warehouse.upper()
     matching = F.when(F.upper("warehouse").contains(wanted), F.col("warehouse"))
     mentioned = inventory.stock_rows.select("report_ts", "warehouse").distinct()
-    choices = broadcast_if_small(
-        mentioned.groupBy("report_ts").agg(F.min(matching).alias("choice"))
-    )
+    first_matches = mentioned.groupBy("report_ts").agg(F.min(matching).alias("choice"))
+    choices = broadcast_if_small(first_matches)
     _warn_of_reports(choices.where("choice IS NULL"), f"*{wanted}*")
 
     first_there = "min_by(available, if(warehouse = choice, pos, NULL))"

@@ -77,7 +77,9 @@ def unusual_stock_drops(
         with_moves(Inventory.of(spark, source).points)
         .where("move < 0 AND move_days = 1")
         .selectExpr(
-            *("sku", "snapshot_date", "-move AS drop_units"),
+            "sku",
+            "snapshot_date",
+            "-move AS drop_units",
             "median(-move) OVER (PARTITION BY sku) AS median_drop",
             "count(1) OVER (PARTITION BY sku) AS drops",
         )

@@ -7,6 +7,7 @@ from stockloom.functions.base import named
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
 from stockloom.operators import stock
+from stockloom.operators.dedupe import last_per_key
 from stockloom.runtime import OutputDir, output_folder
 from stockloom.sinks.tables import VersionedTable
 
@@ -29,15 +30,16 @@ def stock_row_quarantine(
         "report_ts", "pos", *raw_values, *named(**checks, **junk_checks)
     )
 
-    # Winners are looked up by position, which is unique, and not by code, which can be hot.
+    # Winners are looked up by position, which is unique once copies are gone. A code can be hot.
+    position = ["pos", "report_ts"]
     winners = inventory.readings.selectExpr("report_ts", "pos", "true AS wins")
     problems = [*checks, "repeat", *junk_checks]
     found = ", ".join(f"if({problem}, '{problem}', NULL)" for problem in problems)
     quarantined = (
-        checked.join(winners, ["report_ts", "pos"], "left")
+        last_per_key(checked, position, ["pos"])
+        .join(winners, position, "left")
         .selectExpr("*", "wins IS NULL AND NOT no_code AND NOT no_warehouse AS repeat")
         .where(" OR ".join(problems))
-        .distinct()
         .selectExpr("report_ts", "pos", *raw_values, f"array_compact(array({found})) AS problems")
     )
     return VersionedTable(output_folder(spark, output_dir) / "quarantine").replace(quarantined)

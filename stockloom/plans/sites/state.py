@@ -54,10 +54,10 @@ class SiteHistory:
         parsed = state_files.parse_snapshot_files(new_files)
         stored = self._stored_days().selectExpr("*", "'The day is stored already' AS taken")
         checked = parsed.join(stored, _SITE_DAY, "left")
-        ledger = checked.selectExpr(
-            *_SITE_DAY, "file_id", "file_name", "nvl(cause, taken) AS cause"
-        )
-        self._append(state_files.snapshot_entries(checked.where("taken IS NULL")), ledger)
+        cause = "coalesce(cause, taken) AS cause"
+        ledger = checked.selectExpr(*_SITE_DAY, "file_id", "file_name", cause)
+        entries = state_files.snapshot_entries(checked.where("taken IS NULL"))
+        self._append(entries.hint("rebalance", "snapshot_date"), ledger)
 
     def save(self, products: DataFrame, run_dates: DataFrame) -> Totals:
         """Store each site's ``ref_stock`` under its ``run_date``, unless it has that day."""
@@ -72,6 +72,6 @@ class SiteHistory:
         return self.ledger().where("cause IS NULL").select(*_SITE_DAY)
 
     def _append(self, rows: DataFrame, ledger: DataFrame) -> Totals:
-        added, totals = counted(rows.hint("rebalance", "snapshot_date"), "stock")
+        added, totals = counted(rows, "stock")
         self.table.append(added, ["snapshot_date"], ledger)
         return totals()

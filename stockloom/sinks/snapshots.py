@@ -73,12 +73,13 @@ class SnapshotStore:
 
     def import_entries(self, entries: DataFrame) -> Totals:
         """Take over the days of an outside history that the store lacks, and total them."""
-        return self._add_days(daily_stock(entries).withColumn("report_ts", local_time(None)))
+        rows = daily_stock(entries).withColumn("report_ts", local_time(None))
+        # Otherwise every task would write a file for each of very many days. Spark splits a day
+        # that is too large for one task.
+        return self._add_days(rows.hint("rebalance", "snapshot_date"))
 
     def _add_days(self, rows: DataFrame) -> Totals:
-        # Rebalancing gathers small days into one file each, and splits large ones over many tasks.
-        missing = rows.where(self.lacks("snapshot_date")).hint("rebalance", "snapshot_date")
-        added, totals = counted(missing, "stock")
+        added, totals = counted(rows.where(self.lacks("snapshot_date")), "stock")
         with self.folder.staging() as staged:
             added.write.partitionBy("snapshot_date").parquet(staged.path)
             for day in SnapshotStore(staged).days():

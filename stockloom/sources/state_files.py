@@ -49,9 +49,8 @@ def previous_run_entries(files: DataFrame) -> DataFrame:
 
 def snapshot_files(files: DataFrame) -> DataFrame:
     """The files that may be snapshots: all but the previous-run state, each name once per site."""
-    return newest_files(
-        files.where(F.col("file_name") != PREVIOUS_RUN_FILE), ["site_id", "file_name"]
-    )
+    candidates = files.where(F.col("file_name") != PREVIOUS_RUN_FILE)
+    return newest_files(candidates, ["site_id", "file_name"])
 
 
 def parse_snapshot_files(files: DataFrame) -> DataFrame:

@@ -165,7 +165,13 @@ def file_statuses(sheets: DataFrame) -> DataFrame:
     header_row = f"if(kind = 'stock', {STOCK_HEADER_ROW}, 1)"
     below_header = f"row_count - size(filter(rows, r -> r.row_no <= {header_row}))"
     return sheets.where("chunk = 0").selectExpr(
-        *("file_id", "site_id", "kind", "file_name", "landed_ts", "status", "cause"),
+        "file_id",
+        "site_id",
+        "kind",
+        "file_name",
+        "landed_ts",
+        "status",
+        "cause",
         f"if(status = 'ok', {below_header}, NULL) AS data_rows",
     )
 

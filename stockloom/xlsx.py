@@ -1,6 +1,6 @@
 """Opening and packing a single ``.xlsx`` file, which is a zip archive of XML parts (ECMA-376).
 
-This runs inside Spark tasks, one file at a time, and uses the standard library only.
+This runs inside Spark tasks, one file at a time, and needs no spreadsheet library.
 """
 
 import io
@@ -48,7 +48,7 @@ _MEDIA = "application/vnd.openxmlformats"
 
 
 def first_sheet_rows(payload: bytes) -> Iterator[tuple[int, list[str | None]]]:
-    """Yield the number and the cells of every row of the first tab that is not empty.
+    """Yield the number and the cells of every non-empty row of the first tab.
 
     Cells run from column A to the last one with a value. Numbers keep their stored text.
     """
