@@ -9,6 +9,7 @@ from stockloom.runtime import parallelism
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
+MIN_SHARDS = 64
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -61,5 +62,5 @@ def with_group_totals(
 
 
 def _sharded(rows: DataFrame, spread_by: str) -> DataFrame:
-    shards = 4 * parallelism(rows.sparkSession)
+    shards = max(4 * parallelism(rows.sparkSession), MIN_SHARDS)
     return rows.withColumn("_shard", F.expr(f"pmod(xxhash64({spread_by}), {shards})"))

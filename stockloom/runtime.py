@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise StockloomError("Set spark.checkpoint.dir to a folder shared by all executors")
         path = tempfile.mkdtemp(prefix="stockloom-")
     if not context.getCheckpointDir():
@@ -53,9 +53,15 @@ def materialize_as_table(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many pieces keep the whole cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """How many pieces keep all cores busy, including those of a cluster that is still growing."""
+    cores = spark.sparkContext.defaultParallelism
+    if _is_single_machine(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def gather(spark: SparkSession, *actions: Callable) -> list:

@@ -17,6 +17,7 @@ from stockloom import xlsx
 from stockloom.functions.base import named
 from stockloom.functions.text import strip
 from stockloom.operators.master import PRODUCT_FIELDS, REQUIRED_FIELDS
+from stockloom.runtime import parallelism
 
 # The file name of each kind of workbook, as a regular expression.
 FILE_NAMES = {
@@ -122,7 +123,10 @@ def open_workbooks(files: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> Da
                     yield pa.record_batch(columns, names=details.schema.names + _SHEET.names)
 
     schema = StructType([*files.drop("payload").schema, *from_arrow_schema(_SHEET)])
-    return files.hint("rebalance", "file_id").mapInArrow(open_all, schema)
+    # Left to itself, Spark sizes tasks by bytes and gives all the zipped files to very few. Hashing
+    # the id once more keeps it from reusing an earlier shuffle that was sized that way.
+    dealt = files.repartition(parallelism(files.sparkSession), F.xxhash64("file_id"))
+    return dealt.mapInArrow(open_all, schema)
 
 
 def check_workbooks(sheets: DataFrame) -> DataFrame:
