@@ -1,23 +1,29 @@
 """Connected components of a graph of any size and shape."""
 
-import itertools
+import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from stockloom.functions.base import named
 from stockloom.operators.skew import with_group_totals
 from stockloom.runtime import materialize_as_table
 
+# Code for executors travels with its tasks, so the library need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINKS_PER_PIECE = 1_000_000
 
 
 def connected_components(links: DataFrame, links_per_piece: int = LINKS_PER_PIECE) -> DataFrame:
     """Map each ``node`` to the ``root`` of its component, the least node in it.
 
-    ``links`` has the text columns ``node`` and ``root``, with the lesser end as ``root``. Roots
-    get no row of their own.
+    ``links`` has the columns ``node`` and ``root``, both text or both integers, with the lesser end
+    as ``root``. Roots get no row of their own.
 
     Each pass first merges whatever links a task happens to hold, and then applies the large-star
     and small-star steps of Kiveris et al. (SoCC 2014), which shorten even a single long chain
@@ -56,28 +62,32 @@ def _all_point_to_roots(links: DataFrame) -> bool:
 
 
 def _merge_within_tasks(links: DataFrame, links_per_piece: int) -> DataFrame:
-    """Replace each piece of at most ``links_per_piece`` links by one star per part it connects."""
-
-    def stars(piece: tuple[tuple[str, str], ...]) -> pa.RecordBatch:
-        parent: dict[str, str] = {}
-
-        def find(node: str) -> str:
-            while (above := parent.get(node)) is not None:
-                parent[node] = parent.get(above, above)
-                node = parent[node]
-            return node
-
-        for ends in piece:
-            low, high = sorted(map(find, ends))
-            if low != high:
-                parent[high] = low
-        return pa.record_batch({"node": list(parent), "root": [find(node) for node in parent]})
+    """Replace each piece of about ``links_per_piece`` links by one star per part it connects."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (
-            pair for batch in batches for pair in zip(*batch.to_pydict().values(), strict=True)
-        )
-        while piece := tuple(itertools.islice(pairs, links_per_piece)):
-            yield stars(piece)
-
-    return links.select("node", "root").mapInArrow(merge, "node string, root string")
+        piece: list[pa.RecordBatch] = []
+        for batch in batches:
+            for start in range(0, batch.num_rows, links_per_piece):
+                piece.append(batch.slice(start, links_per_piece))
+                if sum(map(len, piece)) >= links_per_piece:
+                    yield spanning_stars(*pa.concat_batches(piece).columns)
+                    piece = []
+        if piece:
+            yield spanning_stars(*pa.concat_batches(piece).columns)
+
+    ends = links.select("node", "root")
+    return ends.mapInArrow(merge, ends.schema)
+
+
+def spanning_stars(one_end: pa.Array, other_end: pa.Array) -> pa.RecordBatch:
+    """The fewest links that connect the same nodes: each ``node`` to its part's least, ``root``."""
+    nodes = pc.unique(pa.concat_arrays([one_end, other_end])).sort()
+    left, right = (pc.index_in(end, nodes).to_numpy() for end in (one_end, other_end))
+    root = np.arange(len(nodes))
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while ((above := root[root]) != root).any():
+            root = above
+    linked = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.record_batch({"node": nodes.take(linked), "root": nodes.take(root[linked])})

@@ -12,23 +12,34 @@ MAX_BROADCAST_BYTES = 32 << 20
 MIN_SHARDS = 64
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Compute a lookup table once and mark it for broadcast, provided it proves to be small.
 
     Spark cannot tell that an aggregate of a huge table, such as the list of reports, is tiny, and
     would shuffle the other side on a handful of keys. A table over the limits comes back unchanged,
     for an ordinary join.
     """
+    max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
     head = rows.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
         return rows
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join on keys that may be hot: by broadcast if ``lookup`` proves small, else in shards."""
+    small = broadcast_if_small(lookup)
+    if small is lookup:
+        return sharded_join(rows, lookup, keys, spread_by, how)
+    return rows.join(small, list(keys), how)
+
+
 def sharded_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to ``lookup``; ``how`` is ``inner`` or ``left``.
+    """Join ``rows``, in which a key may be hot, to ``lookup``: inner, left or left semi.
 
     A key's rows are cut into shards by a hash of ``spread_by``, which should vary within the key.
     Lookup rows are copied only to the shards that their key really occupies, so the many keys with
