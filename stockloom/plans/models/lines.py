@@ -7,14 +7,12 @@ from stockloom.functions.base import named
 from stockloom.functions.text import word_set
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
-from stockloom.operators.ranking import top_rows
 from stockloom.operators.skew import sharded_join
 from stockloom.runtime import materialize
 
 # Every fifth labelled product is kept from the model, to show how well it does on unseen names.
 _SPLIT = """CASE WHEN coalesce(line, '') = '' THEN 'unlabelled'
                  WHEN pos % 5 = 0 THEN 'test' ELSE 'train' END"""
-LINES_PER_WORD = 3
 
 
 @job
@@ -44,7 +42,7 @@ def line_classifier(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def word_votes(train: DataFrame) -> DataFrame:
-    """The ``weight`` with which each ``word`` votes for each of its most frequent lines.
+    """The ``weight`` with which each ``word`` votes for each line in which it was seen.
 
     It is the cube of the line's share among the word's uses, so one telling noun outweighs any
     number of colours and sizes that occur everywhere. One use is added to the total to damp words
@@ -52,5 +50,4 @@ def word_votes(train: DataFrame) -> DataFrame:
     """
     uses = train.selectExpr("line", "explode(words) AS word").groupBy("word", "line").count()
     share = "count / (1 + sum(count) OVER (PARTITION BY word))"
-    weighted = uses.selectExpr("word", "line", f"bigint(1e9 * pow({share}, 3)) AS weight")
-    return top_rows(weighted, ["word"], [F.desc("weight"), "line"], LINES_PER_WORD).drop("rank")
+    return uses.selectExpr("word", "line", f"bigint(1e9 * pow({share}, 3)) AS weight")
