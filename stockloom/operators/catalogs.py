@@ -9,6 +9,7 @@ from stockloom.functions.base import named, quoted
 from stockloom.functions.numbers import to_quantity
 from stockloom.functions.text import clean_code, non_blank
 from stockloom.operators.columns import ensure_columns, require_columns, with_clean_key
+from stockloom.operators.skew import lookup_join
 
 CATALOG_DEFAULTS = {"sort_order": 0, "units_per_box": 1}
 # An entry in the list of lines that stands for the watchlist and not for a product line.
@@ -80,4 +81,13 @@ def active_lines_of(raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def on_active_lines(products: DataFrame, lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The products whose line is exactly one of ``lines``."""
-    return products.join(lines, [*scope, "line"], "left_semi")
+    return join_lines(products, lines, scope, "left_semi")
+
+
+def join_lines(
+    products: DataFrame, lines: DataFrame, scope: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """Join on ``line``, a hot key unless a ``scope``, such as the site, cuts it up."""
+    if scope:
+        return products.join(lines, [*scope, "line"], how)
+    return lookup_join(products, lines, ["line"], "sku", how)

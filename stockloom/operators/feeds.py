@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.text import search_keywords
-from stockloom.operators.catalogs import on_active_lines
+from stockloom.operators.catalogs import join_lines, on_active_lines
 from stockloom.operators.master import PRODUCT_FIELDS
 from stockloom.operators.stock import every_warehouse
 
@@ -31,7 +31,7 @@ def with_feed_membership(
 ) -> DataFrame:
     """Add ``in_feed``: true for watched products, and for general ones on an active line."""
     return (
-        products.join(lines, [*scope, "line"], "left")
+        join_lines(products, lines, scope, "left")
         .withColumn("in_feed", F.expr("in_special OR (in_general AND line_order IS NOT NULL)"))
         .drop("line_order")
     )

@@ -1,6 +1,7 @@
 """Joins and group totals that hold up when one key owns much of a table."""
 
 from collections.abc import Sequence
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
 MIN_SHARDS = 64
 
+_PROVEN_SMALL: WeakSet[DataFrame] = WeakSet()
+
 
 def broadcast_if_small(rows: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Compute a lookup table once and mark it for broadcast, provided it proves to be small.
@@ -23,17 +26,26 @@ def broadcast_if_small(rows: DataFrame, max_rows: int | None = None) -> DataFram
     head = rows.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
         return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    small = F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    _PROVEN_SMALL.add(small)
+    return small
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join on keys that may be hot: by broadcast if ``lookup`` proves small, else in shards."""
-    small = broadcast_if_small(lookup)
-    if small is lookup:
-        return sharded_join(rows, lookup, keys, spread_by, how)
-    return rows.join(small, list(keys), how)
+    checked = lookup if lookup in _PROVEN_SMALL else broadcast_if_small(lookup)
+    if checked in _PROVEN_SMALL:
+        return rows.join(checked, list(keys), how)
+    return sharded_join(rows, lookup, keys, spread_by, how)
+
+
+def for_each(rows: DataFrame, items: DataFrame, spread_by: str) -> DataFrame:
+    """Repeat every row for each of ``items``, in even shards, however long either table is."""
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(_shard_count(rows) - 1).cast("long")))
+    copies = items.withColumn("_shard", every_shard)
+    return _sharded(rows, spread_by).join(copies, "_shard").select(*items.columns, *rows.columns)
 
 
 def sharded_join(
@@ -73,5 +85,8 @@ def with_group_totals(
 
 
 def _sharded(rows: DataFrame, spread_by: str) -> DataFrame:
-    shards = max(4 * parallelism(rows.sparkSession), MIN_SHARDS)
-    return rows.withColumn("_shard", F.expr(f"pmod(xxhash64({spread_by}), {shards})"))
+    return rows.withColumn("_shard", F.expr(f"pmod(xxhash64({spread_by}), {_shard_count(rows)})"))
+
+
+def _shard_count(rows: DataFrame) -> int:
+    return max(4 * parallelism(rows.sparkSession), MIN_SHARDS)

@@ -13,7 +13,7 @@ from stockloom.operators.catalogs import on_active_lines
 from stockloom.operators.consolidation import with_stock
 from stockloom.operators.feeds import product_keywords
 from stockloom.operators.ranking import top_rows
-from stockloom.operators.skew import broadcast_if_small, with_group_totals
+from stockloom.operators.skew import lookup_join, with_group_totals
 from stockloom.runtime import OutputDir, local_table, output_folder
 from stockloom.sinks.tables import VersionedTable
 
@@ -40,8 +40,7 @@ def keyword_search(
     texts = local_table(spark, list(zip(dict.fromkeys(searches))), "search_text string")
     terms = texts.select("search_text", F.explode(word_set("search_text")).alias("keyword"))
     matches = (
-        _postings(inventory)
-        .join(broadcast_if_small(terms), "keyword")
+        lookup_join(_postings(inventory), terms, ["keyword"], "sku")
         .groupBy("search_text", "sku")
         .agg(*named(matched_words="int(count(1))"))
     )
