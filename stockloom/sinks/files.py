@@ -1,16 +1,23 @@
 """Writing ready-made files, such as workbooks, under names of our own choosing."""
 
 import posixpath
+import sys
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from stockloom.folders import Folder
 from stockloom.sinks.tables import VersionedTable
 
+# Code for executors travels with its tasks, so the library need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def publish_files(files: DataFrame, folder: Folder) -> None:
     """Replace the set of files in a versioned folder."""
@@ -20,23 +27,31 @@ def publish_files(files: DataFrame, folder: Folder) -> None:
 
 
 def write_files(files: DataFrame, staged: Folder) -> None:
-    """Have the executors write each ``payload`` to its relative ``path`` in a staging folder.
-
-    A file gets its name only when it is complete, so a task can be retried or lost halfway.
-    """
+    """Have the executors write each ``payload`` to its relative ``path`` in a staging folder."""
     staged.create()
     uri = staged.uri
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for path, payload in zip(batch["path"], batch["payload"], strict=True):
-                unfinished, target = f"{root}/_{uuid.uuid4().hex}", f"{root}/{path.as_py()}"
-                with file_system.open_output_stream(unfinished) as stream:
+                with new_file(uri, path.as_py()) as stream:
                     stream.write(payload.as_buffer())
-                file_system.create_dir(posixpath.dirname(target))
-                file_system.move(unfinished, target)
             yield batch.select(["path"])
 
-    saved = files.select("path", "payload").mapInArrow(save, "path string")
-    saved.write.format("noop").mode("append").save()
+    run_to_end(files.select("path", "payload").mapInArrow(save, "path string"))
+
+
+@contextmanager
+def new_file(folder_uri: str, path: str) -> Iterator[BinaryIO]:
+    """In a task, a file that gets its name only when complete, so the task can be lost halfway."""
+    file_system, root = FileSystem.from_uri(folder_uri)
+    unfinished, target = f"{root}/_{uuid.uuid4().hex}", f"{root}/{path}"
+    with file_system.open_output_stream(unfinished) as stream:
+        yield stream
+    file_system.create_dir(posixpath.dirname(target))
+    file_system.move(unfinished, target)
+
+
+def run_to_end(rows: DataFrame) -> None:
+    """Compute rows only for the files that their tasks write."""
+    rows.write.format("noop").mode("append").save()

@@ -7,9 +7,8 @@ from pyspark.sql.types import StructType
 
 from stockloom.folders import Folder
 from stockloom.operators.axes import Axis, WideForm
-from stockloom.runtime import local_table
+from stockloom.runtime import local_table, materialize
 from stockloom.sinks import workbooks
-from stockloom.sinks.files import write_files
 from stockloom.sinks.layouts import Layout
 from stockloom.sinks.tables import Totals, VersionedTable, counted, totals_of
 
@@ -61,8 +60,10 @@ class Report:
     def publish_and_read(self, rows: DataFrame) -> DataFrame:
         """Replace the report and return its rows in the shape that they were given in.
 
-        Parquet is read back, which spares computing the rows again. Other formats lose types.
+        Parquet is read back, which spares computing the rows again. Other formats lose types, so
+        for those the rows are saved first.
         """
+        rows = rows if self.file_format == "parquet" else materialize(rows)
         written = self.publish(rows, stock="0")
         shown = rows.drop(*self.layout.hidden)
         if self.file_format != "parquet" or not written.row_count:
@@ -97,5 +98,5 @@ class Report:
     def _write_workbooks(self, rows: DataFrame, stock: str, staged: Folder) -> Totals:
         ranked = workbooks.in_sections(rows, self.layout)
         shown = ranked.drop(*self.layout.hidden)
-        write_files(workbooks.workbook_per_section(shown, self.layout, self.axis), staged)
+        workbooks.write_workbooks(shown, self.layout, self.axis, staged)
         return totals_of(ranked, stock)

@@ -4,28 +4,32 @@ Spark numbers the rows, deals them into workbooks and renders their XML; Python
 workbook takes a million rows at most, which bounds the work of one task however long a report is.
 """
 
+import io
 import itertools
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import nullcontext
 from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, NumericType, StructType
+from pyspark.sql.types import NumericType, StructType
 
 from stockloom import xlsx
+from stockloom.folders import Folder
 from stockloom.functions.base import named
 from stockloom.operators.axes import Axis, WideForm
 from stockloom.operators.ranking import rank_rows
 from stockloom.runtime import as_struct
+from stockloom.sinks.files import new_file, run_to_end
 from stockloom.sinks.layouts import Layout
 
 ROWS_PER_WORKBOOK = xlsx.MAX_SHEET_ROWS - 1
-# Wide reports get fewer rows per workbook, or a sheet would unzip to many gigabytes.
-CELLS_PER_WORKBOOK = 8_000_000
 
 _ROWS_PER_BLOCK = 250
+_PAGE = ("line_order", "line", "workbook_no", "path")
 _PACKED_SCHEMA = "sheet_names array<string>, row_count bigint, payload binary"
 # Characters that XML cannot hold in any form.
 _NOT_IN_XML = r"[^\t\n\r -\x{FFFD}\x{10000}-\x{10FFFF}]"
@@ -72,26 +76,57 @@ def workbook_per_section(
 
     Its ``path`` starts with the section's number, so lines with equal sheet names do not collide.
     """
-    if not 1 <= page_size <= ROWS_PER_WORKBOOK:
-        raise ValueError(f"A workbook takes from 1 to {ROWS_PER_WORKBOOK} rows")
-    form = _shown_form(sections, layout, axis)
-    page_size = min(page_size, CELLS_PER_WORKBOOK // len(form.schema))
-    paged = sections.selectExpr(
-        "*",
-        f"int((rank - 1) DIV {page_size}) + 1 AS workbook_no",
-        f"(rank - 1) % {page_size} + 2 AS row_no",
-    )
-    plain_name = "translate(sheet_names[0], 'ÁÉÍÓÚÜÑáéíóúüñ', 'AEIOUUNaeiouun')"
-    name_parts = rf"line_order, regexp_replace({plain_name}, r'\W+', '_'), workbook_no"
-    return _encode(paged, ["line_order", "line", "workbook_no"], form, layout).selectExpr(
-        "*", "sheet_names[0] AS sheet_name", f"printf('%03d_%s_%d.xlsx', {name_parts}) AS path"
-    )
+    books = _pack(_paged_blocks(sections, layout, axis, page_size), _PAGE)
+    return books.selectExpr("*", "sheet_names[0] AS sheet_name")
+
+
+def write_workbooks(sections: DataFrame, layout: Layout, axis: Axis | None, staged: Folder) -> None:
+    """Stream those same workbooks straight into files, so that none has to fit in memory."""
+    staged.create()
+    run_to_end(_pack(_paged_blocks(sections, layout, axis, ROWS_PER_WORKBOOK), _PAGE, staged.uri))
 
 
 def workbook_per_site(sections: DataFrame, layout: Layout) -> DataFrame:
     """One workbook per site with a sheet per section. They fit, as a site's master is one sheet."""
     form = _shown_form(sections.drop("site_id"), layout, None)
-    return _encode(sections.selectExpr("*", "rank + 1 AS row_no"), ["site_id"], form, layout)
+    numbered = sections.selectExpr("*", "rank + 1 AS row_no")
+    return _pack(_sheet_blocks(numbered, ["site_id"], form, layout), ["site_id"])
+
+
+def workbook_with_own_columns(rows: DataFrame, sites: DataFrame, layout: Layout) -> DataFrame:
+    """One single-sheet workbook for each of ``sites``, under that site's own ``headers``.
+
+    ``rows`` have ``site_id``, ``row_no``, and ``cells`` of ``text`` and ``is_number``.
+    """
+    letters = (
+        "if(i >= 702, chr(65 + (i - 702) DIV 676), ''), "
+        "if(i >= 26, chr(65 + (i - 26) DIV 26 % 26), ''), chr(65 + i % 26)"
+    )
+    number, text = (_cell_xml("cell.text", is_number, letters) for is_number in (True, False))
+    cells = f"transform(cells, (cell, i) -> if(cell.is_number, {number}, {text}))"
+
+    longest_values = (
+        rows.selectExpr("site_id", "posexplode(cells.text) AS (place, text)")
+        .groupBy("site_id", "place")
+        .agg(*named(length=longest("text")))
+        .groupBy("site_id")
+        .agg(*named(lengths="sort_array(collect_list(struct(place, length))).length"))
+    )
+    fixed = F.create_map(*map(F.lit, itertools.chain(*layout.fixed_widths.items(), ("", 0))))
+    widths = F.transform(
+        "headers",
+        lambda header, place: F.coalesce(
+            F.try_element_at(fixed, header),
+            2 + F.greatest(F.get("lengths", place), F.length(header)),
+        ),
+    )
+    sheets = sites.join(longest_values, "site_id", "left").select(
+        "site_id", "headers", widths.alias("widths"), F.lit(
+            layout.title
+        ).alias("line"), F.lit(1).alias("line_order")
+    )
+    blocks = sheets.join(_rendered_blocks(rows, ["site_id"], [cells]), "site_id", "left")
+    return _pack(blocks.fillna({"xml": "", "size": 0}).repartition("site_id"), ["site_id"])
 
 
 def _shown_form(sections: DataFrame, layout: Layout, axis: Axis | None) -> WideForm:
@@ -99,68 +134,108 @@ def _shown_form(sections: DataFrame, layout: Layout, axis: Axis | None) -> WideF
     return WideForm(shown.schema, axis, layout.labels)
 
 
-def _encode(rows: DataFrame, keys: Sequence[str], form: WideForm, layout: Layout) -> DataFrame:
-    """Pack rows that have their ``row_no`` into one workbook per ``keys``, a sheet per section."""
-    sheet_keys, headers = list(dict.fromkeys([*keys, "line_order", "line"])), form.schema.names
-    per_sheet = f"OVER (PARTITION BY {', '.join(sheet_keys)})"
+def _paged_blocks(
+    sections: DataFrame, layout: Layout, axis: Axis | None, page_size: int
+) -> DataFrame:
+    if not 1 <= page_size <= ROWS_PER_WORKBOOK:
+        raise ValueError(f"A workbook takes from 1 to {ROWS_PER_WORKBOOK} rows")
+    title = f"translate(left(line, {xlsx.MAX_SHEET_NAME}), 'ÁÉÍÓÚÜÑáéíóúüñ', 'AEIOUUNaeiouun')"
+    name_parts = rf"line_order, regexp_replace({title}, r'\W+', '_'), workbook_no"
+    paged = sections.selectExpr(
+        "*",
+        f"int((rank - 1) DIV {page_size}) + 1 AS workbook_no",
+        f"(rank - 1) % {page_size} + 2 AS row_no",
+    )
+    blocks = _sheet_blocks(paged, _PAGE[:-1], _shown_form(sections, layout, axis), layout)
+    return blocks.selectExpr("*", f"printf('%03d_%s_%d.xlsx', {name_parts}) AS path")
+
+
+def _sheet_blocks(
+    rows: DataFrame, keys: Sequence[str], form: WideForm, layout: Layout
+) -> DataFrame:
+    """Render rows that have their ``row_no``, and gather the blocks of each workbook's ``keys``."""
+    cells = [
+        _cell_xml(
+            source, isinstance(field.dataType, NumericType), repr(xlsx.column_letters(number))
+        )
+        for number, (source, field) in enumerate(zip(form.sources, form.schema, strict=True), 1)
+    ]
+    lengths = f"array({', '.join(map(longest, form.sources))})"
     widths = [
-        column_width(f"max(lengths[{place}]) {per_sheet}", header, layout)
-        for place, header in enumerate(headers)
+        column_width(f"max(lengths[{place}]) {_per_sheet(keys)}", header, layout)
+        for place, header in enumerate(form.schema.names)
     ]
-    blocks = (
-        _rendered_blocks(rows, sheet_keys, form)
+    return (
+        _rendered_blocks(rows, _sheet_keys(keys), cells, lengths=lengths)
         .repartition(*keys)
-        .select("*", *named(widths=f"array({', '.join(widths)})", rows=f"sum(size) {per_sheet}"))
-        .sortWithinPartitions(*sheet_keys, "block")
+        .select("*", *named(widths=f"array({', '.join(widths)})"))
+        .withColumn("headers", F.lit(form.schema.names))
     )
-    schema = StructType([*rows.select(*keys).schema, *as_struct(_PACKED_SCHEMA)])
-    arrow_schema = to_arrow_schema(schema)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_blocks = (block for batch in batches for block in batch.to_pylist())
-        for _, book_blocks in itertools.groupby(all_blocks, itemgetter(*keys)):
-            book, row_count = xlsx.WorkbookWriter(), 0
-            for line, sheet_blocks in itertools.groupby(book_blocks, itemgetter("line")):
-                first = next(sheet_blocks)
-                xml = (block["xml"] for block in itertools.chain([first], sheet_blocks))
-                book.add_sheet(line, headers, first["widths"], first["rows"], xml)
-                row_count += first["rows"]
-            packed = {
-                "sheet_names": book.sheet_names, "row_count": row_count, "payload": book.finish()
-            }
-            yield pa.RecordBatch.from_pylist([first | packed], arrow_schema)
 
-    return blocks.mapInArrow(pack, schema)
-
-
-def _rendered_blocks(rows: DataFrame, sheet_keys: Sequence[str], form: WideForm) -> DataFrame:
-    """The ``xml`` of each ``block`` of rows, with the ``lengths`` of its longest values.
+def _rendered_blocks(
+    rows: DataFrame, sheet_keys: Sequence[str], cells: Sequence[str], **also: str
+) -> DataFrame:
+    """The ``xml`` and ``size`` of each ``block`` of rows, and ``also`` any further aggregates.
 
     Blocks are rendered all over the cluster, which leaves the task of a workbook just the zipping.
     """
-    cells = [
-        _cell_xml(source, field.dataType, xlsx.column_letters(number))
-        for number, (source, field) in enumerate(zip(form.sources, form.schema, strict=True), 1)
-    ]
     row = f"""concat_ws('', '<row r="', string(row_no), '">', {", ".join(cells)}, '</row>')"""
+    xml = "array_join(sort_array(collect_list(struct(row_no, row_xml))).row_xml, '')"
     return (
         rows.withColumn("block", F.expr(f"row_no DIV {_ROWS_PER_BLOCK}"))
         .withColumn("row_xml", F.expr(row))
         .groupBy(*sheet_keys, "block")
-        .agg(
-            *named(
-                xml="array_join(sort_array(collect_list(struct(row_no, row_xml))).row_xml, '')",
-                size="count(1)",
-                lengths=f"array({', '.join(map(longest, form.sources))})",
-            )
-        )
+        .agg(*named(xml=xml, size="count(1)", **also))
     )
 
 
-def _cell_xml(source: str, data_type: DataType, letters: str) -> str:
-    """SQL for one cell's element; null, and so left out, for a null value."""
-    opening = f"""'<c r="{letters}', string(row_no)"""
-    if isinstance(data_type, NumericType):
+def _pack(blocks: DataFrame, keys: Sequence[str], folder_uri: str | None = None) -> DataFrame:
+    """Zip gathered blocks into one workbook per ``keys``, with a sheet per section.
+
+    It becomes the ``payload``, or else the file ``path`` if a folder is given.
+    """
+    schema = StructType([*blocks.select(*keys).schema, *as_struct(_PACKED_SCHEMA)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def zipped(book_blocks: Iterator[dict], stream: BinaryIO) -> dict:
+        book, row_count = xlsx.WorkbookWriter(stream), 0
+        for line, sheet_blocks in itertools.groupby(book_blocks, itemgetter("line")):
+            first = next(sheet_blocks)
+            xml = (block["xml"] for block in itertools.chain([first], sheet_blocks))
+            headers, widths, rows, size = itemgetter("headers", "widths", "rows", "bytes")(first)
+            book.add_sheet(line, headers, widths, rows, xml, size)
+            row_count += rows
+        book.finish()
+        return {"sheet_names": book.sheet_names, "row_count": row_count}
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        all_blocks = (block for batch in batches for block in batch.to_pylist())
+        for book, own in itertools.groupby(all_blocks, lambda block: {k: block[k] for k in keys}):
+            held = io.BytesIO()
+            with new_file(folder_uri, book["path"]) if folder_uri else nullcontext(held) as stream:
+                packed = zipped(own, stream)
+            packed["payload"] = held.getvalue()
+            yield pa.RecordBatch.from_pylist([book | packed], arrow_schema)
+
+    per_sheet = _per_sheet(keys)
+    sizes = named(rows=f"sum(size) {per_sheet}", bytes=f"sum(octet_length(xml)) {per_sheet}")
+    in_order = blocks.select("*", *sizes).sortWithinPartitions(*_sheet_keys(keys), "block")
+    return in_order.mapInArrow(pack, schema)
+
+
+def _sheet_keys(keys: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([*keys, "line_order", "line"]))
+
+
+def _per_sheet(keys: Sequence[str]) -> str:
+    return f"OVER (PARTITION BY {', '.join(_sheet_keys(keys))})"
+
+
+def _cell_xml(source: str, is_number: bool, letters: str) -> str:
+    """SQL for one cell's element, given SQL for its column's letters; null for a null value."""
+    opening = f"""'<c r="', {letters}, string(row_no)"""
+    if is_number:
         return f"""concat({opening}, '"><v>', string({source}), '</v></c>')"""
     text = f"regexp_replace(string({source}), r'{_NOT_IN_XML}', ' ')"
     # Unless its underscore is escaped, "_x0041_" would be read back as "A".

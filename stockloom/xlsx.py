@@ -11,6 +11,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
 
@@ -22,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_SHEET_ROWS = 1_048_576
 MAX_SHEET_COLUMNS = 16_384
 MAX_SHEET_NAME = 31
+# A part of 2 GB needs the zip extension for large files, which some programs cannot read.
+ZIP64_FROM_BYTES = 1 << 30
 _MAX_BYTES_PARSED_WHOLE = 1 << 20
 
 # What a file that is cut off, encrypted or no workbook at all can raise on being opened.
@@ -137,12 +140,11 @@ def column_letters(number: int) -> str:
 
 
 class WorkbookWriter:
-    """Zips sheets of ready-made ``<row>`` elements, holding only compressed bytes in memory."""
+    """Zips sheets of ready-made ``<row>`` elements into a stream, which need not be seekable."""
 
-    def __init__(self):
+    def __init__(self, stream: BinaryIO):
         self.sheet_names: list[str] = []
-        self._packed = io.BytesIO()
-        self._archive = zipfile.ZipFile(self._packed, "w", zipfile.ZIP_DEFLATED, compresslevel=3)
+        self._archive = zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=3)
 
     def add_sheet(
         self,
@@ -151,24 +153,27 @@ class WorkbookWriter:
         widths: Sequence[int],
         row_count: int,
         rows_xml: Iterable[str],
+        xml_bytes: int,
     ) -> None:
         """Add a tab with a frozen, filterable header in row 1 and the rows below it."""
+        if len(headers) > MAX_SHEET_COLUMNS:
+            raise ValueError(f"No sheet can hold the {len(headers)} columns of {title}")
         self.sheet_names.append(self._free_name(title))
         table = f"A1:{column_letters(len(headers))}{row_count + 1}"
-        with self._open(f"xl/worksheets/sheet{len(self.sheet_names)}.xml") as sheet:
+        with self._open(f"xl/worksheets/sheet{len(self.sheet_names)}.xml", xml_bytes) as sheet:
             sheet.write(_sheet_head(headers, widths))
             sheet.writelines(rows_xml)
             sheet.write(f'</sheetData><autoFilter ref="{table}"/></worksheet>')
 
-    def finish(self) -> bytes:
+    def finish(self) -> None:
         for name, content in _frame(self.sheet_names).items():
             with self._open(name) as part:
                 part.write(content)
         self._archive.close()
-        return self._packed.getvalue()
 
-    def _open(self, part: str) -> io.TextIOWrapper:
-        return io.TextIOWrapper(self._archive.open(part, "w"), encoding="utf-8", newline="")
+    def _open(self, part: str, size: int = 0) -> io.TextIOWrapper:
+        stream = self._archive.open(part, "w", force_zip64=size > ZIP64_FROM_BYTES)
+        return io.TextIOWrapper(stream, encoding="utf-8", newline="")
 
     def _free_name(self, title: str) -> str:
         allowed = _NOT_IN_SHEET_NAME.sub("_", _NOT_IN_XML.sub("_", title))
@@ -185,7 +190,7 @@ def _sheet_head(headers: Sequence[str], widths: Sequence[int]) -> str:
     )
     header_cells = "".join(
         f'<c r="{column_letters(n)}1" t="inlineStr">'
-        f"<is><t>{escape(_NOT_IN_XML.sub('_', header))}</t></is></c>"
+        f'<is><t xml:space="preserve">{escape(_NOT_IN_XML.sub("_", header))}</t></is></c>'
         for n, header in enumerate(headers, 1)
     )
     return (

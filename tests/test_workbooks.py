@@ -5,13 +5,14 @@ import zipfile
 
 import pytest
 
-from stockloom import Inventory
+from stockloom import Inventory, xlsx
+from stockloom.folders import Folder
 from stockloom.plans.daily.reports import line_report, line_workbook_export
 from stockloom.plans.daily.run import daily_run
 from stockloom.plans.sites.workbooks import workbook_scan
 from stockloom.runtime import local_table
 from stockloom.sinks import layouts
-from stockloom.sinks.workbooks import workbook_per_section
+from stockloom.sinks.workbooks import workbook_per_section, write_workbooks
 from stockloom.sources.files import read_site_files
 from stockloom.sources.workbooks import open_workbooks
 from stockloom.sql import sql_for
@@ -147,3 +148,14 @@ def test_a_long_section_keeps_its_order_and_its_widest_value(spark, as_on_a_clus
     assert rows == [(n + 1, [str(n), "x" * (n // 100) + str(n)]) for n in range(1, 1201)]
     sheet = zipfile.ZipFile(io.BytesIO(payload)).read("xl/worksheets/sheet1.xml")
     assert b'width="18"' in sheet and b'<autoFilter ref="A1:B1201"/>' in sheet
+
+
+def test_a_wide_and_long_report_is_streamed_into_one_workbook(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(xlsx, "ZIP64_FROM_BYTES", 1 << 20)
+    columns = ["'L' AS line", "1 AS line_order", "id AS rank", *[f"1 AS c{n}" for n in range(57)]]
+    sections = spark.range(1, 140_001).selectExpr(*columns)
+    write_workbooks(sections, layouts.LINE_REPORT, None, Folder(spark, tmp_path))
+    (file,) = tmp_path.iterdir()
+    with zipfile.ZipFile(file).open("xl/worksheets/sheet1.xml") as sheet:
+        sheet.seek(-200, io.SEEK_END)
+        assert b'<c r="BF140001"><v>1</v></c></row></sheetData>' in sheet.read()
