@@ -21,14 +21,15 @@ Schema = StructType | str
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder that
+    lasts as long as the application.
     """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
         if not _is_single_machine(spark):
             raise StockloomError("Set spark.checkpoint.dir to a folder shared by all executors")
-        path = tempfile.mkdtemp(prefix="stockloom-")
+        path = Folder(spark, tempfile.gettempdir()).throwaway().path
     if not context.getCheckpointDir():
         context.setCheckpointDir(path)
     return Folder(spark, path)

@@ -11,7 +11,7 @@ from stockloom.folders import Folder
 from stockloom.functions.dates import local_time
 from stockloom.operators.axes import Axis
 from stockloom.operators.history import daily_stock
-from stockloom.runtime import local_table
+from stockloom.runtime import local_table, materialize
 from stockloom.sinks.tables import Totals, VersionedTable, counted, totals_of
 
 log = logging.getLogger(__name__)
@@ -100,13 +100,12 @@ class RunState:
         """``sku`` and ``stock`` as saved. A missing or damaged state counts as empty."""
         saved = self.table.read("sku string, ref_stock bigint").toDF("sku", "stock")
         try:
-            saved.write.format("noop").mode("append").save()
+            return materialize(saved)
         except (Py4JJavaError, PySparkException) as error:
             if "FAILED_READ_FILE" not in str(error):
                 raise
             log.warning("The run state in %s is damaged and counts as empty", self.table.current())
             return saved.limit(0)
-        return saved
 
     def replace(self, products: DataFrame) -> DataFrame:
         """Save rows that have ``sku`` and ``ref_stock``, and return them as read back."""

@@ -41,6 +41,8 @@ class _NumberedParts:
     """A table made of folders named ``<label>=<number>``."""
 
     label: str
+    # What is folded is written whole in every part whose number is a multiple of this.
+    fold_every = 8
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -54,8 +56,16 @@ class _NumberedParts:
     def _part(self, number: int) -> Folder:
         return self.folder / f"{self.label}={number:06d}"
 
+    def next_number(self) -> int:
+        return max(self.numbers(), default=0) + 1
+
     def _next_part(self) -> Folder:
-        return self._part(max(self.numbers(), default=0) + 1)
+        return self._part(self.next_number())
+
+    def _parts_since_fold(self) -> list[Folder]:
+        numbers = self.numbers()
+        last_whole = max((n for n in numbers if n % self.fold_every == 0), default=0)
+        return [self._part(number) for number in numbers if number >= last_whole]
 
     def _add(
         self,
@@ -116,7 +126,10 @@ class VersionedTable(_NumberedParts):
 
 
 class AppendedTable(_NumberedParts):
-    """A Parquet table that grows by whole batches, partitioned by ``batch``."""
+    """A Parquet table that grows by whole batches, partitioned by ``batch``.
+
+    Either every batch has a ledger or none. Ledgers are folded, so only the last few are read.
+    """
 
     label = "batch"
 
@@ -128,16 +141,24 @@ class AppendedTable(_NumberedParts):
         batch: int | None = None,
     ) -> None:
         """Add a batch. If ``batch`` names one that is there already, this is a replay: skip it."""
-        part = self._next_part() if batch is None else self._part(batch)
-        if not part.exists():
-            self._add(part, rows, partition_by, ledger)
+        number = self.next_number() if batch is None else batch
+        if self._part(number).exists():
+            return
+        if ledger is not None and number % self.fold_every == 0 and self.exists():
+            earlier = [folder.path for folder in self._ledgers()]
+            noted = self.folder.spark.read.parquet(*earlier, mergeSchema=True)
+            ledger = noted.unionByName(ledger, allowMissingColumns=True)
+        self._add(self._part(number), rows, partition_by, ledger)
 
     def read(self, schema: Schema) -> DataFrame:
         struct = as_struct(schema)
         return self._read([self.folder] if self.exists() else [], struct).select(*struct.names)
 
     def ledger(self, schema: Schema) -> DataFrame:
-        return self._read([self._part(number) / _LEDGER for number in self.numbers()], schema)
+        return self._read(self._ledgers(), schema)
+
+    def _ledgers(self) -> list[Folder]:
+        return [part / _LEDGER for part in self._parts_since_fold()]
 
     def not_in_ledger(self, items: DataFrame, key: str) -> DataFrame | None:
         """The ``items`` that no earlier batch has noted, or ``None`` if there is nothing to add."""
@@ -156,7 +177,6 @@ class KeyedTable(_NumberedParts):
     """
 
     label = "upsert"
-    fold_every = 8
 
     def __init__(
         self, folder: Folder, schema: Schema, keys: Sequence[str], newest: Sequence[str] = (label,)
@@ -172,20 +192,15 @@ class KeyedTable(_NumberedParts):
         rows = changes.select(*self.schema.names)
         if number and number % self.fold_every == 0:
             incoming = rows.selectExpr("*", f"{number} AS {self.label}")
-            rows = self._resolve(self._read_parts(self._live_parts()).unionByName(incoming))
+            rows = self._resolve(self._read_parts(self._parts_since_fold()).unionByName(incoming))
         self._add(self._part(number), rows)
 
     def read(self) -> DataFrame:
-        parts = self._live_parts()
+        parts = self._parts_since_fold()
         if len(parts) <= 1:
             return self._read(parts, self.schema)
         return self._resolve(self._read_parts(parts))
 
-    def _live_parts(self) -> list[Folder]:
-        numbers = self.numbers()
-        last_whole = max((n for n in numbers if n % self.fold_every == 0), default=0)
-        return [self._part(number) for number in numbers if number >= last_whole]
-
     def _read_parts(self, parts: Sequence[Folder]) -> DataFrame:
         return self._read(parts, self.schema, basePath=self.folder.path)
 

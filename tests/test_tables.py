@@ -90,3 +90,15 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StockloomError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_the_last_few_ledgers_are_read(spark, folder, monkeypatch):
+    monkeypatch.setattr(AppendedTable, "fold_every", 3)
+    table, rows = AppendedTable(folder), local_table(spark, [], STOCK)
+    for number in range(7):
+        table.append(rows, ledger=spark.range(1).selectExpr(f"{number} AS {'ab'[number % 2]}"))
+    ledger = table.ledger("a int, b int")
+    assert rows_of(ledger.selectExpr("coalesce(a, b)")) == list(zip(range(7)))
+    assert {
+        Path(file).parts[-4] for file in ledger.inputFiles()
+    } == {"batch=000006", "batch=000007"}
