@@ -93,7 +93,9 @@ def _sharing_a_rare_word(
     """Candidates in which a set is too long to list its subsets.
 
     With all words ordered from rare to common, two matching sets have a word in common among the
-    first ``size - ceil(share * size) + 1`` of each (Chaudhuri, Ganti and Kaushik, ICDE 2006).
+    first ``size - ceil(share * size) + 1`` of each (Chaudhuri, Ganti and Kaushik, ICDE 2006). From
+    the first such word on, both must still have enough words for a match, which also rules out sets
+    of very different sizes (Xiao et al., WWW 2008). Each pair that is left is scored once.
     """
     both = left.selectExpr("'left' AS side", "id", "words").union(
         right.selectExpr("'right'", "id", "words")
@@ -105,13 +107,24 @@ def _sharing_a_rare_word(
     rarest = (
         with_group_totals(words, ["word"], "id", uses=("sum", "1"))
         .groupBy("side", "id")
-        .agg(*named(rare=f"slice({by_rarity}, 1, {spare} + 1)"))
-        .join(long_sets, ["side", "id"])
+        .agg(*named(size="count(1)", rare=f"slice({by_rarity}, 1, {spare} + 1)"))
     )
 
     def probes(side: str) -> DataFrame:
         return rarest.where(F.col("side") == side).selectExpr(
-            f"id AS {side}_id", f"words AS {side}_words", "explode(rare) AS word"
+            f"id AS {side}_id", f"size AS {side}_size", f"posexplode(rare) AS ({side}_place, word)"
         )
 
-    return sharded_join(probes("right"), probes("left"), ["word"], "right_id").drop("word")
+    def words_of(side: str) -> DataFrame:
+        own = long_sets.where(F.col("side") == side)
+        return own.selectExpr(f"id AS {side}_id", f"words AS {side}_words")
+
+    most_shared = F.expr("least(left_size - left_place, right_size - right_place)")
+    least_union = F.expr("left_size + right_size") - most_shared
+    pairs = (
+        sharded_join(probes("right"), probes("left"), ["word"], "right_id")
+        .where(most_shared * share.denominator >= least_union * share.numerator)
+        .select("left_id", "right_id")
+        .distinct()
+    )
+    return pairs.join(words_of("left"), "left_id").join(words_of("right"), "right_id")
