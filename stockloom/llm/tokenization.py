@@ -9,10 +9,8 @@ another only if merging their characters gives just these two. Exactly one path
 is the one that merging the whole word would give.
 """
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +25,13 @@ from stockloom.llm.piece_model import UNKNOWN_TEXT, PieceModel
 TRIE_TEXT_BYTES = 14 << 20
 # How far below the worst piece a character outside the vocabulary scores.
 _UNKNOWN_PENALTY = 10.0
+# Few strings of this many characters end a piece, which spares most nodes the long lookups.
+_ENDING = 4
+# Words share their forward scores up to this depth.
+_SHARED_DEPTH = 16
+
+# A node of the trie: the best score of its prefix, and the last piece on that path with its ids.
+_Node = tuple[float, str, bytes]
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -45,7 +50,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
         for texts in batches:
             yield pa.concat_arrays([codec.encode_and_check(part) for part in _portions(texts)])
 
-    return with_fields(docs, encoded(F.col("text").cast("string").cast("binary")))
+    return with_fields(docs, encoded(F.make_valid_utf8("text").cast("binary")))
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -69,7 +74,12 @@ class Codec:
         self._model = model
         self._prefix = b" " if model.marks_first_word else b""
         self._surfaces = pa.array([*model.surfaces, UNKNOWN_TEXT.encode()], pa.binary())
-        self._longest = max(map(len, model.scores))
+        self._pieces = {
+            piece: (model.scores[piece], _packed([n])) for piece, n in model.ids.items()
+        }
+        self._longest_ending = {
+            piece[-_ENDING:]: len(piece) for piece in sorted(model.ids, key=len)
+        }
         self._unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
         self._may_follow = lru_cache(1 << 18)(self._stay_apart)
 
@@ -90,10 +100,11 @@ class Codec:
         words, first_words = self._marked_words(texts)
         words = words.dictionary_encode()
         order = pc.sort_indices(words.dictionary)
-        distinct = words.dictionary.take(order).to_numpy(zero_copy_only=False)
-        walk = (word.decode(errors="surrogateescape") for word in distinct)
-        spelled = pa.array(self.segment(walk), pa.list_(pa.int32())).take(pc.sort_indices(order))
-        per_word = spelled.take(words.indices)
+        distinct = words.dictionary.take(order).cast(pa.large_string()).to_numpy(False)
+        packed = list(self.segment(distinct))
+        bounds = np.cumsum([0, *map(len, packed)]) // np.int32().itemsize
+        spelled = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
+        per_word = spelled.take(pc.sort_indices(order)).take(words.indices)
         offsets = per_word.offsets.take(first_words)
         return pa.ListArray.from_arrays(offsets, per_word.values, mask=texts.is_null())
 
@@ -106,39 +117,39 @@ class Codec:
         unmarked = pc.binary_replace_slice(texts, 0, len(self._prefix), b"")
         return pc.if_else(pc.starts_with(texts, self._prefix), unmarked, texts)
 
-    def segment(self, sorted_words: Iterable[str]) -> Iterator[list[int]]:
-        """The ids of each word. ``path`` has the best score and last piece of each trie node."""
-        path, previous = [(0.0, "")], ""
-        for word in sorted_words:
-            del path[len(commonprefix([previous, word])) + 1 :]
-            for depth in range(len(path), len(word) + 1):
+    def segment(self, sorted_words: Sequence[str]) -> Iterator[bytes]:
+        """The packed ids of each word. ``path`` leads from the root of the trie to its node."""
+        path: list[_Node] = [(0.0, "", b"")]
+        for word, shared in zip(sorted_words, _shared_depths(sorted_words)):
+            del path[shared + 1 :]
+            for depth in range(shared + 1, len(word) + 1):
                 path.append(self._best_step(word, depth, path))
-            yield self._trace_back(path)
-            previous = word
-
-    def _best_step(self, word: str, depth: int, path: list[tuple[float, str]]) -> tuple[float, str]:
-        scores, best = self._model.scores, (-math.inf, "")
-        for start in range(max(depth - self._longest, 0), depth):
+            ids, depth = [], len(word)
+            while depth:
+                _, piece, own = path[depth]
+                ids.append(own)
+                depth -= len(piece)
+            yield b"".join(ids[::-1])
+
+    def _best_step(self, word: str, depth: int, path: list[_Node]) -> _Node:
+        longest = depth
+        if depth > _ENDING:
+            longest = min(
+                self._longest_ending.get(word[depth - _ENDING : depth], _ENDING - 1), depth
+            )
+        steps = []
+        for start in range(depth - longest, depth):
             piece = word[start:depth]
-            if piece in scores or start == depth - 1:
-                so_far, last = path[start]
-                score = so_far + scores.get(piece, self._unknown_score)
+            if known := self._pieces.get(piece) or (len(piece) == 1 and self._in_bytes(piece)):
+                so_far, last, _ = path[start]
                 if not self._model.is_bpe:
-                    best = max(best, (score, piece))
+                    steps.append((so_far + known[0], piece, known[1]))
                 elif self._may_follow(last, piece):
-                    return score, piece
-        return best
-
-    def _trace_back(self, path: list[tuple[float, str]]) -> list[int]:
-        ids, depth = [], len(path) - 1
-        while depth:
-            piece = path[depth][1]
-            if piece in self._model.ids:
-                ids.append(self._model.ids[piece])
-            else:
-                ids += map(self._model.byte_ids.get, piece.encode(errors="surrogateescape")[::-1])
-            depth -= len(piece)
-        return ids[::-1]
+                    return so_far + known[0], piece, known[1]
+        return max(steps)
+
+    def _in_bytes(self, character: str) -> tuple[float, bytes]:
+        return self._unknown_score, _packed([self._model.byte_ids[b] for b in character.encode()])
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging, best pair first, ends in just these pieces. ``left`` may be empty."""
@@ -166,6 +177,19 @@ class Codec:
         return words, offsets.searchsorted(bounds)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, np.int32).tobytes()
+
+
+def _shared_depths(sorted_words: Sequence[str]) -> list[int]:
+    """How many first characters each word has in common with the one before."""
+    heads = np.array(
+        ["", *sorted_words], f"U{_SHARED_DEPTH}"
+    ).view(np.uint32).reshape(-1, _SHARED_DEPTH)
+    alike = (heads[1:] == heads[:-1]) & (heads[1:] != 0)
+    return np.logical_and.accumulate(alike, axis=1).sum(axis=1).tolist()
+
+
 def _portions(texts: pa.Array) -> Iterator[pa.Array]:
     """Cut a batch between texts into parts of about ``TRIE_TEXT_BYTES``."""
     portion = pc.binary_length(texts).fill_null(0).to_numpy().cumsum() // TRIE_TEXT_BYTES

@@ -80,7 +80,7 @@ def test_a_model_that_loses_text_is_refused(model_file, tmp_path):
 
 def test_odd_rows_come_back(spark, model, monkeypatch):
     monkeypatch.setattr(tokenization, "TRIE_TEXT_BYTES", 300)
-    rows = [*ODD_ROWS, (1, "▁a ▁ <s>", None)]
+    rows = [*ODD_ROWS, (1, "▁a ▁ <s>", None), (2, "an" * 20_000, None)]
     encoded = encode(documents(spark, rows, "token_ids"), model)
     decoded = decode(encoded.drop("text"), model)
     assert results(decoded, "doc_id", "text", "round_trip") == bag((n, t, True) for n, t, _ in rows)
