@@ -1,7 +1,7 @@
 """Laying values out along a short axis, such as the warehouses or the snapshot dates.
 
-Inside a job such values travel as one sparse map per product. They become a gapless array for
-nested output, and one column each for wide output.
+Inside a job such values travel as one sparse, sorted array per product. They become a gapless array
+for nested output, and one column each for wide output.
 """
 
 from __future__ import annotations
@@ -66,18 +66,22 @@ def axis_per_group(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
 
 
 def collect_along(name: str, measures: Sequence[str]) -> Column:
-    """Aggregate rows that are unique in the axis column ``name`` into a sparse map."""
-    return F.expr(f"map_from_entries(collect_list(struct({name}, struct({', '.join(measures)}))))")
+    """Aggregate rows that are unique in the axis column ``name`` into a sparse, sorted array."""
+    return F.sort_array(F.collect_list(F.struct(name, *measures)))
 
 
 def fill_along(axis: Column, name: str, sparse: str, measures: Sequence[str]) -> Column:
-    """Expand a sparse map, which may be null, to one struct per axis value, with zeros in gaps."""
+    """Give a sparse array, which may be null, a struct of zeros for each axis value that it lacks.
 
-    def entry(value: Column) -> Column:
-        found = F.try_element_at(sparse, value)
-        return F.struct(value.alias(name), *[F.zeroifnull(found[m]).alias(m) for m in measures])
-
-    return F.transform(axis, entry)
+    The gaps are found by hashing and merged in as a second sorted run, so the cost is linear.
+    """
+    fields = ", ".join(f"{sparse}.{field}" for field in (name, *measures))
+    present = F.expr(f"coalesce(arrays_zip({fields}), array())")
+    missing = F.array_except(axis, F.expr(f"coalesce({sparse}.{name}, array())"))
+    zeros = [F.lit(0).alias(measure) for measure in measures]
+    gaps = F.transform(missing, lambda value: F.struct(value.alias(name), *zeros))
+    is_complete = F.array_size(sparse) == F.size(axis)
+    return F.when(is_complete, present).otherwise(F.sort_array(F.concat(present, gaps)))
 
 
 class WideForm:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.base import named
 from stockloom.functions.trend import TREND_LABELS, TrendLabels, trend_label
 from stockloom.operators.axes import Axis, collect_along, fill_along
+from stockloom.operators.catalogs import join_lines
 from stockloom.operators.ranking import rank_rows
 from stockloom.operators.skew import sharded_join
 from stockloom.operators.stock import every_warehouse
@@ -20,7 +21,7 @@ CATALOG_ORDER = ("sort_order", "sku")
 def line_sections(listed: DataFrame, lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The rows of the line report before ranking: general-catalog products on active lines."""
     columns = ["line", "sort_order", "sku", "ean", "name", "units_per_box", "ref_stock"]
-    return listed.select(*scope, *columns).join(lines, [*scope, "line"])
+    return join_lines(listed.select(*scope, *columns), lines, scope)
 
 
 def rank_sections(sections: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -67,22 +68,38 @@ def watchlist(
     )
 
 
-def stock_series(
+def listed_history(
     daily: DataFrame, general: DataFrame, scope: Sequence[str] = (), value: str = "mean_stock"
 ) -> DataFrame:
-    """Gather each general-catalog code's daily ``value`` into ``series``, a map by date."""
+    """The daily ``value`` of the general-catalog codes, as ``stock``."""
     keys = [*scope, "sku"]
-    return (
-        daily.selectExpr(*keys, "snapshot_date", f"{value} AS stock")
-        .join(general.select(*keys).distinct(), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(collect_along("snapshot_date", ["stock"]).alias("series"))
-    )
+    values = daily.selectExpr(*keys, "snapshot_date", f"{value} AS stock")
+    return values.join(general.select(*keys).distinct(), keys, "left_semi")
+
+
+def stock_series(
+    daily: DataFrame, general: DataFrame, scope: Sequence[str] = (), value: str = "mean_stock"
+) -> DataFrame:
+    """Gather each general-catalog code's daily ``value`` into ``series``, an array by date."""
+    series = collect_along("snapshot_date", ["stock"]).alias("series")
+    return listed_history(daily, general, scope, value).groupBy(*scope, "sku").agg(series)
 
 
 def dates_of(series: DataFrame) -> Axis:
     """The dates on which any of the series has a value."""
-    return Axis.of(series.selectExpr("explode(map_keys(series)) AS snapshot_date"), "snapshot_date")
+    return Axis.of(series.selectExpr("inline(series)"), "snapshot_date")
+
+
+def endpoints_of(history: DataFrame, span: int = TREND_DATES) -> DataFrame:
+    """Each code's ``latest`` and ``base`` alone, without building its series."""
+    dates = history.select("snapshot_date").distinct().orderBy(F.desc("snapshot_date"))
+    newest = dict(enumerate((day for (day,) in dates.take(span)), 1))
+
+    def stock_on(place: int) -> Column:
+        found = F.max(F.when(F.col("snapshot_date") == F.lit(newest.get(place)), F.col("stock")))
+        return F.zeroifnull(found) if place in newest else found
+
+    return history.groupBy("sku").agg(stock_on(1).alias("latest"), stock_on(span).alias("base"))
 
 
 def with_trend_endpoints(series: DataFrame, dates: Column, span: int = TREND_DATES) -> DataFrame:

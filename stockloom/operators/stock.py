@@ -14,9 +14,10 @@ from stockloom.functions.base import named
 from stockloom.functions.dates import local_time
 from stockloom.functions.numbers import to_quantity
 from stockloom.functions.text import clean_code, non_blank
-from stockloom.operators.axes import Axis, collect_along, fill_along
+from stockloom.operators.axes import collect_along, fill_along
 from stockloom.operators.columns import with_clean_key
 from stockloom.operators.dedupe import first_per_key
+from stockloom.operators.skew import for_each, lookup_join
 
 REFERENCE_WAREHOUSE = "VES"
 QUANTITIES = ("total", "reserved", "available")
@@ -50,6 +51,12 @@ def report_landings(raw: DataFrame) -> DataFrame:
     return landed.withColumn("report_date", F.to_date("report_ts"))
 
 
+def first_landed_per_day(landings: DataFrame) -> DataFrame:
+    """Each ``report_date`` with the ``report_ts`` that a run on that day would have seen first."""
+    first = named(report_ts="min_by(report_ts, struct(landed_ts, report_ts))")
+    return landings.groupBy("report_date").agg(*first)
+
+
 def taken_on(rows: DataFrame, day: date | None) -> DataFrame:
     """The rows of the reports of one day.
 
@@ -66,27 +73,33 @@ def taken_at(rows: DataFrame, report_ts: datetime | None) -> DataFrame:
     return taken_on(in_report, report_ts and report_ts.date())
 
 
-def reference_stock(rows: DataFrame, warehouse: str, scope: Sequence[str] = ()) -> DataFrame:
+def reference_stock(
+    rows: DataFrame, warehouse: str | Column, scope: Sequence[str] = ()
+) -> DataFrame:
     """``ref_stock``, the units available at ``warehouse``, of the codes that have a row there."""
     keys = [*scope, "sku"]
     there = rows.where(F.col("warehouse") == warehouse)
     return there.groupBy(*keys).agg(*named(ref_stock="min_by(available, pos)"))
 
 
+def of_reports(rows: DataFrame, reports: DataFrame) -> DataFrame:
+    """The rows whose ``report_ts`` is that of one of ``reports``."""
+    return lookup_join(rows, reports, ["report_ts"], "pos", "left_semi")
+
+
 def reference_stock_by_report(
-    codes: DataFrame, rows: DataFrame, reports: Axis, warehouse: str
+    codes: DataFrame, rows: DataFrame, reports: DataFrame, warehouse: str
 ) -> DataFrame:
     """``ref_stock`` of every one of ``codes`` in every one of ``reports``, 0 without a reading."""
-    wanted = rows.where(reports.holds())
-    return (
-        codes.select(F.explode(reports.array()).alias("report_ts"), "sku")
-        .join(reference_stock(wanted, warehouse, ["report_ts"]), ["report_ts", "sku"], "left")
-        .fillna({"ref_stock": 0})
-    )
+    found = reference_stock(of_reports(rows, reports), warehouse, ["report_ts"])
+    grid = for_each(codes.select("sku"), reports.select("report_ts"), "sku")
+    return grid.join(found, ["report_ts", "sku"], "left").fillna({"ref_stock": 0})
 
 
-def stock_by_product(readings: DataFrame, warehouse: str, scope: Sequence[str] = ()) -> DataFrame:
-    """Gather each code's readings into ``stock``, a map by warehouse, and add its ``ref_stock``."""
+def stock_by_product(
+    readings: DataFrame, warehouse: str | Column, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Gather each code's readings into the array ``stock``, and add its ``ref_stock``."""
     available_there = F.max(F.when(F.col("warehouse") == warehouse, F.col("available")))
     return readings.groupBy(*scope, "sku").agg(
         F.zeroifnull(available_there).alias("ref_stock"),
@@ -97,31 +110,3 @@ def stock_by_product(readings: DataFrame, warehouse: str, scope: Sequence[str] =
 def every_warehouse(axis: Column, quantities: Sequence[str] = QUANTITIES) -> Column:
     """The ``warehouses`` array: ``stock`` for each warehouse on the axis, zeros included."""
     return fill_along(axis, "warehouse", "stock", quantities).alias("warehouses")
-
-
-def pivot_readings(
-    readings: DataFrame, warehouses: Axis, warehouse: str, scope: Sequence[str] = ()
-) -> DataFrame:
-    """Each code's ``ref_stock`` and ``warehouses`` array in one step, for an axis that is known.
-
-    It gives the same as :func:`stock_by_product` and :func:`every_warehouse`, but as a plain hash
-    aggregation in generated code, which counts when all reports are pivoted. The narrow readings
-    are shuffled first, as they are much smaller than half-filled wide rows.
-    """
-    keys = [*scope, "sku"]
-    placed = readings.repartition(*keys).withColumns(
-        {
-            "place": F.array_position(warehouses.array(), F.col("warehouse")) - 1,
-            "is_reference": F.col("warehouse") == warehouse,
-        }
-    )
-    cells = [
-        {q: f"coalesce(max({q}) FILTER (WHERE place = {place}), 0)" for q in QUANTITIES}
-        for place in range(len(warehouses.values))
-    ]
-    return placed.groupBy(*keys).agg(
-        *named(
-            ref_stock="coalesce(max(available) FILTER (WHERE is_reference), 0)",
-            warehouses=warehouses.entries(cells, dict.fromkeys(QUANTITIES, "bigint")),
-        )
-    )

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from stockloom.functions.base import named
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
-from stockloom.operators.axes import Axis
 from stockloom.operators.catalogs import on_active_lines, with_catalog_entry
 from stockloom.operators.consolidation import with_earlier_stock
 from stockloom.operators.history import points_of
 from stockloom.operators.ranking import top_rows
-from stockloom.operators.skew import broadcast_if_small
+from stockloom.operators.skew import lookup_join
 from stockloom.operators.stock import reference_stock_by_report
+from stockloom.runtime import materialize_as_table
 
 
 @job
@@ -89,7 +89,7 @@ def intraday_drift(spark: SparkSession, source: Source) -> DataFrame:
         return f"coalesce(min_by(available, if(`end` = '{end}', pos, NULL)), 0)"
 
     drifts = (
-        inventory.stock_rows.join(broadcast_if_small(compared), "report_ts")
+        lookup_join(inventory.stock_rows, compared, ["report_ts"], "pos")
         .groupBy("report_date", "warehouse", "sku")
         .agg(*named(drift=f"{available_at('closing')} - {available_at('opening')}"))
     )
@@ -110,16 +110,18 @@ def watchlist_replay(spark: SparkSession, source: Source) -> DataFrame:
     ``has_1d`` is false where yesterday's point is missing, and the change is just today's stock.
     """
     inventory = Inventory.of(spark, source)
-    reports = Axis.of(inventory.table("stock_rows"), "report_ts")
+    reports = materialize_as_table(inventory.table("stock_rows").select("report_ts").distinct())
     codes = inventory.special.select("sku").distinct()
     watched = codes.join(inventory.products, "sku", "left_semi")
     replayed = reference_stock_by_report(
         watched, inventory.stock_rows, reports, inventory.reference_warehouse
     )
-    is_eve = F.array_contains(reports.array().cast("array<date>"), F.date_add("snapshot_date", 1))
+    eve = "to_date(report_ts) - 1 AS snapshot_date"
+    eves = reports.selectExpr(eve).distinct()
+    entries = lookup_join(inventory.entries, eves, ["snapshot_date"], "pos", "left_semi")
     return (
-        replayed.selectExpr("*", "to_date(report_ts) - 1 AS snapshot_date")
-        .join(points_of(inventory.entries.where(is_eve)), ["snapshot_date", "sku"], "left")
+        replayed.selectExpr("*", eve)
+        .join(points_of(entries), ["snapshot_date", "sku"], "left")
         .selectExpr(
             "report_ts",
             "sku",

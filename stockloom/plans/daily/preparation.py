@@ -1,6 +1,7 @@
 """Cleaning the inputs of the daily job."""
 
 import logging
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from stockloom.operators import stock
 from stockloom.operators.axes import Axis, axis_per_group
 from stockloom.operators.catalogs import real_line
 from stockloom.operators.master import FLAGS
-from stockloom.operators.skew import broadcast_if_small
-from stockloom.runtime import OutputDir, gather, output_folder
+from stockloom.operators.skew import broadcast_if_small, lookup_join
+from stockloom.runtime import OutputDir, gather, materialize, output_folder
 from stockloom.sinks.layouts import PREPARED_STOCK
 from stockloom.sinks.reports import Report
 from stockloom.sinks.tables import VersionedTable
@@ -51,18 +52,20 @@ def prepare_stock(spark: SparkSession, source: Source, output_dir: OutputDir = N
     """
     inventory = Inventory.of(spark, source)
     reference = inventory.reference_warehouse
-    mentioned = broadcast_if_small(axis_per_group(inventory.stock_rows, ["report_ts"], "warehouse"))
+    by_product = materialize(stock.stock_by_product(inventory.readings, reference, ["report_ts"]))
+    found = by_product.selectExpr("report_ts", "explode(stock.warehouse) AS warehouse")
+    mentioned = broadcast_if_small(axis_per_group(found.distinct(), ["report_ts"], "warehouse"))
     warehouses, _ = gather(
         spark,
         lambda: Axis.of(mentioned.selectExpr("explode(axis) AS warehouse"), "warehouse"),
         lambda: _warn_of_reports(mentioned.where(~F.array_contains("axis", reference)), reference),
     )
-    by_product = stock.pivot_readings(inventory.readings, warehouses, reference, ["report_ts"])
+
+    shown = ["report_ts", "sku", "ref_stock"]
     wide = Report(output_folder(spark, output_dir) / "prepared_stock", PREPARED_STOCK, warehouses)
-    published = wide.publish_and_read(by_product).join(mentioned, "report_ts")
-    own = "filter(warehouses, w -> array_contains(axis, w.warehouse))"
-    shown = F.expr(f"if(size(axis) = size(warehouses), warehouses, {own})")
-    return published.withColumn("warehouses", shown).drop("axis")
+    wide.publish(by_product.select(*shown, stock.every_warehouse(warehouses.array())))
+    with_own_axis = lookup_join(by_product, mentioned, ["report_ts"], "sku")
+    return with_own_axis.select(*shown, stock.every_warehouse(F.col("axis")))
 
 
 @job
@@ -82,7 +85,7 @@ def reference_warehouse_by_name(spark: SparkSession, source: Source) -> DataFram
 
     first_there = "min_by(available, if(warehouse = choice, pos, NULL))"
     return (
-        inventory.stock_rows.join(choices, "report_ts")
+        lookup_join(inventory.stock_rows, choices, ["report_ts"], "pos")
         .groupBy("report_ts", "sku", "choice")
         .agg(*named(ref_stock=f"coalesce({first_there}, 0)"))
         .withColumnRenamed("choice", "warehouse")
@@ -90,8 +93,12 @@ def reference_warehouse_by_name(spark: SparkSession, source: Source) -> DataFram
 
 
 def _warn_of_reports(reports: DataFrame, warehouse: str) -> None:
-    for report_ts in Axis.of(reports, "report_ts").values:
-        log.warning("The report of %s has no warehouse %s; its stock is 0", report_ts, warehouse)
+    for (report_ts,) in reports.select("report_ts").toLocalIterator():
+        warn_of_missing_warehouse(report_ts, warehouse)
+
+
+def warn_of_missing_warehouse(report_ts: datetime, warehouse: str) -> None:
+    log.warning("The report of %s has no warehouse %s; its stock is 0", report_ts, warehouse)
 
 
 @job

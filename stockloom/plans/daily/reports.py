@@ -96,7 +96,7 @@ def trend_series(inventory: Inventory, daily: DataFrame | None = None) -> tuple[
 
     By default that is the input history with today added.
     """
-    daily = _history_with_today(inventory) if daily is None else daily
+    daily = history_with_today(inventory) if daily is None else daily
     series = materialize(reports.stock_series(daily, inventory.general))
     dates = reports.dates_of(series)
     if not dates.values:
@@ -104,7 +104,8 @@ def trend_series(inventory: Inventory, daily: DataFrame | None = None) -> tuple[
     return series, dates
 
 
-def _history_with_today(inventory: Inventory) -> DataFrame:
+def history_with_today(inventory: Inventory) -> DataFrame:
+    """Each code's ``mean_stock`` per day, from the latest report if history lacks the run date."""
     inventory.prefetch("entries", "stocked_products", "general")
     daily = daily_stock(inventory.entries).drop("stock")
     run_date = F.lit(inventory.run_date)

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockloom.functions.base import named
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
 from stockloom.operators import stock
-from stockloom.operators.axes import Axis
-from stockloom.runtime import OutputDir, gather, output_folder
+from stockloom.runtime import OutputDir, gather, materialize_as_table, output_folder
 from stockloom.sinks.snapshots import SnapshotStore
 
 
@@ -52,11 +50,8 @@ def fill_missing_days(store: SnapshotStore, raw_rows: DataFrame, inventory: Inve
     gets 0, whatever the day's other reports say.
     """
     missing = stock.report_landings(raw_rows).where(store.lacks("report_date"))
-    first_landed = missing.groupBy("report_date").agg(
-        *named(report_ts="min_by(report_ts, struct(landed_ts, report_ts))")
-    )
-    reports = Axis.of(first_landed, "report_ts")
-    if reports.values:
+    reports = materialize_as_table(stock.first_landed_per_day(missing))
+    if not reports.isEmpty():
         rows, warehouse = stock.clean_stock_rows(raw_rows), inventory.reference_warehouse
         ref_stock = stock.reference_stock_by_report(inventory.products, rows, reports, warehouse)
         store.save_reports(ref_stock)

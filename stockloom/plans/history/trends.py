@@ -20,7 +20,7 @@ def trend_history_by_line(
     inventory = Inventory.of(spark, source)
     series = materialize(stock_series(inventory.points, inventory.general, value="stock"))
     history = fill_along(dates_of(series).array(), "snapshot_date", "series", ["stock"])
-    per_code = named(line="coalesce(line, '')", since="array_min(map_keys(series))")
+    per_code = named(line="coalesce(line, '')", since="series[0].snapshot_date")
     compared = (
         series.join(inventory.products.select("sku", "line"), "sku", "left")
         .select(history.alias("base"), *per_code)

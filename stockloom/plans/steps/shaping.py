@@ -11,7 +11,7 @@ from stockloom.operators import feeds, reports, stock
 from stockloom.operators.axes import WideForm
 from stockloom.operators.columns import distinct_labels
 from stockloom.operators.ranking import rank_rows
-from stockloom.plans.daily.reports import listed_products, trend_series
+from stockloom.plans.daily.reports import history_with_today, listed_products, trend_series
 
 
 @job
@@ -38,9 +38,8 @@ def nest_warehouses(spark: SparkSession, source: Source) -> DataFrame:
 def pivot_warehouses(spark: SparkSession, source: Source) -> DataFrame:
     """Show the latest report with a column per warehouse and quantity, named to need no quoting."""
     inventory = Inventory.of(spark, source)
-    axis, reference = inventory.warehouses, inventory.reference_warehouse
-    nested = stock.pivot_readings(inventory.latest_readings, axis, reference).drop("ref_stock")
-    wide = WideForm(nested.schema, axis, {}).widen(nested)
+    nested = nest_warehouses(spark, inventory)
+    wide = WideForm(nested.schema, inventory.warehouses, {}).widen(nested)
     return wide.toDF(*distinct_labels([re.sub(r"\W", "_", name) for name in wide.columns]))
 
 
@@ -64,8 +63,9 @@ def pivot_history(spark: SparkSession, source: Source) -> DataFrame:
 @job
 def trend_endpoints(spark: SparkSession, source: Source) -> DataFrame:
     """Show the two values that decide each listed code's trend."""
-    series, dates = trend_series(Inventory.of(spark, source))
-    return reports.with_trend_endpoints(series, dates.array()).select("sku", "latest", "base")
+    inventory = Inventory.of(spark, source)
+    history = reports.listed_history(history_with_today(inventory), inventory.general)
+    return reports.endpoints_of(history)
 
 
 @job
