@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import copy
 import logging
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable, Collection, Hashable, Mapping
 from datetime import date, datetime, timedelta
 from functools import partial, wraps
 from os import PathLike
@@ -19,11 +20,13 @@ from stockloom.operators.axes import Axis
 from stockloom.operators.consolidation import LOOKBACK_DAYS, with_stock
 from stockloom.operators.dedupe import first_per_key
 from stockloom.operators.skew import broadcast_if_small
-from stockloom.runtime import gather, local_table
+from stockloom.runtime import gather, local_table, materialize
 from stockloom.sources import tables
 
 log = logging.getLogger(__name__)
 
+_SAVED_READINGS = "saved readings"
+
 
 def _view(build: Callable) -> property:
     """A property that is built once, also when several threads ask for it together."""
@@ -52,12 +55,14 @@ class Inventory:
     ):
         self.spark = spark
         self.file_format = file_format
-        self._wanted_warehouse = reference_warehouse
-        self._match_by_name = match_by_name
+        self.wanted_warehouse = reference_warehouse
+        self.match_by_name = match_by_name
         self._wanted_date = run_date
         given = isinstance(source, Mapping)
         self._folder = None if given else Folder(spark, source)
-        self._built = {n: tables.as_declared(t, n) for n, t in source.items()} if given else {}
+        self._given = {n: tables.as_declared(t, n) for n, t in source.items()} if given else {}
+        self._may_be_absent = tables.MAY_BE_ABSENT
+        self._built = dict(self._given)
         self._locks: dict[Hashable, Lock] = {}
 
     @classmethod
@@ -65,6 +70,16 @@ class Inventory:
         """``source`` itself if it is an inventory, or else that folder with default settings."""
         return source if isinstance(source, cls) else cls(spark, source)
 
+    def reopened(self, may_be_absent: Collection[str] = ()) -> Inventory:
+        """The same inputs, with the files that are there now. An opened table never sees new ones.
+
+        The tables named in ``may_be_absent`` count as empty if they are missing.
+        """
+        fresh = copy.copy(self)
+        fresh._built, fresh._locks = dict(self._given), {}
+        fresh._may_be_absent = self._may_be_absent.union(may_be_absent)
+        return fresh
+
     def location(self, name: str) -> Folder:
         """Where the files of a table lie."""
         if self._folder is None:
@@ -87,9 +102,9 @@ class Inventory:
     def _open(self, name: str) -> DataFrame:
         if self._folder is not None and self.location(name).exists():
             return tables.read_table(self.location(name), name, self.file_format)
-        if name not in tables.MAY_BE_ABSENT:
+        if name not in self._may_be_absent:
             raise MissingInputError(f"The required input {name} is missing")
-        log.info("There is no %s; taking this for a first run", name)
+        log.info("There is no %s; it counts as empty", name)
         return local_table(self.spark, [], tables.TABLES[name].schema)
 
     def _once(self, key: Hashable, build: Callable):
@@ -117,11 +132,24 @@ class Inventory:
 
     @_view
     def report_ts(self) -> datetime | None:
-        """When the latest report was taken; ``None`` if there is no report."""
+        """When the latest report was taken; ``None`` if there is no report.
+
+        A table that is partitioned by ``report_date`` is read only back to its newest row.
+        """
         rows = self.table("stock_rows")
-        if self._wanted_date is not None:
-            rows = stock.taken_on(rows, self._wanted_date)
-        return rows.agg(F.max("report_ts")).collect()[0][0]
+        days = [self._wanted_date] if self._wanted_date else self._report_partitions()
+        newest_first = (stock.taken_on(rows, day) for day in reversed(days)) if days else [rows]
+        latest = (part.agg(F.max("report_ts")).collect()[0][0] for part in newest_first)
+        return next(filter(None, latest), None)
+
+    def _report_partitions(self) -> list[date]:
+        rows = self.table("stock_rows")
+        if "report_date" not in rows.columns:
+            return []
+        if self._folder is None:
+            return [rows.agg(F.max("report_date")).collect()[0][0]]
+        names = self.location("stock_rows").partition_values("report_date")
+        return list(map(date.fromisoformat, names))
 
     @property
     def run_date(self) -> date | None:
@@ -135,15 +163,19 @@ class Inventory:
     def latest_readings(self) -> DataFrame:
         return stock.first_readings(self.latest_rows, scope=())
 
+    def save_latest_readings(self) -> DataFrame:
+        """Compute the latest readings once, for a job that needs them for several things."""
+        return self._once(_SAVED_READINGS, lambda: materialize(self.latest_readings))
+
     @_view
     def warehouses(self) -> Axis:
         """The warehouses that have a reading in the latest report."""
-        return Axis.of(self.latest_rows, "warehouse")
+        return Axis.of(self._built.get(_SAVED_READINGS, self.latest_rows), "warehouse")
 
     @_view
     def reference_warehouse(self) -> str:
-        wanted = self._wanted_warehouse
-        names = self.warehouses.values if self._match_by_name else ()
+        wanted = self.wanted_warehouse
+        names = self.warehouses.values if self.match_by_name else ()
         return next((name for name in names if wanted.upper() in name.upper()), wanted)
 
     @_view

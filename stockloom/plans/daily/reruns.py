@@ -28,12 +28,16 @@ def same_day_rerun(spark: SparkSession, source: Source, output_dir: OutputDir =
     """Consolidate each of the run date's reports in turn, and compare the two things they leave.
 
     The consolidated table follows the newest run, while the snapshot keeps the day's first.
+    Lookbacks come from the job's own store, and a catalog that is missing counts as empty.
     """
-    inventory = Inventory.of(spark, source).prefetch("report_ts", "products", "catalog_entries")
+    inventory = Inventory.of(spark, source).reopened(["general_catalog", "special_catalog"])
+    inventory.prefetch("report_ts", "products", "catalog_entries")
     daily = DailyJob(inventory, output_folder(spark, output_dir))
     for report_ts, readings in _todays_reports(inventory):
         today, warehouses = gather(
-            spark, partial(daily.consolidate, readings), partial(Axis.of, readings, "warehouse")
+            spark,
+            partial(daily.consolidate, readings, daily.store.on),
+            partial(Axis.of, readings, "warehouse"),
         )
         gather(
             spark,

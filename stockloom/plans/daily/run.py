@@ -1,7 +1,8 @@
 """The whole daily job: consolidate once, save the day's snapshot, publish reports and feeds."""
 
 import logging
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import date, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
 from stockloom.operators import consolidation, feeds, reports
 from stockloom.operators.axes import Axis
+from stockloom.plans.daily.preparation import warn_of_missing_warehouse
 from stockloom.plans.daily.reports import line_rows, trend_series, warn_of_empty_lines
 from stockloom.plans.outputs import Outputs
 from stockloom.runtime import OutputDir, gather, local_table, materialize, output_folder
@@ -75,12 +77,10 @@ class DailyJob:
             return dict.fromkeys(OUTPUTS, Totals())
 
         outputs = Outputs(inventory.spark)
-        today, warehouses, *_ = gather(
+        (today, warehouses), _ = gather(
             inventory.spark,
-            lambda: self.consolidate(inventory.latest_readings),
-            lambda: inventory.warehouses,
+            self._consolidate_latest,
             lambda: outputs.write(history=partial(self.store.import_entries, inventory.entries)),
-            self._log_inputs,
         )
         outputs.write(
             consolidated=partial(self.publish_consolidated, today, warehouses),
@@ -97,12 +97,13 @@ class DailyJob:
         self.save_state(today)
         return {name: outputs.totals[name] for name in OUTPUTS}
 
-    def consolidate(self, readings: DataFrame) -> DataFrame:
+    def consolidate(self, readings: DataFrame, points_on: Callable[[date], DataFrame]) -> DataFrame:
         """Consolidate one report of the run date. The result is saved, as every output reads it."""
         inventory = self.inventory
         previous = self.state.load() if self.state.exists() else inventory.previous_points
         lookbacks = {
-            name: self._points_before(n) for name, n in consolidation.LOOKBACK_DAYS.items()
+            name: points_on(inventory.run_date - timedelta(days))
+            for name, days in consolidation.LOOKBACK_DAYS.items()
         }
         today = consolidation.consolidate(
             inventory.products,
@@ -121,15 +122,31 @@ class DailyJob:
         rows = consolidation.consolidated_table(today, warehouses.array())
         return self._report("consolidated", layouts.CONSOLIDATED, warehouses).publish(rows)
 
-    def _points_before(self, days: int) -> DataFrame:
+    def _consolidate_latest(self) -> tuple[DataFrame, Axis]:
+        """The latest report consolidated, and its warehouses, from one pass over its rows."""
+        inventory = self.inventory
+        readings = inventory.save_latest_readings()
+        today, warehouses, _ = gather(
+            inventory.spark,
+            partial(self.consolidate, readings, self._points_on),
+            lambda: inventory.warehouses,
+            partial(self._log_inputs, readings),
+        )
+        if inventory.reference_warehouse not in warehouses.values:
+            warn_of_missing_warehouse(inventory.report_ts, inventory.reference_warehouse)
+        return today, warehouses
+
+    def _points_on(self, day: date) -> DataFrame:
         """A lookback from the store, or from the input history while that is being taken over."""
-        then = self.inventory.run_date - timedelta(days)
-        return self.store.on(then) if self.store.has(then) else self.inventory.points_on(then)
+        return self.store.on(day) if self.store.has(day) else self.inventory.points_on(day)
 
-    def _log_inputs(self) -> None:
+    def _log_inputs(self, readings: DataFrame) -> None:
+        """Count what today's run works with. The tables that grow with history are not counted."""
+        current = [name for name in DAILY_INPUTS if name not in ("stock_rows", "stock_snapshots")]
+        inputs = {"readings": readings} | {name: self.inventory.table(name) for name in current}
         counts = [
-            self.inventory.table(name).agg(*named(name=f"'{name}'", row_count="count(1)"))
-            for name in DAILY_INPUTS
+            rows.agg(*named(name=f"'{name}'", row_count="count(1)"))
+            for name, rows in inputs.items()
         ]
         for name, row_count in reduce(DataFrame.union, counts).collect():
             log.info("Input %s: %d rows", name, row_count)
