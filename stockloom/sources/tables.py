@@ -95,6 +95,14 @@ def read_table(location: Folder, name: str, file_format: str = "parquet") -> Dat
     return as_declared(reader.load(location.path), name)
 
 
+def read_landed(
+    spark: SparkSession, path: str, name: str, file_format: str = "parquet"
+) -> DataFrame:
+    """All the files that :func:`stream_table` would read by now, at once."""
+    options = {"enforceSchema": False, **_READ_OPTIONS[file_format]}
+    return spark.read.load(path, file_format, TABLES[name].schema, **options)
+
+
 def stream_table(
     spark: SparkSession,
     path: str,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from stockloom.folders import Folder
 from stockloom.inventory import Inventory
-from stockloom.sources.tables import stream_table
+from stockloom.sources.tables import read_landed, stream_table
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ class Inbox:
 
         After a stop, the last batch may be passed again, so ``handle`` must tolerate a replay.
         """
-        path = self.path or inventory.location(table).path
+        path = self._path(inventory, table)
         rows = stream_table(
             inventory.spark, path, table, inventory.file_format, self.files_per_batch
         )
@@ -47,6 +47,15 @@ class Inbox:
         finally:
             query.stop()
 
+    def landed(self, inventory: Inventory, table: str) -> DataFrame:
+        """Everything that lies in the inbox now, handled or not."""
+        return read_landed(
+            inventory.spark, self._path(inventory, table), table, inventory.file_format
+        )
+
+    def _path(self, inventory: Inventory, table: str) -> str:
+        return self.path or inventory.location(table).path
+
 
 CATCH_UP = Inbox()
 

@@ -1,19 +1,22 @@
 """Streaming jobs on whole stock reports.
 
-A report must land all at once: within one file, or as a folder that is renamed into the inbox. In
-the second case leave ``files_per_batch`` unset, so that no batch ends inside a report.
+A report must land all at once: within one file, or as a folder that is renamed into the inbox. A
+batch that ``files_per_batch`` ends inside a report is completed from the inbox first, which costs a
+scan of the inbox. The master and the catalogs are opened anew for every batch.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockloom.folders import Folder
 from stockloom.functions.dates import local_time
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
 from stockloom.operators import stock
-from stockloom.operators.axes import Axis
 from stockloom.plans.daily.snapshots import days_from_reports, fill_missing_days
-from stockloom.runtime import OutputDir, materialize, output_folder
+from stockloom.runtime import OutputDir, materialize, materialize_as_table, output_folder
 from stockloom.sinks.snapshots import SnapshotStore
 from stockloom.sinks.tables import AppendedTable, VersionedTable
 from stockloom.streaming.inbox import CATCH_UP, Inbox, checkpoint_of
@@ -39,9 +42,9 @@ def stream_daily_snapshot(
     checkpoint = checkpoint_of(output, "daily_snapshot")
 
     def save_new_days(batch: DataFrame, _number: int) -> None:
-        fill_missing_days(store, batch, inventory)
+        fill_missing_days(store, batch, inventory.reopened())
 
-    inbox.drain(inventory, "stock_rows", _COLUMNS, checkpoint, save_new_days)
+    _drain_whole_reports(inbox, inventory, checkpoint, save_new_days)
     return days_from_reports(store)
 
 
@@ -54,34 +57,53 @@ def stream_watchlist_alerts(
     A report that lands after a newer one is stale news and is skipped.
     """
     inventory, output = Inventory.of(spark, source), output_folder(spark, output_dir)
-    watched = inventory.special.select("sku").distinct()
     alerts = AppendedTable(output / "watchlist_alerts")
     last_levels = VersionedTable(output / "watchlist_levels")
 
     def raise_alerts(batch: DataFrame, number: int) -> None:
         before = last_levels.read(_LEVELS_SCHEMA)
-        reports = _advancing_reports(batch, before)
-        if not reports.values:
+        reports = materialize_as_table(_advancing_reports(batch, before))
+        newest = reports.agg(F.max("report_ts")).first()[0]
+        if newest is None:
             return
-        rows, warehouse = stock.clean_stock_rows(batch), inventory.reference_warehouse
+        current = inventory.reopened()
+        watched = current.special.select("sku").distinct()
+        rows, warehouse = stock.clean_stock_rows(batch), current.reference_warehouse
         levels = materialize(stock.reference_stock_by_report(watched, rows, reports, warehouse))
         # Alerts come first: a replay then finds either this batch's alerts stored, or its reports
         # no longer new.
         alerts.append(_crossings(before.unionByName(levels)), batch=number)
-        last_levels.replace(levels.where(F.col("report_ts") == local_time(reports.values[-1])))
+        last_levels.replace(levels.where(F.col("report_ts") == local_time(newest)))
 
     checkpoint = checkpoint_of(output, "watchlist_alerts")
-    inbox.drain(inventory, "stock_rows", _COLUMNS, checkpoint, raise_alerts)
+    _drain_whole_reports(inbox, inventory, checkpoint, raise_alerts)
     return alerts.read(_ALERTS_SCHEMA)
 
 
-def _advancing_reports(batch: DataFrame, before: DataFrame) -> Axis:
+def _drain_whole_reports(
+    inbox: Inbox, inventory: Inventory, checkpoint: Folder, handle: Callable[[DataFrame, int], None]
+) -> None:
+    """Pass batches of whole reports to ``handle``, which must skip those that it has seen."""
+
+    def completed(batch: DataFrame, number: int) -> None:
+        landed = inbox.landed(inventory, "stock_rows").select(*_COLUMNS)
+        begun = batch.selectExpr("report_ts", "true AS begun").distinct()
+        # A report is due if the batch has begun it, or one that landed after it.
+        due = F.expr("max(begun) OVER (ORDER BY landed_ts DESC, report_ts DESC)")
+        landings = stock.report_landings(landed).join(begun, "report_ts", "left")
+        handle(stock.of_reports(landed, landings.withColumn("due", due).where("due")), number)
+
+    each_batch = completed if inbox.files_per_batch else handle
+    inbox.drain(inventory, "stock_rows", _COLUMNS, checkpoint, each_batch)
+
+
+def _advancing_reports(batch: DataFrame, before: DataFrame) -> DataFrame:
     """The reports in a batch that are newer than everything that landed before them."""
     newest = "max(report_ts) OVER (ORDER BY landed_ts, report_ts) AS newest"
     advancing = stock.report_landings(batch).selectExpr("*", newest).where("report_ts = newest")
     if seen := before.agg(F.max("report_ts")).first()[0]:
         advancing = advancing.where(F.col("report_ts") > local_time(seen))
-    return Axis.of(advancing, "report_ts")
+    return advancing.select("report_ts")
 
 
 def _crossings(levels: DataFrame) -> DataFrame:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockloom.folders import Folder
 from stockloom.functions.base import named
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
 from stockloom.operators import stock
-from stockloom.operators.axes import Axis
 from stockloom.operators.dedupe import last_per_key
 from stockloom.runtime import OutputDir, output_folder
-from stockloom.sinks.tables import AppendedTable, KeyedTable
+from stockloom.sinks.tables import KeyedTable
 from stockloom.streaming.inbox import CATCH_UP, Inbox, checkpoint_of
 
 _COLUMNS = ("report_ts", "pos", "sku", "warehouse", *stock.QUANTITIES)
@@ -53,23 +53,19 @@ def stream_warehouse_totals(
 
     A row that arrives last can still displace a reading that was counted, so totals cannot simply
     be added to. Each batch's candidates are logged by report date, and the reports that the batch
-    touches are totalled again from that log.
+    touches are totalled again from the log of their dates alone.
     """
     inventory, output = Inventory.of(spark, source), output_folder(spark, output_dir)
-    candidates = AppendedTable(output / "candidate_readings")
     totals = KeyedTable(output / "warehouse_totals", _TOTALS_SCHEMA, ["report_ts", "warehouse"])
 
     def update_totals(batch: DataFrame, number: int) -> None:
         firsts = stock.first_readings(stock.clean_stock_rows(batch))
-        dated = firsts.withColumn("report_date", F.to_date("report_ts"))
-        candidates.append(dated, partition_by=["report_date"], batch=number)
-
-        logged = candidates.read(f"{_READINGS_SCHEMA}, batch int, report_date date")
-        touched = Axis.of(logged.where(F.col("batch") == number), "report_ts")
-        on_their_dates = F.array_contains(touched.array().cast("array<date>"), F.col("report_date"))
-        readings = logged.where(on_their_dates & touched.holds())
+        readings = _log_by_date(firsts, output / "candidate_readings", number)
+        if readings is None:
+            return
         if not readings.where(F.col("batch") != number).isEmpty():
-            readings = stock.first_readings(readings)
+            touched = readings.where(F.col("batch") == number).select("report_ts").distinct()
+            readings = stock.first_readings(stock.of_reports(readings, touched))
         totals.upsert(_warehouse_totals(readings))
 
     checkpoint = checkpoint_of(output, "warehouse_totals")
@@ -77,6 +73,23 @@ def stream_warehouse_totals(
     return totals.read()
 
 
+def _log_by_date(readings: DataFrame, log: Folder, batch: int) -> DataFrame | None:
+    """File readings under ``report_date=D/batch=N``, and return all that is logged on their dates.
+
+    A replay adds only the dates that the stopped attempt did not reach.
+    """
+    dated = readings.withColumn("report_date", F.to_date("report_ts"))
+    with log.staging() as staged:
+        dated.write.parquet(staged.path, partitionBy="report_date")
+        days = [f"report_date={day}" for day in staged.partition_values("report_date")]
+        for day in days:
+            (log / day).create()
+            if not (part := log / day / f"batch={batch}").exists():
+                (staged / day).move_to(part)
+    reader = log.spark.read.schema(_READINGS_SCHEMA).option("basePath", log.path)
+    return reader.parquet(*[(log / day).path for day in days]) if days else None
+
+
 def _warehouse_totals(readings: DataFrame) -> DataFrame:
     sums = {quantity: f"sum({quantity})" for quantity in stock.QUANTITIES}
     return readings.groupBy("report_ts", "warehouse").agg(

@@ -3,6 +3,7 @@
 import os
 import random
 from contextlib import contextmanager
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,8 +14,8 @@ from stockloom.streaming.reports import stream_daily_snapshot, stream_watchlist_
 from stockloom.streaming.rows import stream_current_stock, stream_warehouse_totals
 from stockloom.streaming.workbooks import stream_workbook_ingest
 from tests import by_hand
-from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.samples import awkward_tables, write_table, write_tables
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.samples import MORNING, awkward_tables, report, write_table, write_tables
 
 TABLES = awkward_tables()
 
@@ -113,3 +114,64 @@ def test_reports_may_land_as_folders_of_many_files(spark, tmp_path):
             write_table(tmp_path / f"inbox/{number}/{part}.parquet", "stock_rows", rows[part::2])
     result = stream_daily_snapshot(spark, source, inbox=inbox)
     assert_matches_sql(result, stream_daily_snapshot, source)
+
+
+@pytest.mark.parametrize("job", [stream_daily_snapshot, stream_watchlist_alerts])
+def test_a_batch_that_ends_inside_a_report_is_completed(spark, tmp_path, job):
+    source = write_tables(tmp_path / "in", TABLES)
+    halves = [rows[part::2] for rows in whole_reports() for part in range(2)]
+    for number, rows in enumerate(halves, 1):
+        path = tmp_path / f"inbox/{number}.parquet"
+        write_table(path, "stock_rows", rows)
+        os.utime(path, (number, number))
+    result = job(spark, source, inbox=Inbox(f"{tmp_path}/inbox", files_per_batch=3))
+    assert_matches_sql(result, job, source)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "expected"),
+    [
+        (
+            stream_daily_snapshot,
+            "product_master",
+            [(0, "A"), (1, "A"), (1, "B"), (2, "A"), (2, "B")],
+        ),
+        (stream_watchlist_alerts, "special_catalog", [(2, "A"), (2, "B")]),
+    ],
+)
+def test_a_running_stream_sees_new_products(spark, tmp_path, monkeypatch, job, table, expected):
+    def land(file, days, sku):
+        write_table(tmp_path / f"{table}.parquet/{file}.parquet", table, [(file, sku)])
+        held = {day: [(code, "VES", "9", "0", str(2 - day)) for code in "AB"] for day in days}
+        rows = [row for day in days for row in report(MORNING + timedelta(day), *held[day])]
+        write_table(tmp_path / "stock_rows.parquet/_landing", "stock_rows", rows)
+        (tmp_path / "stock_rows.parquet/_landing").rename(tmp_path / f"stock_rows.parquet/{file}")
+
+    drain = Inbox.drain
+
+    def drain_two_batches(*arguments):
+        def handle(batch, number):
+            arguments[-1](batch, number)
+            if number:
+                raise RuntimeError("stopped on purpose")
+            land(2, [1, 2], "B")
+
+        drain(*arguments[:-1], handle)
+
+    land(1, [0], "A")
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="purpose"):
+        patched.setattr(Inbox, "drain", drain_two_batches)
+        job(spark, tmp_path, tmp_path / "out", Inbox(interval="100 milliseconds"))
+    found = rows_of(job(spark, tmp_path, tmp_path / "out"), "report_ts", "sku")
+    assert found == [(MORNING + timedelta(day), sku) for day, sku in expected]
+
+
+def test_a_batch_opens_only_the_logged_dates_that_it_touches(spark, tmp_path):
+    for day in range(2):
+        rows = report(MORNING + timedelta(day), ("A", "VES", "1", "0", "1"))
+        write_table(tmp_path / f"stock_rows.parquet/{day}.parquet", "stock_rows", rows)
+        totals = stream_warehouse_totals(spark, tmp_path, tmp_path / "out")
+        # Made up for the test: a folder that would fail any listing of the whole log.
+        stray = tmp_path / "out/candidate_readings/report_date=2024-01-08/stray=1/file.parquet"
+        write_table(stray, "stock_rows", [])
+    assert totals.count() == 2
