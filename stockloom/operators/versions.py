@@ -1,17 +1,11 @@
 """Stock as versions: one row for each stretch of reports in which a reading stays the same."""
 
-from collections.abc import Collection, Sequence
-from datetime import datetime
-from itertools import groupby
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.base import named
-from stockloom.functions.dates import local_time
-from stockloom.operators.skew import broadcast_if_small
+from stockloom.operators.skew import broadcast_if_small, lookup_join
 from stockloom.operators.stock import QUANTITIES
-from stockloom.runtime import local_table
 
 VERSIONS_SCHEMA = (
     "sku string, warehouse string, valid_from timestamp_ntz, valid_to timestamp_ntz, "
@@ -21,46 +15,44 @@ _KEY = ("sku", "warehouse")
 _BY_TIME = "PARTITION BY sku, warehouse ORDER BY valid_from"
 
 
-def merge_reports(
-    versions: DataFrame,
-    merged: Collection[datetime],
-    readings: DataFrame,
-    new: Collection[datetime],
-) -> DataFrame:
-    """Add the ``readings`` of the ``new`` reports to ``versions`` built from the ``merged`` ones.
+def merge_reports(versions: DataFrame, reports: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add the ``readings`` of the ``reports`` marked ``is_new`` to the ``versions`` of the others.
 
     Every report speaks for the time until the next. So stored versions are cut back to the time
     that merged reports still speak for, each new reading covers the time of its own report, and
     equal neighbours are joined. That gives the result of a rebuild even for a report that arrives
     after newer ones.
     """
-    reports = sorted({*merged, *new})
-    spans = list(zip(reports, [*reports[1:], None], strict=False))
-    new_spans = [(start, start, end) for start, end in spans if start in new]
-    schema = "report_ts timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz"
-    validity = broadcast_if_small(local_table(readings.sparkSession, new_spans, schema))
-    pieces = readings.join(validity, "report_ts").select(*versions.columns)
-    if not merged:
-        return _join_neighbours(pieces)
-
-    is_settled = F.coalesce(F.col("valid_to") < local_time(min(new)), F.lit(False))
-    cut = _cut_to(versions.where(~is_settled), _runs_without(spans, new))
-    return versions.where(is_settled).unionByName(_join_neighbours(pieces.unionByName(cut)))
-
-
-def _runs_without(spans: Sequence[tuple], left_out: Collection[datetime]) -> list[tuple]:
-    """Join consecutive spans, breaking at those that start at a time in ``left_out``."""
-    runs = (list(run) for skip, run in groupby(spans, lambda span: span[0] in left_out) if not skip)
-    return [(run[0][0], run[-1][1]) for run in runs]
+    in_order = "OVER (ORDER BY report_ts)"
+    # A stretch is a series of merged reports with no new one in between.
+    spans = broadcast_if_small(
+        reports.selectExpr(
+            "*",
+            f"lead(report_ts) {in_order} AS next_ts",
+            f"NOT is_new AND lag(is_new, 1, true) {in_order} AS opens",
+        ).selectExpr("*", f"count_if(opens) {in_order} AS stretch")
+    )
+    validity = spans.where("is_new").selectExpr(
+        "report_ts", "report_ts AS valid_from", "next_ts AS valid_to"
+    )
+    pieces = lookup_join(readings, validity, ["report_ts"], "sku").select(*versions.columns)
+    if last_stretch := spans.agg(F.max("stretch")).first()[0]:
+        pieces = pieces.unionByName(_cut_to_stretches(versions, spans, last_stretch))
+    return _join_neighbours(pieces)
 
 
-def _cut_to(versions: DataFrame, spans: Sequence[tuple]) -> DataFrame:
-    """The parts of each version that lie in one of ``spans``. A null end means "until now"."""
-    bounds = [
-        F.struct(local_time(a).alias("since"), local_time(b).alias("until")) for a, b in spans
-    ]
+def _cut_to_stretches(versions: DataFrame, spans: DataFrame, last_stretch: int) -> DataFrame:
+    """The parts of each version that lie in a stretch. A null end means "until now"."""
+    merged = spans.where("NOT is_new")
+    for end, stretch in (("valid_from", "first"), ("valid_to", "last")):
+        numbers = merged.select("report_ts", "stretch").toDF(end, stretch)
+        versions = lookup_join(versions, numbers, [end], "sku", "left")
+    crossed = F.expr(f"explode(sequence(first, coalesce(last, {last_stretch})))")
+    stretches = merged.groupBy("stretch").agg(
+        *named(since="min(report_ts)", until="max_by(next_ts, report_ts)")
+    )
     return (
-        versions.select("*", F.inline(F.array(*bounds)))
+        lookup_join(versions.withColumn("stretch", crossed), stretches, ["stretch"], "sku")
         .selectExpr(
             *_KEY,
             "greatest(valid_from, since) AS valid_from",

@@ -1,16 +1,20 @@
 """A compact history of all stock reports."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockloom.folders import Folder
+from stockloom.functions.base import named
+from stockloom.functions.dates import local_time
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
-from stockloom.operators.axes import Axis
-from stockloom.operators.stock import first_readings
+from stockloom.operators.skew import broadcast_if_small, lookup_join
+from stockloom.operators.stock import first_readings, of_reports
 from stockloom.operators.versions import VERSIONS_SCHEMA, merge_reports
-from stockloom.runtime import OutputDir, local_table, output_folder
-from stockloom.sinks.tables import VersionedTable
-
-_LEDGER_SCHEMA = "report_ts timestamp_ntz"
+from stockloom.runtime import OutputDir, as_struct, output_folder
+from stockloom.sinks.tables import AppendedTable
 
 
 @job
@@ -23,13 +27,55 @@ def stock_change_history(
     the same facts in a fraction of the rows. Reports need not be kept once they are merged.
     """
     inventory = Inventory.of(spark, source)
-    table = VersionedTable(output_folder(spark, output_dir) / "stock_versions")
-    versions = table.read(VERSIONS_SCHEMA)
-    merged = Axis.of(table.ledger(_LEDGER_SCHEMA), "report_ts")
-    new = Axis.of(inventory.table("stock_rows").where(~merged.holds()), "report_ts")
-    if not new.values:
-        return versions
-    readings = first_readings(inventory.stock_rows.where(new.holds()))
-    ledger = local_table(spark, list(zip(merged.values + new.values)), _LEDGER_SCHEMA)
-    updated = merge_reports(versions, set(merged.values), readings, set(new.values))
-    return table.replace(updated, ledger=ledger.coalesce(1))
+    table = StockVersions(output_folder(spark, output_dir) / "stock_versions")
+    offered = inventory.table("stock_rows").select("report_ts").distinct()
+    new = broadcast_if_small(offered.join(table.reports(), "report_ts", "left_anti"))
+    table.merge(new, first_readings(of_reports(inventory.stock_rows, new)))
+    return table.read()
+
+
+class StockVersions:
+    """The versions, in one batch per merge, partitioned by the date on which they closed.
+
+    A merge rewrites only the versions that are open, or that close after its oldest report. So new
+    reports leave every closed version where it is, and a late one costs as much as it is late.
+    """
+
+    def __init__(self, folder: Folder):
+        self.table = AppendedTable(folder)
+
+    def reports(self) -> DataFrame:
+        """Each merged report, with the number of its ``merge``."""
+        return self.table.ledger("report_ts timestamp_ntz, merge int")
+
+    def merge(self, new: DataFrame, readings: DataFrame) -> None:
+        """Add the ``readings`` of the ``new`` reports, if there are any."""
+        oldest = new.agg(F.min("report_ts")).first()[0]
+        if oldest is None:
+            return
+        merged = self.reports().selectExpr("report_ts", "false AS is_new")
+        reports = merged.union(new.selectExpr("report_ts", "true"))
+        versions = merge_reports(self.read(unsettled_at=oldest), reports, readings)
+        ledger = new.select("report_ts", F.lit(self.table.next_number()).alias("merge"))
+        self.table.append(
+            versions.withColumn("closed_on", F.to_date("valid_to")), ["closed_on"], ledger
+        )
+
+    def read(self, unsettled_at: datetime | None = None) -> DataFrame:
+        """All current versions, or only those that had not closed before ``unsettled_at``."""
+        rows = self.table.read(f"{VERSIONS_SCHEMA}, batch int, closed_on date")
+        is_newest = F.col("batch") == self.table.next_number() - 1
+        rows = rows.where(is_newest | F.isnotnull("closed_on"))
+        if unsettled_at:
+            rows = rows.where(F.isnull("closed_on") | (F.col("closed_on") >= unsettled_at.date()))
+            rows = rows.where(F.isnull("valid_to") | (F.col("valid_to") > local_time(unsettled_at)))
+        merges = self.reports().groupBy(F.col("merge").alias("batch"))
+        later = "OVER (ORDER BY batch DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        rewrites = merges.agg(*named(oldest="min(report_ts)")).selectExpr(
+            "batch", f"min(oldest) {later} AS rewritten_from"
+        )
+        return (
+            lookup_join(rows, rewrites, ["batch"], "sku")
+            .where("rewritten_from IS NULL OR valid_to < rewritten_from")
+            .select(*as_struct(VERSIONS_SCHEMA).names)
+        )
