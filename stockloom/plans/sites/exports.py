@@ -1,24 +1,35 @@
 """Files for the sites, in the forms that their people and programs work with."""
 
+import logging
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockloom.functions.base import named
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
 from stockloom.operators import reports
-from stockloom.operators.consolidation import with_stock
-from stockloom.operators.dedupe import first_per_key
-from stockloom.operators.master import products_of
-from stockloom.operators.stock import reference_stock
-from stockloom.plans.sites.inputs import SITE, SiteInputs
+from stockloom.operators.axes import axis_per_group
+from stockloom.operators.catalogs import CATALOG_DEFAULTS
+from stockloom.operators.consolidation import LOOKBACK_DAYS
+from stockloom.operators.master import PRODUCT_FIELDS
+from stockloom.plans.sites.day import SiteDay
+from stockloom.plans.sites.inputs import SITE
 from stockloom.plans.sites.state import SiteHistory
 from stockloom.runtime import OutputDir, materialize, output_folder
+from stockloom.sinks import layouts
 from stockloom.sinks.files import publish_files
-from stockloom.sinks.layouts import LINE_REPORT
+from stockloom.sinks.site_sheets import in_site_folder, publish_site_sheets
 from stockloom.sinks.workbooks import workbook_per_site
 
-# The file name under which a site's staff look for the line report.
+log = logging.getLogger(__name__)
+
+# The file names under which a site's staff look for their reports.
 LINE_WORKBOOK_NAME = "reporte_stock_hoy.xlsx"
+WATCHLIST_WORKBOOK_NAME = "reporte_especiales.xlsx"
+TREND_WORKBOOK_NAME = "reporte_historico_general_VES.xlsx"
+CONSOLIDATED_WORKBOOK_NAME = "data_stock_completo.xlsx"
 
 
 @job
@@ -26,20 +37,83 @@ def site_line_workbooks(
     spark: SparkSession, source: Source, output_dir: OutputDir = None
 ) -> DataFrame:
     """Give every site that can run its line report as one workbook, with a tab for each line."""
-    inventory = Inventory.of(spark, source)
-    inputs = SiteInputs(inventory.table("site_workbooks"), inventory.table("site_json_files"))
-    ref_stock = reference_stock(inputs.stock_rows, inventory.reference_warehouse, SITE)
-    products = with_stock(products_of(inputs.master, SITE), ref_stock, SITE)
-    listed = products.join(first_per_key(inputs.general, [*SITE, "sku"]), [*SITE, "sku"])
-    rows = reports.rank_sections(reports.line_sections(listed, inputs.lines, SITE), SITE)
-
-    books = materialize(workbook_per_site(rows, LINE_REPORT.naming(inventory.reference_warehouse)))
-    path = f"concat('site_id=', site_id, '/{LINE_WORKBOOK_NAME}') AS path"
-    folder = output_folder(spark, output_dir) / "site_reports"
-    publish_files(books.selectExpr(path, "payload"), folder)
+    day = SiteDay.of(spark, source, output_dir)
+    sections = reports.line_sections(day.today.where("in_general"), day.inputs.lines, SITE)
+    layout = layouts.LINE_REPORT.naming(day.warehouse)
+    books = materialize(workbook_per_site(reports.rank_sections(sections, SITE), layout))
+    publish_files(in_site_folder(books, LINE_WORKBOOK_NAME), day.output / "site_reports")
     return books
 
 
+@job
+def site_watchlist_workbooks(
+    spark: SparkSession, source: Source, output_dir: OutputDir = None
+) -> DataFrame:
+    """Give every site that can run its watchlist as a workbook, with its own warehouses as columns.
+
+    Returns the rows as read back from the files, numbered by ``place``.
+    """
+    day = SiteDay.of(spark, source, output_dir)
+    return publish_site_sheets(
+        day.watchlist_rows(),
+        day.axes.withColumnRenamed("axis", "warehouses"),
+        replace(layouts.WATCHLIST_REPORT, hidden=("pos",)),
+        day.output / "site_watchlist_workbooks",
+        WATCHLIST_WORKBOOK_NAME,
+    )
+
+
+@job
+def site_trend_workbooks(
+    spark: SparkSession, source: Source, output_dir: OutputDir = None
+) -> DataFrame:
+    """Give every site that can run its trend report as a workbook, with its own dates as columns.
+
+    Today counts even if it is not stored yet. A site without any history of a listed code gets no
+    file. Returns the rows as read back from the files.
+    """
+    day = SiteDay.of(spark, source, output_dir)
+    rows, dates = day.trend_rows(day.history_with_today(), "stock")
+    for (site_id,) in day.axes.select(SITE).subtract(dates.select(SITE)).toLocalIterator():
+        log.warning("No listed code of site %d has any history, so it gets no trend", site_id)
+    return publish_site_sheets(
+        rows,
+        dates.withColumnRenamed("axis", "history"),
+        layouts.TREND_REPORT.naming(day.warehouse),
+        day.output / "site_trend_workbooks",
+        TREND_WORKBOOK_NAME,
+    ).drop("place")
+
+
+@job
+def site_consolidated_workbooks(
+    spark: SparkSession, source: Source, output_dir: OutputDir = None
+) -> DataFrame:
+    """Give every site that can run its consolidated table as a workbook.
+
+    It has the site's own warehouses, and the columns of its master and catalogs that the job does
+    not know. Returns the rows as read back from the files, with those cells in ``extras``.
+    """
+    day = SiteDay.of(spark, source, output_dir)
+    unknown = axis_per_group(day.inputs.extra_columns(), SITE, "column")
+    columns = day.axes.withColumnRenamed("axis", "warehouses").join(unknown, SITE, "left")
+    columns = columns.withColumn("axis", F.expr("coalesce(axis, array())"))
+    every_extra = """transform(axis, column -> struct(
+        column.header, get(filter(extras, extra -> extra.column = column), 0).cell AS cell
+    )) AS extras"""
+    fields = [*PRODUCT_FIELDS, *CATALOG_DEFAULTS, "ref_stock", "stock_prev_run", *LOOKBACK_DAYS]
+    rows = day.consolidated_rows().join(columns.drop("warehouses"), SITE)
+    written = publish_site_sheets(
+        rows.selectExpr("site_id", *fields, "warehouses", every_extra),
+        columns.selectExpr("site_id", "warehouses", "axis.header AS extras"),
+        layouts.SITE_CONSOLIDATED,
+        day.output / "site_consolidated_workbooks",
+        CONSOLIDATED_WORKBOOK_NAME,
+    )
+    filled = F.expr("sort_array(filter(extras, extra -> extra.cell IS NOT NULL))")
+    return written.drop("place").fillna("", ["ean", "ean_14"]).withColumn("extras", filled)
+
+
 @job
 def snapshot_json_export(
     spark: SparkSession, source: Source, output_dir: OutputDir = None

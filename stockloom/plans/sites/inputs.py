@@ -1,20 +1,27 @@
 """The inputs of the daily job, as found in the sites' raw files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.errors import MissingInputError
 from stockloom.functions.base import named
 from stockloom.inventory import Inventory
 from stockloom.operators.catalogs import active_lines_of, clean_catalog
+from stockloom.operators.columns import distinct_labels
 from stockloom.operators.master import clean_master
 from stockloom.operators.stock import clean_stock_rows
 from stockloom.runtime import materialize, materialize_as_table
 from stockloom.sources import state_files, workbooks
-from stockloom.sources.files import newest_files
+from stockloom.sources.files import fetch, newest_files
 
 SITE = ["site_id"]
 
+# The filled cells of a row that lie in extra columns.
+_EXTRAS = """filter(
+    zip_with(extra_columns, cells, (column, cell) -> struct(column, cell)),
+    extra -> extra.column IS NOT NULL AND extra.cell IS NOT NULL
+)"""
+
 
 class SiteInputs:
     """Each site's five current workbooks, opened once, and whether the site can run with them.
@@ -24,7 +31,10 @@ class SiteInputs:
 
     def __init__(self, files: DataFrame, json_files: DataFrame):
         current = newest_files(workbooks.of_kinds(files), ["site_id", "kind"])
-        self._sheets = materialize_as_table(workbooks.read_sheets(current), "kind")
+        sheets = workbooks.read_sheets(fetch(files, current))
+        self._sheets = materialize_as_table(
+            sheets.withColumn("extra_columns", workbooks.extra_columns()), "kind"
+        )
         self.lines = materialize(
             active_lines_of(workbooks.sheet_table(self._sheets, "lines"), SITE)
         )
@@ -35,15 +45,24 @@ class SiteInputs:
         self.skipped = sites.where("size(causes) > 0").select("site_id", "causes")
 
         self.stock_rows = clean_stock_rows(self.table("stock"))
-        self.master = clean_master(self.table("master"))
-        self.general = clean_catalog(self.table("general"))
-        self.special = clean_catalog(self.table("special"))
+        self.master = clean_master(self.table("master", *named(master_extras=_EXTRAS)))
+        self.general = clean_catalog(self.table("general", *named(catalog_extras=_EXTRAS)))
+        self.special = clean_catalog(self.table("special", *named(catalog_extras=_EXTRAS)))
 
-    def table(self, kind: str) -> DataFrame:
+    def table(self, kind: str, *also: Column) -> DataFrame:
         """The raw rows of the running sites' workbooks of one kind."""
-        rows = workbooks.sheet_table(self._sheets.join(self.running, SITE, "left_semi"), kind)
+        sheets = self._sheets.join(self.running, SITE, "left_semi")
+        rows = workbooks.sheet_table(sheets, kind, *also)
         return rows if kind == "stock" else rows.drop("file_id", "landed_ts")
 
+    def extra_columns(self) -> DataFrame:
+        """Each unknown ``column`` of a site's master and catalogs, with its ``place``."""
+        return (
+            self._sheets.where("chunk = 0 AND kind IN ('master', 'general', 'special')")
+            .selectExpr("site_id", "kind", "posexplode(extra_columns) AS (place, column)")
+            .where("column IS NOT NULL")
+        )
+
     def _check_sites(self, all_files: DataFrame) -> DataFrame:
         """Each site's ``run_date``, and the ``causes``, if any, for which it cannot run."""
         found = workbooks.file_statuses(self._sheets)
@@ -75,10 +94,16 @@ def tables_of_site(inventory: Inventory, site_id: int) -> dict[str, DataFrame]:
         causes = "; ".join(skipped.causes) if skipped else "it has no workbooks"
         raise MissingInputError(f"Site {site_id} cannot run: {causes}")
 
+    extras = inputs.extra_columns().orderBy("place").collect()
+
     def table(kind: str) -> DataFrame:
-        return inputs.table(kind).drop("site_id")
+        own = [extra for extra in extras if extra.kind == kind]
+        rows = inputs.table(kind, *[F.get("cells", extra.place) for extra in own]).drop("site_id")
+        known = rows.columns[: len(rows.columns) - len(own)]
+        return rows.toDF(*distinct_labels([*known, *[extra.column.header for extra in own]]))
 
-    snapshots = state_files.parse_snapshot_files(state_files.snapshot_files(json_files))
+    snapshot_files = fetch(json_files, state_files.snapshot_files(json_files))
+    snapshots = state_files.parse_snapshot_files(snapshot_files)
     return {
         "stock_rows": inputs.table("stock").withColumn("report_ts", F.col("landed_ts")),
         "product_master": table("master"),

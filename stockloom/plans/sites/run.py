@@ -9,20 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.folders import Folder
-from stockloom.inventory import Inventory, Source
+from stockloom.inventory import Source
 from stockloom.jobs import job
-from stockloom.operators import catalogs, consolidation, feeds, master, reports, stock
-from stockloom.operators.axes import axis_per_group
+from stockloom.operators import consolidation, feeds, reports
 from stockloom.plans.outputs import Outputs
-from stockloom.plans.sites.inputs import SITE, SiteInputs
-from stockloom.plans.sites.state import SiteHistory
-from stockloom.runtime import OutputDir, gather, materialize, output_folder, parallelism
+from stockloom.plans.sites.day import SiteDay
+from stockloom.plans.sites.inputs import SITE
+from stockloom.runtime import OutputDir, gather, parallelism
 from stockloom.sinks import layouts
 from stockloom.sinks.feeds import Feed
 from stockloom.sinks.reports import Report
 from stockloom.sinks.tables import Totals, VersionedTable
-from stockloom.sources.state_files import previous_run_entries
 
 
 @job
@@ -34,87 +31,69 @@ def site_run_from_files(
     Other sites are listed with the cause, and keep what was last published for them. Returns each
     running site's products with their stock and their ``rank`` in the line report.
     """
-    return SiteRun(Inventory.of(spark, source), output_folder(spark, output_dir)).run()
+    return SiteRun(SiteDay.of(spark, source, output_dir)).run()
+
+
+@job
+def site_run_warnings(
+    spark: SparkSession, source: Source, output_dir: OutputDir = None
+) -> DataFrame:
+    """Log what each site's run has to warn of, and which warehouse its names point to.
+
+    That is a missing reference warehouse, active lines without a listed product, and lookback days
+    without a snapshot. ``matched_units`` is the stock that matching by name would report.
+    """
+    return SiteDay.of(spark, source, output_dir).publish_warnings()
 
 
 class SiteRun:
-    """One run over all sites into one output folder. Making it opens and imports their files."""
-
-    def __init__(self, inventory: Inventory, output: Folder):
-        self.spark = inventory.spark
-        self.output = output
-        self.history = SiteHistory(output)
-        self._warehouse = inventory.reference_warehouse
-        self._json_files = inventory.table("site_json_files")
-        self.inputs, _ = gather(
-            self.spark,
-            partial(SiteInputs, inventory.table("site_workbooks"), self._json_files),
-            partial(self.history.import_files, self._json_files),
-        )
+    """Writes all outputs of the sites' day."""
+
+    def __init__(self, day: SiteDay):
+        self.day = day
+        self.spark, self.output, self.inputs = day.spark, day.output, day.inputs
 
     def run(self) -> DataFrame:
-        inputs = self.inputs
-        today, axes, _ = gather(
-            self.spark,
-            self._consolidate,
-            self._warehouse_axes,
-            partial(VersionedTable(self.output / "skipped_sites").replace, inputs.skipped),
-        )
-        outputs = Outputs(self.spark)
-        sections = reports.line_sections(today.where("in_general"), inputs.lines, SITE)
-        ranked, _ = gather(
-            self.spark,
-            partial(reports.rank_sections, sections, SITE),
-            partial(outputs.write, snapshot=partial(self.history.save, today, inputs.running)),
-        )
-        outputs.write(
-            consolidated=partial(self._publish_consolidated, today, axes),
-            trend_report=partial(self._publish_trends, today),
-            line_report=partial(self._publish, "site_line_report", layouts.LINE_REPORT, ranked),
-            watchlist_report=partial(self._publish_watchlists, today, axes),
+        day, today, outputs = self.day, self.day.today, Outputs(self.spark)
+        sections = reports.line_sections(today.where("in_general"), self.inputs.lines, SITE)
+
+        def history_outputs() -> None:
+            # Warnings come first, as a day that is saved cannot be mended.
+            day.publish_warnings()
+            outputs.write(snapshot=partial(day.history.save, today, self.inputs.running))
+            outputs.write(trend_report=self._publish_trends)
+
+        def line_outputs() -> DataFrame:
+            rows = reports.rank_sections(sections, SITE)
+            publish = partial(self._publish, "site_line_report", layouts.LINE_REPORT, rows)
+            outputs.write(line_report=publish)
+            return rows
+
+        other_outputs = partial(
+            outputs.write,
+            consolidated=self._publish_consolidated,
+            watchlist_report=self._publish_watchlists,
             search_feed=partial(self._publish_search_feeds, today),
-            nested_feed=partial(self._publish_nested_feeds, today, axes),
+            nested_feed=partial(self._publish_nested_feeds, today, day.axes),
         )
+        ranked, *_ = gather(self.spark, line_outputs, history_outputs, other_outputs)
         outputs.raise_failures()
 
         shown = ["name", "line", "units_per_box", "ref_stock", "stock_prev_run"]
         products = today.select("site_id", "sku", *shown, *consolidation.LOOKBACK_DAYS)
         return products.join(ranked.select("site_id", "sku", "rank"), ["site_id", "sku"], "left")
 
-    def _consolidate(self) -> DataFrame:
-        inputs, history = self.inputs, self.history.read()
-        earlier = {"stock_prev_run": previous_run_entries(self._json_files)}
-        for name, days in consolidation.LOOKBACK_DAYS.items():
-            then = inputs.running.selectExpr("site_id", f"run_date - {days} AS snapshot_date")
-            earlier[name] = history.join(then, ["site_id", "snapshot_date"])
-        products = master.products_of(inputs.master, SITE)
-        catalog = catalogs.stack_catalogs(inputs.general, inputs.special)
-        entries = catalogs.entries_in_force(catalog, SITE)
-        readings = stock.first_readings(inputs.stock_rows, SITE)
-        return materialize(
-            consolidation.consolidate(products, entries, readings, earlier, self._warehouse, SITE)
-        )
+    def _publish_consolidated(self) -> Totals:
+        extras = F.expr("sort_array(arrays_zip(extras.column.header, extras.cell))")
+        rows = self.day.consolidated_rows().withColumn("extras", extras)
+        return self._publish("site_consolidated", layouts.CONSOLIDATED, rows)
 
-    def _warehouse_axes(self) -> DataFrame:
-        found = axis_per_group(self.inputs.stock_rows, SITE, "warehouse")
-        axes = self.inputs.running.join(found, SITE, "left")
-        return materialize(axes.selectExpr("site_id", "coalesce(axis, array()) AS axis"))
-
-    def _publish_consolidated(self, today: DataFrame, axes: DataFrame) -> Totals:
-        rows = consolidation.consolidated_table(today.join(axes, SITE), F.col("axis"))
-        return self._publish("site_consolidated", layouts.CONSOLIDATED, rows.drop("axis"))
-
-    def _publish_trends(self, today: DataFrame) -> Totals:
-        history, general = self.history.read(), self.inputs.general
-        series = materialize(reports.stock_series(history, general, SITE, "double(stock)"))
-        dates = series.selectExpr("site_id", "explode(map_keys(series)) AS snapshot_date")
-        dated = series.join(axis_per_group(dates, SITE, "snapshot_date"), SITE)
-        rows = reports.trends(dated, today, F.col("axis"), SITE)
+    def _publish_trends(self) -> Totals:
+        rows, _ = self.day.trend_rows(self.day.history.read(), "double(stock)")
         return self._publish("site_trend_report", layouts.TREND_REPORT, rows)
 
-    def _publish_watchlists(self, today: DataFrame, axes: DataFrame) -> Totals:
-        rows = reports.watchlist(self.inputs.special.join(axes, SITE), today, F.col("axis"), SITE)
-        return self._publish("site_watchlist", layouts.WATCHLIST_REPORT, rows)
+    def _publish_watchlists(self) -> Totals:
+        return self._publish("site_watchlist", layouts.WATCHLIST_REPORT, self.day.watchlist_rows())
 
     def _publish_search_feeds(self, today: DataFrame) -> Totals:
         records = feeds.search_records(today, self.inputs.lines, SITE)
@@ -131,7 +110,7 @@ class SiteRun:
         return self._publish_feed("site_nested_feed", records.join(refused, SITE, "left_anti"))
 
     def _publish(self, name: str, layout: layouts.Layout, rows: DataFrame) -> Totals:
-        report = Report(self.output / name, layout.naming(self._warehouse), scope=SITE)
+        report = Report(self.output / name, layout.naming(self.day.warehouse), scope=SITE)
         replaced = self.inputs.running if layout.publish_empty else rows
         return report.publish(_keeping_other_sites(rows, report, replaced), stock="0")
 

@@ -1,13 +1,18 @@
 """Importing the sites' JSON state: daily snapshots and the previous run's stock."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.folders import Folder
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
-from stockloom.runtime import OutputDir, output_folder
+from stockloom.runtime import OutputDir, materialize, output_folder
 from stockloom.sinks.tables import AppendedTable, Totals, counted
 from stockloom.sources import state_files
+from stockloom.sources.files import fetch
+
+log = logging.getLogger(__name__)
 
 _SITE_DAY = ["site_id", "snapshot_date"]
 
@@ -47,31 +52,42 @@ class SiteHistory:
         return self.table.ledger(self.LEDGER)
 
     def import_files(self, files: DataFrame) -> None:
-        """Add the snapshot files that are not in the ledger yet."""
+        """Add the snapshot files that are not in the ledger yet. No other file is read."""
         new_files = self.table.not_in_ledger(state_files.snapshot_files(files), "file_id")
         if new_files is None:
             return
-        parsed = state_files.parse_snapshot_files(new_files)
-        stored = self._stored_days().selectExpr("*", "'The day is stored already' AS taken")
-        checked = parsed.join(stored, _SITE_DAY, "left")
-        cause = "coalesce(cause, taken) AS cause"
-        ledger = checked.selectExpr(*_SITE_DAY, "file_id", "file_name", cause)
-        entries = state_files.snapshot_entries(checked.where("taken IS NULL"))
-        self._append(entries.hint("rebalance", "snapshot_date"), ledger)
+        parsed = materialize(state_files.parse_snapshot_files(fetch(files, new_files)))
+        entries, stored = state_files.snapshot_entries(parsed), self.stored_days()
+        filled = entries.select(*_SITE_DAY).distinct()
+        cause = """CASE WHEN cause IS NOT NULL THEN cause
+                        WHEN taken THEN 'The day is stored already'
+                        WHEN filled IS NULL THEN 'The file has no entry' END AS cause"""
+        ledger = (
+            parsed.join(stored.selectExpr("*", "true AS taken"), _SITE_DAY, "left")
+            .join(filled.selectExpr("*", "true AS filled"), _SITE_DAY, "left")
+            .selectExpr(*_SITE_DAY, "file_id", "file_name", cause)
+        )
+        ledger, noted = counted(ledger, "int(cause IS NOT NULL)")
+        added = entries.join(stored, _SITE_DAY, "left_anti")
+        self.table.append(added.hint("rebalance", "snapshot_date"), ["snapshot_date"], ledger)
+        seen, skipped = noted()
+        if skipped:
+            log.warning("Skipped %d of %d snapshot files; the ledger has the causes", skipped, seen)
 
     def save(self, products: DataFrame, run_dates: DataFrame) -> Totals:
-        """Store each site's ``ref_stock`` under its ``run_date``, unless it has that day."""
+        """Store each site's ``ref_stock`` under its ``run_date``, unless it has that day.
+
+        A site without products gets no day, which would keep a later run from saving a real one.
+        """
         days = run_dates.selectExpr("site_id", "run_date AS snapshot_date")
-        new_days = days.join(self._stored_days(), _SITE_DAY, "left_anti")
+        new_days = days.join(self.stored_days(), _SITE_DAY, "left_anti")
+        new_days = materialize(new_days.join(products.select("site_id").distinct(), "site_id"))
         if new_days.isEmpty():
             return Totals()
         stock = products.selectExpr("site_id", "sku", "ref_stock AS stock")
-        return self._append(stock.join(new_days, "site_id"), new_days)
+        added, totals = counted(stock.join(new_days, "site_id"), "stock")
+        self.table.append(added, ["snapshot_date"], new_days)
+        return totals()
 
-    def _stored_days(self) -> DataFrame:
+    def stored_days(self) -> DataFrame:
         return self.ledger().where("cause IS NULL").select(*_SITE_DAY)
-
-    def _append(self, rows: DataFrame, ledger: DataFrame) -> Totals:
-        added, totals = counted(rows, "stock")
-        self.table.append(added, ["snapshot_date"], ledger)
-        return totals()

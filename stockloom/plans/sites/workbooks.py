@@ -1,18 +1,20 @@
-"""Checking the sites' workbooks and landing them as tables."""
+"""Checking the sites' workbooks, landing them as tables, and totalling their stock."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.folders import Folder
+from stockloom.functions.base import named
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
 from stockloom.operators.catalogs import clean_catalog, distinct_lines
 from stockloom.operators.dedupe import last_per_key
 from stockloom.operators.master import PRODUCT_FIELDS, clean_master
-from stockloom.operators.stock import QUANTITIES, clean_stock_rows
+from stockloom.operators.stock import QUANTITIES, clean_stock_rows, first_readings
 from stockloom.runtime import OutputDir, materialize, output_folder
 from stockloom.sinks.tables import AppendedTable, KeyedTable, VersionedTable
 from stockloom.sources import workbooks
+from stockloom.sources.files import fetch, newest_files
 
 _STOCK_ROWS_SCHEMA = (
     "file_id bigint, row_no int, site_id bigint, sku string, warehouse string, "
@@ -61,6 +63,40 @@ def stock_report_ingest(
     return table.read(_STOCK_ROWS_SCHEMA)
 
 
+@job
+def cross_site_stock(
+    spark: SparkSession, source: Source, output_dir: OutputDir = None
+) -> DataFrame:
+    """Total each code's stock over the sites' newest reports, and name the site that holds most.
+
+    A site whose newest report is missing or unusable is left out and listed with the cause; an
+    older report would pass stale stock off as today's.
+    """
+    files = Inventory.of(spark, source).table("site_workbooks")
+    newest = newest_files(workbooks.of_kinds(files, ["stock"]), ["site_id"])
+    sheets = materialize(workbooks.read_sheets(fetch(files, newest), ["stock"]))
+    statuses = workbooks.file_statuses(sheets).unionByName(
+        workbooks.missing_files(files), allowMissingColumns=True
+    )
+    left_out = statuses.where("kind = 'stock' AND status != 'ok'")
+    VersionedTable(output_folder(spark, output_dir) / "sites_without_stock").replace(
+        left_out.select("site_id", "file_name", "cause")
+    )
+
+    sums = {quantity: f"sum({quantity})" for quantity in QUANTITIES}
+    rows = clean_stock_rows(workbooks.sheet_table(sheets, "stock"))
+    per_site = first_readings(rows, ["site_id"]).groupBy("sku", "site_id").agg(*named(**sums))
+    return per_site.groupBy("sku").agg(
+        *named(
+            sites="count(1)",
+            sold_out_sites="count_if(available <= 0)",
+            **sums,
+            top_site_id="min(struct(-available, site_id)).site_id",
+            top_available="max(available)",
+        )
+    )
+
+
 @job
 def master_workbook_ingest(
     spark: SparkSession, source: Source, output_dir: OutputDir = None

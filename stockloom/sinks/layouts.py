@@ -79,3 +79,26 @@ TREND_REPORT = Layout(
 CONSOLIDATED = Layout(title="Consolidado", order=("sku",), for_people=False)
 
 PREPARED_STOCK = Layout(title="Stock", order=("report_ts", "sku"), for_people=False)
+
+SITE_CONSOLIDATED = Layout(
+    title="Consolidado",
+    order=("sku",),
+    labels={
+        "sku": "codigo",
+        "name": "nombre",
+        "line": "linea",
+        "price": "precio",
+        "unit_kg": "can_kg_um",
+        "sort_order": "orden",
+        "units_per_box": "u_por_caja",
+        "ref_stock": "stock_referencial",
+        "stock_prev_run": "stock_antes",
+        "stock_1d": "stock_ayer",
+        "stock_7d": "stock_hace_una_semana",
+        "total": "{}_stock_total",
+        "reserved": "{}_predespacho",
+        "available": "{}_disponible",
+        "cell": "{}",
+    },
+    fixed_widths={"nombre": 50},
+)

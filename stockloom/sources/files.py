@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.operators.dedupe import last_per_key
+from stockloom.operators.skew import MAX_BROADCAST_BYTES, broadcast_if_small
+
+_ID_BYTES = 8
 
 
 def read_site_files(spark: SparkSession, folder: str | PathLike) -> dict[str, DataFrame]:
@@ -37,5 +40,17 @@ def _files(spark: SparkSession, folder: str | PathLike, pattern: str) -> DataFra
 
 
 def newest_files(files: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One file per group: the one with the greatest name, and of those the last to land."""
-    return last_per_key(files, by, ["file_name", "landed_ts", "file_id"])
+    """Without its content, each group's file with the greatest name; of several, the newest."""
+    return last_per_key(files.drop("payload", "body"), by, ["file_name", "landed_ts", "file_id"])
+
+
+def fetch(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``chosen`` ones of ``files``, picked out where they lie so that no content is shuffled.
+
+    If millions are chosen, that takes a shuffle after all, but of no file older than the oldest.
+    """
+    ids = chosen.select("file_id")
+    few = broadcast_if_small(ids, MAX_BROADCAST_BYTES // _ID_BYTES)
+    if few is ids:
+        files = files.where(F.col("landed_ts") >= chosen.agg(F.min("landed_ts")).scalar())
+    return files.join(few, "file_id", "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.dates import snapshot_date_from_name
 from stockloom.functions.numbers import to_quantity
 from stockloom.functions.text import clean_code
-from stockloom.sources.files import newest_files
+from stockloom.sources.files import fetch, newest_files
 
 PREVIOUS_RUN_FILE = "previous_stock.json"
 
@@ -43,12 +43,13 @@ def entries_of(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def previous_run_entries(files: DataFrame) -> DataFrame:
     """Each site's stock at its previous run. A missing or damaged file gives no rows."""
-    saved = newest_files(files.where(F.col("file_name") == PREVIOUS_RUN_FILE), ["site_id"])
+    states = files.where(F.col("file_name") == PREVIOUS_RUN_FILE)
+    saved = fetch(states, newest_files(states, ["site_id"]))
     return entries_of(parse_objects(saved), ["site_id"])
 
 
 def snapshot_files(files: DataFrame) -> DataFrame:
-    """The files that may be snapshots: all but the previous-run state, each name once per site."""
+    """The details of the files that may be snapshots: all but the state, each name once a site."""
     candidates = files.where(F.col("file_name") != PREVIOUS_RUN_FILE)
     return newest_files(candidates, ["site_id", "file_name"])
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from stockloom import xlsx
 from stockloom.functions.base import named
-from stockloom.functions.text import strip
+from stockloom.functions.text import non_blank, strip
 from stockloom.operators.master import PRODUCT_FIELDS, REQUIRED_FIELDS
 from stockloom.runtime import parallelism
 
@@ -222,5 +222,23 @@ def master_extras() -> Column:
     )
 
 
+def extra_columns() -> Column:
+    """Per column of a checked master or catalog, what identifies it if it is no field or flag.
+
+    The two catalogs share their columns. ``copy`` tells apart those with one header in a sheet.
+    """
+
+    def identify(header: Column, place: Column) -> Column:
+        unknown = F.get("fields", place).isNull() & ~header.isin(*MASTER_FLAG_HEADERS)
+        copy = F.size(F.filter(F.slice("header", 1, place), lambda earlier: earlier == header))
+        in_catalog = F.col("kind") != "master"
+        identity = F.struct(
+            header.alias("header"), in_catalog.alias("in_catalog"), copy.alias("copy")
+        )
+        return F.when(unknown & non_blank(header).isNotNull(), identity)
+
+    return F.transform("header", identify)
+
+
 def _array(names: Sequence[str]) -> str:
     return f"array({', '.join(map(repr, names))})"

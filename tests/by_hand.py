@@ -1,7 +1,8 @@
 """The cleaning rules and the site jobs in plain Python, one row at a time."""
 
 import json
-from datetime import timedelta
+from contextlib import suppress
+from datetime import date, timedelta
 from fnmatch import fnmatchcase
 
 import pyarrow.parquet as pq
@@ -116,6 +117,14 @@ class Workbook:
     def readings(self):
         return firsts(self.stock_rows(), lambda row: (row["sku"], row["warehouse"]))
 
+    def extras(self, row):
+        known = (*FIELD_OF, "FLG_INACTIVO", "FLG_DESCONTINUADO")
+        cells = [(header, row["cells"].get(place)) for place, header in enumerate(self.header)]
+        return [
+            (header, cell)
+            for header, cell in cells if cell and strip(header) and header not in known
+        ]
+
     def lines(self):
         found = firsts(self.rows, lambda row: strip(row["line"]))
         return {line: row["row_no"] for line, row in found.items() if line and line != "ESPECIALES"}
@@ -240,36 +249,126 @@ class Sites:
                 "unchanged" if new == old else "updated"
             ) if sku in stored else "inserted"
 
+    def cross_site_stock(self):
+        found = {}
+        for site_id, books in self._newest_books().items():
+            for (sku, _), row in books["stock"].readings().items() if "stock" in books else ():
+                found.setdefault(sku, {}).setdefault(site_id, []).append(_quantities(row))
+        for sku, sites in found.items():
+            sums = {site_id: list(map(sum, zip(*rows))) for site_id, rows in sorted(sites.items())}
+            top = max(sums, key=lambda site_id: sums[site_id][2])
+            sold_out = sum(available <= 0 for *_, available in sums.values())
+            yield sku, len(sums), sold_out, *map(sum, zip(*sums.values())), top, sums[top][2]
+
     def site_run_from_files(self):
+        for site in self._running():
+            in_order = sorted(site.listed, key=lambda sku: (site.catalog_numbers(sku)[0], sku))
+            ranks = {}
+            for line in site.lines:
+                section = [sku for sku in in_order if strip(site.products[sku]["line"]) == line]
+                ranks |= {sku: rank for rank, sku in enumerate(section, 1)}
+            for sku, row in site.products.items():
+                yield (
+                    *(site.id, sku, row["name"], strip(row["line"]), site.catalog_numbers(sku)[1]),
+                    *(site.held(sku)[2], *site.earlier(sku), ranks.get(sku)),
+                )
+
+    def site_run_warnings(self):
+        for site in self._running():
+            match = next((name for name in site.warehouses if "VES" in name.upper()), None)
+            used = {strip(site.products[sku]["line"]) for sku in site.listed}
+            yield (
+                *(site.id, site.run_date, "VES" not in site.warehouses, match),
+                sum(site.held(sku, match)[2] for sku in site.products),
+                [line for line in site.lines if line not in used],
+                [day for n in (7, 1) if not site.days.get(day := site.run_date - timedelta(n))],
+            )
+
+    def site_consolidated_workbooks(self):
+        for site in self._running():
+            for sku, row in site.products.items():
+                catalog = site.general if sku in site.listed else site.special
+                extras = catalog.extras(site.entries[sku]) if sku in site.entries else []
+                yield (
+                    *(site.id, sku, row["name"], strip(row["line"]) or None),
+                    *(barcode(row["ean"]), barcode(row["ean_14"])),
+                    *(number(row["price"], 0.0), number(row["unit_kg"], 0.0)),
+                    *(*site.catalog_numbers(sku), site.held(sku)[2], *site.earlier(sku)),
+                    [(name, *site.held(sku, name)) for name in site.warehouses],
+                    sorted(site.master.extras(row) + extras),
+                )
+
+    def site_watchlist_workbooks(self):
+        for site in self._running():
+            for place, row in enumerate(site.special.coded, 1):
+                sku, known = row["sku"], row["sku"] in site.products
+                _, yesterday, last_week = site.earlier(sku)
+                yield (
+                    *(site.id, place, sku, site.products.get(sku, {}).get("name")),
+                    *[known * n for n in (site.catalog_numbers(sku)[1], yesterday, last_week)],
+                    row["reason"],
+                    [(name, known * site.held(sku, name)[2]) for name in site.warehouses],
+                    known * (site.held(sku)[2] - yesterday),
+                )
+
+    def site_trend_workbooks(self):
+        for site in self._running():
+            today = site.days.get(site.run_date) or {s: site.held(s)[2] for s in site.products}
+            days = site.days | {site.run_date: today}
+            codes = {row["sku"] for row in site.general.coded} & set().union(*days.values())
+            axis = sorted(day for day, entries in days.items() if codes & entries.keys())
+            for sku in codes:
+                stock = [days[day].get(sku, 0) for day in axis]
+                trend = "➖ Sin Datos Históricos (menos de 7 días)"
+                if len(axis) >= 7:
+                    change = (stock[-1] > stock[-7]) - (stock[-1] < stock[-7])
+                    trend = {1: "📈 Aumento", -1: "📉 Disminución", 0: "↔️ Se Mantiene"}[change]
+                name = site.products.get(sku, {}).get("name")
+                yield site.id, sku, name, list(zip(axis, stock)), trend
+
+    def _newest_books(self):
         sites = {}
         for book in sorted(self.of(*KINDS), key=lambda book: book.name):
             sites.setdefault(book.site_id, {})[book.kind] = book
-        for site_id, books in sites.items():
+        return sites
+
+    def _running(self):
+        for site_id, books in self._newest_books().items():
             if [book.status for book in books.values()] == ["ok"] * 5 and books["lines"].lines():
-                yield from self._run_site(site_id, **books)
-
-    def _run_site(self, site_id, stock, master, general, special, lines):
-        products = firsts(master.coded, lambda row: row["sku"])
-        entries = firsts(general.coded + special.coded, lambda row: row["sku"])
-        listed = {row["sku"] for row in general.coded} & products.keys()
-        in_order = sorted(listed, key=lambda sku: (quantity(entries[sku]["sort_order"]), sku))
-        ranks = {}
-        for line in lines.lines():
-            section = [sku for sku in in_order if strip(products[sku]["line"]) == line]
-            ranks |= {sku: rank for rank, sku in enumerate(section, 1)}
-        dated = [f"stock_snapshot_{stock.landed_ts.date() - timedelta(n)}.json" for n in (1, 7)]
-        earlier = [
-            json_entries(self.json.get((site_id, f), "")) for f in ("previous_stock.json", *dated)
-        ]
-        readings = stock.readings()
-        for sku, row in products.items():
-            yield (
-                *(site_id, sku, row["name"], strip(row["line"])),
-                quantity(entries.get(sku, {}).get("units_per_box"), 1),
-                quantity(readings.get((sku, "VES"), {}).get("available")),
-                *[state.get(sku, 0) for state in earlier],
-                ranks.get(sku),
-            )
+                files = {name: body for (site, name), body in self.json.items() if site == site_id}
+                yield Site(site_id, files, **books)
+
+
+class Site:
+    """A site that can run."""
+
+    def __init__(self, site_id, files, stock, master, general, special, lines):
+        self.id, self.run_date, self.lines = site_id, stock.landed_ts.date(), lines.lines()
+        self.master, self.general, self.special = master, general, special
+        self.products = firsts(master.coded, lambda row: row["sku"])
+        self.entries = firsts(general.coded + special.coded, lambda row: row["sku"])
+        self.listed = {row["sku"] for row in general.coded} & self.products.keys()
+        self.readings = stock.readings()
+        self.warehouses = sorted({warehouse for _, warehouse in self.readings})
+        self.previous, self.days = json_entries(files.get("previous_stock.json", "")), {}
+        for name, body in files.items():
+            if dated := regex.fullmatch(r"stock_snapshot_(\d{4}-\d\d-\d\d)\.json", name):
+                with suppress(ValueError):
+                    self.days[date.fromisoformat(dated[1])] = json_entries(body)
+
+    def held(self, sku, warehouse="VES"):
+        return _quantities(self.readings.get((sku, warehouse), {}))
+
+    def catalog_numbers(self, sku):
+        return _catalog_numbers(self.entries[sku]) if sku in self.entries else (0, 1)
+
+    def earlier(self, sku):
+        lookbacks = [self.days.get(self.run_date - timedelta(n), {}) for n in (1, 7)]
+        return [state.get(sku, 0) for state in (self.previous, *lookbacks)]
+
+
+def _quantities(row):
+    return [quantity(row.get(name)) for name in ("total", "reserved", "available")]
 
 
 def _catalog_numbers(row):

@@ -6,7 +6,13 @@ from stockloom import Inventory
 from stockloom.errors import MissingInputError
 from stockloom.folders import Folder
 from stockloom.plans.daily.reports import consolidate_stock, trend_report, watchlist_report
-from stockloom.plans.sites.exports import site_line_workbooks, snapshot_json_export
+from stockloom.plans.sites.exports import (
+    site_consolidated_workbooks,
+    site_line_workbooks,
+    site_trend_workbooks,
+    site_watchlist_workbooks,
+    snapshot_json_export,
+)
 from stockloom.plans.sites.inputs import tables_of_site
 from stockloom.plans.sites.run import site_run_from_files
 from stockloom.plans.sites.state import SiteHistory, snapshot_json_import
@@ -73,7 +79,11 @@ def test_each_sites_outputs_equal_those_of_a_run_on_that_site_alone(spark, sourc
     }
     for name, job in jobs.items():
         together = published(spark, output, f"site_{name}").where(f"site_id = {site_id}")
-        assert rows_of(together.drop("site_id")) == rows_of(job(spark, alone))
+        own, extras = job(spark, alone), {" UNID_MASTER": "12", "MARCA": "Sol"}
+        assert rows_of(together.drop("site_id", "extras")) == rows_of(own.drop(*extras))
+        if (site_id, name) == (1, "consolidated"):
+            assert dict(together.where("sku = 'A1'").first().extras) == extras
+            assert own.where("sku = 'A1'").select(*extras).first().asDict() == extras
 
 
 def test_a_site_that_cannot_run_gives_no_inventory(spark, source):
@@ -171,3 +181,71 @@ def test_exported_snapshot_files_import_as_the_same_history(spark, source, tmp_p
     exported = read_site_files(spark, current_version(tmp_path / "site_snapshot_files"))
     again = snapshot_json_import(spark, Inventory(spark, exported))
     assert rows_of(again) == rows_of(snapshot_json_import(spark, source))
+
+
+def test_a_site_without_products_gets_its_snapshot_on_the_rerun(spark, tmp_path):
+    sound = site_files()[1] | {"stock_snapshot_2024-01-08.json": "{}"}
+    empty = sound | {"base_total.xlsx": make_workbook([["CODIGO", "NOMBRE", "LINEA"]])}
+    for number, files in enumerate([empty, sound]):
+        source = write_tables(tmp_path / str(number), site_tables({1: files}))
+        site_run_from_files(spark, source, tmp_path / "out")
+    history = SiteHistory(Folder(spark, tmp_path / "out")).read()
+    assert history.where("snapshot_date = '2024-01-08'").count() == 4
+
+
+def test_each_site_matches_the_reference_warehouse_among_its_own(spark, tmp_path, caplog):
+    stock = {
+        1: [("A1", "Almacén Ves", 5, 0, 5), ("A1", "NAVES", 6, 0, 6)],
+        2: [("A1", "VES", 7, 0, 7)],
+        3: [("A1", "SUR", 8, 0, 8)],
+    }
+    lines = {"lineas_a_procesar.xlsx": make_workbook([["LINEA"], ["ESCRITURA"], ["FORROS"]])}
+    sites = {
+        site_id: site_files()[1] | lines | {"REPT_STOCK_20240108.xlsx": stock_workbook(*rows)}
+        for site_id, rows in stock.items()
+    }
+    files = read_site_files(spark, write_site_folders(tmp_path / "in", sites))
+    run = site_run_from_files(spark, Inventory(spark, files, match_by_name=True), tmp_path / "out")
+    assert rows_of(run.where("sku = 'A1'"), "site_id", "ref_stock") == [(1, 5), (2, 7), (3, 0)]
+    warnings = published(spark, tmp_path / "out", "site_warnings")
+    assert rows_of(warnings, "site_id", "lacks_ves", "matched_warehouse", "empty_lines") == [
+        (1, True, "Almacén Ves", ("FORROS",)),
+        (2, False, "VES", ("FORROS",)),
+        (3, True, None, ("FORROS",)),
+    ]
+    for expected in ("1 sites have no warehouse VES", "3 sites have an active line", "no snapshot"):
+        assert expected in caplog.text
+
+
+def test_each_sites_workbooks_have_its_own_columns(spark, tmp_path, caplog):
+    many = [f"W{n:03d}" for n in range(240)]
+    files = site_files()[1]
+    bare = {name: content for name, content in files.items() if name.endswith(".xlsx")} | {
+        "REPT_STOCK_20240108.xlsx": stock_workbook(*[("A1", name, 3, 2, 1) for name in many]),
+        "codigos_generales.xlsx": make_workbook([["codigo"]]),
+        "codigos_especiales.xlsx": make_workbook([["codigo"]]),
+    }
+    files["codigos_generales.xlsx"] = make_workbook(
+        [["CODIGO", "MARCA", " OBS", " OBS"], ["A1", "Luna", None, "second"]]
+    )
+    source = write_tables(tmp_path / "in", site_tables({1: files, 2: bare}))
+    for job in (site_consolidated_workbooks, site_watchlist_workbooks, site_trend_workbooks):
+        expected = getattr(by_hand.Sites(source), job.__name__)()
+        assert_same_rows(job(spark, source, tmp_path / "out").collect(), expected)
+    books = {
+        (int(path.parent.name[-1]), path.name): read_workbook(path.read_bytes())
+        for path in tmp_path.glob("out/*/version=*/site_id=*/*.xlsx")
+    }
+
+    headers = """codigo nombre linea ean ean_14 precio can_kg_um orden u_por_caja stock_referencial
+        stock_antes stock_ayer stock_hace_una_semana SUR_stock_total SUR_predespacho SUR_disponible
+        VES_stock_total VES_predespacho VES_disponible""".split()
+    _, consolidated = books[1, "data_stock_completo.xlsx"]
+    assert consolidated[1] == [*headers, " OBS", " OBS", "MARCA", "MARCA"]
+    assert consolidated[3][-4:] == [None, "second", "Sol", "Luna"]
+    headers = "codigo nombre u_por_caja stock_ayer stock_hace_1_semana motivo".split()
+    headers += [*[f"{name}_disponible" for name in many], "Diferencia_Hoy_Ayer"]
+    assert books[2, "reporte_especiales.xlsx"] == ("Especiales", {1: headers})
+    tab, trend = books[1, "reporte_historico_general_VES.xlsx"]
+    assert (tab, trend[1][2:-1]) == ("Historico VES", ["2024-01-01", "2024-01-07", "2024-01-08"])
+    assert len(books) == 5 and "No listed code of site 2" in caplog.text
