@@ -8,7 +8,9 @@ from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
 from stockloom.operators import stock
 from stockloom.operators.dedupe import last_per_key
-from stockloom.runtime import OutputDir, output_folder
+from stockloom.operators.history import points_of
+from stockloom.operators.skew import lookup_join
+from stockloom.runtime import OutputDir, materialize_as_table, output_folder
 from stockloom.sinks.tables import VersionedTable
 
 _HAS_KEYS = "sku IS NOT NULL AND warehouse IS NOT NULL"
@@ -110,3 +112,37 @@ def availability_mismatch(spark: SparkSession, source: Source) -> DataFrame:
             oversold="count_if(available < 0)",
         )
     )
+
+
+@job
+def snapshot_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """Hold every stored day against the first report of that day, and list what does not agree.
+
+    A day is written only once, so one that was saved from part of a report or an old master would
+    otherwise stay wrong unnoticed. Days without a kept report cannot be checked.
+    """
+    inventory = Inventory.of(spark, source)
+    firsts = stock.first_landed_per_day(stock.report_landings(inventory.table("stock_rows")))
+    days = inventory.entries.select("snapshot_date").distinct()
+    reports = materialize_as_table(
+        firsts.toDF("snapshot_date", "report_ts").join(days, "snapshot_date")
+    )
+
+    expected = stock.reference_stock_by_report(
+        inventory.products, inventory.stock_rows, reports, inventory.reference_warehouse
+    )
+    entries = lookup_join(inventory.entries, reports, ["snapshot_date"], "pos")
+    return (
+        expected.join(points_of(entries, ["report_ts"]), ["report_ts", "sku"], "full")
+        .where("NOT (stock <=> ref_stock)")
+        .selectExpr(
+            "to_date(report_ts) AS snapshot_date",
+            "sku",
+            "report_ts",
+            "stock AS stored_stock",
+            "ref_stock AS expected_stock",
+            """CASE WHEN stock IS NULL THEN 'missing'
+                    WHEN ref_stock IS NULL THEN 'no_product'
+                    ELSE 'differs' END AS finding""",
+        )
+    )
