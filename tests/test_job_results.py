@@ -1,6 +1,7 @@
 """Every job with an exact result, against its SQL statement or against plain Python."""
 
 import functools
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,6 +10,7 @@ from stockloom.jobs import all_jobs
 from stockloom.sql import sql_file, sql_for
 from tests import by_hand, samples
 from tests.comparison import assert_same_rows, query_tables
+from tests.job_inputs import INPUTS
 
 JOBS = all_jobs()
 WITH_SQL = [name for name, job in JOBS.items() if sql_file(job).exists()]
@@ -28,18 +30,26 @@ def folders(data_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def results(request, spark, folders, tmp_path_factory):
     """Columns and rows per selected test. Small jobs leave cores idle, so several run at once."""
+    own_tables = tmp_path_factory.mktemp("own_tables")
 
     def run(name, tables):
-        result = JOBS[name](spark, folders[tables])
+        folder = folders[tables]
+        if tables == "awkward" and name in INPUTS:
+            folder = own_tables / name
+            folder.mkdir()
+            for table in INPUTS[name]:
+                shutil.copy(f"{folders[tables]}/{table}.parquet", folder)
+        result = JOBS[name](spark, folder)
         return result.columns, result.collect()
 
-    selected = [
+    tests = [
         item.callspec.params for item in request.session.items if "results" in item.fixturenames
     ]
+    selected = dict.fromkeys((test["name"], test["tables"]) for test in tests)
     pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    yield {case: pool.submit(run, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
@@ -59,4 +69,10 @@ def test_file_job_matches_plain_python(name, tables, results, folders):
     assert_same_rows(rows, getattr(_sites(folders[tables]), name)())
 
 
+@pytest.mark.parametrize("tables", ["awkward"])
+@pytest.mark.parametrize("name", INPUTS)
+def test_job_runs_on_its_own_tables_alone(name, tables, results):
+    assert results[name, tables].exception() is None
+
+
 _sites = functools.cache(by_hand.Sites)
