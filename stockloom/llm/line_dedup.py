@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockloom.llm.corpus import document_key, hand_back, save, set_aside
 from stockloom.llm.suffix_array import ordered_names, suffix_array
-from stockloom.llm.text import WHITE_SPACE, without_lines
+from stockloom.llm.text import WHITE_SPACE, numbered_lines, without_lines
 from stockloom.operators.ranking import running_totals
 from stockloom.operators.skew import with_group_totals
 
@@ -56,13 +56,10 @@ def _shared_stretches(docs: DataFrame, min_lines: int, long_line_chars: int) ->
     Each of ``lines`` has its ``number``, its id as ``name``, and the lines that a run must have to
     count if it starts there (``needed``).
     """
-    content = F.btrim("line", F.lit(WHITE_SPACE))
+    content = F.btrim("content", F.lit(WHITE_SPACE))
     lines = save(
-        docs.select(
-            document_key().alias("doc"),
-            F.posexplode(F.split("text", _LINE_BREAK)).alias("number", "line"),
-        )
-        .where(F.col("line").rlike(r"\S"))
+        numbered_lines(docs, _LINE_BREAK, doc=document_key())
+        .where(F.col("content").rlike(r"\S"))
         .select(
             "doc",
             "number",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.llm.corpus import document_key, hand_back, save, set_aside
-from stockloom.llm.text import WORD, let, without_lines, words
+from stockloom.llm.text import WORD, let, numbered_lines, without_lines, words
 from stockloom.operators.skew import lookup_join
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -71,11 +71,7 @@ def apply_quality_rules(
 
 def _boilerplate(docs: DataFrame, host: str, max_documents: int, max_share: float) -> DataFrame:
     """Per ``doc`` with boilerplate: the numbers of those lines, and their characters in all."""
-    numbered = docs.select(
-        document_key(host).alias("doc"),
-        F.xxhash64(host).alias("host"),
-        F.posexplode(F.split("text", "\n")).alias("number", "content"),
-    )
+    numbered = numbered_lines(docs, "\n", doc=document_key(host), host=F.xxhash64(host))
     letters = F.lower(F.regexp_replace("content", r"[^\p{L}\p{M}]+", ""))
     lines = save(
         numbered.where(F.col("content").rlike(r"\p{L}")).select(

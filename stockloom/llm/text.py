@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -26,6 +26,14 @@ def first_words(text: Column, count: Column) -> Column:
     return F.array_join(F.slice(F.split(text, r"(?<=\S)(?=\s)"), 1, count.cast("int")), "")
 
 
+def numbered_lines(docs: DataFrame, line_break: str, **per_document: Column) -> DataFrame:
+    """One row per line of each ``text``, with its ``number`` from 0 and its ``content``."""
+    # In two steps, or Spark would compute the document's columns anew for every line.
+    described = docs.select("text", *[value.alias(name) for name, value in per_document.items()])
+    lines = F.posexplode(F.split("text", line_break)).alias("number", "content")
+    return described.select(*per_document, lines)
+
+
 def without_lines(lines: Column, removed: Column) -> Column:
     """Join the lines whose numbers, counted from 0, are not in ``removed``."""
 

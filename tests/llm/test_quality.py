@@ -25,7 +25,7 @@ def test_sample_documents_match_the_sql(spark, data_dir):
 
 
 def test_odd_rows_match_the_sql(spark):
-    docs = documents(spark, [*ODD_ROWS, (1, "to and fro " * 50_000, "a")], "kept", "n_words")
+    docs = documents(spark, [*ODD_ROWS, (1, "to and fro\n" * 50_000, "a")], "kept", "n_words")
     columns, expected = stated_result(docs)
     assert results(apply_quality_rules(docs), *columns) == expected
 
