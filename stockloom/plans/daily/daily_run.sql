@@ -5,8 +5,8 @@ WITH store AS (
     UNION ALL
     SELECT 'snapshot', stock FROM store WHERE snapshot_date = (SELECT run_date FROM latest)
     UNION ALL
-    SELECT 'trend_report', coalesce(max(stock) FILTER (snapshot_date = run_date), 0)
-    FROM store, latest WHERE sku IN (FROM general_codes) GROUP BY sku
+    SELECT 'trend_report', coalesce(trunc(max(stock) FILTER (snapshot_date = run_date))::BIGINT, 0)
+    FROM listed_history, latest GROUP BY sku
     UNION ALL
     SELECT 'line_report', ref_stock FROM line_rows
     UNION ALL

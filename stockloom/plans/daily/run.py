@@ -159,9 +159,9 @@ class DailyJob:
         series, dates = trend_series(self.inventory, self.store.read())
         rows = reports.trends(series, today, dates.array())
         # After the day's first run, the stock that the trend shows is no longer the live one.
-        stored_today = {"ref_stock": self.store.on(self.inventory.run_date)}
-        rows = consolidation.with_earlier_stock(rows, stored_today)
-        return self._report("trend_report", layouts.TREND_REPORT, dates).publish(rows)
+        shown = f"filter(history, day -> day.snapshot_date = DATE'{self.inventory.run_date}')"
+        report = self._report("trend_report", layouts.TREND_REPORT, dates)
+        return report.publish(rows, stock=f"bigint(get({shown}, 0).stock)")
 
     def _publish_lines(self, today: DataFrame) -> Totals:
         listed, lines = today.where("in_general"), self.inventory.active_lines

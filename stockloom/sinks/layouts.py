@@ -72,7 +72,6 @@ TREND_REPORT = Layout(
     order=("sku",),
     labels={"sku": "codigo", "name": "nombre", "stock": "{}", "trend": "Tendencia"},
     fixed_widths={"nombre": 50, "Tendencia": 20},
-    hidden=("ref_stock",),
     publish_empty=False,
 )
 

@@ -205,10 +205,10 @@ def test_without_an_active_line_nothing_is_written(spark, tmp_path):
 
 
 def test_a_run_date_that_is_stored_already_stays_as_stored(spark, tmp_path):
-    source = shop(tmp_path, stock_snapshots=snapshots(SHOP_HISTORY | {8: {"A1": 1, " A1": 2}}))
+    source = shop(tmp_path, stock_snapshots=snapshots(SHOP_HISTORY | {8: {"A1": 1, " A1": 4}}))
     assert_matches_sql(daily_run(spark, source, tmp_path / "out"), daily_run, source)
     trend = values(published(tmp_path / "out", "trend_report"), "codigo", "2024-01-08")
-    assert trend == [("A1", 1.5), ("B2", 0)]
+    assert trend == [("A1", 2.5), ("B2", 0)]
     assert_matches_sql(reports.trend_report(spark, source), reports.trend_report, source)
 
 
@@ -247,6 +247,10 @@ def test_warnings_name_empty_lines_and_reports_without_the_reference(spark, tmp_
     for expected in ("'FORROS' has no listed products", "no warehouse VES", "no warehouse *VES*"):
         assert expected in caplog.text
 
+    caplog.clear()
+    daily_run(spark, source)
+    assert "no warehouse VES" in caplog.text
+
 
 def test_pivots(spark, tmp_path):
     inventory = Inventory(spark, shop(tmp_path))
