@@ -37,6 +37,15 @@ def document_key(*also: str) -> Column:
     return F.struct("doc_id", F.xxhash64(*content)).cast("struct<doc_id: long, content: long>")
 
 
+def join_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join what was found per ``doc`` to rows that carry texts.
+
+    Findings grow with the corpus, so they are never broadcast. They are far smaller than the texts,
+    so hashing them spares sorting those.
+    """
+    return rows.join(findings.hint("shuffle_hash"), "doc", how)
+
+
 def set_aside(docs: DataFrame, **working: Column) -> DataFrame:
     """Add working columns, and hide the input's own behind names that cannot clash with them."""
     hidden = [f"_input{place}" for place in range(len(docs.columns))]

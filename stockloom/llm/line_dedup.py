@@ -8,7 +8,7 @@ starts lie side by side, in an interval of long common prefixes; all but its ear
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockloom.llm.corpus import document_key, hand_back, save, set_aside
+from stockloom.llm.corpus import document_key, hand_back, join_findings, save, set_aside
 from stockloom.llm.suffix_array import ordered_names, suffix_array
 from stockloom.llm.text import WHITE_SPACE, numbered_lines, without_lines
 from stockloom.operators.ranking import running_totals
@@ -38,7 +38,7 @@ def remove_repeated_lines(
         raise ValueError("min_lines must be at least 1")
     copies = _later_copies(_shared_stretches(docs, min_lines, long_line_chars))
     text, removed = F.col("text"), F.col("removed")
-    rows = set_aside(docs, doc=document_key(), text=text).join(copies, "doc", "left")
+    rows = join_findings(set_aside(docs, doc=document_key(), text=text), copies)
     rows = rows.withColumn("removed", F.coalesce(removed, F.array().cast("array<int>")))
     shortened = without_lines(F.split(text, _LINE_BREAK), removed)
     return hand_back(

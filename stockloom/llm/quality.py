@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.llm.corpus import document_key, hand_back, save, set_aside
+from stockloom.llm.corpus import document_key, hand_back, join_findings, save, set_aside
 from stockloom.llm.text import WORD, let, numbered_lines, without_lines, words
 from stockloom.operators.skew import lookup_join
 
@@ -51,7 +51,7 @@ def apply_quality_rules(
     measured = set_aside(docs, doc=document_key(host), text=text).select(
         "*", F.inline(F.array(text_measures(text)))
     )
-    judged = measured.withColumn("chars", F.length(text)).join(removals, "doc", "left")
+    judged = join_findings(measured.withColumn("chars", F.length(text)), removals)
 
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < min_words) | too_repetitive

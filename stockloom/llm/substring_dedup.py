@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stockloom.llm.batches import map_rows, map_values, utf8, whole_groups
 from stockloom.llm.collection_bwt import longest_matches
-from stockloom.llm.corpus import document_key, hand_back, save, set_aside
+from stockloom.llm.corpus import document_key, hand_back, join_findings, save, set_aside
 from stockloom.operators.skew import lookup_join
 from stockloom.runtime import parallelism, shared_folder
 
@@ -64,7 +64,7 @@ def remove_repeated_bytes(
     pieces = _in_small_groups(_shared_pieces(texts, cutter), cutter.stride, max_group)
     found = _repeats(pieces.withColumn("flanks", F.xxhash64("left", "right")), min_bytes)
 
-    rows = set_aside(docs, doc=document_key(), text=F.col("text")).join(found, "doc", "left")
+    rows = join_findings(set_aside(docs, doc=document_key(), text=F.col("text")), found)
     # Only the texts that lose something need to pass through Python.
     affected = F.when(F.isnotnull("starts"), utf8("text"))
     cut = map_values(_cut_out, _CUT, affected, F.col("starts"), F.col("stops"))
@@ -147,7 +147,7 @@ def _shared_pieces(texts: DataFrame, cutter: _Cutter) -> DataFrame:
         .groupBy("doc")
         .agg(F.map_from_entries(F.collect_set(F.struct("number", "core"))).alias("wanted"))
     )
-    marked = texts.join(wanted, "doc").select("doc.*", "data", "wanted")
+    marked = join_findings(texts, wanted, "inner").select("doc.*", "data", "wanted")
     return save(map_rows(marked, cutter.pieces, _PIECES))
 
 
