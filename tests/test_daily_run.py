@@ -302,7 +302,7 @@ def test_versions_merged_as_reports_land_equal_a_rebuild(spark, tmp_path):
     assert_matches_sql(
         merged, stock_change_history, write_tables(tmp_path / "all", {"stock_rows": rows})
     )
-    assert len(list(tmp_path.glob("out/stock_versions/version=*"))) == 3
+    assert len(list(tmp_path.glob("out/stock_versions/batch=*"))) == 3
 
 
 def test_sections_stay_in_rank_order_across_many_files(spark, data_dir, tmp_path, as_on_a_cluster):
