@@ -19,7 +19,7 @@ from stockloom.llm.batches import map_rows
 from stockloom.llm.corpus import save
 from stockloom.operators.skew import lookup_join
 from stockloom.runtime import OutputDir, output_folder
-from stockloom.sinks.files import write_files
+from stockloom.sinks.files import new_file, run_to_end
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Stands in where a record has no valid date, since WARC requires one.
@@ -73,10 +73,10 @@ def write_warc(
     encoded = records.sortWithinPartitions("path", "offset").select(
         F.concat(head, "http_headers", "payload", F.lit(b"\r\n\r\n")).alias("record")
     )
-    files = map_rows(encoded, partial(_pack, file_bytes), "path string, payload binary")
     folder = output_folder(spark, output_dir)
     with folder.staging() as staged:
-        write_files(files, staged)
+        staged.create()
+        run_to_end(map_rows(encoded, partial(_write_files, staged.uri, file_bytes), "path string"))
         staged.move_to(folder / "warc")
     return archive_files(folder / "warc")
 
@@ -197,13 +197,12 @@ def _labelled_digest(data: Column) -> Column:
     return F.concat(F.lit("sha256:"), F.sha2(data, 256))
 
 
-def _pack(file_bytes: int, records: Iterator[tuple]) -> Iterator[tuple[str, bytes]]:
-    name = f"part-{TaskContext.get().partitionId():05d}-{{:05d}}.warc.gz"
-    content, number = bytearray(), 0
-    for (record,) in records:
-        content += gzip.compress(record, compresslevel=3, mtime=0)
-        if len(content) >= file_bytes:
-            yield name.format(number), bytes(content)
-            content, number = bytearray(), number + 1
-    if content:
-        yield name.format(number), bytes(content)
+def _write_files(folder_uri: str, file_bytes: int, records: Iterator[tuple]) -> Iterator[tuple]:
+    members = (gzip.compress(record, compresslevel=3, mtime=0) for (record,) in records)
+    for number, first in enumerate(members):
+        name = f"part-{TaskContext.get().partitionId():05d}-{number:05d}.warc.gz"
+        with new_file(folder_uri, name) as stream:
+            size = stream.write(first)
+            while size < file_bytes and (member := next(members, None)):
+                size += stream.write(member)
+        yield (name,)
