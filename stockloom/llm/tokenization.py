@@ -22,7 +22,7 @@ from stockloom.llm.corpus import with_fields
 from stockloom.llm.piece_model import UNKNOWN_TEXT, PieceModel
 
 # The texts of one trie. More would share more words, and need more memory.
-TRIE_TEXT_BYTES = 14 << 20
+TRIE_TEXT_BYTES = 8 << 20
 # How far below the worst piece a character outside the vocabulary scores.
 _UNKNOWN_PENALTY = 10.0
 # Few strings of this many characters end a piece, which spares most nodes the long lookups.
@@ -48,7 +48,9 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(model)
         for texts in batches:
-            yield pa.concat_arrays([codec.encode_and_check(part) for part in _portions(texts)])
+            for portion in _portions(texts):
+                yield codec.encode_and_check(portion)
+                pa.default_memory_pool().release_unused()
 
     return with_fields(docs, encoded(F.make_valid_utf8("text").cast("binary")))
 
