@@ -66,7 +66,7 @@ def hamming_links(
     count = fingerprints.count()
     partitions = partitions or _partition_count(count, max_distance)
     groups = correlated_bits(fingerprints, count, partitions)
-    layout = _survey(fingerprints, count, groups, max_distance)
+    layout = _with_neighbour_counts(fingerprints, count, groups, max_distance)
     spread = fingerprints.repartition(parallelism(fingerprints.sparkSession), "fingerprint")
     entries = spread.mapInArrow(
         partial(_entries, layout, count), "cell long, probe boolean, fingerprint long"
@@ -135,7 +135,7 @@ def _partition_count(count: int, max_distance: int) -> int:
     return min(range(2, max(max_distance, 2) + 1), key=cost)
 
 
-def _survey(
+def _with_neighbour_counts(
     fingerprints: DataFrame, count: int, groups: list[tuple[int, ...]], max_distance: int
 ) -> list[Partition]:
     """Count the values of every slice, and from those each value's neighbours by distance."""
