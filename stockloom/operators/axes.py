@@ -6,6 +6,7 @@ for nested output, and one column each for wide output.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -43,8 +44,9 @@ class Axis:
         return [f"CAST({text} AS {self.data_type})" for text in texts]
 
     def array(self) -> Column:
-        """The values as a constant array."""
-        return F.expr(f"CAST(array({', '.join(self.literals())}) AS array<{self.data_type}>)")
+        """The values as a constant array. As one literal, it is quick to plan however long."""
+        packed = json.dumps(list(map(str, self.values)))
+        return F.from_json(F.lit(packed), "array<string>").cast(f"array<{self.data_type}>")
 
     def holds(self) -> Column:
         """Whether a row's value is on the axis, in a form that reaches a scan as a filter."""
