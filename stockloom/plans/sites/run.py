@@ -57,11 +57,10 @@ class SiteRun:
         day, today, outputs = self.day, self.day.today, Outputs(self.spark)
         sections = reports.line_sections(today.where("in_general"), self.inputs.lines, SITE)
 
-        def history_outputs() -> None:
+        def snapshot_outputs() -> None:
             # Warnings come first, as a day that is saved cannot be mended.
             day.publish_warnings()
             outputs.write(snapshot=partial(day.history.save, today, self.inputs.running))
-            outputs.write(trend_report=self._publish_trends)
 
         def line_outputs() -> DataFrame:
             rows = reports.rank_sections(sections, SITE)
@@ -72,11 +71,12 @@ class SiteRun:
         other_outputs = partial(
             outputs.write,
             consolidated=self._publish_consolidated,
+            trend_report=partial(self._publish_trends, day.history_with_today()),
             watchlist_report=self._publish_watchlists,
             search_feed=partial(self._publish_search_feeds, today),
             nested_feed=partial(self._publish_nested_feeds, today, day.axes),
         )
-        ranked, *_ = gather(self.spark, line_outputs, history_outputs, other_outputs)
+        ranked, *_ = gather(self.spark, line_outputs, snapshot_outputs, other_outputs)
         outputs.raise_failures()
 
         shown = ["name", "line", "units_per_box", "ref_stock", "stock_prev_run"]
@@ -88,8 +88,8 @@ class SiteRun:
         rows = self.day.consolidated_rows().withColumn("extras", extras)
         return self._publish("site_consolidated", layouts.CONSOLIDATED, rows)
 
-    def _publish_trends(self) -> Totals:
-        rows, _ = self.day.trend_rows(self.day.history.read(), "double(stock)")
+    def _publish_trends(self, history: DataFrame) -> Totals:
+        rows, _ = self.day.trend_rows(history, "double(stock)")
         return self._publish("site_trend_report", layouts.TREND_REPORT, rows)
 
     def _publish_watchlists(self) -> Totals:
