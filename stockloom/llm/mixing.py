@@ -39,9 +39,12 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Per input row: its ``size``, its source's size and ``target``, and words ``taken``."""
-        row = ["source_no", "start", "size"]
+        # Rows without words stay out of the join, as any number of them can share a start.
+        row = ["source_no", "start"]
         taken = self.pieces.groupBy(*row).agg(F.sum("n_words").alias("taken"))
-        return self.placed.join(taken, row, "left").selectExpr(
+        with_words = self.placed.where("size > 0").join(taken, row, "left")
+        rows = with_words.unionByName(self.placed.where("size = 0"), allowMissingColumns=True)
+        return rows.selectExpr(
             "doc.doc_id", "size", "source_size", "target", "nvl(taken, 0) AS taken", "origin.source"
         )
 

@@ -2,6 +2,7 @@ from collections import Counter
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockloom.llm.mixing import mix_sources
 from stockloom.llm.queries import source_mix
@@ -89,6 +90,14 @@ def test_every_stretch_of_the_order_has_the_mix_and_reruns_agree(spark):
             assert abs(so_far[number] - share * slots) < 4
 
 
+def test_a_large_source_of_empty_texts_is_not_gathered_in_one_task(spark, as_on_a_cluster):
+    rows = [(n, "", "blank") if n % 10 else (n, prose(n, 5), "a") for n in range(3000)]
+    usage = mix_sources(documents(spark, rows), (5, 2, 1)).usage()
+    found = usage.withColumn("task", F.spark_partition_id()).collect()
+    assert_meets_targets(found, rows)
+    assert max(Counter(row.task for row in found).values()) < len(rows) * 0.8
+
+
 def test_no_rows(spark):
     mix = mix_sources(documents(spark, []), (5, 2, 1))
     assert mix.usage().isEmpty() and mix.documents().isEmpty()
