@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.llm.corpus import save
 from stockloom.operators.ranking import top_rows
 
 # A window reaches this many search radii to either side of the query.
@@ -51,8 +52,9 @@ def nearest_neighbours(
     """
     if min(k, projections, block_rows) < 1 or not 0 < miss_rate < 1:
         raise ValueError("Counts must be at least 1, and miss_rate between 0 and 1")
-    vectors = _usable(vectors)
-    queries = _usable(queries).distinct().withColumn("variant", F.xxhash64("embedding"))
+    # Repeated rows would all hash to one block, so they travel as one row with their number.
+    vectors = save(_usable(vectors).groupBy("vec_id", "embedding", "length").count())
+    queries = save(_usable(queries).distinct().withColumn("variant", F.xxhash64("embedding")))
     vector_blocks, query_blocks = (rows.count() // block_rows + 1 for rows in (vectors, queries))
 
     def own(blocks: int) -> Column:
@@ -127,7 +129,7 @@ class _Search:
         """The best ``k`` of one block of vectors for each query of one block."""
         best = []
         if listed.num_rows and asking.num_rows:
-            listed = listed.sort_by("vec_id")
+            listed = self._with_repeats(listed.sort_by("vec_id"))
             best = self._best(*_unpacked(listed), *_unpacked(asking))
         askers = np.arange(len(best)).repeat([len(rows) for rows, _ in best])
         rows, scores = map(np.concatenate, zip(_NOTHING, *best))
@@ -135,6 +137,11 @@ class _Search:
         columns += [listed["vec_id"].take(rows), scores]
         return pa.table(columns, ["query_id", "variant", "vec_id", "score"])
 
+    def _with_repeats(self, listed: pa.Table) -> pa.Table:
+        """Each row ``count`` times, or ``k`` times if it has more copies than there are ranks."""
+        repeats = np.minimum(listed["count"].to_numpy(), self.k)
+        return listed.take(np.arange(listed.num_rows).repeat(repeats))
+
     def _best(
         self, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray
     ) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stockloom.llm import neighbours
 from stockloom.llm.neighbours import CollisionIndex, collision_threshold, nearest_neighbours
 from stockloom.llm.queries import embedding_neighbours
 from stockloom.runtime import local_table
@@ -66,6 +67,19 @@ def test_ties_among_many_copies_go_to_the_smaller_id(spark):
     assert [row.vec_id for row in sorted(found.collect())] == [0, 1, 3, 4]
 
 
+def test_a_row_that_is_repeated_without_end_fills_the_ranks_but_no_block(spark, monkeypatch):
+    class BoundedIndex(CollisionIndex):
+        def __init__(self, vectors, *settings):
+            if len(vectors) > 200:
+                raise MemoryError
+            super().__init__(vectors, *settings)
+
+    monkeypatch.setattr(neighbours, "CollisionIndex", BoundedIndex)
+    rows = table(spark, [(0, [1.0, 0.0]), (1, [3.0, 0.0]), *[(2, [2.0, 1.0])] * 5000])
+    found = nearest_neighbours(rows, rows.where("vec_id = 0"), k=4, block_rows=100)
+    assert [row.vec_id for row in sorted(found.collect())] == [1, 2, 2, 2]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     usable = [(1, [1.0, 0.0]), (2, [-2.0, 0.0]), (2, [-2.0, 0.0]), (3, [3.0, 1e200]), (4, [1.0])]
