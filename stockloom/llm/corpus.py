@@ -1,5 +1,7 @@
 """What all corpus operators share: tables, document keys, and columns that only ride along."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,8 +12,12 @@ from stockloom.runtime import materialize_as_table
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def table_path(folder: str | PathLike, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str | PathLike, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def save(rows: DataFrame) -> DataFrame:
@@ -19,13 +25,19 @@ def save(rows: DataFrame) -> DataFrame:
 
     Later steps start from the table, so a lost executor costs at most the step under way.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return materialize_as_table(rows)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this, Spark frees the shuffle files of a query as soon as the query ends."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def document_key(*also: str) -> Column:
