@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.errors import MissingInputError
+from stockloom.folders import Folder
 from stockloom.llm.corpus import read_table
 from stockloom.llm.language import fit_language_identifier, identify_languages
 from stockloom.llm.licenses import scan_licenses
@@ -18,6 +19,8 @@ from stockloom.llm.quality import MEASURES, apply_quality_rules
 from stockloom.llm.simhash import near_duplicate_groups
 from stockloom.llm.substring_dedup import remove_repeated_bytes
 from stockloom.llm.tokenization import encode
+from stockloom.llm.warc import archive_files, convert_arc, list_captures, write_warc
+from stockloom.runtime import OutputDir
 
 # Repeated over the sources in order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -69,6 +72,12 @@ def token_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None
     return encode(docs, usual_piece_model(tokenizer_dir)).drop("text")
 
 
+def converted_archives(spark: SparkSession, folder: str, output_dir: OutputDir = None) -> DataFrame:
+    """The captures of a folder of ARC files, as read back from the WARC files made of them."""
+    records = convert_arc(archive_files(Folder(spark, folder)))
+    return list_captures(write_warc(records, output_dir))
+
+
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that never saw the quarter marked ``held_out``."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
