@@ -52,8 +52,8 @@ def fit_language_identifier(labelled: DataFrame, max_examples: int = 2000) -> La
 
     The sample is the distinct texts with the least hashes, so it does not depend on ids, order or
     copies. Only their features, at most 192 KB and mostly some 10 KB each, leave the executors.
-    Rows with a null ``lang`` or without a letter are passed over; with none left, no language is
-    known.
+    Rows with a null ``lang`` or without a letter are passed over. If no row is left, the identifier
+    knows no language.
     """
     usable = labelled.where(F.isnotnull("lang") & _has_letter()).select(
         "lang", F.xxhash64("text").alias("draw"), "text"
@@ -84,7 +84,8 @@ def identify_languages(
 
     A text is ambiguous if the runner-up's probability is within ``min_lead``; a tie goes to the
     first name. A text that is null or has no letter is ``und`` with score 0 and is ambiguous, as is
-    every text if no language is known. Columns of the same name are replaced. No rows give none.
+    every text if no language is known. Each row is judged alone, so ids and repeats play no part,
+    and a long text is counted in parts. Columns of the same name are replaced. No rows give none.
     """
     result = "lang_pred string, score double, ambiguous boolean"
     text = F.when(_has_letter(), utf8("text"))

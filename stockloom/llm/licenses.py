@@ -88,9 +88,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     - ``score``: how far those terms restrict reuse, from 0 (none stated) to 1.
 
     An identifier that is not known, or a tag that cannot be parsed, counts as ``unknown`` and
-    scores
-    1. Null and empty texts have no words, labels or expression. Each row is scanned alone and
-    whole, so ids, repeated rows and length play no part. No rows give none.
+    scores 1. Null and empty texts have no words, labels or expression. Each row is scanned alone
+    and whole, so ids, repeated rows and length play no part. No rows give none.
     """
     automaton = ahocorasick.Automaton()
     automaton.add_word(f" {TAG_PHRASE} ", (TAG_PHRASE, None))

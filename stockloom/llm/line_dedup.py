@@ -32,7 +32,8 @@ def remove_repeated_lines(
 
     Every row is returned; a text that is all copy becomes empty, and null and empty texts stay as
     they are. Rows equal in ``doc_id`` and ``text`` are one document and get the same result. Null
-    ids come first, and different texts under one id go by their hash. No rows give none.
+    ids come first, and different texts under one id go by their hash. Texts and runs may have any
+    length. No rows give none.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")

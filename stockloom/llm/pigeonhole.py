@@ -36,8 +36,7 @@ _AT_ONCE = 1 << 19
 class Partition:
     """Some bits of the fingerprint, with what is known of their values in the corpus.
 
-    ``nearby[s, d, v]`` is the share of fingerprints whose slice ``s`` differs from ``v`` in ``d``
-    bits.
+    ``nearby[s, d, v]`` is the share of fingerprints whose slice ``s`` is ``d`` bits from ``v``.
     """
 
     bits: tuple[int, ...]

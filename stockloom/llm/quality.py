@@ -43,7 +43,8 @@ def apply_quality_rules(
 
     Equal texts count as one document, so copies and repeated rows never turn their own lines into
     boilerplate, and all get the same verdict. Null hosts form one host. A null text stays null,
-    measures 0 and fails, as an empty one does. ``doc_id`` may be null or repeat. No rows give none.
+    measures 0 and fails, as an empty one does; a long one is measured whole. ``doc_id`` may be null
+    or repeat. A count that equals its limit passes. No rows give none.
     """
     text = F.col("text")
     removals = _boilerplate(docs, host, max_documents, max_host_share)

@@ -28,7 +28,9 @@ def near_duplicate_groups(
 
     Texts without a word, null too, have fingerprint 0 and are linked like any other. Repeated rows
     each get a result, and a repeated id links nothing. Null ids are passed over as
-    ``component_id``, which is null only if its group has no other. No rows give none.
+    ``component_id``, which is null only if its group has no other. Every shingle of a long text
+    counts, a bit that is set in exactly half is 0, and other columns are ignored. An empty
+    table gives no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return with_group_totals(grouped, ["root"], "doc", component_id=("min", "doc.doc_id")).select(

@@ -136,9 +136,8 @@ class Codec:
     def _best_step(self, word: str, depth: int, path: list[_Node]) -> _Node:
         longest = depth
         if depth > _ENDING:
-            longest = min(
-                self._longest_ending.get(word[depth - _ENDING : depth], _ENDING - 1), depth
-            )
+            ending = word[depth - _ENDING : depth]
+            longest = min(self._longest_ending.get(ending, _ENDING - 1), depth)
         steps = []
         for start in range(depth - longest, depth):
             piece = word[start:depth]
@@ -157,9 +156,9 @@ class Codec:
         """Whether merging, best pair first, ends in just these pieces. ``left`` may be empty."""
         scores, parts = self._model.scores, list(left + right)
         while merges := [
-            (-scores[pair], at) for at, pair in enumerate(
-                map(str.__add__, parts, parts[1:])
-            ) if pair in scores
+            (-scores[pair], at)
+            for at, pair in enumerate(map(str.__add__, parts, parts[1:]))
+            if pair in scores
         ]:
             at = min(merges)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
@@ -185,9 +184,8 @@ def _packed(ids: list[int]) -> bytes:
 
 def _shared_depths(sorted_words: Sequence[str]) -> list[int]:
     """How many first characters each word has in common with the one before."""
-    heads = np.array(
-        ["", *sorted_words], f"U{_SHARED_DEPTH}"
-    ).view(np.uint32).reshape(-1, _SHARED_DEPTH)
+    padded = np.array(["", *sorted_words], f"U{_SHARED_DEPTH}")
+    heads = padded.view(np.uint32).reshape(-1, _SHARED_DEPTH)
     alike = (heads[1:] == heads[:-1]) & (heads[1:] != 0)
     return np.logical_and.accumulate(alike, axis=1).sum(axis=1).tolist()
 

@@ -91,8 +91,7 @@ def list_captures(files: DataFrame) -> DataFrame:
 
     ``payload_bytes`` and ``payload_digest`` (SHA-256 in hex) come from the bytes read. A revisit
     has those of the record it refers to, with that record's ``original_http_headers``; they are
-    null if the files lack it. ``intact`` tells whether a block has the SHA-256 that its header
-    declares.
+    null if the files lack it. ``intact`` tells whether a block has its declared SHA-256.
     """
     header = F.col("headers").getItem
     block_digest = _labelled_digest(F.concat("http_headers", "payload"))

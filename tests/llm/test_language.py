@@ -70,9 +70,8 @@ def test_odd_rows(spark, identifier):
 @pytest.mark.parametrize("rows, answer", [([], "und"), (LABELLED[:1], "l0")], ids=["none", "one"])
 def test_few_languages(spark, rows, answer):
     identifier = fit_language_identifier(labelled(spark, rows))
-    assert identify_languages(
-        documents(spark, [(1, "xyz", None)]), identifier
-    ).first().lang_pred == answer
+    predicted = identify_languages(documents(spark, [(1, "xyz", None)]), identifier)
+    assert predicted.first().lang_pred == answer
     assert identify_languages(documents(spark, []), identifier).collect() == []
 
 

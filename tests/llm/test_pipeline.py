@@ -20,9 +20,8 @@ def run_on(spark, folder, texts):
 
 def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     quoted = f"{prose(100, 10)}\n{prose(101, 10)}"
-    clean = {n: prose(n, 200) for n in range(20)} | {
-        20: f"{prose(20, 80)}\n{quoted}", 22: prose(22, 80)
-    }
+    clean = {n: prose(n, 200) for n in range(20)}
+    clean |= {20: f"{prose(20, 80)}\n{quoted}", 22: prose(22, 80)}
     given = {n: f"Back to top\n{text}" for n, text in clean.items()}
     given |= {22: f"{quoted}\n{clean[22]}", 24: "too short", 26: clean[0].upper()}
 

@@ -84,10 +84,8 @@ def test_odd_rows_come_back(spark, model, monkeypatch):
     encoded = encode(documents(spark, rows, "token_ids"), model)
     decoded = decode(encoded.drop("text"), model)
     assert results(decoded, "doc_id", "text", "round_trip") == bag((n, t, True) for n, t, _ in rows)
-    blank = encoded.where(
-        "doc_id IN (9001, 9002)"
-    ).orderBy("doc_id").select("token_ids", "n_tokens")
-    assert list(map(tuple, blank.collect())) == [(None, 0), ([], 0)]
+    blank = encoded.where("doc_id IN (9001, 9002)").orderBy("doc_id").collect()
+    assert [(row.token_ids, row.n_tokens) for row in blank] == [(None, 0), ([], 0)]
 
 
 def test_odd_ids_decode_to_something(spark, model):
