@@ -1,45 +1,71 @@
 """From raw documents to token ids: clean, deduplicate, mix and encode.
 
 Each stage works on all that the one before it kept. All but the last return the columns that they
-were given, with ``n_chars`` brought up to date.
+were given, with ``n_chars`` brought up to date. Extra columns come through unchanged, also those
+named like a result of an operator. Texts of any length are handled whole, and no rows give none.
+
+From the command line: ``python corpus_pipeline.py run --input FOLDER --output FOLDER``.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.llm.corpus import read_table, save
+from stockloom.llm.cli import main
 from stockloom.llm.line_dedup import remove_repeated_lines
 from stockloom.llm.mixing import mix_sources
 from stockloom.llm.quality import apply_quality_rules
 from stockloom.llm.queries import SOURCE_WEIGHTS, usual_piece_model
 from stockloom.llm.simhash import drop_near_duplicates
+from stockloom.llm.stages import run_stages
 from stockloom.llm.text import WORD
 from stockloom.llm.tokenization import encode
+from stockloom.runtime import OutputDir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip boilerplate lines. Rejected documents go, and so do all null and empty texts."""
+    """Strip boilerplate lines. Rejected documents go, and so do all null and empty texts.
+
+    Null sources form one host, and ids play no part. Repeated rows all stay or all go.
+    """
     return _as_documents(apply_quality_rules(_wrapped(docs)).where("kept"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines. A document goes only if that takes its last word."""
+    """Delete later copies of runs of lines. A document goes only if that takes its last word.
+
+    Null and empty texts stay. Null ids count as the earliest, and texts under one id go by their
+    hash. Rows equal in id and text are one document, and all get its result.
+    """
     cleaned = remove_repeated_lines(_wrapped(docs))
     return _as_documents(cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies. Texts without a word form one group."""
+    """Keep the document with the smallest id of each group of near copies, as a single row.
+
+    Null texts and those without a word form one group. Null ids come last, and ties go by a hash of
+    the text.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of the words."""
+    """Repeat or leave out documents so that each source has its share of the words.
+
+    A repeat keeps its id, and the document in which a source reaches its share is cut there. Null
+    and empty texts are never taken. Null sources form one source, and every repeated row counts.
+    """
     return _as_documents(mix_sources(_wrapped(docs), SOURCE_WEIGHTS).documents())
 
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, and check that they decode to it."""
+    """Replace each text by its SentencePiece ids, and check that they decode to it.
+
+    Every row stays. A null text has null ids, and an empty one none. ``token_ids``, ``n_tokens``
+    and ``round_trip`` replace columns of those names.
+    """
     return encode(docs, usual_piece_model()).drop("text")
 
 
@@ -52,12 +78,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the folder's ``documents``, saving each result as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: OutputDir = None) -> DataFrame:
+    """Apply the ``STAGES`` to the folder's ``documents``, saving each result as Parquet.
+
+    Given an ``output_dir``, the results stay there, and a run that was stopped can be resumed.
+    """
+    return run_stages(spark, sf_dir, STAGES, output_dir)
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -71,3 +97,7 @@ def _as_documents(rows: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs=[run]))
