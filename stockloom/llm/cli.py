@@ -32,7 +32,7 @@ JOBS = (
 
 
 def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS) -> int:
-    """Run one of ``jobs``. Unless it writes its own output, its result becomes a versioned table."""
+    """Run one of ``jobs``. Unless it writes its own output, publish its result as a table."""
     args = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stockloom").setLevel(logging.INFO)
