@@ -11,6 +11,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The daily job alone generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, generated code is compiled again for each, and more slowly.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Checkpoints are written and read with this, and Java's own serializer is slow at it.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
