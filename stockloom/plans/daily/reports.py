@@ -1,6 +1,7 @@
 """The consolidated table and the three reports, each built straight from the inputs."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from stockloom.operators import reports
 from stockloom.operators.axes import Axis
 from stockloom.operators.consolidation import consolidate, consolidated_table
 from stockloom.operators.history import daily_stock
-from stockloom.runtime import OutputDir, materialize, output_folder
+from stockloom.runtime import OutputDir, gather, materialize, output_folder
 from stockloom.sinks import layouts, workbooks
 from stockloom.sinks.files import publish_files
 from stockloom.sinks.reports import Report
@@ -127,8 +128,11 @@ def line_report(
     rows = line_rows(listed_products(inventory), inventory.active_lines)
     folder = output_folder(spark, output_dir) / "line_report"
     layout = layouts.LINE_REPORT.naming(inventory.reference_warehouse)
-    published = Report(folder, layout, file_format=report_format).publish_and_read(rows)
-    warn_of_empty_lines(inventory.active_lines, published)
+    published, _ = gather(
+        spark,
+        partial(Report(folder, layout, file_format=report_format).publish_and_read, rows),
+        partial(warn_of_empty_lines, inventory.active_lines, rows),
+    )
     return published
 
 
@@ -163,9 +167,12 @@ def line_workbook_export(
     inventory = Inventory.of(spark, source)
     rows = line_rows(listed_products(inventory), inventory.active_lines)
     layout = layouts.LINE_REPORT.naming(inventory.reference_warehouse)
-    files = materialize(workbooks.workbook_per_section(rows, layout, page_size=rows_per_workbook))
+    files, _ = gather(
+        spark,
+        lambda: materialize(workbooks.workbook_per_section(rows, layout, None, rows_per_workbook)),
+        partial(warn_of_empty_lines, inventory.active_lines, rows),
+    )
     publish_files(files, output_folder(spark, output_dir) / "line_workbooks")
-    warn_of_empty_lines(inventory.active_lines, files)
     return files.select("line", "workbook_no", "sheet_name", "row_count", "payload")
 
 
