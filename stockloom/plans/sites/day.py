@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.folders import Folder
@@ -79,15 +79,16 @@ class SiteDay:
     def publish_warnings(self) -> DataFrame:
         """Write a row of warnings for every running site, and log how many sites have each."""
         table = VersionedTable(self.output / "site_warnings")
-        written = table.replace(self._warnings())
         unmatched = "matched_warehouse IS NULL" if self._match_by_name else "lacks_ves"
         troubles = {
             f"no warehouse {self.warehouse}, so their reference stock is 0": unmatched,
             "an active line without listed products": "size(empty_lines) > 0",
             "no snapshot of yesterday or of a week ago": "size(missing_snapshots) > 0",
         }
-        counts = written.selectExpr(*[f"count_if({has})" for has in troubles.values()]).first()
-        for trouble, sites in zip(troubles, counts, strict=True):
+        seen = Observation()
+        counts = [F.count_if(F.expr(has)).alias(trouble) for trouble, has in troubles.items()]
+        written = table.replace(self._warnings().observe(seen, *counts))
+        for trouble, sites in seen.get.items():
             if sites:
                 log.warning("%d sites have %s; see %s", sites, trouble, table.folder)
         return written

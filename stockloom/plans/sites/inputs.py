@@ -10,7 +10,7 @@ from stockloom.operators.catalogs import active_lines_of, clean_catalog
 from stockloom.operators.columns import distinct_labels
 from stockloom.operators.master import clean_master
 from stockloom.operators.stock import clean_stock_rows
-from stockloom.runtime import materialize, materialize_as_table
+from stockloom.runtime import gather, materialize, materialize_as_table
 from stockloom.sources import state_files, workbooks
 from stockloom.sources.files import fetch, newest_files
 
@@ -44,10 +44,13 @@ class SiteInputs:
         self.running = sites.where("size(causes) = 0").select("site_id", "run_date")
         self.skipped = sites.where("size(causes) > 0").select("site_id", "causes")
 
-        self.stock_rows = clean_stock_rows(self.table("stock"))
-        self.master = clean_master(self.table("master", *named(master_extras=_EXTRAS)))
-        self.general = clean_catalog(self.table("general", *named(catalog_extras=_EXTRAS)))
-        self.special = clean_catalog(self.table("special", *named(catalog_extras=_EXTRAS)))
+        self.stock_rows, self.master, self.general, self.special = gather(
+            files.sparkSession,
+            lambda: clean_stock_rows(self.table("stock")),
+            lambda: clean_master(self.table("master", *named(master_extras=_EXTRAS))),
+            lambda: clean_catalog(self.table("general", *named(catalog_extras=_EXTRAS))),
+            lambda: clean_catalog(self.table("special", *named(catalog_extras=_EXTRAS))),
+        )
 
     def table(self, kind: str, *also: Column) -> DataFrame:
         """The raw rows of the running sites' workbooks of one kind."""
