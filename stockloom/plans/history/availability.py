@@ -84,6 +84,5 @@ def unusual_stock_drops(
             "count(1) OVER (PARTITION BY sku) AS drops",
         )
     )
-    return drops.where(
-        f"drops >= {min_drops} AND drop_units >= {factor} * median_drop"
-    ).drop("drops")
+    unusual = f"drops >= {min_drops} AND drop_units >= {factor} * median_drop"
+    return drops.where(unusual).drop("drops")

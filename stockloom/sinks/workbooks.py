@@ -121,9 +121,11 @@ def workbook_with_own_columns(rows: DataFrame, sites: DataFrame, layout: Layout)
         ),
     )
     sheets = sites.join(longest_values, "site_id", "left").select(
-        "site_id", "headers", widths.alias("widths"), F.lit(
-            layout.title
-        ).alias("line"), F.lit(1).alias("line_order")
+        "site_id",
+        "headers",
+        widths.alias("widths"),
+        F.lit(layout.title).alias("line"),
+        F.lit(1).alias("line_order"),
     )
     blocks = sheets.join(_rendered_blocks(rows, ["site_id"], [cells]), "site_id", "left")
     return _pack(blocks.fillna({"xml": "", "size": 0}).repartition("site_id"), ["site_id"])

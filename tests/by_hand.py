@@ -184,26 +184,23 @@ class Sites:
             data_rows = len(book.rows) if book.status == "ok" else None
             yield book.site_id, book.kind, book.name, book.status, data_rows
         present = {(book.site_id, book.kind) for book in self.books}
-        for site_id, kind in {
-            (book.site_id, kind) for book in self.books for kind in KINDS
-        } - present:
+        needed = {(book.site_id, kind) for book in self.books for kind in KINDS}
+        for site_id, kind in needed - present:
             yield site_id, kind, "", "missing", None
 
     def stock_report_ingest(self):
         for book in self.of("stock"):
             for row in book.stock_rows():
                 amounts = [quantity(row[name]) for name in ("total", "reserved", "available")]
-                yield book.file_id, row["row_no"], book.site_id, row["sku"], row[
-                    "warehouse"
-                ], *amounts
+                place = book.file_id, row["row_no"], book.site_id
+                yield *place, row["sku"], row["warehouse"], *amounts
 
     def stream_workbook_ingest(self):
         for book in self.of("stock"):
             readings = book.readings().values()
             units = sum(quantity(row["available"]) for row in readings if row["warehouse"] == "VES")
-            yield book.file_id, book.site_id, book.status.replace(
-                "ok", "loaded"
-            ), len(readings), units
+            status = book.status.replace("ok", "loaded")
+            yield book.file_id, book.site_id, status, len(readings), units
 
     def master_workbook_ingest(self):
         for book in self.of("master"):
@@ -245,9 +242,8 @@ class Sites:
         for sku in (stored.keys() | incoming.keys()) - {None}:
             old = values(stored.get(sku), (None, None, 0.0))
             new = values(incoming.get(sku), old)
-            yield sku, *new, (
-                "unchanged" if new == old else "updated"
-            ) if sku in stored else "inserted"
+            change = "unchanged" if new == old else "updated"
+            yield sku, *new, change if sku in stored else "inserted"
 
     def cross_site_stock(self):
         found = {}

@@ -69,6 +69,5 @@ def test_sync_writes_only_changes_and_only_once(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(target)).groupBy("upsert").count()) == [(0, 4), (1, 2)]
 
     latest = nested_feed(spark, source).drop("published")
-    assert rows_of(
-        KeyedTable(Folder(spark, target), latest.schema, ["sku"]).read()
-    ) == rows_of(latest)
+    synced = KeyedTable(Folder(spark, target), latest.schema, ["sku"]).read()
+    assert rows_of(synced) == rows_of(latest)

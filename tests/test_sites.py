@@ -64,9 +64,8 @@ def test_a_site_keeps_the_snapshot_it_has_for_its_run_date(spark, output):
 def test_an_invalid_record_holds_back_only_its_own_sites_feed(spark, output):
     assert set(rows_of(published(spark, output, "site_nested_feed"), "site_id")) == {(1,)}
     assert set(rows_of(published(spark, output, "site_search_feed"), "site_id")) == {(1,), (2,)}
-    assert rows_of(
-        published(spark, output, "site_nested_feed_rejections")
-    ) == [(2, "A1", ("name",))]
+    rejections = published(spark, output, "site_nested_feed_rejections")
+    assert rows_of(rejections) == [(2, "A1", ("name",))]
 
 
 @pytest.mark.parametrize("site_id", [1, 2])
@@ -116,9 +115,8 @@ def test_stock_workbooks_are_loaded_once(spark, source, tmp_path):
 
     table = AppendedTable(Folder(spark, tmp_path / "out" / "site_stock_rows"))
     assert table.numbers() == [1, 2]
-    rejected = table.ledger(
-        "site_id bigint, status string, cause string"
-    ).where("cause IS NOT NULL")
+    ledger = table.ledger("site_id bigint, status string, cause string")
+    rejected = ledger.where("cause IS NOT NULL")
     expected = [(2, "unreadable"), (3, "unreadable"), (4, "missing_columns")]
     assert rows_of(rejected, "site_id", "status") == expected
 
@@ -148,9 +146,8 @@ def test_merging_the_same_masters_again_changes_nothing(spark, source, tmp_path)
 
 def test_a_sites_workbook_has_a_tab_for_each_of_its_lines(spark, data_dir, tmp_path):
     found = []
-    for site_id, tabs, row_count, payload in site_line_workbooks(
-        spark, data_dir / "sf0.01", tmp_path
-    ).collect():
+    exported = site_line_workbooks(spark, data_dir / "sf0.01", tmp_path)
+    for site_id, tabs, row_count, payload in exported.collect():
         (file,) = tmp_path.glob(f"site_reports/version=*/site_id={site_id}/*.xlsx")
         assert file.read_bytes() == payload
         sheets = dict(read_workbook(payload, tab_no) for tab_no in range(len(tabs)))

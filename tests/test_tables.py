@@ -69,9 +69,8 @@ def test_a_day_is_stored_whole_and_only_once(spark, folder):
     assert store.days() == [] and rows_of(store.read()) == []
 
     assert store.save(local_table(spark, [("A", 1)], STOCK), morning) == (1, 1)
-    assert store.save(
-        local_table(spark, [("A", 5), ("B", 5)], STOCK), morning.replace(hour=9)
-    ) == (1, 1)
+    restocked = local_table(spark, [("A", 5), ("B", 5)], STOCK)
+    assert store.save(restocked, morning.replace(hour=9)) == (1, 1)
     plain_read = spark.read.parquet(folder.path)
     assert rows_of(plain_read, "snapshot_date", "sku", "stock") == [(date(2024, 1, 8), "A", 1)]
 
@@ -99,6 +98,5 @@ def test_only_the_last_few_ledgers_are_read(spark, folder, monkeypatch):
         table.append(rows, ledger=spark.range(1).selectExpr(f"{number} AS {'ab'[number % 2]}"))
     ledger = table.ledger("a int, b int")
     assert rows_of(ledger.selectExpr("coalesce(a, b)")) == list(zip(range(7)))
-    assert {
-        Path(file).parts[-4] for file in ledger.inputFiles()
-    } == {"batch=000006", "batch=000007"}
+    opened = {Path(file).parts[-4] for file in ledger.inputFiles()}
+    assert opened == {"batch=000006", "batch=000007"}

@@ -67,9 +67,8 @@ def test_a_file_that_breaks_halfway_gives_no_rows(spark):
         b"",
     ]
     sheets = scan(spark, *broken, rows_per_chunk=1)
-    assert rows_of(
-        sheets.selectExpr("error IS NOT NULL", "size(rows)")
-    ) == [(True, 0)] * len(broken)
+    outcomes = sheets.selectExpr("error IS NOT NULL", "size(rows)")
+    assert rows_of(outcomes) == [(True, 0)] * len(broken)
 
 
 def test_a_folder_is_scanned_and_its_unreadable_files_are_listed(spark, tmp_path):
