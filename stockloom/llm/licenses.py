@@ -4,6 +4,7 @@ One Aho-Corasick automaton finds all phrases in a single pass over the words. No
 expressions behind ``SPDX-License-Identifier:`` tags are then put together into one expression.
 """
 
+import itertools
 import re
 from functools import partial
 from typing import NamedTuple
@@ -30,28 +31,45 @@ BASE_PHRASES = {
 }
 TAG_PHRASE = "spdx license identifier"
 
+# The ways in which notices and links spell each term of a Creative Commons licence.
+COMMONS_TERMS = {
+    "by": ["cc by", "creative commons attribution", "creativecommons org licenses by"],
+    "nc": ["nc", "noncommercial", "non commercial"],
+    "nd": ["nd", "noderivatives", "no derivatives", "noderivs", "no derivs", "no derivative works"],
+    "sa": ["sa", "sharealike", "share alike"],
+}
+
+
+def _commons(*terms: str) -> list[str]:
+    return [" ".join(words) for words in itertools.product(*map(COMMONS_TERMS.get, terms))]
+
+
 # Per label: how far it restricts reuse, from 0 to 1, and the notices that announce it.
 LICENSES = {
     "public-domain": (0.05, ["into the public domain", "dedicated to the public domain"]),
-    "cc0": (0.05, ["cc0", "creative commons zero"]),
+    "cc0": (0.05, ["cc0", "creative commons zero", "creativecommons org publicdomain zero"]),
     "unlicense": (0.05, ["the unlicense"]),
+    "0bsd": (0.05, ["bsd zero clause license"]),
     "mit": (0.1, ["mit license", "permission is hereby granted free of charge"]),
     "isc": (0.1, ["isc license"]),
     "zlib": (0.1, ["zlib license"]),
+    "bsl": (0.1, ["boost software license"]),
     "bsd": (0.1, ["bsd license", "redistribution and use in source and binary forms"]),
-    "apache": (0.2, ["apache license"]),
-    "cc-by": (0.3, ["cc by", "creative commons attribution"]),
+    "apache": (0.2, ["apache license", "apache org licenses"]),
+    "cc-by": (0.3, _commons("by")),
     "mpl": (0.4, ["mozilla public license"]),
     "epl": (0.4, ["eclipse public license"]),
-    "lgpl": (0.5, ["lesser general public license", "library general public license"]),
-    "cc-by-sa": (0.6, ["cc by sa", "creative commons attribution sharealike"]),
+    "cddl": (0.4, ["common development and distribution license"]),
+    "lgpl": (0.5, ["lesser general public license", "library general public license", "gnu lgpl"]),
+    "cc-by-sa": (0.6, _commons("by", "sa")),
     "gfdl": (0.6, ["free documentation license"]),
-    "gpl": (0.6, ["general public license"]),
-    "agpl": (0.7, ["affero general public license"]),
-    "cc-by-nd": (0.8, ["cc by nd", "creative commons attribution noderivatives"]),
-    "cc-by-nc": (0.8, ["cc by nc", "creative commons attribution noncommercial"]),
-    "cc-by-nc-sa": (0.85, ["cc by nc sa"]),
-    "cc-by-nc-nd": (0.9, ["cc by nc nd"]),
+    "eupl": (0.6, ["european union public license"]),
+    "gpl": (0.6, ["general public license", "gnu gpl", "gplv2", "gplv3"]),
+    "agpl": (0.7, ["affero general public license", "gnu agpl", "agplv3"]),
+    "cc-by-nd": (0.8, _commons("by", "nd")),
+    "cc-by-nc": (0.8, _commons("by", "nc")),
+    "cc-by-nc-sa": (0.85, _commons("by", "nc", "sa")),
+    "cc-by-nc-nd": (0.9, _commons("by", "nc", "nd")),
     "reserved": (1.0, ["all rights reserved"]),
     "unknown": (1.0, []),
 }

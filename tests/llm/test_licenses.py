@@ -13,6 +13,13 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 # Notices made up for the test, with their labels, expression and score.
 NOTICES = {
     "Licensed under CC BY-NC 4.0.": ("cc-by,cc-by-nc", "cc-by-nc", 0.8),
+    "Creative Commons Attribution-NoDerivs 3.0": ("cc-by-nd", "cc-by-nd", 0.8),
+    "Creative Commons Attribution-Share Alike": ("cc-by-sa", "cc-by-sa", 0.6),
+    "Creative Commons Attribution Non-Commercial": ("cc-by-nc", "cc-by-nc", 0.8),
+    "Creative Commons Attribution-NonCommercial-NoDerivatives": ("cc-by-nc-nd", "cc-by-nc-nd", 0.9),
+    "creativecommons.org/licenses/by-nc-sa/4.0/": ("cc-by-nc-sa", "cc-by-nc-sa", 0.85),
+    "GPLv3 or the Boost Software License": ("bsl,gpl", "( gpl or bsl )", 0.1),
+    "SPDX-License-Identifier: 0BSD AND EUPL-1.2": ("0bsd,eupl", "0bsd and eupl-1.2", 0.6),
     "GNU Lesser General Public License": ("gpl,lgpl", "lgpl", 0.5),
     "the Apache License, Version 2.0, or the MIT licence": ("apache,mit", "( apache or mit )", 0.1),
     "MIT License or so All rights reserved MIT License": ("mit,reserved", "mit and reserved", 1.0),
@@ -42,9 +49,8 @@ def by_brute_force(doc_id, text):
         if words[at : at + len(phrase.split())] == phrase.split()
     ]
     first, last = (found[0][0], found[-1][0]) if found else (None, None)
-    return doc_id, len(words), len(found), first, last, ",".join(
-        sorted({name for _, name in found})
-    )
+    labels = ",".join(sorted({name for _, name in found}))
+    return doc_id, len(words), len(found), first, last, labels
 
 
 def test_sample_documents_match_brute_force(spark, data_dir):
