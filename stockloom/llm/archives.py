@@ -10,6 +10,7 @@ import io
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import partial
 from typing import BinaryIO
 
@@ -27,6 +28,10 @@ _ARC_HEADERS = {
 }
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 
+_GZIP_START = b"\x1f\x8b\x08"
+_GZIP_PADDING = re.compile(rb"\0*")
+_ZIPPED_AT_ONCE = 4096
+
 _RECORDS = (
     "path string, offset long, headers map<string, string>, "
     "http_headers binary, payload binary, error string"
@@ -34,6 +39,7 @@ _RECORDS = (
 
 # Where it starts in the unzipped file, then its headers and block, or else what is wrong.
 Record = tuple[int, dict[str, str] | None, bytes | None, str | None]
+Parser = Callable[[BinaryIO], Iterator[Record]]
 
 
 def read_arc(files: DataFrame) -> DataFrame:
@@ -44,51 +50,96 @@ def read_arc(files: DataFrame) -> DataFrame:
     split into ``http_headers`` (empty if it has none) and ``payload``.
 
     Damage is never fatal or silent: it gives a row with only ``path``, ``offset`` and ``error``,
-    and reading goes on at the next good header. Null and empty files have no records.
+    and reading goes on at the next good header or gzip member. In later offsets, what could not be
+    unzipped counts as one byte. Null and empty files have no records.
     """
-    return map_rows(files.select("path", "content"), partial(_split, _arc_records), _RECORDS)
+    return map_rows(files.select("path", "content"), partial(_split, _ArcParser), _RECORDS)
 
 
 def read_warc(files: DataFrame) -> DataFrame:
     """Like :func:`read_arc`, for WARC files. The names in ``headers`` are in lower case."""
-    return map_rows(files.select("path", "content"), partial(_split, _warc_records), _RECORDS)
+    split = partial(_split, lambda: _warc_records)
+    return map_rows(files.select("path", "content"), split, _RECORDS)
 
 
-def _split(
-    records: Callable[[BinaryIO], Iterator[Record]], files: Iterator[tuple]
-) -> Iterator[tuple]:
+def _split(new_parser: Callable[[], Parser], files: Iterator[tuple]) -> Iterator[tuple]:
     for path, content in files:
-        stream = io.BytesIO(content)
-        if content and content.startswith(b"\x1f\x8b"):
-            stream = gzip.GzipFile(fileobj=stream)
-        reported = False
-        try:
-            for offset, headers, block, error in records(stream):
-                if error is None:
-                    yield path, offset, headers, *_split_http(block), None
-                elif not reported:
-                    yield path, offset, None, None, None, error
-                reported = error is not None
-        except (EOFError, gzip.BadGzipFile, zlib.error):
-            yield path, None, None, None, None, "damaged gzip data"
+        parse, reported = new_parser(), False
+        is_zipped = content and content.startswith(_GZIP_START)
+        records = _unzipped_records(parse, content) if is_zipped else parse(io.BytesIO(content))
+        for offset, headers, block, error in records:
+            if error is None:
+                yield path, offset, headers, *_split_http(block), None
+            elif not reported:
+                yield path, offset, None, None, None, error
+            reported = error is not None
 
 
-def _arc_records(stream: BinaryIO) -> Iterator[Record]:
-    version = None
-    for offset, line in _header_lines(stream):
-        opens_file = line.startswith(b"filedesc://")
-        # The version is told inside the first block, but either header ends in the length.
-        layout = _ARC_HEADERS.get(b"1" if opens_file else version)
-        if not (found := layout and layout.fullmatch(line)):
-            yield offset, None, None, "malformed header" if layout else "no known ARC version"
-            continue
-        block = stream.read(int(found["length"]))
-        if opens_file:
-            version = block.partition(b" ")[0]
-            found = _ARC_HEADERS.get(version, layout).fullmatch(line) or found
-        fields = {"version": version, **found.groupdict()}
-        headers = {name: value.decode(errors="replace") for name, value in fields.items()}
-        yield offset, headers, block, _cut_short(block, headers["length"])
+def _unzipped_records(parse: Parser, content: bytes) -> Iterator[Record]:
+    """The records of a row of gzip members, with an error in place of each damaged member.
+
+    A member's checksum comes after its data, so each record is held back until the next is read.
+    """
+    start, base = 0, 0
+    while start >= 0:
+        zipped = io.BytesIO(content)
+        zipped.seek(start)
+        stream, held = gzip.GzipFile(fileobj=zipped), []
+        try:
+            for offset, headers, block, error in parse(stream):
+                if error is None:
+                    yield from held
+                    held = []
+                # Of errors in a row, only the first is told.
+                if len(held) < 2:
+                    held.append((base + offset, headers, block, error))
+        except (EOFError, gzip.BadGzipFile, zlib.error) as damage:
+            intact, start = _skip_damage(content, start)
+            only_cut_off = isinstance(damage, EOFError) and start < 0
+            yield from [record for record in held if only_cut_off or record[0] < base + intact]
+            yield base + stream.tell(), None, None, "damaged gzip data"
+            base += stream.tell() + 1
+        else:
+            yield from held
+            return
+
+
+def _skip_damage(content: bytes, start: int) -> tuple[int, int]:
+    """The unzipped size of the whole members from ``start``, and where one may follow, or -1."""
+    intact = 0
+    with suppress(zlib.error):
+        while True:
+            member, at, size = zlib.decompressobj(zlib.MAX_WBITS | 16), start, 0
+            while not member.eof and (part := content[at : at + _ZIPPED_AT_ONCE]):
+                at, size = at + len(part), size + len(member.decompress(part))
+            if not member.eof:
+                break
+            start = _GZIP_PADDING.match(content, at - len(member.unused_data)).end()
+            intact += size
+    return intact, content.find(_GZIP_START, start + 1)
+
+
+class _ArcParser:
+    """Parses one ARC file, and remembers its version when it is called again behind damage."""
+
+    def __init__(self):
+        self._version = None
+
+    def __call__(self, stream: BinaryIO) -> Iterator[Record]:
+        for offset, line in _header_lines(stream):
+            opens_file = line.startswith(b"filedesc://")
+            # The version is told inside the first block, but either header ends in the length.
+            layout = _ARC_HEADERS.get(b"1" if opens_file else self._version)
+            if not (found := layout and layout.fullmatch(line)):
+                yield offset, None, None, "malformed header" if layout else "no known ARC version"
+                continue
+            block = stream.read(int(found["length"]))
+            if opens_file:
+                self._version = block.partition(b" ")[0]
+                found = _ARC_HEADERS.get(self._version, layout).fullmatch(line) or found
+            fields = {"version": self._version, **found.groupdict()}
+            headers = {name: value.decode(errors="replace") for name, value in fields.items()}
+            yield offset, headers, block, _cut_short(block, headers["length"])
 
 
 def _warc_records(stream: BinaryIO) -> Iterator[Record]:
