@@ -7,9 +7,13 @@ search radius, with no new index ("virtual rehashing"; Huang et al., VLDB 2015),
 holds the wanted number of verified vectors.
 
 Every vector is indexed, in blocks of bounded size, and every block of queries visits each of them.
+Blocks are visited in rounds of growing size. A query carries its k-th best score into the next round
+as a floor, which tells it the radius at once and keeps all lesser vectors out of the shuffle. So the
+larger the table, the smaller the share of it that is verified.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -20,13 +24,17 @@ from pyspark.sql import functions as F
 
 from stockloom.llm.corpus import save
 from stockloom.operators.ranking import top_rows
+from stockloom.runtime import local_table
 
 # A window reaches this many search radii to either side of the query.
 WINDOW_REACH = 1.4
 FIRST_RADIUS, RADIUS_GROWTH = 0.7, 1.45
+# Each round multiplies the number of blocks visited so far by this.
+ROUND_GROWTH = 8
 # No two points of the unit sphere are further apart.
 _DIAMETER = 2.0
 _QUERIES_AT_ONCE = 16
+_FOUND = "query_id long, variant long, vec_id long, score double"
 
 
 def nearest_neighbours(
@@ -55,27 +63,25 @@ def nearest_neighbours(
     # Repeated rows would all hash to one block, so they travel as one row with their number.
     vectors = save(_usable(vectors).groupBy("vec_id", "embedding", "length").count())
     queries = save(_usable(queries).distinct().withColumn("variant", F.xxhash64("embedding")))
-    vector_blocks, query_blocks = (rows.count() // block_rows + 1 for rows in (vectors, queries))
-
-    def own(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int")
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    vectors, vector_blocks = _in_blocks(vectors, "vector_block", block_rows)
+    queries, query_blocks = _in_blocks(queries, "query_block", block_rows)
+    vectors = vectors.withColumn("query_block", _each_of(range(query_blocks)))
 
     tile = ["length", "vector_block", "query_block"]
-    listed = vectors.withColumns({tile[1]: own(vector_blocks), tile[2]: every(query_blocks)})
-    asking = queries.withColumns({tile[1]: every(vector_blocks), tile[2]: own(query_blocks)})
     search = _Search(k, projections, collision_threshold(projections, miss_rate), seed)
-    found = (
-        listed.groupBy(*tile)
-        .cogroup(asking.groupBy(*tile))
-        .applyInArrow(
-            lambda left, right: search.tile(left, right),
-            "query_id long, variant long, vec_id long, score double",
+    best = local_table(vectors.sparkSession, [], f"{_FOUND}, rank int")
+    for blocks in _rounds(vector_blocks):
+        last = best.where(F.col("rank") == k)
+        floors = last.selectExpr("query_id AS vec_id", "variant", "score AS floor")
+        asking = queries.join(floors, ["vec_id", "variant"], "left")
+        found = (
+            vectors.where(F.col("vector_block").between(blocks[0], blocks[-1]))
+            .groupBy(*tile)
+            .cogroup(asking.withColumn("vector_block", _each_of(blocks)).groupBy(*tile))
+            .applyInArrow(lambda left, right: search.tile(left, right), _FOUND)
         )
-    )
-    best = top_rows(found, ["query_id", "variant"], [F.desc("score"), "vec_id"], k)
+        so_far = found.unionByName(best.drop("rank"))
+        best = save(top_rows(so_far, ["query_id", "variant"], [F.desc("score"), "vec_id"], k))
     return best.select("query_id", "rank", "vec_id", "score")
 
 
@@ -102,6 +108,10 @@ class CollisionIndex:
         self._places = np.empty(order.shape, np.min_scalar_type(len(vectors)))
         np.put_along_axis(self._places, order, np.arange(len(vectors)), axis=1)
 
+    def radius(self, score: float) -> float:
+        """How far from a query of length 1 the lifted vectors with this inner product lie."""
+        return math.sqrt(2 - 2 * min(1.0, max(-1.0, score / self.scale)))
+
     def frequent(self, queries: np.ndarray, radii: np.ndarray, threshold: int):
         """Per query of length 1, which vectors lie in ``threshold`` or more of its windows."""
         centres = self._directions[:, :-1] @ queries.T
@@ -126,11 +136,12 @@ class _Search:
     seed: int
 
     def tile(self, listed: pa.Table, asking: pa.Table) -> pa.Table:
-        """The best ``k`` of one block of vectors for each query of one block."""
+        """The best ``k`` of one block of vectors for each query, down to its ``floor``."""
         best = []
         if listed.num_rows and asking.num_rows:
             listed = self._with_repeats(listed.sort_by("vec_id"))
-            best = self._best(*_unpacked(listed), *_unpacked(asking))
+            floors = asking["floor"].fill_null(-math.inf).to_numpy()
+            best = self._best(*_unpacked(listed), *_unpacked(asking), floors)
         askers = np.arange(len(best)).repeat([len(rows) for rows, _ in best])
         rows, scores = map(np.concatenate, zip(_NOTHING, *best))
         columns = [asking["vec_id"].take(askers), asking["variant"].take(askers)]
@@ -143,31 +154,39 @@ class _Search:
         return listed.take(np.arange(listed.num_rows).repeat(repeats))
 
     def _best(
-        self, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray
+        self,
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        floors: np.ndarray,
     ) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per query, the rows of its best vectors and their scores."""
         index, norms = CollisionIndex(vectors, self.projections, self.seed), _norms(queries)
-        best = [_NOTHING] * len(queries)
-        radii, searching = np.full(len(queries), FIRST_RADIUS), np.ones(len(queries), bool)
+        best, searching = [_NOTHING] * len(queries), np.ones(len(queries), bool)
+        known = [index.radius(floor) if floor > -math.inf else 0 for floor in floors / norms]
+        radii = np.maximum(known, FIRST_RADIUS)
         while len(open_ := np.flatnonzero(searching)):
             directions = queries[open_] / norms[open_, None]
             candidates = index.frequent(directions, radii[open_], self.threshold)
             for query, chosen in zip(open_, candidates):
-                chosen |= radii[query] >= _DIAMETER
-                rows = np.flatnonzero(chosen & (ids != query_ids[query]))
-                best[query] = _, scores = self._verified(vectors, rows, queries[query])
-                needed = _DIAMETER
-                if len(scores) == self.k:
-                    cosine = min(1.0, max(-1.0, scores[-1] / norms[query] / index.scale))
-                    needed = math.sqrt(2 - 2 * cosine)
+                rows = np.flatnonzero(chosen) if radii[query] < _DIAMETER else np.arange(len(ids))
+                rows = rows[ids[rows] != query_ids[query]]
+                floor = floors[query]
+                best[query] = _, scores = self._verified(vectors, rows, queries[query], floor)
+                worst = scores[-1] if len(scores) == self.k else floor
+                needed = index.radius(worst / norms[query])
                 searching[query] = needed > radii[query]
                 radii[query] = min(needed, RADIUS_GROWTH * radii[query])
         return best
 
     def _verified(
-        self, vectors: np.ndarray, rows: np.ndarray, query: np.ndarray
+        self, vectors: np.ndarray, rows: np.ndarray, query: np.ndarray, floor: float
     ) -> tuple[np.ndarray, np.ndarray]:
         scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
+        # A tie with the floor stays, as it may have the smaller id.
+        contending = ~(scores < floor)
+        rows, scores = rows[contending], scores[contending]
         if len(rows) > self.k:
             contending = ~(-scores > np.partition(-scores, self.k - 1)[self.k - 1])
             rows, scores = rows[contending], scores[contending]
@@ -178,6 +197,24 @@ class _Search:
 _NOTHING = np.empty(0, np.intp), np.empty(0)
 
 
+def _in_blocks(rows: DataFrame, name: str, block_rows: int) -> tuple[DataFrame, int]:
+    """The rows dealt to even blocks, whose number goes in the column ``name``, and how many."""
+    blocks = rows.count() // block_rows + 1
+    own = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int")
+    return rows.withColumn(name, own), blocks
+
+
+def _rounds(blocks: int) -> Iterator[range]:
+    start, stop = 0, 1
+    while start < blocks:
+        yield range(start, min(stop, blocks))
+        start, stop = stop, stop * ROUND_GROWTH
+
+
+def _each_of(blocks: range) -> Column:
+    return F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1])))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(
         "bigint(vec_id) AS vec_id",

@@ -52,6 +52,28 @@ def test_recall_over_many_blocks_with_unequal_lengths(spark):
     assert recall(found, vectors, range(0, 900, 3)) >= 0.95
 
 
+def test_later_rounds_pass_on_only_what_can_still_rank(spark, monkeypatch):
+    ranked, top_rows = [], neighbours.top_rows
+
+    def counting(rows, *order):
+        ranked.append(rows.count())
+        return top_rows(rows, *order)
+
+    monkeypatch.setattr(neighbours, "top_rows", counting)
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(2000, 8)).tolist()))
+    rows = table(spark, list(vectors.items()))
+    found = nearest_neighbours(rows, rows.where("vec_id < 50"), k=5, block_rows=50).collect()
+    assert recall(found, vectors, range(50), k=5) >= 0.95
+    best_of_every_block = 50 * 5 * 41
+    assert len(ranked) == 3 and sum(ranked) < best_of_every_block / 2
+
+
+def test_blocks_with_fewer_vectors_than_ranks(spark):
+    rows = table(spark, [(0, [1.0, 0.0]), *[(n, [-1.0 * n, 1.0]) for n in range(1, 30)]])
+    found = nearest_neighbours(rows, rows.where("vec_id = 0"), k=12, block_rows=2)
+    assert [row.vec_id for row in sorted(found.collect())] == list(range(1, 13))
+
+
 def test_collisions_single_out_the_near_vectors():
     vectors = np.random.default_rng(1).normal(size=(2000, 64))
     vectors[1:11] = vectors[0] + 0.3 * vectors[1:11]
