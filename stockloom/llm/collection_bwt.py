@@ -3,10 +3,12 @@
 Round ``j`` inserts the suffix of length ``j`` of every string, which takes one symbol from each
 (Bauer, Cox, Rosone and Sciortino, WABI 2012). Between rounds the transform and the common prefix
 lengths lie in a file: a round reads one from start to end, and writes the next in the same way.
+Many collections go through the rounds in step and share those files, since shared storage is slow
+to open one. Only one collection's arrays are in memory at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 from pyarrow.fs import FileSystem
@@ -18,10 +20,58 @@ MAX_LCP = 255
 _ROW_BITS = 24
 MAX_SYMBOLS = 1 << _ROW_BITS
 
+Collection = Sequence[bytes]
+# For all suffixes in sorted order, the symbol before each and its common prefix with the last.
+Transform = tuple[np.ndarray, np.ndarray]
 
-def longest_matches(strings: Sequence[bytes], work_uri: str) -> np.ndarray:
-    """At ``[s, i]``, the longest prefix of ``strings[s][i:]`` that also starts at another place."""
-    bwt, lcp = transform(strings, work_uri)
+
+def longest_matches(collections: Sequence[Collection], work_uri: str) -> Iterator[np.ndarray]:
+    """Per collection, at ``[s, i]``, the longest prefix of ``strings[s][i:]`` that it has twice."""
+    for strings, (bwt, lcp) in zip(collections, transforms(collections, work_uri), strict=True):
+        yield _matches(strings, bwt, lcp)
+
+
+def transforms(collections: Sequence[Collection], work_uri: str) -> Iterator[Transform]:
+    """The transform of each collection.
+
+    The empty suffixes come first, in the order of their strings. The common prefixes end with an
+    extra 0. ``work_uri`` is a folder for the files; none is left once the result has been read.
+    """
+    builders, files = list(map(_Builder, collections)), _RoundFiles(work_uri)
+    so_far = files.hand_on(builder.begin() for builder in builders)
+    for length in range(1, max((builder.rounds for builder in builders), default=0)):
+        in_step = zip(builders, so_far, strict=True)
+        so_far = files.hand_on(builder.extend(*arrays, length) for builder, arrays in in_step)
+    return so_far
+
+
+class _Builder:
+    """A collection's symbols by column, and the rows of the suffixes that were inserted last."""
+
+    def __init__(self, strings: Collection):
+        self.rounds = max(map(len, strings)) + 1
+        if self.rounds * len(strings) > MAX_SYMBOLS:
+            raise ValueError(f"A collection may have at most {MAX_SYMBOLS} symbols")
+        padded = b"".join(string.rjust(self.rounds, bytes([START])) for string in strings)
+        self._columns = np.frombuffer(padded, np.uint8).reshape(-1, self.rounds).T[::-1]
+        self._owners = self._rows = np.arange(len(strings))
+
+    def begin(self) -> Transform:
+        return self._columns[0].copy(), np.zeros(len(self._rows) + 1, np.uint8)
+
+    def extend(self, bwt: np.ndarray, lcp: np.ndarray, length: int) -> Transform:
+        """Insert the suffixes of ``length`` symbols, if there are any."""
+        if length >= self.rounds:
+            return bwt, lcp
+        column, before = self._columns[length], bwt[self._rows]
+        by_symbol = before.argsort(kind="stable")[: np.count_nonzero(before != START)]
+        self._owners, rows = self._owners[by_symbol], self._rows[by_symbol]
+        bwt, lcp, self._rows = _insert(bwt, lcp, rows, column[self._owners], len(column))
+        return bwt, lcp
+
+
+def _matches(strings: Collection, bwt: np.ndarray, lcp: np.ndarray) -> np.ndarray:
+    """Walk every string backwards through the transform, to learn the row of each suffix."""
     longest = np.maximum(lcp[:-1], lcp[1:])
     one_longer = np.empty(len(bwt), np.intp)
     one_longer[bwt.argsort(kind="stable")] = len(strings) + np.arange(len(bwt))
@@ -35,30 +85,6 @@ def longest_matches(strings: Sequence[bytes], work_uri: str) -> np.ndarray:
     return matches
 
 
-def transform(strings: Sequence[bytes], work_uri: str) -> tuple[np.ndarray, np.ndarray]:
-    """For all suffixes in sorted order, the symbol before each and its common prefix with the last.
-
-    The empty suffixes come first, in the order of their strings. The common prefixes end with an
-    extra 0. ``work_uri`` is a folder for the files, none of which is left behind.
-    """
-    width = max(map(len, strings)) + 1
-    if width * len(strings) > MAX_SYMBOLS:
-        raise ValueError(f"A collection may have at most {MAX_SYMBOLS} symbols")
-    padded = b"".join(string.rjust(width, bytes([START])) for string in strings)
-    columns = np.frombuffer(padded, np.uint8).reshape(-1, width).T[::-1]
-
-    files = _RoundFiles(work_uri)
-    files.put(columns[0].copy(), np.zeros(len(strings) + 1, np.uint8))
-    owners = rows = np.arange(len(strings))
-    for column in columns[1:]:
-        bwt, lcp = files.take()
-        by_symbol = bwt[rows].argsort(kind="stable")[: np.count_nonzero(bwt[rows] != START)]
-        owners = owners[by_symbol]
-        bwt, lcp, rows = _insert(bwt, lcp, rows[by_symbol], column[owners], len(strings))
-        files.put(bwt, lcp)
-    return files.take()
-
-
 def _insert(
     bwt: np.ndarray, lcp: np.ndarray, rows: np.ndarray, symbols: np.ndarray, strings: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,19 +126,24 @@ def _lengthened_lcp(
 
 
 class _RoundFiles:
-    """Hands the two arrays from one round to the next. A retried task starts files of its own."""
+    """Hands transforms from one round to the next. A retried task starts files of its own."""
 
     def __init__(self, work_uri: str):
-        self._file_system, folder = FileSystem.from_uri(work_uri)
-        self._path = f"{folder}/{uuid.uuid4().hex}.bwt"
-
-    def put(self, bwt: np.ndarray, lcp: np.ndarray) -> None:
-        with self._file_system.open_output_stream(self._path) as stream:
-            stream.write(bwt)
-            stream.write(lcp)
-
-    def take(self) -> tuple[np.ndarray, np.ndarray]:
-        with self._file_system.open_input_file(self._path) as stream:
-            both = np.frombuffer(stream.read(), np.uint8)
-        self._file_system.delete_file(self._path)
-        return both[: len(both) // 2], both[len(both) // 2 :]
+        self._file_system, self._folder = FileSystem.from_uri(work_uri)
+
+    def hand_on(self, parts: Iterable[Transform]) -> Iterator[Transform]:
+        """Write the parts to a new file now, and read them back one by one when asked."""
+        path, sizes = f"{self._folder}/{uuid.uuid4().hex}.bwt", []
+        with self._file_system.open_output_stream(path) as stream:
+            for bwt, lcp in parts:
+                stream.write(bwt)
+                stream.write(lcp)
+                sizes.append(len(bwt))
+        return self._read(path, sizes)
+
+    def _read(self, path: str, sizes: list[int]) -> Iterator[Transform]:
+        with self._file_system.open_input_stream(path) as stream:
+            for size in sizes:
+                both = np.frombuffer(stream.read(2 * size + 1), np.uint8)
+                yield both[:size], both[size:]
+        self._file_system.delete_file(path)

@@ -14,9 +14,11 @@ the texts are first cut into short strings, in many collections that need not se
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +32,12 @@ from stockloom.runtime import parallelism, shared_folder
 # The most windows in a piece. More make fewer pieces but longer strings.
 PIECE_WINDOWS = 100
 STRINGS_PER_COLLECTION = 1024
+# So many collections share the file of a round, which grows to some 10 MB.
+COLLECTIONS_IN_STEP = 32
 
 # Opens the token that stands for a core. UTF-8 never holds this byte.
 _CORE_MARK = 0xFE
+_TOKEN_BYTES = 3
 _ANCHOR_BYTES = 8
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
@@ -221,22 +226,30 @@ def _repeats(pieces: DataFrame, window: int) -> DataFrame:
 
 def _repeated_windows(work_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The runs of windows, per distinct piece, that occur twice or more."""
-    for batch in whole_groups(batches, "core", STRINGS_PER_COLLECTION):
-        groups = np.unique(batch["core"].to_numpy(), return_inverse=True)[1].tolist()
-        sides = zip(batch["left"].to_pylist(), groups, batch["right"].to_pylist())
-        strings = [
-            left + bytes([_CORE_MARK, *divmod(group, 128)]) + right for left, group, right in sides
-        ]
-        matches = longest_matches(strings, work_uri)
-
-        # A string that stands for several equal pieces matches itself to its end.
-        lengths = np.array([[len(string)] for string in strings])
-        copied = batch["copies"].to_numpy()[:, None] > 1
-        matches = np.where(copied, lengths - np.arange(matches.shape[1]), matches)
-        repeated = matches > lengths - batch["windows"].to_numpy()[:, None]
-        piece, edge = np.diff(repeated, prepend=False, append=False).nonzero()
-        keys = {name: batch[name].take(piece[::2]) for name in ("core", "flanks")}
-        yield pa.record_batch(keys | {"begins": edge[::2], "ends": edge[1::2]})
+    collections = whole_groups(batches, "core", STRINGS_PER_COLLECTION)
+    for in_step in batched(collections, COLLECTIONS_IN_STEP):
+        found = longest_matches([_as_strings(pieces) for pieces in in_step], work_uri)
+        for pieces, matches in zip(in_step, found, strict=True):
+            yield _repeated_runs(pieces, matches)
+
+
+def _as_strings(pieces: pa.RecordBatch) -> list[bytes]:
+    """Each piece with a token of ``_TOKEN_BYTES`` in place of its core."""
+    groups = np.unique(pieces["core"].to_numpy(), return_inverse=True)[1].tolist()
+    sides = zip(pieces["left"].to_pylist(), groups, pieces["right"].to_pylist())
+    return [left + bytes([_CORE_MARK, *divmod(group, 128)]) + right for left, group, right in sides]
+
+
+def _repeated_runs(pieces: pa.RecordBatch, matches: np.ndarray) -> pa.RecordBatch:
+    flanks = sum(pc.binary_length(pieces[side]).to_numpy() for side in ("left", "right"))
+    lengths = flanks[:, None] + _TOKEN_BYTES
+    # A string that stands for several equal pieces matches itself to its end.
+    copied = pieces["copies"].to_numpy()[:, None] > 1
+    matches = np.where(copied, lengths - np.arange(matches.shape[1]), matches)
+    repeated = matches > lengths - pieces["windows"].to_numpy()[:, None]
+    piece, edge = np.diff(repeated, prepend=False, append=False).nonzero()
+    keys = {name: pieces[name].take(piece[::2]) for name in ("core", "flanks")}
+    return pa.record_batch(keys | {"begins": edge[::2], "ends": edge[1::2]})
 
 
 def _cut_out(data: bytes | None, starts: list[int], stops: list[int]) -> tuple | None:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stockloom.llm.collection_bwt import START, longest_matches, transform
+from stockloom.llm.collection_bwt import START, longest_matches, transforms
 from stockloom.llm.queries import substring_dedup
 from stockloom.llm.substring_dedup import remove_repeated_bytes
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, results
@@ -40,23 +40,26 @@ def assert_matches_brute_force(spark, rows, min_bytes, **options):
     )
 
 
+COLLECTION = st.lists(st.text("ab\x00é", max_size=12).map(str.encode), min_size=1, max_size=6)
+
+
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.text("ab\x00é", max_size=12).map(str.encode), min_size=1, max_size=6))
-def test_transform_matches_sorted_suffixes(tmp_path_factory, strings):
+@given(st.lists(COLLECTION, max_size=4))
+def test_transforms_match_sorted_suffixes(tmp_path_factory, collections):
     folder = tmp_path_factory.mktemp("rounds")
-    places = [(number, at) for number, each in enumerate(strings) for at in range(len(each) + 1)]
-    places.sort(key=lambda place: strings[place[0]][place[1] :])
-    suffixes = [strings[number][at:] for number, at in places]
-    shared = [len(commonprefix(pair)) for pair in zip([b"", *suffixes], [*suffixes, b""])]
-
-    bwt, lcp = transform(strings, folder.as_uri())
-    assert bwt.tolist() == [strings[number][at - 1] if at else START for number, at in places]
-    assert lcp.tolist() == shared
-    matches = longest_matches(strings, folder.as_uri())
-    assert all(
-        matches[place] == max(shared[row : row + 2])
-        for row, place in enumerate(places) if suffixes[row]
-    )
+    built = transforms(collections, folder.as_uri())
+    assert len(list(folder.iterdir())) == 1
+    found = longest_matches(collections, folder.as_uri())
+
+    for strings, (bwt, lcp), matches in zip(collections, built, found, strict=True):
+        places = [(n, at) for n, each in enumerate(strings) for at in range(len(each) + 1)]
+        places.sort(key=lambda place: strings[place[0]][place[1] :])
+        suffixes = [strings[n][at:] for n, at in places]
+        shared = [len(commonprefix(pair)) for pair in zip([b"", *suffixes], [*suffixes, b""])]
+        assert bwt.tolist() == [strings[n][at - 1] if at else START for n, at in places]
+        assert lcp.tolist() == shared
+        for row, place in enumerate(places):
+            assert not suffixes[row] or matches[place] == max(shared[row : row + 2])
     assert not list(folder.iterdir())
 
 
@@ -97,6 +100,13 @@ def test_a_passage_in_many_settings_is_split_without_loss(spark, without_broadca
     assert_matches_brute_force(spark, rows, 400, max_group=2)
 
 
+def test_a_task_with_more_collections_than_go_in_step(spark, monkeypatch):
+    monkeypatch.setattr("stockloom.llm.substring_dedup.STRINGS_PER_COLLECTION", 2)
+    monkeypatch.setattr("stockloom.llm.substring_dedup.COLLECTIONS_IN_STEP", 3)
+    rows = [(n, prose(n, 9) + prose(100 + n % 20, 30) + prose(200 + n, 9), None) for n in range(50)]
+    assert_matches_brute_force(spark, rows, 40)
+
+
 @pytest.mark.parametrize("min_bytes", [1, 14])
 def test_short_windows_over_two_letters(spark, min_bytes):
     draw = random.Random(4)
