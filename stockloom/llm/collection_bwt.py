@@ -1,10 +1,13 @@
 """The Burrows-Wheeler transform and common prefixes of a collection, built column by column.
 
-Round ``j`` inserts the suffix of length ``j`` of every string, which takes one symbol from each
-(Bauer, Cox, Rosone and Sciortino, WABI 2012). Between rounds the transform and the common prefix
-lengths lie in a file: a round reads one from start to end, and writes the next in the same way.
-Many collections go through the rounds in step and share those files, since shared storage is slow
-to open one. Only one collection's arrays are in memory at a time.
+Columns are taken from right to left, and a round inserts the suffixes that start in its column,
+which takes one symbol from each string (Bauer, Cox, Rosone and Sciortino, WABI 2012). Strings are
+aligned on the left, so a short one joins late and weighs on few rounds.
+
+Between rounds the transform and the common prefix lengths lie in a file: a round reads one from
+start to end, and writes the next in the same way. Many collections go through the rounds in step and
+share those files, since shared storage is slow to open one. Only one collection's arrays are in
+memory at a time.
 """
 
 import uuid
@@ -39,9 +42,9 @@ def transforms(collections: Sequence[Collection], work_uri: str) -> Iterator[Tra
     """
     builders, files = list(map(_Builder, collections)), _RoundFiles(work_uri)
     so_far = files.hand_on(builder.begin() for builder in builders)
-    for length in range(1, max((builder.rounds for builder in builders), default=0)):
+    for column in reversed(range(max((builder.width for builder in builders), default=0))):
         in_step = zip(builders, so_far, strict=True)
-        so_far = files.hand_on(builder.extend(*arrays, length) for builder, arrays in in_step)
+        so_far = files.hand_on(builder.extend(*arrays, column) for builder, arrays in in_step)
     return so_far
 
 
@@ -49,24 +52,31 @@ class _Builder:
     """A collection's symbols by column, and the rows of the suffixes that were inserted last."""
 
     def __init__(self, strings: Collection):
-        self.rounds = max(map(len, strings)) + 1
-        if self.rounds * len(strings) > MAX_SYMBOLS:
+        self._lengths = np.array([len(string) for string in strings])
+        self.width = int(self._lengths.max())
+        if (self.width + 1) * len(strings) > MAX_SYMBOLS:
             raise ValueError(f"A collection may have at most {MAX_SYMBOLS} symbols")
-        padded = b"".join(string.rjust(self.rounds, bytes([START])) for string in strings)
-        self._columns = np.frombuffer(padded, np.uint8).reshape(-1, self.rounds).T[::-1]
-        self._owners = self._rows = np.arange(len(strings))
+        padded = b"".join(bytes([START]) + string.ljust(self.width) for string in strings)
+        # At [c, s], the symbol before column c of string s.
+        self._before = np.frombuffer(padded, np.uint8).reshape(len(strings), -1).T.copy()
+        self._owners = self._rows = np.empty(0, np.intp)
 
     def begin(self) -> Transform:
-        return self._columns[0].copy(), np.zeros(len(self._rows) + 1, np.uint8)
+        """The empty suffixes. Until a string joins, its suffix has ``START``, which ranks last."""
+        strings = len(self._lengths)
+        return np.full(strings, START, np.uint8), np.zeros(strings + 1, np.uint8)
 
-    def extend(self, bwt: np.ndarray, lcp: np.ndarray, length: int) -> Transform:
-        """Insert the suffixes of ``length`` symbols, if there are any."""
-        if length >= self.rounds:
+    def extend(self, bwt: np.ndarray, lcp: np.ndarray, column: int) -> Transform:
+        """Insert the suffixes that start in ``column``, if there are any."""
+        if column >= self.width:
             return bwt, lcp
-        column, before = self._columns[length], bwt[self._rows]
-        by_symbol = before.argsort(kind="stable")[: np.count_nonzero(before != START)]
-        self._owners, rows = self._owners[by_symbol], self._rows[by_symbol]
-        bwt, lcp, self._rows = _insert(bwt, lcp, rows, column[self._owners], len(column))
+        joining, bwt = np.flatnonzero(self._lengths == column + 1), bwt.copy()
+        bwt[joining] = self._before[column + 1][joining]
+        owners, rows = (np.concatenate([joining, each]) for each in (self._owners, self._rows))
+        by_symbol = bwt[rows].argsort(kind="stable")
+        self._owners = owners[by_symbol]
+        symbols = self._before[column][self._owners]
+        bwt, lcp, self._rows = _insert(bwt, lcp, rows[by_symbol], symbols, len(self._lengths))
         return bwt, lcp
 
 
