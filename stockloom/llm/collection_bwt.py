@@ -5,8 +5,8 @@ which takes one symbol from each string (Bauer, Cox, Rosone and Sciortino, WABI
 aligned on the left, so a short one joins late and weighs on few rounds.
 
 Between rounds the transform and the common prefix lengths lie in a file: a round reads one from
-start to end, and writes the next in the same way. Many collections go through the rounds in step and
-share those files, since shared storage is slow to open one. Only one collection's arrays are in
+start to end, and writes the next in the same way. Many collections go through the rounds in step
+and share those files, since shared storage is slow to open one. Only one collection's arrays are in
 memory at a time.
 """
 

@@ -7,9 +7,9 @@ search radius, with no new index ("virtual rehashing"; Huang et al., VLDB 2015),
 holds the wanted number of verified vectors.
 
 Every vector is indexed, in blocks of bounded size, and every block of queries visits each of them.
-Blocks are visited in rounds of growing size. A query carries its k-th best score into the next round
-as a floor, which tells it the radius at once and keeps all lesser vectors out of the shuffle. So the
-larger the table, the smaller the share of it that is verified.
+Blocks are visited in rounds of growing size. A query carries its k-th best score into the next
+round as a floor, which tells it the radius at once and keeps all lesser vectors out of the shuffle.
+So the larger the table, the smaller the share of it that is verified.
 """
 
 import math
