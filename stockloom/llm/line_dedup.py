@@ -37,7 +37,7 @@ def remove_repeated_lines(
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    copies = _later_copies(_shared_stretches(docs, min_lines, long_line_chars))
+    copies = _later_copies(_shared_stretches(docs, min_lines, long_line_chars), min_lines)
     text, removed = F.col("text"), F.col("removed")
     rows = join_findings(set_aside(docs, doc=document_key(), text=text), copies)
     rows = rows.withColumn("removed", F.coalesce(removed, F.array().cast("array<int>")))
@@ -85,18 +85,26 @@ def _shared_stretches(docs: DataFrame, min_lines: int, long_line_chars: int) ->
     )
 
 
-def _later_copies(stretches: DataFrame) -> DataFrame:
-    """Per ``doc`` that holds a later copy: the sorted numbers of its lines that are ``removed``."""
+def _later_copies(stretches: DataFrame, min_lines: int) -> DataFrame:
+    """Per ``doc`` that holds a later copy: the sorted numbers of its lines that are ``removed``.
+
+    A longer run is the union of its runs of ``min_lines``, so every start is judged at that length.
+    A line that is a run by itself is judged alone too; its id names the interval that it starts.
+    """
     suffixes = suffix_array(stretches.select("sequence", F.col("lines.name").alias("symbols")))
     starts = stretches.selectExpr("sequence", "doc", "posexplode(lines) AS (offset, line)")
     placed = suffixes.join(starts, ["sequence", "offset"]).selectExpr(
-        "rank", "doc", "line.number", "line.needed", "int(lcp < line.needed) AS opens"
+        "rank", "doc", "line.*", f"int(lcp < {min_lines}) AS opens"
     )
     intervals = running_totals(placed, [], ["rank"], run="opens")
+    lengths = f"stack(2, {min_lines}, run, 1, if(needed < {min_lines}, name, NULL))"
+    runs = intervals.selectExpr("rank", "doc", "number", f"{lengths} AS (length, interval)")
+    runs = runs.where(F.col("interval").isNotNull())
+    earliest = ("min", "(doc, number)")
     return save(
-        with_group_totals(intervals, ["run"], "rank div 64", earliest=("min", "(doc, number)"))
+        with_group_totals(runs, ["length", "interval"], "rank div 64", earliest=earliest)
         .where("(doc, number) > earliest")
-        .selectExpr("doc", "explode(sequence(number, number + needed - 1)) AS number")
+        .selectExpr("doc", "explode(sequence(number, number + length - 1)) AS number")
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set("number")).alias("removed"))
     )

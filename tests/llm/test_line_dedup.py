@@ -14,7 +14,7 @@ pytestmark = pytest.mark.usefixtures("only_in_the_jvm")
 
 
 def by_brute_force(rows, min_lines=2, long_line_chars=200):
-    """Walk the documents in order, and remember every shortest run that counts."""
+    """Walk the documents in order, and remember every run that counts, of any length."""
     seen, cleaned = set(), []
     for doc_id, text in sorted(rows):
         lines = []
@@ -24,11 +24,14 @@ def by_brute_force(rows, min_lines=2, long_line_chars=200):
             )
         keys, removed = [line.strip(WHITE_SPACE) for line in lines], set()
         for at, key in enumerate(keys):
-            needed = 1 if len(key) >= long_line_chars else min_lines
-            run = tuple(keys[at : at + needed])
-            if key and len(run) == needed and run in seen:
-                removed.update(range(at, at + needed))
-            seen.add(run)
+            ends = set(range(at + min_lines, len(keys) + 1))
+            if len(key) >= long_line_chars:
+                ends.add(at + 1)
+            for end in ends:
+                run = tuple(keys[at:end])
+                if key and run in seen:
+                    removed.update(range(at, end))
+                seen.add(run)
         kept = [line for at, line in enumerate(lines) if at not in removed]
         cleaned.append((doc_id, "\n".join(kept), len(removed)))
     return bag(cleaned)
@@ -83,5 +86,14 @@ def test_odd_rows_and_maximal_runs(spark):
     )
 
 
+def test_a_run_that_ends_in_a_long_and_a_short_line_goes_whole(spark):
+    long = "w" * 200
+    texts = [f"a\n{long}\nb", f"a\n{long}\nb", f"x\n{long}\nb\ny", f"{long}\na"]
+    docs = documents(spark, [(n, text, None) for n, text in enumerate(texts)])
+    assert results(remove_repeated_lines(docs), "doc_id", "text") == bag(
+        enumerate([texts[0], "", "x\ny", "a"])
+    )
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
