@@ -19,13 +19,14 @@ _LINE_BREAK = r"\n(?=[\x20\x09\x0B-\x0D]*+\S)"
 
 
 def remove_repeated_lines(
-    docs: DataFrame, *, min_lines: int = 2, long_line_chars: int = 200
+    docs: DataFrame, *, min_lines: int = 2, long_line_chars: int = 200, common_line_count: int = 10
 ) -> DataFrame:
     """Delete from ``text`` every run of ``min_lines`` or more lines that also starts earlier.
 
-    A line of ``long_line_chars`` or more characters is a run by itself. Earlier means in a document
-    with a smaller ``doc_id``, or further up in the same one. Lines are compared without outer white
-    space. Blank lines are not counted: they stay or go with the line above them.
+    A line is a run by itself if it has ``long_line_chars`` or more characters, or occurs
+    ``common_line_count`` or more times in all: neither repeats by chance. Earlier means in a
+    document with a smaller ``doc_id``, or further up in the same one. Lines are compared without
+    outer white space. Blank lines are not counted: they stay or go with the line above them.
 
     Added, in place of columns of the same name: ``n_removed_lines``, and ``removed_runs``, the
     ``first`` and ``last`` line (from 0) of each maximal run that went.
@@ -37,7 +38,8 @@ def remove_repeated_lines(
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    copies = _later_copies(_shared_stretches(docs, min_lines, long_line_chars), min_lines)
+    stretches = _shared_stretches(docs, min_lines, long_line_chars, common_line_count)
+    copies = _later_copies(stretches, min_lines)
     text, removed = F.col("text"), F.col("removed")
     rows = join_findings(set_aside(docs, doc=document_key(), text=text), copies)
     rows = rows.withColumn("removed", F.coalesce(removed, F.array().cast("array<int>")))
@@ -51,7 +53,9 @@ def remove_repeated_lines(
     )
 
 
-def _shared_stretches(docs: DataFrame, min_lines: int, long_line_chars: int) -> DataFrame:
+def _shared_stretches(
+    docs: DataFrame, min_lines: int, long_line_chars: int, common_line_count: int
+) -> DataFrame:
     """Maximal stretches of lines that each occur elsewhere too, if they could hold a run.
 
     Each of ``lines`` has its ``number``, its id as ``name``, and the lines that a run must have to
@@ -71,12 +75,13 @@ def _shared_stretches(docs: DataFrame, min_lines: int, long_line_chars: int) ->
         )
     )
     place = F.xxhash64("doc", "number")
-    seen = lines.groupBy("high", "low").agg((F.min(place) != F.max(place)).alias("twice"))
-    ids = ordered_names(seen.where("twice").drop("twice"))
+    seen = lines.groupBy("high", "low").agg(F.count_distinct(place).alias("places"))
+    ids = ordered_names(seen.where("places > 1"))
 
     gaps_before = F.col("number") - F.dense_rank().over(Window.partitionBy("doc").orderBy("number"))
     return save(
         lines.join(ids, ["high", "low"])
+        .withColumn("needed", F.expr(f"if(places >= {common_line_count}, 1, needed)"))
         .withColumn("gaps_before", gaps_before)
         .groupBy("doc", "gaps_before")
         .agg(F.sort_array(F.collect_set(F.struct("number", "name", "needed"))).alias("lines"))

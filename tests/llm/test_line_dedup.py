@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
@@ -13,9 +14,10 @@ from tests.llm.corpora import ODD_ROWS, bag, documents, results
 pytestmark = pytest.mark.usefixtures("only_in_the_jvm")
 
 
-def by_brute_force(rows, min_lines=2, long_line_chars=200):
+def by_brute_force(rows, min_lines=2, long_line_chars=200, common_line_count=10):
     """Walk the documents in order, and remember every run that counts, of any length."""
     seen, cleaned = set(), []
+    counts = Counter(line.strip(WHITE_SPACE) for _, text in rows for line in text.split("\n"))
     for doc_id, text in sorted(rows):
         lines = []
         for line in text.split("\n"):
@@ -25,7 +27,7 @@ def by_brute_force(rows, min_lines=2, long_line_chars=200):
         keys, removed = [line.strip(WHITE_SPACE) for line in lines], set()
         for at, key in enumerate(keys):
             ends = set(range(at + min_lines, len(keys) + 1))
-            if len(key) >= long_line_chars:
+            if len(key) >= long_line_chars or counts[key] >= common_line_count:
                 ends.add(at + 1)
             for end in ends:
                 run = tuple(keys[at:end])
@@ -57,8 +59,10 @@ def test_random_lines_match_brute_force(spark, without_broadcasts):
     lines = ["a", "b", " a\r", "c", "d", "e", "f", "g", "", " ", "long enough"]
     rows = [(n, "\n".join(draw.choices(lines, k=draw.randint(1, 9)))) for n in range(150)]
     docs = documents(spark, [(*row, None) for row in rows])
-    cleaned = remove_repeated_lines(docs, min_lines=3, long_line_chars=11)
-    assert results(cleaned, "doc_id", "text", "n_removed_lines") == by_brute_force(rows, 3, 11)
+    # No line counts as common here, or all would go one by one and no longer run would be tested.
+    cleaned = remove_repeated_lines(docs, min_lines=3, long_line_chars=11, common_line_count=10_000)
+    expected = by_brute_force(rows, 3, 11, 10_000)
+    assert results(cleaned, "doc_id", "text", "n_removed_lines") == expected
 
 
 def test_sample_documents_match_brute_force(spark, data_dir):
@@ -95,5 +99,14 @@ def test_a_run_that_ends_in_a_long_and_a_short_line_goes_whole(spark):
     )
 
 
+def test_a_common_line_is_a_run_by_itself_and_repeated_rows_count_once(spark):
+    common = [(n, f"own {n}\nmenu") for n in range(10)]
+    rare = [(n, f"own {n}\nthanks") for n in range(10, 19)] * 2
+    cleaned = remove_repeated_lines(documents(spark, [(*row, None) for row in common + rare]))
+    assert results(cleaned, "doc_id", "text") == bag(
+        common[:1] + [(n, f"own {n}") for n in range(1, 10)] + rare
+    )
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
