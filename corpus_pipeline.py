@@ -56,6 +56,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A repeat keeps its id, and the document in which a source reaches its share is cut there. Null
     and empty texts are never taken. Null sources form one source, and every repeated row counts.
+    Rows come in training order, which interleaves the sources.
     """
     return _as_documents(mix_sources(_wrapped(docs), SOURCE_WEIGHTS).documents())
 
@@ -82,8 +83,9 @@ def run(spark: SparkSession, sf_dir: str, output_dir: OutputDir = None) -> DataF
     """Apply the ``STAGES`` to the folder's ``documents``, saving each result as Parquet.
 
     Given an ``output_dir``, the results stay there, and a run that was stopped can be resumed.
+    The rows returned are in training order, and so are their files when read in order of name.
     """
-    return run_stages(spark, sf_dir, STAGES, output_dir)
+    return run_stages(spark, sf_dir, STAGES, output_dir, ordered=("source_mixing", "sentencepiece"))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:

@@ -51,6 +51,7 @@ class Mix:
     def documents(self) -> DataFrame:
         """The input's rows, each as often as it is taken, with the ``first_slot`` that uses it.
 
+        Rows come in training order: by that slot, and within it as in their source's stream.
         The one document per source in which the target is reached is cut after that word.
         """
         takes = self.pieces.groupBy("doc", "start", "size", "epoch").agg(
@@ -58,6 +59,7 @@ class Mix:
         )
         text, taken = F.col("text"), F.col("taken")
         rows = one_row_per_document(self.docs, document_key("source"), text=text).join(takes, "doc")
+        rows = rows.orderBy("first_slot", "epoch", "start")
         cut = F.when(taken < F.col("size"), first_words(text, taken)).otherwise(text)
         return hand_back(rows, self.docs, text=cut, first_slot=F.col("first_slot"))
 

@@ -2,9 +2,10 @@
 
 import hashlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockloom.llm.corpus import freeing_shuffles, read_table, table_path
 from stockloom.runtime import OutputDir, output_folder
@@ -19,6 +20,8 @@ def run_stages(
     folder: str,
     stages: Sequence[tuple[str, Stage]],
     output_dir: OutputDir = None,
+    *,
+    ordered: Collection[str] = (),
 ) -> DataFrame:
     """Apply named stages in turn to the folder's ``documents``, and return the last result.
 
@@ -27,6 +30,7 @@ def run_stages(
     second run goes on after the last stage that was finished, while a changed input or chain starts
     afresh. A stage whose code or settings have changed needs a new name, or a new ``output_dir``.
 
+    The results of the stages named in ``ordered`` are passed on in the order they were written in.
     Without ``output_dir``, the results last until the Spark application ends.
     """
     output = output_folder(spark, output_dir)
@@ -42,9 +46,17 @@ def run_stages(
                 staged.move_to(result)
         docs = spark.read.parquet(result.path)
         log.info("Stage %s: %d rows in %s", name, docs.count(), result)
+        if name in ordered:
+            docs = _in_written_order(docs)
     return docs
 
 
+def _in_written_order(table: DataFrame) -> DataFrame:
+    """Spark reads the largest files first, but numbers them in the order of the rows it writes."""
+    file = table.metadataColumn("_metadata")
+    return table.orderBy(F.length(file["file_name"]), file["file_name"], file["row_index"])
+
+
 def _files_summary(spark: SparkSession, path: str) -> str:
     """A text that changes with the path, size or time of any file of a table. None is opened."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)

@@ -4,7 +4,8 @@ import pytest
 
 import corpus_pipeline
 from stockloom.llm.corpus import save
-from stockloom.llm.queries import usual_piece_model
+from stockloom.llm.mixing import mix_sources
+from stockloom.llm.queries import SOURCE_WEIGHTS, usual_piece_model
 from stockloom.llm.tokenization import decode
 from stockloom.runtime import local_table
 from tests.llm.corpora import ODD_ROWS, documents, prose, results
@@ -18,6 +19,15 @@ def run_on(spark, folder, texts):
     return decode(corpus_pipeline.run(spark, str(folder)), usual_piece_model()).collect()
 
 
+def planned_takes(spark, texts):
+    """The words that the mix plans for each ``doc_id`` and epoch, in training order."""
+    docs = documents(spark, [(n, text, "ab"[n % 2]) for n, text in texts.items()])
+    takes = Counter()
+    for piece in mix_sources(docs, SOURCE_WEIGHTS).pieces.orderBy("slot", "position").collect():
+        takes[piece.doc.doc_id, piece.epoch] += piece.n_words
+    return takes
+
+
 def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     quoted = f"{prose(100, 10)}\n{prose(101, 10)}"
     clean = {n: prose(n, 200) for n in range(20)}
@@ -31,6 +41,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
         clean[row.doc_id].startswith(row.text) and row.n_chars == len(row.text) for row in rows
     )
     assert sum(row.text != clean[row.doc_id] for row in rows) <= 2
+    assert [row.doc_id for row in rows] == [n for n, _ in planned_takes(spark, clean)]
 
     words, total = Counter(), sum(len(text.split()) for text in clean.values())
     for row in rows:

@@ -50,3 +50,13 @@ def test_results_of_another_chain_or_input_are_not_reused(chain):
     assert (chain.run("axc"), chain.called) == (["1axc"], ["x", "c"])
     chain.add_document("2")
     assert (chain.run("axc"), chain.called) == (["1axc", "2axc"], ["a", "x", "c"])
+
+
+def test_ordered_stages_keep_their_order_through_files_of_unequal_size(spark, tmp_path):
+    def growing_files(spark, docs, folder):
+        return spark.range(0, 4000, 1, 4).where("id % 1000 < 10 + 300 * (id div 1000)")
+
+    spark.range(1).write.parquet(f"{tmp_path}/documents.parquet")
+    stages = [("make", growing_files), ("copy", lambda spark, docs, folder: docs)]
+    result = run_stages(spark, str(tmp_path), stages, ordered=("make", "copy"))
+    assert result.collect() == growing_files(spark, None, None).collect()
