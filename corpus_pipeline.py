@@ -54,7 +54,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share of the words.
 
-    A repeat keeps its id, and the document in which a source reaches its share is cut there. Null
+    A repeat keeps its id. Texts stay whole, so each share is met to the nearest document. Null
     and empty texts are never taken. Null sources form one source, and every repeated row counts.
     Rows come in training order, which interleaves the sources.
     """

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.llm.corpus import document_key, hand_back, one_row_per_document, save
-from stockloom.llm.text import first_words, words
+from stockloom.llm.text import words
 from stockloom.operators.ranking import rank_rows, running_totals
 from stockloom.operators.skew import lookup_join
 from stockloom.runtime import local_table
@@ -52,16 +52,16 @@ class Mix:
         """The input's rows, each as often as it is taken, with the ``first_slot`` that uses it.
 
         Rows come in training order: by that slot, and within it as in their source's stream.
-        The one document per source in which the target is reached is cut after that word.
+        Texts are whole. The document in which a source reaches its target is taken that last time
+        if at least half of it fits, so the source misses the target by at most half of that text.
         """
         takes = self.pieces.groupBy("doc", "start", "size", "epoch").agg(
             F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot")
         )
-        text, taken = F.col("text"), F.col("taken")
-        rows = one_row_per_document(self.docs, document_key("source"), text=text).join(takes, "doc")
+        takes = takes.where("2 * taken >= size")
+        rows = one_row_per_document(self.docs, document_key("source")).join(takes, "doc")
         rows = rows.orderBy("first_slot", "epoch", "start")
-        cut = F.when(taken < F.col("size"), first_words(text, taken)).otherwise(text)
-        return hand_back(rows, self.docs, text=cut, first_slot=F.col("first_slot"))
+        return hand_back(rows, self.docs, first_slot=F.col("first_slot"))
 
 
 def mix_sources(

@@ -21,11 +21,6 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
-def first_words(text: Column, count: Column) -> Column:
-    """The text up to the end of its ``count``-th word, white space unchanged."""
-    return F.array_join(F.slice(F.split(text, r"(?<=\S)(?=\s)"), 1, count.cast("int")), "")
-
-
 def numbered_lines(docs: DataFrame, line_break: str, **per_document: Column) -> DataFrame:
     """One row per line of each ``text``, with its ``number`` from 0 and its ``content``."""
     # In two steps, or Spark would compute the document's columns anew for every line.

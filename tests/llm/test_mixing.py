@@ -61,13 +61,22 @@ def test_odd_rows_and_capped_sources(spark, without_broadcasts):
 
     words, planned = Counter(), Counter()
     for doc_id, text in results(mix.documents(), "doc_id", "text").elements():
-        assert any(own == doc_id and (whole or "").startswith(text) for own, whole, _ in rows)
+        assert any(own == doc_id and whole == text for own, whole, _ in rows)
         words[doc_id] += size(text)
     for row in usage:
-        planned[row.doc_id] += row.taken
+        if row.size:
+            planned[row.doc_id] += int(row.taken / row.size + 0.5) * row.size
     assert words == planned
 
 
+def test_the_last_document_is_whole_or_left_out_whichever_is_nearer(spark):
+    rows = [(n, prose(n, 10), "abc"[n % 3]) for n in range(12)]
+    mix = mix_sources(documents(spark, rows), {"a": 21, "b": 35, "c": 64})
+    taken = list(results(mix.documents(), "doc_id", "text", "source").elements())
+    assert set(taken) <= set(rows)
+    assert Counter(source for _, _, source in taken) == {"a": 2, "b": 4, "c": 6}
+
+
 def test_every_stretch_of_the_order_has_the_mix_and_reruns_agree(spark):
     rows = [(n, prose(n, 10 + n % 21), "abcd"[n % 4]) for n in range(420)]
     weights = {"a": 0.6, "b": 0.3, "c": 0.1, "absent": 4}

@@ -37,15 +37,15 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
 
     rows = run_on(spark, tmp_path, given)
     assert {row.doc_id for row in rows if row.source == "a"} == set(range(0, 24, 2))
-    assert all(
-        clean[row.doc_id].startswith(row.text) and row.n_chars == len(row.text) for row in rows
-    )
-    assert sum(row.text != clean[row.doc_id] for row in rows) <= 2
-    assert [row.doc_id for row in rows] == [n for n, _ in planned_takes(spark, clean)]
+    assert all(row.text == clean[row.doc_id] and row.n_chars == len(row.text) for row in rows)
+    takes = planned_takes(spark, clean)
+    assert [row.doc_id for row in rows] == [
+        n for (n, _), taken in takes.items() if taken >= len(clean[n].split()) / 2
+    ]
 
     words, total = Counter(), sum(len(text.split()) for text in clean.values())
-    for row in rows:
-        words[row.source] += len(row.text.split())
+    for (n, _), taken in takes.items():
+        words["ab"[n % 2]] += taken
     assert words == {"a": round(total * 5 / 7), "b": round(total * 2 / 7)}
 
 
