@@ -20,13 +20,13 @@ def read_table(spark: SparkSession, folder: str | PathLike, name: str) -> DataFr
     return spark.read.parquet(table_path(folder, name))
 
 
-def save(rows: DataFrame) -> DataFrame:
+def save(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Finish a step: write its rows to shared storage and let Spark free the step's shuffles.
 
     Later steps start from the table, so a lost executor costs at most the step under way.
     """
     with freeing_shuffles(rows.sparkSession):
-        return materialize_as_table(rows)
+        return materialize_as_table(rows, *partition_by)
 
 
 @contextmanager
