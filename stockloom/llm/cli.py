@@ -28,6 +28,9 @@ JOBS = (
     queries.token_ids,
     queries.converted_archives,
     queries.embedding_neighbours,
+    queries.document_likelihoods,
+    queries.source_divergence,
+    queries.corpus_manifest,
 )
 
 

@@ -3,15 +3,18 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.errors import MissingInputError
 from stockloom.folders import Folder
 from stockloom.llm.corpus import read_table
+from stockloom.llm.divergence import audit_sources
 from stockloom.llm.language import fit_language_identifier, identify_languages
 from stockloom.llm.licenses import scan_licenses
 from stockloom.llm.line_dedup import remove_repeated_lines
+from stockloom.llm.lm_scoring import fit_language_model, score_documents
+from stockloom.llm.manifest import build_manifest
 from stockloom.llm.mixing import mix_sources
 from stockloom.llm.neighbours import nearest_neighbours
 from stockloom.llm.piece_model import PieceModel, load_piece_model
@@ -80,8 +83,7 @@ def converted_archives(spark: SparkSession, folder: str, output_dir: OutputDir =
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that never saw the quarter marked ``held_out``."""
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
-    docs = read_table(spark, folder, "documents").withColumn("held_out", fold.eqNullSafe(2))
+    docs = read_table(spark, folder, "documents").withColumn("held_out", _held_out(folds=4))
     identifier = fit_language_identifier(docs.where(~F.col("held_out")))
     return identify_languages(docs.select("doc_id", "held_out", "text"), identifier).drop("text")
 
@@ -92,9 +94,31 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability, by a model that never saw the seventh ``held_out``."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", _held_out(folds=7))
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    return score_documents(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the 50 terms that mark it."""
+    return audit_sources(read_table(spark, folder, "documents"))
+
+
+def corpus_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's digest, with the proof that it belongs to the root of the whole corpus."""
+    return build_manifest(read_table(spark, folder, "documents")).proofs()
+
+
 def usual_piece_model(tokenizer_dir: str | None = None) -> PieceModel:
     """The vocabulary in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise MissingInputError(f"Set TOKENIZER_DIR to the folder that holds {PIECE_MODEL_FILE}")
     return load_piece_model(Path(folder) / PIECE_MODEL_FILE)
+
+
+def _held_out(folds: int) -> Column:
+    """Whether a document lies in the one of so many folds that a model must not learn from."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2)
