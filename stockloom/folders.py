@@ -82,9 +82,17 @@ class Folder:
             raise
         self._file_system.delete(staged._hadoop_path, True)
 
-    def throwaway(self) -> Folder:
+    def throwaway(self) -> Scratch:
         """Make a new folder inside this one that lasts until the Spark application ends."""
-        made = self / f"stockloom-{uuid.uuid4().hex}"
+        made = Scratch(self.spark, f"{self.path}/stockloom-{uuid.uuid4().hex}", self)
         made.create()
         self._file_system.deleteOnExit(made._hadoop_path)
         return made
+
+
+class Scratch(Folder):
+    """Working data that this application made for itself, and so may remove early."""
+
+    def discard(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)

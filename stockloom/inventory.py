@@ -86,6 +86,9 @@ class Inventory:
             raise MissingInputError(f"{name} was not given as files")
         return tables.table_location(self._folder, name, self.file_format)
 
+    def has_files(self, name: str) -> bool:
+        return self._folder is not None and self.location(name).exists()
+
     def table(self, name: str) -> DataFrame:
         """A raw input table in its declared schema."""
         return self._once(name, partial(self._open, name))
@@ -100,7 +103,7 @@ class Inventory:
         return self
 
     def _open(self, name: str) -> DataFrame:
-        if self._folder is not None and self.location(name).exists():
+        if self.has_files(name):
             return tables.read_table(self.location(name), name, self.file_format)
         if name not in self._may_be_absent:
             raise MissingInputError(f"The required input {name} is missing")

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
 from stockloom.operators import stock
-from stockloom.runtime import OutputDir, gather, materialize_as_table, output_folder
+from stockloom.operators.skew import broadcast_if_small
+from stockloom.runtime import OutputDir, gather, output_folder
 from stockloom.sinks.snapshots import SnapshotStore
+from stockloom.sources.ledger import Reports, kept_reports
 
 
 @job
@@ -34,27 +36,31 @@ def snapshot_backfill(
     """Fill the days that the snapshot store lacks from the stock reports that were kept.
 
     Returns the stored days that came from a report rather than from the input history. After a
-    stop, running it again goes on with the days still missing.
+    stop, running it again goes on with the days still missing, and opens only their reports.
     """
-    inventory = Inventory.of(spark, source)
-    store = SnapshotStore(output_folder(spark, output_dir) / "snapshots")
-    store.import_entries(inventory.entries)
-    fill_missing_days(store, inventory.table("stock_rows"), inventory)
+    inventory, output = Inventory.of(spark, source), output_folder(spark, output_dir)
+    store = SnapshotStore(output / "snapshots")
+    kept, _ = gather(
+        spark,
+        lambda: kept_reports(inventory, output),
+        lambda: store.import_entries(inventory.entries),
+    )
+    fill_missing_days(store, kept, inventory)
     return days_from_reports(store)
 
 
-def fill_missing_days(store: SnapshotStore, raw_rows: DataFrame, inventory: Inventory) -> None:
-    """Save, for each date in ``raw_rows`` that is not stored, the report that landed first.
+def fill_missing_days(store: SnapshotStore, offered: Reports, inventory: Inventory) -> None:
+    """Save, for each date of the ``offered`` reports that is not stored, the one that landed first.
 
     That is the report a run on the day would have seen. It counts whole: a product that it lacks
     gets 0, whatever the day's other reports say.
     """
-    missing = stock.report_landings(raw_rows).where(store.lacks("report_date"))
-    reports = materialize_as_table(stock.first_landed_per_day(missing))
+    missing = offered.landings().where(store.lacks("report_date"))
+    reports = broadcast_if_small(stock.first_landed_per_day(missing))
     if not reports.isEmpty():
-        rows, warehouse = stock.clean_stock_rows(raw_rows), inventory.reference_warehouse
-        ref_stock = stock.reference_stock_by_report(inventory.products, rows, reports, warehouse)
-        store.save_reports(ref_stock)
+        rows = stock.clean_stock_rows(offered.open(reports))
+        products, warehouse = inventory.products, inventory.reference_warehouse
+        store.save_reports(stock.reference_stock_by_report(products, rows, reports, warehouse))
 
 
 def days_from_reports(store: SnapshotStore) -> DataFrame:

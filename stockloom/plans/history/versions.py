@@ -11,10 +11,11 @@ from stockloom.functions.dates import local_time
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
 from stockloom.operators.skew import broadcast_if_small, lookup_join
-from stockloom.operators.stock import first_readings, of_reports
+from stockloom.operators.stock import clean_stock_rows, first_readings, of_reports
 from stockloom.operators.versions import VERSIONS_SCHEMA, merge_reports
 from stockloom.runtime import OutputDir, as_struct, output_folder
 from stockloom.sinks.tables import AppendedTable
+from stockloom.sources.ledger import kept_reports
 
 
 @job
@@ -24,13 +25,14 @@ def stock_change_history(
     """Merge the reports that it lacks into the table of stock versions, and return that table.
 
     Most readings repeat from one full report to the next, so versions with a validity period hold
-    the same facts in a fraction of the rows. Reports need not be kept once they are merged.
+    the same facts in a fraction of the rows. Reports need not be kept once they are merged, and
+    their files are not opened again if they are.
     """
-    inventory = Inventory.of(spark, source)
-    table = StockVersions(output_folder(spark, output_dir) / "stock_versions")
-    offered = inventory.table("stock_rows").select("report_ts").distinct()
+    inventory, output = Inventory.of(spark, source), output_folder(spark, output_dir)
+    table, kept = StockVersions(output / "stock_versions"), kept_reports(inventory, output)
+    offered = kept.landings().select("report_ts")
     new = broadcast_if_small(offered.join(table.reports(), "report_ts", "left_anti"))
-    table.merge(new, first_readings(of_reports(inventory.stock_rows, new)))
+    table.merge(new, first_readings(clean_stock_rows(of_reports(kept.open(new), new))))
     return table.read()
 
 

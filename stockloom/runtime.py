@@ -1,8 +1,10 @@
 """What jobs need from the running Spark application: shared storage and parallel actions."""
 
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from os import PathLike
 
 import pyarrow as pa
@@ -12,11 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockloom.errors import StockloomError
-from stockloom.folders import Folder
+from stockloom.folders import Folder, Scratch
 
 OutputDir = str | PathLike | None
 Schema = StructType | str
 
+_IN_SCOPE: ContextVar[list[Scratch]] = ContextVar("scratch of the current scope")
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -40,15 +44,43 @@ def output_folder(spark: SparkSession, output_dir: OutputDir) -> Folder:
     return shared_folder(spark).throwaway() if output_dir is None else Folder(spark, output_dir)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, on leaving, all working data that was saved within, also by :func:`gather`.
+
+    Without a scope it lasts as long as the application, which for a stream means for ever. Nothing
+    that was materialized inside may be used afterwards. Other threads are not affected.
+    """
+    made: list[Scratch] = []
+    token = _IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _IN_SCOPE.reset(token)
+        for folder in made:
+            folder.discard()
+
+
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new shared folder for working data."""
+    made = shared_folder(spark).throwaway()
+    _IN_SCOPE.get([]).append(made)
+    return made
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where losing an executor cannot lose them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    if (scope := _IN_SCOPE.get(None)) is not None:
+        written = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        scope.append(Scratch(rows.sparkSession, written))
+    return saved
 
 
 def materialize_as_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, whose size Spark knows and which it can prune."""
-    path = (shared_folder(rows.sparkSession).throwaway() / "rows").path
+    path = (scratch_folder(rows.sparkSession) / "rows").path
     rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -67,8 +99,9 @@ def _is_single_machine(spark: SparkSession) -> bool:
 
 def gather(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions side by side, and return their results once all have ended."""
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [done.result() for done in running]
 
 

@@ -4,7 +4,9 @@ Values that people type arrive as text and are cleaned later. ``pos`` is a row's
 source, which decides between repeated keys, since stored row order means nothing.
 """
 
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -20,6 +22,9 @@ from pyspark.sql.types import (
 
 from stockloom.folders import Folder
 from stockloom.operators.columns import conform, require_columns
+from stockloom.runtime import local_table
+
+FILE_OF_ROW = "_metadata.file_path AS file"
 
 _TEXT, _WHOLE, _TIME = StringType(), LongType(), TimestampNTZType()
 
@@ -95,12 +100,40 @@ def read_table(location: Folder, name: str, file_format: str = "parquet") -> Dat
     return as_declared(reader.load(location.path), name)
 
 
-def read_landed(
-    spark: SparkSession, path: str, name: str, file_format: str = "parquet"
-) -> DataFrame:
-    """All the files that :func:`stream_table` would read by now, at once."""
-    options = {"enforceSchema": False, **_READ_OPTIONS[file_format]}
-    return spark.read.load(path, file_format, TABLES[name].schema, **options)
+@dataclass(frozen=True)
+class TableFiles:
+    """The files of the table ``name``, for a job that chooses among them before it opens any.
+
+    ``location`` is a folder, a single file or a pattern. If ``as_streamed``, files are read
+    straight in the declared schema, as by :func:`stream_table`; otherwise as by :func:`read_table`.
+    """
+
+    location: Folder
+    name: str
+    file_format: str = "parquet"
+    as_streamed: bool = False
+
+    def listing(self) -> DataFrame:
+        """Each ``file`` that lies there now, with a ``stamp`` of its size and time."""
+        stamp = "xxhash64(length, modificationTime) AS stamp"
+        files = self.location.spark.read.load(self.location.path, "binaryFile")
+        return files.selectExpr(FILE_OF_ROW, stamp)
+
+    def read(self, chosen: DataFrame) -> DataFrame:
+        """The rows of each ``file`` that is ``chosen``, with that column. No other is listed."""
+        spark, declared = self.location.spark, TABLES[self.name].schema
+        # Spark keeps the names of the files that it reads on the driver in any case.
+        addresses = chosen.select("file").distinct().toArrow()["file"].to_pylist()
+        if not addresses:
+            return local_table(spark, [], StructType([*declared, StructField("file", _TEXT)]))
+        options = dict(_READ_OPTIONS[self.file_format])
+        if self.as_streamed:
+            options |= {"schema": declared, "enforceSchema": False}
+        if "*" not in self.location.path and not self.location.is_file():
+            options["basePath"] = self.location.path
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(address)) for address in addresses]
+        rows = spark.read.load(paths, self.file_format, **options)
+        return as_declared(rows.drop("file").selectExpr("*", FILE_OF_ROW), self.name)
 
 
 def stream_table(

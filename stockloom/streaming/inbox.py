@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from stockloom.folders import Folder
 from stockloom.inventory import Inventory
-from stockloom.sources.tables import read_landed, stream_table
+from stockloom.runtime import scratch_scope
+from stockloom.sources.tables import TableFiles, stream_table
 
 
 @dataclass(frozen=True)
@@ -34,24 +35,29 @@ class Inbox:
         """Pass each new batch of ``columns`` and its number to ``handle``.
 
         After a stop, the last batch may be passed again, so ``handle`` must tolerate a replay.
+        What it materializes is released as soon as it returns.
         """
+
+        def in_own_scope(batch: DataFrame, number: int) -> None:
+            with scratch_scope():
+                handle(batch, number)
+
         path = self._path(inventory, table)
         rows = stream_table(
             inventory.spark, path, table, inventory.file_format, self.files_per_batch
         )
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.select(*columns).writeStream.foreachBatch(handle).trigger(**trigger)
+        writer = rows.selectExpr(*columns).writeStream.foreachBatch(in_own_scope).trigger(**trigger)
         query = writer.start(checkpointLocation=checkpoint.path)
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def landed(self, inventory: Inventory, table: str) -> DataFrame:
-        """Everything that lies in the inbox now, handled or not."""
-        return read_landed(
-            inventory.spark, self._path(inventory, table), table, inventory.file_format
-        )
+    def files(self, inventory: Inventory, table: str) -> TableFiles:
+        """All that lies in the inbox, handled or not."""
+        location = Folder(inventory.spark, self._path(inventory, table))
+        return TableFiles(location, table, inventory.file_format, as_streamed=True)
 
     def _path(self, inventory: Inventory, table: str) -> str:
         return self.path or inventory.location(table).path

@@ -1,8 +1,9 @@
 """Streaming jobs on whole stock reports.
 
-A report must land all at once: within one file, or as a folder that is renamed into the inbox. A
-batch that ``files_per_batch`` ends inside a report is completed from the inbox first, which costs a
-scan of the inbox. The master and the catalogs are opened anew for every batch.
+A report must land all at once: within one file, or as a folder that is renamed into the inbox. Each
+stream keeps a ledger of the reports in every landed file. With it, a batch that ``files_per_batch``
+ends inside a report is completed, and only the files of the reports that count are read in full.
+The master and the catalogs are opened anew for every batch.
 """
 
 from collections.abc import Callable
@@ -11,17 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.folders import Folder
+from stockloom.functions.base import named
 from stockloom.functions.dates import local_time
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
 from stockloom.operators import stock
+from stockloom.operators.skew import broadcast_if_small
 from stockloom.plans.daily.snapshots import days_from_reports, fill_missing_days
-from stockloom.runtime import OutputDir, materialize, materialize_as_table, output_folder
+from stockloom.runtime import OutputDir, materialize, output_folder
 from stockloom.sinks.snapshots import SnapshotStore
 from stockloom.sinks.tables import AppendedTable, VersionedTable
+from stockloom.sources.ledger import ReportLedger, Reports
+from stockloom.sources.tables import FILE_OF_ROW
 from stockloom.streaming.inbox import CATCH_UP, Inbox, checkpoint_of
 
-_COLUMNS = ("report_ts", "landed_ts", "pos", "sku", "warehouse", "available")
 _LEVELS_SCHEMA = "report_ts timestamp_ntz, sku string, ref_stock bigint"
 _ALERTS_SCHEMA = (
     "report_ts timestamp_ntz, sku string, alert string, previous_ref_stock bigint, ref_stock bigint"
@@ -37,15 +41,33 @@ def stream_daily_snapshot(
     A late report fills a day that is missing but never replaces one. As a day is written only once,
     a replayed batch changes nothing.
     """
-    inventory, output = Inventory.of(spark, source), output_folder(spark, output_dir)
-    store = SnapshotStore(output / "snapshots")
-    checkpoint = checkpoint_of(output, "daily_snapshot")
+    store, _ = _save_days(Inventory.of(spark, source), output_folder(spark, output_dir), inbox)
+    return days_from_reports(store)
 
-    def save_new_days(batch: DataFrame, _number: int) -> None:
-        fill_missing_days(store, batch, inventory.reopened())
 
-    _drain_whole_reports(inbox, inventory, checkpoint, save_new_days)
-    return days_from_reports(store)
+@job
+def stream_snapshot_ledger(
+    spark: SparkSession, source: Source, output_dir: OutputDir = None, inbox: Inbox = CATCH_UP
+) -> DataFrame:
+    """Catch up with the daily snapshots, and tell what became of every report that ever landed.
+
+    ``snapshot_ts`` is the report that its day was saved from. The ``outcome`` is ``saved`` for that
+    one, ``overtaken`` for one that was taken before it but landed too late, and else ``skipped``.
+    ``row_count`` includes rows that were delivered twice. Reports need not be kept for this.
+    """
+    store, ledger = _save_days(Inventory.of(spark, source), output_folder(spark, output_dir), inbox)
+    sources = days_from_reports(store).selectExpr("snapshot_date", "report_ts AS snapshot_ts")
+    outcome = """CASE WHEN report_ts = snapshot_ts THEN 'saved'
+                      WHEN report_ts < snapshot_ts THEN 'overtaken'
+                      ELSE 'skipped' END AS outcome"""
+    return (
+        ledger.entries()
+        .where("batch IS NOT NULL")
+        .groupBy("report_ts", *named(snapshot_date="to_date(report_ts)"))
+        .agg(*named(landed_ts="min(landed_ts)", row_count="sum(row_count)"))
+        .join(sources.distinct(), "snapshot_date", "left")
+        .selectExpr("*", outcome)
+    )
 
 
 @job
@@ -60,47 +82,59 @@ def stream_watchlist_alerts(
     alerts = AppendedTable(output / "watchlist_alerts")
     last_levels = VersionedTable(output / "watchlist_levels")
 
-    def raise_alerts(batch: DataFrame, number: int) -> None:
+    def raise_alerts(landed: Reports, number: int) -> None:
         before = last_levels.read(_LEVELS_SCHEMA)
-        reports = materialize_as_table(_advancing_reports(batch, before))
+        reports = broadcast_if_small(_advancing_reports(landed.landings(), before))
         newest = reports.agg(F.max("report_ts")).first()[0]
         if newest is None:
             return
         current = inventory.reopened()
         watched = current.special.select("sku").distinct()
-        rows, warehouse = stock.clean_stock_rows(batch), current.reference_warehouse
+        rows, warehouse = stock.clean_stock_rows(landed.open(reports)), current.reference_warehouse
         levels = materialize(stock.reference_stock_by_report(watched, rows, reports, warehouse))
         # Alerts come first: a replay then finds either this batch's alerts stored, or its reports
         # no longer new.
         alerts.append(_crossings(before.unionByName(levels)), batch=number)
         last_levels.replace(levels.where(F.col("report_ts") == local_time(newest)))
 
-    checkpoint = checkpoint_of(output, "watchlist_alerts")
-    _drain_whole_reports(inbox, inventory, checkpoint, raise_alerts)
+    _drain_whole_reports(inbox, inventory, output, "watchlist_alerts", raise_alerts)
     return alerts.read(_ALERTS_SCHEMA)
 
 
-def _drain_whole_reports(
-    inbox: Inbox, inventory: Inventory, checkpoint: Folder, handle: Callable[[DataFrame, int], None]
-) -> None:
-    """Pass batches of whole reports to ``handle``, which must skip those that it has seen."""
+def _save_days(
+    inventory: Inventory, output: Folder, inbox: Inbox
+) -> tuple[SnapshotStore, ReportLedger]:
+    store = SnapshotStore(output / "snapshots")
 
-    def completed(batch: DataFrame, number: int) -> None:
-        landed = inbox.landed(inventory, "stock_rows").select(*_COLUMNS)
-        begun = batch.selectExpr("report_ts", "true AS begun").distinct()
-        # A report is due if the batch has begun it, or one that landed after it.
-        due = F.expr("max(begun) OVER (ORDER BY landed_ts DESC, report_ts DESC)")
-        landings = stock.report_landings(landed).join(begun, "report_ts", "left")
-        handle(stock.of_reports(landed, landings.withColumn("due", due).where("due")), number)
+    def save_new_days(landed: Reports, _number: int) -> None:
+        fill_missing_days(store, landed, inventory.reopened())
 
-    each_batch = completed if inbox.files_per_batch else handle
-    inbox.drain(inventory, "stock_rows", _COLUMNS, checkpoint, each_batch)
+    return store, _drain_whole_reports(inbox, inventory, output, "daily_snapshot", save_new_days)
 
 
-def _advancing_reports(batch: DataFrame, before: DataFrame) -> DataFrame:
-    """The reports in a batch that are newer than everything that landed before them."""
+def _drain_whole_reports(
+    inbox: Inbox,
+    inventory: Inventory,
+    output: Folder,
+    name: str,
+    handle: Callable[[Reports, int], None],
+) -> ReportLedger:
+    """Pass whole reports to ``handle`` in the order they land. It must skip those it has seen."""
+    checkpoint = checkpoint_of(output, name)
+    # The ledger holds the numbers of this checkpoint's batches, so it starts afresh with it.
+    ledger = ReportLedger(checkpoint / "report_files", inbox.files(inventory, "stock_rows"))
+
+    def hand_over(batch: DataFrame, number: int) -> None:
+        handle(ledger.take(broadcast_if_small(batch.distinct()), number), number)
+
+    inbox.drain(inventory, "stock_rows", [FILE_OF_ROW], checkpoint, hand_over)
+    return ledger
+
+
+def _advancing_reports(landings: DataFrame, before: DataFrame) -> DataFrame:
+    """The reports that are newer than everything that landed before them."""
     newest = "max(report_ts) OVER (ORDER BY landed_ts, report_ts) AS newest"
-    advancing = stock.report_landings(batch).selectExpr("*", newest).where("report_ts = newest")
+    advancing = landings.selectExpr("*", newest).where("report_ts = newest")
     if seen := before.agg(F.max("report_ts")).first()[0]:
         advancing = advancing.where(F.col("report_ts") > local_time(seen))
     return advancing.select("report_ts")
