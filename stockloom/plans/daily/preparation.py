@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockloom.folders import Folder
 from stockloom.functions.base import named
 from stockloom.functions.text import clean_code
 from stockloom.inventory import Inventory, Source
@@ -16,7 +17,8 @@ from stockloom.operators.axes import Axis, axis_per_group
 from stockloom.operators.catalogs import real_line
 from stockloom.operators.master import FLAGS
 from stockloom.operators.skew import broadcast_if_small, lookup_join
-from stockloom.runtime import OutputDir, gather, materialize, output_folder
+from stockloom.plans.outputs import warn_of_each
+from stockloom.runtime import OutputDir, gather, materialize_as_table, output_folder
 from stockloom.sinks.layouts import PREPARED_STOCK
 from stockloom.sinks.reports import Report
 from stockloom.sinks.tables import VersionedTable
@@ -24,6 +26,8 @@ from stockloom.sources.tables import DAILY_INPUTS
 
 log = logging.getLogger(__name__)
 
+_MISSING_WAREHOUSE = "The report of %s has no warehouse %s; its stock is 0"
+
 
 @job
 def stock_readings(spark: SparkSession, source: Source, output_dir: OutputDir = None) -> DataFrame:
@@ -50,19 +54,21 @@ def prepare_stock(spark: SparkSession, source: Source, output_dir: OutputDir = N
     The wide form, with a column per warehouse and quantity, is published. The result lists for each
     row the warehouses that its own report mentions.
     """
-    inventory = Inventory.of(spark, source)
+    inventory, output = Inventory.of(spark, source), output_folder(spark, output_dir)
     reference = inventory.reference_warehouse
-    by_product = materialize(stock.stock_by_product(inventory.readings, reference, ["report_ts"]))
+    by_product = stock.stock_by_product(inventory.readings, reference, ["report_ts"])
+    by_product = materialize_as_table(by_product)
     found = by_product.selectExpr("report_ts", "explode(stock.warehouse) AS warehouse")
     mentioned = broadcast_if_small(axis_per_group(found.distinct(), ["report_ts"], "warehouse"))
+    lacking = mentioned.where(~F.array_contains("axis", reference))
     warehouses, _ = gather(
         spark,
         lambda: Axis.of(mentioned.selectExpr("explode(axis) AS warehouse"), "warehouse"),
-        lambda: _warn_of_reports(mentioned.where(~F.array_contains("axis", reference)), reference),
+        lambda: _warn_of_reports(lacking, reference, output / "reports_without_reference"),
     )
 
     shown = ["report_ts", "sku", "ref_stock"]
-    wide = Report(output_folder(spark, output_dir) / "prepared_stock", PREPARED_STOCK, warehouses)
+    wide = Report(output / "prepared_stock", PREPARED_STOCK, warehouses)
     wide.publish(by_product.select(*shown, stock.every_warehouse(warehouses.array())))
     with_own_axis = lookup_join(by_product, mentioned, ["report_ts"], "sku")
     return with_own_axis.select(*shown, stock.every_warehouse(F.col("axis")))
@@ -92,13 +98,12 @@ def reference_warehouse_by_name(spark: SparkSession, source: Source) -> DataFram
     )
 
 
-def _warn_of_reports(reports: DataFrame, warehouse: str) -> None:
-    for (report_ts,) in reports.select("report_ts").toLocalIterator():
-        warn_of_missing_warehouse(report_ts, warehouse)
+def _warn_of_reports(reports: DataFrame, warehouse: str, table: Folder | None = None) -> None:
+    warn_of_each(reports.select("report_ts", F.lit(warehouse)), _MISSING_WAREHOUSE, table)
 
 
 def warn_of_missing_warehouse(report_ts: datetime, warehouse: str) -> None:
-    log.warning("The report of %s has no warehouse %s; its stock is 0", report_ts, warehouse)
+    log.warning(_MISSING_WAREHOUSE, report_ts, warehouse)
 
 
 @job

@@ -4,14 +4,27 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.errors import OutputsFailedError
+from stockloom.folders import Folder
 from stockloom.runtime import gather
-from stockloom.sinks.tables import Totals
+from stockloom.sinks.tables import Totals, VersionedTable
 
 log = logging.getLogger(__name__)
 
+MAX_WARNINGS = 20
+
+
+def warn_of_each(cases: DataFrame, message: str, table: Folder | None = None) -> None:
+    """Log ``message`` with the values of each row. Many are counted, and listed in ``table``."""
+    first = cases.take(MAX_WARNINGS + 1)
+    for row in first[:MAX_WARNINGS]:
+        log.warning(message, *row)
+    if len(first) > MAX_WARNINGS:
+        listed = cases if table is None else VersionedTable(table).replace(cases)
+        log.warning("There are %d such cases; see %s", listed.count(), table or "the output")
+
 
 class Outputs:
     """Collects the totals and the failures of a run's outputs."""
