@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stockloom.operators.catalogs import with_catalog_entry
 from stockloom.operators.master import FLAGS
@@ -12,6 +13,11 @@ from stockloom.operators.stock import every_warehouse, stock_by_product
 LOOKBACK_DAYS = {"stock_1d": 1, "stock_7d": 7}
 
 
+def lookback_dates(run_date: Column) -> dict[str, Column]:
+    """The snapshot date behind each lookback column. No other day ever stands in for it."""
+    return {name: F.date_sub(run_date, days) for name, days in LOOKBACK_DAYS.items()}
+
+
 def with_stock(products: DataFrame, stock: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add today's stock, given once per code. Codes that are no product drop out."""
     products = products.drop("ref_stock", "stock")

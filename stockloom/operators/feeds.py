@@ -18,12 +18,14 @@ def product_keywords() -> Column:
     return search_keywords("name", "sku", "ean", "ean_14")
 
 
-def search_records(products: DataFrame, lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def search_records(
+    products: DataFrame, lines: DataFrame, scope: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
     """A search record for every product on an active line, listed in a catalog or not."""
     keywords = F.array_join(product_keywords(), " ").alias("keywords")
     leading = ["sku", "name", "ean", "ean_14", "units_per_box", "ref_stock", "line"]
     shown = on_active_lines(products, lines, scope)
-    return shown.select(*scope, *leading, keywords, "price", "unit_kg")
+    return shown.select(*scope, *keep, *leading, keywords, "price", "unit_kg")
 
 
 def with_feed_membership(

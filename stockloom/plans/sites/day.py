@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from stockloom.folders import Folder
 from stockloom.functions.base import named
 from stockloom.inventory import Inventory, Source
-from stockloom.operators import catalogs, consolidation, master, reports, stock
+from stockloom.operators import catalogs, consolidation, master, reports
 from stockloom.operators.axes import axis_per_group
 from stockloom.plans.sites.inputs import SITE, SiteInputs
 from stockloom.plans.sites.state import SiteHistory
@@ -25,39 +26,50 @@ _SITE_DAY = ["site_id", "snapshot_date"]
 
 
 class SiteDay:
-    """Making one opens the workbooks, imports the snapshots and lists the sites that cannot run.
+    """For the running sites, ``today`` has the consolidated products and ``axes`` the warehouses.
 
-    For the others, ``today`` has the consolidated products and ``axes`` each site's own warehouses.
     If the inventory matches the reference warehouse by name, every site does so among its own.
+    Without the entries of a ``previous`` run, products get no earlier stock at all.
     """
 
-    def __init__(self, inventory: Inventory, output: Folder):
+    def __init__(
+        self, inventory: Inventory, output: Folder, inputs: SiteInputs, previous: DataFrame | None
+    ):
         self.spark = inventory.spark
         self.output = output
+        self.inputs = inputs
         self.history = SiteHistory(output)
         self.warehouse = inventory.wanted_warehouse
         self._match_by_name = inventory.match_by_name
-        json_files = inventory.table("site_json_files")
-        self.inputs, previous, _ = gather(
+        self.today, self.axes = gather(
             self.spark,
-            partial(SiteInputs, inventory.table("site_workbooks"), json_files),
-            partial(previous_run_entries, json_files),
-            partial(self.history.import_files, json_files),
-        )
-        self.today, self.axes, _ = gather(
-            self.spark,
-            lambda: materialize(self._consolidated(previous)),
+            lambda: materialize(self._consolidated(inventory, previous)),
             lambda: materialize(self._warehouse_axes()),
-            partial(VersionedTable(output / "skipped_sites").replace, self.inputs.skipped),
         )
 
     @classmethod
-    def of(cls, spark: SparkSession, source: Source, output_dir: OutputDir) -> SiteDay:
-        return cls(Inventory.of(spark, source), output_folder(spark, output_dir))
+    def of(
+        cls, spark: SparkSession, source: Source, output_dir: OutputDir, with_history: bool = True
+    ) -> SiteDay:
+        """Open the newest workbooks, import the snapshots, and list the sites that cannot run."""
+        inventory, output = Inventory.of(spark, source), output_folder(spark, output_dir)
+        books = inventory.table("site_workbooks")
+        if with_history:
+            json_files = inventory.table("site_json_files")
+            inputs, previous, _ = gather(
+                spark,
+                partial(SiteInputs.newest, books, json_files),
+                partial(previous_run_entries, json_files),
+                partial(SiteHistory(output).import_files, json_files),
+            )
+        else:
+            inputs, previous = SiteInputs.newest(books), None
+        list_skipped = partial(VersionedTable(output / "skipped_sites").replace, inputs.skipped)
+        return gather(spark, partial(cls, inventory, output, inputs, previous), list_skipped)[0]
 
     def consolidated_rows(self) -> DataFrame:
         rows = consolidation.consolidated_table(self.today.join(self.axes, SITE), F.col("axis"))
-        return rows.drop("axis")
+        return rows.drop("axis", "master_pos")
 
     def watchlist_rows(self) -> DataFrame:
         special = self.inputs.special.join(self.axes, SITE)
@@ -93,36 +105,31 @@ class SiteDay:
                 log.warning("%d sites have %s; see %s", sites, trouble, table.folder)
         return written
 
-    def _consolidated(self, previous: DataFrame) -> DataFrame:
-        inputs, history = self.inputs, self.history.read()
-        earlier = {"stock_prev_run": previous}
-        for name, days in consolidation.LOOKBACK_DAYS.items():
-            then = inputs.running.selectExpr("site_id", f"run_date - {days} AS snapshot_date")
-            earlier[name] = history.join(then, _SITE_DAY)
-        products = master.products_of(inputs.master, SITE)
+    def _consolidated(self, inventory: Inventory, previous: DataFrame | None) -> DataFrame:
+        inputs, earlier = self.inputs, {}
+        if previous is not None:
+            history, earlier = self.history.read(), {"stock_prev_run": previous}
+            for name, day in consolidation.lookback_dates(F.col("run_date")).items():
+                then = inputs.running.select("site_id", day.alias("snapshot_date"))
+                earlier[name] = history.join(then, _SITE_DAY)
+        products = master.products_of(inputs.master, SITE).withColumn("master_pos", F.col("pos"))
         catalog = catalogs.stack_catalogs(inputs.general, inputs.special)
         entries = catalogs.entries_in_force(catalog, SITE)
-        readings, reference = stock.first_readings(inputs.stock_rows, SITE), self.warehouse
-        if self._match_by_name:
-            matches = self._warehouse_axes().select("site_id", self._first_match())
-            readings, reference = readings.join(matches, SITE), F.col("matched_warehouse")
+        readings, reference = with_reference(inputs.readings, inventory, SITE)
 
         today = consolidation.consolidate(products, entries, readings, earlier, reference, SITE)
         extras = "concat(master_extras, coalesce(catalog_extras, array())) AS extras"
         return today.selectExpr("* EXCEPT (master_extras, catalog_extras)", extras)
 
     def _warehouse_axes(self) -> DataFrame:
-        found = axis_per_group(self.inputs.stock_rows, SITE, "warehouse")
+        found = axis_per_group(self.inputs.readings, SITE, "warehouse")
         axes = self.inputs.running.join(found, SITE, "left")
         return axes.selectExpr("site_id", "coalesce(axis, array()) AS axis")
 
-    def _first_match(self) -> Column:
-        matching = F.filter("axis", lambda name: F.upper(name).contains(self.warehouse.upper()))
-        return F.get(matching, 0).alias("matched_warehouse")
-
     def _warnings(self) -> DataFrame:
         lacking = ~F.array_contains("axis", self.warehouse)
-        sites = self.axes.select("site_id", lacking.alias("lacks_ves"), self._first_match())
+        matched = _first_match(self.warehouse)
+        sites = self.axes.select("site_id", lacking.alias("lacks_ves"), matched)
         at_match = "get(filter(stock, found -> found.warehouse = matched_warehouse), 0).available"
         stocked = (
             self.today.join(sites, SITE)
@@ -133,9 +140,10 @@ class SiteDay:
             *named(lines="sort_array(collect_list(struct(line_order, line))).line")
         )
         stored = axis_per_group(self.history.stored_days(), SITE, "snapshot_date")
-        lookbacks = ", ".join(f"run_date - {days}" for days in consolidation.LOOKBACK_DAYS.values())
+        lookbacks = F.sort_array(F.array(*consolidation.lookback_dates(F.col("run_date")).values()))
         return (
-            self.inputs.running.join(sites, SITE)
+            self.inputs.running.withColumn("lookbacks", lookbacks)
+            .join(sites, SITE)
             .join(lines, SITE)
             .join(stocked, SITE, "left")
             .join(stored, SITE, "left")
@@ -147,9 +155,23 @@ class SiteDay:
                 *named(
                     matched_units="nvl(units, 0)",
                     empty_lines="array_except(lines, nvl(listed, array()))",
-                    missing_snapshots=(
-                        f"array_except(sort_array(array({lookbacks})), nvl(axis, array()))"
-                    ),
+                    missing_snapshots="array_except(lookbacks, nvl(axis, array()))",
                 ),
             )
         )
+
+
+def with_reference(
+    readings: DataFrame, inventory: Inventory, scope: Sequence[str]
+) -> tuple[DataFrame, str | Column]:
+    """The readings and their reference warehouse, which by name is matched in each ``scope``."""
+    if not inventory.match_by_name:
+        return readings, inventory.wanted_warehouse
+    axes = axis_per_group(readings, scope, "warehouse")
+    matches = axes.select(*scope, _first_match(inventory.wanted_warehouse))
+    return readings.join(matches, list(scope)), F.col("matched_warehouse")
+
+
+def _first_match(warehouse: str) -> Column:
+    matching = F.filter("axis", lambda name: F.upper(name).contains(warehouse.upper()))
+    return F.get(matching, 0).alias("matched_warehouse")

@@ -1,6 +1,8 @@
-"""Files for the sites, in the forms that their people and programs work with."""
+"""Files for the sites, in the forms that their people and programs work with.
+
+A site that cannot run, or has nothing to show in a report, keeps its last workbook.
+"""
 
-import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +16,17 @@ from stockloom.operators.axes import axis_per_group
 from stockloom.operators.catalogs import CATALOG_DEFAULTS
 from stockloom.operators.consolidation import LOOKBACK_DAYS
 from stockloom.operators.master import PRODUCT_FIELDS
+from stockloom.plans.outputs import warn_of_each
 from stockloom.plans.sites.day import SiteDay
 from stockloom.plans.sites.inputs import SITE
 from stockloom.plans.sites.state import SiteHistory
 from stockloom.runtime import OutputDir, materialize, output_folder
 from stockloom.sinks import layouts
 from stockloom.sinks.files import publish_files
-from stockloom.sinks.site_sheets import in_site_folder, publish_site_sheets
+from stockloom.sinks.site_files import SiteFiles
+from stockloom.sinks.site_sheets import SiteSheet
 from stockloom.sinks.workbooks import workbook_per_site
 
-log = logging.getLogger(__name__)
-
 # The file names under which a site's staff look for their reports.
 LINE_WORKBOOK_NAME = "reporte_stock_hoy.xlsx"
 WATCHLIST_WORKBOOK_NAME = "reporte_especiales.xlsx"
@@ -38,11 +40,9 @@ def site_line_workbooks(
 ) -> DataFrame:
     """Give every site that can run its line report as one workbook, with a tab for each line."""
     day = SiteDay.of(spark, source, output_dir)
-    sections = reports.line_sections(day.today.where("in_general"), day.inputs.lines, SITE)
-    layout = layouts.LINE_REPORT.naming(day.warehouse)
-    books = materialize(workbook_per_site(reports.rank_sections(sections, SITE), layout))
-    publish_files(in_site_folder(books, LINE_WORKBOOK_NAME), day.output / "site_reports")
-    return books
+    books = materialize(line_workbooks(day))
+    SiteFiles(day.output / "site_reports").publish(lambda: books)
+    return books.drop("file_name")
 
 
 @job
@@ -54,13 +54,7 @@ def site_watchlist_workbooks(
     Returns the rows as read back from the files, numbered by ``place``.
     """
     day = SiteDay.of(spark, source, output_dir)
-    return publish_site_sheets(
-        day.watchlist_rows(),
-        day.axes.withColumnRenamed("axis", "warehouses"),
-        replace(layouts.WATCHLIST_REPORT, hidden=("pos",)),
-        day.output / "site_watchlist_workbooks",
-        WATCHLIST_WORKBOOK_NAME,
-    )
+    return watchlist_sheet(day).publish(day.output / "site_watchlist_workbooks")
 
 
 @job
@@ -73,16 +67,7 @@ def site_trend_workbooks(
     file. Returns the rows as read back from the files.
     """
     day = SiteDay.of(spark, source, output_dir)
-    rows, dates = day.trend_rows(day.history_with_today(), "stock")
-    for (site_id,) in day.axes.select(SITE).subtract(dates.select(SITE)).toLocalIterator():
-        log.warning("No listed code of site %d has any history, so it gets no trend", site_id)
-    return publish_site_sheets(
-        rows,
-        dates.withColumnRenamed("axis", "history"),
-        layouts.TREND_REPORT.naming(day.warehouse),
-        day.output / "site_trend_workbooks",
-        TREND_WORKBOOK_NAME,
-    ).drop("place")
+    return trend_sheet(day).publish(day.output / "site_trend_workbooks").drop("place")
 
 
 @job
@@ -95,21 +80,7 @@ def site_consolidated_workbooks(
     not know. Returns the rows as read back from the files, with those cells in ``extras``.
     """
     day = SiteDay.of(spark, source, output_dir)
-    unknown = axis_per_group(day.inputs.extra_columns(), SITE, "column")
-    columns = day.axes.withColumnRenamed("axis", "warehouses").join(unknown, SITE, "left")
-    columns = columns.withColumn("axis", F.expr("coalesce(axis, array())"))
-    every_extra = """transform(axis, column -> struct(
-        column.header, get(filter(extras, extra -> extra.column = column), 0).cell AS cell
-    )) AS extras"""
-    fields = [*PRODUCT_FIELDS, *CATALOG_DEFAULTS, "ref_stock", "stock_prev_run", *LOOKBACK_DAYS]
-    rows = day.consolidated_rows().join(columns.drop("warehouses"), SITE)
-    written = publish_site_sheets(
-        rows.selectExpr("site_id", *fields, "warehouses", every_extra),
-        columns.selectExpr("site_id", "warehouses", "axis.header AS extras"),
-        layouts.SITE_CONSOLIDATED,
-        day.output / "site_consolidated_workbooks",
-        CONSOLIDATED_WORKBOOK_NAME,
-    )
+    written = consolidated_sheet(day).publish(day.output / "site_consolidated_workbooks")
     filled = F.expr("sort_array(filter(extras, extra -> extra.cell IS NOT NULL))")
     return written.drop("place").fillna("", ["ean", "ean_14"]).withColumn("extras", filled)
 
@@ -134,3 +105,44 @@ def snapshot_json_export(
     path = "concat('site_id=', site_id, '/', file_name) AS path"
     publish_files(files.selectExpr(path, "binary(body) AS payload"), output / "site_snapshot_files")
     return files
+
+
+def line_workbooks(day: SiteDay) -> DataFrame:
+    sections = reports.line_sections(day.today.where("in_general"), day.inputs.lines, SITE)
+    layout = layouts.LINE_REPORT.naming(day.warehouse)
+    books = workbook_per_site(reports.rank_sections(sections, SITE), layout)
+    return books.withColumn("file_name", F.lit(LINE_WORKBOOK_NAME))
+
+
+def watchlist_sheet(day: SiteDay) -> SiteSheet:
+    layout = replace(layouts.WATCHLIST_REPORT, hidden=("pos",))
+    sites = day.axes.withColumnRenamed("axis", "warehouses")
+    return SiteSheet(day.watchlist_rows(), sites, layout, WATCHLIST_WORKBOOK_NAME)
+
+
+def trend_sheet(day: SiteDay) -> SiteSheet:
+    rows, dates = day.trend_rows(day.history_with_today(), "stock")
+    warn_of_each(
+        day.axes.select(SITE).subtract(dates.select(SITE)),
+        "No listed code of site %d has any history, so it gets no trend",
+        day.output / "sites_without_trend",
+    )
+    layout = layouts.TREND_REPORT.naming(day.warehouse)
+    return SiteSheet(rows, dates.withColumnRenamed("axis", "history"), layout, TREND_WORKBOOK_NAME)
+
+
+def consolidated_sheet(day: SiteDay) -> SiteSheet:
+    unknown = axis_per_group(day.inputs.extra_columns(), SITE, "column")
+    columns = day.axes.withColumnRenamed("axis", "warehouses").join(unknown, SITE, "left")
+    columns = columns.withColumn("axis", F.expr("coalesce(axis, array())"))
+    every_extra = """transform(axis, column -> struct(
+        column.header, get(filter(extras, extra -> extra.column = column), 0).cell AS cell
+    )) AS extras"""
+    fields = [*PRODUCT_FIELDS, *CATALOG_DEFAULTS, "ref_stock", "stock_prev_run", *LOOKBACK_DAYS]
+    rows = day.consolidated_rows().join(columns.drop("warehouses"), SITE)
+    return SiteSheet(
+        rows.selectExpr("site_id", *fields, "warehouses", every_extra),
+        columns.selectExpr("site_id", "warehouses", "axis.header AS extras"),
+        layouts.SITE_CONSOLIDATED,
+        CONSOLIDATED_WORKBOOK_NAME,
+    )

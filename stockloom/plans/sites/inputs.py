@@ -1,5 +1,8 @@
 """The inputs of the daily job, as found in the sites' raw files."""
 
+from functools import cached_property
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from stockloom.inventory import Inventory
 from stockloom.operators.catalogs import active_lines_of, clean_catalog
 from stockloom.operators.columns import distinct_labels
 from stockloom.operators.master import clean_master
-from stockloom.operators.stock import clean_stock_rows
+from stockloom.operators.stock import clean_stock_rows, first_readings
 from stockloom.runtime import gather, materialize, materialize_as_table
 from stockloom.sources import state_files, workbooks
 from stockloom.sources.files import fetch, newest_files
@@ -23,35 +26,79 @@ _EXTRAS = """filter(
 )"""
 
 
-class SiteInputs:
-    """Each site's five current workbooks, opened once, and whether the site can run with them.
+class SiteSheets:
+    """Workbooks of many sites, each opened once.
 
-    A sheet holds about a million rows at most, which bounds what any one site adds to a join.
+    A sheet holds about a million rows at most, which bounds what any one file adds to a join.
     """
 
-    def __init__(self, files: DataFrame, json_files: DataFrame):
-        current = newest_files(workbooks.of_kinds(files), ["site_id", "kind"])
-        sheets = workbooks.read_sheets(fetch(files, current))
-        self._sheets = materialize_as_table(
-            sheets.withColumn("extra_columns", workbooks.extra_columns()), "kind"
-        )
-        self.lines = materialize(
-            active_lines_of(workbooks.sheet_table(self._sheets, "lines"), SITE)
+    def __init__(self, files: DataFrame):
+        sheets = workbooks.read_sheets(files).withColumn("extra_columns", workbooks.extra_columns())
+        self.rows = materialize_as_table(sheets, "kind")
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Each site's active lines."""
+        return materialize(active_lines_of(workbooks.sheet_table(self.rows, "lines"), SITE))
+
+    @cached_property
+    def readings(self) -> DataFrame:
+        """The readings of each stock workbook."""
+        rows = clean_stock_rows(workbooks.sheet_table(self.rows, "stock"))
+        return materialize_as_table(first_readings(rows, ["site_id", "file_id"]))
+
+    def faults(self, all_files: DataFrame) -> DataFrame:
+        """Each workbook, and each that a site in ``all_files`` lacks, with its ``fault`` if any."""
+        listing = self.lines.selectExpr("site_id", "true AS has_lines").distinct()
+        lineless = "if(kind = 'lines' AND has_lines IS NULL, 'No active line', NULL)"
+        return (
+            workbooks.file_statuses(self.rows)
+            .unionByName(workbooks.missing_files(all_files), allowMissingColumns=True)
+            .join(listing, SITE, "left")
+            .selectExpr("*", f"kind || ': ' || coalesce(cause, {lineless}) AS fault")
         )
 
-        all_files = files.unionByName(json_files, allowMissingColumns=True)
-        sites = materialize(self._check_sites(all_files))
-        self.running = sites.where("size(causes) = 0").select("site_id", "run_date")
-        self.skipped = sites.where("size(causes) > 0").select("site_id", "causes")
 
-        self.stock_rows, self.master, self.general, self.special = gather(
-            files.sparkSession,
-            lambda: clean_stock_rows(self.table("stock")),
+class SiteInputs:
+    """The tables of one run per site.
+
+    ``runs`` has each site's ``run_date``, the ``file_id`` of its stock workbook, and the
+    ``causes``, if any, for which it cannot run.
+    """
+
+    def __init__(self, sheets: SiteSheets, runs: DataFrame):
+        self._sheets, self.lines = sheets.rows, sheets.lines
+        running = runs.where("size(causes) = 0")
+        self.running = running.select("site_id", "run_date")
+        self.skipped = runs.where("size(causes) > 0").select("site_id", "causes")
+        self.readings = sheets.readings.join(running.select("file_id"), "file_id", "left_semi")
+
+        self.master, self.general, self.special = gather(
+            runs.sparkSession,
             lambda: clean_master(self.table("master", *named(master_extras=_EXTRAS))),
             lambda: clean_catalog(self.table("general", *named(catalog_extras=_EXTRAS))),
             lambda: clean_catalog(self.table("special", *named(catalog_extras=_EXTRAS))),
         )
 
+    @classmethod
+    def newest(cls, files: DataFrame, json_files: DataFrame | None = None) -> Self:
+        """Run every site that has any file on its newest workbook of each kind."""
+        current = newest_files(workbooks.of_kinds(files), ["site_id", "kind"])
+        sheets = SiteSheets(fetch(files, current))
+        if json_files is not None:
+            files = files.unionByName(json_files, allowMissingColumns=True)
+        per_site = named(
+            file_id="max(if(kind = 'stock', file_id, NULL))",
+            run_date="max(if(kind = 'stock', to_date(landed_ts), NULL))",
+            causes="sort_array(collect_list(fault))",
+        )
+        runs, _ = gather(
+            files.sparkSession,
+            lambda: materialize(sheets.faults(files).groupBy(SITE).agg(*per_site)),
+            lambda: sheets.readings,
+        )
+        return cls(sheets, runs)
+
     def table(self, kind: str, *also: Column) -> DataFrame:
         """The raw rows of the running sites' workbooks of one kind."""
         sheets = self._sheets.join(self.running, SITE, "left_semi")
@@ -66,32 +113,12 @@ class SiteInputs:
             .where("column IS NOT NULL")
         )
 
-    def _check_sites(self, all_files: DataFrame) -> DataFrame:
-        """Each site's ``run_date``, and the ``causes``, if any, for which it cannot run."""
-        found = workbooks.file_statuses(self._sheets)
-        lineless = (
-            found.where("kind = 'lines' AND status = 'ok'")
-            .join(self.lines, SITE, "left_anti")
-            .withColumn("cause", F.lit("No active line"))
-        )
-        return (
-            found.unionByName(lineless)
-            .unionByName(workbooks.missing_files(all_files), allowMissingColumns=True)
-            .groupBy("site_id")
-            .agg(
-                *named(
-                    run_date="max(if(kind = 'stock', to_date(landed_ts), NULL))",
-                    causes="sort_array(collect_list(kind || ': ' || cause))",
-                )
-            )
-        )
-
 
 def tables_of_site(inventory: Inventory, site_id: int) -> dict[str, DataFrame]:
     """One site's raw files as the tables of an ``Inventory``, so that any job can run on them."""
     is_own = F.col("site_id") == site_id
     json_files = inventory.table("site_json_files").where(is_own)
-    inputs = SiteInputs(inventory.table("site_workbooks").where(is_own), json_files)
+    inputs = SiteInputs.newest(inventory.table("site_workbooks").where(is_own), json_files)
     if inputs.running.isEmpty():
         skipped = inputs.skipped.first()
         causes = "; ".join(skipped.causes) if skipped else "it has no workbooks"

@@ -75,17 +75,22 @@ class SiteHistory:
             log.warning("Skipped %d of %d snapshot files; the ledger has the causes", skipped, seen)
 
     def save(self, products: DataFrame, run_dates: DataFrame) -> Totals:
-        """Store each site's ``ref_stock`` under its ``run_date``, unless it has that day.
+        """Store each site's ``ref_stock`` under its ``run_date``, unless it has that day."""
+        dated = products.select("site_id", "sku", "ref_stock").join(run_dates, "site_id")
+        return self.save_days(dated)
+
+    def save_days(self, products: DataFrame) -> Totals:
+        """The same for rows that have their ``run_date``, of which a site may have several.
 
         A site without products gets no day, which would keep a later run from saving a real one.
         """
-        days = run_dates.selectExpr("site_id", "run_date AS snapshot_date")
-        new_days = days.join(self.stored_days(), _SITE_DAY, "left_anti")
-        new_days = materialize(new_days.join(products.select("site_id").distinct(), "site_id"))
+        stock = products.select("site_id", "run_date", "sku", "ref_stock")
+        stock = stock.toDF(*_SITE_DAY, "sku", "stock")
+        days = stock.select(_SITE_DAY).distinct()
+        new_days = materialize(days.join(self.stored_days(), _SITE_DAY, "left_anti"))
         if new_days.isEmpty():
             return Totals()
-        stock = products.selectExpr("site_id", "sku", "ref_stock AS stock")
-        added, totals = counted(stock.join(new_days, "site_id"), "stock")
+        added, totals = counted(stock.join(new_days, _SITE_DAY), "stock")
         self.table.append(added, ["snapshot_date"], new_days)
         return totals()
 

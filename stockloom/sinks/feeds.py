@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.folders import Folder
@@ -42,6 +42,11 @@ def as_published(records: DataFrame) -> DataFrame:
     return records.withColumnsRenamed(FEED_FIELDS)
 
 
+def warehouses_as_array() -> Column:
+    """The ``warehouses`` of a record that was read back, in the form that jobs work with."""
+    return F.expr(_WAREHOUSES_AS_ARRAY).alias("warehouses")
+
+
 class Feed:
     """A feed that every run replaces, unless the run has no records."""
 
@@ -71,7 +76,7 @@ class Feed:
         rows = spark.read.json(live.path, public, mode="FAILFAST").select(*public.names)
         records = rows.toDF(*nothing.columns)
         if "warehouses" in records.columns:
-            records = records.withColumn("warehouses", F.expr(_WAREHOUSES_AS_ARRAY))
+            records = records.withColumn("warehouses", warehouses_as_array())
         return records
 
 

@@ -5,6 +5,8 @@ import sys
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -27,16 +29,20 @@ def publish_files(files: DataFrame, folder: Folder) -> None:
 
 
 def write_files(files: DataFrame, staged: Folder) -> None:
-    """Have the executors write each ``payload`` to its relative ``path`` in a staging folder."""
+    """Have the executors write each ``payload`` to its relative ``path`` in a staging folder.
+
+    Consecutive rows of a partition that share their path are the pieces of one file.
+    """
     staged.create()
     uri = staged.uri
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, payload in zip(batch["path"], batch["payload"], strict=True):
-                with new_file(uri, path.as_py()) as stream:
+        rows = (row for each in batches for row in zip(each["path"].to_pylist(), each["payload"]))
+        for path, pieces in groupby(rows, itemgetter(0)):
+            with new_file(uri, path) as stream:
+                for _, payload in pieces:
                     stream.write(payload.as_buffer())
-            yield batch.select(["path"])
+            yield pa.record_batch({"path": [path]})
 
     run_to_end(files.select("path", "payload").mapInArrow(save, "path string"))
 

@@ -10,46 +10,45 @@ from pyspark.sql.types import ArrayType, NumericType, StructField
 
 from stockloom.folders import Folder
 from stockloom.runtime import materialize
-from stockloom.sinks.files import publish_files
 from stockloom.sinks.layouts import Layout
-from stockloom.sinks.tables import VersionedTable
+from stockloom.sinks.site_files import SiteFiles
 from stockloom.sinks.workbooks import workbook_with_own_columns
-from stockloom.sources.files import read_site_files
+from stockloom.sources.files import site_files_in
 from stockloom.sources.workbooks import open_workbooks
 
 
-def publish_site_sheets(
-    rows: DataFrame, sites: DataFrame, layout: Layout, folder: Folder, file_name: str
-) -> DataFrame:
-    """Write a workbook for each of ``sites``, and return the rows read back, with their ``place``.
+class SiteSheet:
+    """A workbook named ``file_name`` for each of ``sites``.
 
     For every array column of ``rows``, ``sites`` has one of the same name that lists the site's
     values, so that a site without rows still gets its headers. A site's rows must fit in a sheet.
     """
-    shown = rows.drop("site_id", *layout.hidden).schema.fields
-    row_no = 1 + F.row_number().over(Window.partitionBy("site_id").orderBy(*layout.order))
-    cells = F.concat(*map(_cells, shown))
-    numbered = materialize(rows.select("site_id", row_no.alias("row_no"), cells.alias("cells")))
-    headers = F.concat(*[_headers(field, layout) for field in shown])
-    sites = materialize(sites.withColumn("headers", headers))
-    books = workbook_with_own_columns(numbered, sites, layout)
-    publish_files(in_site_folder(books, file_name), folder)
-
-    files = read_site_files(rows.sparkSession, VersionedTable(folder).current().path)
-    sheets = open_workbooks(files["site_workbooks"]).join(sites, "site_id")
-    start, columns = F.lit(0), []
-    for field in shown:
-        column, width = _read_back(field, start, layout)
-        start = start + width
-        columns.append(column.alias(field.name))
-    written = sheets.selectExpr("*", "inline(rows)").where("row_no > 1")
-    return written.select("site_id", F.expr("row_no - 1 AS place"), *columns)
-
-
-def in_site_folder(books: DataFrame, file_name: str) -> DataFrame:
-    """Give each site's ``payload`` its ``path``."""
-    path = F.concat(F.lit("site_id="), "site_id", F.lit(f"/{file_name}"))
-    return books.select(path.alias("path"), "payload")
+
+    def __init__(self, rows: DataFrame, sites: DataFrame, layout: Layout, file_name: str):
+        self.rows, self.layout, self.file_name = rows, layout, file_name
+        self.shown = rows.drop("site_id", *layout.hidden).schema.fields
+        headers = F.concat(*[_headers(field, layout) for field in self.shown])
+        self.sites = materialize(sites.withColumn("headers", headers))
+
+    def files(self) -> DataFrame:
+        """Each site's ``file_name`` and ``payload``."""
+        row_no = 1 + F.row_number().over(Window.partitionBy("site_id").orderBy(*self.layout.order))
+        cells = F.concat(*map(_cells, self.shown))
+        numbered = self.rows.select("site_id", row_no.alias("row_no"), cells.alias("cells"))
+        books = workbook_with_own_columns(materialize(numbered), self.sites, self.layout)
+        return books.withColumn("file_name", F.lit(self.file_name))
+
+    def publish(self, folder: Folder) -> DataFrame:
+        """Write the workbooks, and return their rows as read back, numbered by ``place``."""
+        version = SiteFiles(folder).publish(self.files)
+        sheets = open_workbooks(site_files_in(folder.spark, version.path))
+        start, columns = F.lit(0), []
+        for field in self.shown:
+            column, width = _read_back(field, start, self.layout)
+            start = start + width
+            columns.append(column.alias(field.name))
+        rows = sheets.join(self.sites, "site_id").selectExpr("*", "inline(rows)")
+        return rows.where("row_no > 1").select("site_id", F.expr("row_no - 1 AS place"), *columns)
 
 
 def _cells(field: StructField) -> Column:

@@ -12,7 +12,7 @@ from stockloom.operators.dedupe import last_per_key
 from stockloom.runtime import Schema, as_struct, local_table
 
 # What went into a part of a table is noted inside that part, so that both appear together.
-_LEDGER = "_ledger/entries"
+LEDGER = "_ledger/entries"
 
 
 class Totals(NamedTuple):
@@ -77,7 +77,7 @@ class _NumberedParts:
         with self.folder.staging() as staged:
             rows.write.parquet(staged.path, partitionBy=list(partition_by))
             if ledger is not None:
-                ledger.write.parquet((staged / _LEDGER).path)
+                ledger.write.parquet((staged / LEDGER).path)
             staged.move_to(part)
 
     def _read(self, folders: Sequence[Folder], schema: Schema, **options: str) -> DataFrame:
@@ -122,14 +122,36 @@ class VersionedTable(_NumberedParts):
         return self._read(self._current(), schema)
 
     def ledger(self, schema: Schema) -> DataFrame:
-        return self._read([part / _LEDGER for part in self._current()], schema)
+        return self._read([part / LEDGER for part in self._current()], schema)
 
 
-class AppendedTable(_NumberedParts):
-    """A Parquet table that grows by whole batches, partitioned by ``batch``.
+class LedgeredParts(_NumberedParts):
+    """Parts of which either all have a ledger or none. Those are folded, so only a few are read."""
+
+    def ledger(self, schema: Schema) -> DataFrame:
+        return self._read(self._ledgers(), schema)
+
+    def not_in_ledger(self, items: DataFrame, key: str) -> DataFrame | None:
+        """The ``items`` that no earlier part has noted, or ``None`` if there is nothing to add."""
+        if not self.exists():
+            return items
+        new = items.join(self.ledger(items.select(key).schema), key, "left_anti")
+        return None if new.isEmpty() else new
+
+    def _ledgers(self) -> list[Folder]:
+        return [part / LEDGER for part in self._parts_since_fold()]
+
+    def _folded(self, ledger: DataFrame, number: int) -> DataFrame:
+        """What the part with this number has to note."""
+        if number % self.fold_every or not self.exists():
+            return ledger
+        earlier = [folder.path for folder in self._ledgers()]
+        noted = self.folder.spark.read.parquet(*earlier, mergeSchema=True)
+        return noted.unionByName(ledger, allowMissingColumns=True)
 
-    Either every batch has a ledger or none. Ledgers are folded, so only the last few are read.
-    """
+
+class AppendedTable(LedgeredParts):
+    """A Parquet table that grows by whole batches, partitioned by ``batch``."""
 
     label = "batch"
 
@@ -142,31 +164,14 @@ class AppendedTable(_NumberedParts):
     ) -> None:
         """Add a batch. If ``batch`` names one that is there already, this is a replay: skip it."""
         number = self.next_number() if batch is None else batch
-        if self._part(number).exists():
-            return
-        if ledger is not None and number % self.fold_every == 0 and self.exists():
-            earlier = [folder.path for folder in self._ledgers()]
-            noted = self.folder.spark.read.parquet(*earlier, mergeSchema=True)
-            ledger = noted.unionByName(ledger, allowMissingColumns=True)
-        self._add(self._part(number), rows, partition_by, ledger)
+        if not self._part(number).exists():
+            noted = None if ledger is None else self._folded(ledger, number)
+            self._add(self._part(number), rows, partition_by, noted)
 
     def read(self, schema: Schema) -> DataFrame:
         struct = as_struct(schema)
         return self._read([self.folder] if self.exists() else [], struct).select(*struct.names)
 
-    def ledger(self, schema: Schema) -> DataFrame:
-        return self._read(self._ledgers(), schema)
-
-    def _ledgers(self) -> list[Folder]:
-        return [part / _LEDGER for part in self._parts_since_fold()]
-
-    def not_in_ledger(self, items: DataFrame, key: str) -> DataFrame | None:
-        """The ``items`` that no earlier batch has noted, or ``None`` if there is nothing to add."""
-        if not self.exists():
-            return items
-        new = items.join(self.ledger(items.select(key).schema), key, "left_anti")
-        return None if new.isEmpty() else new
-
 
 class KeyedTable(_NumberedParts):
     """A table with one row per key, where an upsert writes only the rows that it changes.

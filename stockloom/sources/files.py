@@ -10,6 +10,7 @@ from stockloom.operators.dedupe import last_per_key
 from stockloom.operators.skew import MAX_BROADCAST_BYTES, broadcast_if_small
 
 _ID_BYTES = 8
+_MAX_SITES_IN_FILTER = 1_000
 
 
 def read_site_files(spark: SparkSession, folder: str | PathLike) -> dict[str, DataFrame]:
@@ -19,26 +20,37 @@ def read_site_files(spark: SparkSession, folder: str | PathLike) -> dict[str, Da
     landed when it was last modified, and counts as a new file once it is modified again. Spark
     does not list files of no bytes, so those count as missing.
     """
-    texts = _files(spark, folder, "*.json").withColumn("body", F.col("payload").cast("string"))
+    texts = site_files_in(spark, str(folder), "*.json")
     return {
-        "site_workbooks": _files(spark, folder, "*.xlsx"),
-        "site_json_files": texts.drop("payload"),
+        "site_workbooks": site_files_in(spark, str(folder), "*.xlsx"),
+        "site_json_files": texts.selectExpr("* EXCEPT (payload)", "string(payload) AS body"),
     }
 
 
-def _files(spark: SparkSession, folder: str | PathLike, pattern: str) -> DataFrame:
+def site_files_in(spark: SparkSession, paths: str | list[str], pattern: str = "*") -> DataFrame:
+    """One row for each file at or below ``paths`` whose name matches ``pattern``."""
     reader = spark.read.format("binaryFile").options(
         pathGlobFilter=pattern, recursiveFileLookup=True
     )
-    return reader.load(str(folder)).selectExpr(
+    return reader.load(paths).selectExpr(
         "xxhash64(path, modificationTime) AS file_id",
-        "coalesce(try_cast(regexp_extract(path, '/site_id=([0-9]+)/') AS bigint), 0) AS site_id",
+        "coalesce(try_cast(regexp_extract(path, '/site_id=(-?[0-9]+)/') AS bigint), 0) AS site_id",
         "substring_index(path, '/', -1) AS file_name",
         "CAST(modificationTime AS timestamp_ntz) AS landed_ts",
         "content AS payload",
     )
 
 
+def of_sites(files: DataFrame, sites: DataFrame) -> DataFrame:
+    """The ``files`` of any of ``sites``. A few become a filter, which prunes a table by site."""
+    ids = sites.select("site_id").distinct()
+    few = [site_id for (site_id,) in ids.take(_MAX_SITES_IN_FILTER + 1)]
+    if len(few) <= _MAX_SITES_IN_FILTER:
+        return files.where(F.col("site_id").isin(few))
+    ids = broadcast_if_small(ids, MAX_BROADCAST_BYTES // _ID_BYTES)
+    return files.join(ids, "site_id", "left_semi")
+
+
 def newest_files(files: DataFrame, by: Sequence[str]) -> DataFrame:
     """Without its content, each group's file with the greatest name; of several, the newest."""
     return last_per_key(files.drop("payload", "body"), by, ["file_name", "landed_ts", "file_id"])

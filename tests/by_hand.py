@@ -35,6 +35,7 @@ FIELD_OF = {header: field for field, headers in FIELDS.items() for header in hea
 STOCK_PLACES = {
     "sku": 1, "item_name": 2, "warehouse": 9, "total": 13, "reserved": 16, "available": 18
 }
+FEED_FIELDS = "codigo nombre linea ean ean_14 precio can_kg_um u_por_caja stock_referencial".split()
 
 
 def strip(text):
@@ -322,6 +323,33 @@ class Sites:
                 name = site.products.get(sku, {}).get("name")
                 yield site.id, sku, name, list(zip(axis, stock)), trend
 
+    def site_feed_files(self):
+        for site in self._running():
+            for file_name, records in site.feeds().items():
+                for record in records:
+                    held = record.get("almacenes")
+                    held = held and [(name, *amounts.values()) for name, amounts in held.items()]
+                    fields = map(record.get, (*FEED_FIELDS, "keywords"))
+                    yield site.id, file_name, *fields, held
+
+    def stream_site_runs(self):
+        for site_id, books in self._newest_books().items():
+            own = [book for book in self.of("stock") if book.site_id == site_id]
+            last, days = None, {}
+            for book in sorted(own, key=lambda book: (book.landed_ts, book.name, book.file_id)):
+                site = self._site(site_id, books | {"stock": book})
+                if site and not (last and last.name > book.name):
+                    stock = {sku: site.held(sku)[2] for sku in site.products}
+                    stored = {day: entries for day, entries in site.days.items() if entries}
+                    site.days = days = {site.run_date: stock} | stored | days
+                    last, published = book, site
+            for sku in published.products if last else ():
+                yield (
+                    *(site_id, sku, last.file_id, published.run_date, published.held(sku)[2]),
+                    *(days[published.run_date].get(sku, 0), *published.earlier(sku)[1:]),
+                    books["stock"].name > last.name,
+                )
+
     def _newest_books(self):
         sites = {}
         for book in sorted(self.of(*KINDS), key=lambda book: book.name):
@@ -329,10 +357,13 @@ class Sites:
         return sites
 
     def _running(self):
-        for site_id, books in self._newest_books().items():
-            if [book.status for book in books.values()] == ["ok"] * 5 and books["lines"].lines():
-                files = {name: body for (site, name), body in self.json.items() if site == site_id}
-                yield Site(site_id, files, **books)
+        return filter(None, (self._site(*entry) for entry in self._newest_books().items()))
+
+    def _site(self, site_id, books):
+        if [book.status for book in books.values()] != ["ok"] * 5 or not books["lines"].lines():
+            return None
+        files = {name: body for (site, name), body in self.json.items() if site == site_id}
+        return Site(site_id, files, **books)
 
 
 class Site:
@@ -355,6 +386,32 @@ class Site:
     def held(self, sku, warehouse="VES"):
         return _quantities(self.readings.get((sku, warehouse), {}))
 
+    def feeds(self):
+        """The records of each feed that gets written, under its file name."""
+        records = {sku: self._record(sku, row) for sku, row in self.products.items()}
+        active = [sku for sku in records if records[sku]["linea"] in self.lines]
+        watched = {row["sku"] for row in self.special.coded}
+        members = [sku for sku in active if sku in self.listed]
+        members += [sku for sku in records if sku in watched and sku not in members]
+        search = [records[sku] | {"keywords": _keywords(records[sku])} for sku in active]
+        nested = [records[sku] | {"almacenes": self._per_warehouse(sku)} for sku in members]
+        if any(None in record.values() for record in nested):
+            nested = []
+        both = {"productos_local.json": search, "stock_generales.json": nested}
+        return {file_name: records for file_name, records in both.items() if records}
+
+    def _record(self, sku, row):
+        values = (
+            *(sku, row["name"], strip(row["line"]), barcode(row["ean"]), barcode(row["ean_14"])),
+            *(number(row["price"], 0.0), number(row["unit_kg"], 0.0)),
+            *(self.catalog_numbers(sku)[1], self.held(sku)[2]),
+        )
+        return dict(zip(FEED_FIELDS, values, strict=True))
+
+    def _per_warehouse(self, sku):
+        held = {name: self.held(sku, name) for name in self.warehouses}
+        return {name: {"total": n[0], "disponible": n[2]} for name, n in held.items()}
+
     def catalog_numbers(self, sku):
         return _catalog_numbers(self.entries[sku]) if sku in self.entries else (0, 1)
 
@@ -363,6 +420,11 @@ class Site:
         return [state.get(sku, 0) for state in (self.previous, *lookbacks)]
 
 
+def _keywords(record):
+    codes = {record[field].lower() for field in ("codigo", "ean", "ean_14")}
+    return " ".join(sorted(codes.union(words(record["nombre"])) - {""}))
+
+
 def _quantities(row):
     return [quantity(row.get(name)) for name in ("total", "reserved", "available")]
 
