@@ -90,18 +90,6 @@ def dates_of(series: DataFrame) -> Axis:
     return Axis.of(series.selectExpr("inline(series)"), "snapshot_date")
 
 
-def endpoints_of(history: DataFrame, span: int = TREND_DATES) -> DataFrame:
-    """Each code's ``latest`` and ``base`` alone, without building its series."""
-    dates = history.select("snapshot_date").distinct().orderBy(F.desc("snapshot_date"))
-    newest = dict(enumerate((day for (day,) in dates.take(span)), 1))
-
-    def stock_on(place: int) -> Column:
-        found = F.max(F.when(F.col("snapshot_date") == F.lit(newest.get(place)), F.col("stock")))
-        return F.zeroifnull(found) if place in newest else found
-
-    return history.groupBy("sku").agg(stock_on(1).alias("latest"), stock_on(span).alias("base"))
-
-
 def with_trend_endpoints(series: DataFrame, dates: Column, span: int = TREND_DATES) -> DataFrame:
     """Add the gapless ``history`` and the two values that a trend compares.
 
@@ -116,6 +104,18 @@ def with_trend_endpoints(series: DataFrame, dates: Column, span: int = TREND_DAT
     )
 
 
+def with_last_known(compared: DataFrame, span: int = TREND_DATES) -> DataFrame:
+    """Add to the endpoints their dates, and each code's last real value on or before those.
+
+    ``known_latest`` and ``known_base`` are structs of date and stock, or null if there is none.
+    """
+    for end, place in {"latest": -1, "base": -span}.items():
+        day = F.expr(f"try_element_at(history, {place}).snapshot_date")
+        known = f"try_element_at(filter(series, point -> point.snapshot_date <= {end}_date), -1)"
+        compared = compared.withColumn(f"{end}_date", day).withColumn(f"known_{end}", F.expr(known))
+    return compared
+
+
 def trend_of_endpoints(labels: TrendLabels = TREND_LABELS) -> Column:
     """The trend that the endpoints ``latest`` and ``base`` amount to."""
     return trend_label(F.col("latest"), F.col("base"), labels)

@@ -10,7 +10,7 @@ from stockloom.functions.base import named
 from stockloom.functions.dates import week_start
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
-from stockloom.operators.consolidation import LOOKBACK_DAYS
+from stockloom.operators.consolidation import LOOKBACK_DAYS, lookback_dates
 from stockloom.operators.history import CODE_BY_DATE
 
 EXAMPLE_DAY = date(2024, 3, 15)
@@ -54,6 +54,37 @@ def snapshot_calendar(spark: SparkSession, source: Source) -> DataFrame:
     return every_day.selectExpr("*", *lookbacks)
 
 
+@job
+def lookback_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """Show, for every day with a report, how well the history backs each of its lookback columns.
+
+    ``products`` have a point on the ``snapshot_date`` that the column is taken from; all others
+    show 0. ``nearest_date`` is the last day up to then that has a point of any product, and tells
+    how stale a stand-in would be.
+    """
+    inventory = Inventory.of(spark, source)
+    points = inventory.points.join(inventory.products.select("sku"), "sku", "left_semi")
+    stored = points.groupBy("snapshot_date").agg(*named(products="count(1)"))
+    columns = [
+        F.struct(F.lit(name).alias("lookback"), day.alias("snapshot_date"))
+        for name, day in lookback_dates(F.col("run_date")).items()
+    ]
+    run_dates = inventory.reports.selectExpr("report_date AS run_date").distinct()
+    # With a few rows per day left, a window over all of them is small.
+    nearest = "max(if(products > 0, snapshot_date, NULL)) OVER (ORDER BY snapshot_date)"
+    return (
+        run_dates.select("run_date", F.inline(F.array(*columns)))
+        .join(stored, "snapshot_date", "full")
+        .select(
+            "run_date",
+            "lookback",
+            "snapshot_date",
+            *named(nearest_date=nearest, products="nvl(products, 0)"),
+        )
+        .where("run_date IS NOT NULL")
+    )
+
+
 @job
 def stock_as_of_every_day(spark: SparkSession, source: Source) -> DataFrame:
     """Give each code a gapless daily series, carrying its last known stock over missing days."""

@@ -4,14 +4,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.base import named
+from stockloom.functions.trend import trend_label
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
 from stockloom.operators.axes import fill_along
 from stockloom.operators.catalogs import on_active_lines
-from stockloom.operators.reports import TREND_DATES, dates_of, stock_series
+from stockloom.operators.reports import (
+    TREND_DATES,
+    dates_of,
+    stock_series,
+    trend_of_endpoints,
+    with_last_known,
+    with_trend_endpoints,
+)
+from stockloom.plans.daily.reports import trend_series
 from stockloom.runtime import materialize
 
 
+@job
+def trend_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """List the published trends that rest on a missing entry, and what the known stock says.
+
+    The report counts a gap as no stock, so a code that skipped one of the two dates seems to rise
+    or fall. ``known_trend`` compares its last real values on or before those dates instead, and is
+    null for a code that is newer than the first. It is ``misleading`` if the two trends differ.
+    """
+    series, dates = trend_series(Inventory.of(spark, source))
+    compared = with_last_known(with_trend_endpoints(series, dates.array()))
+    no_gap = "known_latest.snapshot_date = latest_date AND known_base.snapshot_date <=> base_date"
+    known_trend = trend_label(F.col("known_latest.stock"), F.col("known_base.stock"))
+    return (
+        compared.where(f"base IS NOT NULL AND NOT ({no_gap})")
+        .select(
+            "sku",
+            "base_date",
+            "latest_date",
+            trend_of_endpoints().alias("trend"),
+            *named(known_base="known_base.stock", known_latest="known_latest.stock"),
+            F.when(F.isnotnull("known_base"), known_trend).alias("known_trend"),
+        )
+        .selectExpr("*", "NOT trend <=> known_trend AS misleading")
+    )
+
+
 @job
 def trend_history_by_line(
     spark: SparkSession, source: Source, span: int = TREND_DATES

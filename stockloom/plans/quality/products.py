@@ -15,6 +15,7 @@ from stockloom.operators import feeds
 from stockloom.operators.catalogs import in_force, with_catalog_entry
 from stockloom.operators.master import FLAGS, PRODUCT_FIELDS
 from stockloom.operators.skew import with_group_totals
+from stockloom.operators.spellings import stray_spellings, value_counts
 
 
 @job
@@ -131,3 +132,18 @@ def flagged_products_in_stock(spark: SparkSession, source: Source) -> DataFrame:
         )
         .where("listed OR total_units > 0")
     )
+
+
+@job
+def spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
+    """List codes, lines and warehouses that are a more usual one in another spelling.
+
+    Text is compared exactly, so a miscased line drops out of its section, a warehouse gets a second
+    column, and a code that a spreadsheet has stripped of its leading zeros matches no product.
+    Codes are counted in the products and both catalogs, lines in the products, and warehouses in
+    the readings of all reports.
+    """
+    inventory = Inventory.of(spark, source)
+    codes = inventory.products.select("sku").union(inventory.catalog.select("sku"))
+    counts = value_counts(sku=codes, line=inventory.products, warehouse=inventory.readings)
+    return stray_spellings(counts)

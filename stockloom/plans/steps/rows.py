@@ -1,7 +1,6 @@
 """Steps that clean, filter and deduplicate the rows of one input."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +8,11 @@ from pyspark.sql import functions as F
 from stockloom.functions.base import named
 from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
+from stockloom.operators import consolidation
 from stockloom.operators.catalogs import CATALOG_DEFAULTS, distinct_lines
-from stockloom.operators.consolidation import LOOKBACK_DAYS
 from stockloom.operators.history import daily_stock
 from stockloom.operators.master import FLAGS, PRODUCT_FIELDS
+from stockloom.operators.spellings import value_counts
 from stockloom.operators.stock import QUANTITIES
 
 
@@ -97,16 +97,14 @@ def snapshot_at(spark: SparkSession, source: Source, day: date | None = None) ->
 @job
 def lookback_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Show the snapshot dates that a run on each report looks back to."""
-    lookbacks = [f"report_date - {days} AS date_{days}d" for days in LOOKBACK_DAYS.values()]
-    return Inventory.of(spark, source).reports.selectExpr("report_ts", *lookbacks)
+    days = consolidation.lookback_dates(F.col("report_date"))
+    lookbacks = [day.alias(name.replace("stock", "date")) for name, day in days.items()]
+    return Inventory.of(spark, source).reports.select("report_ts", *lookbacks)
 
 
 @job
 def distinct_values(spark: SparkSession, source: Source) -> DataFrame:
     """Show the distinct listed codes, product lines and warehouses that the run works with."""
     inventory = Inventory.of(spark, source)
-    tables = {
-        "sku": inventory.catalog, "line": inventory.products, "warehouse": inventory.stock_rows
-    }
-    values = [rows.select(*named(field=f"'{name}'", value=name)) for name, rows in tables.items()]
-    return reduce(DataFrame.union, values).dropna().distinct()
+    tables = {"sku": inventory.catalog, "line": inventory.products}
+    return value_counts(**tables, warehouse=inventory.stock_rows).drop("row_count")

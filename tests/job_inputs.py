@@ -17,16 +17,17 @@ _JOBS_BY_INPUTS = {
     CATALOGS: "catalog_conflicts combine_catalogs",
     (STOCK, SPECIAL): "stream_watchlist_alerts",
     (STOCK, MASTER): """abc_classes approx_stock_quantiles barcode_identity_groups same_day_rerun
-        stock_valuation_rollup stream_daily_snapshot unknown_code_matches""",
+        stock_valuation_rollup stream_daily_snapshot stream_snapshot_ledger unknown_code_matches""",
     (STOCK, MASTER, LINES): "keyword_search",
     (STOCK, MASTER, PREVIOUS): "run_state_carry_over",
-    (STOCK, MASTER, HISTORY): "snapshot_backfill snapshot_reconciliation snapshot_write_once",
+    (STOCK, MASTER, HISTORY): """lookback_coverage snapshot_backfill snapshot_reconciliation
+        snapshot_write_once""",
     (STOCK, MASTER, HISTORY, LINES): "top_movers_per_line",
-    (STOCK, MASTER, HISTORY, GENERAL): "trend_report",
+    (STOCK, MASTER, HISTORY, GENERAL): "trend_gaps trend_report",
     (STOCK, MASTER, HISTORY, SPECIAL): "watchlist_replay",
     (STOCK, MASTER, GENERAL, LINES): "line_report line_workbook_export report_column_widths",
     (STOCK, MASTER, *CATALOGS): """flagged_products_in_stock nested_feed_publish_gate
-        transfer_candidates""",
+        spelling_variants transfer_candidates""",
     (STOCK, MASTER, *CATALOGS, LINES): "nested_feed nested_feed_sync search_feed",
     (STOCK, MASTER, *CATALOGS, HISTORY): "unknown_codes watchlist_report",
     (STOCK, MASTER, *CATALOGS, HISTORY, PREVIOUS): "consolidate_stock",
@@ -38,9 +39,9 @@ _JOBS_BY_INPUTS = {
     (MASTER, *CATALOGS, LINES): "feed_schema_violations",
     (MASTER, BOOKS): "master_upsert",
     (BOOKS,): """catalog_workbook_ingest cross_site_stock input_file_check master_workbook_ingest
-        stock_report_ingest stream_workbook_ingest workbook_scan""",
+        site_feed_files stock_report_ingest stream_workbook_ingest workbook_scan""",
     (JSON,): "previous_stock_import snapshot_json_import",
     (BOOKS, JSON): """site_consolidated_workbooks site_run_from_files site_run_warnings
-        site_trend_workbooks site_watchlist_workbooks""",
+        site_trend_workbooks site_watchlist_workbooks stream_site_runs""",
 }
 INPUTS = {job: tables for tables, jobs in _JOBS_BY_INPUTS.items() for job in jobs.split()}
