@@ -1,10 +1,11 @@
 """Mixing sources to target weights, on a low-discrepancy schedule.
 
-Each source's documents are shuffled into one stream of words, which starts over when it runs out
-and ends at the source's target. The stream is cut into blocks of equal size. The slots of the
-training order take the points of the van der Corput sequence, and the cumulative targets map each
-point to a source, whose n-th slot gets its n-th shuffled block. So every source meets its target to
-the word, and every stretch of the order has the wanted mix to within a few blocks.
+Each source's documents are shuffled into one stream of words, which starts over when it runs out,
+and is cut into blocks of equal size. The slots of the training order take the points of the van der
+Corput sequence, and the cumulative targets map each point to a source, whose n-th slot takes its
+n-th shuffled block. Blocks that get no slot are left out, and a source's last slot has room only
+for the rest of its target. So every source meets its target to the word, and every stretch of the
+order has the wanted mix to within a few blocks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.functions.base import named
 from stockloom.llm.corpus import document_key, hand_back, one_row_per_document, save
 from stockloom.llm.text import words
 from stockloom.operators.ranking import rank_rows, running_totals
@@ -23,6 +25,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 # Points meet the sources' ranges in cells of this many, which makes the lookup an equi-join.
 _CELL_POINTS = 256
+_TAKES = {"taken": "sum(n_words)", "first_slot": "min(slot)"}
 
 
 @dataclass(frozen=True)
@@ -38,15 +41,17 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: its ``size``, its source's size and ``target``, and words ``taken``."""
+        """Per input row: its ``size``, its source's size and ``target``, and the words ``taken``.
+
+        ``first_slot`` is the first that takes any, or null.
+        """
         # Rows without words stay out of the join, as any number of them can share a start.
         row = ["source_no", "start"]
-        taken = self.pieces.groupBy(*row).agg(F.sum("n_words").alias("taken"))
+        taken = self.pieces.groupBy(*row).agg(*named(**_TAKES))
         with_words = self.placed.where("size > 0").join(taken, row, "left")
         rows = with_words.unionByName(self.placed.where("size = 0"), allowMissingColumns=True)
-        return rows.selectExpr(
-            "doc.doc_id", "size", "source_size", "target", "nvl(taken, 0) AS taken", "origin.source"
-        )
+        sizes = ["size", "source_size", "target", "nvl(taken, 0) AS taken"]
+        return rows.selectExpr("doc.doc_id", *sizes, "origin.source", "first_slot")
 
     def documents(self) -> DataFrame:
         """The input's rows, each as often as it is taken, with the ``first_slot`` that uses it.
@@ -55,9 +60,7 @@ class Mix:
         Texts are whole. The document in which a source reaches its target is taken that last time
         if at least half of it fits, so the source misses the target by at most half of that text.
         """
-        takes = self.pieces.groupBy("doc", "start", "size", "epoch").agg(
-            F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot")
-        )
+        takes = self.pieces.groupBy("doc", "start", "size", "epoch").agg(*named(**_TAKES))
         takes = takes.where("2 * taken >= size")
         rows = one_row_per_document(self.docs, document_key("source")).join(takes, "doc")
         rows = rows.orderBy("first_slot", "epoch", "start")
@@ -81,7 +84,8 @@ def mix_sources(
 
     Null sources form one source, the last. Null and empty texts have size 0 and are never taken; a
     long text spans many blocks. Every row counts, also with a null or repeated id, and also if it
-    repeats another. No rows give an empty mix.
+    repeats another. Other columns come back with the documents, whatever their names, but for one
+    named ``first_slot``. No rows give an empty mix.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or budget_share < 0 or min(max_epochs, block_words) < 1:
@@ -101,7 +105,15 @@ def mix_sources(
     order = [F.xxhash64(F.lit(seed), "doc"), "doc"]
     streams = running_totals(shuffled, ["source_no"], order, stop="size")
     placed = save(streams.withColumn("start", F.expr("stop - size")))
-    pieces = _cut(placed, block_words).join(_schedule(sources, block_words, seed), "block")
+    blocks = _shuffled_blocks(placed, block_words, seed)
+    filled = _schedule(sources, block_words).join(blocks, ["source_no", "rank"])
+    pieces = (
+        _cut(placed, block_words)
+        .join(filled, ["source_no", "block"])
+        .where("position < room")
+        .withColumn("n_words", F.expr("least(n_words, room - position)"))
+        .drop("rank", "room")
+    )
     return Mix(docs, placed, pieces)
 
 
@@ -134,15 +146,15 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> D
 
 
 def _with_blocks(sources: DataFrame, block_words: int) -> DataFrame:
-    """Give each source a whole ``quota`` of words and its range of block numbers."""
+    """Give each source a whole ``quota`` of words, and its range of the cumulative blocks."""
     sources = sources.withColumn("quota", F.round("target").cast("long"))
     blocks = f"(quota + {block_words - 1}) div {block_words}"
     ranges = running_totals(sources, [], ["source_no"], end_block=blocks)
     return ranges.withColumn("first_block", F.expr(f"end_block - {blocks}")).drop("whole_end_block")
 
 
-def _schedule(sources: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """The ``block`` that each ``slot`` holds.
+def _schedule(sources: DataFrame, block_words: int) -> DataFrame:
+    """Each ``slot`` with its source, its ``rank`` there, and the words that it has ``room`` for.
 
     The first ``2**bits`` van der Corput points, scaled to integers, hit each number below that
     once. Points beyond the last source leave their slots unused, so slot numbers have gaps.
@@ -159,40 +171,52 @@ def _schedule(sources: DataFrame, block_words: int, seed: int) -> DataFrame:
         points.withColumn("cell", F.expr(f"point div {_CELL_POINTS}"))
         .join(ranges, "cell")
         .where("point >= first_block AND point < end_block")
+        .select("source_no", "slot", "quota")
+    )
+    room = f"least({block_words}, quota - (rank - 1) * {block_words}) AS room"
+    return rank_rows(slots, ["source_no"], ["slot"]).selectExpr("source_no", "rank", "slot", room)
+
+
+def _shuffled_blocks(placed: DataFrame, block_words: int, seed: int) -> DataFrame:
+    """The ``rank`` at which each source offers each ``block`` of its stream.
+
+    Blocks are shuffled anew in each full epoch. Those of a last, partial one keep the order of the
+    shuffled documents, so that only one document is cut where the slots run out.
+    """
+    blocks = (
+        _cut(placed, block_words, "quota", "source_size")
+        .where("position = 0")
         .selectExpr(
             "source_no",
-            "slot",
-            "point",
-            f"(point - first_block) * {block_words} div source_size AS epoch",
+            "epoch",
+            "block",
+            f"(block + 1) * {block_words} <= quota - quota % source_size AS in_full_epoch",
         )
     )
-    # A source's points are also its block numbers. Blocks are shuffled within their epoch.
-    in_turn = rank_rows(slots.select("source_no", "slot"), ["source_no"], ["slot"])
-    dealt = slots.selectExpr("source_no", "epoch", "point AS block")
-    dealt = rank_rows(dealt, ["source_no"], ["epoch", F.xxhash64(F.lit(seed), "block"), "block"])
-    return in_turn.join(dealt, ["source_no", "rank"]).select("slot", "block")
+    draw = F.when(F.col("in_full_epoch"), F.xxhash64(F.lit(seed), "source_no", "block"))
+    ranked = rank_rows(blocks, ["source_no"], ["epoch", draw.asc_nulls_last(), "block"])
+    return ranked.select("source_no", "block", "rank")
 
 
-def _cut(placed: DataFrame, block_words: int) -> DataFrame:
-    """One row for each part of a document that lies in one block of its source's stream."""
+def _cut(placed: DataFrame, block_words: int, *also: str) -> DataFrame:
+    """One row for each part of a document that lies in one block, in every epoch that is begun."""
+    first, last = f"begins div {block_words}", f"(begins + size - 1) div {block_words}"
     return (
-        placed.where("size > 0 AND start < quota")
-        .selectExpr("*", "explode(sequence(0, (quota - start - 1) div source_size)) AS epoch")
+        placed.where("size > 0 AND quota > 0")
+        .selectExpr("*", "explode(sequence(0, (quota - 1) div source_size)) AS epoch")
         .withColumn("begins", F.expr("start + epoch * source_size"))
-        .withColumn("ends", F.expr("least(begins + size, quota)"))
-        .selectExpr(
-            "*", f"explode(sequence(begins div {block_words}, (ends - 1) div {block_words})) AS nth"
-        )
-        .withColumn("enters", F.expr(f"greatest(begins, nth * {block_words})"))
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS block")
+        .withColumn("enters", F.expr(f"greatest(begins, block * {block_words})"))
         .selectExpr(
-            "first_block + nth AS block",
-            f"enters - nth * {block_words} AS position",
+            "block",
+            f"enters - block * {block_words} AS position",
             "doc",
             "source_no",
             "start",
             "size",
             "epoch",
             "enters - begins AS first_word",
-            f"least(ends, (nth + 1) * {block_words}) - enters AS n_words",
+            f"least(begins + size, (block + 1) * {block_words}) - enters AS n_words",
+            *also,
         )
     )

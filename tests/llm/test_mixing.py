@@ -4,6 +4,7 @@ from itertools import cycle
 import pytest
 from pyspark.sql import functions as F
 
+from stockloom.llm import mixing
 from stockloom.llm.mixing import mix_sources
 from stockloom.llm.queries import source_mix
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, results
@@ -99,6 +100,34 @@ def test_every_stretch_of_the_order_has_the_mix_and_reruns_agree(spark):
             assert abs(so_far[number] - share * slots) < 4
 
 
+def van_der_corput(n):
+    return (n % 2 + van_der_corput(n // 2)) / 2 if n else 0
+
+
+@pytest.mark.parametrize("slots", [64, 20])
+def test_the_slots_of_a_van_der_corput_schedule_decide_what_is_taken(spark, monkeypatch, slots):
+    schedule = mixing._schedule
+    monkeypatch.setattr(mixing, "_schedule", lambda *on: schedule(*on).where(f"slot < {slots}"))
+    # Each document is one block. The targets are 305, 150 and 45 words, or 31, 15 and 5 slots.
+    rows = [(n, prose(n, 10), "aabbc"[n % 5]) for n in range(50)]
+    mix = mix_sources(documents(spark, rows), {"a": 61, "b": 30, "c": 9}, block_words=10)
+    left, expected = {"a": 305, "b": 150, "c": 45}, {}
+    for slot in range(slots):
+        source = ("a" * 31 + "b" * 15 + "c" * 5).ljust(64)[int(64 * van_der_corput(slot))]
+        if source in left:
+            expected[slot] = source, min(10, left[source])
+            left[source] -= 10
+
+    pieces = sorted(mix.pieces.select("slot", "doc.doc_id", "n_words").collect())
+    assert [(slot, (rows[n][2], words)) for slot, n, words in pieces] == list(expected.items())
+    for row in mix.usage().collect():
+        own = [slot for slot, n, _ in pieces if n == row.doc_id]
+        assert row.taken == sum(expected[slot][1] for slot in own)
+        assert row.first_slot == min(own, default=None)
+    first_epoch = [n for _, n, _ in pieces if rows[n][2] == "a"][:20]
+    assert len(set(first_epoch)) == len(first_epoch)
+
+
 def test_a_large_source_of_empty_texts_is_not_gathered_in_one_task(spark, as_on_a_cluster):
     rows = [(n, "", "blank") if n % 10 else (n, prose(n, 5), "a") for n in range(3000)]
     usage = mix_sources(documents(spark, rows), (5, 2, 1)).usage()
