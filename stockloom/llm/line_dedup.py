@@ -24,9 +24,10 @@ def remove_repeated_lines(
     """Delete from ``text`` every run of ``min_lines`` or more lines that also starts earlier.
 
     A line is a run by itself if it has ``long_line_chars`` or more characters, or occurs
-    ``common_line_count`` or more times in all: neither repeats by chance. Earlier means in a
-    document with a smaller ``doc_id``, or further up in the same one. Lines are compared without
-    outer white space. Blank lines are not counted: they stay or go with the line above them.
+    ``common_line_count`` or more times in all: neither repeats by chance. So is a document of one
+    line, among the other such documents. Earlier means in a document with a smaller ``doc_id``, or
+    further up in the same one. Lines are compared without outer white space. Blank lines are not
+    counted: they stay or go with the line above them.
 
     Added, in place of columns of the same name: ``n_removed_lines``, and ``removed_runs``, the
     ``first`` and ``last`` line (from 0) of each maximal run that went.
@@ -62,8 +63,10 @@ def _shared_stretches(
     count if it starts there (``needed``).
     """
     content = F.btrim("content", F.lit(WHITE_SPACE))
+    one_line = F.col("text").rlike(r"\A\s*+[^\n]*+\s*+\z")
+    stands_alone = F.col("one_line") | (F.length(content) >= long_line_chars)
     lines = save(
-        numbered_lines(docs, _LINE_BREAK, doc=document_key())
+        numbered_lines(docs, _LINE_BREAK, doc=document_key(), one_line=one_line)
         .where(F.col("content").rlike(r"\S"))
         .select(
             "doc",
@@ -71,7 +74,7 @@ def _shared_stretches(
             # Two hashes, since 64 bits would collide among some billion lines.
             F.xxhash64(content).alias("high"),
             F.xxhash64(F.lit(1), content).alias("low"),
-            F.when(F.length(content) >= long_line_chars, 1).otherwise(min_lines).alias("needed"),
+            F.when(stands_alone, 1).otherwise(min_lines).alias("needed"),
         )
     )
     place = F.xxhash64("doc", "number")

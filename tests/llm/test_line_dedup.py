@@ -27,7 +27,8 @@ def by_brute_force(rows, min_lines=2, long_line_chars=200, common_line_count=10)
         keys, removed = [line.strip(WHITE_SPACE) for line in lines], set()
         for at, key in enumerate(keys):
             ends = set(range(at + min_lines, len(keys) + 1))
-            if len(key) >= long_line_chars or counts[key] >= common_line_count:
+            is_whole = sum(map(bool, keys)) == 1
+            if is_whole or len(key) >= long_line_chars or counts[key] >= common_line_count:
                 ends.add(at + 1)
             for end in ends:
                 run = tuple(keys[at:end])
@@ -108,5 +109,13 @@ def test_a_common_line_is_a_run_by_itself_and_repeated_rows_count_once(spark):
     )
 
 
+def test_a_later_copy_of_a_one_line_document_is_emptied(spark):
+    texts = ["Thanks.", "Thanks.\n\n", "\n Thanks.", "Thanks.\nBye."]
+    docs = documents(spark, [(n, text, None) for n, text in enumerate(texts)])
+    assert results(remove_repeated_lines(docs), "doc_id", "text") == bag(
+        enumerate([texts[0], "", "", texts[3]])
+    )
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
