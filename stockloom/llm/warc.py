@@ -24,6 +24,8 @@ from stockloom.sinks.files import new_file, run_to_end
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Stands in where a record has no valid date, since WARC requires one.
 NO_DATE = "1970-01-01T00:00:00Z"
+# An extension field, which marks the records that stand for damage in a converted file.
+DAMAGE_FIELD = "Conversion-Error"
 
 
 def convert_arc(
@@ -39,7 +41,8 @@ def convert_arc(
     ``read_arc`` (nulls last), then by date, file and offset.
 
     Null and empty files give no records, and other columns are ignored. Ids follow from path and
-    offset, so a file that is listed twice gives the same records twice.
+    offset, so a file that is listed twice gives the same records twice. ``files`` are read twice,
+    so they must be stored ones, and not made on the way under names that could change.
     """
     precedence = F.lit(0) if precedence is None else precedence
     records = _described(read_arc(files).withColumn("precedence", precedence))
@@ -65,7 +68,8 @@ def write_warc(
 
     They appear all at once in the new folder ``warc`` of ``output_dir``. Each record is a gzip
     member of its own. Names and contents follow from the partition, so a retried task writes the
-    same files.
+    same files. Every row is written, also if it repeats, and a long record is never split. Other
+    columns are ignored. No rows give an empty folder.
     """
     spark = records.sparkSession
     fields = F.transform(F.map_entries("headers"), lambda f: F.concat(f.key, F.lit(": "), f.value))
@@ -90,17 +94,24 @@ def list_captures(files: DataFrame) -> DataFrame:
     """List each response, resource and revisit of WARC files, and measure its full payload.
 
     ``payload_bytes`` and ``payload_digest`` (SHA-256 in hex) come from the bytes read. A revisit
-    has those of the record it refers to, with that record's ``original_http_headers``; they are
-    null if the files lack it. ``intact`` tells whether a block has its declared SHA-256.
+    has those of the record it refers to, with that record's ``original_http_headers``. ``intact``
+    tells whether a block has its declared SHA-256.
+
+    Nothing is lost without a sign. A revisit whose original the files lack has null measures and an
+    ``error``. What cannot be read, or could not when it was converted, is a row of the type
+    ``damage`` with its ``error``. A file that is listed twice gives its rows twice, payloads of any
+    length are measured whole, other columns are ignored, and no files give no rows.
     """
     header = F.col("headers").getItem
     block_digest = _labelled_digest(F.concat("http_headers", "payload"))
+    kind = F.when(F.isnotnull("error"), "damage").otherwise(header("warc-type"))
     captures = save(
         read_warc(files)
-        .where(header("warc-type").isin("response", "resource", "revisit"))
+        .withColumn("error", F.coalesce("error", header(DAMAGE_FIELD.lower())))
+        .where(kind.isin("response", "resource", "revisit", "damage"))
         .select(
             header("warc-record-id").alias("record_id"),
-            header("warc-type").alias("record_type"),
+            kind.alias("record_type"),
             header("warc-target-uri").alias("url"),
             header("warc-date").alias("date"),
             header("warc-refers-to").alias("refers_to"),
@@ -108,6 +119,7 @@ def list_captures(files: DataFrame) -> DataFrame:
             F.length("payload").cast("long").alias("payload_bytes"),
             F.sha2("payload", 256).alias("payload_digest"),
             (header("warc-block-digest") == block_digest).alias("intact"),
+            "error",
         )
     )
     is_revisit = F.col("record_type") == "revisit"
@@ -120,7 +132,8 @@ def list_captures(files: DataFrame) -> DataFrame:
         "http_headers AS original_http_headers",
     )
     originals = save(originals.dropDuplicates(["refers_to"]))
-    resolved = revisits.join(originals, "refers_to", "left")
+    orphaned = F.when(F.isnull("payload_digest"), "the original is missing")
+    resolved = revisits.join(originals, "refers_to", "left").withColumn("error", orphaned)
     return stored.unionByName(resolved, allowMissingColumns=True)
 
 
@@ -168,6 +181,7 @@ def _as_warc(records: DataFrame) -> DataFrame:
         "WARC-Refers-To-Date": F.col("original.date"),
         "WARC-Payload-Digest": F.when(is_capture, F.col("digest")),
         "WARC-Block-Digest": _labelled_digest(block),
+        DAMAGE_FIELD: F.col("error"),
         "Content-Type": F.when(kind == "response", "application/http;msgtype=response").otherwise(
             F.coalesce(arc("content_type"), F.lit("text/plain"))
         ),
