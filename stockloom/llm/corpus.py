@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from os import PathLike
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from stockloom.runtime import materialize_as_table
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session, how many callers need that setting, and what it was before.
+_FREEING: dict[SparkSession, tuple[int, str]] = {}
+_FREEING_LOCK = Lock()
 
 
 def table_path(folder: str | PathLike, name: str) -> str:
@@ -31,13 +35,23 @@ def save(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within this, Spark frees the shuffle files of a query as soon as the query ends."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    """Within this, Spark frees the shuffle files of a query as soon as the query ends.
+
+    The setting is the session's, so of several threads only the last to leave puts it back.
+    """
+    with _FREEING_LOCK:
+        users, before = _FREEING.get(spark) or (0, spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        _FREEING[spark] = users + 1, before
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        with _FREEING_LOCK:
+            users, _ = _FREEING.pop(spark)
+            if users > 1:
+                _FREEING[spark] = users - 1, before
+            else:
+                spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def document_key(*also: str) -> Column:

@@ -2,13 +2,13 @@
 
 import hashlib
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.llm.corpus import freeing_shuffles, read_table, table_path
-from stockloom.runtime import OutputDir, output_folder
+from stockloom.runtime import OutputDir, output_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +21,7 @@ def run_stages(
     stages: Sequence[tuple[str, Stage]],
     output_dir: OutputDir = None,
     *,
-    ordered: Collection[str] = (),
+    ordered: str | None = None,
 ) -> DataFrame:
     """Apply named stages in turn to the folder's ``documents``, and return the last result.
 
@@ -30,8 +30,9 @@ def run_stages(
     second run goes on after the last stage that was finished, while a changed input or chain starts
     afresh. A stage whose code or settings have changed needs a new name, or a new ``output_dir``.
 
-    The results of the stages named in ``ordered`` are passed on in the order they were written in.
-    Without ``output_dir``, the results last until the Spark application ends.
+    The rows of the stage named ``ordered`` are passed on with their ``position`` in what it wrote,
+    so that no later stage has to keep or restore that order. A stage's working data is released
+    once its result is there. Without ``output_dir``, results last until the application ends.
     """
     output = output_folder(spark, output_dir)
     docs = read_table(spark, folder, "documents")
@@ -40,21 +41,27 @@ def run_stages(
         lineage.update(f"\n{name}".encode())
         result = output / f"{number}_{name}-{lineage.hexdigest()[:12]}"
         if not result.exists():
-            rows = stage(spark, docs, folder)
-            with output.staging() as staged, freeing_shuffles(spark):
-                rows.write.parquet(staged.path)
+            with scratch_scope(), output.staging() as staged:
+                rows = stage(spark, docs, folder)
+                with freeing_shuffles(spark):
+                    rows.write.parquet(staged.path)
                 staged.move_to(result)
         docs = spark.read.parquet(result.path)
         log.info("Stage %s: %d rows in %s", name, docs.count(), result)
-        if name in ordered:
-            docs = _in_written_order(docs)
+        if name == ordered:
+            docs = _with_position(docs)
     return docs
 
 
-def _in_written_order(table: DataFrame) -> DataFrame:
+def _with_position(table: DataFrame) -> DataFrame:
     """Spark reads the largest files first, but numbers them in the order of the rows it writes."""
     file = table.metadataColumn("_metadata")
-    return table.orderBy(F.length(file["file_name"]), file["file_name"], file["row_index"])
+    task, part = (
+        F.regexp_extract(file["file_name"], r"^part-(\d+)-.*c(\d+)\.", group).cast("int")
+        for group in (1, 2)
+    )
+    position = F.struct(task.alias("task"), part.alias("file"), file["row_index"].alias("row"))
+    return table.withColumn("position", position)
 
 
 def _files_summary(spark: SparkSession, path: str) -> str:

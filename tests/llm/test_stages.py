@@ -1,7 +1,12 @@
+from contextlib import ExitStack
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from stockloom.llm.corpus import freeing_shuffles, save
 from stockloom.llm.stages import run_stages
 from stockloom.runtime import local_table
 
@@ -58,5 +63,28 @@ def test_ordered_stages_keep_their_order_through_files_of_unequal_size(spark, tm
 
     spark.range(1).write.parquet(f"{tmp_path}/documents.parquet")
     stages = [("make", growing_files), ("copy", lambda spark, docs, folder: docs)]
-    result = run_stages(spark, str(tmp_path), stages, ordered=("make", "copy"))
-    assert result.collect() == growing_files(spark, None, None).collect()
+    result = run_stages(spark, str(tmp_path), stages, ordered="make")
+    in_order = result.orderBy("position").drop("position")
+    assert in_order.collect() == growing_files(spark, None, None).collect()
+
+
+def test_a_stage_leaves_no_working_data_behind(chain):
+    steps = []
+
+    def with_a_step(spark, docs, folder):
+        saved = save(docs)
+        steps.extend(Path(urlparse(file).path) for file in saved.inputFiles())
+        return saved
+
+    assert run_stages(chain.spark, str(chain.folder), [("a", with_a_step)]).count() == 1
+    assert steps and not any(map(Path.exists, steps))
+
+
+def test_overlapping_steps_put_the_cleanup_setting_back(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, first = spark.conf.get(setting), ExitStack()
+    first.enter_context(freeing_shuffles(spark))
+    with freeing_shuffles(spark):
+        first.close()
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == before == "false"
