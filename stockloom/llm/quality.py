@@ -16,6 +16,7 @@ from stockloom.operators.skew import lookup_join
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 3
+MIN_WORDS = 50
 
 
 def apply_quality_rules(
@@ -25,7 +26,7 @@ def apply_quality_rules(
     max_documents: int = 5,
     max_host_share: float = 0.01,
     max_removed_share: float = 0.5,
-    min_words: int = 50,
+    min_words: int = MIN_WORDS,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
     """Remove boilerplate lines from ``text``, and add a verdict with the measures behind it.

@@ -1,4 +1,6 @@
 import itertools
+import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -38,6 +40,29 @@ def test_held_out_sample_documents_are_recognised(spark, data_dir):
     assert len(right) > 200 and np.mean(right) >= 0.98
 
 
+def by_brute_force(identifier, text):
+    """The language and score of a text, one n-gram, bit and codeword at a time."""
+    data = b" " + text.encode().lower() + b" "
+    grams = [data[at : at + n] for n in range(1, 5) for at in range(len(data) - n + 1)]
+    counts = Counter(int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 17 for gram in grams)
+    margins = [
+        sum(math.sqrt(n / len(grams)) * float(bit[feature]) for feature, n in counts.items())
+        for bit in identifier.weights.T
+    ]
+    odds = {
+        lang: math.prod((1 + math.exp(-b * m)) ** -t for b, m, t in zip(code, margins, trust))
+        for lang, code, trust in zip(identifier.languages, identifier.codewords, identifier.trust)
+    }
+    return max(odds, key=odds.get), pytest.approx(max(odds.values()) / sum(odds.values()), 1e-4)
+
+
+def test_features_and_decoding_match_brute_force(spark, identifier):
+    texts = [prose(n, 1 + n) for n in range(40)] + ["A", "Ünï cödé 漢字", prose(40, 50_000)]
+    docs = documents(spark, [(n, text, None) for n, text in enumerate(texts)])
+    for row in identify_languages(docs, identifier).collect():
+        assert (row.lang_pred, row.score) == by_brute_force(identifier, row.text)
+
+
 def test_unseen_texts_are_recognised_as_a_whole(spark, identifier):
     rows = [
         (n, prose(n, 30, letters), lang)

@@ -1,5 +1,8 @@
+from collections import Counter, defaultdict
+
 import duckdb
 import pytest
+import regex
 
 from stockloom.llm.quality import MEASURES, apply_quality_rules
 from stockloom.llm.queries import quality_verdicts
@@ -16,6 +19,42 @@ def stated_result(table):
     return stated.columns, bag(stated.fetchall())
 
 
+def by_brute_force(rows):
+    """Per row of id, text and source: the id, the measures, both verdicts and the text left."""
+
+    def key(line):
+        has_letter = regex.search(r"\p{L}", line)
+        return has_letter and "".join(regex.findall(r"[\p{L}\p{M}]", line)).lower()
+
+    holders, hosted = defaultdict(set), defaultdict(set)
+    for _, text, source in rows:
+        for line in filter(None, map(key, (text or "").split("\n"))):
+            holders[source, line].add(text)
+            hosted[source].add(text)
+    for doc_id, given, source in rows:
+        text = given or ""
+        tokens, lines = [word.decode() for word in text.encode().split()], text.split("\n")
+        windows = list(zip(tokens, tokens[1:], tokens[2:]))
+        seen, worded = Counter(windows), [line for line in lines if line.encode().split()]
+        repeated = {at + n for at, own in enumerate(windows) if seen[own] > 1 for n in range(3)}
+        measures = len(tokens), len("".join(tokens)), sum(map(text.count, "#*$%&|<>"))
+        measures += len(worded) - len(set(worded)), len(repeated)
+        failed = len(tokens) < 50 or 2 * len(repeated) > len(tokens)
+        limit = max(5, len(hosted[source]) / 100)
+        left = [line for line in lines if len(holders[source, key(line)]) <= limit]
+        depleted = 2 * (len("".join(lines)) - len("".join(left))) > len(text)
+        yield doc_id, *measures, failed, not (failed or depleted), given and "\n".join(left)
+
+
+def test_sample_and_odd_rows_match_brute_force(spark, data_dir):
+    sample = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    rows = [*map(tuple, sample.select("doc_id", "text", "source").collect()), *ODD_ROWS]
+    judged = apply_quality_rules(documents(spark, rows))
+    found = results(judged, "doc_id", *MEASURES, "base_failed", "kept", "text")
+    assert found == bag(by_brute_force(rows))
+    assert {row[-1] for row in found} != {text for _, text, _ in rows}
+
+
 def test_sample_documents_match_the_sql(spark, data_dir):
     folder = data_dir / "sf0.01"
     columns, expected = stated_result(spark.read.parquet(f"{folder}/documents.parquet"))
