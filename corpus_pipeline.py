@@ -15,31 +15,30 @@ from pyspark.sql import functions as F
 from stockloom.llm.cli import main
 from stockloom.llm.line_dedup import remove_repeated_lines
 from stockloom.llm.mixing import mix_sources
-from stockloom.llm.quality import apply_quality_rules
+from stockloom.llm.quality import MIN_WORDS, apply_quality_rules
 from stockloom.llm.queries import SOURCE_WEIGHTS, usual_piece_model
 from stockloom.llm.simhash import drop_near_duplicates
 from stockloom.llm.stages import run_stages
-from stockloom.llm.text import WORD
+from stockloom.llm.text import words
 from stockloom.llm.tokenization import encode
 from stockloom.runtime import OutputDir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip boilerplate lines. Rejected documents go, and so do all null and empty texts.
+    """Strip boilerplate lines. Rejected documents go, and so do stubs and null and empty texts.
 
     Null sources form one host, and ids play no part. Repeated rows all stay or all go.
     """
-    return _as_documents(apply_quality_rules(_wrapped(docs)).where("kept"))
+    return _as_documents(_without_stubs(apply_quality_rules(_wrapped(docs)).where("kept")))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines. A document goes only if that takes its last word.
+    """Delete later copies of runs of lines. A document goes only if that leaves a stub.
 
     Null and empty texts stay. Null ids count as the earliest, and texts under one id go by their
     hash. Rows equal in id and text are one document, and all get its result.
     """
-    cleaned = remove_repeated_lines(_wrapped(docs))
-    return _as_documents(cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)))
+    return _as_documents(_without_stubs(remove_repeated_lines(_wrapped(docs))))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -83,9 +82,14 @@ def run(spark: SparkSession, sf_dir: str, output_dir: OutputDir = None) -> DataF
     """Apply the ``STAGES`` to the folder's ``documents``, saving each result as Parquet.
 
     Given an ``output_dir``, the results stay there, and a run that was stopped can be resumed.
-    The rows returned are in training order, and so are their files when read in order of name.
+    Sorting the rows by their ``position`` gives the training order.
     """
-    return run_stages(spark, sf_dir, STAGES, output_dir, ordered=("source_mixing", "sentencepiece"))
+    return run_stages(spark, sf_dir, STAGES, output_dir, ordered="source_mixing")
+
+
+def _without_stubs(rows: DataFrame) -> DataFrame:
+    """Drop what has lost lines and is now too short, such as the one edited line of a near copy."""
+    return rows.where((F.col("n_removed_lines") == 0) | (F.size(words(F.col("text"))) >= MIN_WORDS))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
