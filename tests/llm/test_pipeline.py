@@ -16,7 +16,8 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 def run_on(spark, folder, texts):
     rows = [(n, text, "en", "ab"[n % 2], len(text)) for n, text in texts.items()]
     local_table(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
-    return decode(corpus_pipeline.run(spark, str(folder)), usual_piece_model()).collect()
+    encoded = corpus_pipeline.run(spark, str(folder)).orderBy("position")
+    return decode(encoded, usual_piece_model()).collect()
 
 
 def planned_takes(spark, texts):
@@ -32,8 +33,11 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     quoted = f"{prose(100, 10)}\n{prose(101, 10)}"
     clean = {n: prose(n, 200) for n in range(20)}
     clean |= {20: f"{prose(20, 80)}\n{quoted}", 22: prose(22, 80)}
+    clean[18] = "\n".join(prose(200 + line, 20) for line in range(9))
     given = {n: f"Back to top\n{text}" for n, text in clean.items()}
     given |= {22: f"{quoted}\n{clean[22]}", 24: "too short", 26: clean[0].upper()}
+    # A near copy with one line edited, and a text that is long enough only with its boilerplate.
+    given |= {28: clean[18].replace(prose(204, 1), "edited"), 30: f"Back to top\n{prose(30, 48)}"}
 
     rows = run_on(spark, tmp_path, given)
     assert {row.doc_id for row in rows if row.source == "a"} == set(range(0, 24, 2))
