@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.base import named
@@ -27,6 +27,8 @@ from stockloom.llm.recurrent import Network
 from stockloom.llm.splitting import END, in_chunks, split_words
 
 SHARD_TOKENS = 1 << 20
+# Each round multiplies the number of shards used so far by this.
+ROUND_GROWTH = 8
 # The lone first shard has the most to learn, so it takes more and larger steps than the others.
 FIRST_UPDATES, FIRST_RATE = 512, 0.03
 LATER_UPDATES, LATER_RATE = 128, 0.01
@@ -34,9 +36,9 @@ LATER_UPDATES, LATER_RATE = 128, 0.01
 LISTED_TOKENS, LISTED_TOKEN_BYTES = 1 << 18, 32
 
 _UNIT = np.uint16
-_SCORED = (
-    "doc struct<doc_id: long, content: long>, n_tokens long, n_known long, "
-    "log_counts double, log_units double, unlisted array<binary>"
+_ENCODED = (
+    "doc struct<doc_id: long, content: long>, taught boolean, n_tokens long, n_known long, "
+    "log_counts double, log_units double, units binary, unlisted array<binary>"
 )
 
 
@@ -65,40 +67,46 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network, with the ``count`` of every ``token`` it has seen in ``vocabulary``."""
+    """A trained network, with the ``count`` of every ``token`` it has seen in ``vocabulary``.
+
+    The ``corpus`` that it was fitted on stays ``encoded``, so scoring that splits no text again.
+    """
 
     network: Network
     lexicon: Lexicon
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
+    corpus: DataFrame
+    encoded: DataFrame
 
 
 def fit_language_model(
     docs: DataFrame,
     *,
+    learn_from: Column | None = None,
     hidden: int = 16,
     own_units: int = 768,
     endings: int = 256,
     window: int = 16,
     seed: int = 0,
 ) -> LanguageModel:
-    """Count all tokens of every ``text``, and train a network with a state of size ``hidden``.
+    """Count the tokens of all rows, or those that meet ``learn_from``, and train a network on them.
 
-    ``own_units`` words get a unit of their own, and the others share ``endings`` units. Errors are
-    propagated back through ``window`` tokens. The same rows and ``seed`` give the same model.
+    Its state has the size ``hidden``. ``own_units`` words get a unit of their own, and the others
+    share ``endings`` units. Errors are propagated back through ``window`` tokens. The same rows and
+    ``seed`` give the same model.
 
-    A null or empty text is just its end, and long texts are used whole. Every row is counted, but
+    A null or empty ``text`` is just its end, and long ones are used whole. Every row counts, but
     rows equal in ``doc_id`` and ``text`` teach the network once. Ids may be null or repeat, and
     other columns are ignored. Without rows, the model finds all units equally likely.
     """
     if min(hidden, own_units, endings, window) < 1 or own_units + endings >= np.iinfo(_UNIT).max:
         raise ValueError("Sizes must be at least 1, and the units fewer than 65,535 in all")
-    texts = docs.select(
-        F.xxhash64(F.lit(seed), document_key()).alias("draw"), utf8("text").alias("data")
-    )
+    taught = F.lit(True) if learn_from is None else learn_from
     vocabulary = save(
-        texts.select("data")
+        docs.where(taught)
+        .select(utf8("text").alias("data"))
         .mapInArrow(partial(_counted, endings), "token binary, ending int, count long")
         .groupBy("token", "ending")
         .agg(*named(count="sum(count)"))
@@ -111,9 +119,15 @@ def fit_language_model(
 
     lexicon = _lexicon(*_commonest(vocabulary, own_units), own_units, totals.sum(axis=0))
     network = Network.untrained(lexicon.masses, int(lexicon.own_units[0]), hidden, seed)
-    encoded = texts.mapInArrow(partial(_encoded, lexicon), "draw long, units binary")
-    network = _trained(network, encoded, train_tokens // SHARD_TOKENS + 1, window)
-    return LanguageModel(network, lexicon, vocabulary.drop("ending"), train_tokens, distinct_tokens)
+    shards = train_tokens // SHARD_TOKENS + 1
+    dealt = _encoded(docs, lexicon, taught).withColumn("draw", F.xxhash64(F.lit(seed), "doc"))
+    shard = F.expr(f"if(taught, pmod(draw, {shards}), NULL)")
+    # In this order, the early rounds skip most of each file.
+    encoded = save(dealt.withColumn("shard", shard).sortWithinPartitions("shard"))
+    network = _trained(network, encoded, shards, window)
+    return LanguageModel(
+        network, lexicon, vocabulary.drop("ending"), train_tokens, distinct_tokens, docs, encoded
+    )
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -126,12 +140,14 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Every row is returned, whatever its id, and repeated rows get the same result. A null or empty
     text is just its end. The state runs through a text of any length. No rows give none.
     """
-    texts = docs.select(document_key().alias("doc"), utf8("text").alias("data"))
-    scored = texts.mapInArrow(partial(_scored, model.network, model.lexicon), _SCORED)
-    scored = save(scored.withColumn("row", F.monotonically_increasing_id()))
+    encoded = model.encoded
+    if docs is not model.corpus:
+        encoded = save(_encoded(docs, model.lexicon, taught=F.lit(False)))
+    texts = encoded.select("row", "doc", "n_tokens", "n_known", "log_counts", "log_units", "units")
+    scored = texts.mapInArrow(partial(_scored, model.network), texts.drop("units").schema)
     # The tokens that would be hot keys in this join are the listed ones, which never get here.
     unlisted = save(
-        scored.select("row", F.explode("unlisted").alias("token"))
+        encoded.select("row", F.explode("unlisted").alias("token"))
         .join(model.vocabulary.hint("shuffle_hash"), "token")
         .groupBy("row")
         .agg(*named(also_known="count(1)", also_counted="sum(log10(count + 1))"))
@@ -184,14 +200,20 @@ def _lexicon(tokens: pa.Array, counts: np.ndarray, own: int, by_ending: np.ndarr
     return Lexicon(tokens, counts, units[:-endings], units[-endings:], masses[order])
 
 
+def _encoded(docs: DataFrame, lexicon: Lexicon, taught: Column) -> DataFrame:
+    """Each ``row`` as ``units``, with all that the lexicon alone knows of its probability."""
+    texts = docs.select(document_key(), taught, utf8("text")).toDF("doc", "taught", "data")
+    encoded = texts.mapInArrow(partial(_as_units, lexicon), _ENCODED)
+    return encoded.withColumn("row", F.monotonically_increasing_id())
+
+
 def _trained(network: Network, encoded: DataFrame, shards: int, window: int) -> Network:
-    """Train on one shard, then on 7 more, on 56 more and so on, until all were used once."""
-    dealt = encoded.withColumn("shard", F.pmod("draw", F.lit(shards)))
-    octal_digits = F.expr("if(shard = 0, 0, length(conv(shard, 10, 8)))")
-    dealt = save(dealt.withColumn("round", octal_digits), "round")
-    for number in range(len(f"{shards - 1:o}".lstrip("0")) + 1):
-        pace = (LATER_UPDATES, LATER_RATE) if number else (FIRST_UPDATES, FIRST_RATE)
-        network = _averaged(network, dealt.where(F.col("round") == number), window, *pace)
+    """Train on one shard, and then on ever more at a time, until all were used once."""
+    start, stop, pace = 0, 1, (FIRST_UPDATES, FIRST_RATE)
+    while start < shards:
+        texts = encoded.where(F.col("shard").between(start, stop - 1))
+        network = _averaged(network, texts.select("shard", "draw", "units"), window, *pace)
+        start, stop, pace = stop, stop * ROUND_GROWTH, (LATER_UPDATES, LATER_RATE)
     return network
 
 
@@ -202,7 +224,7 @@ def _averaged(
 
     def learn(shard: pa.Table) -> pa.Table:
         in_order = shard.sort_by([("draw", "ascending"), ("units", "ascending")])
-        units = np.frombuffer(b"".join(in_order["units"].to_pylist()), _UNIT)
+        units = _in_a_row(in_order["units"])
         weights = network.trained(units, window, updates, rate).weights
         return pa.table({"tokens": [len(units)], "weights": [weights]})
 
@@ -237,33 +259,39 @@ def _counted(endings: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.record_batch(columns, ["token", "ending", "count"])
 
 
-def _encoded(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in in_chunks(batches, "data"):
-        tokens, codes, lengths = split_words(chunk["data"])
-        texts = np.split(lexicon.look_up(tokens)[0][codes], lengths.cumsum()[:-1])
-        yield pa.record_batch({"draw": chunk["draw"], "units": [text.tobytes() for text in texts]})
+def _as_units(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A token's probability is that of its unit, over the unit's mass, times its count plus one.
 
-
-def _scored(
-    network: Network, lexicon: Lexicon, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each text's figures, but for the counts of its ``unlisted`` tokens.
-
-    A token's probability is that of its unit, over the unit's mass, times its own count plus one.
+    ``log_counts`` still lacks the ``unlisted`` tokens, and ``log_units`` the network's part.
     """
     for chunk in in_chunks(batches, "data"):
         tokens, codes, lengths = words = split_words(chunk["data"])
         units, counts = lexicon.look_up(tokens)
-        logs = network.log_chances(units[codes], lengths) - np.log(lexicon.masses)[units][codes]
-        is_unlisted = (counts == 0)[codes]
+        is_unlisted = (counts == 0).take(codes)
         n_unlisted = words.sum_per_text(is_unlisted.astype(np.int32))
         bounds = np.append(0, n_unlisted.cumsum()).astype(np.int32)
+        texts = np.split(units.take(codes), lengths.cumsum()[:-1])
         figures = {
             "doc": chunk["doc"],
+            "taught": chunk["taught"],
             "n_tokens": lengths.astype(np.int64),
             "n_known": (lengths - n_unlisted).astype(np.int64),
-            "log_counts": words.sum_per_text(np.log10(counts + 1)[codes]),
-            "log_units": words.sum_per_text(logs) / math.log(10),
+            "log_counts": words.sum_per_text(np.log10(counts + 1).take(codes)),
+            "log_units": -words.sum_per_text(np.log10(lexicon.masses)[units].take(codes)),
+            "units": [text.tobytes() for text in texts],
             "unlisted": pa.ListArray.from_arrays(bounds, tokens.take(codes[is_unlisted])),
         }
         yield pa.record_batch(figures)
+
+
+def _scored(network: Network, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in in_chunks(batches, "units"):
+        lengths = chunk["n_tokens"].to_numpy()
+        logs = network.log_chances(_in_a_row(chunk["units"]), lengths)
+        sums = np.add.reduceat(logs, lengths.cumsum() - lengths, dtype=float) / math.log(10)
+        rest = chunk.drop_columns(["log_units", "units"])
+        yield rest.append_column("log_units", pc.add(chunk["log_units"], sums))
+
+
+def _in_a_row(units: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(units.to_pylist()), _UNIT)

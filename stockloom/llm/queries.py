@@ -96,9 +96,10 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log probability, by a model that never saw the seventh ``held_out``."""
-    docs = read_table(spark, folder, "documents").withColumn("held_out", _held_out(folds=7))
-    model = fit_language_model(docs.where(~F.col("held_out")))
-    return score_documents(docs.select("doc_id", "held_out", "text"), model).drop("text")
+    held_out = _held_out(folds=7).alias("held_out")
+    docs = read_table(spark, folder, "documents").select("doc_id", held_out, "text")
+    model = fit_language_model(docs, learn_from=~F.col("held_out"))
+    return score_documents(docs, model).drop("text")
 
 
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:

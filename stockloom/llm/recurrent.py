@@ -21,6 +21,7 @@ MAX_LANES = 512
 SCORING_WINDOW_UNITS = 8192
 # How slowly Adam forgets the gradients and their squares.
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
+_SAFE_EXPONENT = 75
 
 
 class Layers(NamedTuple):
@@ -169,7 +170,7 @@ class Network:
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The log chances of ``targets`` and, given ``slopes`` to fill, the states' errors."""
         order = targets.ravel().argsort(kind="stable")
-        wanted = targets.ravel()[order]
+        wanted = targets.take(order).astype(np.intp)
         states = np.ones((*targets.shape, self.hidden + 1), after.dtype)
         states[..., :-1] = after.swapaxes(1, 2)
         states = states.reshape(len(order), -1).take(order, axis=0)
@@ -184,16 +185,19 @@ class Network:
                 picks = wanted[low:high] - first
                 choices.append(("unit_output", slice(first, stop), slice(low, high), picks))
 
+        # No state exceeds 1, so the weights alone tell whether a softmax could overflow.
+        reach = max(np.abs(layer).sum(axis=1).max() for layer in layers[-2:])
         for layer, options, rows, picks in choices:
-            weights, picked = getattr(layers, layer)[options], (picks, np.arange(len(picks)))
-            odds = weights @ states[rows].T
-            odds -= odds.max(axis=0)
-            logs[rows] += odds[picked]
+            weights = getattr(layers, layer)[options]
+            odds, picked = weights @ states[rows].T, picks * len(picks) + np.arange(len(picks))
+            if reach > _SAFE_EXPONENT:
+                odds -= odds.max(axis=0)
+            logs[rows] += odds.take(picked)
             total = np.exp(odds, out=odds).sum(axis=0)
             logs[rows] -= np.log(total)
             if slopes:
                 odds /= total
-                odds[picked] -= 1
+                odds.reshape(-1)[picked] -= 1
                 getattr(slopes, layer)[options] = odds @ states[rows]
                 errors[rows] += odds.T @ weights
 

@@ -121,9 +121,11 @@ def test_the_state_crosses_windows_but_not_texts(monkeypatch, window_units):
     assert found == pytest.approx([log for text in texts for log in step_by_step(network, text)])
 
 
-def test_the_chances_of_all_next_units_sum_to_one():
+@pytest.mark.parametrize("scale", [1, 1000])
+def test_the_chances_of_all_next_units_sum_to_one(scale):
     texts = np.array([[5, 9, unit, 3] for unit in range(12)], np.uint16)
-    logs = random_network().log_chances(texts.ravel(), np.full(12, 4))
+    network = replace(random_network(), weights=scale * random_network().weights)
+    logs = network.log_chances(texts.ravel(), np.full(12, 4))
     assert np.exp(logs[2::4]).sum() == pytest.approx(1)
 
 
