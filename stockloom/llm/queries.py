@@ -59,13 +59,15 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """How much each document loses to repeats of 400 bytes or more, and a digest of the rest."""
+    """Each document without its repeats of 400 bytes or more, and what it has lost."""
     return remove_repeated_bytes(read_table(spark, folder, "documents")).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "text",
+        "removed_spans",
     )
 
 
