@@ -6,8 +6,8 @@ the texts are first cut into short strings, in many collections that need not se
 1. Every window of ``min_bytes`` bytes picks a *core*, a long part of itself, by its content alone.
    Equal windows pick the same. Neighbouring windows with one core form a *piece*.
 2. A core that occurs once cannot lie in a repeat. The other pieces are dealt to tasks by core, with
-   the core shrunk to a short token, and equal pieces as one. A crowded core is made longer, which
-   parts its pieces, until all groups are small.
+   the core shrunk to a short token, and equal pieces as two at most. A crowded core is made
+   longer, which parts its pieces, until all groups are small.
 3. Each task builds the transform of its pieces, whose common prefixes show the repeated windows.
 """
 
@@ -27,7 +27,7 @@ from stockloom.llm.batches import map_rows, map_values, utf8, whole_groups
 from stockloom.llm.collection_bwt import longest_matches
 from stockloom.llm.corpus import document_key, hand_back, join_findings, save, set_aside
 from stockloom.operators.skew import lookup_join
-from stockloom.runtime import parallelism, shared_folder
+from stockloom.runtime import parallelism, scratch_folder
 
 # The most windows in a piece. More make fewer pieces but longer strings.
 PIECE_WINDOWS = 100
@@ -60,7 +60,8 @@ def remove_repeated_bytes(
     ``text`` is those bytes, with U+FFFD where a character was cut.
 
     Every row is a document, whatever its id, so repeated rows remove each other. Texts shorter than
-    ``min_bytes`` stay; a null text stays null and has no bytes. No rows give none.
+    ``min_bytes`` stay; a null text stays null and has no bytes. A very long text is searched whole,
+    some thousand windows at a time. No rows give none.
     """
     if min(min_bytes, max_group) < 1:
         raise ValueError("min_bytes and max_group must be at least 1")
@@ -205,7 +206,7 @@ def _recut(pieces: DataFrame, stride: int, finer: int) -> DataFrame:
 def _repeats(pieces: DataFrame, window: int) -> DataFrame:
     """Per ``doc`` with repeats: ``starts`` and ``stops`` of sorted byte ranges that cover them."""
     spark = pieces.sparkSession
-    search = partial(_repeated_windows, shared_folder(spark).throwaway().uri)
+    search = partial(_repeated_windows, scratch_folder(spark).uri)
     runs = save(
         pieces.groupBy("core", "flanks", "windows", "left", "right")
         .agg(F.count("*").alias("copies"))
@@ -230,11 +231,12 @@ def _repeated_windows(work_uri: str, batches: Iterator[pa.RecordBatch]) -> Itera
     for in_step in batched(collections, COLLECTIONS_IN_STEP):
         found = longest_matches([_as_strings(pieces) for pieces in in_step], work_uri)
         for pieces, matches in zip(in_step, found, strict=True):
-            yield _repeated_runs(pieces, matches)
+            yield _repeated_runs(pieces, matches[: pieces.num_rows])
 
 
 def _as_strings(pieces: pa.RecordBatch) -> list[bytes]:
-    """Each piece with a token of ``_TOKEN_BYTES`` in place of its core."""
+    """Each piece with a token of ``_TOKEN_BYTES`` for its core; then again those with copies."""
+    pieces = pa.concat_batches([pieces, pieces.filter(pc.greater(pieces["copies"], 1))])
     groups = np.unique(pieces["core"].to_numpy(), return_inverse=True)[1].tolist()
     sides = zip(pieces["left"].to_pylist(), groups, pieces["right"].to_pylist())
     return [left + bytes([_CORE_MARK, *divmod(group, 128)]) + right for left, group, right in sides]
@@ -243,9 +245,6 @@ def _as_strings(pieces: pa.RecordBatch) -> list[bytes]:
 def _repeated_runs(pieces: pa.RecordBatch, matches: np.ndarray) -> pa.RecordBatch:
     flanks = sum(pc.binary_length(pieces[side]).to_numpy() for side in ("left", "right"))
     lengths = flanks[:, None] + _TOKEN_BYTES
-    # A string that stands for several equal pieces matches itself to its end.
-    copied = pieces["copies"].to_numpy()[:, None] > 1
-    matches = np.where(copied, lengths - np.arange(matches.shape[1]), matches)
     repeated = matches > lengths - pieces["windows"].to_numpy()[:, None]
     piece, edge = np.diff(repeated, prepend=False, append=False).nonzero()
     keys = {name: pieces[name].take(piece[::2]) for name in ("core", "flanks")}

@@ -67,9 +67,19 @@ def test_sample_documents_match_brute_force(spark, data_dir):
     folder = data_dir / "sf0.001"
     rows = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
     expected = [
-        (*row[:-1], hashlib.sha256(row[-1]).hexdigest()) for row in by_brute_force(rows, 400)
+        (*row[:-1], hashlib.sha256(row[-1]).hexdigest(), row[-1].decode(errors="replace"))
+        for row in by_brute_force(rows, 400)
     ]
-    assert bag(substring_dedup(spark, str(folder)).collect()) == bag(expected)
+    assert bag(substring_dedup(spark, str(folder)).drop("removed_spans").collect()) == bag(expected)
+
+
+def test_only_the_common_prefixes_decide_what_goes(spark, monkeypatch):
+    def no_matches(collections, _work_uri):
+        return (np.zeros((len(each), max(map(len, each))), np.uint8) for each in collections)
+
+    monkeypatch.setattr("stockloom.llm.substring_dedup.longest_matches", no_matches)
+    copies = documents(spark, [(n, prose(0, 300), "a") for n in range(3)])
+    assert results(remove_repeated_bytes(copies), "n_removed") == {(0,): 3}
 
 
 def test_odd_rows_and_the_edges_of_a_repeat(spark):
