@@ -16,14 +16,15 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 from pyarrow.fs import FileSystem
 
-# Stands before a string's first symbol. No string may hold it; UTF-8 never does.
-START = 0xFF
+_SYMBOL = np.dtype(np.uint32)
+# Stands before a string's first symbol. No string may hold it.
+START = 0xFFFFFFFF
 # Common prefixes are counted up to here, so that each takes one byte.
 MAX_LCP = 255
-_ROW_BITS = 24
-MAX_SYMBOLS = 1 << _ROW_BITS
+_ROW_BITS = 31
 
-Collection = Sequence[bytes]
+# Strings are bytes, or arrays of larger symbols.
+Collection = Sequence[bytes] | Sequence[np.ndarray]
 # For all suffixes in sorted order, the symbol before each and its common prefix with the last.
 Transform = tuple[np.ndarray, np.ndarray]
 
@@ -54,17 +55,17 @@ class _Builder:
     def __init__(self, strings: Collection):
         self._lengths = np.array([len(string) for string in strings])
         self.width = int(self._lengths.max())
-        if (self.width + 1) * len(strings) > MAX_SYMBOLS:
-            raise ValueError(f"A collection may have at most {MAX_SYMBOLS} symbols")
-        padded = b"".join(bytes([START]) + string.ljust(self.width) for string in strings)
+        padded = np.full((len(strings), self.width + 1), START, _SYMBOL)
+        filled = np.arange(self.width) < self._lengths[:, None]
+        padded[:, 1:][filled] = np.concatenate(list(map(memoryview, strings)))
         # At [c, s], the symbol before column c of string s.
-        self._before = np.frombuffer(padded, np.uint8).reshape(len(strings), -1).T.copy()
+        self._before = padded.T.copy()
         self._owners = self._rows = np.empty(0, np.intp)
 
     def begin(self) -> Transform:
         """The empty suffixes. Until a string joins, its suffix has ``START``, which ranks last."""
         strings = len(self._lengths)
-        return np.full(strings, START, np.uint8), np.zeros(strings + 1, np.uint8)
+        return np.full(strings, START, _SYMBOL), np.zeros(strings + 1, np.uint8)
 
     def extend(self, bwt: np.ndarray, lcp: np.ndarray, column: int) -> Transform:
         """Insert the suffixes that start in ``column``, if there are any."""
@@ -105,16 +106,16 @@ def _insert(
     and next occurrence.
     """
     # Sorting symbol and row as one number is several times faster than a stable argsort.
-    tagged = bwt.astype(np.uint32) << _ROW_BITS | np.arange(len(bwt), dtype=np.uint32)
+    tagged = bwt.astype(np.int64) << _ROW_BITS | np.arange(len(bwt))
     growing = tagged[rows]
     tagged.sort()
     ranks = tagged.searchsorted(growing)
-    previous, following = tagged.take([ranks - 1, ranks + 1], mode="wrap") & (MAX_SYMBOLS - 1)
+    previous, following = tagged.take([ranks - 1, ranks + 1], mode="wrap") & ((1 << _ROW_BITS) - 1)
     landed = strings + ranks
 
     old = np.ones(len(lcp) + len(rows), bool)
     old[landed] = False
-    new_bwt, new_lcp = np.empty(len(old) - 1, np.uint8), np.empty(len(old), np.uint8)
+    new_bwt, new_lcp = np.empty(len(old) - 1, _SYMBOL), np.empty(len(old), np.uint8)
     new_bwt[old[:-1]], new_lcp[old] = bwt, lcp
     new_bwt[landed] = symbols
     new_lcp[landed + 1] = _lengthened_lcp(bwt, lcp, rows, following)
@@ -154,6 +155,6 @@ class _RoundFiles:
     def _read(self, path: str, sizes: list[int]) -> Iterator[Transform]:
         with self._file_system.open_input_stream(path) as stream:
             for size in sizes:
-                both = np.frombuffer(stream.read(2 * size + 1), np.uint8)
-                yield both[:size], both[size:]
+                bwt = np.frombuffer(stream.read(size * _SYMBOL.itemsize), _SYMBOL)
+                yield bwt, np.frombuffer(stream.read(size + 1), np.uint8)
         self._file_system.delete_file(path)

@@ -6,11 +6,14 @@ the texts are first cut into short strings, in many collections that need not se
 1. Every window of ``min_bytes`` bytes picks a *core*, a long part of itself, by its content alone.
    Equal windows pick the same. Neighbouring windows with one core form a *piece*.
 2. A core that occurs once cannot lie in a repeat. The other pieces are dealt to tasks by core, with
-   the core shrunk to a short token, and equal pieces as two at most. A crowded core is made
+   the core shrunk to one symbol, and equal pieces as two at most. A crowded core is made
    longer, which parts its pieces, until all groups are small.
 3. Each task builds the transform of its pieces, whose common prefixes show the repeated windows.
+   A symbol is eight bytes, counted from the core. So at the edge of a repeat, a few windows match
+   in all their whole symbols but not in a cut one, and those are then compared byte by byte.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -35,9 +38,9 @@ STRINGS_PER_COLLECTION = 1024
 # So many collections share the file of a round, which grows to some 10 MB.
 COLLECTIONS_IN_STEP = 32
 
-# Opens the token that stands for a core. UTF-8 never holds this byte.
-_CORE_MARK = 0xFE
-_TOKEN_BYTES = 3
+# Fills up the sides of a piece. UTF-8 never holds this byte.
+_PADDING = b"\xff"
+_SYMBOL_BYTES = 8
 _ANCHOR_BYTES = 8
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
@@ -229,26 +232,63 @@ def _repeated_windows(work_uri: str, batches: Iterator[pa.RecordBatch]) -> Itera
     """The runs of windows, per distinct piece, that occur twice or more."""
     collections = whole_groups(batches, "core", STRINGS_PER_COLLECTION)
     for in_step in batched(collections, COLLECTIONS_IN_STEP):
-        found = longest_matches([_as_strings(pieces) for pieces in in_step], work_uri)
-        for pieces, matches in zip(in_step, found, strict=True):
-            yield _repeated_runs(pieces, matches[: pieces.num_rows])
-
-
-def _as_strings(pieces: pa.RecordBatch) -> list[bytes]:
-    """Each piece with a token of ``_TOKEN_BYTES`` for its core; then again those with copies."""
-    pieces = pa.concat_batches([pieces, pieces.filter(pc.greater(pieces["copies"], 1))])
-    groups = np.unique(pieces["core"].to_numpy(), return_inverse=True)[1].tolist()
-    sides = zip(pieces["left"].to_pylist(), groups, pieces["right"].to_pylist())
-    return [left + bytes([_CORE_MARK, *divmod(group, 128)]) + right for left, group, right in sides]
-
-
-def _repeated_runs(pieces: pa.RecordBatch, matches: np.ndarray) -> pa.RecordBatch:
-    flanks = sum(pc.binary_length(pieces[side]).to_numpy() for side in ("left", "right"))
-    lengths = flanks[:, None] + _TOKEN_BYTES
-    repeated = matches > lengths - pieces["windows"].to_numpy()[:, None]
-    piece, edge = np.diff(repeated, prepend=False, append=False).nonzero()
-    keys = {name: pieces[name].take(piece[::2]) for name in ("core", "flanks")}
-    return pa.record_batch(keys | {"begins": edge[::2], "ends": edge[1::2]})
+        aligned = list(map(_Aligned, in_step))
+        found = longest_matches([pieces.strings() for pieces in aligned], work_uri)
+        for pieces, matches in zip(aligned, found, strict=True):
+            yield pieces.repeated_runs(matches)
+
+
+class _Aligned:
+    """Pieces as rows of bytes, with ``side`` symbols to the left of the core and to its right."""
+
+    def __init__(self, pieces: pa.RecordBatch):
+        self.pieces = pieces
+        self.groups = np.unique(pieces["core"].to_numpy(), return_inverse=True)[1]
+        self.copies = pieces["copies"].to_numpy()
+        self.sizes = [pc.binary_length(pieces[side]).to_numpy() for side in ("left", "right")]
+        self.side = int(np.max(self.sizes)) // _SYMBOL_BYTES + 1
+        width = self.side * _SYMBOL_BYTES
+        sides = zip(pieces["left"].to_pylist(), pieces["right"].to_pylist())
+        rows = [left.rjust(width, _PADDING) + right.ljust(width, _PADDING) for left, right in sides]
+        self.data = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1)
+
+    def strings(self) -> np.ndarray:
+        """Each piece as a row of symbols, and then again each that has copies."""
+        distinct, symbols = np.unique(self.data.view(np.uint64), return_inverse=True)
+        strings = np.insert(symbols, self.side, len(distinct) + self.groups, axis=1)
+        return np.concatenate([strings, strings[self.copies > 1]])
+
+    def repeated_runs(self, matches: np.ndarray) -> pa.RecordBatch:
+        """From the longest match at each symbol, the runs of windows that occur twice or more."""
+        windows = self.pieces["windows"].to_numpy()[:, None]
+        nth, (left, right) = np.arange(windows.max(), dtype=np.int32), self.sizes
+        # The bytes that each window has before the core and behind it.
+        lead = np.where(nth < windows, left[:, None] - nth, 0)
+        trail = np.where(nth < windows, right[:, None] - windows + 1 + nth, 0)
+
+        def matched(rounding: int) -> np.ndarray:
+            before, behind = (lead + rounding) // _SYMBOL_BYTES, (trail + rounding) // _SYMBOL_BYTES
+            longest = np.take_along_axis(matches[: len(windows)], self.side - before, axis=1)
+            return (nth < windows) & (longest > before + behind)
+
+        repeated, possible = matched(_SYMBOL_BYTES - 1), matched(0)
+        # Only windows that lie alike around one core can be equal.
+        places = self.groups[:, None] * self.data.shape[1] + lead
+        at_edge = possible & np.isin(places, places[possible & ~repeated])
+        repeated[at_edge] = self._have_equals(at_edge.nonzero()[0], lead[at_edge], trail[at_edge])
+
+        piece, edge = np.diff(repeated, prepend=False, append=False).nonzero()
+        keys = {name: self.pieces[name].take(piece[::2]) for name in ("core", "flanks")}
+        return pa.record_batch(keys | {"begins": edge[::2], "ends": edge[1::2]})
+
+    def _have_equals(self, pieces: np.ndarray, leads: np.ndarray, trails: np.ndarray) -> np.ndarray:
+        """Which of some windows have a copy, or the very bytes of another of them."""
+        data, width = self.data.tobytes(), self.data.shape[1]
+        cores = pieces * width + width // 2
+        cuts = np.column_stack([self.groups[pieces], leads, cores - leads, cores + trails]).tolist()
+        windows = [(group, lead, data[start:stop]) for group, lead, start, stop in cuts]
+        seen = Counter(windows)
+        return (self.copies[pieces] > 1) | np.array([seen[each] > 1 for each in windows], bool)
 
 
 def _cut_out(data: bytes | None, starts: list[int], stops: list[int]) -> tuple | None:
