@@ -16,7 +16,6 @@ from stockloom.functions.base import named
 from stockloom.inventory import Inventory
 from stockloom.operators import stock
 from stockloom.operators.axes import Axis
-from stockloom.runtime import materialize
 from stockloom.sinks.tables import KeyedTable
 from stockloom.sources.tables import TableFiles
 
@@ -44,7 +43,8 @@ class FiledReports:
         return stock.report_landings(self.entries.where("report_ts IS NOT NULL"))
 
     def open(self, wanted: DataFrame) -> DataFrame:
-        return self.files.read(self.entries.join(wanted, "report_ts", "left_semi"))
+        holding = self.entries.join(wanted, "report_ts", "left_semi")
+        return self.files.read(holding.select("file").distinct())
 
 
 @dataclass(frozen=True)
@@ -101,17 +101,18 @@ class ReportLedger:
         waiting = known.where("batch IS NULL").selectExpr("*", "false AS is_new")
         if not (self.table.exists() and arrived.join(known, "file", "left_anti").isEmpty()):
             new = self._entries_of(self.files.listing().join(known, "file", "left_anti"))
-            waiting = materialize(waiting.unionByName(new.selectExpr("*", "true AS is_new")))
-
-        begun = waiting.join(arrived.selectExpr("file", "true AS begun"), "file", "left")
-        it_or_later = "OVER (ORDER BY landed_ts DESC, report_ts DESC)"
-        due = (
-            begun.groupBy("report_ts")
-            .agg(*named(landed_ts="min(landed_ts)", begun="max(begun)"))
-            .selectExpr("report_ts", f"max(begun) {it_or_later} AS due")
+            waiting = waiting.unionByName(new.selectExpr("*", "true AS is_new"))
+
+        # Only the entries that wait are left, so a window over all of them is small.
+        lands = "min(landed_ts) OVER (PARTITION BY report_ts) AS lands"
+        due = "max(begun) OVER (ORDER BY lands DESC, report_ts DESC)"
+        self.table.upsert(
+            waiting.join(arrived.selectExpr("file", "true AS begun"), "file", "left")
+            .repartition(1)
+            .selectExpr("*", lands)
+            .withColumn("batch", F.expr(f"if({due}, {batch}L, NULL)"))
+            .where("is_new OR batch IS NOT NULL")
         )
-        changed = waiting.join(due, "report_ts", "left").where("is_new OR due")
-        self.table.upsert(changed.withColumn("batch", F.expr(f"if(due, {batch}L, NULL)")))
         return FiledReports(self.files, self.entries().where(F.col("batch") == batch))
 
     def _entries_of(self, files: DataFrame) -> DataFrame:

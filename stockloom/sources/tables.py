@@ -123,7 +123,7 @@ class TableFiles:
         """The rows of each ``file`` that is ``chosen``, with that column. No other is listed."""
         spark, declared = self.location.spark, TABLES[self.name].schema
         # Spark keeps the names of the files that it reads on the driver in any case.
-        addresses = chosen.select("file").distinct().toArrow()["file"].to_pylist()
+        addresses = chosen.select("file").toArrow()["file"].to_pylist()
         if not addresses:
             return local_table(spark, [], StructType([*declared, StructField("file", _TEXT)]))
         options = dict(_READ_OPTIONS[self.file_format])

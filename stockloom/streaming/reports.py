@@ -62,7 +62,7 @@ def stream_snapshot_ledger(
                       ELSE 'skipped' END AS outcome"""
     return (
         ledger.entries()
-        .where("batch IS NOT NULL")
+        .where("batch IS NOT NULL AND report_ts IS NOT NULL")
         .groupBy("report_ts", *named(snapshot_date="to_date(report_ts)"))
         .agg(*named(landed_ts="min(landed_ts)", row_count="sum(row_count)"))
         .join(sources.distinct(), "snapshot_date", "left")
