@@ -145,7 +145,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         encoded = save(_encoded(docs, model.lexicon, taught=F.lit(False)))
     texts = encoded.select("row", "doc", "n_tokens", "n_known", "log_counts", "log_units", "units")
     scored = texts.mapInArrow(partial(_scored, model.network), texts.drop("units").schema)
-    # The tokens that would be hot keys in this join are the listed ones, which never get here.
+    # Common tokens are listed and never get here. Adaptive execution splits a hot one that is not.
     unlisted = save(
         encoded.select("row", F.explode("unlisted").alias("token"))
         .join(model.vocabulary.hint("shuffle_hash"), "token")

@@ -58,11 +58,11 @@ class Network:
     def untrained(cls, masses: np.ndarray, end: int, hidden: int, seed: int) -> Self:
         """A network that predicts units in proportion to their ``masses``, which should descend.
 
-        Frequent units get small classes, which makes most predictions cheap.
+        A new class begins whenever the roots of the probabilities add up to another 1. That makes
+        the classes plus the expected size of one, which a prediction has to weigh, the fewest.
         """
-        roots = np.sqrt(masses)
-        bins = (roots.cumsum() - roots) * math.sqrt(len(masses)) // roots.sum()
-        classes = np.unique(bins, return_inverse=True)[1]
+        roots = np.sqrt(masses / masses.sum())
+        classes = np.unique((roots.cumsum() - roots) // 1, return_inverse=True)[1]
         size = sum(map(math.prod, _shapes(classes, hidden)))
         network = cls(classes, end, hidden, np.zeros(size, np.float32))
 
@@ -132,16 +132,17 @@ class Network:
         for step in reversed(range(len(inputs))):
             error, before = errors[step] + from_later, trace.before[step]
             update, reset, candidate = trace.gates[step].reshape(3, *state.shape)
-            renewed = error * (1 - update)
-            at_candidate = renewed * (1 - candidate * candidate)
-            at_recalled = at_candidate * reset
-            at_update = renewed * update * (before - candidate)
-            at_reset = at_recalled * (1 - reset) * trace.recalled[step]
-            np.concatenate([at_update, at_reset, at_candidate], out=gate_errors[step])
-            through_state = np.concatenate([at_update, at_reset, at_recalled])
-            slopes.state_gates[:] += through_state @ before.T
-            from_later = error * update + layers.state_gates.T @ through_state
+            at_update, at_reset, at_third = gate_errors[step].reshape(3, *state.shape)
+            passed_on = error * update
+            at_candidate = (error - passed_on) * (1 - candidate * candidate)
+            np.multiply(passed_on, before - trace.after[step], out=at_update)
+            # The state reaches the candidate through the reset gate, and the input directly.
+            np.multiply(at_candidate, reset, out=at_third)
+            np.multiply(at_candidate - at_third, trace.recalled[step], out=at_reset)
+            slopes.state_gates[:] += gate_errors[step] @ before.T
+            from_later = passed_on + layers.state_gates.T @ gate_errors[step]
             from_later *= trace.carried[step]
+            at_third[:] = at_candidate
 
         slopes.input_gates[:] = (gate_errors @ trace.embedded).sum(axis=0)
         read = inputs.ravel().astype(np.intp)
@@ -151,16 +152,20 @@ class Network:
 
     def _forward(self, layers: Layers, inputs: np.ndarray, state: np.ndarray) -> _Trace:
         size, embedded = self.hidden, layers.embedding.take(inputs, axis=0)
-        gates = layers.input_gates @ embedded.swapaxes(1, 2)
+        # A sigmoid is (1 + tanh(x / 2)) / 2, which cannot overflow. The weights do the halving.
+        halves = np.repeat(np.array([0.5, 0.5, 1], state.dtype), size)[:, None]
+        gates = (halves * layers.input_gates) @ embedded.swapaxes(1, 2)
+        state_gates, half = halves * layers.state_gates, np.array(0.5, state.dtype)
         carried = (inputs != self.end).astype(state.dtype)
         before, recalled, after = np.empty((3, len(inputs), *state.shape), state.dtype)
         for step, (switches, candidate) in enumerate(zip(gates[:, :-size], gates[:, -size:])):
             state = np.multiply(state, carried[step], out=before[step])
-            from_state = layers.state_gates @ state
+            from_state = state_gates @ state
             switches += from_state[:-size]
-            _sigmoid_in_place(switches)
-            recalled[step] = from_state[-size:]
-            candidate += switches[size:] * from_state[-size:]
+            np.tanh(switches, out=switches)
+            switches *= half
+            switches += half
+            candidate += np.multiply(switches[size:], from_state[-size:], out=recalled[step])
             np.tanh(candidate, out=candidate)
             state = np.add(candidate, switches[:size] * (state - candidate), out=after[step])
         return _Trace(embedded, carried, before, recalled, gates, after)
@@ -174,7 +179,8 @@ class Network:
         states = np.ones((*targets.shape, self.hidden + 1), after.dtype)
         states[..., :-1] = after.swapaxes(1, 2)
         states = states.reshape(len(order), -1).take(order, axis=0)
-        logs, errors = np.zeros(len(order), after.dtype), np.zeros_like(states)
+        logs, places = np.zeros(len(order), after.dtype), np.arange(len(order))
+        errors = np.zeros((len(order) if slopes else 0, self.hidden), after.dtype)
 
         # One softmax over the classes for all rows, and one per class for the rows that lie in it.
         choices = [("class_output", slice(None), slice(None), self.classes[wanted])]
@@ -189,24 +195,24 @@ class Network:
         reach = max(np.abs(layer).sum(axis=1).max() for layer in layers[-2:])
         for layer, options, rows, picks in choices:
             weights = getattr(layers, layer)[options]
-            odds, picked = weights @ states[rows].T, picks * len(picks) + np.arange(len(picks))
+            odds, picked = weights @ states[rows].T, picks * len(picks) + places[: len(picks)]
             if reach > _SAFE_EXPONENT:
                 odds -= odds.max(axis=0)
             logs[rows] += odds.take(picked)
-            total = np.exp(odds, out=odds).sum(axis=0)
+            total = np.ones(len(odds), odds.dtype) @ np.exp(odds, out=odds)
             logs[rows] -= np.log(total)
             if slopes:
-                odds /= total
+                odds *= 1 / total
                 odds.reshape(-1)[picked] -= 1
                 getattr(slopes, layer)[options] = odds @ states[rows]
-                errors[rows] += odds.T @ weights
+                errors[rows] += odds.T @ weights[:, :-1]
 
         unsorted = np.empty_like(order)
-        unsorted[order] = np.arange(len(order))
+        unsorted[order] = places
         unsorted = unsorted.reshape(targets.shape)
         if not slopes:
             return logs[unsorted], None
-        return logs[unsorted], errors.take(unsorted, axis=0).swapaxes(1, 2)[:, :-1].copy()
+        return logs[unsorted], errors.take(unsorted, axis=0).swapaxes(1, 2).copy()
 
 
 def _shapes(classes: np.ndarray, hidden: int) -> list[tuple[int, int]]:
@@ -214,14 +220,6 @@ def _shapes(classes: np.ndarray, hidden: int) -> list[tuple[int, int]]:
     return [(units, hidden), gates, gates, (classes[-1] + 1, hidden + 1), (units, hidden + 1)]
 
 
-def _sigmoid_in_place(values: np.ndarray) -> None:
-    """By way of tanh, which cannot overflow."""
-    values *= 0.5
-    np.tanh(values, out=values)
-    values *= 0.5
-    values += 0.5
-
-
 def _into_lanes(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's lane and first step. The longest go first, each to the shortest lane so far."""
     filled = [(0, lane) for lane in range(min(lengths.sum() // lengths.max(), MAX_LANES))]
