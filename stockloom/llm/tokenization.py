@@ -59,7 +59,8 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     """Set ``text`` to what each row's ``token_ids`` spell.
 
     Null ids give a null text. Control ids spell nothing; an unknown, null or impossible id spells
-    U+2047 between spaces, and bytes that form no character spell U+FFFD.
+    U+2047 between spaces, and bytes that form no character spell U+FFFD. A column named
+    ``text`` is replaced, and all others stay. Each row is decoded alone and whole.
     """
 
     @F.arrow_udf("binary")

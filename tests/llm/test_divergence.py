@@ -1,6 +1,7 @@
 import re
 from collections import Counter, defaultdict
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from stockloom.llm import divergence, splitting
 from stockloom.llm.divergence import audit_sources, joint_tables
 from stockloom.llm.queries import source_divergence
 from stockloom.runtime import local_table
+from stockloom.sql import sql_file
 from tests.llm.corpora import CLASHING, ODD_ROWS, bag, prose
 
 
@@ -46,12 +48,18 @@ def table(spark, rows):
     return docs.withColumns({name: F.lit("mine") for name in (*CLASHING, "term", "count", "value")})
 
 
-def test_sample_documents_match_brute_force(spark, data_dir):
-    docs = pq.read_table(data_dir / "sf0.01" / "documents.parquet").to_pylist()
+def by_sql(docs):
+    database = duckdb.connect()
+    database.register("documents", docs)
+    return database.sql(sql_file(source_divergence).read_text()).fetchall()
+
+
+def test_sample_documents_match_brute_force_and_the_sql(spark, data_dir):
+    docs = pq.read_table(data_dir / "sf0.01" / "documents.parquet")
     audit = source_divergence(spark, str(data_dir / "sf0.01"))
     assert audit.dtypes[3:] == [("item", "string"), ("value", "bigint"), ("rank", "int")]
-    expected = brute_force([(doc["text"], doc["lang"], doc["source"]) for doc in docs])
-    assert bag(audit.collect()) == bag(expected)
+    expected = brute_force((doc["text"], doc["lang"], doc["source"]) for doc in docs.to_pylist())
+    assert bag(audit.collect()) == bag(expected) == bag(by_sql(docs))
 
 
 def test_a_worked_example(spark):
