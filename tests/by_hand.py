@@ -258,7 +258,7 @@ class Sites:
             yield sku, len(sums), sold_out, *map(sum, zip(*sums.values())), top, sums[top][2]
 
     def site_run_from_files(self):
-        for site in self._running():
+        for site in self.running():
             in_order = sorted(site.listed, key=lambda sku: (site.catalog_numbers(sku)[0], sku))
             ranks = {}
             for line in site.lines:
@@ -271,7 +271,7 @@ class Sites:
                 )
 
     def site_run_warnings(self):
-        for site in self._running():
+        for site in self.running():
             match = next((name for name in site.warehouses if "VES" in name.upper()), None)
             used = {strip(site.products[sku]["line"]) for sku in site.listed}
             yield (
@@ -282,7 +282,7 @@ class Sites:
             )
 
     def site_consolidated_workbooks(self):
-        for site in self._running():
+        for site in self.running():
             for sku, row in site.products.items():
                 catalog = site.general if sku in site.listed else site.special
                 extras = catalog.extras(site.entries[sku]) if sku in site.entries else []
@@ -296,7 +296,7 @@ class Sites:
                 )
 
     def site_watchlist_workbooks(self):
-        for site in self._running():
+        for site in self.running():
             for place, row in enumerate(site.special.coded, 1):
                 sku, known = row["sku"], row["sku"] in site.products
                 _, yesterday, last_week = site.earlier(sku)
@@ -309,7 +309,7 @@ class Sites:
                 )
 
     def site_trend_workbooks(self):
-        for site in self._running():
+        for site in self.running():
             today = site.days.get(site.run_date) or {s: site.held(s)[2] for s in site.products}
             days = site.days | {site.run_date: today}
             codes = {row["sku"] for row in site.general.coded} & set().union(*days.values())
@@ -324,7 +324,7 @@ class Sites:
                 yield site.id, sku, name, list(zip(axis, stock)), trend
 
     def site_feed_files(self):
-        for site in self._running():
+        for site in self.running():
             for file_name, records in site.feeds().items():
                 for record in records:
                     held = record.get("almacenes")
@@ -356,7 +356,7 @@ class Sites:
             sites.setdefault(book.site_id, {})[book.kind] = book
         return sites
 
-    def _running(self):
+    def running(self):
         return filter(None, (self._site(*entry) for entry in self._newest_books().items()))
 
     def _site(self, site_id, books):

@@ -17,8 +17,19 @@ from stockloom.plans.quality.products import spelling_variants
 from stockloom.plans.steps.rows import distinct_values, lookback_dates
 from stockloom.plans.steps.shaping import sort_report, sorted_axis, trend_endpoints, trend_label
 from tests.comparison import current_version, rows_of
-from tests.samples import MORNING, NO_BREAK, numbered, report, write_tables
-from tests.test_worked_examples import held, history, jan, listing, product, products
+from tests.samples import (
+    MORNING,
+    NO_BREAK,
+    held,
+    history,
+    jan,
+    listing,
+    numbered,
+    product,
+    products,
+    report,
+    write_tables,
+)
 
 RISING, FALLING, STEADY, NO_HISTORY = TREND_LABELS
 

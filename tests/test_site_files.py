@@ -22,7 +22,7 @@ from tests import by_hand
 from tests.comparison import assert_same_rows, current_version, rows_of
 from tests.samples import MORNING, site_files, site_tables, write_table, write_tables
 from tests.spreadsheets import make_workbook, read_workbook, stock_workbook
-from tests.test_streaming import stopping_after
+from tests.stops import stopping_after
 
 UNREADABLE = b"made up and unreadable"
 
@@ -64,7 +64,7 @@ def test_feeds_are_ordered_arrays_and_each_stays_until_it_is_replaced(
     source = write_tables(tmp_path / "1", site_tables(dict.fromkeys([1, 2, 3, 4], sound)))
     site_feed_files(spark, source, tmp_path)
     before = live_files(spark, tmp_path / "site_feed_files")
-    expected = next(by_hand.Sites(source)._running()).feeds()
+    expected = next(by_hand.Sites(source).running()).feeds()
     for name, codes in {SEARCH_FEED_NAME: "B2 N1 A1", NESTED_FEED_NAME: "B2 A1 C3"}.items():
         records = json.loads(before[1, name])
         assert [record["codigo"] for record in records] == codes.split()
@@ -87,6 +87,22 @@ def test_feeds_are_ordered_arrays_and_each_stays_until_it_is_replaced(
     assert "Site 2 keeps its last nested feed: code 'C3'" in caplog.text
 
 
+def test_files_and_their_ledger_outlast_folds_and_a_failed_version(spark, tmp_path, monkeypatch):
+    def one_file(site_id, payload):
+        columns = f"{site_id}L AS site_id", "'a' AS file_name", f"binary({payload}) AS payload"
+        return lambda: spark.range(1).selectExpr(*columns)
+
+    monkeypatch.setattr(SiteFiles, "fold_every", 2)
+    published = SiteFiles(Folder(spark, tmp_path))
+    for run, site_id in enumerate([-1, 2, 2]):
+        published.publish(one_file(site_id, f"'run {run}'"), ledger=spark.range(run, run + 1))
+    with pytest.raises(Exception, match="disk full"):
+        failing = one_file(2, "string(raise_error('disk full'))")
+        published.publish(one_file(-1, "'lost'"), failing, ledger=spark.range(3, 4))
+    assert live_files(spark, tmp_path) == {(-1, "a"): b"run 0", (2, "a"): b"run 2"}
+    assert rows_of(published.ledger("id bigint")) == [(0,), (1,), (2,)]
+
+
 def test_a_site_that_cannot_run_keeps_its_last_workbook(spark, tmp_path):
     sites = {site_id: site_files()[1] for site_id in (1, 2)}
     for run in "12":

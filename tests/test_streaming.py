@@ -2,13 +2,11 @@
 
 import os
 import random
-from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stockloom.folders import Folder
 from stockloom.streaming.inbox import Inbox
 from stockloom.streaming.reports import stream_daily_snapshot, stream_watchlist_alerts
 from stockloom.streaming.rows import stream_current_stock, stream_warehouse_totals
@@ -16,6 +14,7 @@ from stockloom.streaming.workbooks import stream_workbook_ingest
 from tests import by_hand
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import MORNING, awkward_tables, report, write_table, write_tables
+from tests.stops import stopping_after
 
 TABLES = awkward_tables()
 
@@ -33,24 +32,6 @@ def scattered_rows():
     return [rows[::3], rows[1::3], [], rows[2::3], rows[::3]]
 
 
-@contextmanager
-def stopping_after(monkeypatch, commits):
-    """Make a stream fail just after it has published something for the ``commits``-th time."""
-    move_to, done = Folder.move_to, []
-
-    def move_and_stop(staged, target):
-        move_to(staged, target)
-        done.append(target)
-        if len(done) == commits:
-            raise RuntimeError("stopped on purpose")
-
-    with monkeypatch.context() as patched, pytest.raises(
-        StreamingQueryException, match="on purpose"
-    ):
-        patched.setattr(Folder, "move_to", move_and_stop)
-        yield
-
-
 def run_with_a_stop(spark, job, table, files, commits, tmp_path, monkeypatch):
     source = write_tables(tmp_path / "in", TABLES)
     inbox = Inbox(str(tmp_path / "inbox"), files_per_batch=1)

@@ -11,7 +11,20 @@ import pytest
 
 from stockloom.jobs import all_jobs
 from tests.comparison import assert_same_rows, current_version
-from tests.samples import NO_BREAK, SHOP, numbered, report, site_tables, write_table
+from tests.samples import (
+    NO_BREAK,
+    SHOP,
+    held,
+    history,
+    jan,
+    listing,
+    numbered,
+    product,
+    products,
+    report,
+    site_tables,
+    write_table,
+)
 
 T1, T2, T3 = (datetime(2024, 1, 8, hour) for hour in (8, 12, 17))
 T4 = datetime(2024, 1, 9, 8)
@@ -23,34 +36,6 @@ def case(job: str, gives: list[tuple], **tables: list[tuple]) -> None:
     CASES[job] = gives, tables
 
 
-def jan(day: int) -> date:
-    return date(2024, 1, day)
-
-
-def held(sku, units, warehouse="VES") -> tuple:
-    return sku, warehouse, str(units), "0", str(units)
-
-
-def product(sku, name="n", line="L", ean=None, ean_14=None, price=None, kg=None, flags=()) -> tuple:
-    return sku, name, line, ean, ean_14, price, kg, *flags
-
-
-def products(*codes: str) -> list[tuple]:
-    return numbered(*map(product, codes))
-
-
-def listing(*values: str | None) -> list[tuple]:
-    return numbered(*zip(values))
-
-
-def history(**series: dict[int, int | None]) -> list[tuple]:
-    return [
-        (jan(day), pos, sku, stock)
-        for pos, (sku, points) in enumerate(series.items())
-        for day, stock in points.items()
-    ]
-
-
 def with_first_two_resent(rows: list[tuple]) -> list[tuple]:
     return rows + rows[:2]
 
