@@ -33,12 +33,17 @@ class SiteDay:
     """
 
     def __init__(
-        self, inventory: Inventory, output: Folder, inputs: SiteInputs, previous: DataFrame | None
+        self,
+        inventory: Inventory,
+        output: Folder,
+        inputs: SiteInputs,
+        previous: DataFrame | None,
+        history: SiteHistory | None = None,
     ):
         self.spark = inventory.spark
         self.output = output
         self.inputs = inputs
-        self.history = SiteHistory(output)
+        self.history = history or SiteHistory(output)
         self.warehouse = inventory.wanted_warehouse
         self._match_by_name = inventory.match_by_name
         self.today, self.axes = gather(

@@ -10,7 +10,7 @@ from stockloom.jobs import job
 from stockloom.runtime import OutputDir, materialize, output_folder
 from stockloom.sinks.tables import AppendedTable, Totals, counted
 from stockloom.sources import state_files
-from stockloom.sources.files import fetch
+from stockloom.sources.files import fetch, of_sites
 
 log = logging.getLogger(__name__)
 
@@ -37,16 +37,19 @@ class SiteHistory:
     """The daily snapshots of all sites, partitioned by date. A site's day is written only once.
 
     The ledger has a row for every day stored and for every file skipped, the latter with a cause.
+    Given ``sites``, the entries of all others are dropped as they are read, before any shuffle.
     """
 
     SCHEMA = "site_id bigint, snapshot_date date, sku string, stock bigint"
     LEDGER = "site_id bigint, snapshot_date date, file_id bigint, file_name string, cause string"
 
-    def __init__(self, output: Folder):
+    def __init__(self, output: Folder, sites: DataFrame | None = None):
         self.table = AppendedTable(output / "site_snapshots")
+        self._sites = sites
 
     def read(self) -> DataFrame:
-        return self.table.read(self.SCHEMA)
+        entries = self.table.read(self.SCHEMA)
+        return entries if self._sites is None else of_sites(entries, self._sites)
 
     def ledger(self) -> DataFrame:
         return self.table.ledger(self.LEDGER)

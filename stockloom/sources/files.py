@@ -41,14 +41,14 @@ def site_files_in(spark: SparkSession, paths: str | list[str], pattern: str = "*
     )
 
 
-def of_sites(files: DataFrame, sites: DataFrame) -> DataFrame:
-    """The ``files`` of any of ``sites``. A few become a filter, which prunes a table by site."""
+def of_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """The ``rows`` of any of ``sites``. A few become a filter, which prunes a table by site."""
     ids = sites.select("site_id").distinct()
     few = [site_id for (site_id,) in ids.take(_MAX_SITES_IN_FILTER + 1)]
     if len(few) <= _MAX_SITES_IN_FILTER:
-        return files.where(F.col("site_id").isin(few))
+        return rows.where(F.col("site_id").isin(few))
     ids = broadcast_if_small(ids, MAX_BROADCAST_BYTES // _ID_BYTES)
-    return files.join(ids, "site_id", "left_semi")
+    return rows.join(ids, "site_id", "left_semi")
 
 
 def newest_files(files: DataFrame, by: Sequence[str]) -> DataFrame:

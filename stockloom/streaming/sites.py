@@ -108,7 +108,8 @@ class SiteRuns:
             return
         inputs = SiteInputs(sheets, materialize(last_per_key(publishing, SITE, _LANDING_ORDER)))
         self.history.save_days(_first_of_each_day(publishing, sheets, inputs, inventory))
-        self._publish(SiteDay(inventory, self.output, inputs, previous), runs, version)
+        own_history = SiteHistory(self.output, inputs.running)
+        self._publish(SiteDay(inventory, self.output, inputs, previous, own_history), runs, version)
 
     def live_stock(self) -> DataFrame:
         """Each site's products as its live workbook has them, next to the snapshot of that day."""
