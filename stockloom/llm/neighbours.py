@@ -1,39 +1,47 @@
 """Approximate nearest neighbours by inner product, with collision-counting hashing.
 
-Vectors are lifted onto a sphere, where a larger inner product means a smaller distance. Each random
-projection keeps them in one sorted array. A query opens a window around its own place in every
-array, and a vector that falls into enough windows is verified exactly. Windows widen with the
-search radius, with no new index ("virtual rehashing"; Huang et al., VLDB 2015), until the radius
-holds the wanted number of verified vectors.
+Every vector is indexed, in blocks of bounded size and falling norm. Within a block, a query widens
+its windows until the radius holds enough verified vectors; see :mod:`stockloom.llm.collisions`.
 
-Every vector is indexed, in blocks of bounded size, and every block of queries visits each of them.
 Blocks are visited in rounds of growing size. A query carries its k-th best score into the next
 round as a floor, which tells it the radius at once and keeps all lesser vectors out of the shuffle.
-So the larger the table, the smaller the share of it that is verified.
+It is sent only to the blocks whose longest vector could reach that floor, and the search ends when
+no query has such a block left. Where all norms are equal, every query visits every block.
+
+A task indexes a block once, and its queries stream past. A block is copied to several *lanes* only
+to keep all cores busy, or to keep a task short.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from statistics import NormalDist
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.llm.collisions import CollisionIndex, Windows, collision_threshold, norms
 from stockloom.llm.corpus import save
-from stockloom.operators.ranking import top_rows
-from stockloom.runtime import local_table
+from stockloom.operators.ranking import rank_rows, top_rows
+from stockloom.operators.skew import broadcast_if_small, lookup_join
+from stockloom.runtime import local_table, parallelism
 
-# A window reaches this many search radii to either side of the query.
-WINDOW_REACH = 1.4
 FIRST_RADIUS, RADIUS_GROWTH = 0.7, 1.45
 # Each round multiplies the number of blocks visited so far by this.
 ROUND_GROWTH = 8
+# With fewer queries a lane is not worth its index, and with more its task takes too long.
+MIN_LANE_QUERIES, MAX_LANE_QUERIES = 512, 1 << 20
+MAX_TASKS = 1 << 16
+
 # No two points of the unit sphere are further apart.
 _DIAMETER = 2.0
-_QUERIES_AT_ONCE = 16
+# Rounding can put a score a little above the product of the two norms.
+_SLACK = 1 + 1e-9
+_QUERIES_AT_ONCE = 128
+_TILE = ["tile", "length"]
 _FOUND = "query_id long, variant long, vec_id long, score double"
 
 
@@ -60,72 +68,92 @@ def nearest_neighbours(
     """
     if min(k, projections, block_rows) < 1 or not 0 < miss_rate < 1:
         raise ValueError("Counts must be at least 1, and miss_rate between 0 and 1")
-    # Repeated rows would all hash to one block, so they travel as one row with their number.
-    vectors = save(_usable(vectors).groupBy("vec_id", "embedding", "length").count())
-    queries = save(_usable(queries).distinct().withColumn("variant", F.xxhash64("embedding")))
-    vectors, vector_blocks = _in_blocks(vectors, "vector_block", block_rows)
-    queries, query_blocks = _in_blocks(queries, "query_block", block_rows)
-    vectors = vectors.withColumn("query_block", _each_of(range(query_blocks)))
-
-    tile = ["length", "vector_block", "query_block"]
+    vectors, queries = _in_blocks(_distinct(vectors), block_rows), _distinct(queries).drop("count")
+    ceilings = vectors.groupBy("length", "block").agg(F.max("norm").alias("ceiling"))
+    ceilings = broadcast_if_small(ceilings)
+
     search = _Search(k, projections, collision_threshold(projections, miss_rate), seed)
     best = local_table(vectors.sparkSession, [], f"{_FOUND}, rank int")
-    for blocks in _rounds(vector_blocks):
+    for blocks, ceiling in _rounds(ceilings):
         last = best.where(F.col("rank") == k)
         floors = last.selectExpr("query_id AS vec_id", "variant", "score AS floor")
-        asking = queries.join(floors, ["vec_id", "variant"], "left")
-        found = (
-            vectors.where(F.col("vector_block").between(blocks[0], blocks[-1]))
-            .groupBy(*tile)
-            .cogroup(asking.withColumn("vector_block", _each_of(blocks)).groupBy(*tile))
-            .applyInArrow(lambda left, right: search.tile(left, right), _FOUND)
-        )
-        so_far = found.unionByName(best.drop("rank"))
+        asking = queries.join(floors, ["vec_id", "variant"], "left").where(_may_rank(ceiling))
+        if not (n_asking := asking.count()):
+            break
+        tiles = _tiles(vectors, _visits(asking, blocks, ceilings), blocks, n_asking)
+        so_far = tiles.mapInArrow(search.answers, _FOUND).unionByName(best.drop("rank"))
         best = save(top_rows(so_far, ["query_id", "variant"], [F.desc("score"), "vec_id"], k))
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def collision_threshold(projections: int, miss_rate: float) -> int:
-    """The collisions that a vector right at the search radius reaches, but for ``miss_rate``."""
-    chance = 2 * NormalDist().cdf(WINDOW_REACH) - 1
-    spread = math.sqrt(projections * chance * (1 - chance))
-    return max(math.floor(NormalDist(projections * chance, spread).inv_cdf(miss_rate)), 0)
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Each usable row once, with its ``count``, its ``norm``, and a hash of it as ``variant``."""
+    usable = rows.selectExpr(
+        "bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding"
+    ).where(
+        "vec_id IS NOT NULL AND exists(embedding, x -> x != 0) "
+        "AND forall(embedding, x -> abs(x) < double('inf'))"
+    )
+    return save(
+        usable.groupBy("vec_id", "embedding")
+        .count()
+        .selectExpr(
+            "*",
+            "size(embedding) AS length",
+            "aggregate(embedding, 0D, (norm, x) -> hypot(norm, x)) AS norm",
+            "xxhash64(vec_id, embedding) AS variant",
+        )
+    )
 
 
-class CollisionIndex:
-    """One sorted array per random projection, over a block of vectors."""
+def _in_blocks(vectors: DataFrame, block_rows: int) -> DataFrame:
+    """Deal the vectors of each length to blocks, the longest to ``block`` 0."""
+    ranked = rank_rows(vectors, ["length"], [F.desc("norm"), "variant", "vec_id"])
+    return save(ranked.selectExpr("* EXCEPT (rank)", f"(rank - 1) div {block_rows} AS block"))
 
-    def __init__(self, vectors: np.ndarray, projections: int, seed: int):
-        self.scale = _norms(vectors).max()
-        shrunk = vectors / self.scale
-        lift = np.sqrt((1 - np.square(shrunk).sum(axis=1)).clip(0))
-        self._directions = np.random.default_rng(seed).normal(
-            size=(projections, vectors.shape[1] + 1)
-        )
-        projected = self._directions @ np.column_stack([shrunk, lift]).T
-        order = projected.argsort(axis=1)
-        self._sorted = np.take_along_axis(projected, order, axis=1)
-        self._places = np.empty(order.shape, np.min_scalar_type(len(vectors)))
-        np.put_along_axis(self._places, order, np.arange(len(vectors)), axis=1)
-
-    def radius(self, score: float) -> float:
-        """How far from a query of length 1 the lifted vectors with this inner product lie."""
-        return math.sqrt(2 - 2 * min(1.0, max(-1.0, score / self.scale)))
-
-    def frequent(self, queries: np.ndarray, radii: np.ndarray, threshold: int):
-        """Per query of length 1, which vectors lie in ``threshold`` or more of its windows."""
-        centres = self._directions[:, :-1] @ queries.T
-        edges = centres[:, None] + WINDOW_REACH * np.stack([-radii, radii])
-        windows = np.array(list(map(np.searchsorted, self._sorted, edges)), self._places.dtype)
-        starts, widths = windows[:, 0, :, None], (windows[:, 1] - windows[:, 0])[:, :, None]
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            some = slice(first, first + _QUERIES_AT_ONCE)
-            shape = len(queries[some]), self._places.shape[1]
-            collisions = np.zeros(shape, np.min_scalar_type(len(centres)))
-            for places, start, width in zip(self._places, starts[:, some], widths[:, some]):
-                # Unsigned, so a place before the window wraps around to beyond it.
-                collisions += (places - start < width).view(np.uint8)
-            yield from collisions >= threshold
+
+def _rounds(ceilings: DataFrame) -> Iterator[tuple[range, float]]:
+    """The blocks of each round, and the largest norm in them."""
+    blocks = ceilings.selectExpr("nvl(max(block) + 1, 0)").first()[0]
+    start, stop = 0, 1
+    while start < blocks:
+        ceiling = ceilings.where(F.col("block") == start).agg(F.max("ceiling")).first()[0]
+        yield range(start, min(stop, blocks)), ceiling
+        start, stop = stop, stop * ROUND_GROWTH
+
+
+def _may_rank(ceiling: Column | float) -> Column:
+    """Whether a vector of the norm ``ceiling`` could reach a query's floor, if it has one yet."""
+    return F.isnull("floor") | (F.col("norm") * ceiling * _SLACK >= F.col("floor"))
+
+
+def _visits(asking: DataFrame, blocks: range, ceilings: DataFrame) -> DataFrame:
+    """Each query once for each ``block`` that could improve its result."""
+    visits = asking.withColumn("block", _each_of(blocks))
+    visits = lookup_join(visits, ceilings, ["length", "block"], "variant")
+    return visits.where(_may_rank(F.col("ceiling"))).drop("ceiling")
+
+
+def _tiles(vectors: DataFrame, visits: DataFrame, blocks: range, n_asking: int) -> DataFrame:
+    """Per ``tile``, which is a lane of a block: its vectors, and then the queries that visit it."""
+    for_all_cores = math.ceil(parallelism(vectors.sparkSession) / len(blocks))
+    lanes = min(for_all_cores, n_asking // MIN_LANE_QUERIES)
+    lanes = max(lanes, math.ceil(n_asking / MAX_LANE_QUERIES))
+    tasks = min(lanes * len(blocks), MAX_TASKS)
+
+    listed = vectors.where(F.col("block").between(blocks[0], blocks[-1]))
+    listed = listed.select("*", _each_of(range(lanes)).alias("lane"), F.lit(0).alias("asks"))
+    asking = visits.selectExpr("*", f"pmod(variant, {lanes}) AS lane", "1 AS asks")
+    return (
+        listed.unionByName(asking, allowMissingColumns=True)
+        .selectExpr("* EXCEPT (block, lane, norm)", f"block * {lanes} + lane AS tile")
+        .repartitionById(tasks, F.expr(f"int(tile % {tasks})"))
+        .sortWithinPartitions(*_TILE, "asks")
+    )
+
+
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.expr(f"sequence({numbers[0]}L, {numbers[-1]}L)"))
 
 
 @dataclass(frozen=True)
@@ -135,103 +163,90 @@ class _Search:
     threshold: int
     seed: int
 
-    def tile(self, listed: pa.Table, asking: pa.Table) -> pa.Table:
-        """The best ``k`` of one block of vectors for each query, down to its ``floor``."""
-        best = []
-        if listed.num_rows and asking.num_rows:
-            listed = self._with_repeats(listed.sort_by("vec_id"))
-            floors = asking["floor"].fill_null(-math.inf).to_numpy()
-            best = self._best(*_unpacked(listed), *_unpacked(asking), floors)
+    def answers(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Search sorted tiles, holding one block and one batch of its queries at a time."""
+        for _, parts in groupby(_parts(batches), itemgetter(0)):
+            listed, block = [], None
+            for _, asks, rows in parts:
+                if not asks:
+                    listed.append(rows)
+                elif listed:
+                    block = block or _Block(pa.concat_batches(listed), self)
+                    for start in range(0, rows.num_rows, _QUERIES_AT_ONCE):
+                        yield block.answers(rows.slice(start, _QUERIES_AT_ONCE))
+
+
+class _Block:
+    """Indexed vectors in order of id, so that ties go by row."""
+
+    def __init__(self, listed: pa.RecordBatch, search: _Search):
+        listed = listed.sort_by("vec_id")
+        self.search, self.counts = search, listed["count"].to_numpy().clip(max=search.k)
+        self.ids, self.vectors = _unpacked(listed)
+        self.index = CollisionIndex(self.vectors, search.projections, search.seed)
+
+    def answers(self, asking: pa.RecordBatch) -> pa.RecordBatch:
+        """Each query's best ``k`` down to its ``floor``, each as often as it can fill a rank."""
+        best = self._best(*_unpacked(asking), asking["floor"].fill_null(-math.inf).to_numpy())
         askers = np.arange(len(best)).repeat([len(rows) for rows, _ in best])
-        rows, scores = map(np.concatenate, zip(_NOTHING, *best))
-        columns = [asking["vec_id"].take(askers), asking["variant"].take(askers)]
-        columns += [listed["vec_id"].take(rows), scores]
-        return pa.table(columns, ["query_id", "variant", "vec_id", "score"])
-
-    def _with_repeats(self, listed: pa.Table) -> pa.Table:
-        """Each row ``count`` times, or ``k`` times if it has more copies than there are ranks."""
-        repeats = np.minimum(listed["count"].to_numpy(), self.k)
-        return listed.take(np.arange(listed.num_rows).repeat(repeats))
+        rows, scores = map(np.concatenate, zip(*best))
+        found = {
+            "query_id": asking["vec_id"].take(askers),
+            "variant": asking["variant"].take(askers),
+            "vec_id": self.ids[rows],
+            "score": scores,
+        }
+        return pa.record_batch(found).take(np.arange(len(rows)).repeat(self.counts[rows]))
 
     def _best(
-        self,
-        ids: np.ndarray,
-        vectors: np.ndarray,
-        query_ids: np.ndarray,
-        queries: np.ndarray,
-        floors: np.ndarray,
+        self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray
     ) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Per query, the rows of its best vectors and their scores."""
-        index, norms = CollisionIndex(vectors, self.projections, self.seed), _norms(queries)
-        best, searching = [_NOTHING] * len(queries), np.ones(len(queries), bool)
-        known = [index.radius(floor) if floor > -math.inf else 0 for floor in floors / norms]
-        radii = np.maximum(known, FIRST_RADIUS)
+        """Per query, the rows of its best vectors and their scores. None is verified twice."""
+        index, sizes = self.index, norms(queries)
+        windows = Windows(index, queries / sizes[:, None], self.search.threshold)
+        unseen = self.ids != query_ids[:, None]
+        best = [(np.empty(0, np.intp), np.empty(0))] * len(queries)
+        known = [index.radius(floor) if floor > -math.inf else 0 for floor in floors / sizes]
+        radii, searching = np.maximum(known, FIRST_RADIUS), np.ones(len(queries), bool)
         while len(open_ := np.flatnonzero(searching)):
-            directions = queries[open_] / norms[open_, None]
-            candidates = index.frequent(directions, radii[open_], self.threshold)
+            candidates = windows.widen(open_, radii[open_])
+            candidates[radii[open_] >= _DIAMETER] = True
+            candidates &= unseen[open_]
+            unseen[open_] ^= candidates
             for query, chosen in zip(open_, candidates):
-                rows = np.flatnonzero(chosen) if radii[query] < _DIAMETER else np.arange(len(ids))
-                rows = rows[ids[rows] != query_ids[query]]
-                floor = floors[query]
-                best[query] = _, scores = self._verified(vectors, rows, queries[query], floor)
-                worst = scores[-1] if len(scores) == self.k else floor
-                needed = index.radius(worst / norms[query])
+                rows, floor = np.flatnonzero(chosen), floors[query]
+                best[query] = _, scores = self._improved(best[query], rows, queries[query], floor)
+                worst = scores[-1] if len(scores) == self.search.k else floor
+                needed = index.radius(worst / sizes[query])
                 searching[query] = needed > radii[query]
                 radii[query] = min(needed, RADIUS_GROWTH * radii[query])
         return best
 
-    def _verified(
-        self, vectors: np.ndarray, rows: np.ndarray, query: np.ndarray, floor: float
+    def _improved(
+        self, best: tuple[np.ndarray, np.ndarray], rows: np.ndarray, query: np.ndarray, floor: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
+        """Verify further ``rows``, and merge them into the best so far."""
+        k, scores = self.search.k, np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
         # A tie with the floor stays, as it may have the smaller id.
         contending = ~(scores < floor)
-        rows, scores = rows[contending], scores[contending]
-        if len(rows) > self.k:
-            contending = ~(-scores > np.partition(-scores, self.k - 1)[self.k - 1])
+        rows, scores = map(np.concatenate, zip(best, (rows[contending], scores[contending])))
+        if len(rows) > k:
+            contending = ~(-scores > np.partition(-scores, k - 1)[k - 1])
             rows, scores = rows[contending], scores[contending]
-        order = (-scores).argsort(kind="stable")[: self.k]
+        order = np.lexsort((rows, -scores))[:k]
         return rows[order], scores[order]
 
 
-_NOTHING = np.empty(0, np.intp), np.empty(0)
-
-
-def _in_blocks(rows: DataFrame, name: str, block_rows: int) -> tuple[DataFrame, int]:
-    """The rows dealt to even blocks, whose number goes in the column ``name``, and how many."""
-    blocks = rows.count() // block_rows + 1
-    own = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int")
-    return rows.withColumn(name, own), blocks
-
-
-def _rounds(blocks: int) -> Iterator[range]:
-    start, stop = 0, 1
-    while start < blocks:
-        yield range(start, min(stop, blocks))
-        start, stop = stop, stop * ROUND_GROWTH
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, int, pa.RecordBatch]]:
+    """Cut batches into parts of one tile that are all vectors or all queries."""
+    for batch in filter(len, batches):
+        keys = np.column_stack([batch[name].to_numpy() for name in (*_TILE, "asks")])
+        cuts = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
+        for start, stop in pairwise([0, *cuts.tolist(), len(keys)]):
+            *tile, asks = keys[start].tolist()
+            yield tile, asks, batch[start:stop]
 
 
-def _each_of(blocks: range) -> Column:
-    return F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1])))
-
-
-def _usable(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        "bigint(vec_id) AS vec_id",
-        "CAST(embedding AS array<double>) AS embedding",
-        "size(embedding) AS length",
-    ).where(
-        "vec_id IS NOT NULL AND exists(embedding, x -> x != 0) "
-        "AND forall(embedding, x -> abs(x) < double('inf'))"
-    )
-
-
-def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
+def _unpacked(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    values = rows["embedding"].flatten().to_numpy()
     return rows["vec_id"].to_numpy(), values.reshape(rows.num_rows, -1)
-
-
-def _norms(vectors: np.ndarray) -> np.ndarray:
-    """Euclidean lengths, scaled first so that no square overflows or vanishes."""
-    largest = np.abs(vectors).max(axis=1)
-    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockloom.llm import neighbours
-from stockloom.llm.neighbours import CollisionIndex, collision_threshold, nearest_neighbours
+from stockloom.llm.collisions import WINDOW_REACH, CollisionIndex, Windows, collision_threshold
+from stockloom.llm.neighbours import nearest_neighbours
 from stockloom.llm.queries import embedding_neighbours
 from stockloom.runtime import local_table
 
@@ -79,10 +80,73 @@ def test_collisions_single_out_the_near_vectors():
     vectors[1:11] = vectors[0] + 0.3 * vectors[1:11]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     index = CollisionIndex(vectors, 128, seed=0)
-    (chosen,) = index.frequent(vectors[:1], np.array([0.5]), collision_threshold(128, 0.05))
+    windows = Windows(index, vectors[:1], collision_threshold(128, 0.05))
+    (chosen,) = windows.widen(np.array([0]), np.array([0.5]))
     assert np.flatnonzero(chosen).tolist() == list(range(11))
 
 
+@pytest.mark.parametrize("size", [1, 65, 128, 1000])
+@pytest.mark.parametrize(("projections", "threshold"), [(1, 1), (7, 0), (37, 20), (64, 64)])
+def test_widening_windows_agree_with_counting_afresh(size, projections, threshold):
+    vectors = np.random.default_rng(size).normal(size=(size + 5, 6))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    queries, vectors = vectors[:5], vectors[5:]
+    directions = np.random.default_rng(3).normal(size=(projections, 7))[:, :-1]
+    gaps = np.abs((queries[:, None] - vectors) @ directions.T)
+
+    windows = Windows(CollisionIndex(vectors, projections, seed=3), queries, threshold)
+    times_marked = np.zeros((5, size), int)
+    for chosen, radius in [([0, 2], 0.2), ([0, 1, 2], 0.6), ([1, 4], 0.6), ([0, 1, 2, 3, 4], 1.5)]:
+        times_marked[chosen] += windows.widen(np.array(chosen), np.full(len(chosen), radius))
+        expected = (gaps[chosen] <= WINDOW_REACH * radius).sum(axis=2) >= threshold
+        # Where a range holds several vectors, a window covers whole ranges and so may find more.
+        agrees = np.equal if size <= 128 else np.greater_equal
+        assert agrees(times_marked[chosen], expected).all() and times_marked.max() <= 1
+
+
+@pytest.fixture
+def shuffled(monkeypatch):
+    """How many vectors, and how many queries, were sent to tiles."""
+    totals, tiles = [0, 0], neighbours._tiles
+
+    def counting(*arguments):
+        rows = tiles(*arguments)
+        for asks, count in rows.groupBy("asks").count().collect():
+            totals[asks] += count
+        return rows
+
+    monkeypatch.setattr(neighbours, "_tiles", counting)
+    return totals
+
+
+def test_a_vector_travels_once_for_many_blocks_of_queries(spark, shuffled):
+    points = np.random.default_rng(4).normal(size=(400, 8))
+    vectors = dict(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).tolist()))
+    rows = table(spark, list(vectors.items()))
+    found = nearest_neighbours(rows, rows, k=3, block_rows=50).collect()
+    assert recall(found, vectors, range(400), k=3) >= 0.95
+    assert shuffled == [400, 400 * 8]
+
+
+def test_queries_skip_the_blocks_that_are_too_short_to_rank(spark, shuffled):
+    draw = np.random.default_rng(5)
+    points = draw.normal(size=(2000, 8)) * draw.lognormal(size=(2000, 1))
+    vectors = dict(enumerate(points.tolist()))
+    rows = table(spark, list(vectors.items()))
+    found = nearest_neighbours(rows, rows.where("vec_id < 40"), k=5, block_rows=25).collect()
+    assert recall(found, vectors, range(40), k=5) >= 0.95
+    assert shuffled[0] <= 2000 / 10 and shuffled[1] <= 40 * 80 / 10
+
+
+def test_lanes_and_shared_tasks_change_no_result(spark, monkeypatch):
+    draw = np.random.default_rng(6)
+    rows = table(spark, [(n, draw.normal(size=3 + n % 2).tolist()) for n in range(300)])
+    expected = sorted(nearest_neighbours(rows, rows, k=3, block_rows=40).collect())
+    monkeypatch.setattr(neighbours, "MAX_LANE_QUERIES", 70)
+    monkeypatch.setattr(neighbours, "MAX_TASKS", 2)
+    assert sorted(nearest_neighbours(rows, rows, k=3, block_rows=40).collect()) == expected
+
+
 def test_ties_among_many_copies_go_to_the_smaller_id(spark):
     rows = table(spark, [(n, [0.1, 0.7, 0.3]) for n in range(600)])
     found = nearest_neighbours(rows, rows.where("vec_id = 2"), k=4, block_rows=256)
