@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from weakref import WeakSet
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.runtime import parallelism
@@ -70,18 +70,19 @@ def with_group_totals(
 
     Each total is ``name=(function, SQL expression)``, where the function is ``sum``, ``min`` or
     ``max``. Groups are cut into shards by a hash of ``spread_by``, which should vary within a
-    group. Only one subtotal per shard meets the others, and the result is joined back shard by
-    shard. Keys must not be null.
+    group. Their subtotals are combined task by task into one row per group, which lists the shards
+    that the group occupies and is joined back to each. Keys must not be null.
     """
     sharded = _sharded(rows, spread_by)
-    group = Window.partitionBy(*keys)
     per_shard = sharded.groupBy(*keys, "_shard").agg(
         *[F.expr(f"{function}({value}) AS {name}") for name, (function, value) in totals.items()]
     )
-    per_group = per_shard.withColumns(
-        {name: F.expr(f"{function}({name})").over(group) for name, (function, _) in totals.items()}
+    per_group = per_shard.groupBy(*keys).agg(
+        *[F.expr(f"{function}({name}) AS {name}") for name, (function, _) in totals.items()],
+        F.collect_list("_shard").alias("_shard"),
     )
-    return sharded.join(per_group, [*keys, "_shard"]).select(*rows.columns, *totals)
+    copies = per_group.withColumn("_shard", F.explode("_shard"))
+    return sharded.join(copies, [*keys, "_shard"]).select(*rows.columns, *totals)
 
 
 def _sharded(rows: DataFrame, spread_by: str) -> DataFrame:
