@@ -32,8 +32,8 @@ from stockloom.runtime import local_table, parallelism
 FIRST_RADIUS, RADIUS_GROWTH = 0.7, 1.45
 # Each round multiplies the number of blocks visited so far by this.
 ROUND_GROWTH = 8
-# With fewer queries a lane is not worth its index, and with more its task takes too long.
-MIN_LANE_QUERIES, MAX_LANE_QUERIES = 512, 1 << 20
+# With fewer queries a lane is not worth its copy of a block, and with more its task takes too long.
+MIN_LANE_QUERIES, MAX_LANE_QUERIES = 1 << 13, 1 << 20
 MAX_TASKS = 1 << 16
 
 # No two points of the unit sphere are further apart.
