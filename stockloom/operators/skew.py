@@ -3,14 +3,17 @@
 from collections.abc import Sequence
 from weakref import WeakSet
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.functions.base import named, quoted
 from stockloom.runtime import parallelism
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
 MIN_SHARDS = 64
+MIN_SHARD_ROWS = 32
 
 _PROVEN_SMALL: WeakSet[DataFrame] = WeakSet()
 
@@ -22,15 +25,33 @@ def broadcast_if_small(rows: DataFrame, max_rows: int | None = None) -> DataFram
     would shuffle the other side on a handful of keys. A table over the limits comes back unchanged,
     for an ordinary join.
     """
-    max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+    fetched = _fetch_if_small(rows, MAX_BROADCAST_ROWS if max_rows is None else max_rows)
+    if fetched is None or fetched.nbytes > MAX_BROADCAST_BYTES:
         return rows
-    small = F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    small = F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
     _PROVEN_SMALL.add(small)
     return small
 
 
+def _fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
+    """All of ``rows``, unless they are too many or, measured as text, too long.
+
+    A row that takes more than its even share of the bytes sends only its size at first. So the
+    driver is safe from long values, and a table without any is still computed only once.
+    """
+    share = MAX_BROADCAST_BYTES // (max_rows + 1)
+    sized = rows.selectExpr("*", "octet_length(string(struct(*))) AS _size")
+    if_short = [
+        F.expr(f"if(_size <= {share}, {quoted(field.name)}, NULL)").cast(field.dataType)
+        for field in rows.schema.toNullable()
+    ]
+    head = sized.select(*if_short, "_size").toDF(*sized.columns).limit(max_rows + 1).toArrow()
+    sizes = head["_size"].to_pylist()
+    if len(sizes) > max_rows or sum(sizes) > MAX_BROADCAST_BYTES:
+        return None
+    return rows.toArrow() if max(sizes, default=0) > share else head.drop_columns("_size")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -63,6 +84,31 @@ def sharded_join(
     return sharded.join(copies, [*keys, "_shard"], how).drop("_shard")
 
 
+def counted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    count: str,
+    how: str = "inner",
+) -> DataFrame:
+    """Like :func:`sharded_join`, for a saved ``lookup`` whose ``count`` tells each key's rows.
+
+    That spares a second pass over ``rows``. Only the commonest keys are cut, each into shards in
+    proportion to its count; no other key can have more rows than such a shard. The list of those
+    keys is broadcast, and its length follows from the cluster's size alone.
+    """
+    cuts = _shards_of_hot_keys(lookup, keys, count)
+
+    def with_shard(side: DataFrame, shard: str) -> DataFrame:
+        marked = side.join(F.broadcast(cuts), list(keys), "left").fillna({"_shards": 1})
+        return marked.withColumn("_shard", F.expr(shard)).drop("_shards")
+
+    sharded = with_shard(rows, f"pmod(xxhash64({spread_by}), _shards)")
+    copies = with_shard(lookup, "explode(sequence(0L, _shards - 1))")
+    return sharded.join(copies, [*keys, "_shard"], how).drop("_shard")
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[str, str]
 ) -> DataFrame:
@@ -85,6 +131,20 @@ def with_group_totals(
     return sharded.join(copies, [*keys, "_shard"]).select(*rows.columns, *totals)
 
 
+def _shards_of_hot_keys(lookup: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """The commonest keys, no more than there are shards, with the ``_shards`` that each needs."""
+    limit = _shard_count(lookup)
+    counted = lookup.selectExpr(*keys, f"{count} AS _rows").where(f"_rows > {MIN_SHARD_ROWS}")
+    # Ties are broken, so that both sides of a join see the same keys.
+    commonest = counted.orderBy(F.desc("_rows"), *keys).limit(limit)
+    return (
+        commonest.agg(*named(_total="sum(_rows)", _hot="collect_list(struct(*))"))
+        .selectExpr(f"greatest(_total / {limit}, {MIN_SHARD_ROWS}) AS _shard_rows", "inline(_hot)")
+        .groupBy(*keys)
+        .agg(*named(_shards="max(ceil(_rows / _shard_rows))"))
+    )
+
+
 def _sharded(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("_shard", F.expr(f"pmod(xxhash64({spread_by}), {_shard_count(rows)})"))
 
