@@ -12,7 +12,7 @@ from stockloom.llm.corpus import document_key, hand_back, join_findings, save, s
 from stockloom.llm.suffix_array import ordered_names, suffix_array
 from stockloom.llm.text import WHITE_SPACE, numbered_lines, without_lines
 from stockloom.operators.ranking import running_totals
-from stockloom.operators.skew import with_group_totals
+from stockloom.operators.skew import counted_join, with_group_totals
 
 # A line break before a line with a word: blank lines belong to the line above them.
 _LINE_BREAK = r"\n(?=[\x20\x09\x0B-\x0D]*+\S)"
@@ -79,11 +79,11 @@ def _shared_stretches(
     )
     place = F.xxhash64("doc", "number")
     seen = lines.groupBy("high", "low").agg(F.count_distinct(place).alias("places"))
-    ids = ordered_names(seen.where("places > 1"))
+    ids = save(ordered_names(seen.where("places > 1")))
 
     gaps_before = F.col("number") - F.dense_rank().over(Window.partitionBy("doc").orderBy("number"))
     return save(
-        lines.join(ids, ["high", "low"])
+        counted_join(lines, ids, ["high", "low"], "doc, number", "places")
         .withColumn("needed", F.expr(f"if(places >= {common_line_count}, 1, needed)"))
         .withColumn("gaps_before", gaps_before)
         .groupBy("doc", "gaps_before")

@@ -4,8 +4,8 @@ Level ``k`` gives every suffix a rank that orders it by its first ``2**k`` symbo
 ranks the pairs of a suffix's own rank and the one ``2**k`` symbols on. A sequence leaves once a
 level spans all of it, so the late rounds see only the few long ones.
 
-Ranks are found for distinct pairs and joined back, with a plain shuffle on both sides. A pair that
-is everywhere is thus one row in the sort, and adaptive execution splits it in the join.
+Ranks are found for distinct pairs and joined back. A pair that is everywhere is thus one row in the
+sort, and its count tells the join to spread it over many tasks.
 """
 
 from functools import reduce
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stockloom.llm.corpus import save
 from stockloom.operators.ranking import rank_rows
+from stockloom.operators.skew import counted_join
 
 _END = -1
 
@@ -48,8 +49,9 @@ def _doubled(level: DataFrame, span: int) -> DataFrame:
         .selectExpr("sequence", f"posexplode({halves}) AS (offset, halves)")
         .select("sequence", "offset", "halves.*")
     )
+    names = save(ordered_names(pairs.groupBy("head", "tail").count()))
     return (
-        pairs.join(ordered_names(pairs.select("head", "tail").distinct()), ["head", "tail"])
+        counted_join(pairs, names, ["head", "tail"], "sequence, offset", "count")
         .groupBy("sequence")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "name")))["name"].alias("ranks"))
     )

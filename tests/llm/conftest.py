@@ -12,6 +12,20 @@ def without_broadcasts(monkeypatch, as_on_a_cluster):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
 
 
+@pytest.fixture
+def most_shards(monkeypatch, without_broadcasts):
+    """For each counted join so far, the number of shards that its hottest key was cut into."""
+    found, shards_of = [], skew._shards_of_hot_keys
+
+    def noted(*args):
+        cuts = shards_of(*args)
+        found.append(max((row["_shards"] for row in cuts.collect()), default=1))
+        return cuts
+
+    monkeypatch.setattr(skew, "_shards_of_hot_keys", noted)
+    return found
+
+
 @pytest.fixture
 def only_in_the_jvm(monkeypatch):
     """Fail if a saved step runs Python on the executors, or joins without a key."""
