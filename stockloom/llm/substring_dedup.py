@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from stockloom.llm.batches import map_rows, map_values, utf8, whole_groups
 from stockloom.llm.collection_bwt import longest_matches
 from stockloom.llm.corpus import document_key, hand_back, join_findings, save, set_aside
-from stockloom.operators.skew import lookup_join
+from stockloom.operators.skew import counted_join, lookup_join
 from stockloom.runtime import parallelism, scratch_folder
 
 # The most windows in a piece. More make fewer pieces but longer strings.
@@ -150,9 +150,9 @@ def _shared_pieces(texts: DataFrame, cutter: _Cutter) -> DataFrame:
     hashed = map_values(cutter.cores, "array<long>", F.col("data"))
     cores = save(texts.select("doc", hashed.alias("cores")))
     cores = cores.select("doc", F.posexplode("cores").alias("number", "core"))
-    shared = save(cores.groupBy("core").count().where("count > 1").select("core"))
+    shared = save(cores.groupBy("core").count().where("count > 1"))
     wanted = save(
-        cores.join(shared, "core", "semi")
+        counted_join(cores, shared, ["core"], "doc, number", "count", "semi")
         .groupBy("doc")
         .agg(F.map_from_entries(F.collect_set(F.struct("number", "core"))).alias("wanted"))
     )
@@ -215,9 +215,10 @@ def _repeats(pieces: DataFrame, window: int) -> DataFrame:
         .agg(F.count("*").alias("copies"))
         .repartition(parallelism(spark), "core")
         .sortWithinPartitions("core")
-        .mapInArrow(search, "core long, flanks long, begins long, ends long")
+        .mapInArrow(search, "core long, flanks long, copies long, begins long, ends long")
     )
-    ranges = pieces.join(runs, ["core", "flanks"]).selectExpr(
+    placed = counted_join(pieces, runs, ["core", "flanks"], "doc_id, content, first", "copies")
+    ranges = placed.selectExpr(
         "(doc_id, content) AS doc",
         f"(first + begins AS start, first + ends + {window - 1} AS stop) AS range",
     )
@@ -278,8 +279,8 @@ class _Aligned:
         repeated[at_edge] = self._have_equals(at_edge.nonzero()[0], lead[at_edge], trail[at_edge])
 
         piece, edge = np.diff(repeated, prepend=False, append=False).nonzero()
-        keys = {name: self.pieces[name].take(piece[::2]) for name in ("core", "flanks")}
-        return pa.record_batch(keys | {"begins": edge[::2], "ends": edge[1::2]})
+        own = {name: self.pieces[name].take(piece[::2]) for name in ("core", "flanks", "copies")}
+        return pa.record_batch(own | {"begins": edge[::2], "ends": edge[1::2]})
 
     def _have_equals(self, pieces: np.ndarray, leads: np.ndarray, trails: np.ndarray) -> np.ndarray:
         """Which of some windows have a copy, or the very bytes of another of them."""

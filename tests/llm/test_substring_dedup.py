@@ -110,6 +110,12 @@ def test_a_passage_in_many_settings_is_split_without_loss(spark, without_broadca
     assert_matches_brute_force(spark, rows, 400, max_group=2)
 
 
+def test_a_passage_of_every_document_is_spread_over_tasks(spark, most_shards):
+    rows = [(n, f"{prose(n, 3)} {prose(-1, 30)} {prose(1000 + n, 3)}", None) for n in range(320)]
+    assert_matches_brute_force(spark, rows, 40)
+    assert len(most_shards) == 2 and min(most_shards) > 1
+
+
 def test_a_task_with_more_collections_than_go_in_step(spark, monkeypatch):
     monkeypatch.setattr("stockloom.llm.substring_dedup.STRINGS_PER_COLLECTION", 2)
     monkeypatch.setattr("stockloom.llm.substring_dedup.COLLECTIONS_IN_STEP", 3)
