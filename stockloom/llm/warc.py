@@ -17,7 +17,7 @@ from stockloom.folders import Folder
 from stockloom.llm.archives import read_arc, read_warc
 from stockloom.llm.batches import map_rows
 from stockloom.llm.corpus import save
-from stockloom.operators.skew import lookup_join
+from stockloom.operators.skew import lookup_join, sharded_join
 from stockloom.runtime import OutputDir, output_folder
 from stockloom.sinks.files import new_file, run_to_end
 
@@ -133,8 +133,8 @@ def list_captures(files: DataFrame) -> DataFrame:
     )
     originals = save(originals.dropDuplicates(["refers_to"]))
     orphaned = F.when(F.isnull("payload_digest"), "the original is missing")
-    resolved = revisits.join(originals, "refers_to", "left").withColumn("error", orphaned)
-    return stored.unionByName(resolved, allowMissingColumns=True)
+    resolved = sharded_join(revisits, originals, ["refers_to"], "record_id", "left")
+    return stored.unionByName(resolved.withColumn("error", orphaned), allowMissingColumns=True)
 
 
 def _described(records: DataFrame) -> DataFrame:
