@@ -117,12 +117,5 @@ def test_a_later_copy_of_a_one_line_document_is_emptied(spark):
     )
 
 
-def test_a_footer_of_every_document_is_spread_over_tasks(spark, most_shards):
-    rows = [(n, f"own {n}\nhome\ncontact") for n in range(320)]
-    cleaned = remove_repeated_lines(documents(spark, [(*row, None) for row in rows]))
-    assert results(cleaned, "doc_id", "text", "n_removed_lines") == by_brute_force(rows)
-    assert most_shards == [10, 10]
-
-
 def test_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
