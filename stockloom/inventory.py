@@ -236,6 +236,11 @@ class Inventory:
         """The snapshot rows that have a code and a stock."""
         return history.clean_entries(self.table("stock_snapshots"))
 
+    @_view
+    def history_size(self) -> int:
+        """How many snapshot rows there are. Parquet tells that without reading a column."""
+        return self.table("stock_snapshots").count()
+
     @_view
     def points(self) -> DataFrame:
         """The first entry per snapshot date and code."""

@@ -4,6 +4,7 @@ An *entry* is a snapshot row with a code and a stock. Hand edits can leave sever
 day; the first is the code's *point*. A *move* is a point minus the code's previous point.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,12 @@ from pyspark.sql import DataFrame
 from stockloom.functions.base import named
 from stockloom.functions.text import clean_code
 from stockloom.operators.columns import with_clean_key
+from stockloom.runtime import parallelism
 
 # A code has at most one point a day, so these windows stay small however skewed the entries were.
 CODE_BY_DATE = "PARTITION BY sku ORDER BY snapshot_date"
+# Grouping and sorting so many takes a task a few hundred MB.
+ENTRIES_PER_TASK = 500_000
 
 
 def clean_entries(raw: DataFrame) -> DataFrame:
@@ -21,6 +25,17 @@ def clean_entries(raw: DataFrame) -> DataFrame:
     return with_clean_key(raw.where("stock IS NOT NULL"), "sku", clean_code("sku"))
 
 
+def by_code(entries: DataFrame, size: int | None = None) -> DataFrame:
+    """Deal whole codes to as many tasks as ``size`` entries need; by default they are counted.
+
+    Nearly every entry is a point, so grouping keeps them all in memory, and Spark never adds to
+    the session's shuffle partitions. Later groups, windows and inner or outer joins by code stay in
+    these tasks. A semi join may not, as Spark can move it in front of this shuffle.
+    """
+    needed = math.ceil((entries.count() if size is None else size) / ENTRIES_PER_TASK)
+    return entries.repartition(max(needed, parallelism(entries.sparkSession)), "sku")
+
+
 def points_of(entries: DataFrame, scope: Sequence[str] = ("snapshot_date",)) -> DataFrame:
     """Reduce entries to points. ``scope`` tells snapshots apart; it is empty for just one."""
     return entries.groupBy(*scope, "sku").agg(*named(stock="min_by(stock, pos)"))

@@ -74,7 +74,7 @@ def listed_history(
     """The daily ``value`` of the general-catalog codes, as ``stock``."""
     keys = [*scope, "sku"]
     values = daily.selectExpr(*keys, "snapshot_date", f"{value} AS stock")
-    return values.join(general.select(*keys).distinct(), keys, "left_semi")
+    return values.join(general.select(*keys).distinct(), keys)
 
 
 def stock_series(

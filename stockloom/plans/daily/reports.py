@@ -11,7 +11,7 @@ from stockloom.jobs import job
 from stockloom.operators import reports
 from stockloom.operators.axes import Axis
 from stockloom.operators.consolidation import consolidate, consolidated_table
-from stockloom.operators.history import daily_stock
+from stockloom.operators.history import by_code, daily_stock
 from stockloom.runtime import OutputDir, gather, materialize, output_folder
 from stockloom.sinks import layouts, workbooks
 from stockloom.sinks.files import publish_files
@@ -97,7 +97,7 @@ def trend_series(inventory: Inventory, daily: DataFrame | None = None) -> tuple[
 
     By default that is the input history with today added.
     """
-    daily = history_with_today(inventory) if daily is None else daily
+    daily = history_with_today(inventory) if daily is None else by_code(daily)
     series = materialize(reports.stock_series(daily, inventory.general))
     dates = reports.dates_of(series)
     if not dates.values:
@@ -107,13 +107,14 @@ def trend_series(inventory: Inventory, daily: DataFrame | None = None) -> tuple[
 
 def history_with_today(inventory: Inventory) -> DataFrame:
     """Each code's ``mean_stock`` per day, from the latest report if history lacks the run date."""
-    inventory.prefetch("entries", "stocked_products", "general")
-    daily = daily_stock(inventory.entries).drop("stock")
+    inventory.prefetch("entries", "history_size", "stocked_products", "general")
+    entries = inventory.entries.select("snapshot_date", "sku", "stock", "pos")
     run_date = F.lit(inventory.run_date)
-    stored_today = inventory.entries.where(F.col("snapshot_date") == run_date)
+    stored_today = entries.where(F.col("snapshot_date") == run_date)
     if inventory.report_ts and stored_today.isEmpty():
-        return daily.union(inventory.stocked_products.select(run_date, "sku", "ref_stock"))
-    return daily
+        today = inventory.stocked_products.select(run_date, "sku", "ref_stock", F.lit(0))
+        entries = entries.union(today)
+    return daily_stock(by_code(entries, inventory.history_size)).drop("stock")
 
 
 @job

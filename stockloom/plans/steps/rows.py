@@ -10,7 +10,7 @@ from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
 from stockloom.operators import consolidation
 from stockloom.operators.catalogs import CATALOG_DEFAULTS, distinct_lines
-from stockloom.operators.history import daily_stock
+from stockloom.operators.history import by_code, daily_stock
 from stockloom.operators.master import FLAGS, PRODUCT_FIELDS
 from stockloom.operators.spellings import value_counts
 from stockloom.operators.stock import QUANTITIES
@@ -83,7 +83,8 @@ def union_by_priority(spark: SparkSession, source: Source) -> DataFrame:
 @job
 def snapshot_history(spark: SparkSession, source: Source) -> DataFrame:
     """Show the history as it enters the snapshot store: each point and the mean of its entries."""
-    return daily_stock(Inventory.of(spark, source).entries)
+    inventory = Inventory.of(spark, source)
+    return daily_stock(by_code(inventory.entries, inventory.history_size))
 
 
 @job

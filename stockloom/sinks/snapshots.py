@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from stockloom.folders import Folder
 from stockloom.functions.dates import local_time
 from stockloom.operators.axes import Axis
-from stockloom.operators.history import daily_stock
+from stockloom.operators.history import by_code, daily_stock
 from stockloom.runtime import local_table, materialize
 from stockloom.sinks.tables import Totals, VersionedTable, counted, totals_of
 
@@ -73,7 +73,8 @@ class SnapshotStore:
 
     def import_entries(self, entries: DataFrame) -> Totals:
         """Take over the days of an outside history that the store lacks, and total them."""
-        rows = daily_stock(entries).withColumn("report_ts", local_time(None))
+        lacking = by_code(entries.where(self.lacks("snapshot_date")))
+        rows = daily_stock(lacking).withColumn("report_ts", local_time(None))
         # Otherwise every task would write a file for each of very many days. Spark splits a day
         # that is too large for one task.
         return self._add_days(rows.hint("rebalance", "snapshot_date"))

@@ -2,6 +2,7 @@
 
 Spark numbers the rows, deals them into workbooks and renders their XML; Python only zips it. A
 workbook takes a million rows at most, which bounds the work of one task however long a report is.
+That task gets the XML in compressed blocks, and unpacks one at a time.
 """
 
 import io
@@ -29,6 +30,7 @@ from stockloom.sinks.layouts import Layout
 ROWS_PER_WORKBOOK = xlsx.MAX_SHEET_ROWS - 1
 
 _ROWS_PER_BLOCK = 250
+_BLOCK_CODEC = "zstd"
 _PAGE = ("line_order", "line", "workbook_no", "path")
 _PACKED_SCHEMA = "sheet_names array<string>, row_count bigint, payload binary"
 # Characters that XML cannot hold in any form.
@@ -128,7 +130,7 @@ def workbook_with_own_columns(rows: DataFrame, sites: DataFrame, layout: Layout)
         F.lit(1).alias("line_order"),
     )
     blocks = sheets.join(_rendered_blocks(rows, ["site_id"], [cells]), "site_id", "left")
-    return _pack(blocks.fillna({"xml": "", "size": 0}).repartition("site_id"), ["site_id"])
+    return _pack(blocks.fillna(0, ["size", "bytes"]).repartition("site_id"), ["site_id"])
 
 
 def _shown_form(sections: DataFrame, layout: Layout, axis: Axis | None) -> WideForm:
@@ -181,10 +183,11 @@ def _rendered_blocks(
     """The ``xml`` and ``size`` of each ``block`` of rows, and ``also`` any further aggregates.
 
     Blocks are rendered all over the cluster, which leaves the task of a workbook just the zipping.
+    They are compressed there too, as a full sheet of a wide report has gigabytes of XML.
     """
     row = f"""concat_ws('', '<row r="', string(row_no), '">', {", ".join(cells)}, '</row>')"""
     xml = "array_join(sort_array(collect_list(struct(row_no, row_xml))).row_xml, '')"
-    return (
+    return _compressed(
         rows.withColumn("block", F.expr(f"row_no DIV {_ROWS_PER_BLOCK}"))
         .withColumn("row_xml", F.expr(row))
         .groupBy(*sheet_keys, "block")
@@ -192,6 +195,19 @@ def _rendered_blocks(
     )
 
 
+def _compressed(blocks: DataFrame) -> DataFrame:
+    """Compress each block's ``xml``, and add how many ``bytes`` it had."""
+    sized = blocks.selectExpr("* EXCEPT (xml)", "octet_length(xml) AS bytes", "binary(xml) AS xml")
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *details, xml = batch.columns
+            small = [pa.compress(block.as_buffer(), _BLOCK_CODEC, asbytes=True) for block in xml]
+            yield pa.record_batch([*details, pa.array(small, xml.type)], batch.schema)
+
+    return sized.mapInArrow(compress, sized.schema)
+
+
 def _pack(blocks: DataFrame, keys: Sequence[str], folder_uri: str | None = None) -> DataFrame:
     """Zip gathered blocks into one workbook per ``keys``, with a sheet per section.
 
@@ -200,12 +216,15 @@ def _pack(blocks: DataFrame, keys: Sequence[str], folder_uri: str | None = None)
     schema = StructType([*blocks.select(*keys).schema, *as_struct(_PACKED_SCHEMA)])
     arrow_schema = to_arrow_schema(schema)
 
+    def xml_of(block: dict) -> str:
+        return pa.decompress(block["xml"], block["bytes"], _BLOCK_CODEC, asbytes=True).decode()
+
     def zipped(book_blocks: Iterator[dict], stream: BinaryIO) -> dict:
         book, row_count = xlsx.WorkbookWriter(stream), 0
         for line, sheet_blocks in itertools.groupby(book_blocks, itemgetter("line")):
             first = next(sheet_blocks)
-            xml = (block["xml"] for block in itertools.chain([first], sheet_blocks))
-            headers, widths, rows, size = itemgetter("headers", "widths", "rows", "bytes")(first)
+            xml = map(xml_of, filter(itemgetter("size"), itertools.chain([first], sheet_blocks)))
+            headers, widths, rows, size = itemgetter("headers", "widths", "rows", "total")(first)
             book.add_sheet(line, headers, widths, rows, xml, size)
             row_count += rows
         book.finish()
@@ -221,7 +240,7 @@ def _pack(blocks: DataFrame, keys: Sequence[str], folder_uri: str | None = None)
             yield pa.RecordBatch.from_pylist([book | packed], arrow_schema)
 
     per_sheet = _per_sheet(keys)
-    sizes = named(rows=f"sum(size) {per_sheet}", bytes=f"sum(octet_length(xml)) {per_sheet}")
+    sizes = named(rows=f"sum(size) {per_sheet}", total=f"sum(bytes) {per_sheet}")
     in_order = blocks.select("*", *sizes).sortWithinPartitions(*_sheet_keys(keys), "block")
     return in_order.mapInArrow(pack, schema)
 

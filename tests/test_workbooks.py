@@ -12,6 +12,7 @@ from stockloom.plans.daily.run import daily_run
 from stockloom.plans.sites.workbooks import workbook_scan
 from stockloom.runtime import local_table
 from stockloom.sinks import layouts
+from stockloom.sinks import workbooks as workbook_sink
 from stockloom.sinks.workbooks import workbook_per_section, write_workbooks
 from stockloom.sources.files import read_site_files
 from stockloom.sources.workbooks import open_workbooks
@@ -158,3 +159,21 @@ def test_a_wide_and_long_report_is_streamed_into_one_workbook(spark, tmp_path, m
     with zipfile.ZipFile(file).open("xl/worksheets/sheet1.xml") as sheet:
         sheet.seek(-200, io.SEEK_END)
         assert b'<c r="BF140001"><v>1</v></c></row></sheetData>' in sheet.read()
+
+
+def test_the_task_of_a_workbook_gets_only_a_fraction_of_its_xml(spark, monkeypatch):
+    pack, gathered = workbook_sink._pack, []
+
+    def measured(blocks, *arguments):
+        gathered.append(blocks.selectExpr("sum(octet_length(xml))").first()[0])
+        return pack(blocks, *arguments)
+
+    monkeypatch.setattr(workbook_sink, "_pack", measured)
+    figures = [f"pmod(hash(id, {n}), 100) AS c{n}" for n in range(30)]
+    sections = spark.range(1, 2001).selectExpr(
+        "'L' AS line", "1 AS line_order", "id AS rank", *figures
+    )
+    payload = workbook_per_section(sections, layouts.LINE_REPORT).first().payload
+    sheet = zipfile.ZipFile(io.BytesIO(payload)).getinfo("xl/worksheets/sheet1.xml")
+    assert gathered[0] < sheet.file_size / 3
+    assert list(read_workbook(payload)[1]) == list(range(1, 2002))
