@@ -244,7 +244,7 @@ class Inventory:
     @_view
     def points(self) -> DataFrame:
         """The first entry per snapshot date and code."""
-        return history.points_of(self.entries)
+        return history.points_of(history.by_code(self.entries, self.history_size))
 
     def points_on(self, day: date | None) -> DataFrame:
         """The points of exactly that day; none if its snapshot is missing."""

@@ -63,7 +63,7 @@ def lookback_coverage(spark: SparkSession, source: Source) -> DataFrame:
     how stale a stand-in would be.
     """
     inventory = Inventory.of(spark, source)
-    points = inventory.points.join(inventory.products.select("sku"), "sku", "left_semi")
+    points = inventory.points.join(inventory.products.select("sku"), "sku")
     stored = points.groupBy("snapshot_date").agg(*named(products="count(1)"))
     columns = [
         F.struct(F.lit(name).alias("lookback"), day.alias("snapshot_date"))

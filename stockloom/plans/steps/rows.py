@@ -10,7 +10,7 @@ from stockloom.inventory import Inventory, Source
 from stockloom.jobs import job
 from stockloom.operators import consolidation
 from stockloom.operators.catalogs import CATALOG_DEFAULTS, distinct_lines
-from stockloom.operators.history import by_code, daily_stock
+from stockloom.operators.history import by_code, daily_stock, points_of
 from stockloom.operators.master import FLAGS, PRODUCT_FIELDS
 from stockloom.operators.spellings import value_counts
 from stockloom.operators.stock import QUANTITIES
@@ -92,7 +92,7 @@ def snapshot_at(spark: SparkSession, source: Source, day: date | None = None) ->
     """Show the points of exactly one ``day``, by default the newest that has any."""
     inventory = Inventory.of(spark, source)
     day = day or inventory.entries.agg(F.max("snapshot_date")).first()[0]
-    return inventory.points.where(F.col("snapshot_date") == F.lit(day))
+    return points_of(inventory.entries.where(F.col("snapshot_date") == F.lit(day)))
 
 
 @job

@@ -1,5 +1,6 @@
 """A longer history gets more tasks, not larger ones, and gives the same rows."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from stockloom import Inventory
 from stockloom.operators import history
 from stockloom.plans.daily.reports import trend_series
+from stockloom.plans.history.calendar import lookback_coverage
 from stockloom.sources.tables import DAILY_INPUTS
 from tests.comparison import rows_of
 from tests.samples import SHOP, write_tables
@@ -41,8 +43,23 @@ def inventory(spark, tmp_path):
     return Inventory(spark, {name: shop.table(name) for name in DAILY_INPUTS} | own)
 
 
+def shuffles_by_code(rows, capsys):
+    """The number of partitions of each shuffle of history that has the code among its keys."""
+    rows.explain("formatted")
+    of_history = r"Exchange\nInput .*(?:snapshot_date|series)#.*\n"
+    on_code = r"Arguments: hashpartitioning\(.*sku#.*, (\d+)\),"
+    return list(map(int, re.findall(of_history + on_code, capsys.readouterr().out)))
+
+
 def test_trend_series_are_gathered_in_enough_tasks(inventory, tasks):
     series, dates = trend_series(inventory)
     assert series.rdd.getNumPartitions() >= tasks
     assert dates.values == tuple(MONDAY + timedelta(day) for day in range(DAYS))
     assert rows_of(series.select("series.stock")) == [((0, 0, 0, 1, 2, 3, 4, 5),)] * CODES
+
+
+def test_lookback_coverage_joins_the_history_in_enough_tasks(spark, inventory, tasks, capsys):
+    coverage = lookback_coverage(spark, inventory)
+    assert min(shuffles_by_code(coverage, capsys)) >= tasks
+    latest = coverage.where("run_date = DATE'2024-01-08'")
+    assert rows_of(latest, "lookback", "products") == [("stock_1d", CODES), ("stock_7d", CODES)]
