@@ -8,6 +8,7 @@ import pytest
 from stockloom import Inventory
 from stockloom.operators import history
 from stockloom.plans.daily.reports import trend_series
+from stockloom.plans.history.availability import stockout_spells
 from stockloom.plans.history.calendar import lookback_coverage
 from stockloom.sources.tables import DAILY_INPUTS
 from tests.comparison import rows_of
@@ -63,3 +64,11 @@ def test_lookback_coverage_joins_the_history_in_enough_tasks(spark, inventory, t
     assert min(shuffles_by_code(coverage, capsys)) >= tasks
     latest = coverage.where("run_date = DATE'2024-01-08'")
     assert rows_of(latest, "lookback", "products") == [("stock_1d", CODES), ("stock_7d", CODES)]
+
+
+def test_stockout_spells_take_one_shuffle_into_enough_tasks(spark, inventory, tasks, capsys):
+    spells = stockout_spells(spark, inventory)
+    (partitions,) = shuffles_by_code(spells, capsys)
+    assert partitions >= tasks
+    spell = (MONDAY, MONDAY + timedelta(2), 3, 3, MONDAY + timedelta(3))
+    assert rows_of(spells.drop("sku")) == [spell] * CODES
