@@ -9,7 +9,7 @@ from stockloom import Inventory
 from stockloom.operators import history
 from stockloom.plans.daily.reports import trend_series
 from stockloom.plans.history.availability import stockout_spells
-from stockloom.plans.history.calendar import lookback_coverage
+from stockloom.plans.history.calendar import lookback_coverage, weekly_stock_summary
 from stockloom.sources.tables import DAILY_INPUTS
 from tests.comparison import rows_of
 from tests.samples import SHOP, write_tables
@@ -72,3 +72,11 @@ def test_stockout_spells_take_one_shuffle_into_enough_tasks(spark, inventory, ta
     assert partitions >= tasks
     spell = (MONDAY, MONDAY + timedelta(2), 3, 3, MONDAY + timedelta(3))
     assert rows_of(spells.drop("sku")) == [spell] * CODES
+
+
+def test_weekly_summaries_take_one_shuffle_into_enough_tasks(spark, inventory, tasks, capsys):
+    weeks = weekly_stock_summary(spark, inventory)
+    (partitions,) = shuffles_by_code(weeks, capsys)
+    assert partitions >= tasks
+    found = rows_of(weeks, "week_start", "days_seen", "opening", "closing")
+    assert found == [(MONDAY, 7, 0, 4)] * CODES + [(MONDAY + timedelta(7), 1, 5, 5)] * CODES
