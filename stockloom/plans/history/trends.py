@@ -53,12 +53,13 @@ def trend_history_by_line(
 ) -> DataFrame:
     """Count, per line, what the trend report would have said on every past snapshot date."""
     inventory = Inventory.of(spark, source)
-    series = materialize(stock_series(inventory.points, inventory.general, value="stock"))
+    series = stock_series(inventory.points, inventory.general, value="stock")
+    # Joined before they are saved, the series need no second shuffle.
+    series = materialize(series.join(inventory.products.select("sku", "line"), "sku", "left"))
     history = fill_along(dates_of(series).array(), "snapshot_date", "series", ["stock"])
     per_code = named(line="coalesce(line, '')", since="series[0].snapshot_date")
     compared = (
-        series.join(inventory.products.select("sku", "line"), "sku", "left")
-        .select(history.alias("base"), *per_code)
+        series.select(history.alias("base"), *per_code)
         .selectExpr("*", f"slice(base, {span}, size(base)) AS now")
         .selectExpr("line", "since", "inline(arrays_zip(now, base))")
         .where("now.snapshot_date >= since")

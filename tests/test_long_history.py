@@ -8,8 +8,10 @@ import pytest
 from stockloom import Inventory
 from stockloom.operators import history
 from stockloom.plans.daily.reports import trend_series
+from stockloom.plans.history import trends
 from stockloom.plans.history.availability import stockout_spells
 from stockloom.plans.history.calendar import lookback_coverage, weekly_stock_summary
+from stockloom.runtime import materialize
 from stockloom.sources.tables import DAILY_INPUTS
 from tests.comparison import rows_of
 from tests.samples import SHOP, write_tables
@@ -80,3 +82,18 @@ def test_weekly_summaries_take_one_shuffle_into_enough_tasks(spark, inventory, t
     assert partitions >= tasks
     found = rows_of(weeks, "week_start", "days_seen", "opening", "closing")
     assert found == [(MONDAY, 7, 0, 4)] * CODES + [(MONDAY + timedelta(7), 1, 5, 5)] * CODES
+
+
+def test_trend_history_keeps_its_series_in_enough_tasks(
+    spark, inventory, tasks, capsys, monkeypatch
+):
+    shuffles = []
+
+    def noted(rows):
+        shuffles.extend(shuffles_by_code(rows, capsys))
+        return materialize(rows)
+
+    monkeypatch.setattr(trends, "materialize", noted)
+    counts = trends.trend_history_by_line(spark, inventory)
+    assert min(shuffles) >= tasks and shuffles_by_code(counts, capsys) == []
+    assert rows_of(counts, "line", "rising", "falling", "steady") == [("L", CODES, 0, 0)] * 2
