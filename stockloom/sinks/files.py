@@ -1,4 +1,4 @@
-"""Writing ready-made files, such as workbooks, under names of our own choosing."""
+"""Writing ready-made files, such as workbooks, under names of our own, and reading them back."""
 
 import posixpath
 import sys
@@ -13,8 +13,10 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from stockloom.folders import Folder
+from stockloom.runtime import parallelism
 from stockloom.sinks.tables import VersionedTable
 
 # Code for executors travels with its tasks, so the library need not be installed there.
@@ -24,14 +26,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def publish_files(files: DataFrame, folder: Folder) -> None:
     """Replace the set of files in a versioned folder."""
     with VersionedTable(folder).draft() as (staged, commit):
-        write_files(files, staged)
+        run_to_end(written_files(files, staged))
         commit()
 
 
-def write_files(files: DataFrame, staged: Folder) -> None:
-    """Have the executors write each ``payload`` to its relative ``path`` in a staging folder.
+def written_files(files: DataFrame, staged: Folder) -> DataFrame:
+    """The relative ``path`` of each file, once a task has put its ``payload`` in a staging folder.
 
-    Consecutive rows of a partition that share their path are the pieces of one file.
+    Consecutive rows of a partition that share their path are the pieces of one file. The files are
+    written whenever the result is computed.
     """
     staged.create()
     uri = staged.uri
@@ -44,7 +47,26 @@ def write_files(files: DataFrame, staged: Folder) -> None:
                     stream.write(payload.as_buffer())
             yield pa.record_batch({"path": [path]})
 
-    run_to_end(files.select("path", "payload").mapInArrow(save, "path string"))
+    return files.select("path", "payload").mapInArrow(save, "path string")
+
+
+def read_back(files: DataFrame, folder: Folder) -> DataFrame:
+    """Replace each relative ``path`` by that file's ``payload``, without listing ``folder``."""
+    uri = folder.uri
+
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            details = batch.drop_columns("path")
+            for index, path in enumerate(batch["path"].to_pylist()):
+                with file_system.open_input_file(f"{root}/{path}") as stream:
+                    payload = pa.array([stream.read()], pa.binary())
+                yield details.take([index]).append_column("payload", payload)
+
+    schema = StructType([*files.drop("path").schema, StructField("payload", BinaryType())])
+    loaded = files.repartition(parallelism(folder.spark), "path").mapInArrow(load, schema)
+    # Spark judges the size by the paths, and in a join would broadcast all the content.
+    return loaded.hint("merge")
 
 
 @contextmanager

@@ -1,26 +1,28 @@
 """The files that sites are given, each of which stays live until a run writes it anew."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.folders import Folder
-from stockloom.runtime import gather, local_table
-from stockloom.sinks.files import write_files
+from stockloom.runtime import gather, local_table, materialize_as_table
+from stockloom.sinks.files import read_back, written_files
 from stockloom.sinks.tables import LEDGER, LedgeredParts
-from stockloom.sources.files import site_files_in
 
 _INDEX = "_live/files"
+_INDEX_SCHEMA = "site_id bigint, file_name string, version int"
 _FILE = ["site_id", "file_name"]
+_PATH = "concat('site_id=', site_id, '/', file_name)"
 
 
 class SiteFiles(LedgeredParts):
     """Files under ``version=N/site_id=S``. Of those with one name, a site's newest is live.
 
     A version holds only what its run wrote, so its cost does not grow with the sites that keep
-    their files. It also has an index of all live files, and the two appear in one step.
+    their files. It also has an index of all live files, and the two appear in one step. The index
+    comes from the tasks that wrote the files, since the driver is slow to list a folder per site.
     """
 
     label = "version"
@@ -34,11 +36,11 @@ class SiteFiles(LedgeredParts):
         with self.folder.staging() as staged:
             draft = staged / "draft"
             draft.create()
-            if makers:
-                gather(spark, *[partial(_write, make, draft) for make in makers])
-            written = site_files_in(spark, draft.path).selectExpr(*_FILE, f"{number} AS version")
+            writes = [partial(_write, make, draft, number) for make in makers]
+            names = gather(spark, *writes) if writes else [local_table(spark, [], _INDEX_SCHEMA)]
+            written = reduce(DataFrame.union, names)
             kept = self.live().join(written, _FILE, "left_anti")
-            written.unionByName(kept).write.parquet((draft / _INDEX).path)
+            written.unionByName(kept).hint("rebalance").write.parquet((draft / _INDEX).path)
             if ledger is not None:
                 self._folded(ledger, number).write.parquet((draft / LEDGER).path)
             draft.move_to(self._part(number))
@@ -47,21 +49,24 @@ class SiteFiles(LedgeredParts):
     def live(self) -> DataFrame:
         """The ``version`` that holds each site's live file of each name."""
         newest = [self._part(number) / _INDEX for number in self.numbers()[-1:]]
-        return self._read(newest, "site_id bigint, file_name string, version int")
+        return self._read(newest, _INDEX_SCHEMA)
 
-    def read(self, file_name: str) -> DataFrame:
-        """The ``payload`` of each site's live file of that name. No older one is opened."""
-        spark, live = self.folder.spark, self.live().where(F.col("file_name") == file_name)
-        # Spark keeps the names of the files that it reads on the driver in any case.
-        paths = [
-            f"{self._part(version)}/site_id={site_id}/{file_name}"
-            for site_id, _, version in live.collect()
-        ]
-        if not paths:
-            return local_table(spark, [], "file_id bigint, site_id bigint, payload binary")
-        return site_files_in(spark, paths).select("file_id", "site_id", "payload")
+    def read(self, file_name: str, since: int = 0) -> DataFrame:
+        """The ``payload`` of each site's live file of that name. No older one is opened.
+
+        Files from before the version ``since`` are left out.
+        """
+        live = self.live().where((F.col("file_name") == file_name) & (F.col("version") >= since))
+        path = f"printf('{self._part_name}/%s', version, {_PATH})"
+        files = live.selectExpr(f"xxhash64({path}) AS file_id", "site_id", f"{path} AS path")
+        return read_back(files, self.folder)
 
 
-def _write(make: Callable[[], DataFrame], draft: Folder) -> None:
-    path = "concat('site_id=', site_id, '/', file_name) AS path"
-    write_files(make().selectExpr(path, "payload"), draft)
+def _write(make: Callable[[], DataFrame], draft: Folder, version: int) -> DataFrame:
+    """Write the files of one maker, and return their rows of the index."""
+    paths = written_files(make().selectExpr(f"{_PATH} AS path", "payload"), draft)
+    return materialize_as_table(paths).selectExpr(
+        "bigint(regexp_extract(path, '^site_id=([^/]+)/')) AS site_id",
+        "substring_index(path, '/', -1) AS file_name",
+        f"{version} AS version",
+    )

@@ -13,7 +13,6 @@ from stockloom.runtime import materialize
 from stockloom.sinks.layouts import Layout
 from stockloom.sinks.site_files import SiteFiles
 from stockloom.sinks.workbooks import workbook_with_own_columns
-from stockloom.sources.files import site_files_in
 from stockloom.sources.workbooks import open_workbooks
 
 
@@ -40,8 +39,10 @@ class SiteSheet:
 
     def publish(self, folder: Folder) -> DataFrame:
         """Write the workbooks, and return their rows as read back, numbered by ``place``."""
-        version = SiteFiles(folder).publish(self.files)
-        sheets = open_workbooks(site_files_in(folder.spark, version.path))
+        published = SiteFiles(folder)
+        version = published.next_number()
+        published.publish(self.files)
+        sheets = open_workbooks(published.read(self.file_name, since=version))
         start, columns = F.lit(0), []
         for field in self.shown:
             column, width = _read_back(field, start, self.layout)

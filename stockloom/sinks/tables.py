@@ -53,8 +53,12 @@ class _NumberedParts:
     def exists(self) -> bool:
         return bool(self.numbers())
 
+    @property
+    def _part_name(self) -> str:
+        return f"{self.label}=%06d"
+
     def _part(self, number: int) -> Folder:
-        return self.folder / f"{self.label}={number:06d}"
+        return self.folder / (self._part_name % number)
 
     def next_number(self) -> int:
         return max(self.numbers(), default=0) + 1

@@ -23,7 +23,7 @@ from stockloom.folders import Folder
 from stockloom.functions.base import named
 from stockloom.operators.axes import Axis, WideForm
 from stockloom.operators.ranking import rank_rows
-from stockloom.runtime import as_struct
+from stockloom.runtime import as_struct, parallelism
 from stockloom.sinks.files import new_file, run_to_end
 from stockloom.sinks.layouts import Layout
 
@@ -130,7 +130,7 @@ def workbook_with_own_columns(rows: DataFrame, sites: DataFrame, layout: Layout)
         F.lit(1).alias("line_order"),
     )
     blocks = sheets.join(_rendered_blocks(rows, ["site_id"], [cells]), "site_id", "left")
-    return _pack(blocks.fillna(0, ["size", "bytes"]).repartition("site_id"), ["site_id"])
+    return _pack(_gathered(blocks.fillna(0, ["size", "bytes"]), ["site_id"]), ["site_id"])
 
 
 def _shown_form(sections: DataFrame, layout: Layout, axis: Axis | None) -> WideForm:
@@ -170,8 +170,7 @@ def _sheet_blocks(
         for place, header in enumerate(form.schema.names)
     ]
     return (
-        _rendered_blocks(rows, _sheet_keys(keys), cells, lengths=lengths)
-        .repartition(*keys)
+        _gathered(_rendered_blocks(rows, _sheet_keys(keys), cells, lengths=lengths), keys)
         .select("*", *named(widths=f"array({', '.join(widths)})"))
         .withColumn("headers", F.lit(form.schema.names))
     )
@@ -208,6 +207,11 @@ def _compressed(blocks: DataFrame) -> DataFrame:
     return sized.mapInArrow(compress, sized.schema)
 
 
+def _gathered(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal whole workbooks to all cores. By their compressed size, Spark would use too few."""
+    return blocks.repartition(parallelism(blocks.sparkSession), *keys)
+
+
 def _pack(blocks: DataFrame, keys: Sequence[str], folder_uri: str | None = None) -> DataFrame:
     """Zip gathered blocks into one workbook per ``keys``, with a sheet per section.
 

@@ -185,3 +185,33 @@ def test_many_warnings_become_a_count_and_a_table(spark, tmp_path, caplog):
     outputs.warn_of_each(spark.range(500), "Case %d", Folder(spark, tmp_path))
     assert caplog.text.count("Case ") == outputs.MAX_WARNINGS and "500 such cases" in caplog.text
     assert spark.read.parquet(str(current_version(tmp_path))).count() == 500
+
+
+def test_files_are_indexed_and_read_back_without_a_task_per_site(spark, tmp_path):
+    sites, context = 300, spark.sparkContext
+    files = spark.range(-1, sites - 1, numPartitions=2).selectExpr(
+        "id AS site_id", "'note.txt' AS file_name", "binary('site ' || id) AS payload"
+    )
+    published = SiteFiles(Folder(spark, tmp_path / "out put"))
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        published.publish(lambda: files)
+        found = published.read("note.txt").collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    expected = [(site, f"site {site}".encode()) for site in range(-1, sites - 1)]
+    assert sorted((row.site_id, bytes(row.payload)) for row in found) == expected
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
+    stages = filter(None, [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds])
+    assert max(stage.numTasks for stage in stages) < sites
+
+
+def test_files_that_are_read_back_are_not_broadcast(spark, tmp_path, capsys):
+    sites = spark.range(100_000).toDF("site_id")
+    published = SiteFiles(Folder(spark, tmp_path))
+    files = sites.limit(2).selectExpr("*", "'a' AS file_name", "X'00' AS payload")
+    published.publish(lambda: files)
+    published.read("a").join(sites, "site_id").explain()
+    assert "Broadcast" not in capsys.readouterr().out
